@@ -1,0 +1,275 @@
+"""Keyword search by cosine similarity.
+
+``queries`` has ``query_id`` and ``query_text``; rows that share an id are lines of one query. Any
+number of queries is answered in one join, which touches only the postings of their terms. Hits are
+ordered by score to nine decimals, then by ``doc_id``.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from termloom.functions.common import comparable
+from termloom.functions.formats import score_line
+from termloom.functions.weights import term_weight
+from termloom.operators.index import Index
+from termloom.operators.products import with_prices, with_reviewer_counts
+from termloom.operators.terms import lowercase, strip, tokenize
+from termloom.operators.vectors import Vectors
+from termloom.plans.frames import union_all
+from termloom.plans.joins import join_lookup
+from termloom.plans.ordering import top_rows
+from termloom.plans.parallel import concurrently
+from termloom.plans.storage import Sized, materialize, measure
+
+_HIT_COLUMNS = ("query_id", "rank", "doc_id", "score")
+
+
+def single_query(query_lines: DataFrame) -> DataFrame:
+    """All rows of a column ``query_line`` as one query. No lines at all are an empty query."""
+    nothing = query_lines.sparkSession.range(1, numPartitions=1).selectExpr("'' AS query_line")
+    lines = query_lines.select("query_line").unionByName(nothing)
+    return lines.selectExpr("0L AS query_id", "query_line AS query_text")
+
+
+def query_keywords(queries: DataFrame, normalize: bool = False) -> DataFrame:
+    """Each query's distinct tokens: ``query_id``, ``term``.
+
+    Tokens are taken as written, so ``Guitar`` matches nothing, unless ``normalize`` has them
+    lower-cased and stripped like the words of a document.
+    """
+    tokens = tokenize(queries.selectExpr("query_id", "query_text AS text"))
+    cleaned = strip(lowercase(tokens)) if normalize else tokens
+    return cleaned.selectExpr("query_id", "token AS term").distinct()
+
+
+def match_keywords(index: Index, keywords: DataFrame) -> DataFrame:
+    """The keywords that some document holds, with their ``df``."""
+    return keywords.join(index.terms.select("term", "df").broadcast_if_small(), "term")
+
+
+def weigh_queries(index: Index, queries: DataFrame, normalize: bool = False) -> DataFrame:
+    """``query_id``, ``term``, ``df``, ``query_weight``: matching keywords weigh alike, to length 1."""
+    matched = match_keywords(index, query_keywords(queries, normalize))
+    n_matched = F.count("*").over(Window.partitionBy("query_id"))
+    return matched.withColumn("query_weight", 1 / F.sqrt(n_matched))
+
+
+def describe_queries(index: Index, queries: DataFrame) -> DataFrame:
+    """``query_id``, ``token``, ``df``, ``weight``; both numbers are 0 for an unknown token."""
+    keywords, weighed = query_keywords(queries), weigh_queries(index, queries)
+    return keywords.join(weighed, ["query_id", "term"], "left").selectExpr(
+        "query_id", "term AS token", "coalesce(df, 0) AS df", "coalesce(query_weight, 0) AS weight"
+    )
+
+
+def best_first() -> list[Column]:
+    """The order of every list of hits."""
+    return [comparable("score").desc(), F.asc("doc_id")]
+
+
+def is_match() -> Column:
+    """Whether ``score`` is above 0, to nine decimals."""
+    return comparable("score") > 0
+
+
+def cosine_scores(vectors: Vectors, query_vectors: Sized | DataFrame) -> DataFrame:
+    """``query_id``, ``doc_id``, ``score`` wherever a query and a document share a term.
+
+    ``query_vectors`` has ``query_id``, ``term`` and ``query_weight``, at length 1 per query.
+    """
+    products = vectors.join_terms(query_vectors).groupBy("query_id", "doc_id")
+    return vectors.divide(products.agg(F.expr("sum(weight * query_weight) AS score")), "score")
+
+
+def top_hits(vectors: Vectors, scores: DataFrame, query_ids: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best documents of each query. Documents that score 0 fill a list that is short.
+
+    Ties go to the lower id, so only the first ``n`` documents of the corpus can ever fill a list.
+    """
+    first = vectors.documents.frame.orderBy("doc_id").limit(n).agg(F.collect_list("doc_id"))
+    fillers = query_ids.select("query_id", first.scalar().alias("first")).selectExpr(
+        "query_id", "explode(first) AS doc_id", "0D AS score"
+    )
+    leaders = top_rows(scores, best_first(), n, by=["query_id"]).drop("rank")
+    candidates = leaders.unionByName(fillers).repartition("query_id")
+    merged = candidates.groupBy("query_id", "doc_id").agg(F.sum("score").alias("score"))
+    return top_rows(merged, best_first(), n, by=["query_id"]).select(*_HIT_COLUMNS)
+
+
+class KeywordSearch:
+    """A set of queries prepared against one index under one weighting scheme."""
+
+    def __init__(self, index: Index, queries: DataFrame, scheme: str = "tfidf", normalize: bool = False):
+        self.index = index
+        self.scheme = scheme
+        self.query_ids = queries.select("query_id")
+        self.vectors, self.keywords = concurrently(
+            index.spark,
+            lambda: index.vectors(scheme),
+            lambda: measure(weigh_queries(index, queries, normalize)),
+        )
+
+    def scores(self) -> DataFrame:
+        """``query_id``, ``doc_id``, ``score`` for the documents that hold a keyword."""
+        return cosine_scores(self.vectors, self.keywords)
+
+    def hits(self, n: int = 10) -> DataFrame:
+        """``query_id``, ``rank``, ``doc_id``, ``score`` of each query's ``n`` best documents."""
+        return top_hits(self.vectors, self.scores(), self.query_ids, n)
+
+    def breakdown(self, n: int = 10) -> DataFrame:
+        """What each keyword that a hit holds adds to its score, with its ``tf`` and ``df``."""
+        share = term_weight(self.scheme, self.index.n_files) * F.col("query_weight")
+        shares = self.index.join_terms(self.keywords).withColumn("contribution", share)
+        hits = measure(self.hits(n).drop("score")).broadcast_if_small()
+        explained = self.vectors.divide(shares.join(hits, ["query_id", "doc_id"]), "contribution")
+        return explained.select("query_id", "rank", "doc_id", "term", "tf", "df", "contribution")
+
+    def feedback_hits(self, n: int = 10) -> DataFrame:
+        """Search again with each query widened by the mean vector of its ``n`` best matches.
+
+        This reaches documents that are on the subject but lack the keywords. A query without
+        matches has no rows.
+        """
+        per_query = Window.partitionBy("query_id")
+        liked = top_rows(self.scores().where(is_match()), best_first(), n, by=["query_id"])
+        liked = materialize(liked.select("query_id", "doc_id", F.count("*").over(per_query).alias("n")))
+        means = self.vectors.entries_of(liked).selectExpr("query_id", "term", "weight / n AS weight")
+        own = self.keywords.frame.join(liked, "query_id", "left_semi")
+        widened = (
+            means.unionByName(own.selectExpr("query_id", "term", "query_weight AS weight"))
+            .groupBy("query_id", "term")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        lengths = widened.groupBy("query_id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+        unit = widened.join(lengths, "query_id").selectExpr(
+            "query_id", "term", "weight / length AS query_weight"
+        )
+        return top_hits(self.vectors, cosine_scores(self.vectors, unit), liked, n)
+
+    def approximate_hits(self, n: int = 10, slack: float = 0.5) -> DataFrame:
+        """Up to ``n`` matches per query with their true scores, found without summing all matches.
+
+        A keyword's n-th highest weight is a score that ``n`` documents are known to reach. A
+        document is scored only if one of its keywords alone brings ``slack`` of the best such
+        mark. At 0.5 a hit can be missed only if it needs three or more keywords to qualify. The
+        long posting lists of common words are then read in place and never shuffled.
+        """
+        postings = self.vectors.join_terms(self.keywords.select("term"), "left_semi")
+        postings = materialize(self.vectors.divide(postings, "weight"))
+        nth = top_rows(postings, [F.desc("weight"), "doc_id"], n, by=["term"]).where(F.col("rank") == n)
+        best_mark = F.max(F.coalesce("mark", F.lit(0.0))).over(Window.partitionBy("query_id"))
+        keywords = measure(
+            self.keywords.frame.join(nth.selectExpr("term", "weight AS mark"), "term", "left").select(
+                "query_id", "term", "query_weight", (slack * best_mark).alias("bar")
+            )
+        )
+        matches = join_lookup(postings, keywords, "term", load=self.vectors.term_load)
+        strong = measure(matches.where("weight >= bar").select("query_id", "doc_id"))
+        scores = (
+            matches.join(strong.broadcast_if_small(), ["query_id", "doc_id"], "left_semi")
+            .groupBy("query_id", "doc_id")
+            .agg(F.expr("sum(weight * query_weight) AS score"))
+        )
+        top = top_rows(scores.where(is_match()), best_first(), n, by=["query_id"])
+        return top.select(*_HIT_COLUMNS)
+
+
+def score_documents(
+    index: Index, query_lines: DataFrame, scheme: str = "tfidf", normalize: bool = False
+) -> DataFrame:
+    """``doc_id``, ``score`` of every document with terms for one query, zeros included.
+
+    For a single query, a document's norm and its dot product come out of the same pass.
+    """
+    products = join_query(index, query_lines, scheme, normalize).groupBy("doc_id")
+    score = "try_divide(sum(weight * query_weight), sqrt(sum(weight * weight)))"
+    return products.agg(F.expr(f"coalesce({score}, 0) AS score"))
+
+
+def join_query(
+    index: Index, query_lines: DataFrame, scheme: str = "tfidf", normalize: bool = False
+) -> DataFrame:
+    """Every posting's raw ``weight`` beside the ``query_weight`` of its term, which may be 0."""
+    query = weigh_queries(index, single_query(query_lines), normalize).select("term", "query_weight")
+    load = index.terms.frame.selectExpr("term", "df AS load")
+    return join_lookup(index.weights(scheme), query, "term", "left", load).selectExpr(
+        "doc_id", "term", "weight", "coalesce(query_weight, 0) AS query_weight"
+    )
+
+
+def top_documents(
+    index: Index,
+    query_lines: DataFrame,
+    n: int | None = 10,
+    scheme: str = "tfidf",
+    normalize: bool = False,
+) -> DataFrame:
+    """``rank``, ``doc_id``, ``score`` of the ``n`` best documents for one query; all for ``None``."""
+    scores = score_documents(index, query_lines, scheme, normalize)
+    return top_rows(scores, best_first(), n).select("rank", "doc_id", "score")
+
+
+def with_report_line(hits: DataFrame, digits: int = 9) -> DataFrame:
+    """Add each hit's ``report_line``."""
+    return hits.withColumn("report_line", score_line("doc_id", "score", digits))
+
+
+def with_previous_rank(hits: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add each hit's ``previous_rank`` among ``earlier`` hits; null if it was not one of them."""
+    ranks = earlier.selectExpr("query_id", "doc_id", "rank AS previous_rank")
+    return hits.join(ranks, ["query_id", "doc_id"], "left").select(*hits.columns, "previous_rank")
+
+
+def for_each_scheme(spark: SparkSession, schemes: Sequence[str], answer: Callable[[str], DataFrame]) -> DataFrame:
+    """The results of ``answer`` for several schemes, under a column ``scheme``."""
+    results = concurrently(spark, *(partial(answer, scheme) for scheme in schemes))
+    return union_all(
+        result.select(F.lit(scheme).alias("scheme"), "*") for scheme, result in zip(schemes, results)
+    )
+
+
+def similar_to(vectors: Vectors, sources: DataFrame, n: int = 10) -> DataFrame:
+    """For each ``doc_id`` in ``sources``, the ``n`` other documents most like it.
+
+    Returns ``doc_id``, ``rank``, ``similar_doc``, ``cosine``. Copies of a source count as others.
+    """
+    as_queries = materialize(sources.selectExpr("doc_id", "doc_id AS query_id").distinct())
+    entries = vectors.entries_of(as_queries).selectExpr("query_id", "term", "weight AS query_weight")
+    hits = top_hits(vectors, cosine_scores(vectors, entries), as_queries, n + 1)
+    others = hits.where("doc_id != query_id").drop("rank")
+    return top_rows(others, best_first(), n, by=["query_id"]).selectExpr(
+        "query_id AS doc_id", "rank", "doc_id AS similar_doc", "score AS cosine"
+    )
+
+
+def product_hits(search: KeywordSearch, reviews: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """The best listed products of a search over review texts, with reviewer counts and prices."""
+    listed = products.selectExpr("asin AS doc_id").distinct()
+    matches = search.scores().where(is_match()).join(listed, "doc_id")
+    top = top_rows(matches, best_first(), n, by=["query_id"]).withColumnRenamed("doc_id", "asin")
+    counted = with_reviewer_counts(top, reviews)
+    return with_prices(counted.select("query_id", "rank", "asin", "score", "n_reviewers"), products)
+
+
+def judge_hits(hits: DataFrame, labels: DataFrame, by: Sequence[str] = (), n: int = 10) -> DataFrame:
+    """``n_relevant`` and ``ndcg`` at ``n`` of each list of hits, against graded documents.
+
+    ``labels`` has ``query_id``, ``doc_id`` and ``grade``; a document gains its highest grade.
+    ``by`` names columns that tell several lists of one query apart. Queries for which nothing was
+    graded above 0 cannot be judged and have no rows.
+    """
+    gains = labels.where("grade > 0").groupBy("query_id", "doc_id").agg(F.max("grade").alias("gain"))
+    discounted = F.expr("coalesce(sum(gain / log2(rank + 1)), 0)")
+    best = top_rows(gains, [F.desc("gain"), "doc_id"], n, by=["query_id"])
+    ideal = best.groupBy("query_id").agg(discounted.alias("ideal"))
+    return (
+        hits.join(gains, ["query_id", "doc_id"], "left")
+        .groupBy(*by, "query_id")
+        .agg(F.expr("int(count(gain)) AS n_relevant"), discounted.alias("gained"))
+        .join(ideal, "query_id")
+        .select(*by, "query_id", "n_relevant", F.expr("gained / ideal AS ndcg"))
+    )
