@@ -1,0 +1,114 @@
+"""Predicting relevance grades and review stars with ridge regression."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.operators.search import KeywordSearch
+from termloom.operators.terms import StopList, count_terms_per_text
+from termloom.plans.frames import literal_frame
+from termloom.plans.joins import join_lookup
+from termloom.plans.ordering import number_rows
+from termloom.plans.parallel import concurrently
+from termloom.plans.storage import materialize, measure
+
+_MIN_STARS, _MAX_STARS = 1, 5
+_MIN_STANDARD_ERRORS = 3
+
+# What is known of a query and a document: their cosine, the share of the query's keywords that the
+# document holds, and its length.
+_RELEVANCE_FEATURES = ("score", "sqrt(score)", "coverage", "signum(coverage)", "ln(n_terms)")
+
+
+def rank_candidates(search: KeywordSearch, labels: DataFrame) -> DataFrame:
+    """``query_id``, ``doc_id``, ``predicted_grade``, ``rank`` for the held-out pairs of ``labels``.
+
+    ``labels`` has ``query_id``, ``doc_id``, ``grade`` and ``held_out``. Only grades that are not
+    held out are ever read.
+    """
+    grade = F.when(~F.col("held_out"), F.col("grade"))
+    pairs = labels.groupBy("query_id", "doc_id").agg(
+        F.avg(grade).alias("label"), F.count(grade).alias("n"), F.bool_or("held_out").alias("asked")
+    )
+    matches = search.vectors.join_terms(search.keywords).groupBy("query_id", "doc_id").agg(
+        F.expr("sum(weight * query_weight) AS dot"), F.expr("sum(query_weight * query_weight) AS coverage")
+    )
+    described = measure(
+        join_lookup(pairs.join(matches, ["query_id", "doc_id"], "left"), search.query_ids, "query_id", "left_semi")
+        .join(search.vectors.documents.broadcast_if_small(), "doc_id")
+        .fillna({"coverage": 0.0})
+        .selectExpr("*", "coalesce(try_divide(dot, divisor), 0) AS score"),
+        n_graded=F.count("label"),
+    )
+    formula = "0D"
+    if described.totals["n_graded"]:
+        features = array_to_vector(F.expr(f"array({', '.join(_RELEVANCE_FEATURES)})"))
+        examples = described.frame.where("n > 0").select("label", "n", features.alias("features"))
+        intercept, slopes = _fit_ridge(examples, penalty=1e-3)
+        formula = " + ".join([f"{intercept}D", *(f"{b}D * {x}" for b, x in zip(slopes, _RELEVANCE_FEATURES))])
+    predicted = described.frame.where("asked").selectExpr(
+        "query_id", "doc_id", f"round({formula}, 9) AS predicted_grade"
+    )
+    return number_rows(predicted, [F.desc("predicted_grade"), "doc_id"], by=["query_id"])
+
+
+def predict_stars(reviews: DataFrame, stop_words: DataFrame, cutoff: date, max_terms: int = 1000) -> DataFrame:
+    """``review_id``, ``predicted_overall`` for the reviews that are unrated or came from ``cutoff`` on.
+
+    The model learns from the texts of the other reviews. Its features are the terms whose reviews
+    stray most clearly from the mean rating, so its size does not grow with the vocabulary.
+    """
+    spark = reviews.sparkSession
+    is_example = (F.to_date("received_at") < cutoff) & F.col("overall").between(_MIN_STARS, _MAX_STARS)
+    rows = reviews.select(
+        "review_id", F.when(is_example, F.col("overall")).alias("label"), F.col("review_text").alias("text")
+    )
+    stop_list, texts = concurrently(
+        spark,
+        lambda: StopList(stop_words),
+        lambda: measure(rows.distinct(), mean=F.avg("label"), variance=F.var_pop("label")),
+    )
+    mean = texts.totals["mean"] or (_MIN_STARS + _MAX_STARS) / 2
+    postings = materialize(count_terms_per_text(texts.frame, stop_list, texts.n_rows))
+    telling = _telling_terms(postings, mean, texts.totals["variance"] or 0.0, max_terms)
+    if not telling:
+        return texts.frame.where("label IS NULL").select("review_id", F.lit(mean).alias("predicted_overall"))
+
+    # At most max_terms rows.
+    vocabulary = F.broadcast(literal_frame(spark, enumerate(telling), "place int, term string"))
+    bags = (
+        postings.join(vocabulary, "term")
+        .unionByName(texts.frame.drop("text"), allowMissingColumns=True)
+        .groupBy("review_id", "label")
+        .agg(F.collect_list("term").alias("terms"), F.sort_array(F.collect_list("place")).alias("places"))
+    )
+    counter = CountVectorizerModel.from_vocabulary(telling, inputCol="terms", outputCol="present")
+    examples = Normalizer(inputCol="present", outputCol="features").transform(
+        counter.transform(bags.where("label IS NOT NULL"))
+    )
+    intercept, slopes = _fit_ridge(examples.selectExpr("label", "1 AS n", "features"), penalty=0.02)
+    table = f"array({', '.join(f'{slope}D' for slope in slopes)})"
+    stars = f"{intercept}D + aggregate(places, 0D, (sum, i) -> sum + {table}[i]) / sqrt(greatest(size(places), 1))"
+    return bags.where("label IS NULL").selectExpr(
+        "review_id", f"round(least(greatest({stars}, {_MIN_STARS}), {_MAX_STARS}), 9) AS predicted_overall"
+    )
+
+
+def _telling_terms(postings: DataFrame, mean: float, variance: float, max_terms: int) -> list[str]:
+    """The terms whose mean rating lies several standard errors from that of all reviews."""
+    deviation = F.sum("label") - F.count("*") * mean
+    evidence = (deviation * deviation / F.count("*")).alias("evidence")
+    terms = postings.where("label IS NOT NULL").groupBy("term").agg(evidence)
+    clear = terms.where(F.col("evidence") > _MIN_STANDARD_ERRORS**2 * variance)
+    return [row.term for row in clear.orderBy(F.desc("evidence"), "term").take(max_terms)]
+
+
+def _fit_ridge(examples: DataFrame, penalty: float) -> tuple[float, Sequence[float]]:
+    """Intercept and slopes for ``features``, ``label`` and the weight ``n``, from a single pass."""
+    model = LinearRegression(solver="normal", regParam=penalty, weightCol="n").fit(examples)
+    return model.intercept, model.coefficients.toArray().tolist()
