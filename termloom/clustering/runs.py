@@ -36,7 +36,10 @@ Seeds = Mapping[Run, Sequence[Any]]
 
 def sweep(ks: Iterable[int] = range(2, 9), metrics: Sequence[str] = METRICS) -> list[Run]:
     """A run for every ``k`` under every metric."""
-    return sorted({Run(metric, k) for k in ks for metric in metrics})
+    runs = sorted({Run(metric, k) for k in ks for metric in metrics})
+    if not runs:
+        raise ValueError("a sweep needs at least one k and one metric")
+    return runs
 
 
 def in_runs(runs: Iterable[Run]) -> Column:

@@ -24,3 +24,8 @@ def once(value: Column) -> Column:
     Spark copies a plain projection into every filter that reads it. It leaves generators alone.
     """
     return F.explode(F.array(value))
+
+
+def total(value: Column | str) -> Column:
+    """A sum that is 0, not null, over no rows."""
+    return F.coalesce(F.sum(value), F.lit(0))

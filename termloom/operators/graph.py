@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.common import total
 from termloom.operators.products import reviewer_pairs
-from termloom.plans.joins import join_lookup, join_many, measure_load
+from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.ordering import top_rows
-from termloom.plans.parallel import concurrently
 from termloom.plans.storage import Sized, materialize, measure
 
 _MASK_BITS = 63
@@ -60,21 +60,21 @@ def co_reviewed(reviews: DataFrame, n: int = 10, prolific_from: int = 256) -> Da
     list through them alone.
     """
     pairs = measure(reviewer_pairs(reviews))
-    activity = materialize(pairs.frame.groupBy("reviewer_id").agg(F.count("*").alias("n_products")))
-    busiest = activity.where(F.col("n_products") >= prolific_from).orderBy(F.desc("n_products"), "reviewer_id")
-    prolific = [row.reviewer_id for row in busiest.take(_MASK_BITS)]
-    bit = _bit_of(prolific)
-    per_product = pairs.frame.groupBy("asin").agg(F.count("*").alias("n_reviewers"), F.bit_or(bit).alias("mask"))
-    products, loads = concurrently(
-        reviews.sparkSession,
-        lambda: measure(per_product),
-        lambda: measure_load(activity.where(bit == 0).selectExpr("reviewer_id", "pow(n_products, 2) AS load")),
+    activity = measure(
+        pairs.frame.groupBy("reviewer_id").agg(F.expr("pow(count(*), 2) AS load")), load=total("load")
+    )
+    busy = activity.frame.where(F.col("load") >= prolific_from**2)
+    prolific = busy.orderBy(F.desc("load"), "reviewer_id").take(_MASK_BITS)
+    bit = _bit_of([row.reviewer_id for row in prolific])
+    products = measure(
+        pairs.frame.groupBy("asin").agg(F.count("*").alias("n_reviewers"), F.bit_or(bit).alias("mask"))
     )
 
     ordinary = pairs.where(bit == 0)
     others = ordinary.select("reviewer_id", F.col("asin").alias("other_asin"))
-    met = join_many(ordinary.frame, others, "reviewer_id", loads).where("asin < other_asin")
-    met = met.selectExpr("asin", "other_asin", "1 AS n_shared")
+    n_matches = activity.totals["load"] - sum(row.load for row in prolific)
+    met = join_many(ordinary.frame, others, "reviewer_id", activity.frame.where(bit == 0), n_matches)
+    met = met.where("asin < other_asin").selectExpr("asin", "other_asin", "1 AS n_shared")
     if prolific:
         met = met.unionByName(_nominate(pairs.frame.select("asin", bit.alias("bit")), products, n))
     counted = met.groupBy("asin", "other_asin").agg(F.sum("n_shared").alias("n_shared"))
@@ -116,9 +116,10 @@ def _nominate(bits: DataFrame, products: Sized, n: int) -> DataFrame:
         .selectExpr("bit", "mask & (bit - 1) AS profile", "asin")
     )
     leaders = measure(top_rows(members, ["asin"], n + 1, by=key))
-    loads = measure_load(leaders.frame.groupBy("bit").agg(F.expr("count_if(rank = 1) * double(count(*)) AS load")))
+    load = leaders.frame.groupBy("bit").agg(F.expr("count_if(rank = 1) * double(count(*)) AS load"))
+    (n_matches,) = load.agg(total("load")).first()
     offers = leaders.select("bit", F.col("profile").alias("other_profile"), F.col("asin").alias("other_asin"))
-    compared = join_many(leaders.frame.where("rank = 1").select(*key), offers, "bit", loads)
+    compared = join_many(leaders.frame.where("rank = 1").select(*key), offers, "bit", load, n_matches)
     overlap = F.expr("bit_count(profile & other_profile)")
     chosen = top_rows(compared, [overlap.desc(), "other_asin"], n + 1, by=key).select(*key, "other_asin")
     return (

@@ -134,7 +134,9 @@ def _with_record(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     rewriting of Python spellings runs only for the lines that the JSON reader refuses.
     """
     line = _with_json_escapes(F.col("raw_line"))
-    is_whole = F.expr("parsed.corrupt IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1)._end")
+    is_whole = F.expr(
+        "parsed.corrupt IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1)._end IS NOT NULL"
+    )
     retried = F.when(is_whole, F.col("parsed")).otherwise(_parse(_with_json_spelling(line), fields))
     return (
         lines.withColumn("parsed", once(_parse(line, fields)))
@@ -146,7 +148,7 @@ def _with_record(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 def _parse(line: Column, fields: Sequence[str]) -> Column:
     """Read a line followed by an end mark, since the JSON reader ignores text after an object."""
     record = ", ".join(f"{field} variant" for field in fields)
-    schema = f"items array<struct<{record}, _end boolean>>, corrupt string"
+    schema = f"items array<struct<{record}, _end variant>>, corrupt string"
     wrapped = F.concat(F.lit('{"items":['), line, F.lit(',{"_end":true}]}'))
     return F.from_json(wrapped, schema, _JSON_DIALECT)
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.common import at_least
+from termloom.functions.common import at_least, total
 from termloom.functions.distances import cosine_distance, denoised, euclidean_distance
 from termloom.functions.weights import normalized
 from termloom.operators.vectors import Vectors
-from termloom.plans.joins import join_lookup, join_many, measure_load
+from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.parallel import full_width
 from termloom.plans.storage import Sized, materialize, measure
 
@@ -28,24 +28,26 @@ def dot_products(vectors: Vectors, pairs: DataFrame) -> DataFrame:
         details = F.struct("n_terms", "norm", "divisor").alias(side)
         documents = vectors.documents.select(F.col("doc_id").alias(f"doc_{side}"), details)
         described = join_lookup(described, documents, f"doc_{side}")
-    oriented = materialize(
+    oriented = measure(
         described.selectExpr(
             "*",
             "IF(a.n_terms <= b.n_terms, doc_a, doc_b) AS shorter",
             "IF(a.n_terms <= b.n_terms, doc_b, doc_a) AS longer",
-        )
+            "least(a.n_terms, b.n_terms) AS load",
+        ),
+        n_probes=total("load"),
     )
-    involved = oriented.selectExpr("explode(array(doc_a, doc_b)) AS doc_id").distinct()
-    entries = measure(vectors.join_documents(involved))
+    involved = oriented.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id"))
+    entries = measure(vectors.join_documents(involved, "left_semi"))
 
     def entries_as(role: str) -> Sized:
         return entries.select(F.col("doc_id").alias(role), "term", F.col("weight").alias(f"{role}_weight"))
 
     def load_on(role: str) -> DataFrame:
-        return oriented.groupBy(role).agg(F.expr("sum(least(a.n_terms, b.n_terms)) AS load"))
+        return oriented.frame.groupBy(role).agg(F.sum("load").alias("load"))
 
-    names = oriented.select("doc_a", "doc_b", "shorter", "longer")
-    probes = join_many(names, entries_as("shorter"), "shorter", measure_load(load_on("shorter")))
+    names = oriented.frame.select("doc_a", "doc_b", "shorter", "longer")
+    probes = join_many(names, entries_as("shorter"), "shorter", load_on("shorter"), oriented.totals["n_probes"])
     sums = (
         join_lookup(probes, entries_as("longer"), ["longer", "term"], load=load_on("longer"))
         .groupBy("doc_a", "doc_b")
@@ -54,7 +56,7 @@ def dot_products(vectors: Vectors, pairs: DataFrame) -> DataFrame:
     dot = normalized(F.coalesce("raw", F.lit(0.0)), F.expr("a.divisor * b.divisor"))
     lengths = (normalized(F.col(f"{side}.norm"), F.col(f"{side}.divisor")) for side in "ab")
     squares = ((length * length).alias(f"square_{side}") for side, length in zip("ab", lengths))
-    return oriented.join(sums, ["doc_a", "doc_b"], "left").select(
+    return oriented.frame.join(sums, ["doc_a", "doc_b"], "left").select(
         "doc_a", "doc_b", dot.alias("dot"), *squares
     )
 
@@ -166,15 +168,16 @@ def _signatures(vectors: Vectors, originals: DataFrame, bound: float) -> DataFra
 
 def _candidates(signatures: DataFrame, bound: float) -> DataFrame:
     stored = materialize(signatures)
-    loads = measure_load(
+    loads = measure(
         stored.groupBy("signature")
         .agg(F.expr("count_if(seeker) * double(count(*) - 1) AS load"))
-        .where("load > 0")
+        .where("load > 0"),
+        load=total("load"),
     )
     shared = measure(join_lookup(stored, loads.select("signature"), "signature", "left_semi"))
     others = shared.select("signature", F.struct("doc_id", "peak", "mass", "reach", "seeker").alias("other"))
     return (
-        join_many(shared.frame.where("seeker"), others, "signature", loads)
+        join_many(shared.frame.where("seeker"), others, "signature", loads.frame, loads.totals["load"])
         .where(
             f"""(doc_id < other.doc_id OR NOT other.seeker AND doc_id > other.doc_id)
                 AND reach * other.reach >= {bound * bound}

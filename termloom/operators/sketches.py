@@ -77,11 +77,13 @@ def frequent_terms(documents: DataFrame, stop_list: StopList, min_share: float =
     sketches = merged_once.groupBy("merge").agg(
         F.expr(f"approx_top_k_accumulate(term, {n_counters}) AS sketch"), F.count("*").alias("n")
     )
+    # Spark cannot combine zero sketches. Under a grouping key, no terms simply give no row.
     return (
-        sketches.selectExpr(
-            f"approx_top_k_combine(sketch, {n_counters}) AS sketch", "sum(n) AS total_occurrences"
+        sketches.groupBy(F.lit("corpus"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"),
+            F.sum("n").alias("total_occurrences"),
         )
-        .where("total_occurrences > 0")
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {round(2 / cut)})) AS (term, approx_occurrences)",
             "total_occurrences",

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.common import total
 from termloom.plans.parallel import full_width, task_count
 from termloom.plans.storage import Sized, materialize, measure
 from termloom.settings import broadcast_limit
@@ -38,13 +39,15 @@ def join_lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = lookup if isinstance(lookup, Sized) else measure(lookup)
+    if not lookup.is_small and how in ("left_semi", "left_anti"):
+        lookup = measure(lookup.frame.select(*keys).distinct())
     if lookup.is_small:
         return facts.join(F.broadcast(lookup.frame), keys, how)
 
     spark = facts.sparkSession
     if load is None:
         load = facts.groupBy(*keys).agg(F.count("*").alias("load"))
-    loads = measure_load(load)
+    loads = _measure_load(load)
     route, width = _route(facts, keys, loads), full_width(spark)
     n_fitting = broadcast_limit(spark) * loads.n_rows // lookup.n_bytes
     hot = _hot_routes(loads, route, width, n_fitting)
@@ -58,22 +61,22 @@ def join_lookup(
     return in_place.unionByName(shuffled)
 
 
-def join_many(facts: DataFrame, lookup: Sized, on: str, loads: Sized) -> DataFrame:
+def join_many(facts: DataFrame, lookup: Sized, on: str, load: DataFrame, n_matches: float) -> DataFrame:
     """An inner join that yields many rows for each it reads, spread by the size of its output.
 
-    ``loads`` comes from :func:`measure_load` and gives the matches to expect for each key.
+    ``load`` gives the matches to expect for each key, and ``n_matches`` their total.
     """
-    width = task_count(facts.sparkSession, loads.totals["load"], _MIN_MATCHES_PER_TASK)
+    width = task_count(facts.sparkSession, n_matches, _MIN_MATCHES_PER_TASK)
     if lookup.is_small:
         return facts.repartition(width, *facts.columns).join(F.broadcast(lookup.frame), on)
+    loads = _measure_load(load)
     route = _route(facts, [on], loads)
     hot = _hot_routes(loads, route, width)
     return _salted_join(facts, lookup.frame, [on], "inner", hot, route == F.col("_route"), width)
 
 
-def measure_load(load: DataFrame) -> Sized:
-    """Store a load table with its total."""
-    return measure(load, load=F.expr("coalesce(sum(double(load)), 0)"))
+def _measure_load(load: DataFrame) -> Sized:
+    return measure(load, load=total("load"))
 
 
 def _route(facts: DataFrame, keys: list[str], loads: Sized) -> Column:
