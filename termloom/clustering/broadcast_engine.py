@@ -4,9 +4,10 @@ A pass is a single scan of the stored vectors without any shuffle of them: each
 documents for all runs and returns per-cluster sums.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.clustering.runs import Run, Seeds, Tally, in_runs
-from termloom.clustering.steps import name_slots
+from termloom.clustering.runs import RUN, Run, Seeds, Tally, in_runs
 from termloom.functions.common import COMPARISON_SCALE
 from termloom.functions.distances import COSINE
 from termloom.operators.packed import Block, PackedVectors, as_lists
@@ -25,7 +25,7 @@ from termloom.plans.storage import Sized
 
 @dataclass(frozen=True)
 class BroadcastEngine:
-    """Stored vectors, packed over their whole vocabulary."""
+    """An :class:`~termloom.clustering.runs.Engine` over vectors packed with their whole vocabulary."""
 
     packed: PackedVectors
 
@@ -35,114 +35,165 @@ class BroadcastEngine:
         return cls(PackedVectors.pack(vectors, vectors.terms))
 
     def seed(self, seeds: Seeds) -> "MatrixCentroids":
-        wanted = sorted({doc_id for ids in seeds.values() for doc_id in ids})
-        rows = {row.doc_id: row for row in self.packed.rows.where(F.col("doc_id").isin(wanted)).collect()}
-        matrices = self._zeros(list(seeds))
-        for run, ids in seeds.items():
-            for centroid, row in zip(matrices[run], map(rows.get, ids)):
-                centroid[row.columns] = np.divide(row.weights, row.divisor or 1)
-        return MatrixCentroids(self.packed, matrices)
+        ids = [doc_id for chosen in seeds.values() for doc_id in chosen]
+        found = self.packed.rows.where(F.col("doc_id").isin(sorted(set(ids)))).collect()
+        rows = {row.doc_id: row for row in found}
+        matrix = np.zeros((self.packed.n_columns, len(ids)))
+        for slot, row in enumerate(map(rows.get, ids)):
+            matrix[row.columns, slot] = np.divide(row.weights, row.divisor or 1)
+        return MatrixCentroids(self.packed, list(seeds), matrix)
 
     def load(self, table: DataFrame, runs: Sequence[Run]) -> "MatrixCentroids":
-        numbered = table.where(in_runs(runs)).join(self.packed.vocabulary.broadcast_if_small(), "term")
-        cells = numbered.select("metric", "k", "cluster", "column", "weight").toArrow().to_pandas()
-        matrices = self._zeros(runs)
-        for (metric, k), rows in cells.groupby(["metric", "k"]):
-            matrices[Run(metric, k)][rows["cluster"], rows["column"]] = rows["weight"]
-        return MatrixCentroids(self.packed, matrices)
+        numbered = _number_slots(table, runs).join(self.packed.vocabulary.broadcast_if_small(), "term")
+        columns, slots, weights = map(np.asarray, numbered.select("column", "slot", "weight").toArrow())
+        matrix = np.zeros((self.packed.n_columns, sum(run.k for run in runs)))
+        matrix[columns, slots] = weights
+        return MatrixCentroids(self.packed, runs, matrix)
 
     def subset(self, members: Sized) -> "BroadcastEngine":
         return BroadcastEngine(self.packed.subset(members))
 
-    def _zeros(self, runs: Sequence[Run]) -> dict[Run, np.ndarray]:
-        return {run: np.zeros((run.k, self.packed.n_columns)) for run in runs}
-
 
 class MatrixCentroids:
-    """One matrix per run, with a row for each cluster and a column for each term."""
+    """:class:`~termloom.clustering.runs.Centroids` as a row per term and a column per cluster."""
 
-    def __init__(self, packed: PackedVectors, matrices: Mapping[Run, np.ndarray]):
-        self.runs = list(matrices)
+    def __init__(self, packed: PackedVectors, runs: Sequence[Run], matrix: np.ndarray):
+        self.runs = list(runs)
+        self.matrix = matrix
         self._packed = packed
-        self.matrices = matrices
+        self._is_in_a_plan = False
 
     def only(self, runs: Sequence[Run]) -> "MatrixCentroids":
         if list(runs) == self.runs:
             return self
-        return MatrixCentroids(self._packed, {run: self.matrices[run] for run in runs})
+        slots = _slots_of(self.runs)
+        kept = [slot for run in runs for slot in slots[run]]
+        return MatrixCentroids(self._packed, runs, self.matrix.take(kept, axis=1))
 
     def step(self, previous: "MatrixCentroids | None") -> tuple[dict[Run, Tally], "MatrixCentroids"]:
-        shapes = [shape for run in self.runs for shape in ((run.k, self._packed.n_columns), (3, run.k))]
         kernel = partial(_add_block, self._shared, previous and previous._shared)
-        totals = self._packed.accumulate(kernel, shapes)
-        tallies, means = {}, {}
-        for run, sums, (sizes, changes, costs) in zip(self.runs, totals[::2], totals[1::2]):
-            tallies[run] = Tally(sizes.astype(int).tolist(), int(changes.sum()), float(costs.sum()))
-            counts = sizes[:, np.newaxis]
-            means[run] = np.divide(sums, counts, out=self.matrices[run].copy(), where=counts > 0)
-        return tallies, MatrixCentroids(self._packed, means)
+        shapes = [self.matrix.shape, (3, self.matrix.shape[1])]
+        means, (sizes, changes, costs) = self._packed.accumulate(kernel, shapes)
+        if previous:
+            previous._release()
+        means /= np.maximum(sizes, 1)
+        means[:, sizes == 0] = self.matrix[:, sizes == 0]
+        tallies = {
+            run: Tally(sizes[slots].astype(int).tolist(), int(changes[slots].sum()), costs[slots].sum())
+            for run, slots in _slots_of(self.runs).items()
+        }
+        return tallies, MatrixCentroids(self._packed, self.runs, means)
 
     def assignments(self) -> DataFrame:
-        schema = "metric string, k int, cluster int, cost double"
-        return self._packed.transform(partial(_assign_block, self._shared), schema)
+        return self._rows(_assignment_rows, "cluster int, cost double")
 
     def costs(self) -> DataFrame:
-        schema = "metric string, k int, costs array<double>"
-        return self._packed.transform(partial(_cost_block, self._shared), schema)
+        return self._rows(_cost_rows, "costs array<double>")
 
     def table(self) -> DataFrame:
-        cells = self._packed.term_table(np.concatenate(list(self.matrices.values())))
-        return name_slots(cells, "row", self.runs)
+        return _name_slots(self._packed.term_table(self.matrix), self.runs)
 
-    @cached_property
-    def _shared(self) -> Broadcast:
-        """``{(metric, k): (centroids, their sums of squares)}`` on every executor."""
-        value = {
-            (run.metric, run.k): (matrix, np.einsum("ij,ij->i", matrix, matrix))
-            for run, matrix in self.matrices.items()
-        }
-        return self._packed.spark.sparkContext.broadcast(value)
-
-
-def _costs(block: Block, shared: Broadcast, run: tuple[str, int]) -> np.ndarray:
-    centroids, squares = shared.value[run]
-    dots = block.dots(centroids)
-    if run[0] == COSINE:
-        lengths = np.outer(np.sqrt(block.squares), np.sqrt(squares))
-        return 1 - np.divide(dots, lengths, out=np.zeros_like(dots), where=lengths > 0)
-    return np.maximum(np.add.outer(block.squares, squares) - 2 * dots, 0)
+    def _rows(self, kernel, schema: str) -> DataFrame:
+        self._is_in_a_plan = True
+        return self._packed.transform(partial(kernel, self._shared), f"metric string, k int, {schema}")
 
+    @cached_property
+    def _shared(self) -> "_SharedCentroids":
+        squares = np.einsum("ij,ij->j", self.matrix, self.matrix)
+        matrix = self._packed.spark.sparkContext.broadcast(self.matrix)
+        return _SharedCentroids(_slots_of(self.runs), matrix, squares)
 
-def _nearest(costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    clusters = np.rint(costs * COMPARISON_SCALE).argmin(axis=1)
-    return clusters, costs[np.arange(len(costs)), clusters]
+    def _release(self) -> None:
+        """Free the broadcast, unless a DataFrame that may still be run refers to it."""
+        if not self._is_in_a_plan:
+            self._shared.matrix.destroy()
+            del self._shared
 
 
-def _add_block(shared: Broadcast, previous: Broadcast | None, block: Block, *totals: np.ndarray) -> None:
+@dataclass(frozen=True)
+class _SharedCentroids:
+    """The centroids as tasks see them."""
+
+    slots: dict[Run, range]
+    matrix: Broadcast
+    squares: np.ndarray
+
+    def costs(self, block: Block) -> Iterator[tuple[Run, np.ndarray]]:
+        """Per run, the cost of each document in each cluster."""
+        all_dots = block.times(self.matrix.value)
+        for run, slots in self.slots.items():
+            dots, squares = all_dots[:, slots], self.squares[slots]
+            if run.metric == COSINE:
+                lengths = np.outer(np.sqrt(block.squares), np.sqrt(squares))
+                yield run, 1 - np.divide(dots, lengths, out=np.zeros_like(dots), where=lengths > 0)
+            else:
+                yield run, np.maximum(np.add.outer(block.squares, squares) - 2 * dots, 0)
+
+    def nearest(self, block: Block) -> Iterator[tuple[Run, np.ndarray, np.ndarray]]:
+        """Per run, each document's cluster and its cost there."""
+        for run, costs in self.costs(block):
+            clusters = np.rint(costs * COMPARISON_SCALE).argmin(axis=1)
+            yield run, clusters, costs[np.arange(len(costs)), clusters]
+
+
+def _add_block(
+    current: _SharedCentroids,
+    previous: _SharedCentroids | None,
+    block: Block,
+    sums: np.ndarray,
+    tallies: np.ndarray,
+) -> None:
     """Earlier clusters are computed again from the earlier centroids, so a pass stores nothing."""
-    for run, sums, tally in zip(shared.value, totals[::2], totals[1::2]):
-        k, n_columns = sums.shape
-        clusters, costs = _nearest(_costs(block, shared, run))
-        before = -1 if previous is None else _nearest(_costs(block, previous, run))[0]
-        np.add.at(sums.ravel(), block.spread(clusters * n_columns) + block.columns, block.weights)
-        tally += [np.bincount(clusters, values, k) for values in (None, clusters != before, costs)]
+    before = {run: clusters for run, clusters, _ in previous.nearest(block)} if previous else {}
+    first_cells = block.columns * sums.shape[1]
+    for run, clusters, costs in current.nearest(block):
+        slots = current.slots[run]
+        np.add.at(sums.ravel(), first_cells + block.spread(slots.start + clusters), block.weights)
+        changed = clusters != before.get(run, -1)
+        tallies[:, slots] += [np.bincount(clusters, values, run.k) for values in (None, changed, costs)]
 
 
-def _assign_block(shared: Broadcast, block: Block) -> Iterator[dict]:
-    for run in shared.value:
-        clusters, costs = _nearest(_costs(block, shared, run))
-        yield _names(block, *run) | {"cluster": clusters.astype(np.int32), "cost": costs}
+def _assignment_rows(centroids: _SharedCentroids, block: Block) -> Iterator[dict]:
+    for run, clusters, costs in centroids.nearest(block):
+        yield _names(block, run) | {"cluster": clusters.astype(np.int32), "cost": costs}
 
 
-def _cost_block(shared: Broadcast, block: Block) -> Iterator[dict]:
-    for run in shared.value:
-        yield _names(block, *run) | {"costs": as_lists(_costs(block, shared, run))}
+def _cost_rows(centroids: _SharedCentroids, block: Block) -> Iterator[dict]:
+    for run, costs in centroids.costs(block):
+        yield _names(block, run) | {"costs": as_lists(costs)}
 
 
-def _names(block: Block, metric: str, k: int) -> dict:
+def _names(block: Block, run: Run) -> dict:
     n_rows = len(block.batch)
     return {
         "doc_id": block.batch["doc_id"],
-        "metric": pa.repeat(metric, n_rows),
-        "k": np.full(n_rows, k, np.int32),
+        "metric": pa.repeat(run.metric, n_rows),
+        "k": np.full(n_rows, run.k, np.int32),
     }
+
+
+def _slots_of(runs: Sequence[Run]) -> dict[Run, range]:
+    """Where each run's clusters stand when those of all runs are put side by side."""
+    ends = accumulate(run.k for run in runs)
+    return {run: range(end - run.k, end) for run, end in zip(runs, ends)}
+
+
+def _name_slots(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Replace ``slot``, a position among all runs' clusters, by ``metric``, ``k`` and ``cluster``."""
+    names = ", ".join(
+        f"struct('{run.metric}' AS metric, {run.k} AS k, {cluster} AS cluster)"
+        for run in runs
+        for cluster in range(run.k)
+    )
+    others = [name for name in rows.columns if name != "slot"]
+    return rows.selectExpr(f"array({names})[slot] AS named", *others).select("named.*", *others)
+
+
+def _number_slots(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """The reverse of :func:`_name_slots`, leaving out the rows of any other run."""
+    cases = " ".join(
+        f"WHEN k = {run.k} AND metric = '{run.metric}' THEN {slots.start}"
+        for run, slots in _slots_of(runs).items()
+    )
+    numbered = rows.where(in_runs(runs)).selectExpr("*", f"CASE {cases} END + cluster AS slot")
+    return numbered.drop(*RUN, "cluster")

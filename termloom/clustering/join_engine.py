@@ -1,86 +1,73 @@
-"""k-means with the centroids as a distributed table, for vocabularies of any size."""
+"""k-means with the centroids as a distributed table, for a vocabulary too large to broadcast.
+
+The vectors are stored once, bucketed by document. In a pass, the centroids' rows for common terms
+are broadcast, and each document's cluster is sent to its bucket. So only the entries of rare terms
+are ever shuffled again, and only one row per cluster leaves the executors.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termloom.clustering.runs import RUN, Run, Seeds, Tally, in_runs
-from termloom.clustering.steps import CentroidLookup, mark_changes, seed_centroids, update_centroids
-from termloom.operators.vectors import Vectors
-from termloom.plans.parallel import concurrently
+from termloom.clustering.runs import Run, Seeds, Tally
+from termloom.clustering.seeds import seed_centroids
+from termloom.clustering.steps import CentroidsByTerm, assignment_rows, tally
+from termloom.operators.vectors import BucketedVectors, Vectors
 from termloom.plans.storage import Sized, materialize, measure
 
 
 @dataclass(frozen=True)
 class JoinEngine:
-    """Stored vectors in long form. Only one row per cluster and pass leaves the executors."""
+    """An :class:`~termloom.clustering.runs.Engine` over vectors in long form."""
 
     vectors: Vectors
 
     @classmethod
     def prepare(cls, vectors: Vectors) -> "JoinEngine":
-        """Store the weights, so that passes do not compute them again."""
-        return cls(replace(vectors, raw=materialize(vectors.raw)))
+        """Store vectors for many passes."""
+        return cls(BucketedVectors.store(vectors))
 
     def seed(self, seeds: Seeds) -> "TableCentroids":
-        return self.load(materialize(seed_centroids(self.vectors, seeds)), list(seeds))
+        return self.load(seed_centroids(self.vectors, seeds), list(seeds))
 
     def load(self, table: DataFrame, runs: Sequence[Run]) -> "TableCentroids":
-        rows = table.where(in_runs(runs)).select(*RUN, "cluster", "term", "weight")
-        return TableCentroids(self.vectors, rows, runs)
+        return TableCentroids(self.vectors, CentroidsByTerm.from_table(table, runs))
 
     def subset(self, members: Sized) -> "JoinEngine":
         documents = self.vectors.documents.frame.join(members.broadcast_if_small(), "doc_id", "left_semi")
-        raw = self.vectors.join_documents(members, "left_semi")
-        return JoinEngine.prepare(replace(self.vectors, raw=raw, documents=measure(documents)))
+        return JoinEngine.prepare(
+            Vectors(self.vectors.join_documents(members), self.vectors.terms, measure(documents))
+        )
 
 
 class TableCentroids:
-    """Centroids in a stored table. Their assignments are computed once and stored too."""
+    """:class:`~termloom.clustering.runs.Centroids` in a table. Their assignments are stored too."""
 
-    def __init__(
-        self, vectors: Vectors, table: DataFrame, runs: Sequence[Run], assigned: DataFrame | None = None
-    ):
-        self.runs = runs
+    def __init__(self, vectors: Vectors, centroids: CentroidsByTerm, nearest: DataFrame | None = None):
+        self.runs = centroids.runs
         self._vectors = vectors
-        self._table = table
-        self._assigned = assigned
+        self._centroids = centroids
+        self._stored_nearest = nearest
 
     def only(self, runs: Sequence[Run]) -> "TableCentroids":
-        kept = in_runs(runs)
-        assigned = None if self._assigned is None else self._assigned.where(kept)
-        return TableCentroids(self._vectors, self._table.where(kept), runs, assigned)
+        return TableCentroids(self._vectors, self._centroids.only(runs), self._stored_nearest)
 
     def step(self, previous: "TableCentroids | None") -> tuple[dict[Run, Tally], "TableCentroids"]:
-        assigned = self.assignments()
-        marked = mark_changes(assigned, previous and previous.assignments())
-        summary = marked.groupBy(*RUN, "cluster").agg(F.count("*"), F.count_if("changed"), F.sum("cost"))
-        rows, updated = concurrently(
-            self._vectors.spark,
-            summary.collect,
-            lambda: materialize(update_centroids(self._vectors, assigned, self._table, self.runs)),
-        )
-        found = {(Run(metric, k), cluster): figures for metric, k, cluster, *figures in rows}
-        tallies = {}
-        for run in self.runs:
-            sizes, changes, costs = zip(*(found.get((run, i), (0, 0, 0.0)) for i in range(run.k)))
-            tallies[run] = Tally(sizes, sum(changes), sum(costs))
-        return tallies, TableCentroids(self._vectors, updated, self.runs)
+        tallies = tally(self._nearest(), previous and previous._nearest(), self.runs)
+        updated = self._centroids.updated(self._vectors, self._nearest(), tallies)
+        return tallies, TableCentroids(self._vectors, updated)
 
     def assignments(self) -> DataFrame:
-        if self._assigned is None:
-            self._assigned = materialize(self._lookup.assign(self._vectors))
-        return self._assigned
+        return assignment_rows(self._nearest(), self.runs)
 
     def costs(self) -> DataFrame:
-        return self._lookup.costs(self._vectors)
+        return self._centroids.costs(self._vectors)
 
     def table(self) -> DataFrame:
-        return self._table
+        return self._centroids.table()
 
-    @cached_property
-    def _lookup(self) -> CentroidLookup:
-        return CentroidLookup(self._table, self.runs)
+    def _nearest(self) -> DataFrame:
+        if self._stored_nearest is None:
+            self._stored_nearest = materialize(self._centroids.nearest(self._vectors))
+        return self._stored_nearest

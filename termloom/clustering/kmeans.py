@@ -12,19 +12,19 @@ The rules are the same whichever engine executes them:
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.clustering.broadcast_engine import BroadcastEngine
 from termloom.clustering.join_engine import JoinEngine
 from termloom.clustering.runs import RUN, Centroids, Engine, Run, Tally
-from termloom.clustering.steps import choose_seeds
+from termloom.clustering.seeds import choose_seeds
 from termloom.functions.distances import denoised, reported_distance
 from termloom.operators.packed import model_fits
 from termloom.operators.vectors import Vectors
 from termloom.plans.frames import literal_frame, union_all
-from termloom.plans.parallel import concurrently
-from termloom.plans.storage import materialize
+from termloom.plans.parallel import concurrently, full_width
+from termloom.plans.storage import Sized, materialize
 
 MAX_PASSES = 100
 _PASSES_PER_HISTORY_WRITE = 16
@@ -57,9 +57,9 @@ class Pass:
 
 @dataclass(frozen=True)
 class Clustering:
-    """The outcome of some runs. ``history`` has every pass's snapshot, if it was asked for."""
+    """The outcome of some runs over ``documents``. ``history`` has every pass, if it was asked for."""
 
-    spark: SparkSession
+    documents: DataFrame
     last_passes: Sequence[Pass]
     tallies: Sequence[Mapping[Run, Tally]]
     history: DataFrame | None
@@ -69,6 +69,11 @@ class Clustering:
         """The runs that were made."""
         return list(self.tallies[0])
 
+    def run_table(self) -> DataFrame:
+        """``metric``, ``k`` of the runs."""
+        rows = [(run.metric, run.k) for run in self.runs]
+        return literal_frame(self.documents.sparkSession, rows, "metric string, k int")
+
     def assignments(self) -> DataFrame:
         """``metric``, ``k``, ``doc_id``, ``cluster``, ``distance``, ``passes``, ``converged``."""
         distance = reported_distance().alias("distance")
@@ -94,7 +99,7 @@ class Clustering:
             for run, tally in last.tallies.items()
             for cluster, size in enumerate(tally.sizes)
         ]
-        return literal_frame(self.spark, rows, "metric string, k int, cluster int, n_docs bigint")
+        return literal_frame(self.documents.sparkSession, rows, "metric string, k int, cluster int, n_docs bigint")
 
     def costs_to_means(self) -> DataFrame:
         """``metric``, ``k``, ``doc_id``, its ``cluster`` and its ``costs`` to all final means."""
@@ -109,7 +114,7 @@ class Clustering:
             for run, tally in tallies.items()
         ]
         schema = "metric string, k int, iteration int, n_changed bigint, n_empty int, cost double"
-        return literal_frame(self.spark, rows, schema).withColumn("cost", denoised(F.col("cost")))
+        return literal_frame(self.documents.sparkSession, rows, schema).withColumn("cost", denoised(F.col("cost")))
 
 
 def kmeans(
@@ -119,7 +124,7 @@ def kmeans(
     engine, seeds = concurrently(
         vectors.spark, lambda: prepare_engine(vectors, runs), lambda: choose_seeds(vectors.documents, runs)
     )
-    return converge(vectors.spark, engine.seed(seeds), max_passes, keep_history)
+    return converge(vectors.documents, engine.seed(seeds), max_passes, keep_history)
 
 
 def prepare_engine(vectors: Vectors, runs: Sequence[Run]) -> Engine:
@@ -143,7 +148,7 @@ def passes(
 
 
 def converge(
-    spark: SparkSession, start: Centroids, max_passes: int = MAX_PASSES, keep_history: bool = False
+    documents: Sized, start: Centroids, max_passes: int = MAX_PASSES, keep_history: bool = False
 ) -> Clustering:
     """Run from the given centroids to the end."""
     if max_passes < 1:
@@ -158,6 +163,7 @@ def converge(
         if keep_history:
             pending.append(current.snapshot())
             if is_final or len(pending) == _PASSES_PER_HISTORY_WRITE:
-                stored.append(materialize(union_all(pending)))
+                width = full_width(documents.frame.sparkSession)
+                stored.append(materialize(union_all(pending).coalesce(width)))
                 pending = []
-    return Clustering(spark, last_passes, tallies, union_all(stored) if stored else None)
+    return Clustering(documents.frame.select("doc_id"), last_passes, tallies, union_all(stored) if stored else None)

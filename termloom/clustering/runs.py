@@ -30,6 +30,11 @@ class Run:
         if self.k < 2:
             raise ValueError(f"k must be at least 2, got {self.k}")
 
+    @property
+    def name(self) -> str:
+        """The run as the name of a column."""
+        return f"{self.metric}_k{self.k}"
+
 
 Seeds = Mapping[Run, Sequence[Any]]
 

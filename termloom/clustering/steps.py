@@ -1,17 +1,16 @@
-"""The steps of k-means as operators on tables, for any size of vocabulary.
+"""The steps of k-means as joins and aggregations, for a vocabulary of any size.
 
-A centroid table has ``metric``, ``k``, ``cluster``, ``term`` and ``weight``. An assignment table has
-``metric``, ``k``, ``doc_id`` and ``cluster``. All runs share each scan: their clusters stand side by
-side in one array per term, so a join yields one row per entry however many runs there are.
+All runs share each scan. Centroids have one row per term and assignments one row per document, each
+with a column per run, so a join yields one row per entry however many clusters there are.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.clustering.runs import RUN, Run, Seeds
+from termloom.clustering.runs import RUN, Run, Tally, in_runs
 from termloom.functions.common import comparable
 from termloom.functions.distances import (
     COSINE,
@@ -22,168 +21,161 @@ from termloom.functions.distances import (
 )
 from termloom.functions.weights import normalized
 from termloom.operators.vectors import Vectors
-from termloom.plans.frames import literal_frame, type_of
-from termloom.plans.ordering import number_rows
-from termloom.plans.parallel import concurrently
 from termloom.plans.storage import Sized, measure
 
+PerCluster = Mapping[Run, Sequence[float]]
 
-def choose_seeds(documents: Sized, runs: Sequence[Run]) -> Seeds:
-    """Each run's starting documents: of M in id order, the k that begin at position M // k."""
-    n_documents = documents.n_rows
-    for run in runs:
-        if run.k >= n_documents:
-            raise ValueError(f"k = {run.k} needs more than {run.k} vectors, got {n_documents}")
-    ranks = {run: [n_documents // run.k + i + 1 for i in range(run.k)] for run in runs}
-    wanted = ", ".join(str(rank) for chosen in ranks.values() for rank in chosen)
-    numbered = number_rows(documents.frame.select("doc_id"), ["doc_id"])
-    found = {row.rank: row.doc_id for row in numbered.where(f"rank IN ({wanted})").collect()}
-    return {run: [found[rank] for rank in chosen] for run, chosen in ranks.items()}
-
-
-def seed_table(vectors: Vectors, seeds: Seeds) -> DataFrame:
-    """The seeds as an assignment table."""
-    rows = [(r.metric, r.k, doc_id, i) for r, ids in seeds.items() for i, doc_id in enumerate(ids)]
-    schema = f"metric string, k int, doc_id {type_of(vectors.raw, 'doc_id')}, cluster int"
-    return literal_frame(vectors.spark, rows, schema)
-
-
-def seed_centroids(vectors: Vectors, seeds: Seeds) -> DataFrame:
-    """The seeds' vectors as a centroid table."""
-    return vectors.entries_of(seed_table(vectors, seeds)).where("weight != 0").drop("doc_id")
-
-
-class CentroidLookup:
-    """A centroid table arranged by term, ready to be compared with any vectors."""
-
-    def __init__(self, table: DataFrame, runs: Sequence[Run]):
-        self._runs = runs
-        self._width = sum(run.k for run in runs)
-        slotted = table.select(_slot(runs), "term", "weight").where("slot IS NOT NULL")
-        columns = ", ".join(f"sum(IF(slot = {slot}, weight, 0))" for slot in range(self._width))
-        self._by_term, squares = concurrently(
-            table.sparkSession,
-            lambda: measure(slotted.groupBy("term").agg(F.expr(f"array({columns}) AS centroids"))),
-            lambda: dict(slotted.groupBy("slot").agg(F.expr("sum(weight * weight)")).collect()),
+
+@dataclass(frozen=True)
+class CentroidsByTerm:
+    """Stored centroids, ready to be compared with any vectors, and each one's sum of ``squares``."""
+
+    by_term: Sized
+    squares: PerCluster
+
+    @classmethod
+    def from_table(cls, table: DataFrame, runs: Sequence[Run]) -> "CentroidsByTerm":
+        """Arrange rows of ``metric``, ``k``, ``cluster``, ``term``, ``weight``."""
+
+        def weight(run: Run, cluster: int) -> str:
+            return f"sum(IF(cluster = {cluster} AND k = {run.k} AND metric = '{run.metric}', weight, 0))"
+
+        return cls._store(table.where(in_runs(runs)).groupBy("term").agg(*_arrays(runs, weight)), runs)
+
+    @classmethod
+    def _store(cls, by_term: DataFrame, runs: Sequence[Run]) -> "CentroidsByTerm":
+        stored = measure(by_term)
+        sums = _arrays(runs, lambda run, i: f"coalesce(sum({run.name}[{i}] * {run.name}[{i}]), 0)")
+        return cls(stored, dict(zip(runs, stored.frame.agg(*sums).first())))
+
+    @property
+    def runs(self) -> list[Run]:
+        """The runs whose centroids these are."""
+        return list(self.squares)
+
+    def only(self, runs: Sequence[Run]) -> "CentroidsByTerm":
+        """The same centroids for fewer runs."""
+        by_term = self.by_term.select("term", *(run.name for run in runs))
+        return CentroidsByTerm(by_term, {run: self.squares[run] for run in runs})
+
+    def table(self) -> DataFrame:
+        """``metric``, ``k``, ``cluster``, ``term``, ``weight`` for every weight other than 0."""
+        return (
+            _row_per_run(self.by_term.frame, self.runs, "term", "weights")
+            .selectExpr("*", "posexplode(weights) AS (cluster, weight)")
+            .where("weight != 0")
+            .select(*RUN, "cluster", "term", "weight")
         )
-        self._squares = [squares.get(slot, 0.0) for slot in range(self._width)]
 
     def distances(self, vectors: Vectors) -> DataFrame:
         """A row per run, document and cluster with ``cosine_distance`` and ``euclidean_distance``."""
-        sums = (F.col("dot"), F.col("square"), F.expr("squares[cluster]"))
-        return self._products(vectors).select("*", F.posexplode("dots").alias("cluster", "dot")).select(
-            *RUN,
-            "doc_id",
-            "cluster",
-            denoised(cosine_distance(*sums)).alias("cosine_distance"),
-            denoised(euclidean_distance(*sums)).alias("euclidean_distance"),
+
+        def both(_: Run, *sums: Column) -> Column:
+            return F.struct(
+                denoised(cosine_distance(*sums)).alias("cosine_distance"),
+                denoised(euclidean_distance(*sums)).alias("euclidean_distance"),
+            )
+
+        return (
+            _row_per_run(self._compare(vectors, both), self.runs, "doc_id", "outcomes")
+            .selectExpr(*RUN, "doc_id", "posexplode(outcomes) AS (cluster, distances)")
+            .select(*RUN, "doc_id", "cluster", "distances.*")
         )
 
     def costs(self, vectors: Vectors) -> DataFrame:
         """A row per run and document with the ``costs`` of all its clusters."""
+        return _row_per_run(self._compare(vectors, _cost), self.runs, "doc_id", "costs")
 
-        def cost(dot: Column, centroid_square: Column) -> Column:
-            sums = (dot, F.col("square"), centroid_square)
-            is_cosine = F.col("metric") == COSINE
-            return F.when(is_cosine, cosine_distance(*sums)).otherwise(squared_distance(*sums))
+    def nearest(self, vectors: Vectors) -> DataFrame:
+        """``doc_id`` and, per run, a struct of its nearest ``cluster`` and the ``cost`` there."""
 
-        costs = F.zip_with("dots", "squares", cost).alias("costs")
-        return self._products(vectors).select(*RUN, "doc_id", costs)
+        def choice(run: Run) -> Column:
+            options = F.transform(run.name, lambda cost, cluster: F.struct(comparable(cost), cluster, cost))
+            return F.array_min(options).cast("struct<key double, cluster int, cost double>").alias(run.name)
 
-    def assign(self, vectors: Vectors) -> DataFrame:
-        """An assignment table with each document's ``cost``. Ties go to the lowest cluster."""
-        keys = F.transform("costs", comparable)
-        nearest = (F.array_position(keys, F.array_min(keys)) - 1).cast("int")
-        return (
-            self.costs(vectors)
-            .withColumn("cluster", nearest)
-            .selectExpr(*RUN, "doc_id", "cluster", "costs[cluster] AS cost")
-        )
+        return self._compare(vectors, _cost).select("doc_id", *map(choice, self.runs))
+
+    def updated(self, vectors: Vectors, nearest: DataFrame, tallies: Mapping[Run, Tally]) -> "CentroidsByTerm":
+        """Each cluster's plain mean, absent terms counting 0. An empty cluster keeps its centroid."""
+        return self.averaged_with(vectors, nearest, tallies, {run: [0] * run.k for run in self.runs})
+
+    def averaged_with(
+        self, vectors: Vectors, nearest: DataFrame, tallies: Mapping[Run, Tally], masses: PerCluster
+    ) -> "CentroidsByTerm":
+        """The mean of each cluster's members and its centroid, which counts as ``masses`` members."""
 
-    def _products(self, vectors: Vectors) -> DataFrame:
-        """Per run and document: its ``square``, its ``dots`` and the centroids' ``squares``.
+        def members_part(run: Run, i: int) -> str:
+            total = masses[run][i] + tallies[run].sizes[i]
+            return f"sum(IF({run.name} = {i}, weight, 0)) / {total or 1}D"
+
+        def kept_share(run: Run, i: int) -> float:
+            total = masses[run][i] + tallies[run].sizes[i]
+            return masses[run][i] / total if total else 1
+
+        clusters = nearest.selectExpr("doc_id", *(f"{run.name}.cluster AS {run.name}" for run in self.runs))
+        means = vectors.entries_of(clusters).groupBy("term").agg(*_arrays(self.runs, members_part))
+        if any(kept_share(run, i) for run in self.runs for i in range(run.k)):
+            kept = _arrays(self.runs, lambda run, i: f"{run.name}[{i}] * {kept_share(run, i)}D")
+            parts = means.unionByName(self.by_term.frame.select("term", *kept))
+            means = parts.groupBy("term").agg(*_arrays(self.runs, lambda run, i: f"sum({run.name}[{i}])"))
+        return self._store(means, self.runs)
+
+    def _compare(self, vectors: Vectors, outcome: Callable[..., Column]) -> DataFrame:
+        """``doc_id`` and, per run, ``outcome(run, dot, square, centroid's square)`` for each cluster.
 
         The join is a left join because a document may share no term with any centroid.
         """
-        sums = ", ".join(f"coalesce(sum(weight * centroids[{i}]), 0)" for i in range(self._width))
-        raw = vectors.join_terms(self._by_term, "left").groupBy("doc_id").agg(F.expr(f"array({sums}) AS raw"))
-        described = ", ".join(
-            f"struct('{run.metric}' AS metric, {run.k} AS k, {first} AS first, array("
-            + ", ".join(f"{square!r}D" for square in self._squares[first : first + run.k])
-            + ") AS squares)"
-            for run, first in _first_slots(self._runs).items()
-        )
+        sums = _arrays(self.runs, lambda run, i: f"coalesce(sum(weight * {run.name}[{i}]), 0)")
+        dots = vectors.join_terms(self.by_term, "left").groupBy("doc_id").agg(*sums)
         divisor = F.col("divisor")
-        length = normalized(F.col("norm"), divisor)
-        dots = F.transform(F.expr("slice(raw, first + 1, k)"), lambda dot: normalized(dot, divisor))
-        return (
-            raw.join(vectors.documents.broadcast_if_small(), "doc_id")
-            .selectExpr("*", f"inline(array({described}))")
-            .select(*RUN, "doc_id", (length * length).alias("square"), dots.alias("dots"), "squares")
-        )
+        square = F.pow(normalized(F.col("norm"), divisor), 2).alias("square")
 
+        def outcomes(run: Run) -> Column:
+            def of_cluster(raw_dot: Column, centroid_square: Column) -> Column:
+                return outcome(run, normalized(raw_dot, divisor), F.col("square"), centroid_square)
 
-def cluster_sums(vectors: Vectors, assignments: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """The sum of each cluster's vectors, as a centroid table."""
-    firsts = _first_slots(runs)
-    slots = ", ".join(
-        f"max(IF(slot BETWEEN {first} AND {first + run.k - 1}, slot, -1))" for run, first in firsts.items()
-    )
-    labels = assignments.select("doc_id", _slot(runs)).groupBy("doc_id").agg(F.expr(f"array({slots}) AS slots"))
-    sums = ", ".join(
-        f"sum(IF(slots[{place}] = {first + cluster}, weight, 0))"
-        for place, (run, first) in enumerate(firsts.items())
-        for cluster in range(run.k)
-    )
-    by_slot = (
-        vectors.entries_of(labels)
-        .groupBy("term")
-        .agg(F.expr(f"array({sums}) AS sums"))
-        .selectExpr("term", "posexplode(sums) AS (slot, weight)")
+            return F.zip_with(run.name, F.lit(self.squares[run]), of_cluster).alias(run.name)
+
+        documents = vectors.documents.select("doc_id", divisor, square).broadcast_if_small()
+        return dots.join(documents, "doc_id").select("doc_id", *map(outcomes, self.runs))
+
+
+def assignment_rows(nearest: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """The result of :meth:`CentroidsByTerm.nearest` as ``metric``, ``k``, ``doc_id``, ``cluster``, ``cost``."""
+    return _row_per_run(nearest, runs, "doc_id", "choice").select(*RUN, "doc_id", "choice.cluster", "choice.cost")
+
+
+def tally(nearest: DataFrame, previous: DataFrame | None, runs: Sequence[Run]) -> dict[Run, Tally]:
+    """Cluster sizes, costs and how many documents changed cluster; without a previous pass, all."""
+    if previous is not None:
+        before = previous.selectExpr("doc_id", *(f"{run.name}.cluster AS {run.name}_before" for run in runs))
+        nearest = nearest.join(before, "doc_id")
+    choices = ", ".join(
+        f"{place}, {run.name}, {-1 if previous is None else f'{run.name}_before'}"
+        for place, run in enumerate(runs)
     )
-    return name_slots(by_slot.where("weight != 0"), "slot", runs)
-
-
-def update_centroids(
-    vectors: Vectors, assignments: DataFrame, centroids: DataFrame, runs: Sequence[Run]
-) -> DataFrame:
-    """Each cluster's plain mean, absent terms counting 0. An empty cluster keeps its centroid."""
-    cluster = [*RUN, "cluster"]
-    # One row per cluster of the given runs.
-    sizes = F.broadcast(assignments.groupBy(*cluster).agg(F.count("*").alias("n_docs")))
-    means = cluster_sums(vectors, assignments, runs).join(sizes, cluster)
-    kept = centroids.join(sizes, cluster, "left_anti")
-    return means.select(*cluster, "term", F.expr("weight / n_docs AS weight")).unionByName(kept)
-
-
-def mark_changes(assignments: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Add whether each document has ``changed`` its cluster; without a previous pass all have."""
-    if previous is None:
-        return assignments.withColumn("changed", F.lit(True))
-    before = previous.select(*RUN, "doc_id", F.col("cluster").alias("before"))
-    compared = assignments.join(before, [*RUN, "doc_id"], "left")
-    return compared.withColumn("changed", F.expr("NOT cluster <=> before")).drop("before")
-
-
-def name_slots(rows: DataFrame, column: str, runs: Sequence[Run]) -> DataFrame:
-    """Replace a position among all runs' clusters by ``metric``, ``k`` and ``cluster``."""
-    names = ", ".join(
-        f"struct('{run.metric}' AS metric, {run.k} AS k, {cluster} AS cluster)"
-        for run in runs
-        for cluster in range(run.k)
+    summary = (
+        nearest.selectExpr(f"stack({len(runs)}, {choices}) AS (place, choice, before)")
+        .groupBy("place", "choice.cluster")
+        .agg(F.count("*"), F.expr("count_if(choice.cluster != before)"), F.sum("choice.cost"))
     )
-    others = [name for name in rows.columns if name != column]
-    return rows.selectExpr(f"array({names})[{column}] AS named", *others).select("named.*", *others)
+    found = {(runs[place], cluster): figures for place, cluster, *figures in summary.collect()}
+    tallies = {}
+    for run in runs:
+        sizes, changes, costs = zip(*(found.get((run, cluster), (0, 0, 0.0)) for cluster in range(run.k)))
+        tallies[run] = Tally(sizes, sum(changes), sum(costs))
+    return tallies
 
 
-def _first_slots(runs: Sequence[Run]) -> dict[Run, int]:
-    return dict(zip(runs, accumulate((run.k for run in runs), initial=0)))
+def _cost(run: Run, *sums: Column) -> Column:
+    return cosine_distance(*sums) if run.metric == COSINE else squared_distance(*sums)
 
 
-def _slot(runs: Sequence[Run]) -> Column:
-    """A cluster's position among the clusters of all runs; null in any other run."""
-    cases = " ".join(
-        f"WHEN k = {run.k} AND metric = '{run.metric}' THEN {first}"
-        for run, first in _first_slots(runs).items()
-    )
-    return F.expr(f"CASE {cases} END + cluster AS slot")
+def _arrays(runs: Sequence[Run], element: Callable[[Run, int], str]) -> list[Column]:
+    """A column per run, holding the SQL expression ``element(run, cluster)`` for each cluster."""
+    return [F.expr(f"array({', '.join(element(run, i) for i in range(run.k))}) AS {run.name}") for run in runs]
+
+
+def _row_per_run(rows: DataFrame, runs: Sequence[Run], key: str, value: str) -> DataFrame:
+    stacked = ", ".join(f"'{run.metric}', {run.k}, {run.name}" for run in runs)
+    return rows.selectExpr(key, f"stack({len(runs)}, {stacked}) AS (metric, k, {value})")

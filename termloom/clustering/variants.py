@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termloom.clustering.kmeans import MAX_PASSES, converge, passes, prepare_engine
 from termloom.clustering.runs import Engine, Run
-from termloom.clustering.steps import choose_seeds
+from termloom.clustering.seeds import choose_seeds, scattered_seeds
 from termloom.functions.distances import COSINE, EUCLIDEAN, denoised
 from termloom.operators.vectors import Vectors
 from termloom.plans.frames import union_all
@@ -70,7 +70,7 @@ def bisect(vectors: Vectors, depth: int = 3, metric: str = COSINE) -> DataFrame:
         if len(branch) == depth or members.n_rows < 3:
             return leaf(members, branch)
         engine, seeds = concurrently(spark, prepare, lambda: choose_seeds(members, runs))
-        sides = converge(spark, engine.seed(seeds)).assignments().select("doc_id", "cluster")
+        sides = converge(members, engine.seed(seeds)).assignments().select("doc_id", "cluster")
         if len(branch) + 1 == depth:
             return sides.select("doc_id", F.concat(F.lit(branch), "cluster").alias("branch"))
         sides = materialize(sides)
@@ -83,17 +83,6 @@ def bisect(vectors: Vectors, depth: int = 3, metric: str = COSINE) -> DataFrame:
     return split(partial(prepare_engine, vectors, runs), vectors.documents, "")
 
 
-def scattered_seeds(documents: DataFrame, k: int) -> list:
-    """Up to ``k`` documents from all over the corpus, the same ones every time.
-
-    Those of equal ``n_terms`` and ``norm`` count once, so a flood of copies takes only one seed.
-    """
-    distinct = documents.groupBy("n_terms", F.expr("float(norm)")).agg(
-        F.min("doc_id").alias("doc_id")
-    )
-    return [row.doc_id for row in distinct.orderBy(F.xxhash64("doc_id"), "doc_id").take(k)]
-
-
 def fine_clusters(vectors: Vectors, k: int = 50, n_passes: int = 6) -> DataFrame:
     """At most ``k`` clusters in a few passes: ``doc_id``, ``cluster``, ``squared_distance``.
 
@@ -108,8 +97,8 @@ def fine_clusters(vectors: Vectors, k: int = 50, n_passes: int = 6) -> DataFrame
     if not ids:
         return vectors.documents.frame.selectExpr("doc_id", "0 AS cluster", "0D AS squared_distance")
     ids = ids * 2 if len(ids) == 1 else ids
-    shaped = converge(spark, engine.seed({Run(COSINE, len(ids)): ids}), n_passes)
+    shaped = converge(vectors.documents, engine.seed({Run(COSINE, len(ids)): ids}), n_passes)
     table = shaped.centroids().withColumn("metric", F.lit(EUCLIDEAN))
-    polished = converge(spark, engine.load(table, [Run(EUCLIDEAN, len(ids))]), max_passes=1)
+    polished = converge(vectors.documents, engine.load(table, [Run(EUCLIDEAN, len(ids))]), max_passes=1)
     distance = denoised(F.expr("costs[cluster]")).alias("squared_distance")
     return polished.costs_to_means().select("doc_id", "cluster", distance)

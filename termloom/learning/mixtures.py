@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termloom.clustering.broadcast_engine import BroadcastEngine
 from termloom.clustering.runs import Run
-from termloom.clustering.variants import scattered_seeds
+from termloom.clustering.seeds import scattered_seeds
 from termloom.functions.common import comparable
 from termloom.functions.distances import COSINE
 from termloom.operators.packed import Block, PackedVectors, as_lists
@@ -48,6 +48,7 @@ class TopicModel:
         for _ in range(n_passes):
             shared = vectors.spark.sparkContext.broadcast(topics)
             topics = _distributions(*packed.accumulate(partial(_expected_weights, shared), [topics.shape]))
+            shared.destroy()
         return cls(vectors, packed, topics)
 
     def mixtures(self) -> DataFrame:
@@ -61,7 +62,7 @@ class TopicModel:
 
     def top_terms(self, n: int = 5) -> DataFrame:
         """``topic`` and its ``n`` likeliest ``top_terms``."""
-        cells = self.packed.term_table(self.topics).withColumnRenamed("row", "topic")
+        cells = self.packed.term_table(self.topics.T).withColumnRenamed("slot", "topic")
         leading = top_rows(cells, [comparable("weight").desc(), "term"], n, by=["topic"])
         return leading.groupBy("topic").agg(
             F.expr("sort_array(collect_list(struct(rank, term))).term AS top_terms")
@@ -77,7 +78,7 @@ def _draft_topics(vectors: Vectors, packed: PackedVectors, n_drafts: int) -> np.
         centroids = BroadcastEngine(packed).seed({run: ids})
         for _ in range(_DRAFT_PASSES):
             tallies, centroids = centroids.step(None)
-        drafts[: run.k] = centroids.matrices[run] * np.array(tallies[run].sizes)[:, np.newaxis]
+        drafts[: run.k] = (centroids.matrix * tallies[run].sizes).T
     return drafts
 
 

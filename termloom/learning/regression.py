@@ -81,7 +81,7 @@ def predict_stars(reviews: DataFrame, stop_words: DataFrame, cutoff: date, max_t
 
     # At most max_terms rows.
     vocabulary = F.broadcast(literal_frame(spark, enumerate(telling), "place int, term string"))
-    bags = (
+    bags = materialize(
         postings.join(vocabulary, "term")
         .unionByName(texts.frame.drop("text"), allowMissingColumns=True)
         .groupBy("review_id", "label")

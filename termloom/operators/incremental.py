@@ -117,12 +117,13 @@ class IndexStore:
             return
         spark = self._log.spark
         stop_list, n_files = concurrently(spark, lambda: StopList(stop_words), files.count)
-        versions = files.selectExpr("file_path", "bigint(NULL) AS change_id", "file_text")
+        texts = files.selectExpr("file_path", "file_text AS text")
+        postings = count_terms_per_text(texts, stop_list, n_files).selectExpr("*", "bigint(NULL) AS change_id")
         with self._log.writing(0) as batch:
             batch.notes["n_files"] = n_files
             concurrently(
                 spark,
-                lambda: batch.append("postings", _file_postings(versions, stop_list, n_files)),
+                lambda: batch.append("postings", postings),
                 lambda: batch.append("original_files", files.select("file_path")),
                 lambda: batch.append("stop_words", stop_words),
             )
@@ -144,7 +145,8 @@ class IndexStore:
         )
         if not newer.n_rows:
             return
-        postings = _file_postings(newer.frame.where("NOT deleted"), stop_list, newer.n_rows)
+        texts = newer.frame.where("NOT deleted").selectExpr("file_path", "change_id", "file_text AS text")
+        postings = count_terms_per_text(texts, stop_list, newer.n_rows)
         with self._log.writing(len(self._log.finished)) as batch:
             batch.notes["n_files"] = self._log.notes()["n_files"] + newer.totals["growth"]
             concurrently(
@@ -167,8 +169,3 @@ class IndexStore:
         changes = self._log.read("changes", like=like).select(*_CHANGE_COLUMNS)
         originals = self._log.read("original_files").withColumn("deleted", F.lit(False))
         return latest_changes(changes.unionByName(originals, allowMissingColumns=True))
-
-
-def _file_postings(versions: DataFrame, stop_list: StopList, n_files: int) -> DataFrame:
-    texts = versions.selectExpr("file_path", "change_id", "file_text AS text")
-    return count_terms_per_text(texts, stop_list, n_files)

@@ -22,6 +22,7 @@ from termloom.plans.storage import Sized, materialize, measure
 from termloom.settings import model_limit
 
 _CELL_BYTES = 8
+_ENTRIES_PER_STACK = 4096
 _SLICE_CELLS = 1 << 16
 _SLICES = "slice int, present binary, values binary"
 
@@ -50,10 +51,24 @@ class Block:
         """Each row's sum of squares."""
         return self.row_sums(self.weights * self.weights)
 
-    def dots(self, dense: np.ndarray) -> np.ndarray:
-        """The dot product of each row with each row of ``dense``."""
-        products = (vector.take(self.columns) * self.weights for vector in dense)
-        return np.stack([self.row_sums(product) for product in products], axis=1)
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix that has a row for each term."""
+        product = np.empty((len(self.lengths), dense.shape[1]))
+        for rows, columns, weights in self._stacks:
+            product[rows] = (weights @ dense.take(columns, axis=0))[:, 0]
+        return product
+
+    @cached_property
+    def _stacks(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of equal length, in stacks that fit the cache, so that each takes one matrix product."""
+        order = np.argsort(self.lengths)
+        lengths = self.lengths[order]
+        cuts = np.flatnonzero(np.diff(lengths) | np.diff(np.cumsum(lengths) // _ENTRIES_PER_STACK)) + 1
+        stacks = []
+        for rows in np.split(order, cuts):
+            entries = self.starts[rows, np.newaxis] + np.arange(self.lengths[rows[0]])
+            stacks.append((rows, self.columns[entries], self.weights[entries][:, np.newaxis]))
+        return stacks
 
 
 def model_fits(spark: SparkSession, n_terms: int, width: int) -> bool:
@@ -129,8 +144,8 @@ class PackedVectors:
         return _views(_add_slices(sums.toArrow().to_batches(), n_cells), shapes)
 
     def term_table(self, dense: np.ndarray) -> DataFrame:
-        """The non-zero cells of a matrix over the vocabulary: ``row``, ``term``, ``weight``."""
-        schema = f"row int, term {type_of(self.vocabulary.frame, 'term')}, weight double"
+        """The non-zero cells of a matrix with a row for each term: ``slot``, ``term``, ``weight``."""
+        schema = f"slot int, term {type_of(self.vocabulary.frame, 'term')}, weight double"
         shared = self.spark.sparkContext.broadcast(dense)
         return self.vocabulary.frame.mapInArrow(partial(_label_cells, shared), schema)
 
@@ -164,10 +179,11 @@ def _transform_blocks(kernel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _label_cells(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells = shared.value[:, batch["column"].to_numpy()]
-        rows, places = np.nonzero(cells)
-        terms = batch["term"].take(places)
-        yield pa.record_batch({"row": rows.astype(np.int32), "term": terms, "weight": cells[rows, places]})
+        cells = shared.value[batch["column"].to_numpy()]
+        rows, slots = np.nonzero(cells)
+        yield pa.record_batch(
+            {"slot": slots.astype(np.int32), "term": batch["term"].take(rows), "weight": cells[rows, slots]}
+        )
 
 
 def _sum_blocks(kernel, shapes, n_cells: int, batches) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Sparse vectors in long form, and the tables exported from them."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,10 @@ from termloom.functions.common import comparable
 from termloom.functions.weights import normalized
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import number_rows, top_rows
-from termloom.plans.parallel import concurrently
-from termloom.plans.storage import Sized, materialize, measure
+from termloom.plans.parallel import concurrently, full_width
+from termloom.plans.storage import Sized, materialize, measure, store_bucketed
+
+_N_PARTS = "ceil(n_terms / 100000)"
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,32 @@ class Vectors:
         return joined.select(*chosen.columns, "term", weight)
 
 
+@dataclass(frozen=True)
+class BucketedVectors(Vectors):
+    """Vectors laid out for repeated joins by document, which then leave the entries in place.
+
+    A huge document is cut into parts, each in a bucket of its own.
+    """
+
+    buckets: DataFrame
+
+    @classmethod
+    def store(cls, vectors: Vectors) -> "BucketedVectors":
+        """Write the entries to the shared folder."""
+        sizes = vectors.documents.select("doc_id", "n_terms")
+        parts = vectors.join_documents(sizes).selectExpr(
+            "doc_id", "term", "weight", f"pmod(xxhash64(term), {_N_PARTS}) AS part"
+        )
+        buckets = store_bucketed(parts, ["doc_id", "part"], full_width(vectors.spark))
+        return cls(buckets.drop("part"), vectors.terms, vectors.documents, buckets)
+
+    def join_documents(self, lookup: Sized | DataFrame, how: str = "inner") -> DataFrame:
+        rows = lookup.frame if isinstance(lookup, Sized) else lookup
+        sizes = self.documents.select("doc_id", F.expr(f"{_N_PARTS} AS n_parts")).broadcast_if_small()
+        per_part = rows.join(sizes, "doc_id").select(*rows.columns, F.expr("explode(sequence(0, n_parts - 1)) AS part"))
+        return self.buckets.join(per_part.hint("shuffle_hash"), ["doc_id", "part"], how).drop("part")
+
+
 def document_norms(entries: DataFrame) -> DataFrame:
     """``doc_id``, ``n_terms`` and the Euclidean ``norm``."""
     return entries.groupBy("doc_id").agg(

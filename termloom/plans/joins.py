@@ -14,7 +14,8 @@ from termloom.plans.parallel import full_width, task_count
 from termloom.plans.storage import Sized, materialize, measure
 from termloom.settings import broadcast_limit
 
-_MAX_HOT_KEYS = 1_000_000
+_MAX_BUSY_KEYS = 1_000_000
+_WORTH_A_SECOND_SCAN = 0.25
 _SLICES_PER_TASK = 4
 _MIN_MATCHES_PER_TASK = 50_000
 
@@ -31,8 +32,9 @@ def join_lookup(
     The strategy follows measured sizes:
 
     1. A small lookup is broadcast.
-    2. Otherwise its rows for the busiest keys are broadcast, and only the other facts are shuffled.
-    3. If even those rows are too many, each busy key is salted over as many tasks as it needs.
+    2. Otherwise, if a small part of it serves many facts, that part is broadcast and only the other
+       facts are shuffled.
+    3. Otherwise both sides are shuffled, each busy key salted over as many tasks as it needs.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``load`` is read only when the
     lookup is large, and is counted from ``facts`` if not given.
@@ -47,18 +49,14 @@ def join_lookup(
     spark = facts.sparkSession
     if load is None:
         load = facts.groupBy(*keys).agg(F.count("*").alias("load"))
-    loads = _measure_load(load)
-    route, width = _route(facts, keys, loads), full_width(spark)
-    n_fitting = broadcast_limit(spark) * loads.n_rows // lookup.n_bytes
-    hot = _hot_routes(loads, route, width, n_fitting)
-    is_hot = route == F.col("_route")
-
-    head = measure(lookup.frame.join(hot, is_hot, "left_semi"))
-    if not head.is_small:
-        return _salted_join(facts, lookup.frame, keys, how, hot, is_hot, width)
-    in_place = facts.join(hot, is_hot, "left_semi").join(F.broadcast(head.frame), keys, how)
-    shuffled = facts.join(hot, is_hot, "left_anti").join(lookup.frame, keys, how)
-    return in_place.unionByName(shuffled)
+    fitting = broadcast_limit(spark) / lookup.n_bytes
+    busy = _BusyKeys(facts, keys, load, full_width(spark), share_of_keys=fitting)
+    if busy.share_of_load > _WORTH_A_SECOND_SCAN:
+        head = measure(busy.select(lookup.frame))
+        if head.is_small:
+            in_place = busy.select(facts).join(F.broadcast(head.frame), keys, how)
+            return in_place.unionByName(busy.exclude(facts).join(lookup.frame, keys, how))
+    return busy.salted_join(facts, lookup.frame, how)
 
 
 def join_many(facts: DataFrame, lookup: Sized, on: str, load: DataFrame, n_matches: float) -> DataFrame:
@@ -69,49 +67,49 @@ def join_many(facts: DataFrame, lookup: Sized, on: str, load: DataFrame, n_match
     width = task_count(facts.sparkSession, n_matches, _MIN_MATCHES_PER_TASK)
     if lookup.is_small:
         return facts.repartition(width, *facts.columns).join(F.broadcast(lookup.frame), on)
-    loads = _measure_load(load)
-    route = _route(facts, [on], loads)
-    hot = _hot_routes(loads, route, width)
-    return _salted_join(facts, lookup.frame, [on], "inner", hot, route == F.col("_route"), width)
-
-
-def _measure_load(load: DataFrame) -> Sized:
-    return measure(load, load=total("load"))
-
+    return _BusyKeys(facts, [on], load, width).salted_join(facts, lookup.frame, "inner")
 
-def _route(facts: DataFrame, keys: list[str], loads: Sized) -> Column:
-    """Keys are routed by hash, which gives the table of busy keys a fixed width."""
-    routed = [key for key in keys if key in loads.frame.columns]
-    return F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in routed))
 
+class _BusyKeys:
+    """The keys with over one n-th of a join's load, of which there cannot be more than n.
 
-def _hot_routes(loads: Sized, route: Column, width: int, n_wanted: int = 0) -> DataFrame:
-    """The keys with over one n-th of the load, of which there cannot be more than n."""
-    n_slices = _SLICES_PER_TASK * width
-    n = min(max(n_wanted, n_slices), _MAX_HOT_KEYS)
-    share = F.col("load") / max(loads.totals["load"], 1)
-    hot = loads.frame.where(share > 1 / n).groupBy(route.alias("_route"))
-    return F.broadcast(materialize(hot.agg(F.ceil(F.sum(share) * n_slices).alias("_salts"))))
-
+    They are kept as hashes, so their table has a fixed width and is always fit to broadcast. n is
+    large enough to catch any key that would overload one of ``width`` tasks, or ``share_of_keys``
+    of all keys if that is more.
+    """
 
-def _salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: str,
-    hot: DataFrame,
-    is_hot: Column,
-    width: int,
-) -> DataFrame:
-    """A fact's salt is a hash of its row, so a retried task sends it to the same place."""
-    n_salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*facts.columns), n_salts).alias("_salt")
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
-    salted = facts.join(hot, is_hot, "left").select(*facts.columns, one_salt)
-    copies = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt)
-    salted_keys = [*keys, "_salt"]
-    return (
-        salted.repartition(width, *salted_keys)
-        .join(copies.repartition(width, *salted_keys).hint("merge"), salted_keys, how)
-        .drop("_salt")
-    )
+    def __init__(
+        self, facts: DataFrame, keys: list[str], load: DataFrame, width: int, share_of_keys: float = 0
+    ):
+        self._keys = keys
+        self._width = width
+        route = F.xxhash64(*(F.col(k).cast(facts.schema[k].dataType) for k in keys if k in load.columns))
+        self._is_busy = route == F.col("_route")
+
+        loads = measure(load.select(route.alias("_route"), "load"), load=total("load"))
+        n_slices = _SLICES_PER_TASK * width
+        n = min(max(share_of_keys * loads.n_rows, n_slices), _MAX_BUSY_KEYS)
+        share = F.col("load") / max(loads.totals["load"], 1)
+        shares = loads.frame.where(share > 1 / n).groupBy("_route").agg(F.sum(share).alias("share"))
+        busy = measure(shares, share=total("share"))
+        self.share_of_load = busy.totals["share"]
+        self._table = F.broadcast(busy.frame.selectExpr("_route", f"ceil(share * {n_slices}) AS _salts"))
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows with a busy key."""
+        return rows.join(self._table, self._is_busy, "left_semi")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The other rows."""
+        return rows.join(self._table, self._is_busy, "left_anti")
+
+    def salted_join(self, facts: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """A fact's salt is a hash of its row, so a retried task sends it to the same place."""
+        n_salts = F.coalesce("_salts", F.lit(1))
+        salted = self._place(facts, F.pmod(F.xxhash64(*facts.columns), n_salts))
+        copies = self._place(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+
+    def _place(self, rows: DataFrame, salt: Column) -> DataFrame:
+        salted = rows.join(self._table, self._is_busy, "left").select(*rows.columns, salt.alias("_salt"))
+        return salted.repartition(self._width, *self._keys, "_salt")

@@ -6,7 +6,7 @@ Whatever is stored here outlives the executor that computed it and starts a fres
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -47,6 +47,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store_bucketed(frame: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Store ``frame`` so that later joins on ``keys`` do not shuffle it.
+
+    Bucketing takes a catalog entry, but only until the files have been opened.
+    """
+    spark, name = frame.sparkSession, f"termloom_{uuid.uuid4().hex}"
+    writer = frame.repartition(n_buckets, *keys).write.format("parquet").bucketBy(n_buckets, *keys)
+    writer.option("path", scratch_path(spark, "buckets")).saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @dataclass(frozen=True)
 class Sized:
     """A stored table together with its measured size."""

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.clustering import steps, variants
+from termloom.clustering import variants
 from termloom.clustering.kmeans import Clustering, kmeans
 from termloom.clustering.runs import RUN, Run, sweep
+from termloom.clustering.seeds import choose_seeds, seed_centroids
 from termloom.clustering.snapshots import write_history
+from termloom.clustering.steps import CentroidsByTerm, assignment_rows, tally
 from termloom.functions.distances import COSINE, EUCLIDEAN, reported_distance
 from termloom.operators.vectors import Vectors
 from termloom.plans.storage import materialize, scratch_path
@@ -57,20 +59,16 @@ def corpus_sweep(spark: SparkSession, sf_dir: str, keep_history: bool = False) -
     return kmeans(corpus_vectors(spark, sf_dir), sweep(), keep_history=keep_history)
 
 
-def _seeded(spark: SparkSession, sf_dir: str) -> tuple[Vectors, DataFrame]:
+def _seeded(spark: SparkSession, sf_dir: str) -> tuple[Vectors, CentroidsByTerm]:
     vectors = corpus_vectors(spark, sf_dir)
-    seeds = steps.choose_seeds(vectors.documents, BOTH_RUNS)
-    return vectors, materialize(steps.seed_centroids(vectors, seeds))
-
-
-def _assign(vectors: Vectors, centroids: DataFrame) -> DataFrame:
-    return steps.CentroidLookup(centroids, BOTH_RUNS).assign(vectors)
+    table = seed_centroids(vectors, choose_seeds(vectors.documents, BOTH_RUNS))
+    return vectors, CentroidsByTerm.from_table(table, BOTH_RUNS)
 
 
 def kmeans_seed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The starting centroids for eight clusters."""
-    _, centroids = _seeded(spark, sf_dir)
-    return centroids
+    vectors = corpus_vectors(spark, sf_dir)
+    return seed_centroids(vectors, choose_seeds(vectors.documents, BOTH_RUNS))
 
 
 KMEANS_SEED_SQL = f"WITH {_TWO_PASSES} SELECT * EXCLUDE iteration FROM means WHERE iteration = -1"
@@ -79,8 +77,7 @@ KMEANS_SEED_SQL = f"WITH {_TWO_PASSES} SELECT * EXCLUDE iteration FROM means WHE
 def centroid_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distance from every document to every starting centroid, under each run's own metric."""
     vectors, centroids = _seeded(spark, sf_dir)
-    costs = steps.CentroidLookup(centroids, BOTH_RUNS).costs(vectors)
-    each = costs.select("*", F.posexplode("costs").alias("cluster", "cost"))
+    each = centroids.costs(vectors).select("*", F.posexplode("costs").alias("cluster", "cost"))
     return each.select(*RUN, "doc_id", "cluster", reported_distance().alias("distance"))
 
 
@@ -92,8 +89,8 @@ FROM seed_distances"""
 def seed_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The eight starting documents, and every document's distance to each under both metrics."""
     vectors = corpus_vectors(spark, sf_dir)
-    seeds = steps.choose_seeds(vectors.documents, [COSINE_RUN])
-    distances = steps.CentroidLookup(steps.seed_centroids(vectors, seeds), [COSINE_RUN]).distances(vectors)
+    seeds = choose_seeds(vectors.documents, [COSINE_RUN])
+    distances = CentroidsByTerm.from_table(seed_centroids(vectors, seeds), [COSINE_RUN]).distances(vectors)
     seed_doc = F.lit(seeds[COSINE_RUN])[F.col("cluster")].alias("seed_doc")
     return distances.select("doc_id", "cluster", seed_doc, "cosine_distance", "euclidean_distance")
 
@@ -104,7 +101,8 @@ SELECT * EXCLUDE (metric, k) FROM seed_distances WHERE metric = 'Euclidean'"""
 
 def kmeans_assign(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's nearest starting centroid."""
-    nearest = _assign(*_seeded(spark, sf_dir))
+    vectors, centroids = _seeded(spark, sf_dir)
+    nearest = assignment_rows(centroids.nearest(vectors), BOTH_RUNS)
     return nearest.select(*RUN, "doc_id", "cluster", reported_distance().alias("distance"))
 
 
@@ -115,7 +113,8 @@ SELECT metric, k, doc_id, cluster, distance FROM last_pass"""
 def kmeans_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The centroids after the opening pass."""
     vectors, centroids = _seeded(spark, sf_dir)
-    return steps.update_centroids(vectors, materialize(_assign(vectors, centroids)), centroids, BOTH_RUNS)
+    nearest = materialize(centroids.nearest(vectors))
+    return centroids.updated(vectors, nearest, tally(nearest, None, BOTH_RUNS)).table()
 
 
 KMEANS_UPDATE_SQL = f"WITH {_TWO_PASSES} SELECT * EXCLUDE iteration FROM means WHERE iteration = 0"
@@ -172,7 +171,7 @@ SELECT metric, k, iteration, doc_id, cluster FROM history"""
 def sink_cluster_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The snapshot files of all fourteen runs, written and read back line by line."""
     folder = scratch_path(spark, "snapshots")
-    write_history(kmeans_sweep(spark, sf_dir), folder)
+    write_history(corpus_sweep(spark, sf_dir, keep_history=True), folder)
     return read_lines(spark, folder).selectExpr("source_file AS file_name", "raw_line AS snapshot_line")
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.clustering.model import StoredModel
-from termloom.clustering.runs import RUN, Run
-from termloom.clustering.steps import CentroidLookup, cluster_sums
+from termloom.clustering.runs import Run
+from termloom.clustering.steps import CentroidsByTerm, assignment_rows, tally
 from termloom.functions.common import at_least
 from termloom.functions.distances import reported_distance
 from termloom.operators.index import FrozenStatistics, Index
@@ -87,7 +87,7 @@ class ClusterAssignmentStream(_ArrivalStream):
 
     def __init__(self, folder: str, model: StoredModel, run: Run):
         statistics, self._centroids = concurrently(
-            model.spark, model.statistics, lambda: CentroidLookup(model.centroids(run), [run])
+            model.spark, model.statistics, lambda: CentroidsByTerm.from_table(model.centroids(run), [run])
         )
         super().__init__(model.spark, folder, statistics)
 
@@ -96,7 +96,7 @@ class ClusterAssignmentStream(_ArrivalStream):
         return self.stored("assignments", _ASSIGNMENTS)
 
     def examine(self, vectors: Vectors, paths: DataFrame, batch: BatchWriter) -> None:
-        batch.append("assignments", _filed(self._centroids.assign(vectors), paths))
+        batch.append("assignments", _filed(self._centroids.nearest(vectors), self._centroids.runs, paths))
 
 
 class OnlineKMeansStream(_ArrivalStream):
@@ -129,36 +129,27 @@ class OnlineKMeansStream(_ArrivalStream):
         """The faded number of documents behind each current centroid."""
         if self.log.finished:
             return self.log.notes()["masses"]
-        return self._per_cluster(self._start.groupBy("cluster").agg(F.max("n_docs")))
+        sizes = dict(self._start.select("cluster", "n_docs").distinct().collect())
+        return [sizes.get(cluster, 0) for cluster in range(self._run.k)]
 
     def examine(self, vectors: Vectors, paths: DataFrame, batch: BatchWriter) -> None:
-        runs, current = [self._run], self.centroids()
-        nearest, masses = concurrently(
-            self.spark, lambda: materialize(CentroidLookup(current, runs).assign(vectors)), self.masses
+        run = self._run
+        current, masses = concurrently(
+            self.spark, lambda: CentroidsByTerm.from_table(self.centroids(), [run]), self.masses
         )
         faded = [self._decay * mass for mass in masses]
-        arrived = self._per_cluster(nearest.groupBy("cluster").count())
-        totals = batch.notes["masses"] = [old + new for old, new in zip(faded, arrived)]
-        # A cluster without any mass stays where it is.
-        old_share = F.lit([old / total if total else 1.0 for old, total in zip(faded, totals)])
-        new_share = F.lit([1 / total if total else 0.0 for total in totals])
+        nearest = materialize(current.nearest(vectors))
 
         def move() -> None:
-            kept = current.withColumn("share", old_share[F.col("cluster")])
-            added = cluster_sums(vectors, nearest, runs).withColumn("share", new_share[F.col("cluster")])
-            means = kept.unionByName(added).groupBy(*RUN, "cluster", "term")
-            moved = means.agg(F.expr("sum(weight * share) AS weight"))
+            tallies = tally(nearest, None, [run])
+            batch.notes["masses"] = [old + new for old, new in zip(faded, tallies[run].sizes)]
+            moved = current.averaged_with(vectors, nearest, tallies, {run: faded}).table()
             batch.replace("centroids", moved.where(F.col("weight") > _FORGOTTEN_WEIGHT))
 
-        filed = _filed(nearest, paths).select(F.lit(len(self.log.finished)).alias("batch"), "*")
+        filed = _filed(nearest, [run], paths).select(F.lit(len(self.log.finished)).alias("batch"), "*")
         concurrently(self.spark, move, lambda: batch.append("assignments", filed))
 
-    def _per_cluster(self, figures: DataFrame) -> list[float]:
-        found = dict(figures.collect())
-        return [float(found.get(cluster, 0)) for cluster in range(self._run.k)]
 
-
-def _filed(nearest: DataFrame, paths: DataFrame) -> DataFrame:
-    return nearest.join(paths, "doc_id").select(
-        F.col("doc_id").alias("change_id"), "file_path", "cluster", reported_distance().alias("distance")
-    )
+def _filed(nearest: DataFrame, runs: list[Run], paths: DataFrame) -> DataFrame:
+    named = assignment_rows(nearest, runs).join(paths, "doc_id").withColumnRenamed("doc_id", "change_id")
+    return named.select("change_id", "file_path", "cluster", reported_distance().alias("distance"))

@@ -8,6 +8,7 @@ from termloom.clustering.join_engine import JoinEngine
 from termloom.clustering.kmeans import kmeans, prepare_engine
 from termloom.clustering.runs import Run
 from termloom.functions.distances import COSINE, EUCLIDEAN
+from termloom.operators.vectors import Vectors
 from termloom.settings import MODEL_LIMIT
 from termloom.sources.batches import BatchLog, BatchWriter
 from tests import brute_force
@@ -198,11 +199,11 @@ def test_fine_clusters_of_fewer_documents_than_clusters(spark, points):
 
 def test_snapshot_lines_are_put_together_from_pieces(table, tmp_path, monkeypatch):
     monkeypatch.setattr(snapshots, "_IDS_PER_PIECE", 2)
-    clusters = {"e": 0, "a": 2, "it's": 0, "B": 2, "d": 0, "c %s": 0, "f": 2}
-    (tmp_path / "last.txt").write_text("an earlier and much longer snapshot\n" * 9)
-    lines = snapshots.write_snapshot(
-        table("k int, doc_id string, cluster int", [(3, *row) for row in clusters.items()]), str(tmp_path), "last.txt"
-    )
-    expected = ["group_0 : ['c %s', 'd', 'e', 'it's']", "group_1 : []", "group_2 : ['B', 'a', 'f']"]
-    assert (tmp_path / "last.txt").read_text() == "".join(f"{line}\n" for line in expected)
-    assert rows(lines) == list(zip(range(3), [4, 0, 3], expected))
+    places = {"a": 9, "B": 9, "c %s": 1, "d": 1, "e": 9, "f": 1, "it's": 1}
+    entries = table("doc_id string, term int, weight double", [(name, 0, x) for name, x in places.items()])
+    snapshot = tmp_path / "Euclidean_k3.txt"
+    snapshot.write_text("an earlier and much longer snapshot\n" * 9)
+    lines = snapshots.write_final(kmeans(Vectors.from_entries(entries), [Run(EUCLIDEAN, 3)]), str(tmp_path))
+    expected = ["group_0 : ['c %s', 'd', 'f', 'it's']", "group_1 : []", "group_2 : ['B', 'a', 'e']"]
+    assert snapshot.read_text() == "".join(f"{line}\n" for line in expected)
+    assert rows(lines, "cluster", "n_docs", "snapshot_line") == list(zip(range(3), [4, 0, 3], expected))
