@@ -72,7 +72,7 @@ class Clustering:
     def run_table(self) -> DataFrame:
         """``metric``, ``k`` of the runs."""
         rows = [(run.metric, run.k) for run in self.runs]
-        return literal_frame(self.documents.sparkSession, rows, "metric string, k int")
+        return self._table(rows, "metric string, k int")
 
     def assignments(self) -> DataFrame:
         """``metric``, ``k``, ``doc_id``, ``cluster``, ``distance``, ``passes``, ``converged``."""
@@ -99,7 +99,7 @@ class Clustering:
             for run, tally in last.tallies.items()
             for cluster, size in enumerate(tally.sizes)
         ]
-        return literal_frame(self.documents.sparkSession, rows, "metric string, k int, cluster int, n_docs bigint")
+        return self._table(rows, "metric string, k int, cluster int, n_docs bigint")
 
     def costs_to_means(self) -> DataFrame:
         """``metric``, ``k``, ``doc_id``, its ``cluster`` and its ``costs`` to all final means."""
@@ -114,7 +114,10 @@ class Clustering:
             for run, tally in tallies.items()
         ]
         schema = "metric string, k int, iteration int, n_changed bigint, n_empty int, cost double"
-        return literal_frame(self.documents.sparkSession, rows, schema).withColumn("cost", denoised(F.col("cost")))
+        return self._table(rows, schema).withColumn("cost", denoised(F.col("cost")))
+
+    def _table(self, rows: list[tuple], schema: str) -> DataFrame:
+        return literal_frame(self.documents.sparkSession, rows, schema)
 
 
 def kmeans(
@@ -166,4 +169,5 @@ def converge(
                 width = full_width(documents.frame.sparkSession)
                 stored.append(materialize(union_all(pending).coalesce(width)))
                 pending = []
-    return Clustering(documents.frame.select("doc_id"), last_passes, tallies, union_all(stored) if stored else None)
+    history = union_all(stored) if keep_history else None
+    return Clustering(documents.frame.select("doc_id"), last_passes, tallies, history)

@@ -6,6 +6,7 @@ with a column per run, so a join yields one row per entry however many clusters
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ class CentroidsByTerm:
     squares: PerCluster
 
     @classmethod
-    def from_table(cls, table: DataFrame, runs: Sequence[Run]) -> "CentroidsByTerm":
+    def from_table(cls, table: DataFrame, runs: Sequence[Run]) -> Self:
         """Arrange rows of ``metric``, ``k``, ``cluster``, ``term``, ``weight``."""
 
         def weight(run: Run, cluster: int) -> str:
@@ -43,7 +44,7 @@ class CentroidsByTerm:
         return cls._store(table.where(in_runs(runs)).groupBy("term").agg(*_arrays(runs, weight)), runs)
 
     @classmethod
-    def _store(cls, by_term: DataFrame, runs: Sequence[Run]) -> "CentroidsByTerm":
+    def _store(cls, by_term: DataFrame, runs: Sequence[Run]) -> Self:
         stored = measure(by_term)
         sums = _arrays(runs, lambda run, i: f"coalesce(sum({run.name}[{i}] * {run.name}[{i}]), 0)")
         return cls(stored, dict(zip(runs, stored.frame.agg(*sums).first())))
@@ -53,7 +54,7 @@ class CentroidsByTerm:
         """The runs whose centroids these are."""
         return list(self.squares)
 
-    def only(self, runs: Sequence[Run]) -> "CentroidsByTerm":
+    def only(self, runs: Sequence[Run]) -> Self:
         """The same centroids for fewer runs."""
         by_term = self.by_term.select("term", *(run.name for run in runs))
         return CentroidsByTerm(by_term, {run: self.squares[run] for run in runs})
@@ -95,13 +96,13 @@ class CentroidsByTerm:
 
         return self._compare(vectors, _cost).select("doc_id", *map(choice, self.runs))
 
-    def updated(self, vectors: Vectors, nearest: DataFrame, tallies: Mapping[Run, Tally]) -> "CentroidsByTerm":
+    def updated(self, vectors: Vectors, nearest: DataFrame, tallies: Mapping[Run, Tally]) -> Self:
         """Each cluster's plain mean, absent terms counting 0. An empty cluster keeps its centroid."""
         return self.averaged_with(vectors, nearest, tallies, {run: [0] * run.k for run in self.runs})
 
     def averaged_with(
         self, vectors: Vectors, nearest: DataFrame, tallies: Mapping[Run, Tally], masses: PerCluster
-    ) -> "CentroidsByTerm":
+    ) -> Self:
         """The mean of each cluster's members and its centroid, which counts as ``masses`` members."""
 
         def members_part(run: Run, i: int) -> str:
@@ -141,8 +142,9 @@ class CentroidsByTerm:
 
 
 def assignment_rows(nearest: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """The result of :meth:`CentroidsByTerm.nearest` as ``metric``, ``k``, ``doc_id``, ``cluster``, ``cost``."""
-    return _row_per_run(nearest, runs, "doc_id", "choice").select(*RUN, "doc_id", "choice.cluster", "choice.cost")
+    """Nearest clusters as a row of ``metric``, ``k``, ``doc_id``, ``cluster``, ``cost`` for each run."""
+    choices = _row_per_run(nearest, runs, "doc_id", "choice")
+    return choices.select(*RUN, "doc_id", "choice.cluster", "choice.cost")
 
 
 def tally(nearest: DataFrame, previous: DataFrame | None, runs: Sequence[Run]) -> dict[Run, Tally]:
@@ -173,7 +175,8 @@ def _cost(run: Run, *sums: Column) -> Column:
 
 def _arrays(runs: Sequence[Run], element: Callable[[Run, int], str]) -> list[Column]:
     """A column per run, holding the SQL expression ``element(run, cluster)`` for each cluster."""
-    return [F.expr(f"array({', '.join(element(run, i) for i in range(run.k))}) AS {run.name}") for run in runs]
+    listed = (", ".join(element(run, cluster) for cluster in range(run.k)) for run in runs)
+    return [F.expr(f"array({elements}) AS {run.name}") for run, elements in zip(runs, listed)]
 
 
 def _row_per_run(rows: DataFrame, runs: Sequence[Run], key: str, value: str) -> DataFrame:

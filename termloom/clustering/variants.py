@@ -1,13 +1,13 @@
 """Other ways to run k-means: restartable, as a tree of splits, and with many clusters."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.clustering.kmeans import MAX_PASSES, converge, passes, prepare_engine
-from termloom.clustering.runs import Engine, Run
+from termloom.clustering.runs import Centroids, Engine, Run
 from termloom.clustering.seeds import choose_seeds, scattered_seeds
 from termloom.functions.distances import COSINE, EUCLIDEAN, denoised
 from termloom.operators.vectors import Vectors
@@ -38,7 +38,7 @@ def resumable_kmeans(
             lambda: choose_seeds(vectors.documents, moving) if n_done < 2 else None,
         )
 
-        def used_in(iteration: int):
+        def used_in(iteration: int) -> Centroids:
             if iteration == 0:
                 return engine.seed(seeds)
             return engine.load(log.read_batch("centroids", iteration - 1), moving)
@@ -63,12 +63,9 @@ def bisect(vectors: Vectors, depth: int = 3, metric: str = COSINE) -> DataFrame:
     """
     spark, runs = vectors.spark, [Run(metric, 2)]
 
-    def leaf(members: Sized, branch: str) -> DataFrame:
-        return members.frame.select("doc_id", F.lit(branch).alias("branch"))
-
-    def split(prepare, members: Sized, branch: str) -> DataFrame:
+    def split(prepare: Callable[[], Engine], members: Sized, branch: str) -> DataFrame:
         if len(branch) == depth or members.n_rows < 3:
-            return leaf(members, branch)
+            return members.frame.select("doc_id", F.lit(branch).alias("branch"))
         engine, seeds = concurrently(spark, prepare, lambda: choose_seeds(members, runs))
         sides = converge(members, engine.seed(seeds)).assignments().select("doc_id", "cluster")
         if len(branch) + 1 == depth:
@@ -92,7 +89,9 @@ def fine_clusters(vectors: Vectors, k: int = 50, n_passes: int = 6) -> DataFrame
     """
     spark = vectors.spark
     engine, ids = concurrently(
-        spark, lambda: prepare_engine(vectors, [Run(COSINE, k)]), lambda: scattered_seeds(vectors.documents.frame, k)
+        spark,
+        lambda: prepare_engine(vectors, [Run(COSINE, k)]),
+        lambda: scattered_seeds(vectors.documents.frame, k),
     )
     if not ids:
         return vectors.documents.frame.selectExpr("doc_id", "0 AS cluster", "0D AS squared_distance")

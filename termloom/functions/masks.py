@@ -1,0 +1,22 @@
+"""Sets of a few known keys, as the bits of one number."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MASK_BITS = 63
+
+
+def bit_of(column: str, keys: Sequence) -> Column:
+    """1 where ``column`` is the first of ``keys``, 2 for the second, 4 for the third; else 0."""
+    bit = F.when(F.lit(False), 0)
+    for place, key in enumerate(keys):
+        bit = bit.when(F.col(column) == key, 1 << place)
+    return bit.otherwise(0).cast("bigint")
+
+
+def each_bit(mask: str) -> Column:
+    """One row for every bit that is set in a mask."""
+    bits = f"transform(sequence(0, {MASK_BITS - 1}), place -> shiftleft(1L, place))"
+    return F.expr(f"explode(filter({bits}, bit -> (bit & {mask}) != 0))")

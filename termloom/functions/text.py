@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 _WHITE_SPACE = r"\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
 # A token ends at white space, a comma or a full stop, but runs on through a comma or full stop
-# between two digits. The first alternative only speeds up ordinary words.
-TOKEN_PATTERN = rf"(?:[a-z]++|\p{{Nd}}[,.](?=\p{{Nd}})|[^{_WHITE_SPACE},.])++"
+# between two digits.
+_TOKEN = rf"(?:[a-z]++|\p{{Nd}}[,.](?=\p{{Nd}})|[^{_WHITE_SPACE},.])++"
+
+# Most tokens are a plain word before a space. Taking both in one step matches the same, faster.
+_NEXT_TOKEN = f"([a-z]++(?= )|{_TOKEN}) ?"
 
 
 def tokens_of(text: Column | str) -> Column:
     """The non-empty tokens of a text, as written: ``"U.S. 1,000.50"`` gives U, S and 1,000.50."""
-    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(text, F.lit(_NEXT_TOKEN), 1)
 
 
 def letters_and_digits(token: Column | str) -> Column:

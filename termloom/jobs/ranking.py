@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.products import top_products, with_report_line
 from termloom.operators.records import check_metadata, check_reviews
-from termloom.plans.parallel import concurrently, spread
+from termloom.plans.parallel import concurrently
 from termloom.plans.storage import materialize
 from termloom.sources.filesystem import require_absent
-from termloom.sources.lines import Paths, read_lines
+from termloom.sources.lines import Paths, read_archive
 from termloom.sources.reports import write_report
 from termloom.sources.tables import write_table
 
@@ -30,8 +30,8 @@ def rank_products(
     require_absent(spark, output)
     reviews, metadata = concurrently(
         spark,
-        lambda: check_reviews(spread(read_lines(spark, review_files))),
-        lambda: check_metadata(spread(read_lines(spark, metadata_files))),
+        lambda: check_reviews(read_archive(spark, review_files)),
+        lambda: check_metadata(read_archive(spark, metadata_files)),
     )
 
     def rank() -> DataFrame:

@@ -39,7 +39,8 @@ def rank_candidates(search: KeywordSearch, labels: DataFrame) -> DataFrame:
         F.expr("sum(weight * query_weight) AS dot"), F.expr("sum(query_weight * query_weight) AS coverage")
     )
     described = measure(
-        join_lookup(pairs.join(matches, ["query_id", "doc_id"], "left"), search.query_ids, "query_id", "left_semi")
+        join_lookup(pairs, search.query_ids, "query_id", "left_semi")
+        .join(matches, ["query_id", "doc_id"], "left")
         .join(search.vectors.documents.broadcast_if_small(), "doc_id")
         .fillna({"coverage": 0.0})
         .selectExpr("*", "coalesce(try_divide(dot, divisor), 0) AS score"),
@@ -57,7 +58,9 @@ def rank_candidates(search: KeywordSearch, labels: DataFrame) -> DataFrame:
     return number_rows(predicted, [F.desc("predicted_grade"), "doc_id"], by=["query_id"])
 
 
-def predict_stars(reviews: DataFrame, stop_words: DataFrame, cutoff: date, max_terms: int = 1000) -> DataFrame:
+def predict_stars(
+    reviews: DataFrame, stop_words: DataFrame, cutoff: date, max_terms: int = 1000
+) -> DataFrame:
     """``review_id``, ``predicted_overall`` for the reviews that are unrated or came from ``cutoff`` on.
 
     The model learns from the texts of the other reviews. Its features are the terms whose reviews
@@ -93,7 +96,8 @@ def predict_stars(reviews: DataFrame, stop_words: DataFrame, cutoff: date, max_t
     )
     intercept, slopes = _fit_ridge(examples.selectExpr("label", "1 AS n", "features"), penalty=0.02)
     table = f"array({', '.join(f'{slope}D' for slope in slopes)})"
-    stars = f"{intercept}D + aggregate(places, 0D, (sum, i) -> sum + {table}[i]) / sqrt(greatest(size(places), 1))"
+    effect = f"aggregate(places, 0D, (so_far, place) -> so_far + {table}[place])"
+    stars = f"{intercept}D + {effect} / sqrt(greatest(size(places), 1))"
     return bags.where("label IS NULL").selectExpr(
         "review_id", f"round(least(greatest({stars}, {_MIN_STARS}), {_MAX_STARS}), 9) AS predicted_overall"
     )

@@ -1,18 +1,15 @@
 """Who reviewed what, as a graph between products and reviewers."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.common import total
+from termloom.functions.masks import MASK_BITS, bit_of
 from termloom.operators.products import reviewer_pairs
 from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.ordering import top_rows
 from termloom.plans.storage import Sized, materialize, measure
 
-_MASK_BITS = 63
-
 
 def dense_core(reviews: DataFrame, k: int = 5) -> DataFrame:
     """The largest set of pairs in which every product and every reviewer has at least ``k``.
@@ -64,8 +61,8 @@ def co_reviewed(reviews: DataFrame, n: int = 10, prolific_from: int = 256) -> Da
         pairs.frame.groupBy("reviewer_id").agg(F.expr("pow(count(*), 2) AS load")), load=total("load")
     )
     busy = activity.frame.where(F.col("load") >= prolific_from**2)
-    prolific = busy.orderBy(F.desc("load"), "reviewer_id").take(_MASK_BITS)
-    bit = _bit_of([row.reviewer_id for row in prolific])
+    prolific = busy.orderBy(F.desc("load"), "reviewer_id").take(MASK_BITS)
+    bit = bit_of("reviewer_id", [row.reviewer_id for row in prolific])
     products = measure(
         pairs.frame.groupBy("asin").agg(F.count("*").alias("n_reviewers"), F.bit_or(bit).alias("mask"))
     )
@@ -83,7 +80,9 @@ def co_reviewed(reviews: DataFrame, n: int = 10, prolific_from: int = 256) -> Da
             "asin", "other_asin", "n_shared + bit_count(mask & other_mask) AS n_shared"
         )
 
-    both_ways = counted.selectExpr("stack(2, asin, other_asin, other_asin, asin) AS (asin, other_asin)", "n_shared")
+    both_ways = counted.selectExpr(
+        "stack(2, asin, other_asin, other_asin, asin) AS (asin, other_asin)", "n_shared"
+    )
     top = top_rows(both_ways, [F.desc("n_shared"), "other_asin"], n, by=["asin"])
     return _with_both(top, products, "n_reviewers").selectExpr(
         "asin",
@@ -94,14 +93,6 @@ def co_reviewed(reviews: DataFrame, n: int = 10, prolific_from: int = 256) -> Da
     )
 
 
-def _bit_of(prolific: Sequence) -> Column:
-    """The mask bit of ``reviewer_id``: 1 for the busiest, 2 for the next, and 0 for the ordinary."""
-    bit = F.when(F.lit(False), 0)
-    for place, reviewer in enumerate(prolific):
-        bit = bit.when(F.col("reviewer_id") == reviewer, 1 << place)
-    return bit.otherwise(0).cast("bigint")
-
-
 def _nominate(bits: DataFrame, products: Sized, n: int) -> DataFrame:
     """Every pair that could be listed although it shares only prolific reviewers.
 
@@ -125,7 +116,8 @@ def _nominate(bits: DataFrame, products: Sized, n: int) -> DataFrame:
     return (
         join_lookup(members, chosen, key)
         .where("asin != other_asin")
-        .selectExpr("least(asin, other_asin) AS asin", "greatest(asin, other_asin) AS other_asin", "0 AS n_shared")
+        .selectExpr("least(asin, other_asin) AS asin", "greatest(asin, other_asin) AS other_asin")
+        .withColumn("n_shared", F.lit(0))
     )
 
 

@@ -118,7 +118,8 @@ class IndexStore:
         spark = self._log.spark
         stop_list, n_files = concurrently(spark, lambda: StopList(stop_words), files.count)
         texts = files.selectExpr("file_path", "file_text AS text")
-        postings = count_terms_per_text(texts, stop_list, n_files).selectExpr("*", "bigint(NULL) AS change_id")
+        counts = count_terms_per_text(texts, stop_list, n_files)
+        postings = counts.selectExpr("*", "bigint(NULL) AS change_id")
         with self._log.writing(0) as batch:
             batch.notes["n_files"] = n_files
             concurrently(

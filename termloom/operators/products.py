@@ -154,29 +154,6 @@ def top_per_month(reviews: DataFrame, products: DataFrame, n: int = 10) -> DataF
     )
 
 
-def brand_rollup(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Reviewed products and distinct reviewers at each ``level``: brand, category and all.
-
-    A missing category or brand counts as the empty string.
-    """
-    labels = products.select("asin", "category", "brand").fillna("", ["category", "brand"])
-    shelves = measure(labels.where("asin IS NOT NULL").distinct())
-    pairs = attributed(reviews).select("asin", "reviewer_id")
-
-    def distinct_at_each_level(rows: DataFrame, column: str, name: str) -> DataFrame:
-        level = F.expr("CASE grouping_id() WHEN 0 THEN 'brand' WHEN 1 THEN 'category' ELSE 'all' END")
-        counted = rows.rollup("category", "brand").agg(
-            level.alias("level"), F.count_distinct(column).alias(name)
-        )
-        return counted.fillna("", ["category", "brand"])
-
-    reviewed = shelves.frame.join(pairs.select("asin").distinct(), "asin")
-    return distinct_at_each_level(reviewed, "asin", "n_products").join(
-        distinct_at_each_level(join_lookup(pairs, shelves, "asin"), "reviewer_id", "n_reviewers"),
-        ["level", "category", "brand"],
-    )
-
-
 def review_documents(reviews: DataFrame) -> DataFrame:
     """Reviews as the input of indexing, so that all reviews of a product form one document."""
     texts = reviews.where("asin IS NOT NULL").selectExpr(

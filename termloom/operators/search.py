@@ -23,6 +23,7 @@ from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import top_rows
 from termloom.plans.parallel import concurrently
 from termloom.plans.storage import Sized, materialize, measure
+from termloom.sources.postings import PostingFiles
 
 _HIT_COLUMNS = ("query_id", "rank", "doc_id", "score")
 
@@ -213,6 +214,19 @@ def top_documents(
     return top_rows(scores, best_first(), n).select("rank", "doc_id", "score")
 
 
+def search_postings(files: PostingFiles, queries: DataFrame, n: int = 10) -> DataFrame:
+    """Each query's up to ``n`` best matches, from nothing but its terms' blocks in a stored index."""
+    blocks = materialize(files.lookup(measure(query_keywords(queries))))
+    lengths = blocks.where("block = 0").groupBy("query_id").agg(F.expr("sqrt(count(*)) AS length"))
+    scores = (
+        join_lookup(blocks, lengths, "query_id")
+        .selectExpr("query_id", "length", "inline(arrays_zip(doc_ids, weights)) AS (doc_id, weight)")
+        .groupBy("query_id", "doc_id")
+        .agg(F.expr("sum(weight / length) AS score"))
+    )
+    return top_rows(scores.where(is_match()), best_first(), n, by=["query_id"]).select(*_HIT_COLUMNS)
+
+
 def with_report_line(hits: DataFrame, digits: int = 9) -> DataFrame:
     """Add each hit's ``report_line``."""
     return hits.withColumn("report_line", score_line("doc_id", "score", digits))
@@ -224,7 +238,19 @@ def with_previous_rank(hits: DataFrame, earlier: DataFrame) -> DataFrame:
     return hits.join(ranks, ["query_id", "doc_id"], "left").select(*hits.columns, "previous_rank")
 
 
-def for_each_scheme(spark: SparkSession, schemes: Sequence[str], answer: Callable[[str], DataFrame]) -> DataFrame:
+def compare_hits(hits: DataFrame, earlier: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per list of hits: its ``n_matches``, how many ``earlier`` had too, and how many at the same rank."""
+    ranked = with_previous_rank(hits.where(is_match()), earlier.where(is_match()))
+    return ranked.groupBy(*by, "query_id").agg(
+        F.count("*").alias("n_matches"),
+        F.count("previous_rank").alias("n_shared"),
+        F.expr("count_if(rank = previous_rank) AS n_same_rank"),
+    )
+
+
+def for_each_scheme(
+    spark: SparkSession, schemes: Sequence[str], answer: Callable[[str], DataFrame]
+) -> DataFrame:
     """The results of ``answer`` for several schemes, under a column ``scheme``."""
     results = concurrently(spark, *(partial(answer, scheme) for scheme in schemes))
     return union_all(
@@ -255,7 +281,7 @@ def product_hits(search: KeywordSearch, reviews: DataFrame, products: DataFrame,
     return with_prices(counted.select("query_id", "rank", "asin", "score", "n_reviewers"), products)
 
 
-def judge_hits(hits: DataFrame, labels: DataFrame, by: Sequence[str] = (), n: int = 10) -> DataFrame:
+def grade_hits(hits: DataFrame, labels: DataFrame, by: Sequence[str] = (), n: int = 10) -> DataFrame:
     """``n_relevant`` and ``ndcg`` at ``n`` of each list of hits, against graded documents.
 
     ``labels`` has ``query_id``, ``doc_id`` and ``grade``; a document gains its highest grade.

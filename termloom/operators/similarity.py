@@ -47,7 +47,8 @@ def dot_products(vectors: Vectors, pairs: DataFrame) -> DataFrame:
         return oriented.frame.groupBy(role).agg(F.sum("load").alias("load"))
 
     names = oriented.frame.select("doc_a", "doc_b", "shorter", "longer")
-    probes = join_many(names, entries_as("shorter"), "shorter", load_on("shorter"), oriented.totals["n_probes"])
+    n_probes = oriented.totals["n_probes"]
+    probes = join_many(names, entries_as("shorter"), "shorter", load_on("shorter"), n_probes)
     sums = (
         join_lookup(probes, entries_as("longer"), ["longer", "term"], load=load_on("longer"))
         .groupBy("doc_a", "doc_b")
@@ -129,9 +130,10 @@ def _signatures(vectors: Vectors, originals: DataFrame, bound: float) -> DataFra
     each side's share is at most its ``reach``: the squared weight from that term on. If two terms
     are their first two, it is at most the first one's square plus the reach of the second.
 
-    Two terms make a far rarer signature than one. Single terms are still needed, and then act as
-    ``seeker``, for long documents, whose term pairs would be too many, and for a term heavy enough
-    to reach the threshold alone.
+    Two documents meet only if one of them is a ``seeker`` under the signature. Under two terms that
+    takes a reach of at least ``bound``, as the larger of two sufficient reaches must have. Single
+    terms are far less selective. They are sought only by long documents, whose term pairs would be
+    too many, and where one term is heavy enough to reach the threshold alone.
     """
     least = bound * bound
     entries = vectors.entries_of(originals.select("doc_id", "peak", "mass", "n_terms"))
@@ -160,7 +162,7 @@ def _signatures(vectors: Vectors, originals: DataFrame, bound: float) -> DataFra
             "mass",
             "xxhash64(first.term, second.term) AS signature",
             "second.reach + IF(gap = 0, 0, first.square) AS reach",
-            f"gap > 0 OR {is_long} OR first.square >= {least} AS seeker",
+            f"IF(gap = 0, {is_long} OR first.square >= {least}, reach >= {bound}) AS seeker",
         )
         .where(f"reach >= {least}")
     )

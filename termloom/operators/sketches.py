@@ -29,8 +29,10 @@ def monthly_reviewer_sketches(reviews: DataFrame, products: DataFrame) -> DataFr
     dated = attributed(reviews).where("review_time IS NOT NULL").selectExpr(
         "asin", "reviewer_id", "trunc(to_date(review_time), 'month') AS month"
     )
-    filed = join_lookup(dated, categories(products), "asin")
-    return filed.groupBy("category", "month").agg(_reviewer_sketch().alias("sketch"))
+    # Sketching first keeps a much reviewed product in many categories from multiplying its rows.
+    per_product = dated.groupBy("asin", "month").agg(_reviewer_sketch().alias("sketch"))
+    filed = join_lookup(per_product, categories(products), "asin")
+    return filed.groupBy("category", "month").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def reviewers_by_period(sketches: DataFrame) -> DataFrame:

@@ -124,7 +124,9 @@ def count_terms(documents: DataFrame, stop_list: StopList, census: Census) -> Da
     return counts.where("shard IS NULL").drop("shard").unionByName(merged)
 
 
-def analyze(documents: DataFrame, stop_words: DataFrame, ids: DataFrame | None = None) -> tuple[DataFrame, int]:
+def analyze(
+    documents: DataFrame, stop_words: DataFrame, ids: DataFrame | None = None
+) -> tuple[DataFrame, int]:
     """The postings of a corpus and the number of its texts.
 
     The ids are scanned once before the texts. Where they can be had more cheaply than from
@@ -143,7 +145,8 @@ def audit_tokens(documents: DataFrame, stop_list: StopList) -> DataFrame:
 
     The outcome is ``stop_before``, ``empty``, ``stop_after`` or ``kept``.
     """
-    distinct = tokenize(spread(documents.select("text"))).groupBy("token").agg(F.count("*").alias("occurrences"))
+    tokens = tokenize(spread(documents.select("text")))
+    distinct = tokens.groupBy("token").agg(F.count("*").alias("occurrences"))
     lowered = stop_list.mark(lowercase(distinct.withColumn("written", F.col("token"))), "stop_before")
     cleaned = stop_list.mark(strip(lowered), "stop_after")
     outcome = """CASE WHEN stop_before THEN 'stop_before' WHEN token = '' THEN 'empty'

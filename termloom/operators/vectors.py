@@ -123,7 +123,8 @@ class BucketedVectors(Vectors):
     def join_documents(self, lookup: Sized | DataFrame, how: str = "inner") -> DataFrame:
         rows = lookup.frame if isinstance(lookup, Sized) else lookup
         sizes = self.documents.select("doc_id", F.expr(f"{_N_PARTS} AS n_parts")).broadcast_if_small()
-        per_part = rows.join(sizes, "doc_id").select(*rows.columns, F.expr("explode(sequence(0, n_parts - 1)) AS part"))
+        part = F.expr("explode(sequence(0, n_parts - 1)) AS part")
+        per_part = rows.join(sizes, "doc_id").select(*rows.columns, part)
         return self.buckets.join(per_part.hint("shuffle_hash"), ["doc_id", "part"], how).drop("part")
 
 

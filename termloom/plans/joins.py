@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.common import total
 from termloom.plans.parallel import full_width, task_count
-from termloom.plans.storage import Sized, materialize, measure
+from termloom.plans.storage import Sized, measure
 from termloom.settings import broadcast_limit
 
 _MAX_BUSY_KEYS = 1_000_000
@@ -66,10 +66,19 @@ def join_many(facts: DataFrame, lookup: Sized, on: str, load: DataFrame, n_match
     """
     width = task_count(facts.sparkSession, n_matches, _MIN_MATCHES_PER_TASK)
     if lookup.is_small:
-        return facts.repartition(width, *facts.columns).join(F.broadcast(lookup.frame), on)
+        return facts.repartition(width, _row_hash(facts)).join(F.broadcast(lookup.frame), on)
     return _BusyKeys(facts, [on], load, width).salted_join(facts, lookup.frame, "inner")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash that sends a row to the same place when its task is retried.
+
+    That rules out random numbers, and also fractions, whose last bits may differ from run to run.
+    """
+    exact = (name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind)
+    return F.xxhash64(F.lit(0), *exact)
+
+
 class _BusyKeys:
     """The keys with over one n-th of a join's load, of which there cannot be more than n.
 
@@ -104,9 +113,9 @@ class _BusyKeys:
         return rows.join(self._table, self._is_busy, "left_anti")
 
     def salted_join(self, facts: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        """A fact's salt is a hash of its row, so a retried task sends it to the same place."""
+        """Give each fact of a busy key one of the key's salts, and the lookup's rows all of them."""
         n_salts = F.coalesce("_salts", F.lit(1))
-        salted = self._place(facts, F.pmod(F.xxhash64(*facts.columns), n_salts))
+        salted = self._place(facts, F.pmod(_row_hash(facts), n_salts))
         copies = self._place(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 

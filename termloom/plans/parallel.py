@@ -32,15 +32,16 @@ def task_count(spark: SparkSession, n_rows: int, min_rows: int) -> int:
     return max(1, min(smallest, waves * cores, ceiling))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Share out rows that are costly to work on if they come from fewer files than there are cores.
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out rows that are costly to work on, if their few files would leave cores idle.
 
-    A compressed file or a Parquet row group is read by a single task, however large it is.
+    A compressed file or a Parquet row group is read by a single task. An input with work for
+    every core is not shuffled.
     """
-    spark = frame.sparkSession
-    if len(frame.inputFiles()) >= spark.sparkContext.defaultParallelism:
-        return frame
-    return frame.repartition(spark.sparkContext.defaultParallelism)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > 2 * cores:
+        return scan
+    return scan.repartition(cores)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

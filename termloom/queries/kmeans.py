@@ -135,7 +135,8 @@ def kmeans_cosine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kmeans(corpus_vectors(spark, sf_dir), [COSINE_RUN]).assignments().drop(*RUN)
 
 
-KMEANS_COSINE_SQL = f"WITH RECURSIVE {CORPUS_VECTORS}, {COSINE_KMEANS} SELECT * EXCLUDE (metric, k) FROM last_pass"
+KMEANS_COSINE_SQL = f"""WITH RECURSIVE {CORPUS_VECTORS}, {COSINE_KMEANS}
+SELECT * EXCLUDE (metric, k) FROM last_pass"""
 
 
 def kmeans_euclidean(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -176,7 +177,8 @@ def sink_cluster_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 SINK_CLUSTER_HISTORY_SQL = f"""WITH RECURSIVE {CORPUS_VECTORS}, {SWEEP_KMEANS}, {SNAPSHOT_LINES}
-SELECT metric || '_k' || k || '_iter' || iteration || '.txt' AS file_name, snapshot_line FROM snapshot_lines"""
+SELECT metric || '_k' || k || '_iter' || iteration || '.txt' AS file_name, snapshot_line
+FROM snapshot_lines"""
 
 
 def kmeans_convergence(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -197,13 +199,15 @@ def kmeans_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return variants.resumable_kmeans(vectors, [COSINE_RUN], folder).drop(*RUN)
 
 
-KMEANS_RESUME_SQL = f"WITH RECURSIVE {CORPUS_VECTORS}, {COSINE_KMEANS} SELECT iteration, doc_id, cluster FROM history"
+KMEANS_RESUME_SQL = f"""WITH RECURSIVE {CORPUS_VECTORS}, {COSINE_KMEANS}
+SELECT iteration, doc_id, cluster FROM history"""
 
 
 def kmeans_given_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A table of dense vectors in eight clusters, under each metric."""
     vectors = Vectors.from_arrays(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
-    return kmeans(vectors, BOTH_RUNS).assignments().selectExpr("metric", "doc_id AS vec_id", "cluster", "passes")
+    assignments = kmeans(vectors, BOTH_RUNS).assignments()
+    return assignments.selectExpr("metric", "doc_id AS vec_id", "cluster", "passes")
 
 
 KMEANS_GIVEN_VECTORS_SQL = f"""

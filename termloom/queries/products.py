@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators import graph, products
+from termloom.operators import brands, graph, products
 from termloom.operators.incremental import ReviewerCountStore
 from termloom.plans.storage import scratch_path
 from termloom.queries.inputs import tables
@@ -135,7 +135,8 @@ monthly AS (
     FROM rated SEMI JOIN listings USING (asin) WHERE review_time IS NOT NULL GROUP BY ALL
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY month_start ORDER BY n_reviewers DESC, asin) AS rank FROM monthly
+    SELECT *, row_number() OVER (PARTITION BY month_start ORDER BY n_reviewers DESC, asin) AS rank
+    FROM monthly
 )
 SELECT now.month_start, now.rank::INT AS rank, now.asin, now.n_reviewers, was.rank AS previous_rank
 FROM ranked now
@@ -145,7 +146,7 @@ WHERE now.rank <= 10"""
 
 def category_brand_reviewers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct reviewers and reviewed products per brand, per category and overall."""
-    return products.brand_rollup(*_catalogue(spark, sf_dir))
+    return brands.brand_rollup(*_catalogue(spark, sf_dir))
 
 
 CATEGORY_BRAND_REVIEWERS_SQL = f"""WITH {TYPED_REVIEWS}

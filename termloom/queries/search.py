@@ -7,12 +7,14 @@ from termloom.operators import search
 from termloom.operators.incremental import IndexStore
 from termloom.operators.index import Index, build_index
 from termloom.operators.search import KeywordSearch
+from termloom.operators.vectors import posting_blocks
 from termloom.plans.frames import literal_frame
 from termloom.plans.parallel import concurrently
-from termloom.plans.storage import scratch_path
+from termloom.plans.storage import materialize, scratch_path
 from termloom.queries import sql
 from termloom.queries.inputs import corpus_index, product_index, saved_search, tables
 from termloom.queries.sql import KEYWORDS, SAVED_QUERIES, SAVED_SEARCH, SCORES, SINGLE_SEARCH
+from termloom.sources.postings import PostingFiles
 from termloom.sources.tables import read_table
 
 # The stop list and the query for the table of multilingual documents, which brings neither.
@@ -24,6 +26,11 @@ def _index_and_query(spark: SparkSession, sf_dir: str) -> tuple[Index, DataFrame
     return corpus_index(spark, sf_dir), read_table(spark, sf_dir, "query_lines")
 
 
+def _hits_by_scheme(spark: SparkSession, sf_dir: str) -> DataFrame:
+    index, queries = corpus_index(spark, sf_dir), read_table(spark, sf_dir, "saved_queries")
+    return search.for_each_scheme(spark, SCHEMES, lambda scheme: KeywordSearch(index, queries, scheme).hits())
+
+
 def query_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct keywords of the query file, and whether the corpus knows each."""
     index, lines = _index_and_query(spark, sf_dir)
@@ -158,6 +165,16 @@ def approx_batch_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return saved_search(spark, sf_dir).approximate_hits()
 
 
+def inverted_index_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved queries' best matches, answered from the stored inverted index alone."""
+    files = PostingFiles(scratch_path(spark, "inverted-index"))
+    files.write(posting_blocks(corpus_index(spark, sf_dir).vectors()))
+    return search.search_postings(files, read_table(spark, sf_dir, "saved_queries"))
+
+
+INVERTED_INDEX_SEARCH_SQL = f"WITH {SAVED_SEARCH} FROM hits WHERE round(score, 9) > 0"
+
+
 def search_score_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each keyword adds to the score of each hit."""
     return saved_search(spark, sf_dir).breakdown()
@@ -165,7 +182,8 @@ def search_score_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 SEARCH_SCORE_BREAKDOWN_SQL = f"""WITH {SAVED_SEARCH}
 SELECT query_id, rank, doc_id, term, tf, df, weight * query_weight AS contribution
-FROM hits JOIN matched USING (query_id) JOIN vectors USING (doc_id, term) JOIN postings USING (doc_id, term)"""
+FROM hits JOIN matched USING (query_id)
+JOIN vectors USING (doc_id, term) JOIN postings USING (doc_id, term)"""
 
 
 def feedback_search(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -190,7 +208,8 @@ rescored AS (
     SELECT query_id, doc_id, coalesce(dot, 0) / length AS score
     FROM (FROM lengths, docs) LEFT JOIN wide_dots USING (query_id, doc_id)
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, doc_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, doc_id))::INT AS rank,
        doc_id, score
 FROM rescored QUALIFY rank <= 10"""
 
@@ -222,10 +241,8 @@ SELECT now.*, was.rank AS previous_rank FROM now LEFT JOIN was USING (query_id,
 
 def search_quality_by_scheme(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each weighting scheme ranks, measured against the grades that people gave."""
-    queries, labels = tables(spark, sf_dir, "saved_queries", "relevance_labels")
-    index = corpus_index(spark, sf_dir)
-    hits = search.for_each_scheme(spark, SCHEMES, lambda scheme: KeywordSearch(index, queries, scheme).hits())
-    return search.judge_hits(hits, labels, by=["scheme"])
+    labels = read_table(spark, sf_dir, "relevance_labels")
+    return search.grade_hits(_hits_by_scheme(spark, sf_dir), labels, by=["scheme"])
 
 
 SEARCH_QUALITY_BY_SCHEME_SQL = f"""WITH {sql.CORPUS_WEIGHTS}, {SAVED_QUERIES}, {sql.hits_by_scheme(*SCHEMES)},
@@ -235,18 +252,34 @@ gains AS (
     FROM relevance_labels GROUP BY query_id, doc_id HAVING gain > 0
 ),
 ideals AS (SELECT query_id, sum(gain / log2(place + 1)) AS ideal FROM gains WHERE place <= 10 GROUP BY ALL)
-SELECT scheme, query_id, count(gain)::INT AS n_relevant, coalesce(sum(gain / log2(rank + 1)), 0) / ideal AS ndcg
+SELECT scheme, query_id, count(gain)::INT AS n_relevant,
+       coalesce(sum(gain / log2(rank + 1)), 0) / ideal AS ndcg
 FROM scheme_hits JOIN ideals USING (query_id) LEFT JOIN gains USING (query_id, doc_id)
 GROUP BY scheme, query_id, ideal"""
 
 
+def search_scheme_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each saved query's matches under the two other weightings agree with those by TF-IDF."""
+    hits = materialize(_hits_by_scheme(spark, sf_dir))
+    return search.compare_hits(hits.where("scheme != 'tfidf'"), hits.where("scheme = 'tfidf'"), by=["scheme"])
+
+
+SEARCH_SCHEME_OVERLAP_SQL = f"""WITH {sql.CORPUS_WEIGHTS}, {SAVED_QUERIES}, {sql.hits_by_scheme(*SCHEMES)},
+found AS (FROM scheme_hits WHERE round(score, 9) > 0)
+SELECT a.scheme, query_id, count(*) AS n_matches, count(b.rank) AS n_shared,
+       count(*) FILTER (a.rank = b.rank) AS n_same_rank
+FROM found a LEFT JOIN (FROM found WHERE scheme = 'tfidf') b USING (query_id, doc_id)
+WHERE a.scheme != 'tfidf' GROUP BY ALL"""
+
+
 def product_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products whose reviews best match each saved query, with reviewer counts and prices."""
     queries, reviews, products = tables(spark, sf_dir, "saved_queries", "reviews", "products")
     return search.product_hits(KeywordSearch(product_index(spark, sf_dir), queries), reviews, products)
 
 
-PRODUCT_SEARCH_SQL = f"""WITH {sql.PRODUCT_VECTORS}, {SAVED_QUERIES}, {KEYWORDS}, {SCORES}, {sql.TYPED_RANKING}
+PRODUCT_SEARCH_SQL = f"""
+WITH {sql.PRODUCT_VECTORS}, {SAVED_QUERIES}, {KEYWORDS}, {SCORES}, {sql.TYPED_RANKING}
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY place))::INT AS rank, asin, score,
        coalesce(n_reviewers, 0) AS n_reviewers, prices
 FROM (SELECT query_id, doc_id AS asin, score, rank AS place FROM scores WHERE round(score, 9) > 0)
@@ -259,7 +292,9 @@ def document_table_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     stop_words = literal_frame(spark, [[word] for word in ENGLISH_STOP_WORDS.split()], "word string")
     query = literal_frame(spark, [[DOCUMENT_TABLE_QUERY]], "query_line string")
     index = build_index(read_table(spark, sf_dir, "documents"), stop_words)
-    return search.for_each_scheme(spark, SCHEMES, lambda scheme: search.top_documents(index, query, scheme=scheme))
+    return search.for_each_scheme(
+        spark, SCHEMES, lambda scheme: search.top_documents(index, query, scheme=scheme)
+    )
 
 
 DOCUMENT_TABLE_SEARCH_SQL = f"""

@@ -1,17 +1,19 @@
 """An inverted index on disk, laid out so that looking up a term reads only a sliver of it."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.plans.joins import join_lookup
+from termloom.plans.storage import Sized
+
 
 @dataclass(frozen=True)
 class PostingFiles:
     """Posting blocks in ``n_shards`` folders by a hash of the term, sorted by term within files.
 
-    A lookup skips the other folders, and Parquet's statistics skip the other pages.
+    A lookup skips the other folders, and a filter on ``term`` also skips the other pages.
     """
 
     path: str
@@ -19,17 +21,18 @@ class PostingFiles:
 
     def write(self, blocks: DataFrame) -> DataFrame:
         """Store the blocks at a path that must not exist yet, and return them as stored."""
-        sharded = blocks.withColumn("shard", self._shard(F.col("term")))
+        sharded = blocks.withColumn("shard", self._shard())
         # Rebalancing splits a large shard over many tasks, and so over many files.
         laid_out = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "term", "block")
         laid_out.write.partitionBy("shard").parquet(self.path)
         return blocks.sparkSession.read.schema(sharded.schema).parquet(self.path).drop("shard")
 
-    def lookup(self, spark: SparkSession, terms: Sequence[str]) -> DataFrame:
-        """The blocks of the given terms."""
-        shards = [self._shard(F.lit(term)) for term in terms]
-        wanted = F.col("shard").isin(shards) & F.col("term").isin(list(terms))
-        return spark.read.parquet(self.path).where(wanted).drop("shard")
+    def lookup(self, terms: Sized) -> DataFrame:
+        """The blocks of each ``term`` in a table, together with that table's other columns."""
+        spark = terms.frame.sparkSession
+        (shards,) = terms.frame.agg(F.collect_set(self._shard())).first()
+        blocks = spark.read.parquet(self.path).where(F.col("shard").isin(shards)).drop("shard")
+        return join_lookup(blocks, terms, "term")
 
-    def _shard(self, term: Column) -> Column:
-        return F.pmod(F.hash(term), F.lit(self.n_shards))
+    def _shard(self) -> Column:
+        return F.pmod(F.hash("term"), F.lit(self.n_shards))

@@ -45,7 +45,8 @@ class _ArrivalStream(StreamingJob):
         if self.log.finished:
             # Ids rise over time, so Parquet's statistics skip nearly all earlier batches.
             in_range = F.col("doc_id").between(arrivals.totals["lowest"], arrivals.totals["highest"])
-            arrivals = measure(arrivals.frame.join(self.log.read("seen").where(in_range), "doc_id", "left_anti"))
+            seen = self.log.read("seen").where(in_range)
+            arrivals = measure(arrivals.frame.join(seen, "doc_id", "left_anti"))
         vectors, _ = concurrently(
             self.spark,
             lambda: self._statistics.vectorize(arrivals, self.keeps_unknown_terms),

@@ -47,7 +47,9 @@ class TermStatisticsStream(StreamingJob):
         )
         batch.notes["n_files"] = self.n_files + census.n_texts
         postings = batch.append("postings", self._mark_new(count_terms(rows, self._stop_list, census), names))
-        gains = postings.groupBy("term").agg(F.count_if("is_new").alias("df"), F.sum("tf").alias("occurrences"))
+        gains = postings.groupBy("term").agg(
+            F.count_if("is_new").alias("df"), F.sum("tf").alias("occurrences")
+        )
         batch.merge("terms", gains, _add_term_counts)
 
     def _mark_new(self, postings: DataFrame, names: DataFrame) -> DataFrame:
@@ -59,7 +61,8 @@ class TermStatisticsStream(StreamingJob):
             return postings.withColumn("is_new", F.lit(True))
         counted = self.log.read("postings").where("is_new").selectExpr("doc_id", "term", "false AS is_new")
         earlier = measure(join_lookup(counted, recurring, "doc_id", "left_semi"))
-        return postings.join(earlier.broadcast_if_small(), ["doc_id", "term"], "left").fillna({"is_new": True})
+        marked = postings.join(earlier.broadcast_if_small(), ["doc_id", "term"], "left")
+        return marked.fillna({"is_new": True})
 
 
 class CorpusSyncStream(StreamingJob):

@@ -43,12 +43,12 @@ class TopProductsStream(StreamingJob):
 
     def apply(self, rows: DataFrame, batch: BatchWriter) -> None:
         asin = F.expr("IF(rejected IS NULL, asin, NULL) AS asin")
-        tallies = materialize(
-            rows.groupBy(asin, "rejected").agg(F.count("*").alias("n_reviewers"), F.sum("n_copies").alias("n"))
-        )
+        sums = (F.count("*").alias("n_reviewers"), F.sum("n_copies").alias("n_lines"))
+        tallies = materialize(rows.groupBy(asin, "rejected").agg(*sums))
         gains = tallies.where("rejected IS NULL").select("asin", "n_reviewers")
         bad = tallies.where("rejected IS NOT NULL").selectExpr(
-            "explode(array_repeat('reviews', int(n))) AS dataset", *(f"rejected.{name}" for name in _QUARANTINE)
+            "explode(array_repeat('reviews', int(n_lines))) AS dataset",
+            *(f"rejected.{name}" for name in _QUARANTINE),
         )
         if not self.log.finished:
             bad = bad.unionByName(self._metadata.rejected.select(*bad.columns))

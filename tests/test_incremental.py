@@ -22,7 +22,8 @@ def stop_before_marker(monkeypatch, batch_id):
 
 
 def test_reviewer_counts_continue_after_a_stop_and_ignore_repeats(spark, table, tmp_path, monkeypatch):
-    seen = [("A", "u", 1), ("A", "u", 2), ("A", "u", 4), ("A", "v", 6), ("B", "u", 5), ("A", None, 8), ("A", "w", 12)]
+    seen = [("A", "u", 1), ("A", "u", 2), ("A", "u", 4), ("A", "v", 6), ("B", "u", 5)]
+    seen += [("A", None, 8), ("A", "w", 12)]
     reviews = table(
         "asin string, reviewer_id string, received_at timestamp_ntz",
         [(asin, who, datetime(2024, month, 1)) for asin, who, month in seen],
@@ -60,7 +61,7 @@ def test_a_refreshed_index_equals_a_fresh_one(spark, table, tmp_path, monkeypatc
     second = changes(
         (6, "gone", "put", "too old to bring it back", 4),
         (7, "blanked", "put", None, 6),
-        (8, "back", "DELETE", "only the exact word deletes", 6),
+        (8, "back", "DELETE", "not a deletion", 6),
         (9, "c/new", "put", "eight", 1),
         (9, "c/new", "put", "eight", 1),
     )
@@ -77,7 +78,8 @@ def test_a_refreshed_index_equals_a_fresh_one(spark, table, tmp_path, monkeypatc
     restarted.refresh(first.union(second))
     assert sorted(tmp_path.rglob("*")) == written
 
-    texts = [("x", "two seven"), ("x", "two three"), ("back", "only the exact word deletes"), ("new", "eight")]
+    texts = [("x", "two seven"), ("x", "two three"), ("back", "not a deletion"), ("new", "eight")]
     index = restarted.open()
     assert index.n_files == 5
-    assert {(doc_id, term): tf for doc_id, term, tf in rows(index.postings)} == brute_force.postings(texts, STOP_WORDS)
+    found = {(doc_id, term): tf for doc_id, term, tf in rows(index.postings)}
+    assert found == brute_force.postings(texts, STOP_WORDS)

@@ -57,12 +57,14 @@ def test_a_bad_line_fails_the_ranking_unless_there_is_a_quarantine(spark, at, tm
     (quarantine,) = at("bad")
     rank_products(spark, *at("reviews", "metadata", "out"), n=1, quarantine=quarantine)
     assert report_lines(tmp_path / "out") == ["<B> <2> <[4.0, 'N/A']>"]
-    assert rows(spark.read.parquet(quarantine), "dataset", "source_file", "reason") == [("reviews", "c.json", "malformed")]
+    set_aside = rows(spark.read.parquet(quarantine), "dataset", "source_file", "reason")
+    assert set_aside == [("reviews", "c.json", "malformed")]
 
 
 def test_search_from_the_command_line(spark, at, tmp_path):
     main(["search", *at("query.txt", "stop.txt", "docs", "out"), "-n", "3", "--scheme", "df_floor"])
-    assert report_lines(tmp_path / "out") == ["<f1.txt> <0.707106781>", "<f2.txt> <0.500000000>", "<f3.txt> <0.000000000>"]
+    expected = ["<f1.txt> <0.707106781>", "<f2.txt> <0.500000000>", "<f3.txt> <0.000000000>"]
+    assert report_lines(tmp_path / "out") == expected
     with pytest.raises(FileExistsError):
         search_folder(spark, *at("query.txt", "stop.txt", "docs", "out"))
 
@@ -92,7 +94,9 @@ def test_clustering_writes_every_pass_and_replaces_only_its_own_files(spark, at,
     assert {path.name: path.read_text() for path in (tmp_path / "out").iterdir()} == expected
 
 
-@pytest.mark.parametrize("options", [{"ks": [1]}, {"ks": [6]}, {"ks": []}, {"metrics": [EUCLIDEAN, "Chebyshev"]}])
+@pytest.mark.parametrize(
+    "options", [{"ks": [1]}, {"ks": [6]}, {"ks": []}, {"metrics": [EUCLIDEAN, "Chebyshev"]}]
+)
 def test_clustering_refuses_impossible_runs(spark, at, tmp_path, options):
     with pytest.raises(ValueError):
         cluster_folder(spark, *at("stop.txt", "docs", "out"), **options)
@@ -102,12 +106,13 @@ def test_clustering_refuses_impossible_runs(spark, at, tmp_path, options):
 def test_ingested_lines_are_numbered_through_the_archive(spark, at, tmp_path):
     (tmp_path / "reviews/aa.json").write_text("\n")
     records = ingest_reviews(spark, *at("reviews", "table", "bad"))
-    assert rows(records, "line_id", "asin") == [(1, "B"), (2, "B"), (4, "A"), (5, "B"), (6, "D"), (7, "D"), (8, "D")]
+    assert rows(records, "line_id", "asin") == list(zip([1, 2, 4, 5, 6, 7, 8], "BBABDDD"))
     assert rows(spark.read.parquet(*at("bad"))) == [("reviews", 3, "aa.json", "", "blank")]
 
 
 def test_ingesting_metadata_and_documents(spark, at):
-    assert rows(ingest_metadata(spark, *at("metadata", "prices", "bad"))) == [(1, "A", 19.5), (2, "B", None), (3, "B", 4)]
+    prices = ingest_metadata(spark, *at("metadata", "prices", "bad"))
+    assert rows(prices) == [(1, "A", 19.5), (2, "B", None), (3, "B", 4)]
     assert rows(ingest_corpus(spark, *at("docs", "documents")), "doc_id", "file_text") == SEVEN_FILES
     with pytest.raises(FileExistsError):
         ingest_corpus(spark, *at("docs", "documents"))

@@ -39,12 +39,18 @@ def passes_of(history) -> list[str]:
     return list(passes.values())
 
 
+def silhouette_of(plain_vectors, run) -> float:
+    passes, _ = brute_force.kmeans(plain_vectors, run.metric, run.k)
+    return brute_force.silhouette(plain_vectors, passes[-1], run.metric)
+
+
 def check_against_brute_force(vectors):
     clustering = kmeans(vectors, RUNS, keep_history=True)
     history, centroids = [], []
     for run in RUNS:
         passes, means = brute_force.kmeans(VECTORS, run.metric, run.k)
-        history += [(run.metric, run.k, i, *row) for i, found in enumerate(passes) for row in sorted(found.items())]
+        for iteration, clusters in enumerate(passes):
+            history += [(run.metric, run.k, iteration, *row) for row in sorted(clusters.items())]
         centroids += [
             (run.metric, run.k, cluster, term, pytest.approx(weight))
             for cluster, mean in enumerate(means)
@@ -74,13 +80,15 @@ def test_the_engine_follows_the_size_of_the_centroids(spark, vectors):
 def test_a_run_ends_with_the_first_pass_that_changes_nothing(spark):
     clustering = kmeans(vectors_of(spark, ON_A_LINE), [Run(EUCLIDEAN, 2)], keep_history=True)
     assert passes_of(clustering.history) == ["000011", "000111", "000111"]
-    assert rows(clustering.trace(), "iteration", "n_changed", "cost") == [(0, 6, 195), (1, 1, 16.75), (2, 0, 4)]
+    trace = rows(clustering.trace(), "iteration", "n_changed", "cost")
+    assert trace == [(0, 6, 195), (1, 1, 16.75), (2, 0, 4)]
     assert set(rows(clustering.assignments(), "passes", "converged")) == {(3, True)}
 
 
 def test_a_run_that_is_cut_short_says_so(spark):
     clustering = kmeans(vectors_of(spark, ON_A_LINE), [Run(EUCLIDEAN, 2)], max_passes=2)
-    assert rows(clustering.assignments().where("doc_id = 0"), "distance", "passes", "converged") == [(3, 2, False)]
+    first = clustering.assignments().where("doc_id = 0")
+    assert rows(first, "distance", "passes", "converged") == [(3, 2, False)]
     assert rows(clustering.centroids(), "weight") == [(2,), (11,)]
 
 
@@ -131,10 +139,7 @@ def test_a_stopped_run_resumes_after_its_last_whole_pass(spark, tmp_path, monkey
 
 
 def test_silhouettes_match_all_pairs(vectors):
-    expected = [
-        brute_force.silhouette(VECTORS, brute_force.kmeans(VECTORS, run.metric, run.k)[0][-1], run.metric)
-        for run in RUNS
-    ]
+    expected = [silhouette_of(VECTORS, run) for run in RUNS]
     found = rows(reports.silhouettes(kmeans(vectors, RUNS)))
     assert [silhouette for _, _, silhouette, _ in found] == pytest.approx(expected)
     assert [best for *_, best in found] == [expected[0] >= expected[1], expected[0] < expected[1], True]
@@ -147,9 +152,7 @@ def test_silhouettes_match_all_pairs(vectors):
 )
 def test_silhouettes_of_degenerate_clusters(spark, points):
     runs, plain = [Run(COSINE, 3), Run(EUCLIDEAN, 3)], {i: dict(enumerate(p)) for i, p in enumerate(points)}
-    expected = [
-        brute_force.silhouette(plain, brute_force.kmeans(plain, run.metric, 3)[0][-1], run.metric) for run in runs
-    ]
+    expected = [silhouette_of(plain, run) for run in runs]
     found = rows(reports.silhouettes(kmeans(vectors_of(spark, points), runs)), "metric", "silhouette")
     assert [silhouette for _, silhouette in found] == pytest.approx(expected)
 
@@ -178,11 +181,13 @@ def test_small_groups_are_not_split_and_one_side_may_be_empty(spark, either_engi
 
 def test_fine_clusters_gain_about_as_much_as_a_full_run(vectors):
     def squared_distances(clusters):
-        means = {c: brute_force.mean([VECTORS[d] for d in ids]) for c, ids in brute_force.groups(clusters).items()}
+        groups = brute_force.groups(clusters).items()
+        means = {c: brute_force.mean([VECTORS[d] for d in members]) for c, members in groups}
         return {d: brute_force.cost(EUCLIDEAN, VECTORS[d], means[c]) for d, c in clusters.items()}
 
     def gain(clusters):
-        return sum(squared_distances(dict.fromkeys(VECTORS, 0)).values()) - sum(squared_distances(clusters).values())
+        unclustered = squared_distances(dict.fromkeys(VECTORS, 0))
+        return sum(unclustered.values()) - sum(squared_distances(clusters).values())
 
     found = variants.fine_clusters(vectors, k=10).collect()
     clusters = {row.doc_id: row.cluster for row in found}

@@ -62,9 +62,11 @@ def test_the_classifier_beats_the_commonest_topic(spark, folder):
 
 
 def test_held_out_grades_do_not_reach_the_ranker(seven, table):
-    search = KeywordSearch(seven, table("query_id bigint, query_text string", [(1, "spark"), (2, "guitar"), (3, None)]))
+    queries = table("query_id bigint, query_text string", [(1, "spark"), (2, "guitar"), (3, None)])
+    search = KeywordSearch(seven, queries)
     training = [(1, "f1.txt", 3), (1, "f2.txt", 2), (1, "f3.txt", 0), (1, "f4.txt", 0), (1, "f5.txt", None)]
-    asked = [(2, "f1.txt", 3), (2, "f5.txt", 0), (2, "f5.txt", None), (3, "f1.txt", 1), (2, "f7.txt", 1), (9, "f1.txt", 1)]
+    asked = [(2, "f1.txt", 3), (2, "f5.txt", 0), (2, "f5.txt", None), (3, "f1.txt", 1)]
+    asked += [(2, "f7.txt", 1), (9, "f1.txt", 1)]
     labels = table(
         "query_id bigint, doc_id string, grade int, held_out boolean",
         [(*row, False) for row in training] + [(*row, True) for row in asked],
@@ -75,7 +77,8 @@ def test_held_out_grades_do_not_reach_the_ranker(seven, table):
         (2, "f5.txt", 1),
         (3, "f1.txt", 1),
     ]
-    assert rows(rank_candidates(search, labels.withColumn("grade", F.expr("IF(held_out, 2, grade)")))) == ranked
+    regraded = labels.withColumn("grade", F.expr("IF(held_out, 2, grade)"))
+    assert rows(rank_candidates(search, regraded)) == ranked
     assert rows(rank_candidates(search, labels.where("held_out")), "predicted_grade") == [(0,)] * 3
 
 
@@ -83,19 +86,21 @@ def test_the_ranker_beats_the_mean_grade(spark, folder):
     labels = pd.read_parquet(folder / "relevance_labels.parquet").dropna()
     test = labels[labels.held_out].merge(models.search_ranker(spark, folder).toPandas())
     assert len(test) >= 400
-    assert rmse(test.predicted_grade, test.grade) <= 0.8 * rmse(labels[~labels.held_out].grade.mean(), test.grade)
+    mean_grade = labels[~labels.held_out].grade.mean()
+    assert rmse(test.predicted_grade, test.grade) <= 0.8 * rmse(mean_grade, test.grade)
 
 
 def test_stars_are_predicted_for_every_later_or_unrated_review(spark, table):
     early, late = datetime(2024, 1, 1), datetime(2024, 6, 1)
     training = [(i, 1.0 + 4 * (i % 2), ["awful thing", "Great thing!"][i % 2], early) for i in range(60)]
-    others = [(100, 1.0, "great", late), (100, 1.0, "great", late), (101, None, "awful", early), (102, 9.0, None, early)]
+    others = [(100, 1.0, "great", late)] * 2 + [(101, None, "awful", early), (102, 9.0, None, early)]
     schema = "review_id bigint, overall double, review_text string, received_at timestamp_ntz"
 
     def predict(reviews):
         return rows(predict_stars(table(schema, reviews), stop_table(spark), date(2024, 6, 1)))
 
-    assert predict(training + others) == [(i, pytest.approx(stars, abs=0.1)) for i, stars in [(100, 5), (101, 1), (102, 3)]]
+    expected = [(review_id, pytest.approx(stars, abs=0.1)) for review_id, stars in enumerate([5, 1, 3], 100)]
+    assert predict(training + others) == expected
     assert predict(others) == [(100, 3), (101, 3), (102, 3)]
 
 
@@ -112,7 +117,8 @@ def test_the_rating_model_beats_the_mean_rating(spark, folder):
 
 def test_recommendations_are_new_to_the_reviewer_and_as_many_as_exist(table, monkeypatch, any_size):
     monkeypatch.setattr(recommender, "_PRODUCTS_PER_STRAND", 3)
-    baskets = {"all": "abcdefgh", "most": "abcdefg", "x": "ggh", "y": "gh", "z": "h", "p": "a", "q": "a", "r": "a"}
+    baskets = {"all": "abcdefgh", "most": "abcdefg", "x": "ggh", "y": "gh", "z": "h"}
+    baskets |= dict.fromkeys("pqr", "a")
     reviews = [(asin, who, datetime(2024, 1, 1)) for who, basket in baskets.items() for asin in basket]
     schema = "asin string, reviewer_id string, received_at timestamp_ntz"
     lists = {}
@@ -120,15 +126,17 @@ def test_recommendations_are_new_to_the_reviewer_and_as_many_as_exist(table, mon
         lists[who] = lists.get(who, "") + asin
     assert lists.pop("most") == "h"
     assert lists["z"][0] == "g"
-    assert {who: len(set(listed) - set(baskets[who])) for who, listed in lists.items()} == dict.fromkeys("xyzpqr", 3)
+    n_new = {who: len(set(listed) - set(baskets[who])) for who, listed in lists.items()}
+    assert n_new == dict.fromkeys("xyzpqr", 3)
 
 
 def test_recommendations_beat_the_popularity_ranking(spark, folder):
     reviews = pd.read_parquet(folder / "reviews.parquet").dropna(subset=["asin", "reviewer_id"])
     training, later = reviews[reviews.received_at < CUTOFF], reviews[reviews.received_at >= CUTOFF]
     popular = training.groupby("asin").reviewer_id.nunique().sort_values(ascending=False, kind="stable").index
+    baskets = training.groupby("reviewer_id").asin
     baseline = pd.DataFrame(
-        [(who, asin) for who, seen in training.groupby("reviewer_id").asin for asin in popular.drop(seen)[:10]],
+        [(who, asin) for who, seen in baskets for asin in popular.drop(seen)[:10]],
         columns=["reviewer_id", "asin"],
     )
     learned = models.product_recommendations(spark, folder).toPandas()

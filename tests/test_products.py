@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from termloom.operators import graph, products
+from termloom.operators.brands import brand_rollup
 from termloom.sources.tables import read_table
 from tests.support import plan_of, rows
 
@@ -49,9 +50,8 @@ def test_the_previous_rank_may_lie_beyond_the_list_but_not_beyond_a_month(table)
         for (month, asin), n in reviewers.items()
         for who in range(n)
     ]
-    top = products.top_per_month(
-        table(f"{REVIEWS}, review_time timestamp_ntz", reviews), table(PRODUCTS, [(a, 1.0) for a in "ABC"]), n=1
-    )
+    listings = table(PRODUCTS, [(asin, 1.0) for asin in "ABC"])
+    top = products.top_per_month(table(f"{REVIEWS}, review_time timestamp_ntz", reviews), listings, n=1)
     assert rows(top, "month_start", "asin", "previous_rank") == [
         (date(2024, 1, 1), "A", None),
         (date(2024, 2, 1), "C", 3),
@@ -98,6 +98,21 @@ def check_co_reviewed(table, prolific_from):
     assert rows(graph.co_reviewed(reviews, n=4, prolific_from=prolific_from)) == expected
 
 
+@pytest.mark.parametrize("sprawling_from", [1, 8, 1000])
+def test_a_reviewer_counts_once_per_shelf_whichever_products_sprawl(table, sprawling_from):
+    chance = random.Random(2)
+    numbers = chance.choices(range(4), k=100) + chance.choices(range(130), k=100)
+    listings = [(f"p{number:03}", *chance.choices([*"abcde", "", None], k=2)) for number in numbers]
+    shelves = defaultdict(set)
+    for asin, who in uneven_pairs():
+        for category, brand in ((c or "", b or "") for listed, c, b in listings if listed == asin):
+            for shelf in (("brand", category, brand), ("category", category, ""), ("all", "", "")):
+                shelves[shelf].add((asin, who))
+    expected = [(*shelf, *(len(set(side)) for side in zip(*pairs))) for shelf, pairs in shelves.items()]
+    listed = table("asin string, category string, brand string", [*listings, (None, "a", "a")])
+    assert rows(brand_rollup(table(REVIEWS, uneven_pairs() * 2), listed, sprawling_from)) == sorted(expected)
+
+
 def test_the_core_is_what_remains_after_peeling(table, any_size):
     square = [(asin, who) for asin in "xy" for who in "xy"]
     tail = [("x", "a"), ("b", "a"), ("b", "c"), ("d", "c")]

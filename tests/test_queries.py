@@ -26,14 +26,22 @@ AWKWARD_ROWS = {
         (-3, "odd.json", '{"asin": "", "reviewerID": "", "overall": "5", "unixReviewTime": 1.5}'),
         (-4, "odd.json", '{"asin": "A", "reviewerID": "u"} trailing'),
     ],
-    "metadata_lines": [(-1, "odd.json", "{'asin': '', 'price': 0}"), (-2, "odd.json", "{'asin': '', 'price': '1'}")],
+    "metadata_lines": [
+        (-1, "odd.json", "{'asin': '', 'price': 0}"),
+        (-2, "odd.json", "{'asin': '', 'price': '1'}"),
+    ],
     "reviews": [
         *[(-1, "", "", math.nan, "", NEW_YEAR, A_WEEK_ON)] * 2,
         (-2, "anonymous", None, None, "dristetra", None, NEW_YEAR),
         (-3, None, None, None, None, None, NEW_YEAR),
         (-4, "wordless", "", 5.0, None, A_WEEK_ON, NEW_YEAR),
     ],
-    "products": [("", None, None, None, None), ("", 0.0, "", "", ""), ("anonymous", 1.0, None, "b", None), (None,) * 5],
+    "products": [
+        ("", None, None, None, None),
+        ("", 0.0, "", "", ""),
+        ("anonymous", 1.0, None, "b", None),
+        (None, None, None, None, None),
+    ],
     "corpus_files": [
         ("rootless", "mela\N{ARABIC-INDIC DIGIT THREE},5 \N{LATIN CAPITAL LETTER I WITH DOT ABOVE}T"),
         ("a/b/rootless", "mela dristetra"),
@@ -49,7 +57,11 @@ AWKWARD_ROWS = {
     "saved_queries": [(-1, "botawam"), (-2, "-- ?")],
     "doc_pairs": [(-1, None, None), (-2, "empty", "rootless"), (-3, "rootless", "rootless")],
     "doc_topics": [("rootless", None, False), ("rootless", "", True)],
-    "relevance_labels": [(-1, "\N{GUITAR}", 2, False), (-1, "rootless", -1, True), (-9, "rootless", 3, False)],
+    "relevance_labels": [
+        (-1, "\N{GUITAR}", 2, False),
+        (-1, "rootless", -1, True),
+        (-9, "rootless", 3, False),
+    ],
     "documents": [(-1, None), (-2, "erin erin")],
     "embeddings": [(-1, None), (-2, []), (-3, [0.0]), (-4, [1.0, None]), (-5, [math.inf]), (-6, [0.5])],
 }
@@ -75,16 +87,21 @@ def folder(data_dir, tmp_path_factory):
     for name in SCHEMAS:
         given = pq.read_table(data_dir / "sf0.001" / f"{name}.parquet")
         added = [dict(zip(given.column_names, row)) for row in AWKWARD_ROWS.get(name, [])]
-        pq.write_table(pa.concat_tables([given, pa.Table.from_pylist(added, given.schema)]), target / f"{name}.parquet")
+        extended = pa.concat_tables([given, pa.Table.from_pylist(added, given.schema)])
+        pq.write_table(extended, target / f"{name}.parquet")
     return str(target)
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
     """The selected queries run a few at a time, since on tables this small each leaves most cores idle."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def run(name):
+        return QUERIES[name][0](spark, folder).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name][0]) for name in selected}
+    yield {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in selected)}
     pool.shutdown(cancel_futures=True)
 
 

@@ -90,7 +90,7 @@ def test_a_source_lists_its_copy_but_not_itself(spark, table):
 def test_ndcg_counts_graded_documents_that_were_not_found(table):
     hits = table("query_id bigint, rank int, doc_id string", [(1, 1, "a"), (1, 2, "b"), (2, 1, "a")])
     grades = [(1, "a", -1), (1, "b", 1), (1, "b", 2), (1, "b", None), (1, "gone", 3), (2, "a", 0)]
-    judged = search.judge_hits(hits, table("query_id bigint, doc_id string, grade int", grades))
+    judged = search.grade_hits(hits, table("query_id bigint, doc_id string, grade int", grades))
     assert rows(judged) == [(1, 1, pytest.approx(2 / math.log2(3) / (3 + 2 / math.log2(3))))]
 
 

@@ -29,7 +29,8 @@ def test_distances_of_given_pairs(vectors, table, any_size):
     known = [("d000", f"d{i:03}") for i in range(40)]
     known += [("d003", "d000"), ("d000", "copy1"), ("zero", "zero"), ("zero", "long"), ("longer", "d001")]
     unknown = [("d000", None), (None, None), ("missing", "d000")]
-    pairs = table("id int, left_doc string, right_doc string", [(i, *p) for i, p in enumerate(known + unknown)])
+    numbered = [(number, *pair) for number, pair in enumerate(known + unknown)]
+    pairs = table("id int, left_doc string, right_doc string", numbered)
     expected = [
         (
             pytest.approx(brute_force.cost(COSINE, VECTORS[a], VECTORS[b])),

@@ -25,12 +25,15 @@ def test_reviewer_estimates_hold_for_tiny_and_huge_products(spark, table):
 def test_a_reviewer_of_several_months_counts_once_in_longer_periods(spark, table):
     months = {"2023-12-31 23:59:59": 0, "2024-01-01 00:00:00": 10_000, "2024-03-05 00:00:00": 20_000}
     reviews = table("at string, first int", [*months.items(), (None, 90_000)]).selectExpr(
-        "'A' AS asin", "explode(sequence(first, first + 19999)) AS reviewer_id", "to_timestamp_ntz(at) AS review_time"
+        "'A' AS asin",
+        "explode(sequence(first, first + 19999)) AS reviewer_id",
+        "to_timestamp_ntz(at) AS review_time",
     )
     products = table("asin string, category string", [("A", "x"), ("A", "x"), ("A", None), ("B", "y")])
     monthly = sketches.monthly_reviewer_sketches(reviews, products)
     assert max(len(row.sketch) for row in monthly.collect()) < 20_000
-    expected = {"2023-12": 20_000, "2024-01": 20_000, "2024-03": 20_000, "2023": 20_000, "2024": 30_000, "all": 40_000}
+    expected = dict.fromkeys(["2023-12", "2024-01", "2024-03", "2023"], 20_000)
+    expected |= {"2024": 30_000, "all": 40_000}
     found = rows(sketches.reviewers_by_period(monthly))
     assert found == [("x", period, pytest.approx(n, rel=0.03)) for period, n in sorted(expected.items())]
 

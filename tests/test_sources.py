@@ -5,11 +5,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from termloom.operators.vectors import posting_blocks
-from termloom.plans.storage import materialize
+from termloom.plans.storage import materialize, measure
 from termloom.sources import batches
 from termloom.sources.batches import BatchLog
 from termloom.sources.corpus import CorpusFolder
-from termloom.sources.lines import number_lines, read_lines, read_stop_words
+from termloom.sources.lines import number_lines, read_archive, read_stop_words
 from termloom.sources.postings import PostingFiles
 from termloom.sources.reports import write_report
 from tests.support import SEVEN_FILES, configured, index_of, plan_of, rows, write_files
@@ -40,12 +40,23 @@ def test_lines_are_numbered_across_splits_and_codecs(spark, tmp_path):
     lines = [f"line {i}" if i % 50 else "" for i in range(1, 601)]
     (tmp_path / "a b+c.json.gz").write_bytes(gzip.compress("".join(f"{x}\n" for x in lines[:200]).encode()))
     (tmp_path / "b.json").write_text("".join(f"{x}\r\n" for x in lines[200:]))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
-        numbered = number_lines(materialize(read_lines(spark, str(tmp_path), with_position=True)))
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
+    with configured(spark, tiny_splits):
+        numbered = number_lines(materialize(read_archive(spark, str(tmp_path), with_position=True)))
     names = ["a b+c.json.gz"] * 200 + ["b.json"] * 400
     assert rows(numbered) == list(zip(range(1, 601), names, lines))
 
 
+def test_only_the_lines_of_an_oversized_compressed_file_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termloom.sources.lines.MAX_UNSPLIT_BYTES", 100)
+    n_small = spark.sparkContext.defaultParallelism
+    (tmp_path / "a.gz").write_bytes(gzip.compress("\n".join(map(str, range(1, 501))).encode()))
+    write_files(tmp_path, [(f"b{i:03}", str(501 + i)) for i in range(n_small)])
+    lines = materialize(read_archive(spark, str(tmp_path), with_position=True))
+    assert rows(number_lines(lines), "line_id", "raw_line") == [(i, str(i)) for i in range(1, 501 + n_small)]
+    assert lines.where("source_file = 'a.gz'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_stop_list_is_read_verbatim(spark, tmp_path):
     (tmp_path / "stop.txt").write_text("The\n\n also \n")
     assert rows(read_stop_words(spark, str(tmp_path / "stop.txt"))) == [("",), (" also ",), ("The",)]
@@ -90,10 +101,10 @@ def test_merged_increments_are_folded_now_and_then(spark, table, tmp_path, monke
     assert rows(add(log.read("counts"))) == [(-1, 4), (0, 5), (1, 5), (2, 5), (3, 5)]
 
 
-def test_the_inverted_index_is_read_by_term(spark, tmp_path):
+def test_the_inverted_index_is_read_by_term(spark, table, tmp_path):
     files = PostingFiles(str(tmp_path / "index"), n_shards=4)
     files.write(posting_blocks(index_of(spark, SEVEN_FILES).vectors(), block_size=3))
-    found = files.lookup(spark, ["data", "caf", "missing"])
+    found = files.lookup(measure(table("term string", [["data"], ["caf"], ["missing"]])))
     assert "PartitionFilters: [shard" in plan_of(found)
     assert rows(found, "term", "block", "df", "doc_ids") == [
         ("caf", 0, 1, ["f5.txt"]),

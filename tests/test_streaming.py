@@ -42,7 +42,8 @@ def deliver(spark, table, tmp_path):
     def run(make_job, name, *deliveries):
         folder = str(tmp_path / "job")
         for number, delivery in enumerate(deliveries):
-            table(SCHEMAS[name], delivery).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+            one_file = table(SCHEMAS[name], delivery).coalesce(1)
+            one_file.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
             job, stream = make_job(folder), stream_table(spark, str(tmp_path), name)
             if number == 0:
                 crash_after_storing(job, stream)
@@ -72,12 +73,14 @@ def delete(change_id, path, hours=0):
 def test_the_top_products_report_follows_arriving_files(spark, table, tmp_path):
     def review_file(name, *pairs):
         # Each made-up file ends in the same two broken lines.
-        lines = [f"{{'asin': '{asin}', 'reviewerID': '{who}'}}" for asin, who in pairs] + ["{'asin': 'A'}"] * 2
+        lines = [f"{{'asin': '{asin}', 'reviewerID': '{who}'}}" for asin, who in pairs]
+        lines += ["{'asin': 'A'}"] * 2
         return write_files(tmp_path / "inbox", [(name, "\n".join(lines))])
 
     def make_job():
         listed = ["{'asin': 'A', 'price': 2}", "{'asin': 'B'}", "cut of"]
-        metadata = check_metadata(table("source_file string, raw_line string", [("m", line) for line in listed]))
+        lines = table("source_file string, raw_line string", [("m.json", line) for line in listed])
+        metadata = check_metadata(lines)
         return TopProductsStream(spark, str(tmp_path / "job"), metadata)
 
     report = tmp_path / "job/report/report.txt"
@@ -106,8 +109,9 @@ def test_daily_counts_take_old_rows_but_not_late_ones(spark, deliver):
     job = deliver(
         lambda folder: DailyReviewersStream(spark, folder),
         "reviews",
-        [review(1, "u"), review(1, "u"), review(2, None), review(3, "v", delay=week + timedelta(microseconds=1))],
-        [review(1, "u"), review(4, "u", delay=week), review(5, "w", delay=-week), review(6, "u", days_ago=366)],
+        [review(1, "u"), review(1, "u"), review(2, None), review(3, "v", delay=week + timedelta.resolution)],
+        [review(1, "u"), review(4, "u", delay=week), review(5, "w", delay=-week)],
+        [review(6, "u", days_ago=366)],
     )
     assert rows(job.counts()) == [(date(2024, 1, 10), "A", 1, 1), (date(2025, 1, 10), "A", 2, 3)]
     assert rows(job.too_late(), "review_id", "review_text") == [(3, "text")]
@@ -119,7 +123,8 @@ def test_files_of_one_name_are_one_document_across_batches(spark, deliver):
         [("b/x", "two three three"), ("b/empty", "")],
         [("c/x", "one three four"), ("c/z", "the four")],
     ]
-    job = deliver(lambda folder: TermStatisticsStream(spark, folder, stop_table(spark)), "corpus_files", *deliveries)
+    stop_words = stop_table(spark)
+    job = deliver(lambda folder: TermStatisticsStream(spark, folder, stop_words), "corpus_files", *deliveries)
     index = index_of(spark, [(path[2:], text) for delivery in deliveries for path, text in delivery])
     assert_same_rows(job.statistics(), with_idf(index.terms.frame, index.n_files))
 
@@ -129,13 +134,13 @@ def test_the_latest_change_wins_whenever_it_arrives(spark, table, deliver):
     job = deliver(
         lambda folder: CorpusSyncStream(spark, folder, files),
         "corpus_changes",
-        [delete(1, "gone", hours=2), put(5, "wins the tie", "edited"), delete(2, "unknown"), delete(3, "back")],
-        [put(6, "too old", "gone", hours=1), put(4, "loses the tie", "edited"), put(7, None, "back", hours=1)],
+        [delete(1, "gone", hours=2), put(5, "winner", "edited"), delete(2, "unknown"), delete(3, "back")],
+        [put(6, "too old", "gone", hours=1), put(4, "loser", "edited"), put(7, None, "back", hours=1)],
     )
     assert rows(job.files()) == [
         ("a/kept", "kept", "kept", None),
         ("back", "back", "", 7),
-        ("edited", "edited", "wins the tie", 5),
+        ("edited", "edited", "winner", 5),
     ]
 
 

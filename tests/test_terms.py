@@ -32,7 +32,8 @@ def test_commas_and_full_stops_split_unless_between_digits(table):
         "don't a;b/c --": ["don't", "a;b/c", "--"],
         " , ": [],
     }
-    assert dict(table("text string", [[text] for text in cases]).select("text", tokens_of("text")).collect()) == cases
+    texts = table("text string", [[text] for text in cases])
+    assert dict(texts.select("text", tokens_of("text")).collect()) == cases
 
 
 @settings(max_examples=4, deadline=None, database=None)
@@ -59,7 +60,7 @@ def test_a_document_with_a_third_of_all_files_is_split_and_merged(spark, table):
 
 
 @pytest.mark.parametrize("inline_limit", [100, 2])
-def test_the_audit_explains_each_token_with_a_short_or_a_long_stop_list(spark, table, monkeypatch, inline_limit):
+def test_a_short_and_a_long_stop_list_treat_tokens_alike(spark, table, monkeypatch, inline_limit):
     monkeypatch.setattr(terms, "MAX_INLINE_STOP_WORDS", inline_limit)
     texts = [("d", "The don't (the) (don't) -- E-mail E-mail")]
     assert rows(audit_tokens(table(DOCUMENTS, texts), StopList(stop_table(spark)))) == [
@@ -70,7 +71,8 @@ def test_the_audit_explains_each_token_with_a_short_or_a_long_stop_list(spark, t
         ("The", "stop_before", None, 1),
         ("don't", "stop_before", None, 1),
     ]
-    assert rows(analyze(table(DOCUMENTS, texts), stop_table(spark))[0]) == expected_postings(texts, STOP_WORDS)
+    postings, _ = analyze(table(DOCUMENTS, texts), stop_table(spark))
+    assert rows(postings) == expected_postings(texts, STOP_WORDS)
 
 
 def test_an_empty_stop_list_keeps_every_word(spark, table):
