@@ -180,5 +180,5 @@ def _arrays(runs: Sequence[Run], element: Callable[[Run, int], str]) -> list[Col
 
 
 def _row_per_run(rows: DataFrame, runs: Sequence[Run], key: str, value: str) -> DataFrame:
-    stacked = ", ".join(f"'{run.metric}', {run.k}, {run.name}" for run in runs)
-    return rows.selectExpr(key, f"stack({len(runs)}, {stacked}) AS (metric, k, {value})")
+    named = (f"struct('{run.metric}' AS metric, {run.k} AS k, {run.name} AS {value})" for run in runs)
+    return rows.selectExpr(key, f"inline(array({', '.join(named)}))")

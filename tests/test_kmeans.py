@@ -138,7 +138,7 @@ def test_a_stopped_run_resumes_after_its_last_whole_pass(spark, tmp_path, monkey
         variants.resumable_kmeans(points, [Run(COSINE, 2)], folder)
 
 
-def test_silhouettes_match_all_pairs(vectors):
+def test_silhouettes_match_all_pairs(vectors, either_engine):
     expected = [silhouette_of(VECTORS, run) for run in RUNS]
     found = rows(reports.silhouettes(kmeans(vectors, RUNS)))
     assert [silhouette for _, _, silhouette, _ in found] == pytest.approx(expected)
