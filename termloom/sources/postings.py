@@ -18,6 +18,7 @@ class PostingFiles:
 
     path: str
     n_shards: int = 16
+    id_type: str = "string"
 
     def write(self, blocks: DataFrame) -> DataFrame:
         """Store the blocks at a path that must not exist yet, and return them as stored."""
@@ -25,14 +26,18 @@ class PostingFiles:
         # Rebalancing splits a large shard over many tasks, and so over many files.
         laid_out = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "term", "block")
         laid_out.write.partitionBy("shard").parquet(self.path)
-        return blocks.sparkSession.read.schema(sharded.schema).parquet(self.path).drop("shard")
+        return self._read(blocks.sparkSession).drop("shard")
 
     def lookup(self, terms: Sized) -> DataFrame:
         """The blocks of each ``term`` in a table, together with that table's other columns."""
         spark = terms.frame.sparkSession
         (shards,) = terms.frame.agg(F.collect_set(self._shard())).first()
-        blocks = spark.read.parquet(self.path).where(F.col("shard").isin(shards)).drop("shard")
+        blocks = self._read(spark).where(F.col("shard").isin(shards)).drop("shard")
         return join_lookup(blocks, terms, "term")
 
+    def _read(self, spark: SparkSession) -> DataFrame:
+        lists = f"doc_ids array<{self.id_type}>, weights array<double>"
+        return spark.read.schema(f"term string, block int, df bigint, {lists}, shard int").parquet(self.path)
+
     def _shard(self) -> Column:
         return F.pmod(F.hash("term"), F.lit(self.n_shards))
