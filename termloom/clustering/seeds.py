@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.clustering.runs import Run, Seeds
-from termloom.operators.vectors import Vectors
+from termloom.operators.vectors import Vectors, fingerprint
 from termloom.plans.frames import literal_frame, type_of
 from termloom.plans.ordering import number_rows
 from termloom.plans.storage import Sized
@@ -25,15 +25,14 @@ def choose_seeds(documents: Sized, runs: Sequence[Run]) -> Seeds:
     return {run: [found[rank] for rank in chosen] for run, chosen in ranks.items()}
 
 
-def scattered_seeds(documents: DataFrame, k: int) -> list:
+def scattered_seeds(entries: DataFrame, k: int) -> list:
     """Up to ``k`` documents from all over the corpus, the same ones every time.
 
-    Those of equal ``n_terms`` and ``norm`` count once, so a flood of copies takes only one seed.
+    Equal vectors count once, so a flood of copies takes only one seed.
     """
-    distinct = documents.groupBy("n_terms", F.expr("float(norm)")).agg(
-        F.min("doc_id").alias("doc_id")
-    )
-    return [row.doc_id for row in distinct.orderBy(F.xxhash64("doc_id"), "doc_id").take(k)]
+    copies = entries.groupBy("doc_id").agg(fingerprint())
+    originals = copies.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    return [row.doc_id for row in originals.orderBy(F.xxhash64("doc_id"), "doc_id").take(k)]
 
 
 def seed_centroids(vectors: Vectors, seeds: Seeds) -> DataFrame:

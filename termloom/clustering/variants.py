@@ -91,7 +91,7 @@ def fine_clusters(vectors: Vectors, k: int = 50, n_passes: int = 6) -> DataFrame
     engine, ids = concurrently(
         spark,
         lambda: prepare_engine(vectors, [Run(COSINE, k)]),
-        lambda: scattered_seeds(vectors.documents.frame, k),
+        lambda: scattered_seeds(vectors.raw, k),
     )
     if not ids:
         return vectors.documents.frame.selectExpr("doc_id", "0 AS cluster", "0D AS squared_distance")

@@ -72,7 +72,7 @@ class TopicModel:
 def _draft_topics(vectors: Vectors, packed: PackedVectors, n_drafts: int) -> np.ndarray:
     """The summed vectors of more k-means clusters than there are topics, so small topics get one."""
     drafts = np.zeros((n_drafts, packed.n_columns))
-    ids = scattered_seeds(packed.rows.join(vectors.documents.broadcast_if_small(), "doc_id"), n_drafts)
+    ids = scattered_seeds(vectors.join_terms(packed.vocabulary), n_drafts)
     if len(ids) > 1:
         run = Run(COSINE, len(ids))
         centroids = BroadcastEngine(packed).seed({run: ids})

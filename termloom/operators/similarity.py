@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termloom.functions.common import at_least, total
 from termloom.functions.distances import cosine_distance, denoised, euclidean_distance
 from termloom.functions.weights import normalized
-from termloom.operators.vectors import Vectors
+from termloom.operators.vectors import Vectors, fingerprint
 from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.parallel import full_width
 from termloom.plans.storage import Sized, materialize, measure
@@ -100,16 +100,15 @@ def similar_pairs(vectors: Vectors, threshold: float = 0.8) -> DataFrame:
 
 
 def _group_copies(vectors: Vectors) -> tuple[DataFrame, DataFrame]:
-    """Each non-zero document with a 128-bit ``fingerprint``, and one original per fingerprint.
+    """Each non-zero document with its ``fingerprint``, and one original per fingerprint.
 
     ``peak`` and ``mass`` are the largest and the sum of an original's absolute weights.
     """
-    fingerprint = "struct(bit_xor(xxhash64(term, weight)), bit_xor(xxhash64(weight, term)))"
     members = materialize(
         vectors.raw.where("weight != 0")
         .groupBy("doc_id")
         .agg(
-            F.expr(f"{fingerprint} AS fingerprint"),
+            fingerprint(),
             F.expr("max(abs(weight)) / sqrt(sum(weight * weight)) AS peak"),
             F.expr("sum(abs(weight)) / sqrt(sum(weight * weight)) AS mass"),
             F.count("*").alias("n_terms"),

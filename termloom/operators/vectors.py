@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.common import comparable
@@ -135,6 +135,11 @@ def document_norms(entries: DataFrame) -> DataFrame:
     )
 
 
+def fingerprint() -> Column:
+    """An aggregate over a document's entries: 128 bits that only equal vectors share."""
+    return F.expr("struct(bit_xor(xxhash64(term, weight)), bit_xor(xxhash64(weight, term))) AS fingerprint")
+
+
 def keywords(vectors: Vectors, n: int = 10) -> DataFrame:
     """Each document's ``n`` weightiest terms: ``doc_id``, ``rank``, ``term``, ``weight``."""
     top = top_rows(vectors.entries, [comparable("weight").desc(), "term"], n, by=["doc_id"])
