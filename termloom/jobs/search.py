@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.functions.weights import check_scheme
 from termloom.jobs.ingest import index_folder
-from termloom.operators.search import for_each_scheme, top_documents, with_report_line
 from termloom.plans.storage import materialize
+from termloom.search.quality import for_each_scheme
+from termloom.search.single import top_documents, with_report_line
 from termloom.sources.filesystem import require_absent
 from termloom.sources.lines import read_query
 from termloom.sources.reports import write_report

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.common import comparable
-from termloom.operators.search import cosine_scores, is_match
 from termloom.operators.vectors import Vectors
 from termloom.plans.joins import join_lookup
 from termloom.plans.storage import materialize
+from termloom.search.scoring import cosine_scores, is_match
 
 
 def classify_topics(vectors: Vectors, examples: DataFrame) -> DataFrame:

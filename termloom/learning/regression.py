@@ -9,13 +9,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.search import KeywordSearch
 from termloom.operators.terms import StopList, count_terms_per_text
 from termloom.plans.frames import literal_frame
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import number_rows
 from termloom.plans.parallel import concurrently
 from termloom.plans.storage import materialize, measure
+from termloom.search.batch import KeywordSearch
 
 _MIN_STARS, _MAX_STARS = 1, 5
 _MIN_STANDARD_ERRORS = 3

@@ -34,22 +34,20 @@ class ReviewerCountStore:
     def merge(self, reviews: DataFrame, before: date | None = None) -> None:
         """Merge the quarters of ``received_at`` that are not merged yet, oldest first.
 
-        A merged quarter is closed. While one is still filling, pass its first day as ``before``.
+        A merged quarter is closed. While one is still filling, pass any of its days as ``before``.
         """
-        dated = attributed(reviews).selectExpr(
-            "asin", "reviewer_id", "trunc(to_date(received_at), 'quarter') AS batch_start"
-        )
         if self._log.finished:
-            dated = dated.where(F.col("batch_start") > date.fromisoformat(self._log.notes()["start"]))
+            last_start = F.lit(date.fromisoformat(self._log.notes()["start"]))
+            reviews = reviews.where(F.col("received_at") >= F.add_months(last_start, 3))
         if before is not None:
-            dated = dated.where(F.col("batch_start") < before)
+            reviews = reviews.where(F.col("received_at") < F.trunc(F.lit(before), "quarter"))
+        pair = ["asin", "reviewer_id"]
+        firsts = attributed(reviews).groupBy(*pair).agg(
+            F.expr("trunc(to_date(min(received_at)), 'quarter') AS batch_start")
+        )
         pending = measure(
-            dated.groupBy("asin", "reviewer_id").agg(F.min("batch_start").alias("batch_start")).join(
-                self._log.read("pairs", like=dated).select("asin", "reviewer_id"),
-                ["asin", "reviewer_id"],
-                "left_anti",
-            ),
-            quarters=F.collect_set(F.col("batch_start").cast("string")),
+            firsts.join(self._log.read("pairs", like=firsts), pair, "left_anti"),
+            quarters=F.expr("collect_set(string(batch_start))"),
         )
         for start in sorted(pending.totals["quarters"]):
             self._merge_quarter(start, pending.frame.where(F.col("batch_start") == start))

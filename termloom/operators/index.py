@@ -1,6 +1,6 @@
 """The index of a corpus: postings and term statistics, from which all weights follow."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,12 +105,13 @@ def build_index(documents: DataFrame, stop_words: DataFrame) -> Index:
 
 def index_products(reviews: DataFrame, stop_words: DataFrame) -> Index:
     """Index each product as the text of all its reviews. N is the number of reviewed products."""
-    index, n_products = concurrently(
+    ids = reviews.selectExpr("asin AS doc_id").dropna()
+    (postings, _), n_products = concurrently(
         reviews.sparkSession,
-        lambda: build_index(materialize(review_documents(reviews)), stop_words),
-        reviews.select("asin").dropna().distinct().count,
+        lambda: analyze(review_documents(reviews), stop_words, ids),
+        ids.distinct().count,
     )
-    return replace(index, n_files=n_products)
+    return Index.from_postings(postings, n_products)
 
 
 def count_documents(postings: DataFrame) -> DataFrame:

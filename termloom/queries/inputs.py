@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.index import Index, build_index, index_products
-from termloom.operators.search import KeywordSearch
 from termloom.operators.terms import StopList
 from termloom.operators.vectors import Vectors
+from termloom.search.batch import KeywordSearch
 from termloom.sources.corpus import as_documents
 from termloom.sources.tables import read_table
 

@@ -26,9 +26,10 @@ _TWO_PASSES = f"RECURSIVE {CORPUS_VECTORS}, {sql.kmeans('8', max_passes=2)}"
 
 # -> seed_distances
 _SEED_DISTANCES = f"""{_TWO_PASSES},
+seed_vectors AS MATERIALIZED (FROM seeds JOIN vectors USING (doc_id)),
 seed_dots AS (
     SELECT metric, cluster, v.doc_id, sum(s.weight * v.weight) AS dot
-    FROM seeds JOIN vectors s USING (doc_id) JOIN vectors v USING (term) GROUP BY 1, 2, 3
+    FROM seed_vectors s JOIN vectors v USING (term) GROUP BY 1, 2, 3
 ),
 seed_pairs AS (
     SELECT metric, k, cluster, b.doc_id, a.doc_id AS seed_doc, a.square AS square_a, b.square AS square_b

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.functions.weights import SCHEMES
-from termloom.operators import search
 from termloom.operators.incremental import IndexStore
 from termloom.operators.index import Index, build_index
-from termloom.operators.search import KeywordSearch
 from termloom.operators.vectors import posting_blocks
 from termloom.plans.frames import literal_frame
 from termloom.plans.parallel import concurrently
@@ -14,6 +12,9 @@ from termloom.plans.storage import materialize, scratch_path
 from termloom.queries import sql
 from termloom.queries.inputs import corpus_index, product_index, saved_search, tables
 from termloom.queries.sql import KEYWORDS, SAVED_QUERIES, SAVED_SEARCH, SCORES, SINGLE_SEARCH
+from termloom.search import quality, single, variants
+from termloom.search.batch import KeywordSearch, product_hits, search_postings
+from termloom.search.keywords import describe_queries, single_query, weigh_queries
 from termloom.sources.postings import PostingFiles
 from termloom.sources.tables import read_table
 
@@ -28,13 +29,13 @@ def _index_and_query(spark: SparkSession, sf_dir: str) -> tuple[Index, DataFrame
 
 def _hits_by_scheme(spark: SparkSession, sf_dir: str) -> DataFrame:
     index, queries = corpus_index(spark, sf_dir), read_table(spark, sf_dir, "saved_queries")
-    return search.for_each_scheme(spark, SCHEMES, lambda scheme: KeywordSearch(index, queries, scheme).hits())
+    return quality.for_each_scheme(spark, SCHEMES, lambda name: KeywordSearch(index, queries, name).hits())
 
 
 def query_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct keywords of the query file, and whether the corpus knows each."""
     index, lines = _index_and_query(spark, sf_dir)
-    described = search.describe_queries(index, search.single_query(lines))
+    described = describe_queries(index, single_query(lines))
     return described.selectExpr("token", "df > 0 AS in_corpus")
 
 
@@ -45,8 +46,7 @@ SELECT term AS token, term IN (SELECT term FROM terms) AS in_corpus FROM keyword
 def match_query_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The terms of the vocabulary that the query file asks for."""
     index, lines = _index_and_query(spark, sf_dir)
-    keywords = search.query_keywords(search.single_query(lines))
-    return search.match_keywords(index, keywords).select("term", "df")
+    return weigh_queries(index, single_query(lines)).select("term", "df")
 
 
 MATCH_QUERY_TERMS_SQL = f"WITH {SINGLE_SEARCH} SELECT term, df FROM matched"
@@ -55,7 +55,7 @@ MATCH_QUERY_TERMS_SQL = f"WITH {SINGLE_SEARCH} SELECT term, df FROM matched"
 def query_vector(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The query file as a vector of length 1 over its matching terms."""
     index, lines = _index_and_query(spark, sf_dir)
-    return search.weigh_queries(index, search.single_query(lines)).select("term", "query_weight")
+    return weigh_queries(index, single_query(lines)).select("term", "query_weight")
 
 
 QUERY_VECTOR_SQL = f"WITH {SINGLE_SEARCH} SELECT term, query_weight FROM matched"
@@ -63,7 +63,7 @@ QUERY_VECTOR_SQL = f"WITH {SINGLE_SEARCH} SELECT term, query_weight FROM matched
 
 def join_query_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every posting's weight times the query's weight for its term."""
-    joined = search.join_query(*_index_and_query(spark, sf_dir))
+    joined = single.join_query(*_index_and_query(spark, sf_dir))
     return joined.selectExpr("*", "weight * query_weight AS product")
 
 
@@ -75,7 +75,7 @@ FROM weights LEFT JOIN matched USING (term)"""
 
 def relevance_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cosine between the query file and every document."""
-    return search.score_documents(*_index_and_query(spark, sf_dir))
+    return single.score_documents(*_index_and_query(spark, sf_dir))
 
 
 RELEVANCE_SCORES_SQL = f"WITH {SINGLE_SEARCH} SELECT doc_id, score FROM scores"
@@ -83,7 +83,7 @@ RELEVANCE_SCORES_SQL = f"WITH {SINGLE_SEARCH} SELECT doc_id, score FROM scores"
 
 def format_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report line of every scored document."""
-    return search.with_report_line(relevance_scores(spark, sf_dir)).select("doc_id", "report_line")
+    return single.with_report_line(relevance_scores(spark, sf_dir)).select("doc_id", "report_line")
 
 
 SCORE_LINE = "printf('<%s> <%.9f>', doc_id, score) AS report_line"
@@ -92,7 +92,7 @@ FORMAT_SCORES_SQL = f"WITH {SINGLE_SEARCH} SELECT doc_id, {SCORE_LINE} FROM scor
 
 def top_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents most relevant to the query file."""
-    return search.top_documents(*_index_and_query(spark, sf_dir))
+    return single.top_documents(*_index_and_query(spark, sf_dir))
 
 
 TOP_DOCUMENTS_SQL = f"WITH {SINGLE_SEARCH} SELECT rank, doc_id, score FROM hits"
@@ -100,7 +100,7 @@ TOP_DOCUMENTS_SQL = f"WITH {SINGLE_SEARCH} SELECT rank, doc_id, score FROM hits"
 
 def relevance_ranking_full(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document, ranked by its relevance to the query file."""
-    return search.top_documents(*_index_and_query(spark, sf_dir), n=None)
+    return single.top_documents(*_index_and_query(spark, sf_dir), n=None)
 
 
 RELEVANCE_RANKING_FULL_SQL = f"WITH {SINGLE_SEARCH} SELECT rank, doc_id, score FROM scores"
@@ -109,14 +109,15 @@ RELEVANCE_RANKING_FULL_SQL = f"WITH {SINGLE_SEARCH} SELECT rank, doc_id, score F
 def more_like_this(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each hit of the query file, the ten documents most like it."""
     index, lines = _index_and_query(spark, sf_dir)
-    prepared = KeywordSearch(index, search.single_query(lines))
-    return search.similar_to(prepared.vectors, prepared.hits())
+    prepared = KeywordSearch(index, single_query(lines))
+    return variants.similar_to(prepared.vectors, prepared.hits())
 
 
 MORE_LIKE_THIS_SQL = f"""WITH {SINGLE_SEARCH},
+sources AS MATERIALIZED (FROM vectors SEMI JOIN hits USING (doc_id)),
 cosines AS (
     SELECT a.doc_id, b.doc_id AS similar_doc, sum(a.weight * b.weight) AS dot
-    FROM vectors a JOIN vectors b USING (term) WHERE a.doc_id IN (SELECT doc_id FROM hits) GROUP BY 1, 2
+    FROM sources a JOIN vectors b USING (term) GROUP BY 1, 2
 ),
 others AS (
     SELECT doc_id, similar_doc, coalesce(dot, 0) AS cosine
@@ -131,7 +132,7 @@ FROM others QUALIFY rank <= 10"""
 
 def query_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each saved query as a vector, showing which of its keywords match nothing."""
-    return search.describe_queries(corpus_index(spark, sf_dir), read_table(spark, sf_dir, "saved_queries"))
+    return describe_queries(corpus_index(spark, sf_dir), read_table(spark, sf_dir, "saved_queries"))
 
 
 QUERY_VECTORS_SQL = f"""WITH {SAVED_SEARCH}
@@ -162,14 +163,14 @@ keywords AS (
 
 def approx_batch_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved queries' hits from only their strongest postings, which may miss a few."""
-    return saved_search(spark, sf_dir).approximate_hits()
+    return variants.approximate_hits(saved_search(spark, sf_dir))
 
 
 def inverted_index_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved queries' best matches, answered from the stored inverted index alone."""
     files = PostingFiles(scratch_path(spark, "inverted-index"))
     files.write(posting_blocks(corpus_index(spark, sf_dir).vectors()))
-    return search.search_postings(files, read_table(spark, sf_dir, "saved_queries"))
+    return search_postings(files, read_table(spark, sf_dir, "saved_queries"))
 
 
 INVERTED_INDEX_SEARCH_SQL = f"WITH {SAVED_SEARCH} FROM hits WHERE round(score, 9) > 0"
@@ -188,7 +189,7 @@ JOIN vectors USING (doc_id, term) JOIN postings USING (doc_id, term)"""
 
 def feedback_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved queries' hits after widening each query with its own best matches."""
-    return saved_search(spark, sf_dir).feedback_hits()
+    return variants.feedback_hits(saved_search(spark, sf_dir))
 
 
 FEEDBACK_SEARCH_SQL = f"""WITH {SAVED_SEARCH},
@@ -230,7 +231,7 @@ def search_after_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
         return answer(store)
 
     before, after = concurrently(spark, lambda: answer(as_created), refresh_and_answer)
-    return search.with_previous_rank(after, before)
+    return quality.with_previous_rank(after, before)
 
 
 SEARCH_AFTER_REFRESH_SQL = f"""
@@ -242,7 +243,7 @@ SELECT now.*, was.rank AS previous_rank FROM now LEFT JOIN was USING (query_id,
 def search_quality_by_scheme(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each weighting scheme ranks, measured against the grades that people gave."""
     labels = read_table(spark, sf_dir, "relevance_labels")
-    return search.grade_hits(_hits_by_scheme(spark, sf_dir), labels, by=["scheme"])
+    return quality.grade_hits(_hits_by_scheme(spark, sf_dir), labels, by=["scheme"])
 
 
 SEARCH_QUALITY_BY_SCHEME_SQL = f"""WITH {sql.CORPUS_WEIGHTS}, {SAVED_QUERIES}, {sql.hits_by_scheme(*SCHEMES)},
@@ -261,7 +262,8 @@ GROUP BY scheme, query_id, ideal"""
 def search_scheme_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each saved query's matches under the two other weightings agree with those by TF-IDF."""
     hits = materialize(_hits_by_scheme(spark, sf_dir))
-    return search.compare_hits(hits.where("scheme != 'tfidf'"), hits.where("scheme = 'tfidf'"), by=["scheme"])
+    others, tfidf = hits.where("scheme != 'tfidf'"), hits.where("scheme = 'tfidf'")
+    return quality.compare_hits(others, tfidf, by=["scheme"])
 
 
 SEARCH_SCHEME_OVERLAP_SQL = f"""WITH {sql.CORPUS_WEIGHTS}, {SAVED_QUERIES}, {sql.hits_by_scheme(*SCHEMES)},
@@ -275,7 +277,7 @@ WHERE a.scheme != 'tfidf' GROUP BY ALL"""
 def product_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products whose reviews best match each saved query, with reviewer counts and prices."""
     queries, reviews, products = tables(spark, sf_dir, "saved_queries", "reviews", "products")
-    return search.product_hits(KeywordSearch(product_index(spark, sf_dir), queries), reviews, products)
+    return product_hits(KeywordSearch(product_index(spark, sf_dir), queries), reviews, products)
 
 
 PRODUCT_SEARCH_SQL = f"""
@@ -292,8 +294,8 @@ def document_table_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     stop_words = literal_frame(spark, [[word] for word in ENGLISH_STOP_WORDS.split()], "word string")
     query = literal_frame(spark, [[DOCUMENT_TABLE_QUERY]], "query_line string")
     index = build_index(read_table(spark, sf_dir, "documents"), stop_words)
-    return search.for_each_scheme(
-        spark, SCHEMES, lambda scheme: search.top_documents(index, query, scheme=scheme)
+    return quality.for_each_scheme(
+        spark, SCHEMES, lambda scheme: single.top_documents(index, query, scheme=scheme)
     )
 
 

@@ -15,11 +15,12 @@ from termloom.clustering.steps import CentroidsByTerm, assignment_rows, tally
 from termloom.functions.common import at_least
 from termloom.functions.distances import reported_distance
 from termloom.operators.index import FrozenStatistics, Index
-from termloom.operators.search import cosine_scores, weigh_queries
 from termloom.operators.terms import StopList
 from termloom.operators.vectors import Vectors
 from termloom.plans.parallel import concurrently
 from termloom.plans.storage import materialize, measure
+from termloom.search.keywords import weigh_queries
+from termloom.search.scoring import cosine_scores
 from termloom.sources.batches import BatchWriter
 from termloom.streaming.job import StreamingJob
 

@@ -97,11 +97,10 @@ class DailyReviewersStream(StreamingJob):
         )
 
     def apply(self, rows: DataFrame, batch: BatchWriter) -> None:
-        day = "IF(late IS NULL, string(review_day), NULL)"
-        arrived = measure(rows, first_day=F.expr(f"min({day})"), last_day=F.expr(f"max({day})"))
+        arrived = measure(rows, days=F.expr("collect_set(IF(late IS NULL, string(review_day), NULL))"))
         on_time = arrived.frame.where("late IS NULL").drop("late")
-        days = (F.lit(arrived.totals[end]).cast("date") for end in ("first_day", "last_day"))
-        counted = self.log.read("reviews", like=on_time).where(F.col("review_day").between(*days))
+        days = ", ".join(f"DATE '{day}'" for day in arrived.totals["days"]) or "NULL"
+        counted = self.log.read("reviews", like=on_time).where(f"review_day IN ({days})")
         new, _ = concurrently(
             self.spark,
             lambda: batch.append("reviews", on_time.distinct().join(counted, on_time.columns, "left_anti")),

@@ -14,12 +14,13 @@ from termloom.learning.latent import LatentSpace
 from termloom.learning.mixtures import TopicModel
 from termloom.learning.regression import predict_stars, rank_candidates
 from termloom.operators.packed import PackedVectors
-from termloom.operators.search import KeywordSearch
 from termloom.queries import models
+from termloom.search.batch import KeywordSearch
 from termloom.settings import MODEL_LIMIT
 from tests.support import SEVEN_FILES, configured, index_of, rows, stop_table, topical_texts
 
 CUTOFF = pd.Timestamp(models.TRAINING_CUTOFF)
+KEYWORDS = "query_id bigint, term string, weight double"
 TOPICAL = topical_texts(90)
 
 
@@ -145,7 +146,7 @@ def test_recommendations_beat_the_popularity_ranking(spark, folder):
 
 
 def test_latent_search_finds_documents_on_the_subject_that_lack_the_keyword(topical, table):
-    keywords = table("query_id bigint, term string", [(1, "t1w9"), (2, "unheard")])
+    keywords = table(KEYWORDS, [(1, "t1w9", 1), (2, "unheard", 1)])
     hits = LatentSpace.fit(topical, n_dimensions=6, n_passes=8).search(keywords).collect()
     found = [dict(TOPICAL)[hit.doc_id].split() for hit in hits]
     assert sorted((hit.query_id, hit.rank) for hit in hits) == [(1, rank) for rank in range(1, 11)]
@@ -154,7 +155,7 @@ def test_latent_search_finds_documents_on_the_subject_that_lack_the_keyword(topi
 
 
 def test_a_latent_space_of_full_rank_keeps_the_order_of_keyword_search(seven, table):
-    hits = LatentSpace.fit(seven.vectors()).search(table("query_id bigint, term string", [(1, "data")]))
+    hits = LatentSpace.fit(seven.vectors()).search(table(KEYWORDS, [(1, "data", 1)]))
     assert [doc_id for _, doc_id in rows(hits, "rank", "doc_id")] == ["f2.txt", "f1.txt", "f4.txt", "f6.txt"]
 
 

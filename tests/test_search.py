@@ -2,12 +2,14 @@ import math
 
 import pytest
 
-from termloom.operators import search
-from termloom.operators.search import KeywordSearch
+from termloom.functions.distances import COSINE
 from termloom.queries.search import BATCH_SEARCH_SQL, approx_batch_search
 from termloom.queries.sql import SAVED_SEARCH
+from termloom.search import quality, single, variants
+from termloom.search.batch import KeywordSearch
+from tests import brute_force
 from tests.compare import run_sql
-from tests.support import SEVEN_FILES, index_of, rows
+from tests.support import SEVEN_FILES, STOP_WORDS, index_of, rows, topical_texts
 
 QUERIES = "query_id bigint, query_text string"
 
@@ -35,7 +37,7 @@ def scores(frame) -> list[float]:
     ],
 )
 def test_scores_under_each_scheme(index, query, scheme, expected):
-    found = search.score_documents(index, query("spark, data Guitar", "", "missing spark"), scheme)
+    found = single.score_documents(index, query("spark, data Guitar", "", "missing spark"), scheme)
     assert scores(found) == pytest.approx(expected, abs=1e-6)
 
 
@@ -45,13 +47,13 @@ def test_an_unknown_scheme_is_refused(index):
 
 
 def test_capitals_match_only_when_the_query_is_normalised(index, query):
-    assert scores(search.score_documents(index, query("(Guitar)"))) == [0] * 6
-    assert sum(map(bool, scores(search.score_documents(index, query("(Guitar)"), normalize=True)))) == 3
+    assert scores(single.score_documents(index, query("(Guitar)"))) == [0] * 6
+    assert sum(map(bool, scores(single.score_documents(index, query("(Guitar)"), normalize=True)))) == 3
 
 
 def test_a_document_of_weightless_terms_scores_zero(spark, query):
     alone = index_of(spark, SEVEN_FILES[:1])
-    assert rows(search.top_documents(alone, query("spark"))) == [(1, "f1.txt", 0.0)]
+    assert rows(single.top_documents(alone, query("spark"))) == [(1, "f1.txt", 0.0)]
     assert rows(alone.vectors().entries) == [("f1.txt", "data", 0.0), ("f1.txt", "spark", 0.0)]
 
 
@@ -72,7 +74,8 @@ def test_contributions_add_up_to_the_score(index, table):
 
 
 def test_feedback_reaches_documents_without_the_keyword(index, table, any_size):
-    hits = KeywordSearch(index, table(QUERIES, [(1, "caf"), (2, "missing")])).feedback_hits(n=3).collect()
+    prepared = KeywordSearch(index, table(QUERIES, [(1, "caf"), (2, "missing")]))
+    hits = variants.feedback_hits(prepared, n=3).collect()
     assert sorted((hit.query_id, hit.doc_id) for hit in hits if hit.score > 0) == [
         (1, "f4.txt"),
         (1, "f5.txt"),
@@ -81,23 +84,41 @@ def test_feedback_reaches_documents_without_the_keyword(index, table, any_size):
     assert len(hits) == 3
 
 
+def test_setting_common_terms_aside_loses_no_feedback_hit(spark, table):
+    texts, keywords = topical_texts(120), ["t0w1", "t1w3", "common4", "solitary", "long7"]
+    vectors = brute_force.unit_vectors(texts, STOP_WORDS)
+
+    def best(query):
+        cosines = {doc_id: 1 - brute_force.cost(COSINE, query, vector) for doc_id, vector in vectors.items()}
+        return sorted(cosines.items(), key=lambda hit: (-round(hit[1], 9), hit[0]))[:5]
+
+    expected = []
+    for query_id, keyword in enumerate(keywords):
+        widened = brute_force.mean([vectors[doc_id] for doc_id, score in best({keyword: 1}) if score > 0])
+        widened[keyword] += 1
+        for rank, (doc_id, score) in enumerate(best(widened), 1):
+            expected.append((query_id, rank, doc_id, pytest.approx(score)))
+    prepared = KeywordSearch(index_of(spark, texts), table(QUERIES, enumerate(keywords)))
+    assert rows(variants.feedback_hits(prepared, n=5)) == expected
+
+
 def test_a_source_lists_its_copy_but_not_itself(spark, table):
     vectors = index_of(spark, [*SEVEN_FILES, ("f0.txt", SEVEN_FILES[4][1])]).vectors()
-    similar = search.similar_to(vectors, table("doc_id string", [["f5.txt"]]), n=1)
+    similar = variants.similar_to(vectors, table("doc_id string", [["f5.txt"]]), n=1)
     assert rows(similar) == [("f5.txt", 1, "f0.txt", pytest.approx(1))]
 
 
 def test_ndcg_counts_graded_documents_that_were_not_found(table):
     hits = table("query_id bigint, rank int, doc_id string", [(1, 1, "a"), (1, 2, "b"), (2, 1, "a")])
     grades = [(1, "a", -1), (1, "b", 1), (1, "b", 2), (1, "b", None), (1, "gone", 3), (2, "a", 0)]
-    judged = search.grade_hits(hits, table("query_id bigint, doc_id string, grade int", grades))
+    judged = quality.grade_hits(hits, table("query_id bigint, doc_id string, grade int", grades))
     assert rows(judged) == [(1, 1, pytest.approx(2 / math.log2(3) / (3 + 2 / math.log2(3))))]
 
 
 def test_approximate_search_is_exact_for_two_keywords(index, table, any_size):
     prepared = KeywordSearch(index, table(QUERIES, [(1, "guitar data"), (2, "data"), (3, None)]))
     exact = prepared.hits(n=2).where("score > 0")
-    assert rows(prepared.approximate_hits(n=2).drop("score")) == rows(exact.drop("score"))
+    assert rows(variants.approximate_hits(prepared, n=2).drop("score")) == rows(exact.drop("score"))
 
 
 def test_approximate_search_finds_nine_hits_in_ten_with_their_true_scores(spark, data_dir):
