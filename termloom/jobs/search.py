@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.functions.weights import check_scheme
 from termloom.jobs.ingest import index_folder
 from termloom.plans.storage import materialize
-from termloom.search.quality import for_each_scheme
-from termloom.search.single import top_documents, with_report_line
+from termloom.search.single import top_documents_by_scheme, with_report_line
 from termloom.sources.filesystem import require_absent
 from termloom.sources.lines import read_query
 from termloom.sources.reports import write_report
@@ -37,10 +36,7 @@ def search_folder(
     require_absent(spark, output)
     query = read_query(spark, query_file)
     index = index_folder(spark, folder, stop_list)
-
-    def answer(name: str) -> DataFrame:
-        report = materialize(with_report_line(top_documents(index, query, n, name, normalize)))
-        write_report(report, outputs[name])
-        return report
-
-    return for_each_scheme(spark, list(outputs), answer)
+    report = materialize(with_report_line(top_documents_by_scheme(index, query, list(outputs), n, normalize)))
+    for name, target in outputs.items():
+        write_report(report.where(report.scheme == name), target)
+    return report

@@ -45,10 +45,14 @@ class Index:
         """The number of distinct pairs of document and term."""
         return self.terms.totals["n_postings"] or 0
 
+    @property
+    def term_load(self) -> DataFrame:
+        """Postings per term, for joins on ``term``."""
+        return self.terms.frame.selectExpr("term", "df AS load")
+
     def join_terms(self, lookup: Sized | DataFrame) -> DataFrame:
         """The postings joined to a table keyed by ``term``."""
-        load = self.terms.frame.selectExpr("term", "df AS load")
-        return join_lookup(self.postings, lookup, "term", load=load)
+        return join_lookup(self.postings, lookup, "term", load=self.term_load)
 
     @cached_property
     def frequencies(self) -> DataFrame:

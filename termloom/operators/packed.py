@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from termloom.operators.vectors import Vectors
 from termloom.plans.frames import type_of
+from termloom.plans.parallel import task_count
 from termloom.plans.storage import Sized, materialize, measure
 from termloom.settings import model_limit
 
 _CELL_BYTES = 8
 _ENTRIES_PER_STACK = 4096
+_MIN_TERMS_PER_TASK = 10_000
 _SLICE_CELLS = 1 << 16
 _SLICES = "slice int, present binary, values binary"
 
@@ -88,7 +90,7 @@ class PackedVectors:
 
     @classmethod
     def pack(cls, vectors: Vectors, terms: Sized) -> "PackedVectors":
-        """Pack the entries of ``terms``, whose number the caller has checked."""
+        """Pack the entries of ``terms``, which the caller has checked to be few enough for one task."""
         ordered = terms.frame.select("term").coalesce(1).sortWithinPartitions("term")
         numbered = ordered.selectExpr("term", "int(monotonically_increasing_id()) AS column")
         vocabulary = replace(terms, frame=numbered) if terms.is_small else measure(numbered)
@@ -147,7 +149,12 @@ class PackedVectors:
         """The non-zero cells of a matrix with a row for each term: ``slot``, ``term``, ``weight``."""
         schema = f"slot int, term {type_of(self.vocabulary.frame, 'term')}, weight double"
         shared = self.spark.sparkContext.broadcast(dense)
-        return self.vocabulary.frame.mapInArrow(partial(_label_cells, shared), schema)
+        return self._spread_vocabulary.mapInArrow(partial(_label_cells, shared), schema)
+
+    @cached_property
+    def _spread_vocabulary(self) -> DataFrame:
+        n_tasks = task_count(self.spark, self.n_columns, _MIN_TERMS_PER_TASK)
+        return materialize(self.vocabulary.frame.repartition(n_tasks))
 
     @cached_property
     def _unlabelled(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.functions.weights import SCHEMES
+from termloom.functions.weights import SCHEMES, term_weight
 from termloom.operators.incremental import IndexStore
 from termloom.operators.index import Index, build_index
 from termloom.operators.vectors import posting_blocks
@@ -28,8 +28,7 @@ def _index_and_query(spark: SparkSession, sf_dir: str) -> tuple[Index, DataFrame
 
 
 def _hits_by_scheme(spark: SparkSession, sf_dir: str) -> DataFrame:
-    index, queries = corpus_index(spark, sf_dir), read_table(spark, sf_dir, "saved_queries")
-    return quality.for_each_scheme(spark, SCHEMES, lambda name: KeywordSearch(index, queries, name).hits())
+    return quality.hits_by_scheme(corpus_index(spark, sf_dir), read_table(spark, sf_dir, "saved_queries"))
 
 
 def query_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,8 +62,9 @@ QUERY_VECTOR_SQL = f"WITH {SINGLE_SEARCH} SELECT term, query_weight FROM matched
 
 def join_query_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every posting's weight times the query's weight for its term."""
-    joined = single.join_query(*_index_and_query(spark, sf_dir))
-    return joined.selectExpr("*", "weight * query_weight AS product")
+    index, lines = _index_and_query(spark, sf_dir)
+    joined = single.join_query(index, lines).withColumn("weight", term_weight("tfidf", index.n_files))
+    return joined.selectExpr("doc_id", "term", "weight", "query_weight", "weight * query_weight AS product")
 
 
 JOIN_QUERY_WEIGHTS_SQL = f"""WITH {SINGLE_SEARCH}
@@ -294,9 +294,7 @@ def document_table_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     stop_words = literal_frame(spark, [[word] for word in ENGLISH_STOP_WORDS.split()], "word string")
     query = literal_frame(spark, [[DOCUMENT_TABLE_QUERY]], "query_line string")
     index = build_index(read_table(spark, sf_dir, "documents"), stop_words)
-    return quality.for_each_scheme(
-        spark, SCHEMES, lambda scheme: single.top_documents(index, query, scheme=scheme)
-    )
+    return single.top_documents_by_scheme(index, query, SCHEMES)
 
 
 DOCUMENT_TABLE_SEARCH_SQL = f"""

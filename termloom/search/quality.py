@@ -1,25 +1,29 @@
 """Comparing lists of hits with each other and with the grades that people gave."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.weights import SCHEMES
+from termloom.operators.index import Index
 from termloom.plans.frames import union_all
 from termloom.plans.ordering import top_rows
 from termloom.plans.parallel import concurrently
+from termloom.search.batch import KeywordSearch
 from termloom.search.scoring import is_match
 
 
-def for_each_scheme(
-    spark: SparkSession, schemes: Sequence[str], answer: Callable[[str], DataFrame]
+def hits_by_scheme(
+    index: Index, queries: DataFrame, schemes: Sequence[str] = SCHEMES, n: int = 10
 ) -> DataFrame:
-    """The results of ``answer`` for several schemes, under a column ``scheme``."""
-    results = concurrently(spark, *(partial(answer, scheme) for scheme in schemes))
-    return union_all(
-        result.select(F.lit(scheme).alias("scheme"), "*") for scheme, result in zip(schemes, results)
-    )
+    """Each query's ``n`` best documents for several schemes, under a column ``scheme``."""
+
+    def hits(scheme: str) -> DataFrame:
+        return KeywordSearch(index, queries, scheme).hits(n).select(F.lit(scheme).alias("scheme"), "*")
+
+    return union_all(concurrently(index.spark, *(partial(hits, scheme) for scheme in schemes)))
 
 
 def with_previous_rank(hits: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from termloom.plans.ordering import top_rows
 from termloom.plans.storage import Sized, materialize, measure
 
 _HIT_COLUMNS = ("query_id", "rank", "doc_id", "score")
+_SHARE_SET_ASIDE = 0.6
 _TOLERANCE = 1e-6
 
 
@@ -40,26 +41,29 @@ def pair_scores(entries: DataFrame, query_vectors: Sized) -> DataFrame:
 def scores_above(vectors: Vectors, query_vectors: Sized, floors: DataFrame) -> DataFrame:
     """Exact scores that include those of all documents reaching their query's ``floor``.
 
-    A long query holds common words, and so matches nearly every document. Its commonest terms, by a
-    column ``df``, are therefore set aside for as long as their length stays under half the floor.
-    They cannot add more than that length to the score of a unit vector, so they are looked up only
-    for the documents that come close enough without them. A query without a floor is scored in full.
+    A long query holds common words, and so matches nearly every document. The terms that cost the
+    most postings (a column ``df``) for the least weight are therefore set aside, for as long as
+    their length stays well under the floor. They cannot add more than that length to the score of a
+    unit vector, so they are looked up only for the documents that come close enough without them.
+    A query without a floor is scored in full.
     """
-    levels = query_vectors.frame.groupBy("query_id", "df").agg(F.expr("sum(pow(query_weight, 2)) AS square"))
-    commonest_first = Window.partitionBy("query_id").orderBy(F.desc("df"))
+    price = "floor(log2(df / (pow(query_weight, 2) + 1e-30))) AS price"
+    priced = query_vectors.frame.selectExpr("*", price)
+    levels = priced.groupBy("query_id", "price").agg(F.expr("sum(pow(query_weight, 2)) AS square"))
+    dearest_first = Window.partitionBy("query_id").orderBy(F.desc("price"))
     cuts = measure(
-        levels.withColumn("length", F.sqrt(F.sum("square").over(commonest_first)))
+        levels.withColumn("length", F.sqrt(F.sum("square").over(dearest_first)))
         .join(floors, "query_id")
-        .where("length < floor / 2")
+        .where(f"length < {_SHARE_SET_ASIDE} * floor")
         .groupBy("query_id")
-        .agg(F.min("df").alias("common_from"), F.expr(f"min(floor - length) - {_TOLERANCE} AS needed"))
+        .agg(F.min("price").alias("cut"), F.expr(f"min(floor - length) - {_TOLERANCE} AS needed"))
     )
-    marked = measure(join_lookup(query_vectors.frame, cuts, "query_id", "left"))
-    is_common = F.expr("(df >= common_from) IS TRUE")
-    partial = join_lookup(cosine_scores(vectors, marked.where(~is_common)), cuts, "query_id", "left")
+    marked = measure(join_lookup(priced, cuts, "query_id", "left"))
+    is_set_aside = F.expr("(price >= cut) IS TRUE")
+    partial = join_lookup(cosine_scores(vectors, marked.where(~is_set_aside)), cuts, "query_id", "left")
     close = materialize(partial.where("needed IS NULL OR score >= needed"))
     unfinished = vectors.entries_of(close.where("needed IS NOT NULL").select("query_id", "doc_id"))
-    rest = pair_scores(unfinished, marked.where(is_common))
+    rest = pair_scores(unfinished, marked.where(is_set_aside))
     return _add_scores(close.select(*rest.columns).unionByName(rest))
 
 

@@ -1,9 +1,12 @@
 """Searching for one query, given as the lines of a query file."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.formats import score_line
+from termloom.functions.weights import normalized, term_weight
 from termloom.operators.index import Index
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import top_rows
@@ -11,41 +14,45 @@ from termloom.search.keywords import single_query, weigh_queries
 from termloom.search.scoring import best_first
 
 
-def join_query(
-    index: Index, query_lines: DataFrame, scheme: str = "tfidf", normalize: bool = False
-) -> DataFrame:
-    """Every posting's raw ``weight`` beside the ``query_weight`` of its term, which may be 0."""
+def join_query(index: Index, query_lines: DataFrame, normalize: bool = False) -> DataFrame:
+    """Every posting's ``tf`` and ``df`` beside the ``query_weight`` of its term, which may be 0."""
     query = weigh_queries(index, single_query(query_lines), normalize).select("term", "query_weight")
-    load = index.terms.frame.selectExpr("term", "df AS load")
-    return join_lookup(index.weights(scheme), query, "term", "left", load).selectExpr(
-        "doc_id", "term", "weight", "coalesce(query_weight, 0) AS query_weight"
-    )
+    joined = join_lookup(index.frequencies, query, "term", "left", index.term_load)
+    return joined.selectExpr("doc_id", "term", "tf", "df", "coalesce(query_weight, 0) AS query_weight")
 
 
 def score_documents(
     index: Index, query_lines: DataFrame, scheme: str = "tfidf", normalize: bool = False
 ) -> DataFrame:
-    """``doc_id``, ``score`` of every document with terms for one query, zeros included.
-
-    For a single query, a document's norm and its dot product come out of the same pass.
-    """
-    products = join_query(index, query_lines, scheme, normalize).groupBy("doc_id")
-    score = "try_divide(sum(weight * query_weight), sqrt(sum(weight * weight)))"
-    return products.agg(F.expr(f"coalesce({score}, 0) AS score"))
+    """``doc_id``, ``score`` of every document with terms, zeros included."""
+    postings = join_query(index, query_lines, normalize)
+    return postings.groupBy("doc_id").agg(_cosine(scheme, index.n_files).alias("score"))
 
 
 def top_documents(
-    index: Index,
-    query_lines: DataFrame,
-    n: int | None = 10,
-    scheme: str = "tfidf",
-    normalize: bool = False,
+    index: Index, query_lines: DataFrame, n: int | None = 10, scheme: str = "tfidf", normalize: bool = False
 ) -> DataFrame:
-    """``rank``, ``doc_id``, ``score`` of the ``n`` best documents for one query; all for ``None``."""
+    """``rank``, ``doc_id``, ``score`` of the ``n`` best documents; of all for ``None``."""
     scores = score_documents(index, query_lines, scheme, normalize)
     return top_rows(scores, best_first(), n).select("rank", "doc_id", "score")
 
 
+def top_documents_by_scheme(
+    index: Index, query_lines: DataFrame, schemes: Sequence[str], n: int = 10, normalize: bool = False
+) -> DataFrame:
+    """:func:`top_documents` under a column ``scheme`` for several schemes, all from one pass."""
+    cosines = (_cosine(scheme, index.n_files).alias(scheme) for scheme in schemes)
+    side_by_side = join_query(index, query_lines, normalize).groupBy("doc_id").agg(*cosines)
+    scores = side_by_side.unpivot("doc_id", list(schemes), "scheme", "score")
+    return top_rows(scores, best_first(), n, by=["scheme"]).select("scheme", "rank", "doc_id", "score")
+
+
 def with_report_line(hits: DataFrame, digits: int = 9) -> DataFrame:
     """Add each hit's ``report_line``."""
     return hits.withColumn("report_line", score_line("doc_id", "score", digits))
+
+
+def _cosine(scheme: str, n_files: int) -> Column:
+    """With a single query, a document's dot product and its norm come out of the same aggregation."""
+    weight = term_weight(scheme, n_files)
+    return normalized(F.sum(weight * F.col("query_weight")), F.sqrt(F.sum(weight * weight)))

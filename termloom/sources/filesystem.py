@@ -18,10 +18,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     """``path`` as the full URI that Spark would take it for."""
-    path = os.fspath(path)
-    if _URI.fullmatch(path):
-        return path.rstrip("/")
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
 
 

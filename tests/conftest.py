@@ -10,9 +10,10 @@ from tests.support import NOTHING_FITS, configured
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which a failed task gets a second attempt, as it would on a cluster."""
     session = (
         session_builder("termloom tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -6,6 +6,7 @@ Both run on the smallest tables with awkward rows added. Those rows are made up
 import importlib
 import math
 import pkgutil
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -16,6 +17,7 @@ import pytest
 import termloom.queries
 from termloom.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows, run_sql
+from tests.support import plan_of
 
 NEW_YEAR, A_WEEK_ON = datetime(2024, 1, 1), datetime(2024, 1, 8)
 
@@ -97,7 +99,8 @@ def results(request, spark, folder):
     """The selected queries run a few at a time, since on tables this small each leaves most cores idle."""
 
     def run(name):
-        return QUERIES[name][0](spark, folder).toArrow()
+        result = QUERIES[name][0](spark, folder)
+        return result.toArrow(), plan_of(result)
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -107,4 +110,6 @@ def results(request, spark, folder):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement(results, folder, name):
-    assert_same_rows(results[name].result(), run_sql(QUERIES[name][1], folder))
+    found, plan = results[name].result()
+    assert_same_rows(found, run_sql(QUERIES[name][1], folder))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
