@@ -35,7 +35,7 @@ def rank_candidates(search: KeywordSearch, labels: DataFrame) -> DataFrame:
     pairs = labels.groupBy("query_id", "doc_id").agg(
         F.avg(grade).alias("label"), F.count(grade).alias("n"), F.bool_or("held_out").alias("asked")
     )
-    matches = search.vectors.join_terms(search.keywords).groupBy("query_id", "doc_id").agg(
+    matches = search.matches.groupBy("query_id", "doc_id").agg(
         F.expr("sum(weight * query_weight) AS dot"), F.expr("sum(query_weight * query_weight) AS coverage")
     )
     described = measure(

@@ -1,5 +1,7 @@
 """Answering any number of queries in one run."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import concurrently
 from termloom.plans.storage import materialize, measure
 from termloom.search.keywords import query_keywords, weigh_queries
-from termloom.search.scoring import cosine_scores, top_hits, top_matches
+from termloom.search.scoring import sum_products, top_hits, top_matches
 from termloom.sources.postings import PostingFiles
 
 
@@ -27,9 +29,15 @@ class KeywordSearch:
             lambda: measure(weigh_queries(index, queries, normalize)),
         )
 
+    @cached_property
+    def matches(self) -> DataFrame:
+        """Each keyword beside its postings and their raw ``weight``, from a single scan of the index."""
+        weight = term_weight(self.scheme, self.index.n_files)
+        return self.index.join_terms(self.keywords).withColumn("weight", weight)
+
     def scores(self) -> DataFrame:
         """``query_id``, ``doc_id``, ``score`` for the documents that hold a keyword."""
-        return cosine_scores(self.vectors, self.keywords)
+        return self.vectors.divide(sum_products(self.matches), "score")
 
     def hits(self, n: int = 10) -> DataFrame:
         """``query_id``, ``rank``, ``doc_id``, ``score`` of each query's ``n`` best documents."""
@@ -37,8 +45,7 @@ class KeywordSearch:
 
     def breakdown(self, n: int = 10) -> DataFrame:
         """What each keyword that a hit holds adds to its score, with its ``tf`` and ``df``."""
-        share = term_weight(self.scheme, self.index.n_files) * F.col("query_weight")
-        shares = self.index.join_terms(self.keywords).withColumn("contribution", share)
+        shares = self.matches.selectExpr("*", "weight * query_weight AS contribution")
         hits = measure(self.hits(n).drop("score")).broadcast_if_small()
         explained = self.vectors.divide(shares.join(hits, ["query_id", "doc_id"]), "contribution")
         return explained.select("query_id", "rank", "doc_id", "term", "tf", "df", "contribution")

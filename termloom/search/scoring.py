@@ -28,14 +28,19 @@ def is_match() -> Column:
     return comparable("score") > 0
 
 
+def sum_products(matches: DataFrame) -> DataFrame:
+    """``query_id``, ``doc_id``, ``score`` from a row of ``weight`` and ``query_weight`` per shared term."""
+    return matches.groupBy("query_id", "doc_id").agg(F.expr("sum(weight * query_weight) AS score"))
+
+
 def cosine_scores(vectors: Vectors, query_vectors: Sized | DataFrame) -> DataFrame:
     """``query_id``, ``doc_id``, ``score`` wherever a query and a document share a term."""
-    return vectors.divide(_sum_products(vectors.join_terms(query_vectors)), "score")
+    return vectors.divide(sum_products(vectors.join_terms(query_vectors)), "score")
 
 
 def pair_scores(entries: DataFrame, query_vectors: Sized) -> DataFrame:
     """The scores of chosen pairs, from their documents' entries labelled with ``query_id``."""
-    return _sum_products(join_lookup(entries, query_vectors, ["query_id", "term"]))
+    return sum_products(join_lookup(entries, query_vectors, ["query_id", "term"]))
 
 
 def scores_above(vectors: Vectors, query_vectors: Sized, floors: DataFrame) -> DataFrame:
@@ -86,9 +91,5 @@ def top_hits(vectors: Vectors, scores: DataFrame, query_ids: DataFrame, n: int)
     return top_rows(merged, best_first(), n, by=["query_id"]).select(*_HIT_COLUMNS)
 
 
-def _sum_products(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("query_id", "doc_id").agg(F.expr("sum(weight * query_weight) AS score"))
-
-
 def _add_scores(parts: DataFrame) -> DataFrame:
     return parts.groupBy("query_id", "doc_id").agg(F.sum("score").alias("score"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.weights import term_weight
 from termloom.operators.vectors import Vectors
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import top_rows
@@ -14,6 +15,7 @@ from termloom.search.scoring import (
     cosine_scores,
     pair_scores,
     scores_above,
+    sum_products,
     top_hits,
     top_matches,
 )
@@ -26,22 +28,19 @@ def approximate_hits(search: KeywordSearch, n: int = 10, slack: float = 0.5) ->
     is scored only if one of its keywords alone brings ``slack`` of the query's best mark. At 0.5 a
     hit can be missed only if it needs three or more keywords to qualify.
     """
-    vectors = search.vectors
-    postings = vectors.join_terms(search.keywords.select("term"), "left_semi")
-    postings = materialize(vectors.divide(postings, "weight"))
+    index = search.index
+    weight = term_weight(search.scheme, index.n_files).alias("weight")
+    raw = index.join_terms(search.keywords.frame.select("term", "df").distinct())
+    postings = materialize(search.vectors.divide(raw.select("doc_id", "term", weight), "weight"))
     nth = top_rows(postings, [F.desc("weight"), "doc_id"], n, by=["term"]).where(F.col("rank") == n)
     marked = search.keywords.frame.join(nth.selectExpr("term", "weight AS mark"), "term", "left")
     best_mark = F.max(F.coalesce("mark", F.lit(0.0))).over(Window.partitionBy("query_id"))
     keywords = marked.select("query_id", "term", "query_weight", (slack * best_mark).alias("bar"))
 
-    matches = join_lookup(postings, keywords, "term", load=vectors.term_load)
+    matches = join_lookup(postings, keywords, "term", load=index.term_load)
     strong = measure(matches.where("weight >= bar").select("query_id", "doc_id"))
-    scores = (
-        matches.join(strong.broadcast_if_small(), ["query_id", "doc_id"], "left_semi")
-        .groupBy("query_id", "doc_id")
-        .agg(F.expr("sum(weight * query_weight) AS score"))
-    )
-    return top_matches(scores, n)
+    candidates = matches.join(strong.broadcast_if_small(), ["query_id", "doc_id"], "left_semi")
+    return top_matches(sum_products(candidates), n)
 
 
 def feedback_hits(search: KeywordSearch, n: int = 10) -> DataFrame:
