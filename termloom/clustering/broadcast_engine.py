@@ -20,7 +20,7 @@ from termloom.functions.common import COMPARISON_SCALE
 from termloom.functions.distances import COSINE
 from termloom.operators.packed import Block, PackedVectors, as_lists
 from termloom.operators.vectors import Vectors
-from termloom.plans.storage import Sized
+from termloom.plans.storage import Measured
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class BroadcastEngine:
         matrix[columns, slots] = weights
         return MatrixCentroids(self.packed, runs, matrix)
 
-    def subset(self, members: Sized) -> "BroadcastEngine":
+    def subset(self, members: Measured) -> "BroadcastEngine":
         return BroadcastEngine(self.packed.subset(members))
 
 

@@ -14,7 +14,7 @@ from termloom.clustering.runs import Run, Seeds, Tally
 from termloom.clustering.seeds import seed_centroids
 from termloom.clustering.steps import CentroidsByTerm, assignment_rows, tally
 from termloom.operators.vectors import BucketedVectors, Vectors
-from termloom.plans.storage import Sized, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class JoinEngine:
     def load(self, table: DataFrame, runs: Sequence[Run]) -> "TableCentroids":
         return TableCentroids(self.vectors, CentroidsByTerm.from_table(table, runs))
 
-    def subset(self, members: Sized) -> "JoinEngine":
+    def subset(self, members: Measured) -> "JoinEngine":
         documents = self.vectors.documents.frame.join(members.broadcast_if_small(), "doc_id", "left_semi")
         return JoinEngine.prepare(
             Vectors(self.vectors.join_documents(members), self.vectors.terms, measure(documents))

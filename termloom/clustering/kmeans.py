@@ -24,7 +24,7 @@ from termloom.operators.packed import model_fits
 from termloom.operators.vectors import Vectors
 from termloom.plans.frames import literal_frame, union_all
 from termloom.plans.parallel import concurrently, full_width
-from termloom.plans.storage import Sized, materialize
+from termloom.plans.storage import Measured, materialize
 
 MAX_PASSES = 100
 _PASSES_PER_HISTORY_WRITE = 16
@@ -151,7 +151,7 @@ def passes(
 
 
 def converge(
-    documents: Sized, start: Centroids, max_passes: int = MAX_PASSES, keep_history: bool = False
+    documents: Measured, start: Centroids, max_passes: int = MAX_PASSES, keep_history: bool = False
 ) -> Clustering:
     """Run from the given centroids to the end."""
     if max_passes < 1:

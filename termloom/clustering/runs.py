@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.distances import METRICS
-from termloom.plans.storage import Sized
+from termloom.plans.storage import Measured
 
 RUN = ("metric", "k")
 
@@ -92,5 +92,5 @@ class Engine(Protocol):
     def load(self, table: DataFrame, runs: Sequence[Run]) -> Centroids:
         """Centroids from an earlier :meth:`Centroids.table`."""
 
-    def subset(self, members: Sized) -> Self:
+    def subset(self, members: Measured) -> Self:
         """An engine for the documents that ``members`` names."""

@@ -9,10 +9,10 @@ from termloom.clustering.runs import Run, Seeds
 from termloom.operators.vectors import Vectors, fingerprint
 from termloom.plans.frames import literal_frame, type_of
 from termloom.plans.ordering import number_rows
-from termloom.plans.storage import Sized
+from termloom.plans.storage import Measured
 
 
-def choose_seeds(documents: Sized, runs: Sequence[Run]) -> Seeds:
+def choose_seeds(documents: Measured, runs: Sequence[Run]) -> Seeds:
     """Each run's starting documents: of M in id order, the k that begin at position M // k."""
     n_documents = documents.n_rows
     for run in runs:

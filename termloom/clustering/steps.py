@@ -22,7 +22,7 @@ from termloom.functions.distances import (
 )
 from termloom.functions.weights import normalized
 from termloom.operators.vectors import Vectors
-from termloom.plans.storage import Sized, measure
+from termloom.plans.storage import Measured, measure
 
 PerCluster = Mapping[Run, Sequence[float]]
 
@@ -31,7 +31,7 @@ PerCluster = Mapping[Run, Sequence[float]]
 class CentroidsByTerm:
     """Stored centroids, ready to be compared with any vectors, and each one's sum of ``squares``."""
 
-    by_term: Sized
+    by_term: Measured
     squares: PerCluster
 
     @classmethod

@@ -13,7 +13,7 @@ from termloom.functions.distances import COSINE, EUCLIDEAN, denoised
 from termloom.operators.vectors import Vectors
 from termloom.plans.frames import union_all
 from termloom.plans.parallel import concurrently
-from termloom.plans.storage import Sized, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure
 from termloom.sources.batches import BatchLog
 
 
@@ -63,7 +63,7 @@ def bisect(vectors: Vectors, depth: int = 3, metric: str = COSINE) -> DataFrame:
     """
     spark, runs = vectors.spark, [Run(metric, 2)]
 
-    def split(prepare: Callable[[], Engine], members: Sized, branch: str) -> DataFrame:
+    def split(prepare: Callable[[], Engine], members: Measured, branch: str) -> DataFrame:
         if len(branch) == depth or members.n_rows < 3:
             return members.frame.select("doc_id", F.lit(branch).alias("branch"))
         engine, seeds = concurrently(spark, prepare, lambda: choose_seeds(members, runs))

@@ -8,7 +8,7 @@ from termloom.operators.products import attributed, most_reviewed_first
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import number_rows, top_rows
 from termloom.plans.parallel import concurrently
-from termloom.plans.storage import Sized, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure
 
 _PRODUCTS_PER_STRAND = 10_000
 _SHRINKAGE_REVIEWERS = 5
@@ -56,7 +56,7 @@ def recommend(reviews: DataFrame, n: int = 10, context: int = 5) -> DataFrame:
     return named.select("reviewer_id", "rank", "asin")
 
 
-def _strongest_links(histories: DataFrame, catalogue: Sized, context: int, n: int) -> DataFrame:
+def _strongest_links(histories: DataFrame, catalogue: Measured, context: int, n: int) -> DataFrame:
     """``item``, ``other``, ``strength``. Links of a product with few reviewers count for less."""
     in_time = Window.partitionBy("reviewer_id", "strand").orderBy("received_at", "item")
     following = F.array(*(F.lead("item", step).over(in_time) for step in range(1, context + 1)))

@@ -7,7 +7,7 @@ from termloom.functions.masks import MASK_BITS, bit_of, each_bit
 from termloom.operators.products import reviewer_pairs
 from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import concurrently
-from termloom.plans.storage import Sized, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure
 
 _SHELF = ["level", "category", "brand"]
 
@@ -43,7 +43,7 @@ def brand_rollup(reviews: DataFrame, products: DataFrame, sprawling_from: int =
     )
 
 
-def _with_crowds(visits: DataFrame, pairs: DataFrame, shelves: Sized, sprawling: list) -> DataFrame:
+def _with_crowds(visits: DataFrame, pairs: DataFrame, shelves: Measured, sprawling: list) -> DataFrame:
     """Head counts ``n`` per shelf in which each of its reviewers occurs exactly once.
 
     A mask tells which sprawling products someone reviewed, or a shelf holds. People of one mask

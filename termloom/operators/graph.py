@@ -8,7 +8,7 @@ from termloom.functions.masks import MASK_BITS, bit_of
 from termloom.operators.products import reviewer_pairs
 from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.ordering import top_rows
-from termloom.plans.storage import Sized, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure
 
 
 def dense_core(reviews: DataFrame, k: int = 5) -> DataFrame:
@@ -93,7 +93,7 @@ def co_reviewed(reviews: DataFrame, n: int = 10, prolific_from: int = 256) -> Da
     )
 
 
-def _nominate(bits: DataFrame, products: Sized, n: int) -> DataFrame:
+def _nominate(bits: DataFrame, products: Measured, n: int) -> DataFrame:
     """Every pair that could be listed although it shares only prolific reviewers.
 
     Such a pair is sought under the least busy reviewer it shares. There a product is nothing but
@@ -121,7 +121,7 @@ def _nominate(bits: DataFrame, products: Sized, n: int) -> DataFrame:
     )
 
 
-def _with_both(pairs: DataFrame, products: Sized, column: str) -> DataFrame:
+def _with_both(pairs: DataFrame, products: Measured, column: str) -> DataFrame:
     """Add a column of the product table for both products of each pair."""
     for prefix in ("", "other_"):
         key = F.col("asin").alias(f"{prefix}asin")

@@ -16,8 +16,9 @@ from termloom.operators.terms import StopList, count_terms_per_text
 from termloom.plans.frames import literal_frame
 from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import concurrently
-from termloom.plans.storage import measure
+from termloom.plans.storage import materialize, measure, scratch_path
 from termloom.sources.batches import BatchLog
+from termloom.sources.tables import write_table
 
 _CHANGE_COLUMNS = ("file_path", "changed_at", "change_id", "deleted")
 
@@ -45,12 +46,10 @@ class ReviewerCountStore:
         firsts = attributed(reviews).groupBy(*pair).agg(
             F.expr("trunc(to_date(min(received_at)), 'quarter') AS batch_start")
         )
-        pending = measure(
-            firsts.join(self._log.read("pairs", like=firsts), pair, "left_anti"),
-            quarters=F.expr("collect_set(string(batch_start))"),
-        )
-        for start in sorted(pending.totals["quarters"]):
-            self._merge_quarter(start, pending.frame.where(F.col("batch_start") == start))
+        unseen = firsts.join(self._log.read("pairs", like=firsts), pair, "left_anti")
+        pending = write_table(unseen, scratch_path(self._log.spark, "pairs"), partition_by=["batch_start"])
+        for (start,) in sorted(pending.select("batch_start").distinct().collect()):
+            self._merge_quarter(start, pending.where(F.col("batch_start") == start))
 
     def history(self) -> DataFrame:
         """``batch_start``, ``asin``, ``new_reviewers`` and ``n_reviewers`` after each gain."""
@@ -61,7 +60,7 @@ class ReviewerCountStore:
         """The current ``n_reviewers`` of each ``asin``."""
         return self.history().groupBy("asin").agg(F.max("n_reviewers").alias("n_reviewers"))
 
-    def _merge_quarter(self, start: str, new_pairs: DataFrame) -> None:
+    def _merge_quarter(self, start: date, new_pairs: DataFrame) -> None:
         gains = new_pairs.selectExpr("asin", "1L AS gain", "0L AS stored")
         stored = self.history().selectExpr("asin", "0L AS gain", "n_reviewers AS stored")
         upserts = (
@@ -69,10 +68,10 @@ class ReviewerCountStore:
             .groupBy("asin")
             .agg(F.expr("sum(gain) AS new_reviewers"), F.expr("max(stored) + sum(gain) AS n_reviewers"))
             .where("new_reviewers > 0")
-            .select(F.lit(date.fromisoformat(start)).alias("batch_start"), "*")
+            .select(F.lit(start).alias("batch_start"), "*")
         )
         with self._log.writing(len(self._log.finished)) as batch:
-            batch.notes["start"] = start
+            batch.notes["start"] = start.isoformat()
             concurrently(
                 self._log.spark,
                 lambda: batch.append("pairs", new_pairs),
@@ -160,8 +159,9 @@ class IndexStore:
         if self._log.increments("changes"):
             winners = latest_changes(self._log.read("changes")).selectExpr("file_path", "change_id AS winner")
             postings = join_lookup(postings, winners, "file_path", "left").where("change_id <=> winner")
-        merged = postings.groupBy(document_id("file_path").alias("doc_id"), "term")
-        return Index.from_postings(merged.agg(F.sum("tf").alias("tf")), self._log.notes()["n_files"])
+        per_document = postings.groupBy(document_id("file_path").alias("doc_id"), "term")
+        merged = materialize(per_document.agg(F.sum("tf").alias("tf")))
+        return Index.from_postings(merged, self._log.notes()["n_files"])
 
     def _file_states(self, like: DataFrame) -> DataFrame:
         """The last known version of every path. An original file's is null and so the oldest."""

@@ -1,6 +1,6 @@
 """The index of a corpus: postings and term statistics, from which all weights follow."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from termloom.operators.terms import StopList, analyze, count_terms_per_text
 from termloom.operators.vectors import Vectors
 from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import concurrently, spread
-from termloom.plans.storage import Sized, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure
 
 
 @dataclass(frozen=True)
@@ -26,14 +26,13 @@ class Index:
     """
 
     postings: DataFrame
-    terms: Sized
+    terms: Measured
     n_files: int
 
     @classmethod
     def from_postings(cls, postings: DataFrame, n_files: int) -> "Index":
-        """Store postings and count their terms."""
-        stored = materialize(postings)
-        return cls(stored, measure(count_documents(stored), n_postings=F.sum("df")), n_files)
+        """Count the terms of postings that are already stored."""
+        return cls(postings, measure(count_documents(postings), n_postings=F.sum("df")), n_files)
 
     @property
     def spark(self) -> SparkSession:
@@ -50,7 +49,7 @@ class Index:
         """Postings per term, for joins on ``term``."""
         return self.terms.frame.selectExpr("term", "df AS load")
 
-    def join_terms(self, lookup: Sized | DataFrame) -> DataFrame:
+    def join_terms(self, lookup: Measured | DataFrame) -> DataFrame:
         """The postings joined to a table keyed by ``term``."""
         return join_lookup(self.postings, lookup, "term", load=self.term_load)
 
@@ -82,11 +81,11 @@ class Index:
 class FrozenStatistics:
     """What a corpus says about terms, kept in order to weigh documents that arrive later."""
 
-    terms: Sized
+    terms: Measured
     n_files: int
     stop_list: StopList
 
-    def vectorize(self, documents: Sized, keep_unknown: bool = False) -> Vectors:
+    def vectorize(self, documents: Measured, keep_unknown: bool = False) -> Vectors:
         """Unit TF-IDF vectors of ``doc_id``, ``text``, one row per document.
 
         A term that the corpus lacks is dropped before normalising, or with ``keep_unknown`` is
@@ -102,20 +101,23 @@ class FrozenStatistics:
         return Vectors.from_entries(weighed, normalize=True)
 
 
-def build_index(documents: DataFrame, stop_words: DataFrame) -> Index:
-    """Index ``doc_id``, ``text``. Every row counts in N, also when rows share an id."""
-    return Index.from_postings(*analyze(documents, stop_words))
+def build_index(documents: DataFrame, stop_words: DataFrame, ids: DataFrame | None = None) -> Index:
+    """Index ``doc_id``, ``text``. Every row counts in N, also when rows share an id.
+
+    For ``ids`` see :func:`~termloom.operators.terms.analyze`.
+    """
+    return Index.from_postings(*analyze(documents, stop_words, ids, store=True))
 
 
 def index_products(reviews: DataFrame, stop_words: DataFrame) -> Index:
     """Index each product as the text of all its reviews. N is the number of reviewed products."""
     ids = reviews.selectExpr("asin AS doc_id").dropna()
-    (postings, _), n_products = concurrently(
+    index, n_products = concurrently(
         reviews.sparkSession,
-        lambda: analyze(review_documents(reviews), stop_words, ids),
+        lambda: build_index(review_documents(reviews), stop_words, ids),
         ids.distinct().count,
     )
-    return Index.from_postings(postings, n_products)
+    return replace(index, n_files=n_products)
 
 
 def count_documents(postings: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from termloom.operators.vectors import Vectors
 from termloom.plans.frames import type_of
 from termloom.plans.parallel import task_count
-from termloom.plans.storage import Sized, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure
 from termloom.settings import model_limit
 
 _CELL_BYTES = 8
@@ -86,10 +86,10 @@ class PackedVectors:
     """
 
     rows: DataFrame
-    vocabulary: Sized
+    vocabulary: Measured
 
     @classmethod
-    def pack(cls, vectors: Vectors, terms: Sized) -> "PackedVectors":
+    def pack(cls, vectors: Vectors, terms: Measured) -> "PackedVectors":
         """Pack the entries of ``terms``, which the caller has checked to be few enough for one task."""
         ordered = terms.frame.select("term").coalesce(1).sortWithinPartitions("term")
         numbered = ordered.selectExpr("term", "int(monotonically_increasing_id()) AS column")
@@ -123,7 +123,7 @@ class PackedVectors:
         """The size of the vocabulary."""
         return self.vocabulary.n_rows
 
-    def subset(self, members: Sized) -> "PackedVectors":
+    def subset(self, members: Measured) -> "PackedVectors":
         """The rows of some documents, over the same vocabulary."""
         rows = self.rows.join(members.broadcast_if_small(), "doc_id", "left_semi")
         return PackedVectors(materialize(rows.hint("rebalance", "doc_id")), self.vocabulary)
@@ -171,7 +171,7 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _commonest(terms: Sized, n: int) -> Sized:
+def _commonest(terms: Measured, n: int) -> Measured:
     """At most ``n`` terms, cut at a document frequency so that the vocabulary need not be sorted."""
     histogram = terms.frame.groupBy("df").count().orderBy(F.desc("df")).take(n)
     totals = accumulate(row["count"] for row in histogram)

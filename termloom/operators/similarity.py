@@ -9,7 +9,7 @@ from termloom.functions.weights import normalized
 from termloom.operators.vectors import Vectors, fingerprint
 from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.parallel import full_width
-from termloom.plans.storage import Sized, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure
 
 # Bounds are loosened by this much, so that rounding can only let candidates in, never shut one out.
 _TOLERANCE = 1e-6
@@ -40,7 +40,7 @@ def dot_products(vectors: Vectors, pairs: DataFrame) -> DataFrame:
     involved = oriented.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id"))
     entries = measure(vectors.join_documents(involved, "left_semi"))
 
-    def entries_as(role: str) -> Sized:
+    def entries_as(role: str) -> Measured:
         return entries.select(F.col("doc_id").alias(role), "term", F.col("weight").alias(f"{role}_weight"))
 
     def load_on(role: str) -> DataFrame:

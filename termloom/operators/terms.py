@@ -108,26 +108,28 @@ def count_terms_per_text(texts: DataFrame, stop_list: StopList, n_texts: int) ->
     return extract_terms(placed, stop_list).groupBy(*keys, "term").agg(F.count("*").alias("tf"))
 
 
-def count_terms(documents: DataFrame, stop_list: StopList, census: Census) -> DataFrame:
+def count_terms(documents: DataFrame, stop_list: StopList, census: Census, store: bool = False) -> DataFrame:
     """Postings: ``doc_id``, ``term``, ``tf``. A document without terms has none.
 
     The texts of a very large document are spread over all tasks, and only its counts are merged.
+    With ``store`` the postings are computed now and kept for repeated use.
     """
     if not census.large_documents:
-        return count_terms_per_text(documents.select("doc_id", "text"), stop_list, census.n_texts)
+        postings = count_terms_per_text(documents.select("doc_id", "text"), stop_list, census.n_texts)
+        return materialize(postings) if store else postings
 
     is_large = F.col("doc_id").isin(census.large_documents)
     shard = F.when(is_large, F.pmod(F.xxhash64(*documents.columns), F.lit(4 * census.n_tasks)))
     texts = documents.select("doc_id", shard.alias("shard"), "text")
     counts = materialize(count_terms_per_text(texts, stop_list, census.n_texts))
     merged = counts.where("shard IS NOT NULL").groupBy("doc_id", "term").agg(F.sum("tf").alias("tf"))
-    return counts.where("shard IS NULL").drop("shard").unionByName(merged)
+    return counts.where("shard IS NULL").drop("shard").unionByName(materialize(merged) if store else merged)
 
 
 def analyze(
-    documents: DataFrame, stop_words: DataFrame, ids: DataFrame | None = None
+    documents: DataFrame, stop_words: DataFrame, ids: DataFrame | None = None, store: bool = False
 ) -> tuple[DataFrame, int]:
-    """The postings of a corpus and the number of its texts.
+    """The postings of a corpus, as from :func:`count_terms`, and the number of its texts.
 
     The ids are scanned once before the texts. Where they can be had more cheaply than from
     ``documents``, as from a folder listing, pass them as ``ids``.
@@ -137,7 +139,7 @@ def analyze(
         lambda: StopList(stop_words),
         lambda: take_census(documents if ids is None else ids),
     )
-    return count_terms(documents, stop_list, census), census.n_texts
+    return count_terms(documents, stop_list, census, store), census.n_texts
 
 
 def audit_tokens(documents: DataFrame, stop_list: StopList) -> DataFrame:

@@ -11,7 +11,7 @@ from termloom.functions.weights import normalized
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import number_rows, top_rows
 from termloom.plans.parallel import concurrently, full_width
-from termloom.plans.storage import Sized, materialize, measure, store_bucketed
+from termloom.plans.storage import Measured, materialize, measure, store_bucketed
 
 _N_PARTS = "ceil(n_terms / 100000)"
 
@@ -29,11 +29,11 @@ class Vectors:
     """
 
     raw: DataFrame
-    terms: Sized
-    documents: Sized
+    terms: Measured
+    documents: Measured
 
     @classmethod
-    def unit_length(cls, raw: DataFrame, terms: Sized) -> "Vectors":
+    def unit_length(cls, raw: DataFrame, terms: Measured) -> "Vectors":
         """Weights scaled to length 1 per document. A document of zeros stays all zero."""
         return cls(raw, terms, measure(document_norms(raw).selectExpr("*", "norm AS divisor")))
 
@@ -78,11 +78,11 @@ class Vectors:
         """Entries per term, for joins on ``term``."""
         return self.terms.frame.selectExpr("term", "df AS load")
 
-    def join_terms(self, lookup: Sized | DataFrame, how: str = "inner") -> DataFrame:
+    def join_terms(self, lookup: Measured | DataFrame, how: str = "inner") -> DataFrame:
         """The raw entries joined to a table keyed by ``term``."""
         return join_lookup(self.raw, lookup, "term", how, self.term_load)
 
-    def join_documents(self, lookup: Sized | DataFrame, how: str = "inner") -> DataFrame:
+    def join_documents(self, lookup: Measured | DataFrame, how: str = "inner") -> DataFrame:
         """The raw entries joined to a table keyed by ``doc_id``."""
         load = self.documents.frame.selectExpr("doc_id", "n_terms AS load")
         return join_lookup(self.raw, lookup, "doc_id", how, load)
@@ -120,8 +120,8 @@ class BucketedVectors(Vectors):
         buckets = store_bucketed(parts, ["doc_id", "part"], full_width(vectors.spark))
         return cls(buckets.drop("part"), vectors.terms, vectors.documents, buckets)
 
-    def join_documents(self, lookup: Sized | DataFrame, how: str = "inner") -> DataFrame:
-        rows = lookup.frame if isinstance(lookup, Sized) else lookup
+    def join_documents(self, lookup: Measured | DataFrame, how: str = "inner") -> DataFrame:
+        rows = lookup.frame if isinstance(lookup, Measured) else lookup
         sizes = self.documents.select("doc_id", F.expr(f"{_N_PARTS} AS n_parts")).broadcast_if_small()
         part = F.expr("explode(sequence(0, n_parts - 1)) AS part")
         per_part = rows.join(sizes, "doc_id").select(*rows.columns, part)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.common import total
 from termloom.plans.parallel import full_width, task_count
-from termloom.plans.storage import Sized, measure
+from termloom.plans.storage import Measured, measure
 from termloom.settings import broadcast_limit
 
 _MAX_BUSY_KEYS = 1_000_000
@@ -22,7 +22,7 @@ _MIN_MATCHES_PER_TASK = 50_000
 
 def join_lookup(
     facts: DataFrame,
-    lookup: Sized | DataFrame,
+    lookup: Measured | DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     load: DataFrame | None = None,
@@ -40,7 +40,7 @@ def join_lookup(
     lookup is large, and is counted from ``facts`` if not given.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    lookup = lookup if isinstance(lookup, Sized) else measure(lookup)
+    lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
     if not lookup.is_small and how in ("left_semi", "left_anti"):
         lookup = measure(lookup.frame.select(*keys).distinct())
     if lookup.is_small:
@@ -59,7 +59,7 @@ def join_lookup(
     return busy.salted_join(facts, lookup.frame, how)
 
 
-def join_many(facts: DataFrame, lookup: Sized, on: str, load: DataFrame, n_matches: float) -> DataFrame:
+def join_many(facts: DataFrame, lookup: Measured, on: str, load: DataFrame, n_matches: float) -> DataFrame:
     """An inner join that yields many rows for each it reads, spread by the size of its output.
 
     ``load`` gives the matches to expect for each key, and ``n_matches`` their total.

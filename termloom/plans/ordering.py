@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.plans.storage import materialize
+from termloom.plans.storage import materialize, measure
 
 Order = Sequence[Column | str]
 
@@ -55,9 +55,9 @@ def number_rows(frame: DataFrame, order: Order, by: Sequence[str] = ()) -> DataF
 def _shift_groups(placed: DataFrame, spans: DataFrame, by: Sequence[str]) -> DataFrame:
     so_far = F.sum("_size").over(Window.partitionBy(*by).orderBy("_range"))
     shift = (so_far - F.col("_size") - F.col("_first")).alias("_shift")
-    shifts = spans.select(F.struct(*by, "_range").alias("_span"), shift)
+    shifts = measure(spans.select(F.struct(*by, "_range").alias("_span"), shift))
     # Comparing structs lets a null group key match itself.
-    return placed.join(shifts, F.struct(*by, "_range") == F.col("_span"))
+    return placed.join(shifts.broadcast_if_small(), F.struct(*by, "_range") == F.col("_span"))
 
 
 def _shift_all(placed: DataFrame, spans: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def spread(scan: DataFrame) -> DataFrame:
     every core is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > 2 * cores:
+    if scan.rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores)
 

@@ -62,7 +62,7 @@ def store_bucketed(frame: DataFrame, keys: Sequence[str], n_buckets: int) -> Dat
 
 
 @dataclass(frozen=True)
-class Sized:
+class Measured:
     """A stored table together with its measured size."""
 
     frame: DataFrame
@@ -79,17 +79,17 @@ class Sized:
         """The table as one side of a join whose other side has no hot keys."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
-    def select(self, *columns: Column | str) -> "Sized":
+    def select(self, *columns: Column | str) -> "Measured":
         """Keep or rename columns. The measured size remains valid as an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
 
-    def where(self, condition: Column) -> "Sized":
+    def where(self, condition: Column) -> "Measured":
         """Keep some rows. A small table's figures stay as upper bounds; others are remeasured."""
         kept = self.frame.where(condition)
         return replace(self, frame=kept) if self.is_small else measure(kept)
 
 
-def measure(frame: DataFrame, **totals: Column) -> Sized:
+def measure(frame: DataFrame, **totals: Column) -> Measured:
     """Store ``frame``, taking its size and any named aggregates in the same pass."""
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_bytes_sql, frame.schema)])
     observation = Observation()
@@ -101,7 +101,7 @@ def measure(frame: DataFrame, **totals: Column) -> Sized:
     )
     stored = materialize(observed)
     figures = dict(observation.get)
-    return Sized(stored, figures.pop("n_rows"), figures.pop("n_bytes"), figures)
+    return Measured(stored, figures.pop("n_rows"), figures.pop("n_bytes"), figures)
 
 
 def _bytes_sql(field: T.StructField) -> str:

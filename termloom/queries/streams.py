@@ -89,7 +89,8 @@ SELECT file_path, string_split(file_path, '/')[-1] AS doc_id, file_text, change_
 def stream_query_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An alert for every arriving document that closely matches a saved query."""
     stop_words, queries = tables(spark, sf_dir, "stop_words", "saved_queries")
-    job = QueryAlertStream(scratch_path(spark, "alerts"), corpus_index(spark, sf_dir), stop_words, queries)
+    index = corpus_index(spark, sf_dir)
+    job = QueryAlertStream(spark, scratch_path(spark, "alerts"), index, stop_words, queries)
     job.catch_up(stream_table(spark, sf_dir, "corpus_changes"))
     return job.alerts()
 
@@ -101,7 +102,8 @@ FROM arrivals JOIN matched USING (term) GROUP BY ALL HAVING round(score, 9) >= 0
 
 def stream_cluster_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every arriving document, filed under the nearest cluster of a trained model."""
-    job = ClusterAssignmentStream(scratch_path(spark, "assignments"), corpus_model(spark, sf_dir), COSINE_RUN)
+    model = corpus_model(spark, sf_dir)
+    job = ClusterAssignmentStream(spark, scratch_path(spark, "assignments"), model, COSINE_RUN)
     job.catch_up(stream_table(spark, sf_dir, "corpus_changes"))
     return job.assignments()
 

@@ -11,7 +11,7 @@ from termloom.functions.common import comparable
 from termloom.operators.vectors import Vectors
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import top_rows
-from termloom.plans.storage import Sized, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure
 
 _HIT_COLUMNS = ("query_id", "rank", "doc_id", "score")
 _SHARE_SET_ASIDE = 0.6
@@ -33,17 +33,17 @@ def sum_products(matches: DataFrame) -> DataFrame:
     return matches.groupBy("query_id", "doc_id").agg(F.expr("sum(weight * query_weight) AS score"))
 
 
-def cosine_scores(vectors: Vectors, query_vectors: Sized | DataFrame) -> DataFrame:
+def cosine_scores(vectors: Vectors, query_vectors: Measured | DataFrame) -> DataFrame:
     """``query_id``, ``doc_id``, ``score`` wherever a query and a document share a term."""
     return vectors.divide(sum_products(vectors.join_terms(query_vectors)), "score")
 
 
-def pair_scores(entries: DataFrame, query_vectors: Sized) -> DataFrame:
+def pair_scores(entries: DataFrame, query_vectors: Measured) -> DataFrame:
     """The scores of chosen pairs, from their documents' entries labelled with ``query_id``."""
     return sum_products(join_lookup(entries, query_vectors, ["query_id", "term"]))
 
 
-def scores_above(vectors: Vectors, query_vectors: Sized, floors: DataFrame) -> DataFrame:
+def scores_above(vectors: Vectors, query_vectors: Measured, floors: DataFrame) -> DataFrame:
     """Exact scores that include those of all documents reaching their query's ``floor``.
 
     A long query holds common words, and so matches nearly every document. The terms that cost the

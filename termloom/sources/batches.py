@@ -38,9 +38,14 @@ class BatchLog:
         """What the last finished batch noted; nothing if there is none."""
         return self._markers[self.finished[-1]]["notes"] if self._markers else {}
 
-    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """The rows of a table over all batches. Before the first, an empty copy of ``like``."""
-        batches = self.increments(table)
+    def read(
+        self, table: str, like: DataFrame | None = None, noted: Callable[[dict], bool] = lambda notes: True
+    ) -> DataFrame:
+        """The rows of a table; if it has no batch yet, an empty copy of ``like``.
+
+        ``noted`` picks batches by their notes, so that the files of the others are not even listed.
+        """
+        batches = [batch_id for batch_id in self.increments(table) if noted(self._markers[batch_id]["notes"])]
         if batches:
             return self._read(table, batches)
         if like is None:

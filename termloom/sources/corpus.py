@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from termloom.functions.text import document_id
 from termloom.plans.frames import union_all
 from termloom.plans.parallel import task_count
-from termloom.plans.storage import Sized, measure
+from termloom.plans.storage import Measured, measure
 from termloom.sources.filesystem import exists, locate, qualify
 
 _LISTING = "file_path string, is_folder boolean, n_bytes bigint"
@@ -65,7 +65,7 @@ def as_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def _list_levels(spark: SparkSession, root: str) -> Iterator[Sized]:
+def _list_levels(spark: SparkSession, root: str) -> Iterator[Measured]:
     folders = spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
     while True:
         level = measure(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.plans.joins import join_lookup
-from termloom.plans.storage import Sized
+from termloom.plans.storage import Measured
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class PostingFiles:
         laid_out.write.partitionBy("shard").parquet(self.path)
         return self._read(blocks.sparkSession).drop("shard")
 
-    def lookup(self, terms: Sized) -> DataFrame:
+    def lookup(self, terms: Measured) -> DataFrame:
         """The blocks of each ``term`` in a table, together with that table's other columns."""
         spark = terms.frame.sparkSession
         (shards,) = terms.frame.agg(F.collect_set(self._shard())).first()

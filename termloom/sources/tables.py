@@ -1,5 +1,7 @@
 """Parquet tables. A data folder holds each input table as ``<name>.parquet``; times are UTC."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -38,7 +40,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a result as Parquet at a path that must not exist yet, and return it as stored."""
-    frame.write.mode("errorifexists").parquet(path)
+    frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -5,6 +5,8 @@ document, even if a later change replaces it, and a change that is delivered aga
 """
 
 from abc import abstractmethod
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +45,10 @@ class _ArrivalStream(StreamingJob):
 
     def apply(self, rows: DataFrame, batch: BatchWriter) -> None:
         arrivals = measure(rows.distinct(), lowest=F.min("doc_id"), highest=F.max("doc_id"))
+        batch.notes.update(arrivals.totals)
         if self.log.finished:
-            # Ids rise over time, so Parquet's statistics skip nearly all earlier batches.
-            in_range = F.col("doc_id").between(arrivals.totals["lowest"], arrivals.totals["highest"])
-            seen = self.log.read("seen").where(in_range)
+            # Ids rise over time, so few earlier batches have any in the same range.
+            seen = self.log.read("seen", like=rows, noted=partial(_ids_overlap, arrivals.totals))
             arrivals = measure(arrivals.frame.join(seen, "doc_id", "left_anti"))
         vectors, _ = concurrently(
             self.spark,
@@ -64,14 +66,20 @@ class QueryAlertStream(_ArrivalStream):
     """Raises an alert whenever a new document scores at least ``threshold`` for a saved query."""
 
     def __init__(
-        self, folder: str, index: Index, stop_words: DataFrame, queries: DataFrame, threshold: float = 0.15
+        self,
+        spark: SparkSession,
+        folder: str,
+        index: Index,
+        stop_words: DataFrame,
+        queries: DataFrame,
+        threshold: float = 0.15,
     ):
         stop_list, self._keywords = concurrently(
-            index.spark,
+            spark,
             lambda: StopList(stop_words),
             lambda: measure(weigh_queries(index, queries)),
         )
-        super().__init__(index.spark, folder, FrozenStatistics(index.terms, index.n_files, stop_list))
+        super().__init__(spark, folder, FrozenStatistics(index.terms, index.n_files, stop_list))
         self._threshold = threshold
 
     def alerts(self) -> DataFrame:
@@ -87,11 +95,11 @@ class QueryAlertStream(_ArrivalStream):
 class ClusterAssignmentStream(_ArrivalStream):
     """Files each new document under the nearest cluster of one run of a stored model."""
 
-    def __init__(self, folder: str, model: StoredModel, run: Run):
+    def __init__(self, spark: SparkSession, folder: str, model: StoredModel, run: Run):
         statistics, self._centroids = concurrently(
-            model.spark, model.statistics, lambda: CentroidsByTerm.from_table(model.centroids(run), [run])
+            spark, model.statistics, lambda: CentroidsByTerm.from_table(model.centroids(run), [run])
         )
-        super().__init__(model.spark, folder, statistics)
+        super().__init__(spark, folder, statistics)
 
     def assignments(self) -> DataFrame:
         """``change_id``, ``file_path``, ``cluster``, ``distance``."""
@@ -111,10 +119,10 @@ class OnlineKMeansStream(_ArrivalStream):
 
     keeps_unknown_terms = True
 
-    def __init__(self, folder: str, model: StoredModel, run: Run, decay: float = 0.5):
+    def __init__(self, spark: SparkSession, folder: str, model: StoredModel, run: Run, decay: float = 0.5):
         if not 0 <= decay <= 1:
             raise ValueError(f"decay must be between 0 and 1, got {decay}")
-        super().__init__(model.spark, folder, model.statistics())
+        super().__init__(spark, folder, model.statistics())
         self._start = model.centroids(run)
         self._run = run
         self._decay = decay
@@ -152,6 +160,12 @@ class OnlineKMeansStream(_ArrivalStream):
         concurrently(self.spark, move, lambda: batch.append("assignments", filed))
 
 
+def _ids_overlap(one: Mapping, other: Mapping) -> bool:
+    if one["lowest"] is None or other["lowest"] is None:
+        return False
+    return one["lowest"] <= other["highest"] and other["lowest"] <= one["highest"]
+
+
 def _filed(nearest: DataFrame, runs: list[Run], paths: DataFrame) -> DataFrame:
     named = assignment_rows(nearest, runs).join(paths, "doc_id").withColumnRenamed("doc_id", "change_id")
     return named.select("change_id", "file_path", "cluster", reported_distance().alias("distance"))

@@ -99,8 +99,8 @@ class DailyReviewersStream(StreamingJob):
     def apply(self, rows: DataFrame, batch: BatchWriter) -> None:
         arrived = measure(rows, days=F.expr("collect_set(IF(late IS NULL, string(review_day), NULL))"))
         on_time = arrived.frame.where("late IS NULL").drop("late")
-        days = ", ".join(f"DATE '{day}'" for day in arrived.totals["days"]) or "NULL"
-        counted = self.log.read("reviews", like=on_time).where(f"review_day IN ({days})")
+        batch.notes["days"] = sorted(arrived.totals["days"])
+        counted = self._counted_on(set(batch.notes["days"]), like=on_time)
         new, _ = concurrently(
             self.spark,
             lambda: batch.append("reviews", on_time.distinct().join(counted, on_time.columns, "left_anti")),
@@ -118,6 +118,12 @@ class DailyReviewersStream(StreamingJob):
         )
         batch.merge("counts", upserts.where("is_new").drop("is_new"), _latest_daily_counts)
 
+    def _counted_on(self, days: set[str], like: DataFrame) -> DataFrame:
+        """The reviews of the given days that earlier batches have counted."""
+        earlier = self.log.read("reviews", like, noted=lambda notes: not days.isdisjoint(notes["days"]))
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+        return earlier.where(f"review_day IN ({listed or 'NULL'})")
+
 
 def _add_counts(gains: DataFrame) -> DataFrame:
     return gains.groupBy("asin").agg(F.sum("n_reviewers").alias("n_reviewers"))

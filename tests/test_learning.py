@@ -12,7 +12,8 @@ from termloom.learning import recommender
 from termloom.learning.classifier import classify_topics
 from termloom.learning.latent import LatentSpace
 from termloom.learning.mixtures import TopicModel
-from termloom.learning.regression import predict_stars, rank_candidates
+from termloom.learning.ranker import rank_candidates
+from termloom.learning.ratings import predict_stars
 from termloom.operators.packed import PackedVectors
 from termloom.queries import models
 from termloom.search.batch import KeywordSearch

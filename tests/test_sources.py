@@ -88,6 +88,16 @@ def test_a_half_written_batch_is_never_read(spark, tmp_path):
         pass
 
 
+def test_batches_are_picked_by_their_notes(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path))
+    for batch_id in range(2):
+        with log.writing(batch_id) as batch:
+            batch.notes["first"] = 10 * batch_id
+            batch.append("numbers", spark.range(10 * batch_id, 10 * batch_id + 1))
+    assert rows(log.read("numbers", noted=lambda notes: notes["first"] > 0)) == [(10,)]
+    assert rows(log.read("numbers", like=spark.range(5), noted=lambda notes: False)) == []
+
+
 def test_merged_increments_are_folded_now_and_then(spark, table, tmp_path, monkeypatch):
     def add(gains):
         return gains.groupBy("key").agg(F.sum("n").alias("n"))

@@ -148,7 +148,7 @@ def test_each_close_match_raises_one_alert(spark, table, deliver):
     index = index_of(spark, SEVEN_FILES)
     queries = table(SCHEMAS["saved_queries"], [(1, "spark"), (2, "guitar strings"), (3, None)])
     job = deliver(
-        lambda folder: QueryAlertStream(folder, index, stop_table(spark), queries, threshold=0.7),
+        lambda folder: QueryAlertStream(spark, folder, index, stop_table(spark), queries, threshold=0.7),
         "corpus_changes",
         [put(1, "Spark unheard"), put(1, "Spark unheard"), put(2, None), put(3, "guitar cluster")],
         [delete(5, "new/1")],
@@ -157,9 +157,9 @@ def test_each_close_match_raises_one_alert(spark, table, deliver):
     assert rows(job.alerts()) == [(1, 1, "new/1", pytest.approx(1)), (4, 2, "new/4", pytest.approx(0.5**0.5))]
 
 
-def test_new_documents_are_filed_under_a_stored_model(model, deliver):
+def test_new_documents_are_filed_under_a_stored_model(spark, model, deliver):
     job = deliver(
-        lambda folder: ClusterAssignmentStream(folder, model, RUN),
+        lambda folder: ClusterAssignmentStream(spark, folder, model, RUN),
         "corpus_changes",
         [put(1, "root leaf unheard"), put(2, "unheard")],
         [put(1, "root leaf unheard"), put(3, "drum leaf")],
@@ -172,9 +172,9 @@ def test_a_model_refuses_a_run_it_does_not_hold(model):
         model.centroids(Run(COSINE, 3))
 
 
-def test_online_clusters_learn_new_words_and_forget_old_ones(model, deliver):
+def test_online_clusters_learn_new_words_and_forget_old_ones(spark, model, deliver):
     job = deliver(
-        lambda folder: OnlineKMeansStream(folder, model, RUN, decay=0.5),
+        lambda folder: OnlineKMeansStream(spark, folder, model, RUN, decay=0.5),
         "corpus_changes",
         [put(1, "leaf moss")],
         [put(1, "leaf moss"), put(2, "moss")],
