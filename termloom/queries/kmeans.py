@@ -1,5 +1,7 @@
 """k-means over the corpus: its single steps, whole runs and variants."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -224,6 +226,30 @@ def cluster_hierarchy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return variants.bisect(corpus_vectors(spark, sf_dir), depth=3)
 
 
+def _split_sql(level: int) -> str:
+    """``level_<level>`` from the level above it, with a clustering of its own for each branch."""
+    splits = (
+        f"""(WITH RECURSIVE members AS (
+                SELECT doc_id FROM level_{level - 1} WHERE branch = '{"".join(branch)}'
+                QUALIFY count(*) OVER () >= 3
+            ),
+            vectors AS (FROM all_vectors SEMI JOIN members USING (doc_id)),
+            {sql.kmeans("2", "'Cosine_Similarity'")}
+            SELECT doc_id, cluster FROM last_pass)"""
+        for branch in product("01", repeat=level - 1)
+    )
+    return f"""level_{level} AS MATERIALIZED (
+        SELECT doc_id, concat(branch, cluster) AS branch
+        FROM level_{level - 1} LEFT JOIN ({" UNION ALL ".join(splits)}) USING (doc_id)
+    )"""
+
+
+CLUSTER_HIERARCHY_SQL = f"""WITH all_vectors AS MATERIALIZED (WITH {CORPUS_VECTORS} FROM vectors),
+level_0 AS (SELECT DISTINCT doc_id, '' AS branch FROM all_vectors),
+{_split_sql(1)}, {_split_sql(2)}, {_split_sql(3)}
+FROM level_3"""
+
+
 def kmeans_many_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents in fifty fine clusters, learned in a few passes from scattered seeds."""
     return variants.fine_clusters(corpus_vectors(spark, sf_dir), k=50)
