@@ -22,38 +22,45 @@ def recommend(reviews: DataFrame, n: int = 10, context: int = 5) -> DataFrame:
     product's ``n`` strongest links. A reviewer's products vote along them, and popularity settles
     ties and fills the list, down to the last product if need be.
     """
+    histories, catalogue, reviewers = _gather(reviews)
+    links = _strongest_links(histories, catalogue, context, n)
+    unseen = (
+        join_lookup(histories, links, "item")
+        .selectExpr("reviewer_id", "other AS item", "strength")
+        .unionByName(_popular_items(reviewers.frame, catalogue.n_rows, n))
+        .unionByName(histories.selectExpr("reviewer_id", "item", "true AS seen"), allowMissingColumns=True)
+        .groupBy("reviewer_id", "item")
+        .agg(F.sum("strength").alias("score"), F.count("seen").alias("n_seen"))
+        .where("n_seen = 0")
+    )
+    lists = materialize(top_rows(unseen, [comparable("score").desc(), "item"], n, by=["reviewer_id"]))
+    return join_lookup(lists, catalogue.select("item", "asin"), "item").select("reviewer_id", "rank", "asin")
+
+
+def _gather(reviews: DataFrame) -> tuple[DataFrame, Measured, Measured]:
+    """Who first reviewed what and when, the catalogue, and the reviewers.
+
+    A product's ``item`` number is its place in the popularity ranking. A very long history is dealt
+    into strands, so that it is never sorted in one task.
+    """
     firsts = materialize(
         attributed(reviews).groupBy("reviewer_id", "asin").agg(F.min("received_at").alias("received_at"))
     )
-    popularity = firsts.groupBy("asin").agg(F.count("*").alias("n_reviewers"))
-    activity = firsts.groupBy("reviewer_id").agg(F.count("*").alias("n_products"))
-    # From here on a product goes by its place in the popularity ranking. A very long history is
-    # dealt into strands, so that it is never sorted in one task.
-    catalogue, reviewers = concurrently(
-        reviews.sparkSession,
-        lambda: measure(number_rows(popularity, most_reviewed_first()).withColumnRenamed("rank", "item")),
-        lambda: measure(activity.selectExpr("*", f"ceil(n_products / {_PRODUCTS_PER_STRAND}) AS n_strands")),
-    )
-    numbered = join_lookup(firsts, catalogue.select("asin", "item"), "asin")
-    histories = materialize(
-        join_lookup(numbered, reviewers, "reviewer_id").selectExpr(
-            "reviewer_id", "item", "received_at", "pmod(xxhash64(asin), n_strands) AS strand"
-        )
-    )
 
-    load = catalogue.frame.selectExpr("item", "n_reviewers AS load")
-    votes = join_lookup(histories, _strongest_links(histories, catalogue, context, n), "item", load=load)
-    unseen = (
-        votes.selectExpr("reviewer_id", "other AS item", "strength", "false AS seen")
-        .unionByName(_popular_items(reviewers.frame, catalogue.n_rows, n))
-        .unionByName(histories.selectExpr("reviewer_id", "item", "0D AS strength", "true AS seen"))
-        .groupBy("reviewer_id", "item")
-        .agg(F.sum("strength").alias("score"), F.bool_or("seen").alias("seen"))
-        .where("NOT seen")
+    def rank_products() -> Measured:
+        counts = firsts.groupBy("asin").agg(F.count("*").alias("n_reviewers"))
+        return measure(number_rows(counts, most_reviewed_first()).withColumnRenamed("rank", "item"))
+
+    def count_products() -> Measured:
+        counts = firsts.groupBy("reviewer_id").agg(F.count("*").alias("n_products"))
+        return measure(counts.selectExpr("*", f"ceil(n_products / {_PRODUCTS_PER_STRAND}) AS n_strands"))
+
+    catalogue, reviewers = concurrently(reviews.sparkSession, rank_products, count_products)
+    numbered = join_lookup(firsts, catalogue.select("asin", "item"), "asin")
+    histories = join_lookup(numbered, reviewers, "reviewer_id").selectExpr(
+        "reviewer_id", "item", "received_at", "pmod(xxhash64(asin), n_strands) AS strand"
     )
-    lists = top_rows(unseen, [comparable("score").desc(), "item"], n, by=["reviewer_id"])
-    named = join_lookup(lists, catalogue.select("item", "asin"), "item", load=load)
-    return named.select("reviewer_id", "rank", "asin")
+    return materialize(histories), catalogue, reviewers
 
 
 def _strongest_links(histories: DataFrame, catalogue: Measured, context: int, n: int) -> DataFrame:
@@ -80,10 +87,5 @@ def _popular_items(reviewers: DataFrame, n_items: int, n: int) -> DataFrame:
     return (
         reviewers.selectExpr("*", "explode(sequence(1, n_strands)) AS first")
         .repartition("reviewer_id", "first")
-        .selectExpr(
-            "reviewer_id",
-            f"explode(sequence(first, {last}, n_strands)) AS item",
-            "0D AS strength",
-            "false AS seen",
-        )
+        .selectExpr("reviewer_id", f"explode(sequence(first, {last}, n_strands)) AS item", "0D AS strength")
     )

@@ -70,7 +70,7 @@ def co_reviewed(reviews: DataFrame, n: int = 10, prolific_from: int = 256) -> Da
     ordinary = pairs.where(bit == 0)
     others = ordinary.select("reviewer_id", F.col("asin").alias("other_asin"))
     n_matches = activity.totals["load"] - sum(row.load for row in prolific)
-    met = join_many(ordinary.frame, others, "reviewer_id", activity.frame.where(bit == 0), n_matches)
+    met = join_many(ordinary.frame, others, "reviewer_id", n_matches)
     met = met.where("asin < other_asin").selectExpr("asin", "other_asin", "1 AS n_shared")
     if prolific:
         met = met.unionByName(_nominate(pairs.frame.select("asin", bit.alias("bit")), products, n))
@@ -110,7 +110,7 @@ def _nominate(bits: DataFrame, products: Measured, n: int) -> DataFrame:
     load = leaders.frame.groupBy("bit").agg(F.expr("count_if(rank = 1) * double(count(*)) AS load"))
     (n_matches,) = load.agg(total("load")).first()
     offers = leaders.select("bit", F.col("profile").alias("other_profile"), F.col("asin").alias("other_asin"))
-    compared = join_many(leaders.frame.where("rank = 1").select(*key), offers, "bit", load, n_matches)
+    compared = join_many(leaders.frame.where("rank = 1").select(*key), offers, "bit", n_matches)
     overlap = F.expr("bit_count(profile & other_profile)")
     chosen = top_rows(compared, [overlap.desc(), "other_asin"], n + 1, by=key).select(*key, "other_asin")
     return (

@@ -33,9 +33,8 @@ def dot_products(vectors: Vectors, pairs: DataFrame) -> DataFrame:
             "*",
             "IF(a.n_terms <= b.n_terms, doc_a, doc_b) AS shorter",
             "IF(a.n_terms <= b.n_terms, doc_b, doc_a) AS longer",
-            "least(a.n_terms, b.n_terms) AS load",
         ),
-        n_probes=total("load"),
+        n_probes=total(F.least("a.n_terms", "b.n_terms")),
     )
     involved = oriented.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id"))
     entries = measure(vectors.join_documents(involved, "left_semi"))
@@ -43,14 +42,10 @@ def dot_products(vectors: Vectors, pairs: DataFrame) -> DataFrame:
     def entries_as(role: str) -> Measured:
         return entries.select(F.col("doc_id").alias(role), "term", F.col("weight").alias(f"{role}_weight"))
 
-    def load_on(role: str) -> DataFrame:
-        return oriented.frame.groupBy(role).agg(F.sum("load").alias("load"))
-
     names = oriented.frame.select("doc_a", "doc_b", "shorter", "longer")
-    n_probes = oriented.totals["n_probes"]
-    probes = join_many(names, entries_as("shorter"), "shorter", load_on("shorter"), n_probes)
+    probes = join_many(names, entries_as("shorter"), "shorter", oriented.totals["n_probes"])
     sums = (
-        join_lookup(probes, entries_as("longer"), ["longer", "term"], load=load_on("longer"))
+        join_lookup(probes, entries_as("longer"), ["longer", "term"])
         .groupBy("doc_a", "doc_b")
         .agg(F.expr("sum(shorter_weight * longer_weight) AS raw"))
     )
@@ -178,7 +173,7 @@ def _candidates(signatures: DataFrame, bound: float) -> DataFrame:
     shared = measure(join_lookup(stored, loads.select("signature"), "signature", "left_semi"))
     others = shared.select("signature", F.struct("doc_id", "peak", "mass", "reach", "seeker").alias("other"))
     return (
-        join_many(shared.frame.where("seeker"), others, "signature", loads.frame, loads.totals["load"])
+        join_many(shared.frame.where("seeker"), others, "signature", loads.totals["load"])
         .where(
             f"""(doc_id < other.doc_id OR NOT other.seeker AND doc_id > other.doc_id)
                 AND reach * other.reach >= {bound * bound}

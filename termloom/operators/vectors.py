@@ -13,7 +13,7 @@ from termloom.plans.ordering import number_rows, top_rows
 from termloom.plans.parallel import concurrently, full_width
 from termloom.plans.storage import Measured, materialize, measure, store_bucketed
 
-_N_PARTS = "ceil(n_terms / 100000)"
+MAX_TERMS_PER_PART = 100_000
 
 
 @dataclass(frozen=True)
@@ -105,26 +105,27 @@ class Vectors:
 class BucketedVectors(Vectors):
     """Vectors laid out for repeated joins by document, which then leave the entries in place.
 
-    A huge document is cut into parts, each in a bucket of its own.
+    Each ``huge`` document is cut into ``n_parts``, which go to different buckets.
     """
 
     buckets: DataFrame
+    huge: Measured
 
     @classmethod
     def store(cls, vectors: Vectors) -> "BucketedVectors":
         """Write the entries to the shared folder."""
-        sizes = vectors.documents.select("doc_id", "n_terms")
-        parts = vectors.join_documents(sizes).selectExpr(
-            "doc_id", "term", "weight", f"pmod(xxhash64(term), {_N_PARTS}) AS part"
+        n_parts = F.ceil(F.col("n_terms") / MAX_TERMS_PER_PART).alias("n_parts")
+        huge = measure(vectors.documents.frame.select("doc_id", n_parts).where("n_parts > 1"))
+        parts = vectors.join_documents(huge, "left").selectExpr(
+            "doc_id", "term", "weight", "pmod(xxhash64(term), coalesce(n_parts, 1)) AS part"
         )
         buckets = store_bucketed(parts, ["doc_id", "part"], full_width(vectors.spark))
-        return cls(buckets.drop("part"), vectors.terms, vectors.documents, buckets)
+        return cls(buckets.drop("part"), vectors.terms, vectors.documents, buckets, huge)
 
     def join_documents(self, lookup: Measured | DataFrame, how: str = "inner") -> DataFrame:
         rows = lookup.frame if isinstance(lookup, Measured) else lookup
-        sizes = self.documents.select("doc_id", F.expr(f"{_N_PARTS} AS n_parts")).broadcast_if_small()
-        part = F.expr("explode(sequence(0, n_parts - 1)) AS part")
-        per_part = rows.join(sizes, "doc_id").select(*rows.columns, part)
+        part = F.expr("explode(sequence(0, coalesce(n_parts, 1) - 1)) AS part")
+        per_part = rows.join(self.huge.broadcast_if_small(), "doc_id", "left").select(*rows.columns, part)
         return self.buckets.join(per_part.hint("shuffle_hash"), ["doc_id", "part"], how).drop("part")
 
 

@@ -1,8 +1,4 @@
-"""Joins for keys as uneven as words in text or products in reviews.
-
-A ``load`` table has some or all of a join's key columns and, in a column ``load``, the work that
-each value causes.
-"""
+"""Joins for keys as uneven as words in text or products in reviews."""
 
 from collections.abc import Sequence
 
@@ -36,8 +32,8 @@ def join_lookup(
        facts are shuffled.
     3. Otherwise both sides are shuffled, each busy key salted over as many tasks as it needs.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``load`` is read only when the
-    lookup is large, and is counted from ``facts`` if not given.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A large lookup needs the number
+    of facts per key. If that is known, pass it as ``load``: the key and a column ``load``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
@@ -47,10 +43,9 @@ def join_lookup(
         return facts.join(F.broadcast(lookup.frame), keys, how)
 
     spark = facts.sparkSession
-    if load is None:
-        load = facts.groupBy(*keys).agg(F.count("*").alias("load"))
+    load = _count(facts, keys, "load") if load is None else load
     fitting = broadcast_limit(spark) / lookup.n_bytes
-    busy = _BusyKeys(facts, keys, load, full_width(spark), share_of_keys=fitting)
+    busy = _BusyKeys(facts, keys, load.selectExpr("*", "load AS n_facts"), full_width(spark), fitting)
     if busy.share_of_load > _WORTH_A_SECOND_SCAN:
         head = measure(busy.select(lookup.frame))
         if head.is_small:
@@ -59,17 +54,23 @@ def join_lookup(
     return busy.salted_join(facts, lookup.frame, how)
 
 
-def join_many(facts: DataFrame, lookup: Measured, on: str, load: DataFrame, n_matches: float) -> DataFrame:
+def join_many(facts: DataFrame, lookup: Measured, on: str, n_matches: float) -> DataFrame:
     """An inner join that yields many rows for each it reads, spread by the size of its output.
 
-    ``load`` gives the matches to expect for each key, and ``n_matches`` their total.
+    ``n_matches`` is roughly how many rows it will yield.
     """
     width = task_count(facts.sparkSession, n_matches, _MIN_MATCHES_PER_TASK)
     if lookup.is_small:
         return facts.repartition(width, _row_hash(facts)).join(F.broadcast(lookup.frame), on)
+    sizes = _count(facts, [on], "n_facts").join(_count(lookup.frame, [on], "n_partners"), on)
+    load = sizes.selectExpr("*", "double(n_facts) * n_partners AS load")
     return _BusyKeys(facts, [on], load, width).salted_join(facts, lookup.frame, "inner")
 
 
+def _count(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """A hash that sends a row to the same place when its task is retried.
 
@@ -84,7 +85,8 @@ class _BusyKeys:
 
     They are kept as hashes, so their table has a fixed width and is always fit to broadcast. n is
     large enough to catch any key that would overload one of ``width`` tasks, or ``share_of_keys``
-    of all keys if that is more.
+    of all keys if that is more. A key gets salts by its share of the load, but never more than it
+    has facts, so copying the lookup's rows cannot cost more than the join yields.
     """
 
     def __init__(
@@ -92,17 +94,18 @@ class _BusyKeys:
     ):
         self._keys = keys
         self._width = width
-        route = F.xxhash64(*(F.col(k).cast(facts.schema[k].dataType) for k in keys if k in load.columns))
+        route = F.xxhash64(*(F.col(k).cast(facts.schema[k].dataType) for k in keys))
         self._is_busy = route == F.col("_route")
 
-        loads = measure(load.select(route.alias("_route"), "load"), load=total("load"))
+        loads = measure(load.select(route.alias("_route"), "load", "n_facts"), load=total("load"))
         n_slices = _SLICES_PER_TASK * width
         n = min(max(share_of_keys * loads.n_rows, n_slices), _MAX_BUSY_KEYS)
         share = F.col("load") / max(loads.totals["load"], 1)
-        shares = loads.frame.where(share > 1 / n).groupBy("_route").agg(F.sum(share).alias("share"))
-        busy = measure(shares, share=total("share"))
+        n_salts = F.least(F.ceil(F.sum(share) * n_slices), F.sum("n_facts"))
+        routes = loads.frame.where(share > 1 / n).groupBy("_route")
+        busy = measure(routes.agg(F.sum(share).alias("share"), n_salts.alias("_salts")), share=total("share"))
         self.share_of_load = busy.totals["share"]
-        self._table = F.broadcast(busy.frame.selectExpr("_route", f"ceil(share * {n_slices}) AS _salts"))
+        self._table = F.broadcast(busy.frame.drop("share"))
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows with a busy key."""

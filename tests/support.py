@@ -49,9 +49,9 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
 
 
-def plan_of(frame: DataFrame) -> str:
-    """The physical plan as text."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; after an action, the plan that was run."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def write_files(folder: Path, files) -> str:

@@ -8,11 +8,20 @@ from termloom.clustering.join_engine import JoinEngine
 from termloom.clustering.kmeans import kmeans, prepare_engine
 from termloom.clustering.runs import Run
 from termloom.functions.distances import COSINE, EUCLIDEAN
-from termloom.operators.vectors import Vectors
+from termloom.operators.vectors import BucketedVectors, Vectors
 from termloom.settings import MODEL_LIMIT
 from termloom.sources.batches import BatchLog, BatchWriter
 from tests import brute_force
-from tests.support import MANY_PARTITIONS, STOP_WORDS, configured, index_of, rows, topical_texts, vectors_of
+from tests.support import (
+    MANY_PARTITIONS,
+    STOP_WORDS,
+    configured,
+    index_of,
+    plan_of,
+    rows,
+    topical_texts,
+    vectors_of,
+)
 
 TEXTS = topical_texts(45)
 VECTORS = brute_force.unit_vectors(TEXTS, STOP_WORDS)
@@ -77,6 +86,15 @@ def test_the_engine_follows_the_size_of_the_centroids(spark, vectors):
         assert isinstance(prepare_engine(vectors, [Run(COSINE, 3)]), JoinEngine)
 
 
+def test_bucketed_entries_stay_in_place_even_when_documents_are_cut(vectors, monkeypatch):
+    monkeypatch.setattr("termloom.operators.vectors.MAX_TERMS_PER_PART", 50)
+    bucketed = BucketedVectors.store(vectors)
+    assert bucketed.buckets.where("doc_id = 'long'").select("part").distinct().count() > 1
+    entries = bucketed.entries_of(vectors.documents.frame.select("doc_id"))
+    assert "Bucketed: true" in plan_of(entries)
+    assert rows(entries) == rows(vectors.entries)
+
+
 def test_a_run_ends_with_the_first_pass_that_changes_nothing(spark):
     clustering = kmeans(vectors_of(spark, ON_A_LINE), [Run(EUCLIDEAN, 2)], keep_history=True)
     assert passes_of(clustering.history) == ["000011", "000111", "000111"]

@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -45,12 +46,19 @@ def test_a_hot_key_is_spread_over_tasks(facts, lookup, nothing_fits):
 
 def test_a_many_to_many_join_is_spread_by_its_output(facts, any_size):
     others = measure(facts.selectExpr("key", "id AS other"))
-    load = facts.groupBy("key").agg(F.expr("count(*) * count(*) AS load"))
-    joined = join_many(facts, others, "key", load, n_matches=1_008_000)
+    joined = join_many(facts, others, "key", n_matches=1_008_000)
     assert joined.count() == facts.join(others.frame, "key").count()
     assert largest_partition(joined) < 500_000
 
 
+def test_the_many_partners_of_a_single_fact_are_not_copied(spark, table, nothing_fits):
+    partners = measure(spark.range(400_000).selectExpr("0L AS key", "id AS partner"))
+    joined = join_many(table("key bigint", [[0]]), partners, "key", n_matches=400_000)
+    assert joined.toArrow().num_rows == 400_000
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(joined, "formatted"))
+    assert max(map(float, shuffled)) == 400_000
+
+
 def test_a_group_is_numbered_across_ranges(spark, facts):
     with configured(spark, MANY_PARTITIONS):
         numbered = number_rows(facts, [F.desc("id")], by=["key"])
