@@ -60,6 +60,7 @@ class MatrixCentroids:
     def __init__(self, packed: PackedVectors, runs: Sequence[Run], matrix: np.ndarray):
         self.runs = list(runs)
         self.matrix = matrix
+        self.n_bytes = matrix.nbytes
         self._packed = packed
         self._is_in_a_plan = False
 
@@ -87,6 +88,10 @@ class MatrixCentroids:
     def assignments(self) -> DataFrame:
         return self._rows(_assignment_rows, "cluster int, cost double")
 
+    def labels(self, later: Sequence["MatrixCentroids"]) -> DataFrame:
+        shared = [centroids._share_with_a_plan() for centroids in (self, *later)]
+        return self._packed.transform(partial(_label_rows, shared), "clusters array<int>")
+
     def costs(self) -> DataFrame:
         return self._rows(_cost_rows, "costs array<double>")
 
@@ -94,8 +99,12 @@ class MatrixCentroids:
         return _name_slots(self._packed.term_table(self.matrix), self.runs)
 
     def _rows(self, kernel, schema: str) -> DataFrame:
+        bound = partial(kernel, self._share_with_a_plan())
+        return self._packed.transform(bound, f"metric string, k int, {schema}")
+
+    def _share_with_a_plan(self) -> "_SharedCentroids":
         self._is_in_a_plan = True
-        return self._packed.transform(partial(kernel, self._shared), f"metric string, k int, {schema}")
+        return self._shared
 
     @cached_property
     def _shared(self) -> "_SharedCentroids":
@@ -158,6 +167,11 @@ def _assignment_rows(centroids: _SharedCentroids, block: Block) -> Iterator[dict
         yield _names(block, run) | {"cluster": clusters.astype(np.int32), "cost": costs}
 
 
+def _label_rows(passes: Sequence[_SharedCentroids], block: Block) -> Iterator[dict]:
+    labels = [clusters for centroids in passes for _, clusters, _ in centroids.nearest(block)]
+    yield {"doc_id": block.batch["doc_id"], "clusters": as_lists(np.stack(labels, axis=1, dtype=np.int32))}
+
+
 def _cost_rows(centroids: _SharedCentroids, block: Block) -> Iterator[dict]:
     for run, costs in centroids.costs(block):
         yield _names(block, run) | {"costs": as_lists(costs)}

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termloom.clustering.runs import Run, Seeds, Tally
 from termloom.clustering.seeds import seed_centroids
@@ -44,6 +45,8 @@ class JoinEngine:
 class TableCentroids:
     """:class:`~termloom.clustering.runs.Centroids` in a table. Their assignments are stored too."""
 
+    n_bytes = 0
+
     def __init__(self, vectors: Vectors, centroids: CentroidsByTerm, nearest: DataFrame | None = None):
         self.runs = centroids.runs
         self._vectors = vectors
@@ -61,6 +64,14 @@ class TableCentroids:
     def assignments(self) -> DataFrame:
         return assignment_rows(self._nearest(), self.runs)
 
+    def labels(self, later: Sequence["TableCentroids"]) -> DataFrame:
+        clusters = F.array(*(f"{run.name}.cluster" for run in self.runs))
+        own = self._nearest().select("doc_id", clusters.alias("clusters"))
+        if not later:
+            return own
+        rest = later[0].labels(later[1:]).withColumnRenamed("clusters", "rest")
+        return own.join(rest, "doc_id").selectExpr("doc_id", "concat(clusters, rest) AS clusters")
+
     def costs(self) -> DataFrame:
         return self._centroids.costs(self._vectors)
 

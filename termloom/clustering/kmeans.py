@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.clustering.broadcast_engine import BroadcastEngine
+from termloom.clustering.history import History, HistoryRecorder
 from termloom.clustering.join_engine import JoinEngine
 from termloom.clustering.runs import RUN, Centroids, Engine, Run, Tally
 from termloom.clustering.seeds import choose_seeds
@@ -23,11 +24,10 @@ from termloom.functions.distances import denoised, reported_distance
 from termloom.operators.packed import model_fits
 from termloom.operators.vectors import Vectors
 from termloom.plans.frames import literal_frame, union_all
-from termloom.plans.parallel import concurrently, full_width
-from termloom.plans.storage import Measured, materialize
+from termloom.plans.parallel import concurrently
+from termloom.plans.storage import Measured
 
 MAX_PASSES = 100
-_PASSES_PER_HISTORY_WRITE = 16
 
 
 @dataclass(frozen=True)
@@ -57,18 +57,36 @@ class Pass:
 
 @dataclass(frozen=True)
 class Clustering:
-    """The outcome of some runs over ``documents``. ``history`` has every pass, if it was asked for."""
+    """The outcome of some runs over ``documents``. Every pass is ``recorded``, if that was asked for."""
 
-    documents: DataFrame
+    documents: Measured
     last_passes: Sequence[Pass]
     tallies: Sequence[Mapping[Run, Tally]]
-    history: DataFrame | None
+    recorded: History | None
 
     @property
     def runs(self) -> list[Run]:
         """The runs that were made."""
         return list(self.tallies[0])
 
+    @property
+    def history(self) -> DataFrame:
+        """``metric``, ``k``, ``iteration``, ``doc_id``, ``cluster`` of every pass."""
+        return self.all_passes().rows()
+
+    def all_passes(self) -> History:
+        """Every pass of every run."""
+        if self.recorded is None:
+            raise ValueError("the clustering was made without keep_history")
+        return self.recorded
+
+    def final_passes(self) -> History:
+        """The last pass of each run."""
+        recorder = HistoryRecorder(self.documents)
+        for last in self.last_passes:
+            recorder.add(last.iteration, last.used)
+        return recorder.finish()
+
     def run_table(self) -> DataFrame:
         """``metric``, ``k`` of the runs."""
         rows = [(run.metric, run.k) for run in self.runs]
@@ -117,7 +135,7 @@ class Clustering:
         return self._table(rows, schema).withColumn("cost", denoised(F.col("cost")))
 
     def _table(self, rows: list[tuple], schema: str) -> DataFrame:
-        return literal_frame(self.documents.sparkSession, rows, schema)
+        return literal_frame(self.documents.frame.sparkSession, rows, schema)
 
 
 def kmeans(
@@ -156,7 +174,7 @@ def converge(
     """Run from the given centroids to the end."""
     if max_passes < 1:
         raise ValueError(f"max_passes must be at least 1, got {max_passes}")
-    last_passes, tallies, stored, pending = [], [], [], []
+    last_passes, tallies, recorder = [], [], HistoryRecorder(documents)
     for current in passes(start, range(max_passes)):
         tallies.append(current.tallies)
         is_final = not current.moving or current.iteration == max_passes - 1
@@ -164,10 +182,5 @@ def converge(
         cut_short = current.moving if is_final else []
         last_passes += [current.only(runs) for runs in (settled, cut_short) if runs]
         if keep_history:
-            pending.append(current.snapshot())
-            if is_final or len(pending) == _PASSES_PER_HISTORY_WRITE:
-                width = full_width(documents.frame.sparkSession)
-                stored.append(materialize(union_all(pending).coalesce(width)))
-                pending = []
-    history = union_all(stored) if keep_history else None
-    return Clustering(documents.frame.select("doc_id"), last_passes, tallies, history)
+            recorder.add(current.iteration, current.used)
+    return Clustering(documents, last_passes, tallies, recorder.finish() if keep_history else None)

@@ -63,9 +63,13 @@ class Tally:
 
 
 class Centroids(Protocol):
-    """The centroids of some runs at one moment, tied to the documents being clustered."""
+    """The centroids of some runs at one moment, tied to the documents being clustered.
+
+    ``n_bytes`` is the memory that a task needs for them.
+    """
 
     runs: Sequence[Run]
+    n_bytes: int
 
     def only(self, runs: Sequence[Run]) -> Self:
         """The same centroids for fewer runs."""
@@ -76,6 +80,9 @@ class Centroids(Protocol):
     def assignments(self) -> DataFrame:
         """``metric``, ``k``, ``doc_id``, the nearest ``cluster`` and its ``cost``."""
 
+    def labels(self, later: Sequence[Self]) -> DataFrame:
+        """``doc_id`` and its nearest ``clusters``, one per run: here, and then in each of ``later``."""
+
     def costs(self) -> DataFrame:
         """``metric``, ``k``, ``doc_id`` and the ``costs`` of all clusters, in their order."""
 

@@ -230,3 +230,25 @@ def test_snapshot_lines_are_put_together_from_pieces(table, tmp_path, monkeypatc
     expected = ["group_0 : ['c %s', 'd', 'f', 'it's']", "group_1 : []", "group_2 : ['B', 'a', 'e']"]
     assert snapshot.read_text() == "".join(f"{line}\n" for line in expected)
     assert rows(lines, "cluster", "n_docs", "snapshot_line") == list(zip(range(3), [4, 0, 3], expected))
+
+
+def test_snapshots_stay_in_order_across_tasks_and_groups_of_passes(vectors, tmp_path, monkeypatch):
+    monkeypatch.setattr("termloom.clustering.history._MAX_PASSES_PER_GROUP", 2)
+    monkeypatch.setattr(snapshots, "_MIN_LABELS_PER_TASK", 100)
+    monkeypatch.setattr(snapshots, "_IDS_PER_PIECE", 3)
+    snapshots.write_history(kmeans(vectors, RUNS, keep_history=True), str(tmp_path))
+    expected = {
+        f"{run.name}_iter{iteration}.txt": "".join(
+            f"group_{cluster} : {sorted(doc_id for doc_id in clusters if clusters[doc_id] == cluster)}\n"
+            for cluster in range(run.k)
+        )
+        for run in RUNS
+        for iteration, clusters in enumerate(brute_force.kmeans(VECTORS, run.metric, run.k)[0])
+    }
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == expected
+
+
+def test_a_history_that_was_not_kept_cannot_be_written(spark, tmp_path):
+    clustering = kmeans(vectors_of(spark, ON_A_LINE), [Run(EUCLIDEAN, 2)], max_passes=1)
+    with pytest.raises(ValueError, match="keep_history"):
+        snapshots.write_history(clustering, str(tmp_path))
