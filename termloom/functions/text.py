@@ -21,7 +21,10 @@ def tokens_of(text: Column | str) -> Column:
 
 def letters_and_digits(token: Column | str) -> Column:
     """A token without anything but its ASCII letters and digits: ``e-mail`` gives email."""
-    return F.regexp_replace(token, "[^A-Za-z0-9]+", "")
+    # Most tokens have nothing to lose, and finding that out is cheaper than copying them.
+    is_clean = F.regexp_like(token, F.lit(r"^[A-Za-z0-9]*+\z"))
+    unchanged = F.col(token) if isinstance(token, str) else token
+    return F.when(is_clean, unchanged).otherwise(F.regexp_replace(token, "[^A-Za-z0-9]+", ""))
 
 
 def document_id(file_path: Column | str) -> Column:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from termloom.functions.common import at_least, total
 from termloom.functions.distances import cosine_distance, denoised, euclidean_distance
-from termloom.functions.weights import normalized
+from termloom.operators.dots import dot_products
 from termloom.operators.vectors import Vectors, fingerprint
 from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.parallel import full_width
-from termloom.plans.storage import Measured, materialize, measure
+from termloom.plans.storage import materialize, measure
 
 # Bounds are loosened by this much, so that rounding can only let candidates in, never shut one out.
 _TOLERANCE = 1e-6
@@ -17,46 +17,6 @@ _MAX_TERMS_FOR_TERM_PAIRS = 160
 _MAX_TERMS_PER_TASK = 1_000_000
 
 
-def dot_products(vectors: Vectors, pairs: DataFrame) -> DataFrame:
-    """``doc_a``, ``doc_b``, ``dot``, ``square_a``, ``square_b`` for distinct pairs of documents.
-
-    Pairs that name an unknown document are left out. The terms of the shorter document are looked
-    up in the longer one, so a huge document costs no more than its partners are long.
-    """
-    described = pairs.select("doc_a", "doc_b")
-    for side in "ab":
-        details = F.struct("n_terms", "norm", "divisor").alias(side)
-        documents = vectors.documents.select(F.col("doc_id").alias(f"doc_{side}"), details)
-        described = join_lookup(described, documents, f"doc_{side}")
-    oriented = measure(
-        described.selectExpr(
-            "*",
-            "IF(a.n_terms <= b.n_terms, doc_a, doc_b) AS shorter",
-            "IF(a.n_terms <= b.n_terms, doc_b, doc_a) AS longer",
-        ),
-        n_probes=total(F.least("a.n_terms", "b.n_terms")),
-    )
-    involved = oriented.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id"))
-    entries = measure(vectors.join_documents(involved, "left_semi"))
-
-    def entries_as(role: str) -> Measured:
-        return entries.select(F.col("doc_id").alias(role), "term", F.col("weight").alias(f"{role}_weight"))
-
-    names = oriented.frame.select("doc_a", "doc_b", "shorter", "longer")
-    probes = join_many(names, entries_as("shorter"), "shorter", oriented.totals["n_probes"])
-    sums = (
-        join_lookup(probes, entries_as("longer"), ["longer", "term"])
-        .groupBy("doc_a", "doc_b")
-        .agg(F.expr("sum(shorter_weight * longer_weight) AS raw"))
-    )
-    dot = normalized(F.coalesce("raw", F.lit(0.0)), F.expr("a.divisor * b.divisor"))
-    lengths = (normalized(F.col(f"{side}.norm"), F.col(f"{side}.divisor")) for side in "ab")
-    squares = ((length * length).alias(f"square_{side}") for side, length in zip("ab", lengths))
-    return oriented.frame.join(sums, ["doc_a", "doc_b"], "left").select(
-        "doc_a", "doc_b", dot.alias("dot"), *squares
-    )
-
-
 def pair_distances(vectors: Vectors, pairs: DataFrame) -> DataFrame:
     """Add ``cosine_distance`` and ``euclidean_distance`` to rows of ``left_doc``, ``right_doc``.
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from termloom.functions.distances import COSINE, EUCLIDEAN
-from termloom.operators import similarity
+from termloom.operators import dots, similarity
 from termloom.operators.neighbours import nearest_documents
 from termloom.operators.similarity import pair_distances, similar_pairs
 from tests import brute_force
@@ -41,6 +41,15 @@ def test_distances_of_given_pairs(vectors, table, any_size):
     assert [row[3:] for row in rows(pair_distances(vectors, pairs))] == expected + [(None, None)] * 3
 
 
+@pytest.mark.parametrize("max_terms", [0, 20])
+def test_long_documents_are_multiplied_term_by_term(vectors, table, monkeypatch, any_size, max_terms):
+    monkeypatch.setattr(dots, "_MAX_TERMS_PER_ROW", max_terms)
+    pairs = [(a, b) for a in ("d001", "longer", "word", "zero") for b in sorted(VECTORS)]
+    found = dots.dot_products(vectors, table("doc_a string, doc_b string", pairs))
+    expected = [(a, b, pytest.approx(brute_force.dot(VECTORS[a], VECTORS[b]))) for a, b in pairs]
+    assert rows(found, "doc_a", "doc_b", "dot") == expected
+
+
 def test_distances_of_vectors_that_are_not_normalised(spark, table):
     pairs = table("left_doc bigint, right_doc bigint", [(0, 1)])
     distances = pair_distances(vectors_of(spark, [[3, 4], [3]]), pairs)
