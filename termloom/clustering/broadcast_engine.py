@@ -85,6 +85,11 @@ class MatrixCentroids:
         }
         return tallies, MatrixCentroids(self._packed, self.runs, means)
 
+    def retire(self) -> None:
+        """From now on the matrix lives only in its broadcast, which Spark can keep on disk."""
+        self._share_with_a_plan()
+        del self.matrix
+
     def assignments(self) -> DataFrame:
         return self._rows(_assignment_rows, "cluster int, cost double")
 
@@ -96,7 +101,7 @@ class MatrixCentroids:
         return self._rows(_cost_rows, "costs array<double>")
 
     def table(self) -> DataFrame:
-        return _name_slots(self._packed.term_table(self.matrix), self.runs)
+        return _name_slots(self._packed.term_table(self._share_with_a_plan().matrix), self.runs)
 
     def _rows(self, kernel, schema: str) -> DataFrame:
         bound = partial(kernel, self._share_with_a_plan())

@@ -17,6 +17,7 @@ from termloom.plans.storage import Measured, materialize
 from termloom.settings import model_limit
 
 _MAX_PASSES_PER_GROUP = 16
+_NAMES = "snapshot int, metric string, k int, iteration int"
 
 
 class Snapshot(NamedTuple):
@@ -41,10 +42,15 @@ class History:
         numbered = spread.selectExpr("first + place AS snapshot", "doc_id", "cluster")
         return self.named(numbered).select(*RUN, "iteration", "doc_id", "cluster")
 
+    def followed_by(self, other: "History") -> "History":
+        """These snapshots and then others of the same documents."""
+        shifted = other.labels.withColumn("first", F.col("first") + len(self.snapshots))
+        return History([*self.snapshots, *other.snapshots], self.labels.union(shifted), self.n_documents)
+
     def named(self, rows: DataFrame) -> DataFrame:
         """Replace the number in a column ``snapshot`` by ``metric``, ``k`` and ``iteration``."""
         numbered = ((number, *snapshot) for number, snapshot in enumerate(self.snapshots))
-        names = literal_frame(rows.sparkSession, numbered, "snapshot int, metric string, k int, iteration int")
+        names = literal_frame(rows.sparkSession, numbered, _NAMES)
         # One row per run and pass.
         return rows.join(F.broadcast(names), "snapshot").drop("snapshot")
 

@@ -61,6 +61,9 @@ class TableCentroids:
         updated = self._centroids.updated(self._vectors, self._nearest(), tallies)
         return tallies, TableCentroids(self._vectors, updated)
 
+    def retire(self) -> None:
+        """Tables take no memory."""
+
     def assignments(self) -> DataFrame:
         return assignment_rows(self._nearest(), self.runs)
 

@@ -11,6 +11,8 @@ The rules are the same whichever engine executes them:
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +51,11 @@ class Pass:
         tallies = {run: self.tallies[run] for run in runs}
         return Pass(self.iteration, self.used.only(runs), self.updated.only(runs), tallies)
 
+    def retire(self) -> None:
+        """Give up the memory that only further passes would need."""
+        self.used.retire()
+        self.updated.retire()
+
     def snapshot(self) -> DataFrame:
         """``metric``, ``k``, ``iteration``, ``doc_id``, ``cluster``."""
         iteration = F.lit(self.iteration).alias("iteration")
@@ -87,6 +94,12 @@ class Clustering:
             recorder.add(last.iteration, last.used)
         return recorder.finish()
 
+    def beside(self, other: "Clustering") -> "Clustering":
+        """This outcome together with that of other runs over the same documents."""
+        tallies = [own | others for own, others in zip_longest(self.tallies, other.tallies, fillvalue={})]
+        recorded = self.recorded and self.recorded.followed_by(other.all_passes())
+        return Clustering(self.documents, [*self.last_passes, *other.last_passes], tallies, recorded)
+
     def run_table(self) -> DataFrame:
         """``metric``, ``k`` of the runs."""
         rows = [(run.metric, run.k) for run in self.runs]
@@ -103,6 +116,13 @@ class Clustering:
         )
         return ended.select(*RUN, "doc_id", "cluster", distance, "passes", "converged")
 
+    def clusters(self) -> DataFrame:
+        """``metric``, ``k``, ``doc_id``, ``cluster``, ``passes``.
+
+        Unlike :meth:`assignments`, this takes one scan even for runs that ended in different passes.
+        """
+        return self.final_passes().rows().selectExpr(*RUN, "doc_id", "cluster", "iteration + 1 AS passes")
+
     def centroids(self) -> DataFrame:
         """The final means: ``metric``, ``k``, ``cluster``, ``term``, ``weight``, ``n_docs``."""
         table = union_all(last.updated.table() for last in self.last_passes)
@@ -122,7 +142,7 @@ class Clustering:
     def costs_to_means(self) -> DataFrame:
         """``metric``, ``k``, ``doc_id``, its ``cluster`` and its ``costs`` to all final means."""
         costs = union_all(last.updated.costs() for last in self.last_passes)
-        return self.assignments().select(*RUN, "doc_id", "cluster").join(costs, [*RUN, "doc_id"])
+        return self.clusters().drop("passes").join(costs, [*RUN, "doc_id"])
 
     def trace(self) -> DataFrame:
         """A row per run and pass: ``iteration``, ``n_changed``, ``n_empty`` and the total ``cost``."""
@@ -141,18 +161,30 @@ class Clustering:
 def kmeans(
     vectors: Vectors, runs: Sequence[Run], max_passes: int = MAX_PASSES, keep_history: bool = False
 ) -> Clustering:
-    """Cluster ``vectors`` once per run. The runs share every scan and drop out as they end."""
+    """Cluster ``vectors`` once per run. The runs share every scan and drop out as they end.
+
+    Runs whose centroids can be broadcast singly but not all at once take turns, in groups that fit.
+    A few more scans cost far less than joining the centroids.
+    """
+    groups = _group_runs(vectors, runs)
     engine, seeds = concurrently(
-        vectors.spark, lambda: prepare_engine(vectors, runs), lambda: choose_seeds(vectors.documents, runs)
+        vectors.spark,
+        lambda: prepare_engine(vectors, groups[0]),
+        lambda: choose_seeds(vectors.documents, runs),
     )
-    return converge(vectors.documents, engine.seed(seeds), max_passes, keep_history)
+    outcomes = []
+    for group in groups:
+        if outcomes:
+            for last in outcomes[-1].last_passes:
+                last.retire()
+        start = engine.seed({run: seeds[run] for run in group})
+        outcomes.append(converge(vectors.documents, start, max_passes, keep_history))
+    return reduce(Clustering.beside, outcomes)
 
 
 def prepare_engine(vectors: Vectors, runs: Sequence[Run]) -> Engine:
     """Broadcast the centroids if the measured vocabulary lets them fit, and join them if not."""
-    if model_fits(vectors.spark, vectors.terms.n_rows, sum(run.k for run in runs)):
-        return BroadcastEngine.prepare(vectors)
-    return JoinEngine.prepare(vectors)
+    return (BroadcastEngine if _centroids_fit(vectors, runs) else JoinEngine).prepare(vectors)
 
 
 def passes(
@@ -184,3 +216,19 @@ def converge(
         if keep_history:
             recorder.add(current.iteration, current.used)
     return Clustering(documents, last_passes, tallies, recorder.finish() if keep_history else None)
+
+
+def _centroids_fit(vectors: Vectors, runs: Sequence[Run]) -> bool:
+    return model_fits(vectors.spark, vectors.terms.n_rows, sum(run.k for run in runs))
+
+
+def _group_runs(vectors: Vectors, runs: Sequence[Run]) -> list[list[Run]]:
+    """Groups whose centroids fit together. If one run's must be joined anyway, all share that join."""
+    if not all(_centroids_fit(vectors, [run]) for run in runs):
+        return [list(runs)]
+    groups = [[]]
+    for run in runs:
+        if not _centroids_fit(vectors, [*groups[-1], run]):
+            groups.append([])
+        groups[-1].append(run)
+    return groups

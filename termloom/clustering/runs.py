@@ -77,6 +77,9 @@ class Centroids(Protocol):
     def step(self, previous: Self | None) -> tuple[dict[Run, Tally], Self]:
         """Assign every document, count who moved since ``previous``, and compute the new means."""
 
+    def retire(self) -> None:
+        """Give up the memory that :meth:`only` and :meth:`step` need. The tables stay available."""
+
     def assignments(self) -> DataFrame:
         """``metric``, ``k``, ``doc_id``, the nearest ``cluster`` and its ``cost``."""
 

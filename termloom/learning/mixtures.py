@@ -62,7 +62,8 @@ class TopicModel:
 
     def top_terms(self, n: int = 5) -> DataFrame:
         """``topic`` and its ``n`` likeliest ``top_terms``."""
-        cells = self.packed.term_table(self.topics.T).withColumnRenamed("slot", "topic")
+        by_term = self.vectors.spark.sparkContext.broadcast(self.topics.T)
+        cells = self.packed.term_table(by_term).withColumnRenamed("slot", "topic")
         leading = top_rows(cells, [comparable("weight").desc(), "term"], n, by=["topic"])
         return leading.groupBy("topic").agg(
             F.expr("sort_array(collect_list(struct(rank, term))).term AS top_terms")

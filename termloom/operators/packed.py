@@ -13,6 +13,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,11 +146,10 @@ class PackedVectors:
             sums = sums.repartition("slice").mapInArrow(partial(_sum_slices, n_cells), _SLICES)
         return _views(_add_slices(sums.toArrow().to_batches(), n_cells), shapes)
 
-    def term_table(self, dense: np.ndarray) -> DataFrame:
+    def term_table(self, matrix: Broadcast) -> DataFrame:
         """The non-zero cells of a matrix with a row for each term: ``slot``, ``term``, ``weight``."""
         schema = f"slot int, term {type_of(self.vocabulary.frame, 'term')}, weight double"
-        shared = self.spark.sparkContext.broadcast(dense)
-        return self._spread_vocabulary.mapInArrow(partial(_label_cells, shared), schema)
+        return self._spread_vocabulary.mapInArrow(partial(_label_cells, matrix), schema)
 
     @cached_property
     def _spread_vocabulary(self) -> DataFrame:

@@ -68,6 +68,8 @@ def check_against_brute_force(vectors):
         ]
     assert rows(clustering.history) == history
     assert rows(clustering.centroids().drop("n_docs")) == centroids
+    assert rows(clustering.clusters()) == rows(clustering.assignments().drop("distance", "converged"))
+    assert rows(clustering.trace(), "metric", "k", "iteration") == sorted({row[:3] for row in history})
 
 
 def test_every_pass_and_centroid_matches_brute_force(vectors, any_size):
@@ -80,6 +82,12 @@ def test_sums_of_many_tasks_are_added_in_a_shuffle(spark, vectors):
         check_against_brute_force(vectors)
 
 
+def test_runs_that_do_not_fit_together_take_turns_instead_of_being_joined(spark, vectors, monkeypatch):
+    monkeypatch.delattr(JoinEngine, "prepare")
+    with configured(spark, {MODEL_LIMIT: str(vectors.terms.n_rows * 7 * 8)}):
+        check_against_brute_force(vectors)
+
+
 def test_the_engine_follows_the_size_of_the_centroids(spark, vectors):
     with configured(spark, {MODEL_LIMIT: str(vectors.terms.n_rows * 2 * 8)}):
         assert isinstance(prepare_engine(vectors, [Run(COSINE, 2)]), BroadcastEngine)
