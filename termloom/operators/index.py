@@ -101,12 +101,14 @@ class FrozenStatistics:
         return Vectors.from_entries(weighed, normalize=True)
 
 
-def build_index(documents: DataFrame, stop_words: DataFrame, ids: DataFrame | None = None) -> Index:
+def build_index(
+    documents: DataFrame, stop_words: DataFrame, ids: DataFrame | None = None, min_tasks: int = 1
+) -> Index:
     """Index ``doc_id``, ``text``. Every row counts in N, also when rows share an id.
 
-    For ``ids`` see :func:`~termloom.operators.terms.analyze`.
+    For ``ids`` and ``min_tasks`` see :mod:`termloom.operators.terms`.
     """
-    return Index.from_postings(*analyze(documents, stop_words, ids, store=True))
+    return Index.from_postings(*analyze(documents, stop_words, ids, store=True, min_tasks=min_tasks))
 
 
 def index_products(reviews: DataFrame, stop_words: DataFrame) -> Index:

@@ -15,7 +15,7 @@ from termloom.functions.common import once
 from termloom.functions.text import letters_and_digits, tokens_of
 from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import concurrently, spread, task_count
-from termloom.plans.storage import materialize, measure
+from termloom.plans.storage import measure, store_columns
 
 MAX_INLINE_STOP_WORDS = 5_000
 _MIN_TEXTS_PER_TASK = 250
@@ -58,8 +58,8 @@ class Census:
     large_documents: Sequence[Any]
 
 
-def take_census(documents: DataFrame) -> Census:
-    """Count a corpus from its ids alone."""
+def take_census(documents: DataFrame, min_tasks: int = 1) -> Census:
+    """Count a corpus from its ids alone. ``min_tasks`` is for texts known to be few but long."""
     rows = (
         documents.rollup("doc_id")
         .agg(F.count("*").alias("n"), F.grouping("doc_id").alias("is_total"))
@@ -68,7 +68,7 @@ def take_census(documents: DataFrame) -> Census:
         .take(1 + _MAX_LARGE_DOCUMENTS)
     )
     n_texts = rows[0].n if rows else 0
-    n_tasks = task_count(documents.sparkSession, n_texts, _MIN_TEXTS_PER_TASK)
+    n_tasks = max(task_count(documents.sparkSession, n_texts, _MIN_TEXTS_PER_TASK), min_tasks)
     return Census(n_texts, n_tasks, [row.doc_id for row in rows[1:] if row.n > n_texts / n_tasks / 2])
 
 
@@ -103,9 +103,7 @@ def count_terms_per_text(texts: DataFrame, stop_list: StopList, n_texts: int) ->
     Texts are shuffled before they are split. That moves far fewer bytes than shuffling their terms,
     and it leaves each text's postings together for later sums.
     """
-    keys = [name for name in texts.columns if name != "text"]
-    placed = texts.repartition(task_count(texts.sparkSession, n_texts, _MIN_TEXTS_PER_TASK), *keys)
-    return extract_terms(placed, stop_list).groupBy(*keys, "term").agg(F.count("*").alias("tf"))
+    return _count(texts, stop_list, task_count(texts.sparkSession, n_texts, _MIN_TEXTS_PER_TASK))
 
 
 def count_terms(documents: DataFrame, stop_list: StopList, census: Census, store: bool = False) -> DataFrame:
@@ -115,19 +113,23 @@ def count_terms(documents: DataFrame, stop_list: StopList, census: Census, store
     With ``store`` the postings are computed now and kept for repeated use.
     """
     if not census.large_documents:
-        postings = count_terms_per_text(documents.select("doc_id", "text"), stop_list, census.n_texts)
-        return materialize(postings) if store else postings
+        postings = _count(documents.select("doc_id", "text"), stop_list, census.n_tasks)
+        return store_columns(postings) if store else postings
 
     is_large = F.col("doc_id").isin(census.large_documents)
     shard = F.when(is_large, F.pmod(F.xxhash64(*documents.columns), F.lit(4 * census.n_tasks)))
     texts = documents.select("doc_id", shard.alias("shard"), "text")
-    counts = materialize(count_terms_per_text(texts, stop_list, census.n_texts))
+    counts = store_columns(_count(texts, stop_list, census.n_tasks))
     merged = counts.where("shard IS NOT NULL").groupBy("doc_id", "term").agg(F.sum("tf").alias("tf"))
-    return counts.where("shard IS NULL").drop("shard").unionByName(materialize(merged) if store else merged)
+    return counts.where("shard IS NULL").drop("shard").unionByName(store_columns(merged) if store else merged)
 
 
 def analyze(
-    documents: DataFrame, stop_words: DataFrame, ids: DataFrame | None = None, store: bool = False
+    documents: DataFrame,
+    stop_words: DataFrame,
+    ids: DataFrame | None = None,
+    store: bool = False,
+    min_tasks: int = 1,
 ) -> tuple[DataFrame, int]:
     """The postings of a corpus, as from :func:`count_terms`, and the number of its texts.
 
@@ -137,7 +139,7 @@ def analyze(
     stop_list, census = concurrently(
         documents.sparkSession,
         lambda: StopList(stop_words),
-        lambda: take_census(documents if ids is None else ids),
+        lambda: take_census(documents if ids is None else ids, min_tasks),
     )
     return count_terms(documents, stop_list, census, store), census.n_texts
 
@@ -156,3 +158,9 @@ def audit_tokens(documents: DataFrame, stop_list: StopList) -> DataFrame:
     return cleaned.withColumn("outcome", F.expr(outcome)).selectExpr(
         "written AS token", "outcome", "IF(outcome = 'kept', token, NULL) AS term", "occurrences"
     )
+
+
+def _count(texts: DataFrame, stop_list: StopList, n_tasks: int) -> DataFrame:
+    keys = [name for name in texts.columns if name != "text"]
+    terms = extract_terms(texts.repartition(n_tasks, *keys), stop_list)
+    return terms.groupBy(*keys, "term").agg(F.count("*").alias("tf"))

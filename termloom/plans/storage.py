@@ -47,6 +47,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store_columns(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` for the largest tables: Parquet is far smaller, and scans skip columns."""
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def store_bucketed(frame: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
     """Store ``frame`` so that later joins on ``keys`` do not shuffle it.
 

@@ -30,7 +30,10 @@ _PARALLEL_REMOTE_READS = 16
 
 
 class CorpusFolder:
-    """A folder tree, listed once. ``listing`` has each file's ``file_path`` relative to it."""
+    """A folder tree, listed once.
+
+    ``listing`` has each file's ``file_path`` relative to it. ``n_tasks`` follows from their sizes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._root = qualify(spark, folder)
@@ -38,7 +41,7 @@ class CorpusFolder:
             raise FileNotFoundError(f"no such document folder: {folder}")
         levels = list(_list_levels(spark, self._root))
         cost = sum((level.totals["content"] or 0) + level.n_rows * _OPEN_COST_BYTES for level in levels)
-        self._n_tasks = task_count(spark, cost, _MIN_BYTES_PER_TASK)
+        self.n_tasks = task_count(spark, cost, _MIN_BYTES_PER_TASK)
         self.listing = union_all(level.frame for level in levels).where("NOT is_folder")
 
     def read(self) -> DataFrame:
@@ -47,7 +50,7 @@ class CorpusFolder:
         Names, line ends and byte order marks are kept as they are. Files are read as UTF-8.
         """
         return (
-            self.listing.repartition(self._n_tasks, "file_path")
+            self.listing.repartition(self.n_tasks, "file_path")
             .mapInArrow(partial(_read_files, self._root), "file_path string, content binary")
             .select(
                 "file_path",

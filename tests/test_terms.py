@@ -59,6 +59,12 @@ def test_a_document_with_a_third_of_all_files_is_split_and_merged(spark, table):
     assert rows(analyze(documents, stop_table(spark))[0]) == expected_postings(texts, STOP_WORDS)
 
 
+def test_a_few_long_texts_can_be_given_more_tasks(spark, table):
+    postings, _ = analyze(table(DOCUMENTS, SEVEN_FILES), stop_table(spark), min_tasks=5)
+    assert postings.rdd.getNumPartitions() == 5
+    assert rows(postings) == expected_postings(SEVEN_FILES, STOP_WORDS)
+
+
 @pytest.mark.parametrize("inline_limit", [100, 2])
 def test_a_short_and_a_long_stop_list_treat_tokens_alike(spark, table, monkeypatch, inline_limit):
     monkeypatch.setattr(terms, "MAX_INLINE_STOP_WORDS", inline_limit)
