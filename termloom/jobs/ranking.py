@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators.products import top_products, with_report_line
-from termloom.operators.records import check_metadata, check_reviews
+from termloom.operators.records import check_metadata, check_review_ids
 from termloom.plans.parallel import concurrently
 from termloom.plans.storage import materialize
 from termloom.sources.filesystem import require_absent
@@ -30,7 +30,7 @@ def rank_products(
     require_absent(spark, output)
     reviews, metadata = concurrently(
         spark,
-        lambda: check_reviews(read_archive(spark, review_files)),
+        lambda: check_review_ids(read_archive(spark, review_files)),
         lambda: check_metadata(read_archive(spark, metadata_files)),
     )
 

@@ -67,15 +67,16 @@ class CheckedLines:
             )
 
 
-def parse_reviews(lines: DataFrame) -> DataFrame:
-    """Add ``asin``, ``reviewer_id``, ``overall``, ``unix_time`` and ``reason`` to review lines."""
-    fields = {
-        "asin": _string("asin"),
-        "reviewer_id": _string("reviewerID"),
-        "overall": _number("overall"),
-        "unix_time": _integer("unixReviewTime"),
-    }
-    parsed = _with_record(lines, ["asin", "reviewerID", "overall", "unixReviewTime"])
+def parse_reviews(lines: DataFrame, ids_only: bool = False) -> DataFrame:
+    """Add ``asin``, ``reviewer_id``, ``overall``, ``unix_time`` and ``reason`` to review lines.
+
+    ``ids_only`` leaves out the two numbers, which have no bearing on the reason.
+    """
+    keys, fields = ["asin", "reviewerID"], {"asin": _string("asin"), "reviewer_id": _string("reviewerID")}
+    if not ids_only:
+        keys += ["overall", "unixReviewTime"]
+        fields |= {"overall": _number("overall"), "unix_time": _integer("unixReviewTime")}
+    parsed = _with_record(lines, keys)
     problem = F.expr("IF(asin IS NULL OR reviewer_id IS NULL, 'missing_field', NULL)")
     return _with_reason(parsed.withColumns(fields), problem)
 
@@ -96,6 +97,11 @@ def check_reviews(lines: DataFrame) -> CheckedLines:
     return _store("reviews", parse_reviews(lines))
 
 
+def check_review_ids(lines: DataFrame) -> CheckedLines:
+    """:func:`check_reviews` for jobs that need only who reviewed what. The same lines are bad."""
+    return _store("reviews", parse_reviews(lines, ids_only=True))
+
+
 def check_metadata(lines: DataFrame) -> CheckedLines:
     """Parse metadata lines once, for jobs that use both the good and the bad ones."""
     return _store("metadata", parse_metadata(lines))

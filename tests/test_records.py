@@ -90,3 +90,11 @@ def test_every_line_is_either_a_record_or_rejected(archive):
     assert checked.rejected.count() == checked.n_bad == len(BAD_METADATA)
     with pytest.raises(BadRecordsError, match="part.json"):
         checked.require_clean()
+
+
+def test_reading_only_the_ids_rejects_the_same_reviews(table):
+    endings = ["'overall': 'five'}", "'overall': 1.2.3}", "'unixReviewTime': [1}", "'unixReviewTime': None}"]
+    texts = [f"{{'asin': 'A', 'reviewerID': 'u', {ending}" for ending in endings] + [*BAD_METADATA]
+    lines = table(LINES, [(number, "a.json", text) for number, text in enumerate(texts)])
+    ids = parse_reviews(lines, ids_only=True)
+    assert sorted(ids.collect()) == sorted(parse_reviews(lines).drop("overall", "unix_time").collect())
