@@ -160,6 +160,16 @@ def test_a_latent_space_of_full_rank_keeps_the_order_of_keyword_search(seven, ta
     assert [doc_id for _, doc_id in rows(hits, "rank", "doc_id")] == ["f2.txt", "f1.txt", "f4.txt", "f6.txt"]
 
 
+def test_latent_queries_get_the_same_hits_however_many_share_a_scan(topical, table, monkeypatch):
+    space = LatentSpace.fit(topical, n_dimensions=6)
+    keywords = table(KEYWORDS, [(1, "t0w1", 1), (2, "t1w1", 1), (3, "t2w1", 2), (3, "t1w9", 1)])
+    together = rows(space.search(keywords), "query_id", "rank", "doc_id")
+    monkeypatch.setattr("termloom.learning.latent._QUERIES_PER_SCAN", 2)
+    assert len(together) == 30
+    assert rows(space.search(keywords), "query_id", "rank", "doc_id") == together
+    assert space.search(keywords.where("false")).isEmpty()
+
+
 def test_a_model_too_large_for_all_terms_keeps_the_commonest(spark, seven):
     with configured(spark, {MODEL_LIMIT: str(3 * 8)}):
         packed = PackedVectors.for_model(seven.vectors(), width=1)
