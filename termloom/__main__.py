@@ -7,9 +7,11 @@ from termloom.clustering.kmeans import MAX_PASSES
 from termloom.functions.distances import METRICS
 from termloom.functions.weights import SCHEMES
 from termloom.jobs.clustering import cluster_folder
+from termloom.jobs.index import create_index, refresh_index, search_index
 from termloom.jobs.ingest import ingest_corpus, ingest_metadata, ingest_reviews
 from termloom.jobs.ranking import rank_products
 from termloom.jobs.search import search_folder
+from termloom.jobs.tables import run_query
 from termloom.settings import session_builder
 
 
@@ -30,10 +32,13 @@ def build_parser() -> argparse.ArgumentParser:
     rank.add_argument("-n", type=int, default=10, help="length of the report")
     rank.add_argument("--quarantine", help="set bad lines aside in this table instead of failing")
 
-    search = add("search", search_folder, "query_file", "stop_list", "folder", "output")
-    search.add_argument("-n", type=int, default=10, help="length of the report")
-    search.add_argument("--scheme", choices=SCHEMES, default="tfidf", help="term weighting")
-    search.add_argument("--normalize", action="store_true", help="clean keywords like document words")
+    for search in (
+        add("search", search_folder, "query_file", "stop_list", "folder", "output"),
+        add("search-index", search_index, "query_file", "store", "output"),
+    ):
+        search.add_argument("-n", type=int, default=10, help="length of the report")
+        search.add_argument("--scheme", choices=SCHEMES, default="tfidf", help="term weighting")
+        search.add_argument("--normalize", action="store_true", help="clean keywords like document words")
 
     cluster = add("cluster", cluster_folder, "stop_list", "folder", "output")
     cluster.add_argument("--ks", type=int, nargs="+", default=range(2, 9), help="numbers of clusters")
@@ -44,6 +49,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("ingest-reviews", ingest_reviews, "files", "table", "quarantine")
     add("ingest-metadata", ingest_metadata, "files", "table", "quarantine")
     add("ingest-corpus", ingest_corpus, "folder", "table")
+
+    add("create-index", create_index, "table", "stop_list", "store")
+    refresh = add("refresh-index", refresh_index, "changes", "store")
+    refresh.add_argument("--compact", action="store_true", help="rewrite the index without outdated postings")
+
+    add("query", run_query, "name", "tables", "output")
     return parser
 
 

@@ -16,7 +16,7 @@ from termloom.operators.terms import StopList, count_terms_per_text
 from termloom.plans.frames import literal_frame
 from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import concurrently
-from termloom.plans.storage import materialize, measure, scratch_path
+from termloom.plans.storage import Measured, measure, scratch_path, store_columns
 from termloom.sources.batches import BatchLog
 from termloom.sources.tables import write_table
 
@@ -153,18 +153,57 @@ class IndexStore:
                 lambda: batch.append("changes", newer.frame.select(*_CHANGE_COLUMNS)),
             )
 
+    def compact(self) -> None:
+        """Rewrite the store without the postings of replaced and deleted files.
+
+        The index stays the same; it only opens faster once refreshes have piled up.
+        """
+        if not self._log.increments("changes"):
+            return
+        with self._log.writing(len(self._log.finished)) as batch:
+            batch.notes.update(self._log.notes())
+            concurrently(
+                self._log.spark,
+                lambda: batch.replace("postings", self._live_postings()),
+                lambda: batch.replace("changes", latest_changes(self._log.read("changes"))),
+            )
+
     def open(self) -> Index:
-        """The index of the files as they now stand, without reading any of their texts."""
+        """The index of the files as they now stand, without reading any of their texts.
+
+        Files of one name are added up. While those names are few, only their postings are shuffled.
+        """
+        live, shared = concurrently(self._log.spark, self._live_postings, self._shared_names)
+        postings = live.select(document_id("file_path").alias("doc_id"), "term", "tf")
+        if shared.is_small:
+            added = _add_postings(join_lookup(postings, shared, "doc_id", "left_semi"))
+            merged = join_lookup(postings, shared, "doc_id", "left_anti").unionByName(added)
+        else:
+            merged = _add_postings(postings)
+        return Index.from_postings(store_columns(merged), self._log.notes()["n_files"])
+
+    def _live_postings(self) -> DataFrame:
+        """The postings of each file's current version."""
         postings = self._log.read("postings")
-        if self._log.increments("changes"):
-            winners = latest_changes(self._log.read("changes")).selectExpr("file_path", "change_id AS winner")
-            postings = join_lookup(postings, winners, "file_path", "left").where("change_id <=> winner")
-        per_document = postings.groupBy(document_id("file_path").alias("doc_id"), "term")
-        merged = materialize(per_document.agg(F.sum("tf").alias("tf")))
-        return Index.from_postings(merged, self._log.notes()["n_files"])
+        if not self._log.increments("changes"):
+            return postings
+        winners = latest_changes(self._log.read("changes")).selectExpr("file_path", "change_id AS winner")
+        versioned = join_lookup(postings, winners, "file_path", "left")
+        return versioned.where("change_id <=> winner").drop("winner")
+
+    def _shared_names(self) -> Measured:
+        """The ``doc_id`` values that more than one path has ever had."""
+        originals = self._log.read("original_files")
+        paths = originals.unionByName(self._log.read("changes", like=originals).select("file_path"))
+        names = paths.groupBy(document_id("file_path").alias("doc_id"))
+        return measure(names.agg(F.expr("min(file_path) < max(file_path) AS shared")).where("shared"))
 
     def _file_states(self, like: DataFrame) -> DataFrame:
         """The last known version of every path. An original file's is null and so the oldest."""
         changes = self._log.read("changes", like=like).select(*_CHANGE_COLUMNS)
         originals = self._log.read("original_files").withColumn("deleted", F.lit(False))
         return latest_changes(changes.unionByName(originals, allowMissingColumns=True))
+
+
+def _add_postings(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("doc_id", "term").agg(F.sum("tf").alias("tf"))

@@ -6,7 +6,7 @@ from termloom.operators.incremental import IndexStore, ReviewerCountStore
 from termloom.sources import batches
 from termloom.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import STOP_WORDS, rows, stop_table
+from tests.support import NOTHING_FITS, STOP_WORDS, configured, rows, stop_table
 
 
 def stop_before_marker(monkeypatch, batch_id):
@@ -83,3 +83,11 @@ def test_a_refreshed_index_equals_a_fresh_one(spark, table, tmp_path, monkeypatc
     assert index.n_files == 5
     found = {(doc_id, term): tf for doc_id, term, tf in rows(index.postings)}
     assert found == brute_force.postings(texts, STOP_WORDS)
+
+    restarted.compact()
+    compacted = IndexStore(spark, str(tmp_path))
+    compacted.refresh(second)
+    assert batches.BatchLog(spark, str(tmp_path)).read("postings").where("term = 'four'").isEmpty()
+    with configured(spark, NOTHING_FITS):
+        assert rows(compacted.open().postings) == rows(index.postings)
+    assert compacted.open().n_files == 5

@@ -1,6 +1,7 @@
 """The whole jobs, from made-up files to written output."""
 
 import gzip
+from datetime import datetime
 
 import pytest
 
@@ -10,7 +11,9 @@ from termloom.jobs.clustering import cluster_folder
 from termloom.jobs.ingest import ingest_corpus, ingest_metadata, ingest_reviews
 from termloom.jobs.ranking import rank_products
 from termloom.jobs.search import search_folder
+from termloom.jobs.tables import ready_made_queries
 from termloom.operators.records import BadRecordsError
+from termloom.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.support import SEVEN_FILES, STOP_WORDS, rows, write_files
 
@@ -116,3 +119,27 @@ def test_ingesting_metadata_and_documents(spark, at):
     assert rows(ingest_corpus(spark, *at("docs", "documents")), "doc_id", "file_text") == SEVEN_FILES
     with pytest.raises(FileExistsError):
         ingest_corpus(spark, *at("docs", "documents"))
+
+
+def test_a_stored_and_refreshed_index_answers_like_the_changed_folder(spark, table, at, tmp_path):
+    changes = [(1, "f1.txt", "delete", None), (2, "new.txt", "put", "spark guitar")]
+    dated = [(*change, datetime(2025, 1, 1)) for change in changes]
+    table(SCHEMAS["corpus_changes"], dated).write.parquet(*at("changes"))
+    table(SCHEMAS["corpus_files"], SEVEN_FILES).write.parquet(*at("files"))
+    main(["create-index", *at("files", "stop.txt", "store")])
+    main(["refresh-index", *at("changes", "store"), "--compact"])
+    main(["search-index", *at("query.txt", "store", "from index")])
+
+    write_files(tmp_path / "changed", [*SEVEN_FILES[1:], ("new.txt", "spark guitar")])
+    expected = search_folder(spark, *at("query.txt", "stop.txt", "changed", "from folder"))
+    (report,) = (tmp_path / "from index").glob("part-*")
+    assert report.read_text().splitlines() == [line for _, line in rows(expected, "rank", "report_line")]
+
+
+def test_a_ready_made_query_runs_from_the_command_line(spark, table, at):
+    table(SCHEMAS["products"], [("A", 2.0, None, None, None)]).write.parquet(*at("tables/products.parquet"))
+    main(["query", "product_price_lists", *at("tables", "out")])
+    assert rows(spark.read.parquet(*at("out"))) == [("A", [2.0], 0)]
+    with pytest.raises(ValueError, match="unknown query"):
+        main(["query", "corpus_index", *at("tables", "other")])
+    assert {"batch_search", "topic_mixtures", "stream_corpus_sync"} <= ready_made_queries().keys()
