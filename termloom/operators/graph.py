@@ -10,25 +10,27 @@ from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.ordering import top_rows
 from termloom.plans.storage import Measured, materialize, measure
 
+_MIN_PAIRS_TO_SHRINK = 2_000_000
+
 
 def dense_core(reviews: DataFrame, k: int = 5) -> DataFrame:
     """The largest set of pairs in which every product and every reviewer has at least ``k``.
 
     Returns ``asin``, ``reviewer_id``, and their ``n_reviewers`` and ``n_products`` within the core.
-    Weak products and reviewers are peeled off until none is left. The pairs are stored once; a
-    pass shuffles only the degrees and the pairs of those who just dropped out.
+    Weak products and reviewers are peeled off until none is left. A pass shuffles only the degrees
+    and the pairs of those who just dropped out. Once most pairs are gone the rest are stored anew,
+    so that the many late passes scan little more than the core.
     """
-    pairs = materialize(reviewer_pairs(reviews))
-    ends = pairs.selectExpr(
-        "stack(2, true, string(asin), string(reviewer_id), false, string(reviewer_id), string(asin))"
-        " AS (is_product, node, neighbour)"
-    )
-    key = ["is_product", "node"]
-    is_weak = F.col("degree") < k
-    degrees = measure(ends.groupBy(*key).agg(F.count("*").alias("degree")), n_weak=F.count_if(is_weak))
-    load = degrees.frame.withColumnRenamed("degree", "load")
+    key, is_weak = ["is_product", "node"], F.col("degree") < k
+    totals = {"n_weak": F.count_if(is_weak), "n_ends": total("degree")}
+    pairs = measure(reviewer_pairs(reviews))
+    degrees = measure(_ends(pairs.frame).groupBy(*key).agg(F.count("*").alias("degree")), **totals)
+    stored_degrees = degrees
     while degrees.totals["n_weak"]:
-        cut = join_lookup(ends, degrees.where(is_weak).select(*key), key, "left_semi", load)
+        if pairs.n_rows > _MIN_PAIRS_TO_SHRINK and degrees.totals["n_ends"] < pairs.n_rows:
+            pairs, stored_degrees = measure(_with_degrees(pairs.frame, degrees)), degrees
+        load = stored_degrees.frame.withColumnRenamed("degree", "load")
+        cut = join_lookup(_ends(pairs.frame), degrees.where(is_weak).select(*key), key, "left_semi", load)
         losses = cut.selectExpr("NOT is_product AS is_product", "neighbour AS node", "NULL AS degree")
         remaining = (
             degrees.frame.where(~is_weak)
@@ -36,14 +38,8 @@ def dense_core(reviews: DataFrame, k: int = 5) -> DataFrame:
             .groupBy(*key)
             .agg(F.expr("max(degree) - count_if(degree IS NULL) AS degree"))
         )
-        degrees = measure(remaining.where("degree IS NOT NULL"), n_weak=F.count_if(is_weak))
-
-    core = pairs
-    for is_product, node, degree in ((True, "asin", "n_reviewers"), (False, "reviewer_id", "n_products")):
-        side = degrees.where(F.col("is_product") == is_product)
-        named = F.col("node").cast(pairs.schema[node].dataType).alias(node)
-        core = join_lookup(core, side.select(named, F.col("degree").alias(degree)), node)
-    return core.select("asin", "reviewer_id", "n_reviewers", "n_products")
+        degrees = measure(remaining.where("degree IS NOT NULL"), **totals)
+    return _with_degrees(pairs.frame, degrees)
 
 
 def co_reviewed(reviews: DataFrame, n: int = 10, prolific_from: int = 256) -> DataFrame:
@@ -93,6 +89,24 @@ def co_reviewed(reviews: DataFrame, n: int = 10, prolific_from: int = 256) -> Da
     )
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """Each pair as seen from its product and from its reviewer: ``is_product``, ``node``, ``neighbour``."""
+    return pairs.selectExpr(
+        "stack(2, true, string(asin), string(reviewer_id), false, string(reviewer_id), string(asin))"
+        " AS (is_product, node, neighbour)"
+    )
+
+
+def _with_degrees(pairs: DataFrame, degrees: Measured) -> DataFrame:
+    """The pairs that have both their ends in ``degrees``, with ``n_reviewers`` and ``n_products``."""
+    kept = pairs.select("asin", "reviewer_id")
+    for is_product, node, degree in ((True, "asin", "n_reviewers"), (False, "reviewer_id", "n_products")):
+        side = degrees.where(F.col("is_product") == is_product)
+        named = F.col("node").cast(pairs.schema[node].dataType).alias(node)
+        kept = join_lookup(kept, side.select(named, F.col("degree").alias(degree)), node)
+    return kept.select("asin", "reviewer_id", "n_reviewers", "n_products")
+
+
 def _nominate(bits: DataFrame, products: Measured, n: int) -> DataFrame:
     """Every pair that could be listed although it shares only prolific reviewers.
 

@@ -120,6 +120,15 @@ def test_the_core_is_what_remains_after_peeling(table, any_size):
     assert rows(core) == [(*pair, 2, 2) for pair in square]
 
 
+def test_the_core_is_the_same_when_the_pairs_are_stored_anew(table, monkeypatch):
+    monkeypatch.setattr(graph, "_MIN_PAIRS_TO_SHRINK", 0)
+    square = [(asin, who) for asin in "xy" for who in "xy"]
+    tail = [("x", "a"), ("b", "a"), ("b", "c"), ("d", "c")]
+    passers_by = [("d", f"once{i}") for i in range(20)]
+    core = graph.dense_core(table(REVIEWS, square + tail + passers_by), k=2)
+    assert rows(core) == [(*pair, 2, 2) for pair in square]
+
+
 def test_the_core_matches_repeated_filtering_and_may_be_empty(table):
     kept = sorted(uneven_pairs())
     for _ in range(len(kept)):
