@@ -13,7 +13,7 @@ from termloom.operators.terms import StopList, analyze, count_terms_per_text
 from termloom.operators.vectors import Vectors
 from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import concurrently, spread
-from termloom.plans.storage import Measured, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure, store_columns
 
 
 @dataclass(frozen=True)
@@ -72,9 +72,16 @@ class Index:
         weighed = self.frequencies.withColumn("weight", term_weight(scheme, self.n_files))
         return Vectors.unit_length(weighed, self.terms).entries
 
-    def vectors(self, scheme: str = "tfidf") -> Vectors:
-        """The documents that have terms, as vectors of length 1."""
-        return Vectors.unit_length(self.weights(scheme), self.terms)
+    def vectors(self, scheme: str = "tfidf", reread: bool = True) -> Vectors:
+        """The documents that have terms, as vectors of length 1.
+
+        A vocabulary too large to broadcast makes weighing a shuffle. The weights are then stored,
+        unless the caller wants little but the norms and is not going to ``reread`` them.
+        """
+        weights = self.weights(scheme)
+        if reread and not self.terms.is_small:
+            weights = store_columns(weights)
+        return Vectors.unit_length(weights, self.terms)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from termloom.functions.weights import normalized
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import number_rows, top_rows
 from termloom.plans.parallel import concurrently, full_width
-from termloom.plans.storage import Measured, materialize, measure, store_bucketed
+from termloom.plans.storage import Measured, materialize, measure, store_bucketed, store_columns
 
 MAX_TERMS_PER_PART = 100_000
 
@@ -166,6 +166,8 @@ def posting_blocks(vectors: Vectors, block_size: int = 1000) -> DataFrame:
     """
     frequencies = vectors.terms.select("term", "df")
     entries = join_lookup(vectors.entries, frequencies, "term", load=vectors.term_load)
+    if not (vectors.terms.is_small and vectors.documents.is_small):
+        entries = store_columns(entries)
     single = entries.where(F.col("df") <= block_size).withColumn("block", F.lit(0))
     numbered = number_rows(entries.where(F.col("df") > block_size), ["doc_id"], by=["term"])
     several = numbered.withColumn("block", F.expr(f"int((rank - 1) DIV {block_size})")).drop("rank")

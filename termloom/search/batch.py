@@ -25,7 +25,7 @@ class KeywordSearch:
         self.query_ids = queries.select("query_id")
         self.vectors, self.keywords = concurrently(
             index.spark,
-            lambda: index.vectors(scheme),
+            lambda: index.vectors(scheme, reread=False),
             lambda: measure(weigh_queries(index, queries, normalize)),
         )
 

@@ -12,7 +12,8 @@ from termloom.sources.corpus import CorpusFolder
 from termloom.sources.lines import number_lines, read_archive, read_stop_words
 from termloom.sources.postings import PostingFiles
 from termloom.sources.reports import write_report
-from tests.support import SEVEN_FILES, configured, index_of, plan_of, rows, write_files
+from tests.compare import assert_same_rows
+from tests.support import NOTHING_FITS, SEVEN_FILES, configured, index_of, plan_of, rows, write_files
 
 
 def test_a_folder_tree_is_read_without_losing_a_file_or_a_byte(spark, tmp_path):
@@ -121,3 +122,12 @@ def test_the_inverted_index_is_read_by_term(spark, table, tmp_path):
         ("data", 0, 4, ["f1.txt", "f2.txt", "f4.txt"]),
         ("data", 1, 4, ["f6.txt"]),
     ]
+
+
+def test_posting_blocks_are_the_same_when_nothing_can_be_broadcast(spark):
+    def blocks():
+        return posting_blocks(index_of(spark, SEVEN_FILES).vectors(), block_size=3).toArrow()
+
+    with configured(spark, NOTHING_FITS):
+        shuffled = blocks()
+    assert_same_rows(shuffled, blocks())
