@@ -19,7 +19,7 @@ class TermStatisticsStream(StreamingJob):
     """Document frequencies over a stream of ``file_path``, ``file_text``.
 
     Files that share a name are one document even when they come in different batches. Only for
-    such names does a batch look up which terms were counted before.
+    such names does a batch look up which terms were counted before, and only in the batches that had them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: DataFrame):
@@ -40,10 +40,12 @@ class TermStatisticsStream(StreamingJob):
         return as_documents(stream)
 
     def apply(self, rows: DataFrame, batch: BatchWriter) -> None:
+        batch.notes["number"] = len(self.log.finished)
+        number = F.lit(batch.notes["number"]).alias("batch")
         census, names = concurrently(
             self.spark,
             lambda: take_census(rows),
-            lambda: batch.append("names", rows.select("doc_id").distinct()),
+            lambda: batch.append("names", rows.select("doc_id", number).distinct()),
         )
         batch.notes["n_files"] = self.n_files + census.n_texts
         postings = batch.append("postings", self._mark_new(count_terms(rows, self._stop_list, census), names))
@@ -56,10 +58,13 @@ class TermStatisticsStream(StreamingJob):
         """Add ``is_new``: whether no earlier file of the same name had the term."""
         if not self.log.finished:
             return postings.withColumn("is_new", F.lit(True))
-        recurring = measure(join_lookup(self.log.read("names"), names, "doc_id", "left_semi").distinct())
+        sightings = join_lookup(self.log.read("names"), names, "doc_id", "left_semi")
+        recurring = measure(sightings, batches=F.collect_set("batch"))
         if not recurring.n_rows:
             return postings.withColumn("is_new", F.lit(True))
-        counted = self.log.read("postings").where("is_new").selectExpr("doc_id", "term", "false AS is_new")
+        batches = set(recurring.totals["batches"])
+        stored = self.log.read("postings", noted=lambda notes: notes["number"] in batches)
+        counted = stored.where("is_new").selectExpr("doc_id", "term", "false AS is_new")
         earlier = measure(join_lookup(counted, recurring, "doc_id", "left_semi"))
         marked = postings.join(earlier.broadcast_if_small(), ["doc_id", "term"], "left")
         return marked.fillna({"is_new": True})
