@@ -15,10 +15,11 @@ from termloom.functions.common import once
 from termloom.functions.text import letters_and_digits, tokens_of
 from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import concurrently, spread, task_count
-from termloom.plans.storage import measure, store_columns
+from termloom.plans.storage import materialize, measure, store_columns
 
 MAX_INLINE_STOP_WORDS = 5_000
 _MIN_TEXTS_PER_TASK = 250
+_MIN_TEXTS_FOR_PARQUET = 50_000
 _MAX_LARGE_DOCUMENTS = 10_000
 
 
@@ -112,16 +113,17 @@ def count_terms(documents: DataFrame, stop_list: StopList, census: Census, store
     The texts of a very large document are spread over all tasks, and only its counts are merged.
     With ``store`` the postings are computed now and kept for repeated use.
     """
+    keep = store_columns if census.n_texts >= _MIN_TEXTS_FOR_PARQUET else materialize
     if not census.large_documents:
         postings = _count(documents.select("doc_id", "text"), stop_list, census.n_tasks)
-        return store_columns(postings) if store else postings
+        return keep(postings) if store else postings
 
     is_large = F.col("doc_id").isin(census.large_documents)
     shard = F.when(is_large, F.pmod(F.xxhash64(*documents.columns), F.lit(4 * census.n_tasks)))
     texts = documents.select("doc_id", shard.alias("shard"), "text")
-    counts = store_columns(_count(texts, stop_list, census.n_tasks))
+    counts = keep(_count(texts, stop_list, census.n_tasks))
     merged = counts.where("shard IS NOT NULL").groupBy("doc_id", "term").agg(F.sum("tf").alias("tf"))
-    return counts.where("shard IS NULL").drop("shard").unionByName(store_columns(merged) if store else merged)
+    return counts.where("shard IS NULL").drop("shard").unionByName(keep(merged) if store else merged)
 
 
 def analyze(

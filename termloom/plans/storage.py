@@ -48,7 +48,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def store_columns(frame: DataFrame) -> DataFrame:
-    """:func:`materialize` for the largest tables: Parquet is far smaller, and scans skip columns."""
+    """:func:`materialize` for large tables. Parquet is slower to commit, but smaller and read by column."""
     path = scratch_path(frame.sparkSession, "table")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

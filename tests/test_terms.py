@@ -52,11 +52,15 @@ def test_counting_terms_shuffles_once_and_stays_in_the_jvm(spark, table):
     assert "Python" not in plan_of(postings)
 
 
-def test_a_document_with_a_third_of_all_files_is_split_and_merged(spark, table):
+@pytest.mark.parametrize("parquet_from", [0, 10_000])
+def test_a_document_with_a_third_of_all_files_is_split_and_merged(spark, table, monkeypatch, parquet_from):
+    monkeypatch.setattr(terms, "_MIN_TEXTS_FOR_PARQUET", parquet_from)
     texts = [("index.txt" if i < 600 else f"d{i}", f"shared word{i // 7} Shared") for i in range(1800)]
     documents = table(DOCUMENTS, texts)
     assert take_census(documents).large_documents == ["index.txt"]
-    assert rows(analyze(documents, stop_table(spark))[0]) == expected_postings(texts, STOP_WORDS)
+    for store in (False, True):
+        postings, _ = analyze(documents, stop_table(spark), store=store)
+        assert rows(postings) == expected_postings(texts, STOP_WORDS)
 
 
 def test_a_few_long_texts_can_be_given_more_tasks(spark, table):
