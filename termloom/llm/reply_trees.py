@@ -59,12 +59,16 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
             F.col("link.score").alias("total"),
         )
     )
-    leaves = reaches[-1].where("above IS NULL").join(reaches[0].selectExpr("above AS node"), "node", "left_anti")
+    parents = reaches[0].selectExpr("above AS node").distinct()
+    leaves = reaches[-1].where("above IS NULL").join(parents, "node", "left_anti")
     scored = leaves.selectExpr("node.tree_id", "node", "depth", "round(total / depth, 9) AS branch_score")
     chosen = top_rows(scored, [F.desc("branch_score"), F.desc("depth"), "node"], per_tree, by=["tree_id"])
     steps = _unfold(chosen.selectExpr("node", "int(rank) AS branch", "branch_score", "depth - 1 AS turn"), reaches)
 
     said = rows.groupBy("node").agg(F.max(F.struct("score", "parent_id", "role", "text")).alias("said"))
+    if per_tree is None:
+        # A root then lies on any number of paths, and Spark splits such a key only against a stored table.
+        said = store(said)
     return steps.join(said, "node").select(
         "node.tree_id", "branch", "branch_score", "turn", "node.message_id", "said.role", "said.text"
     )
