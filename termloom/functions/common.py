@@ -29,3 +29,8 @@ def once(value: Column) -> Column:
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def set_fingerprint(*columns: str) -> Column:
+    """An aggregate over distinct rows: 128 bits that only groups with the same set of rows share."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(salt), *columns)) for salt in range(2)))

@@ -1,14 +1,14 @@
 """Sparse vectors in long form, and the tables exported from them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.common import comparable
+from termloom.functions.common import comparable, set_fingerprint
 from termloom.functions.weights import normalized
-from termloom.plans.joins import join_lookup
+from termloom.plans.joins import BusyKeys, join_lookup
 from termloom.plans.ordering import number_rows, top_rows
 from termloom.plans.parallel import concurrently, full_width
 from termloom.plans.storage import Measured, materialize, measure, store_bucketed, store_columns
@@ -110,6 +110,7 @@ class BucketedVectors(Vectors):
 
     buckets: DataFrame
     huge: Measured
+    busy_terms: dict[int, BusyKeys] = field(default_factory=dict)
 
     @classmethod
     def store(cls, vectors: Vectors) -> "BucketedVectors":
@@ -122,10 +123,15 @@ class BucketedVectors(Vectors):
         buckets = store_bucketed(parts, ["doc_id", "part"], full_width(vectors.spark))
         return cls(buckets.drop("part"), vectors.terms, vectors.documents, buckets, huge)
 
+    def join_terms(self, lookup: Measured | DataFrame, how: str = "inner") -> DataFrame:
+        return join_lookup(self.raw, lookup, "term", how, self.term_load, self.busy_terms)
+
     def join_documents(self, lookup: Measured | DataFrame, how: str = "inner") -> DataFrame:
         rows = lookup.frame if isinstance(lookup, Measured) else lookup
-        part = F.expr("explode(sequence(0, coalesce(n_parts, 1) - 1)) AS part")
-        per_part = rows.join(self.huge.broadcast_if_small(), "doc_id", "left").select(*rows.columns, part)
+        per_part = rows.selectExpr("*", "explode(array(0L)) AS part")
+        if self.huge.n_rows:
+            part = F.expr("explode(sequence(0, coalesce(n_parts, 1) - 1)) AS part")
+            per_part = rows.join(self.huge.broadcast_if_small(), "doc_id", "left").select(*rows.columns, part)
         return self.buckets.join(per_part.hint("shuffle_hash"), ["doc_id", "part"], how).drop("part")
 
 
@@ -138,7 +144,7 @@ def document_norms(entries: DataFrame) -> DataFrame:
 
 def fingerprint() -> Column:
     """An aggregate over a document's entries: 128 bits that only equal vectors share."""
-    return F.expr("struct(bit_xor(xxhash64(term, weight)), bit_xor(xxhash64(weight, term))) AS fingerprint")
+    return set_fingerprint("term", "weight").alias("fingerprint")
 
 
 def keywords(vectors: Vectors, n: int = 10) -> DataFrame:

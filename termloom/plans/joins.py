@@ -22,6 +22,7 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "inner",
     load: DataFrame | None = None,
+    known: "dict[int, BusyKeys] | None" = None,
 ) -> DataFrame:
     """Join ``facts``, in which one key may hold most rows, to ``lookup``.
 
@@ -33,7 +34,9 @@ def join_lookup(
     3. Otherwise both sides are shuffled, each busy key salted over as many tasks as it needs.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A large lookup needs the number
-    of facts per key. If that is known, pass it as ``load``: the key and a column ``load``.
+    of facts per key. If that is known, pass it as ``load``: the key and a column ``load``. A caller
+    that joins the same facts again and again passes the same dict as ``known`` each time, and their
+    busy keys are then found only once for lookups of about one size.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
@@ -44,8 +47,11 @@ def join_lookup(
 
     spark = facts.sparkSession
     load = _count(facts, keys, "load") if load is None else load
-    fitting = broadcast_limit(spark) / lookup.n_bytes
-    busy = _BusyKeys(facts, keys, load.selectExpr("*", "load AS n_facts"), full_width(spark), fitting)
+    known, size = {} if known is None else known, lookup.n_bytes.bit_length()
+    if size not in known:
+        fitting = broadcast_limit(spark) / 2**size
+        known[size] = BusyKeys(facts, keys, load.selectExpr("*", "load AS n_facts"), full_width(spark), fitting)
+    busy = known[size]
     if busy.share_of_load > _WORTH_A_SECOND_SCAN:
         head = measure(busy.select(lookup.frame))
         if head.is_small:
@@ -64,7 +70,7 @@ def join_many(facts: DataFrame, lookup: Measured, on: str, n_matches: float) ->
         return facts.repartition(width, _row_hash(facts)).join(F.broadcast(lookup.frame), on)
     sizes = _count(facts, [on], "n_facts").join(_count(lookup.frame, [on], "n_partners"), on)
     load = sizes.selectExpr("*", "double(n_facts) * n_partners AS load")
-    return _BusyKeys(facts, [on], load, width).salted_join(facts, lookup.frame, "inner")
+    return BusyKeys(facts, [on], load, width).salted_join(facts, lookup.frame, "inner")
 
 
 def _count(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -80,7 +86,7 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.lit(0), *exact)
 
 
-class _BusyKeys:
+class BusyKeys:
     """The keys with over one n-th of a join's load, of which there cannot be more than n.
 
     They are kept as hashes, so their table has a fixed width and is always fit to broadcast. n is

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MAX_CONCURRENT_ACTIONS = 8
 _FULL_TASK_FACTOR = 50
+_LARGEST_TASK_FACTOR = 250
 _MAX_WAVES = 16
 
 
@@ -23,13 +24,14 @@ def task_count(spark: SparkSession, n_rows: int, min_rows: int) -> int:
     """How many tasks to give a stage whose cost lies in computing rather than in its input bytes.
 
     Adaptive execution sizes stages by bytes and would run these on too few cores. ``min_rows`` is
-    the least work worth a task. Cores are filled first; more tasks follow once those grow large.
+    the least work worth a task. Cores are filled first; more tasks follow once those grow large,
+    beyond the configured width if they would otherwise grow without bound.
     """
     cores = spark.sparkContext.defaultParallelism
     smallest = math.ceil(n_rows / min_rows)
     ceiling = max(full_width(spark), _MAX_WAVES * cores)
     waves = math.ceil(smallest / _FULL_TASK_FACTOR / cores)
-    return max(1, min(smallest, waves * cores, ceiling))
+    return max(1, min(smallest, waves * cores, ceiling), math.ceil(smallest / _LARGEST_TASK_FACTOR))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Whatever is stored here outlives the executor that computed it and starts a fres
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -96,8 +96,8 @@ class Measured:
         return replace(self, frame=kept) if self.is_small else measure(kept)
 
 
-def measure(frame: DataFrame, **totals: Column) -> Measured:
-    """Store ``frame``, taking its size and any named aggregates in the same pass."""
+def measure(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, /, **totals: Column) -> Measured:
+    """Store ``frame`` with ``keep``, taking its size and any named aggregates in the same pass."""
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_bytes_sql, frame.schema)])
     observation = Observation()
     observed = frame.observe(
@@ -106,7 +106,7 @@ def measure(frame: DataFrame, **totals: Column) -> Measured:
         F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    stored = materialize(observed)
+    stored = keep(observed)
     figures = dict(observation.get)
     return Measured(stored, figures.pop("n_rows"), figures.pop("n_bytes"), figures)
 
