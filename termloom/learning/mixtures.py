@@ -1,124 +1,122 @@
 """Overlapping topics: the soft counterpart of k-means.
 
 A topic is a distribution over terms and a document is a mixture of topics (probabilistic latent
-semantic analysis). Both are fitted by expectation maximisation, one scan per pass. The model reads
+semantic analysis). Both are tables, fitted to all terms by expectation maximisation. The model reads
 TF-IDF weights rather than counts, so common words do not take over every topic and a long document
 has no more say than a short one.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.clustering.broadcast_engine import BroadcastEngine
+from termloom.clustering.kmeans import converge, prepare_engine
 from termloom.clustering.runs import Run
 from termloom.clustering.seeds import scattered_seeds
 from termloom.functions.common import comparable
 from termloom.functions.distances import COSINE
-from termloom.operators.packed import Block, PackedVectors, as_lists
+from termloom.functions.weights import normalized
+from termloom.operators.factors import elementwise, gram
 from termloom.operators.vectors import Vectors
+from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import top_rows
+from termloom.plans.parallel import concurrently
+from termloom.plans.storage import Measured, materialize, measure
 
 _DRAFTS_PER_TOPIC = 4
 _DRAFT_PASSES = 3
-_STEPS_PER_DOCUMENT = 8
 _TERM_SMOOTHING = 1e-4
 _SHARE_SMOOTHING = 1e-3
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``topics`` has a row per topic, with the probability of each term of the packed vocabulary."""
+    """How much weight each of ``terms`` and ``documents`` has in each topic, as their ``factor``."""
 
     vectors: Vectors
-    packed: PackedVectors
-    topics: np.ndarray
+    n_topics: int
+    terms: Measured
+    documents: Measured
 
     @classmethod
-    def fit(cls, vectors: Vectors, n_topics: int = 10, n_passes: int = 6) -> "TopicModel":
-        """Learn topics from vectors without negative weights. Terms of one document play no part."""
-        n_drafts = _DRAFTS_PER_TOPIC * n_topics
-        packed = PackedVectors.for_model(vectors, n_drafts, min_df=2)
-        topics = _distributions(_merge_drafts(_draft_topics(vectors, packed, n_drafts), n_topics))
+    def fit(cls, vectors: Vectors, n_topics: int = 10, n_passes: int = 8) -> "TopicModel":
+        """Learn topics from vectors without negative weights, starting from k-means clusters."""
+        even = vectors.documents.frame.select("doc_id", "divisor", elementwise(n_topics, lambda _: "1D"))
+        model = cls(vectors, n_topics, _store_terms(_first_topics(vectors, n_topics), n_topics), measure(even))
         for _ in range(n_passes):
-            shared = vectors.spark.sparkContext.broadcast(topics)
-            topics = _distributions(*packed.accumulate(partial(_expected_weights, shared), [topics.shape]))
-            shared.destroy()
-        return cls(vectors, packed, topics)
+            model = model._refined()
+        return model
 
     def mixtures(self) -> DataFrame:
-        """``doc_id``, ``topic``, ``share``. A document's shares add up to 1."""
-        n_topics = len(self.topics)
-        shared = self.vectors.spark.sparkContext.broadcast(self.topics)
-        inferred = self.packed.transform(partial(_mixture_rows, shared), "shares array<double>")
-        shares = F.coalesce("shares", F.array_repeat(F.lit(1 / n_topics), n_topics))
-        everyone = self.vectors.documents.frame.join(inferred, "doc_id", "left")
-        return everyone.select("doc_id", F.posexplode(shares).alias("topic", "share"))
+        """``doc_id``, ``topic``, ``share``. Shares add up to 1; those of a weightless document are even."""
+        totals = self.documents.frame.selectExpr("*", "aggregate(factor, 0D, (sum, x) -> sum + x) AS total")
+        parts = totals.selectExpr("doc_id", "total", "posexplode(factor) AS (topic, part)")
+        return parts.selectExpr("doc_id", "topic", "part / total AS share")
 
     def top_terms(self, n: int = 5) -> DataFrame:
         """``topic`` and its ``n`` likeliest ``top_terms``."""
-        by_term = self.vectors.spark.sparkContext.broadcast(self.topics.T)
-        cells = self.packed.term_table(by_term).withColumnRenamed("slot", "topic")
+        cells = self.terms.frame.selectExpr("term", "posexplode(factor) AS (topic, weight)")
         leading = top_rows(cells, [comparable("weight").desc(), "term"], n, by=["topic"])
         return leading.groupBy("topic").agg(
             F.expr("sort_array(collect_list(struct(rank, term))).term AS top_terms")
         )
 
-
-def _draft_topics(vectors: Vectors, packed: PackedVectors, n_drafts: int) -> np.ndarray:
-    """The summed vectors of more k-means clusters than there are topics, so small topics get one."""
-    drafts = np.zeros((n_drafts, packed.n_columns))
-    ids = scattered_seeds(vectors.join_terms(packed.vocabulary), n_drafts)
-    if len(ids) > 1:
-        run = Run(COSINE, len(ids))
-        centroids = BroadcastEngine(packed).seed({run: ids})
-        for _ in range(_DRAFT_PASSES):
-            tallies, centroids = centroids.step(None)
-        drafts[: run.k] = (centroids.matrix * tallies[run].sizes).T
-    return drafts
-
-
-def _merge_drafts(drafts: np.ndarray, n_topics: int) -> np.ndarray:
+    def _refined(self) -> "TopicModel":
+        """Split every entry's weight over the topics, and add up the parts by term and by document."""
+        vectors, n = self.vectors, self.n_topics
+        mixed = vectors.join_documents(self.documents.select("doc_id", "divisor", F.col("factor").alias("shares")))
+        totals = self.terms.totals["weights"]
+        odds = elementwise(n, lambda i: f"shares[{i}] * factor[{i}] / {totals[i] or 1}D")
+        entries = join_lookup(mixed, self.terms, "term", load=vectors.term_load).select(
+            "doc_id", "divisor", "term", normalized(F.col("weight"), F.col("divisor")).alias("weight"), odds
+        )
+        parts = entries.withColumn("weight", F.expr(f"weight / ({' + '.join(f'factor[{i}]' for i in range(n))})"))
+        shares = elementwise(n, lambda i: f"sum(weight * factor[{i}]) + {_SHARE_SMOOTHING}D")
+        tables = concurrently(
+            vectors.spark,
+            lambda: _store_terms(parts, n),
+            lambda: measure(parts.groupBy("doc_id", "divisor").agg(shares)),
+        )
+        return TopicModel(vectors, n, *tables)
+
+
+def _store_terms(parts: DataFrame, n_topics: int) -> Measured:
+    smoothed = elementwise(n_topics, lambda i: f"coalesce(sum(weight * factor[{i}]), 0) + {_TERM_SMOOTHING}D")
+    totals = F.array(*(F.sum(F.col("factor")[i]) for i in range(n_topics)))
+    return measure(parts.groupBy("term").agg(smoothed), weights=totals)
+
+
+def _first_topics(vectors: Vectors, n_topics: int) -> DataFrame:
+    """Terms with their weight in merged k-means clusters. There are many, so that small topics get one."""
+    n_drafts = _DRAFTS_PER_TOPIC * n_topics
+    every_term = vectors.terms.frame.selectExpr("term", "0D AS weight", "CAST(NULL AS ARRAY<DOUBLE>) AS factor")
+    engine, ids = concurrently(
+        vectors.spark,
+        lambda: prepare_engine(vectors, [Run(COSINE, n_drafts)]),
+        lambda: scattered_seeds(vectors.raw, n_drafts),
+    )
+    if len(ids) < 2:
+        return every_term
+    centroids = converge(vectors.documents, engine.seed({Run(COSINE, len(ids)): ids}), _DRAFT_PASSES).centroids()
+    sums = elementwise(len(ids), lambda i: f"sum(IF(cluster = {i}, weight * n_docs, 0))")
+    drafts = materialize(centroids.groupBy("term").agg(sums))
+    groups = _merge_drafts(gram(drafts, len(ids)), n_topics)
+    merged = elementwise(n_topics, lambda i: " + ".join(["0D", *(f"factor[{draft}]" for draft in groups[i])]))
+    return every_term.union(drafts.select("term", F.lit(1.0), merged))
+
+
+def _merge_drafts(products: np.ndarray, n_topics: int) -> list[list[int]]:
     """Merge the two clusters that lose the least summed cosine by it, until ``n_topics`` are left."""
-    groups, products = np.eye(len(drafts)), drafts @ drafts.T
+    groups = np.eye(len(products))
     while len(groups) > n_topics:
         dots = groups @ products @ groups.T
         squares = np.diag(dots)
         lengths = np.sqrt(squares)
         losses = np.add.outer(lengths, lengths) - np.sqrt(np.add.outer(squares, squares) + 2 * dots)
         np.fill_diagonal(losses, np.inf)
-        kept, absorbed = np.unravel_index(losses.argmin(), losses.shape)
+        kept, absorbed = sorted(np.unravel_index(losses.round(9).argmin(), losses.shape))
         groups[kept] += groups[absorbed]
         groups = np.delete(groups, absorbed, axis=0)
-    merged = groups @ drafts
-    return merged[np.argsort(-merged.sum(axis=1), kind="stable")]
-
-
-def _distributions(weights: np.ndarray) -> np.ndarray:
-    smoothed = weights + _TERM_SMOOTHING
-    return smoothed / smoothed.sum(axis=1, keepdims=True)
-
-
-def _infer(topics: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The topics' shares of each document, and their parts of each entry's weight."""
-    likelihoods = topics[:, block.columns]
-    shares = np.ones((len(topics), len(block.batch)))
-    for _ in range(_STEPS_PER_DOCUMENT):
-        parts = likelihoods * block.spread(shares)
-        parts *= block.weights / parts.sum(axis=0)
-        shares = block.row_sums(parts) + _SHARE_SMOOTHING
-    return shares / shares.sum(axis=0), parts
-
-
-def _expected_weights(shared: Broadcast, block: Block, total: np.ndarray) -> None:
-    for row, parts in zip(total, _infer(shared.value, block)[1]):
-        np.add.at(row, block.columns, parts)
-
-
-def _mixture_rows(shared: Broadcast, block: Block) -> Iterator[dict]:
-    yield {"doc_id": block.batch["doc_id"], "shares": as_lists(_infer(shared.value, block)[0].T)}
+    return [np.flatnonzero(group).tolist() for group in groups] + [[]] * (n_topics - len(groups))

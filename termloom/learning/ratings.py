@@ -2,28 +2,29 @@
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.learning.ridge import fit_ridge
 from termloom.operators.terms import StopList, count_terms_per_text
-from termloom.plans.frames import literal_frame
 from termloom.plans.parallel import concurrently
 from termloom.plans.storage import materialize, measure
 
 _MIN_STARS, _MAX_STARS = 1.0, 5.0
-_MIN_STANDARD_ERRORS = 3
-_PENALTY = 0.02
+_HALF_TRUSTED_AT = 3.5
+_PENALTY = 0.5
+_MAX_STEPS = 25
 
 
-def predict_stars(
-    reviews: DataFrame, stop_words: DataFrame, cutoff: date, max_terms: int = 1000
-) -> DataFrame:
+def predict_stars(reviews: DataFrame, stop_words: DataFrame, cutoff: date, n_features: int = 1 << 18) -> DataFrame:
     """``review_id``, ``predicted_overall`` for the reviews that are unrated or came from ``cutoff`` on.
 
-    The model learns from the texts of the other reviews. Its features are the terms whose reviews
-    stray most clearly from the mean rating, so its size does not grow with the vocabulary.
+    The model is a ridge regression on the texts of the other reviews, fitted by L-BFGS. Every term is
+    hashed to one of ``n_features`` features, so none is left out however large the vocabulary grows.
     """
     is_example = (F.to_date("received_at") < cutoff) & F.col("overall").between(_MIN_STARS, _MAX_STARS)
     rows = reviews.select(
@@ -34,42 +35,40 @@ def predict_stars(
         lambda: StopList(stop_words),
         lambda: measure(rows.distinct(), mean=F.avg("label"), variance=F.var_pop("label")),
     )
-    mean = texts.totals["mean"] or (_MIN_STARS + _MAX_STARS) / 2
-    postings = materialize(count_terms_per_text(texts.frame, stop_list, texts.n_rows))
-    telling = _telling_terms(postings, mean, texts.totals["variance"] or 0.0, max_terms)
-    bags = materialize(_bags(texts.frame.drop("text"), postings, telling))
-    stars = _fit(bags, telling) if telling else F.lit(mean)
-    in_range = F.least(F.greatest(stars, F.lit(_MIN_STARS)), F.lit(_MAX_STARS))
-    return bags.where("label IS NULL").select("review_id", F.round(in_range, 9).alias("predicted_overall"))
-
-
-def _telling_terms(postings: DataFrame, mean: float, variance: float, max_terms: int) -> list[str]:
-    """The terms whose mean rating lies several standard errors from that of all reviews."""
-    deviation = F.sum("label") - F.count("*") * mean
-    evidence = (deviation * deviation / F.count("*")).alias("evidence")
-    terms = postings.where("label IS NOT NULL").groupBy("term").agg(evidence)
-    clear = terms.where(F.col("evidence") > _MIN_STANDARD_ERRORS**2 * variance)
-    return [row.term for row in clear.orderBy(F.desc("evidence"), "term").take(max_terms)]
-
-
-def _bags(reviews: DataFrame, postings: DataFrame, telling: list[str]) -> DataFrame:
-    """Every review with the telling ``terms`` it holds, if any, and their sorted ``places`` in the list."""
-    # The list is no longer than the model is wide.
-    vocabulary = literal_frame(reviews.sparkSession, enumerate(telling), "place int, term string")
-    return (
-        postings.join(F.broadcast(vocabulary), "term")
-        .unionByName(reviews, allowMissingColumns=True)
+    bags = (
+        count_terms_per_text(texts.frame, stop_list, texts.n_rows)
+        .unionByName(texts.frame.drop("text"), allowMissingColumns=True)
         .groupBy("review_id", "label")
-        .agg(F.collect_list("term").alias("terms"), F.sort_array(F.collect_list("place")).alias("places"))
+        .agg(F.collect_list("term").alias("terms"))
     )
+    hasher = HashingTF(inputCol="terms", outputCol="present", numFeatures=n_features, binary=True)
+    hashed = materialize(hasher.transform(bags))
+    asked = hashed.where("label IS NULL")
+    if texts.totals["variance"]:
+        predicted = _fit(hashed.where("label IS NOT NULL"), hasher, **texts.totals).transform(asked)
+    else:
+        predicted = asked.withColumn("prediction", F.lit(texts.totals["mean"] or (_MIN_STARS + _MAX_STARS) / 2))
+    in_range = F.least(F.greatest("prediction", F.lit(_MIN_STARS)), F.lit(_MAX_STARS))
+    return predicted.select("review_id", F.round(in_range, 9).alias("predicted_overall"))
+
 
+def _fit(examples: DataFrame, hasher: HashingTF, mean: float, variance: float) -> PipelineModel:
+    """A feature is scaled by how clearly its reviews stray from the mean, so that noise weighs little.
 
-def _fit(bags: DataFrame, telling: list[str]) -> Column:
-    """Learn from the labelled bags, each a vector of length 1, and return a bag's predicted stars."""
-    counter = CountVectorizerModel.from_vocabulary(telling, inputCol="terms", outputCol="present")
-    present = counter.transform(bags.where("label IS NOT NULL"))
-    examples = Normalizer(inputCol="present", outputCol="features").transform(present)
-    intercept, slopes = fit_ridge(examples.selectExpr("label", "1 AS n", "features"), _PENALTY)
-    slope_at = F.expr(f"array({', '.join(f'{slope}D' for slope in slopes)})")
-    effect = F.aggregate("places", F.lit(0.0), lambda so_far, place: so_far + slope_at[place])
-    return intercept + effect / F.sqrt(F.greatest(F.size("places"), F.lit(1)))
+    The ridge penalty is a made-up review per feature, rated at the mean. Unlike ``regParam``, that takes
+    part in Spark's standardisation, which keeps the problem well conditioned however rare a feature is.
+    """
+    features = examples.select(F.explode(F.unwrap_udt("present")["indices"]).alias("feature"), "label")
+    standard_errors = F.sum(F.col("label") - mean) / F.sqrt(F.count("*") * variance)
+    feature, strayed = map(np.asarray, features.groupBy("feature").agg(standard_errors).toArrow())
+    trust = np.zeros(hasher.getNumFeatures())
+    trust[feature] = strayed**4 / (strayed**4 + _HALF_TRUSTED_AT**4)
+    scaling = [
+        Normalizer(inputCol="present", outputCol="unit"),
+        ElementwiseProduct(inputCol="unit", outputCol="features", scalingVec=DenseVector(trust)),
+    ]
+    singles = examples.select(F.explode("terms").alias("term")).distinct().select(F.array("term").alias("terms"))
+    prior = hasher.transform(singles).select("present").distinct().select("*", F.lit(mean), F.lit(_PENALTY))
+    rows = PipelineModel(scaling).transform(examples).selectExpr("features", "label", "1D AS n").union(prior)
+    regression = LinearRegression(solver="l-bfgs", weightCol="n", maxIter=_MAX_STEPS)
+    return PipelineModel([*scaling, regression.fit(materialize(rows))])

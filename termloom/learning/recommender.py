@@ -40,8 +40,8 @@ def recommend(reviews: DataFrame, n: int = 10, context: int = 5) -> DataFrame:
 def _gather(reviews: DataFrame) -> tuple[DataFrame, Measured, Measured]:
     """Who first reviewed what and when, the catalogue, and the reviewers.
 
-    A product's ``item`` number is its place in the popularity ranking. A very long history is dealt
-    into strands, so that it is never sorted in one task.
+    A product's ``item`` number is its place in the popularity ranking. A review's ``place`` in its
+    history is numbered by ranges, so a very long history is never sorted in one task.
     """
     firsts = materialize(
         attributed(reviews).groupBy("reviewer_id", "asin").agg(F.min("received_at").alias("received_at"))
@@ -57,18 +57,22 @@ def _gather(reviews: DataFrame) -> tuple[DataFrame, Measured, Measured]:
 
     catalogue, reviewers = concurrently(reviews.sparkSession, rank_products, count_products)
     numbered = join_lookup(firsts, catalogue.select("asin", "item"), "asin")
-    histories = join_lookup(numbered, reviewers, "reviewer_id").selectExpr(
-        "reviewer_id", "item", "received_at", "pmod(xxhash64(asin), n_strands) AS strand"
-    )
-    return materialize(histories), catalogue, reviewers
+    histories = number_rows(numbered.drop("asin"), ["received_at", "item"], by=["reviewer_id"])
+    return materialize(histories.selectExpr("reviewer_id", "item", "rank - 1 AS place")), catalogue, reviewers
 
 
 def _strongest_links(histories: DataFrame, catalogue: Measured, context: int, n: int) -> DataFrame:
-    """``item``, ``other``, ``strength``. Links of a product with few reviewers count for less."""
-    in_time = Window.partitionBy("reviewer_id", "strand").orderBy("received_at", "item")
+    """``item``, ``other``, ``strength``. Links of a product with few reviewers count for less.
+
+    A history is read in strands, each of which also sees the ``context`` reviews that come after it.
+    """
+    first, own = (f"{place} DIV {_PRODUCTS_PER_STRAND}" for place in (f"greatest(place - {context}, 0)", "place"))
+    in_time = Window.partitionBy("reviewer_id", "strand").orderBy("place")
     following = F.array(*(F.lead("item", step).over(in_time) for step in range(1, context + 1)))
     links = (
-        histories.select("item", following.alias("following"))
+        histories.selectExpr("*", f"explode(sequence({first}, {own})) AS strand")
+        .withColumn("following", following)
+        .where(f"strand = {own}")
         .selectExpr("item", "explode(array_compact(following)) AS other")
         .selectExpr("stack(2, item, other, other, item) AS (item, other)")
         .groupBy("item", "other")

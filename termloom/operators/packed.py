@@ -104,16 +104,6 @@ class PackedVectors:
         )
         return cls(materialize(rows), vocabulary)
 
-    @classmethod
-    def for_model(cls, vectors: Vectors, width: int, min_df: int = 1) -> "PackedVectors":
-        """Pack for a learned model, whose vocabulary is as many of the commonest terms as fit."""
-        terms = vectors.terms
-        if min_df > 1:
-            terms = measure(terms.frame.where(F.col("df") >= min_df))
-        if not model_fits(vectors.spark, terms.n_rows, width):
-            terms = _commonest(terms, model_limit(vectors.spark) // (width * _CELL_BYTES))
-        return cls.pack(vectors, terms)
-
     @property
     def spark(self) -> SparkSession:
         """The session that the rows live in."""
@@ -171,14 +161,6 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _commonest(terms: Measured, n: int) -> Measured:
-    """At most ``n`` terms, cut at a document frequency so that the vocabulary need not be sorted."""
-    histogram = terms.frame.groupBy("df").count().orderBy(F.desc("df")).take(n)
-    totals = accumulate(row["count"] for row in histogram)
-    fitting = [row.df for row, total in zip(histogram, totals) if total <= n]
-    return measure(terms.frame.where(F.col("df") >= min(fitting, default=math.inf)))
-
-
 def _transform_blocks(kernel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from map(pa.record_batch, kernel(Block(batch)))

@@ -1,5 +1,6 @@
 """Each model is checked on a few made-up rows, and for its accuracy on held-out data."""
 
+import random
 from collections import Counter
 from datetime import date, datetime
 
@@ -14,11 +15,10 @@ from termloom.learning.latent import LatentSpace
 from termloom.learning.mixtures import TopicModel
 from termloom.learning.ranker import rank_candidates
 from termloom.learning.ratings import predict_stars
-from termloom.operators.packed import PackedVectors
 from termloom.queries import models
+from termloom.queries.inputs import corpus_index
 from termloom.search.batch import KeywordSearch
-from termloom.settings import MODEL_LIMIT
-from tests.support import SEVEN_FILES, configured, index_of, rows, stop_table, topical_texts
+from tests.support import NOTHING_FITS, SEVEN_FILES, configured, index_of, rows, stop_table, topical_texts
 
 CUTOFF = pd.Timestamp(models.TRAINING_CUTOFF)
 KEYWORDS = "query_id bigint, term string, weight double"
@@ -106,6 +106,15 @@ def test_stars_are_predicted_for_every_later_or_unrated_review(spark, table):
     assert predict(others) == [(100, 3), (101, 3), (102, 3)]
 
 
+def test_every_telling_term_counts_however_many_there_are(spark, table):
+    early, late = datetime(2024, 1, 1), datetime(2024, 6, 1)
+    training = [(n, 1.0 + 4 * (n % 2), f"term{n % 1200}", early) for n in range(24_000)]
+    asked = [(-n, None, f"term{n}", late) for n in range(1, 1200)]
+    schema = "review_id bigint, overall double, review_text string, received_at timestamp_ntz"
+    predicted = rows(predict_stars(table(schema, training + asked), stop_table(spark), late.date()))
+    assert np.mean([abs(stars - 1 - 4 * (n % 2)) < 1 for n, stars in predicted]) > 0.99
+
+
 def test_the_rating_model_beats_the_mean_rating(spark, folder):
     reviews = pd.read_parquet(folder / "reviews.parquet").drop_duplicates("review_id")
     rated = reviews[reviews.overall.between(1, 5)]
@@ -132,6 +141,15 @@ def test_recommendations_are_new_to_the_reviewer_and_as_many_as_exist(table, mon
     assert n_new == dict.fromkeys("xyzpqr", 3)
 
 
+def test_recommendations_are_the_same_for_any_strand_size(table, monkeypatch):
+    chance = random.Random(1)
+    reviews = [(f"p{chance.randrange(60)}", f"r{n % 12}", datetime(2024, 1, chance.randint(1, 9))) for n in range(200)]
+    reviews = table("asin string, reviewer_id string, received_at timestamp_ntz", reviews)
+    whole = rows(recommender.recommend(reviews))
+    monkeypatch.setattr(recommender, "_PRODUCTS_PER_STRAND", 3)
+    assert rows(recommender.recommend(reviews)) == whole
+
+
 def test_recommendations_beat_the_popularity_ranking(spark, folder):
     reviews = pd.read_parquet(folder / "reviews.parquet").dropna(subset=["asin", "reviewer_id"])
     training, later = reviews[reviews.received_at < CUTOFF], reviews[reviews.received_at >= CUTOFF]
@@ -160,20 +178,26 @@ def test_a_latent_space_of_full_rank_keeps_the_order_of_keyword_search(seven, ta
     assert [doc_id for _, doc_id in rows(hits, "rank", "doc_id")] == ["f2.txt", "f1.txt", "f4.txt", "f6.txt"]
 
 
-def test_latent_queries_get_the_same_hits_however_many_share_a_scan(topical, table, monkeypatch):
-    space = LatentSpace.fit(topical, n_dimensions=6)
-    keywords = table(KEYWORDS, [(1, "t0w1", 1), (2, "t1w1", 1), (3, "t2w1", 2), (3, "t1w9", 1)])
-    together = rows(space.search(keywords), "query_id", "rank", "doc_id")
-    monkeypatch.setattr("termloom.learning.latent._QUERIES_PER_SCAN", 2)
-    assert len(together) == 30
-    assert rows(space.search(keywords), "query_id", "rank", "doc_id") == together
+def test_probing_near_cells_finds_nine_in_ten_of_the_hits_of_probing_all(spark, folder):
+    index = corpus_index(spark, folder)
+    space, keywords = LatentSpace.fit(index.vectors()), models.weighed_keywords(index, folder)
+    probed, exact = (rows(space.search(keywords, **share), "query_id", "doc_id") for share in ({}, {"probed_share": 1}))
+    assert len(set(probed) & set(exact)) >= 0.9 * len(exact) > 0
     assert space.search(keywords.where("false")).isEmpty()
 
 
-def test_a_model_too_large_for_all_terms_keeps_the_commonest(spark, seven):
-    with configured(spark, {MODEL_LIMIT: str(3 * 8)}):
-        packed = PackedVectors.for_model(seven.vectors(), width=1)
-    assert rows(packed.vocabulary.frame) == [("data", 0), ("guitar", 1)]
+def test_models_keep_every_term_and_their_results_however_little_fits(spark, seven, table):
+    def learn() -> tuple[list, list]:
+        vectors = seven.vectors()
+        hits = LatentSpace.fit(vectors, n_dimensions=8, n_passes=1).search(table(KEYWORDS, [(1, "caf", 1)]))
+        topics = TopicModel.fit(vectors, n_topics=2, n_passes=1)
+        assert topics.terms.n_rows == seven.terms.n_rows
+        return rows(hits, "rank", "doc_id"), rows(topics.mixtures())
+
+    hits, shares = learn()
+    assert hits[0] == (1, "f5.txt")
+    with configured(spark, NOTHING_FITS):
+        assert learn() == (hits, [(*key, pytest.approx(share)) for *key, share in shares])
 
 
 def test_every_document_has_shares_that_add_up_to_one(topical):
