@@ -1,11 +1,12 @@
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from termloom.functions.distances import COSINE, EUCLIDEAN
-from termloom.operators import dots, similarity
+from termloom.operators import dots, neighbours, similarity
 from termloom.operators.neighbours import nearest_documents
 from termloom.operators.similarity import pair_distances, similar_pairs
 from tests import brute_force
@@ -66,7 +67,8 @@ def test_no_similar_pair_is_missed_among_large_tables_and_huge_documents(spark,
     assert rows(similar_pairs(index_of(spark, TEXTS).vectors(), 0.6)) == pairs_from(0.6)
 
 
-def test_nearest_documents_cope_with_a_flood_of_copies(spark):
+def test_nearest_documents_cope_with_a_flood_of_copies_and_huge_documents(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_TERMS_PER_ROW", 300)
     texts = TEXTS + [(f"flood{i}", f"{TEXTS[5][1]} extra{i // 2}") for i in range(90)]
     expected = brute_force.unit_vectors(texts, STOP_WORDS)
     found = rows(nearest_documents(index_of(spark, texts).vectors(), block_size=32))
@@ -77,3 +79,17 @@ def test_nearest_documents_cope_with_a_flood_of_copies(spark):
         assert rank == 1 or (-round(before[3], 9), before[2]) < (-round(cosine, 9), other)
     n_close = Counter(doc_id for pair in pairs_from(0.5, expected) for doc_id in pair[:2])
     assert sum(cosine >= 0.5 for *_, cosine in found) >= 0.95 * sum(min(n, 10) for n in n_close.values())
+    assert ("long", 1, "longer") in [row[:3] for row in found]
+
+
+def twin_texts(n_pairs: int) -> list[tuple[str, str]]:
+    """Pairs with a cosine of about 0.55, over so few words that every bucket is crowded."""
+    chance, vocabulary = random.Random(1), [f"w{n}" for n in range(400)]
+    draws = (chance.sample(vocabulary, 58) for _ in range(n_pairs))
+    return [(f"{n}{side}", " ".join(own)) for n, w in enumerate(draws) for side, own in (("a", w[:40]), ("b", w[18:]))]
+
+
+@pytest.mark.parametrize(("n_pairs", "block_size"), [(20_000, 512), (1_500, 100)])
+def test_barely_close_twins_are_found_in_crowded_buckets(spark, n_pairs, block_size):
+    found = nearest_documents(index_of(spark, twin_texts(n_pairs)).vectors(), min_cosine=0.5, block_size=block_size)
+    assert found.count() >= 0.95 * 2 * n_pairs
