@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.masks import MASK_BITS, bit_of, each_bit
+from termloom.functions.common import set_fingerprint, total
 from termloom.operators.products import reviewer_pairs
-from termloom.plans.joins import join_lookup
+from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.parallel import concurrently
 from termloom.plans.storage import Measured, materialize, measure
 
@@ -18,9 +18,9 @@ def brand_rollup(reviews: DataFrame, products: DataFrame, sprawling_from: int =
     The level is ``brand``, ``category`` or ``all``; a missing name counts as the empty string. Each
     such row is a shelf, and a product stands on the shelves of all its listings.
 
-    Reviews are joined to their product's shelves. For a product on ``sprawling_from`` shelves or
-    more that would multiply its reviews many times over, so its reviewers are counted as a crowd
-    and the crowd is added to each of those shelves.
+    Reviews are joined to their product's shelves. For products on ``sprawling_from`` shelves or more,
+    however many they are, that would multiply their reviews many times over, so their reviewers are
+    counted as crowds and each crowd is added to its shelves.
     """
     listed = products.where("asin IS NOT NULL").select("asin", "category", "brand").fillna("")
     levels = "stack(3, 'brand', category, brand, 'category', category, '', 'all', '', '')"
@@ -29,12 +29,12 @@ def brand_rollup(reviews: DataFrame, products: DataFrame, sprawling_from: int =
         lambda: measure(listed.selectExpr("asin", f"{levels} AS ({', '.join(_SHELF)})").distinct()),
         lambda: materialize(reviewer_pairs(reviews)),
     )
-    widest = shelves.frame.groupBy("asin").count().where(F.col("count") >= sprawling_from)
-    sprawling = [row.asin for row in widest.orderBy(F.desc("count"), "asin").take(MASK_BITS)]
+    racks = shelves.frame.groupBy("asin").agg(set_fingerprint(*_SHELF).alias("rack"), F.count("*").alias("n_shelves"))
+    sprawling = measure(racks.where(F.col("n_shelves") >= sprawling_from))
 
-    ordinary = pairs.where(~F.col("asin").isin(sprawling))
+    ordinary = join_lookup(pairs, sprawling, "asin", "left_anti")
     visits = join_lookup(ordinary, shelves, "asin").select(*_SHELF, "reviewer_id").distinct()
-    heads = _with_crowds(visits, pairs, shelves, sprawling) if sprawling else visits.withColumn("n", F.lit(1))
+    heads = _with_crowds(visits, pairs, shelves, sprawling) if sprawling.n_rows else visits.withColumn("n", F.lit(1))
     reviewed = join_lookup(shelves.frame, pairs.select("asin").distinct(), "asin")
     return (
         reviewed.groupBy(*_SHELF)
@@ -43,24 +43,21 @@ def brand_rollup(reviews: DataFrame, products: DataFrame, sprawling_from: int =
     )
 
 
-def _with_crowds(visits: DataFrame, pairs: DataFrame, shelves: Measured, sprawling: list) -> DataFrame:
+def _with_crowds(visits: DataFrame, pairs: DataFrame, shelves: Measured, sprawling: Measured) -> DataFrame:
     """Head counts ``n`` per shelf in which each of its reviewers occurs exactly once.
 
-    A mask tells which sprawling products someone reviewed, or a shelf holds. People of one mask
-    form a crowd, which a shelf counts under the lowest bit they have in common. A visit through an
-    ordinary product counts only if the visitor is in none of the shelf's crowds.
+    Sprawling products on the same shelves are one rack, and people who reviewed the same racks are one
+    crowd. A single product stands for its rack and a single person for their crowd. A visit through an
+    ordinary product counts only if the visitor's crowd is not on that shelf already.
     """
-    bit = bit_of("asin", sprawling)
-    people = measure(pairs.where(bit != 0).groupBy("reviewer_id").agg(F.bit_or(bit).alias("reviewed")))
-    places = measure(shelves.frame.where(bit != 0).groupBy(*_SHELF).agg(F.bit_or(bit).alias("held")))
-    common = F.expr("coalesce(reviewed & held, 0)")
-
-    masked = join_lookup(join_lookup(visits, people, "reviewer_id", "left"), places, _SHELF, "left")
-    singles = masked.where(common == 0).select(*_SHELF, F.lit(1).alias("n"))
-    crowds = people.frame.groupBy("reviewed").agg(F.count("*").alias("n"))
-    met = join_lookup(
-        crowds.withColumn("bit", each_bit("reviewed")),
-        places.frame.withColumn("bit", each_bit("held")),
-        "bit",
-    )
-    return singles.unionByName(met.where(F.col("bit") == common.bitwiseAND(-common)).select(*_SHELF, "n"))
+    reached = materialize(join_lookup(pairs, sprawling, "asin").select("reviewer_id", "rack", "n_shelves").distinct())
+    people = measure(reached.groupBy("reviewer_id").agg(set_fingerprint("rack").alias("crowd")))
+    crowds = people.frame.groupBy("crowd").agg(F.min("reviewer_id").alias("reviewer_id"), F.count("*").alias("n"))
+    delegates = measure(join_lookup(reached, crowds, "reviewer_id"), n_matches=total("n_shelves"))
+    samples = sprawling.frame.groupBy("rack").agg(F.min("asin").alias("asin"))
+    racks = measure(join_lookup(shelves.frame, samples, "asin").drop("asin"))
+    met = join_many(delegates.frame, racks, "rack", delegates.totals["n_matches"])
+    met = measure(met.select("crowd", *_SHELF, "n").distinct())
+
+    singles = join_lookup(join_lookup(visits, people, "reviewer_id", "left"), met, ["crowd", *_SHELF], "left_anti")
+    return singles.select(*_SHELF, F.lit(1).alias("n")).unionByName(met.frame.drop("crowd"))

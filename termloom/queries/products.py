@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators import brands, graph, products
+from termloom.operators import brands, coreviews, graph, products
 from termloom.operators.incremental import ReviewerCountStore
 from termloom.plans.storage import scratch_path
 from termloom.queries.inputs import tables
@@ -159,7 +159,7 @@ GROUP BY 1, 2, 3"""
 
 def co_reviewed_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every product, the ten products that share the most reviewers with it."""
-    return graph.co_reviewed(read_table(spark, sf_dir, "reviews"))
+    return coreviews.co_reviewed(read_table(spark, sf_dir, "reviews"))
 
 
 CO_REVIEWED_PRODUCTS_SQL = f"""WITH {TYPED_RANKING},

@@ -5,8 +5,9 @@ from datetime import date, datetime
 
 import pytest
 
-from termloom.operators import graph, products
+from termloom.operators import coreviews, graph, products
 from termloom.operators.brands import brand_rollup
+from termloom.operators.dots import dot_products
 from termloom.sources.tables import read_table
 from tests.support import plan_of, rows
 
@@ -81,8 +82,22 @@ def test_co_reviewed_products_are_exact_without_broadcasts(table, nothing_fits):
     check_co_reviewed(table, prolific_from=20)
 
 
-def check_co_reviewed(table, prolific_from):
-    pairs = uneven_pairs()
+def test_a_hundred_prolific_reviewers_nominate_few_of_their_pairs(table, monkeypatch):
+    chance, n_compared = random.Random(5), []
+
+    def counting(vectors, pairs):
+        n_compared.append(pairs.count())
+        return dot_products(vectors, pairs)
+
+    monkeypatch.setattr(coreviews, "dot_products", counting)
+    monkeypatch.setattr(coreviews, "_MAX_REVIEWERS_TO_COUPLE", 8)
+    pairs = [(f"p{p:04}", f"r{r}") for r in range(100) for p in chance.sample(range(1000), 1000 if r < 2 else 30)]
+    check_co_reviewed(table, prolific_from=10, pairs=pairs)
+    assert sum(n_compared) < 1000 * 999 / 25
+
+
+def check_co_reviewed(table, prolific_from, pairs=None):
+    pairs = pairs or uneven_pairs()
     reviewers = defaultdict(set)
     for asin, who in pairs:
         reviewers[asin].add(who)
@@ -95,7 +110,7 @@ def check_co_reviewed(table, prolific_from):
             if n
         ]
     reviews = table(REVIEWS, [*pairs, *pairs[:50], (None, "r0"), ("p000", None)])
-    assert rows(graph.co_reviewed(reviews, n=4, prolific_from=prolific_from)) == expected
+    assert rows(coreviews.co_reviewed(reviews, n=4, prolific_from=prolific_from)) == expected
 
 
 @pytest.mark.parametrize("sprawling_from", [1, 8, 1000])
