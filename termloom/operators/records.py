@@ -9,7 +9,7 @@ too, and never drops a line: a bad one gets a ``reason`` and keeps its text.
 ``bad_price``      a price that is neither a number nor null
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.common import once
 from termloom.plans.frames import union_all
-from termloom.plans.storage import measure
+from termloom.plans.storage import measure, store_columns
 
 _RECORD_COLUMNS = ("asin", "reviewer_id", "overall", "unix_time", "price")
 _ORIGIN_COLUMNS = ("source_file", "raw_line", "reason")
@@ -129,36 +129,65 @@ def find_bad_lines(review_lines: DataFrame, metadata_lines: DataFrame) -> DataFr
 
 
 def _store(dataset: str, parsed: DataFrame) -> CheckedLines:
-    stored = measure(parsed, n_bad=F.count("reason"))
+    slim = parsed.withColumn("source_file", F.expr("IF(reason IS NULL, NULL, source_file)"))
+    stored = measure(slim, store_columns, n_bad=F.count("reason"))
     return CheckedLines(dataset, stored.frame, stored.totals["n_bad"])
 
 
 def _with_record(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``record``: the line's top-level ``fields`` as variants, or null if it is no object.
 
-    Variants keep the JSON type, so that the number 7 is not taken for the id "7". The slower
-    rewriting of Python spellings runs only for the lines that the JSON reader refuses.
+    Variants keep the JSON type, so that the number 7 is not taken for the id "7". The slower second
+    reading, with Python spellings rewritten, is only for the lines that the first refuses.
     """
     line = _with_json_escapes(F.col("raw_line"))
-    is_whole = F.expr(
-        "parsed.corrupt IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1)._end IS NOT NULL"
-    )
-    retried = F.when(is_whole, F.col("parsed")).otherwise(_parse(_with_json_spelling(line), fields))
+    retried = _let(_with_json_spelling(line), lambda respelled: _parse_singly(respelled, fields))
     return (
-        lines.withColumn("parsed", once(_parse(line, fields)))
-        .withColumn("parsed", once(retried))
-        .select(*lines.columns, F.when(is_whole, F.col("parsed.items")[0]).alias("record"))
+        lines.withColumn("mark", once(F.xxhash64("raw_line").cast("string")))
+        .withColumn("parsed", once(_parse(line, fields)))
+        .select(*lines.columns, once(F.coalesce(_sole_object(F.col("parsed")), retried)).alias("record"))
     )
 
 
 def _parse(line: Column, fields: Sequence[str]) -> Column:
-    """Read a line followed by an end mark, since the JSON reader ignores text after an object."""
-    record = ", ".join(f"{field} variant" for field in fields)
-    schema = f"items array<struct<{record}, _end variant>>, corrupt string"
-    wrapped = F.concat(F.lit('{"items":['), line, F.lit(',{"_end":true}]}'))
+    """Read a line between two marks, since the JSON reader ignores text after an object.
+
+    The mark is the line's own hash, which the line cannot hold in order to end the list itself.
+    """
+    record = "".join(f"{field} variant, " for field in fields)
+    schema = f"items array<struct<{record}_mark string>>, corrupt string"
+    before, after = F.lit('{"items":[{"_mark":"'), F.lit('"}]}')
+    wrapped = F.concat(before, "mark", F.lit('"},'), line, F.lit(',{"_mark":"'), "mark", after)
     return F.from_json(wrapped, schema, _JSON_DIALECT)
 
 
+def _sole_object(parsed: Column) -> Column:
+    items = parsed["items"]
+    is_between_marks = (F.get(items, 0)["_mark"] == F.col("mark")) & (F.get(items, 2)["_mark"] == F.col("mark"))
+    return F.when(parsed["corrupt"].isNull() & (F.size(items) == 3) & is_between_marks, items[1])
+
+
+def _parse_singly(line: Column, fields: Sequence[str]) -> Column:
+    """Decide without any field whether a line is an object, and then read each field on its own.
+
+    A value that no variant can hold, such as an object that repeats a key, reads as an empty object.
+    """
+
+    def read(*names: str) -> Column:
+        return _let(_parse(line, names), _sole_object)
+
+    def value(field: str) -> Column:
+        unreadable = F.struct(F.parse_json(F.lit("{}")).alias(field), F.lit("").alias("_mark"))
+        return F.coalesce(read(field), unreadable)[field].alias(field)
+
+    return F.when(read().isNotNull(), F.struct(*map(value, fields), F.lit("").alias("_mark")))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _with_json_escapes(line: Column) -> Column:
     r"""Turn ``\xNN`` into JSON's four-digit escape, and defuse a ``\u`` without four digits."""
     unpaired = F.replace(line, F.lit("\\\\"), F.lit("\\u005c"))

@@ -18,7 +18,7 @@ GOOD_METADATA = {
     r"{'asin': 'caf\xe9 \\xe9'}": (r"café \xe9", None),
     "{'bundle': {'asin': 'B', 'price': 'x'}, 'asin': 'A'}": ("A", None),
     """{'t': '"price": 9, "asin": "B"', 'asin': 'A'}""": ("A", None),
-    "{'asin': 'A', 'Price': 3, '_end': 'x', 'corrupt': 1}": ("A", None),
+    "{'asin': 'A', 'Price': 3, '_mark': {'a': 1, 'a': 2}, 'corrupt': 1}": ("A", None),
     "{u'asin': u'None (u)', 'price': None, 'new': True, 'size': (1, 2,), }": ("None (u)", None),
 }
 
@@ -40,6 +40,10 @@ BAD_METADATA = {
     "{'asin': 'A', 'price': NaN}": "malformed",
     "{'asin': 'A', 'price': 1.2.3}": "malformed",
     "{asin: 'A'}": "malformed",
+    '{"asin":"A"},{"_mark":"1"}]} junk': "malformed",
+    '{"asin":"A"}],"items":[{},{"asin":"B"}': "malformed",
+    "{'asin': {'a': 1, 'a': 2}}": "missing_field",
+    "{'asin': 'A', 'price': {'a': 1, 'a': 2}}": "bad_price",
     "{}": "missing_field",
     "{'ASIN': 'A'}": "missing_field",
     "{'asin': 7}": "missing_field",
@@ -73,6 +77,7 @@ def test_optional_review_fields_of_the_wrong_type_are_null(archive):
         '{"asin": "A", "reviewerID": "u ", "overall": 4, "unixReviewTime": 1600000000}',
         '{"asin": "A", "reviewerID": "u", "overall": "4", "unixReviewTime": 1600000000.0}',
         '{"asin": "A", "reviewerID": "u", "overall": 4.5, "unixReviewTime": "16"}',
+        '{"asin": "A", "reviewerID": "u", "overall": {"a": 1, "a": 2}, "unixReviewTime": 16}',
         '{"asin": "A", "reviewerID": 5}',
     ]
     parsed = parse_reviews(archive(lines)).orderBy("line_id")
@@ -80,6 +85,7 @@ def test_optional_review_fields_of_the_wrong_type_are_null(archive):
         ("u ", 4.0, 1600000000, None),
         ("u", None, None, None),
         ("u", 4.5, None, None),
+        ("u", None, 16, None),
         (None, None, None, "missing_field"),
     ]
 
@@ -94,6 +100,7 @@ def test_every_line_is_either_a_record_or_rejected(archive):
 
 def test_reading_only_the_ids_rejects_the_same_reviews(table):
     endings = ["'overall': 'five'}", "'overall': 1.2.3}", "'unixReviewTime': [1}", "'unixReviewTime': None}"]
+    endings.append("'overall': {'a': 1, 'a': 2}}")
     texts = [f"{{'asin': 'A', 'reviewerID': 'u', {ending}" for ending in endings] + [*BAD_METADATA]
     lines = table(LINES, [(number, "a.json", text) for number, text in enumerate(texts)])
     ids = parse_reviews(lines, ids_only=True)
