@@ -5,19 +5,21 @@ or not at all, and a stopped job is simply run again.
 """
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.common import total
 from termloom.functions.text import document_id
-from termloom.operators.index import Index
+from termloom.operators.index import Index, count_documents
 from termloom.operators.products import attributed
 from termloom.operators.terms import StopList, count_terms_per_text
 from termloom.plans.frames import literal_frame
 from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import concurrently
-from termloom.plans.storage import Measured, measure, scratch_path, store_columns
-from termloom.sources.batches import BatchLog
+from termloom.plans.storage import Measured, measure, scratch_path
+from termloom.sources.batches import BatchLog, BatchWriter
 from termloom.sources.tables import write_table
 
 _CHANGE_COLUMNS = ("file_path", "changed_at", "change_id", "deleted")
@@ -33,13 +35,12 @@ class ReviewerCountStore:
         self._log = BatchLog(spark, folder)
 
     def merge(self, reviews: DataFrame, before: date | None = None) -> None:
-        """Merge the quarters of ``received_at`` that are not merged yet, oldest first.
+        """Merge the quarters of ``received_at``, oldest first, up to the one that holds the day ``before``.
 
-        A merged quarter is closed. While one is still filling, pass any of its days as ``before``.
+        The last merged quarter is read again, since it may still have been filling.
         """
         if self._log.finished:
-            last_start = F.lit(date.fromisoformat(self._log.notes()["start"]))
-            reviews = reviews.where(F.col("received_at") >= F.add_months(last_start, 3))
+            reviews = reviews.where(F.col("received_at") >= F.lit(date.fromisoformat(self._log.notes()["start"])))
         if before is not None:
             reviews = reviews.where(F.col("received_at") < F.trunc(F.lit(before), "quarter"))
         pair = ["asin", "reviewer_id"]
@@ -52,17 +53,22 @@ class ReviewerCountStore:
             self._merge_quarter(start, pending.where(F.col("batch_start") == start))
 
     def history(self) -> DataFrame:
-        """``batch_start``, ``asin``, ``new_reviewers`` and ``n_reviewers`` after each gain."""
-        schema = "batch_start date, asin string, new_reviewers bigint, n_reviewers bigint"
-        return self._log.read("counts", like=literal_frame(self._log.spark, [], schema))
+        """``batch_start``, ``asin``, ``new_reviewers`` and ``n_reviewers`` of each quarter's gain."""
+        return self._upserts().groupBy("batch_start", "asin").agg(
+            F.sum("new_reviewers").alias("new_reviewers"), F.max("n_reviewers").alias("n_reviewers")
+        )
 
     def counts(self) -> DataFrame:
         """The current ``n_reviewers`` of each ``asin``."""
-        return self.history().groupBy("asin").agg(F.max("n_reviewers").alias("n_reviewers"))
+        return self._upserts().groupBy("asin").agg(F.max("n_reviewers").alias("n_reviewers"))
+
+    def _upserts(self) -> DataFrame:
+        schema = "batch_start date, asin string, new_reviewers bigint, n_reviewers bigint"
+        return self._log.read("counts", like=literal_frame(self._log.spark, [], schema))
 
     def _merge_quarter(self, start: date, new_pairs: DataFrame) -> None:
         gains = new_pairs.selectExpr("asin", "1L AS gain", "0L AS stored")
-        stored = self.history().selectExpr("asin", "0L AS gain", "n_reviewers AS stored")
+        stored = self._upserts().selectExpr("asin", "0L AS gain", "n_reviewers AS stored")
         upserts = (
             gains.unionByName(stored)
             .groupBy("asin")
@@ -98,11 +104,14 @@ def as_writes(changes: DataFrame) -> DataFrame:
 
 
 class IndexStore:
-    """A stored index that follows its folder. A refresh reads and writes only the changed files.
+    """A stored index that follows its folder. A refresh reads only the changed texts.
 
     Postings are kept per file and version, so replacing one of several files that share a name
     leaves the others' part of the document alone. Deletions are remembered, so that an older write
     arriving in a later refresh cannot bring a file back.
+
+    Most documents are one unchanged file and are read from the first postings as they are. The others
+    are kept merged beside them, and so are the term statistics, so that opening computes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -121,7 +130,7 @@ class IndexStore:
             batch.notes["n_files"] = n_files
             concurrently(
                 spark,
-                lambda: batch.append("postings", postings),
+                lambda: _write_base(batch, postings, files),
                 lambda: batch.append("original_files", files.select("file_path")),
                 lambda: batch.append("stop_words", stop_words),
             )
@@ -147,57 +156,69 @@ class IndexStore:
         postings = count_terms_per_text(texts, stop_list, newer.n_rows)
         with self._log.writing(len(self._log.finished)) as batch:
             batch.notes["n_files"] = self._log.notes()["n_files"] + newer.totals["growth"]
-            concurrently(
+            added, _ = concurrently(
                 spark,
                 lambda: batch.append("postings", postings),
                 lambda: batch.append("changes", newer.frame.select(*_CHANGE_COLUMNS)),
             )
+            self._merge_documents(batch, measure(newer.frame.select("file_path")), added)
 
     def compact(self) -> None:
         """Rewrite the store without the postings of replaced and deleted files.
 
-        The index stays the same; it only opens faster once refreshes have piled up.
+        The index stays the same; it is only read faster once refreshes have piled up.
         """
         if not self._log.increments("changes"):
             return
+        live = self._live(self._log.read("postings"))
+        files = self._file_states(like=self._log.read("changes")).where("NOT deleted")
         with self._log.writing(len(self._log.finished)) as batch:
             batch.notes.update(self._log.notes())
             concurrently(
                 self._log.spark,
-                lambda: batch.replace("postings", self._live_postings()),
+                lambda: _write_base(batch, live, files),
                 lambda: batch.replace("changes", latest_changes(self._log.read("changes"))),
             )
 
     def open(self) -> Index:
-        """The index of the files as they now stand, without reading any of their texts.
+        """The index of the files as they now stand. Nothing is rewritten or counted again."""
+        return Index(self._documents(), self._measured("terms"), self._log.notes()["n_files"])
+
+    def _measured(self, table: str) -> Measured:
+        return Measured(self._log.read(table), **self._log.notes()[table])
+
+    def _documents(self) -> DataFrame:
+        merged = self._log.read("merged")
+        base = self._log.read_batch("postings", self._log.increments("postings")[0])
+        return _document_postings(base, merged, self._measured("versions"))
+
+    def _merge_documents(self, batch: BatchWriter, changed: Measured, added: DataFrame) -> None:
+        """Store a new version of each document with a ``changed`` file, and move the statistics by it."""
+        version = F.lit(len(self._log.finished)).alias("version")
+        touched = measure(changed.frame.select(_document_of_file(), version).distinct())
+        files = join_lookup(self._log.read("postings").select("*", _document_of_file()), touched, "doc_id", "left_semi")
+        unchanged = join_lookup(self._live(files), changed, "file_path", "left_anti").drop("doc_id")
+        after = batch.append("merged", _add_files(unchanged.unionByName(added)).select("*", version))
+
+        before = join_lookup(self._documents(), touched, "doc_id", "left_semi")
+        moves = after.selectExpr("term", "1", "tf").union(before.selectExpr("term", "-1", "-tf"))
+        sums = (F.sum(name).alias(name) for name in ("df", "occurrences"))
+        terms = self._log.read("terms").union(moves).groupBy("term").agg(*sums).where("df > 0")
+        versions = self._log.read("versions").union(touched.frame).groupBy("doc_id")
+        concurrently(
+            self._log.spark,
+            lambda: _replace_measured(batch, "terms", terms, n_postings=total("df")),
+            lambda: _replace_measured(batch, "versions", versions.agg(F.max("version").alias("version"))),
+        )
 
-        Files of one name are added up. While those names are few, only their postings are shuffled.
-        """
-        live, shared = concurrently(self._log.spark, self._live_postings, self._shared_names)
-        postings = live.select(document_id("file_path").alias("doc_id"), "term", "tf")
-        if shared.is_small:
-            added = _add_postings(join_lookup(postings, shared, "doc_id", "left_semi"))
-            merged = join_lookup(postings, shared, "doc_id", "left_anti").unionByName(added)
-        else:
-            merged = _add_postings(postings)
-        return Index.from_postings(store_columns(merged), self._log.notes()["n_files"])
-
-    def _live_postings(self) -> DataFrame:
+    def _live(self, postings: DataFrame) -> DataFrame:
         """The postings of each file's current version."""
-        postings = self._log.read("postings")
         if not self._log.increments("changes"):
             return postings
         winners = latest_changes(self._log.read("changes")).selectExpr("file_path", "change_id AS winner")
         versioned = join_lookup(postings, winners, "file_path", "left")
         return versioned.where("change_id <=> winner").drop("winner")
 
-    def _shared_names(self) -> Measured:
-        """The ``doc_id`` values that more than one path has ever had."""
-        originals = self._log.read("original_files")
-        paths = originals.unionByName(self._log.read("changes", like=originals).select("file_path"))
-        names = paths.groupBy(document_id("file_path").alias("doc_id"))
-        return measure(names.agg(F.expr("min(file_path) < max(file_path) AS shared")).where("shared"))
-
     def _file_states(self, like: DataFrame) -> DataFrame:
         """The last known version of every path. An original file's is null and so the oldest."""
         changes = self._log.read("changes", like=like).select(*_CHANGE_COLUMNS)
@@ -205,5 +226,35 @@ class IndexStore:
         return latest_changes(changes.unionByName(originals, allowMissingColumns=True))
 
 
-def _add_postings(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("doc_id", "term").agg(F.sum("tf").alias("tf"))
+def _write_base(batch: BatchWriter, postings: DataFrame, files: DataFrame) -> None:
+    """Start afresh from the postings of all ``files``. Only names that several share need merging."""
+    shared = files.groupBy(_document_of_file()).count().where("count > 1").selectExpr("doc_id", "0 AS version")
+    base, versions = concurrently(
+        files.sparkSession,
+        lambda: batch.replace("postings", postings),
+        lambda: _replace_measured(batch, "versions", shared),
+    )
+    parts = join_lookup(base.select("*", _document_of_file()), versions, "doc_id", "left_semi")
+    merged = batch.replace("merged", _add_files(parts).selectExpr("*", "0 AS version"))
+    terms = count_documents(_document_postings(base, merged, versions))
+    _replace_measured(batch, "terms", terms, n_postings=total("df"))
+
+
+def _document_postings(base: DataFrame, merged: DataFrame, versions: Measured) -> DataFrame:
+    """``doc_id``, ``term``, ``tf``: the current merged version of a document, or else its one file."""
+    single = join_lookup(base.select(_document_of_file(), "term", "tf"), versions, "doc_id", "left_anti")
+    return single.unionByName(join_lookup(merged, versions, ["doc_id", "version"], "left_semi").drop("version"))
+
+
+def _replace_measured(batch: BatchWriter, table: str, rows: DataFrame, **totals: Column) -> Measured:
+    stored = measure(rows, partial(batch.replace, table), **totals)
+    batch.notes[table] = {"n_rows": stored.n_rows, "n_bytes": stored.n_bytes, "totals": stored.totals}
+    return stored
+
+
+def _add_files(postings: DataFrame) -> DataFrame:
+    return postings.groupBy(_document_of_file(), "term").agg(F.sum("tf").alias("tf"))
+
+
+def _document_of_file() -> Column:
+    return document_id("file_path").alias("doc_id")

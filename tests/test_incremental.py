@@ -3,6 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from termloom.operators.incremental import IndexStore, ReviewerCountStore
+from termloom.operators.index import count_documents
 from termloom.sources import batches
 from termloom.sources.tables import SCHEMAS
 from tests import brute_force
@@ -46,6 +47,14 @@ def test_reviewer_counts_continue_after_a_stop_and_ignore_repeats(spark, table,
     ]
 
 
+def test_a_quarter_that_is_merged_while_it_fills_loses_no_reviewer(spark, table, tmp_path):
+    reviews = [("A", "u", datetime(2024, 1, 5)), ("A", "v", datetime(2024, 2, 5))]
+    store = ReviewerCountStore(spark, str(tmp_path))
+    for so_far in (reviews[:1], reviews):
+        store.merge(table("asin string, reviewer_id string, received_at timestamp_ntz", so_far))
+    assert rows(store.history()) == [(date(2024, 1, 1), "A", 2, 2)]
+
+
 def test_a_refreshed_index_equals_a_fresh_one(spark, table, tmp_path, monkeypatch):
     def changes(*listed):
         return table(SCHEMAS["corpus_changes"], [(*row, datetime(2025, 1, day)) for *row, day in listed])
@@ -79,7 +88,11 @@ def test_a_refreshed_index_equals_a_fresh_one(spark, table, tmp_path, monkeypatc
     assert sorted(tmp_path.rglob("*")) == written
 
     texts = [("x", "two seven"), ("x", "two three"), ("back", "not a deletion"), ("new", "eight")]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
     index = restarted.open()
+    assert max(jobs()) == last_job
+    assert rows(index.terms.frame) == rows(count_documents(index.postings))
     assert index.n_files == 5
     found = {(doc_id, term): tf for doc_id, term, tf in rows(index.postings)}
     assert found == brute_force.postings(texts, STOP_WORDS)
@@ -91,3 +104,6 @@ def test_a_refreshed_index_equals_a_fresh_one(spark, table, tmp_path, monkeypatc
     with configured(spark, NOTHING_FITS):
         assert rows(compacted.open().postings) == rows(index.postings)
     assert compacted.open().n_files == 5
+
+    compacted.refresh(changes((10, "d/new", "put", "eight nine", 7)))
+    assert rows(compacted.open().terms.frame.where("term IN ('eight', 'nine')")) == [("eight", 1, 2), ("nine", 1, 1)]
