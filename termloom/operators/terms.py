@@ -6,9 +6,10 @@ and ids may be of any orderable type. Each step keeps the columns it does not wo
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.common import once
@@ -33,9 +34,19 @@ class StopList:
         listed = words.selectExpr("word AS token").dropna()
         head = [row.token for row in listed.limit(MAX_INLINE_STOP_WORDS + 1).collect()]
         fits = len(head) <= MAX_INLINE_STOP_WORDS
-        self._contains = F.col("token").isin(sorted(set(head))) if fits else None
+        self._words = sorted(set(head))
+        self._contains = self.holds(F.col("token")) if fits else None
         self._table = None if fits else measure(listed.distinct())
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether :meth:`holds` can be used."""
+        return self._table is None
+
+    def holds(self, token: Column) -> Column:
+        """Whether a list of ordinary length holds ``token``."""
+        return token.isin(self._words)
+
     def remove(self, tokens: DataFrame) -> DataFrame:
         """The rows whose ``token`` is not on the list."""
         if self._table is None:
@@ -107,13 +118,33 @@ def count_terms_per_text(texts: DataFrame, stop_list: StopList, n_texts: int) ->
     return _count(texts, stop_list, task_count(texts.sparkSession, n_texts, _MIN_TEXTS_PER_TASK))
 
 
+def count_terms_in_place(documents: DataFrame, stop_list: StopList, n_texts: int) -> DataFrame:
+    """The postings of documents that are one row each, counted within that row, without any shuffle."""
+    if not stop_list.is_inline:
+        return count_terms_per_text(documents.select("doc_id", "text"), stop_list, n_texts)
+    tokens = F.filter(F.transform(tokens_of("text"), F.lower), lambda token: ~stop_list.holds(token))
+    terms = F.filter(F.transform(tokens, letters_and_digits), lambda term: (term != "") & ~stop_list.holds(term))
+    run_ends = "filter(transform(terms, (term, i) -> i + 1), end -> NOT terms[end - 1] <=> get(terms, end))"
+    return (
+        documents.select("doc_id", once(F.sort_array(terms)).alias("terms"))
+        .withColumn("ends", once(F.expr(run_ends)))
+        .selectExpr("*", "posexplode(ends) AS (run, end)")
+        .selectExpr("doc_id", "terms[end - 1] AS term", "bigint(end - coalesce(get(ends, run - 1), 0)) AS tf")
+    )
+
+
+def store_postings(postings: DataFrame, n_texts: int) -> DataFrame:
+    """Compute postings now and keep them, as Parquet once they are many."""
+    return (store_columns if n_texts >= _MIN_TEXTS_FOR_PARQUET else materialize)(postings)
+
+
 def count_terms(documents: DataFrame, stop_list: StopList, census: Census, store: bool = False) -> DataFrame:
     """Postings: ``doc_id``, ``term``, ``tf``. A document without terms has none.
 
     The texts of a very large document are spread over all tasks, and only its counts are merged.
     With ``store`` the postings are computed now and kept for repeated use.
     """
-    keep = store_columns if census.n_texts >= _MIN_TEXTS_FOR_PARQUET else materialize
+    keep = partial(store_postings, n_texts=census.n_texts)
     if not census.large_documents:
         postings = _count(documents.select("doc_id", "text"), stop_list, census.n_tasks)
         return keep(postings) if store else postings

@@ -91,8 +91,9 @@ FROM vectors JOIN docs USING (doc_id) GROUP BY doc_id, norm"""
 
 def inverted_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored search index: each term's documents and weights, in ordered blocks of a thousand."""
-    files = PostingFiles(scratch_path(spark, "inverted-index"))
-    return files.write(posting_blocks(corpus_vectors(spark, sf_dir)))
+    index = corpus_index(spark, sf_dir)
+    files = PostingFiles.sized_for(scratch_path(spark, "inverted-index"), index.n_postings)
+    return files.write(posting_blocks(index.vectors()))
 
 
 INVERTED_INDEX_SQL = f"""WITH {CORPUS_VECTORS},

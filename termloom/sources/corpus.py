@@ -5,23 +5,29 @@ Spark's file sources do not fit this job. They skip empty files and names that s
 hold the whole listing in one process. Here tasks list the tree level by level and read the files.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.common import total
 from termloom.functions.text import document_id
 from termloom.plans.frames import union_all
+from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import task_count
 from termloom.plans.storage import Measured, measure
-from termloom.sources.filesystem import exists, locate, qualify
+from termloom.sources.filesystem import entries_of, exists, locate, qualify
 
 _LISTING = "file_path string, is_folder boolean, n_bytes bigint"
+_ENTRIES_PER_PAGE = 10_000
 _MIN_FOLDERS_PER_TASK = 8
 _MIN_BYTES_PER_TASK = 4 << 20
 _OPEN_COST_BYTES = 8 << 10
@@ -30,36 +36,54 @@ _PARALLEL_REMOTE_READS = 16
 
 
 class CorpusFolder:
-    """A folder tree, listed once.
-
-    ``listing`` has each file's ``file_path`` relative to it. ``n_tasks`` follows from their sizes.
-    """
+    """A folder tree, listed once. ``listing`` has each file's ``n_bytes`` and its ``file_path`` within it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._root = qualify(spark, folder)
         if not exists(self._root):
             raise FileNotFoundError(f"no such document folder: {folder}")
         levels = list(_list_levels(spark, self._root))
-        cost = sum((level.totals["content"] or 0) + level.n_rows * _OPEN_COST_BYTES for level in levels)
-        self.n_tasks = task_count(spark, cost, _MIN_BYTES_PER_TASK)
+        self._cost = sum(level.totals["cost"] for level in levels)
+        self.n_files = sum(level.n_rows - level.totals["n_folders"] for level in levels)
         self.listing = union_all(level.frame for level in levels).where("NOT is_folder")
 
+    @property
+    def n_tasks(self) -> int:
+        """How many tasks the files' sizes call for."""
+        return task_count(self.listing.sparkSession, self._cost, _MIN_BYTES_PER_TASK)
+
+    def split_by_name(self) -> tuple["CorpusFolder", "CorpusFolder"]:
+        """The files that have a name of their own, and those that share theirs."""
+        named = self.listing.withColumn("doc_id", document_id("file_path"))
+        names = named.groupBy("doc_id").agg(F.count("*").alias("n"), _reading_cost().alias("cost"))
+        shared = measure(names.where("n > 1"), n_files=total("n"), cost=total("cost"))
+        unique, sharing = copy(self), copy(self)
+        sharing.n_files, sharing._cost = shared.totals["n_files"], shared.totals["cost"]
+        unique.n_files, unique._cost = self.n_files - sharing.n_files, self._cost - sharing._cost
+        unique.listing = join_lookup(named, shared, "doc_id", "left_anti")
+        sharing.listing = join_lookup(named, shared, "doc_id", "left_semi")
+        return unique, sharing
+
     def read(self) -> DataFrame:
         """Every file as ``file_path``, ``doc_id``, ``n_bytes``, ``file_text``.
 
         Names, line ends and byte order marks are kept as they are. Files are read as UTF-8.
         """
-        return (
-            self.listing.repartition(self.n_tasks, "file_path")
-            .mapInArrow(partial(_read_files, self._root), "file_path string, content binary")
-            .select(
-                "file_path",
-                document_id("file_path").alias("doc_id"),
-                F.expr("bigint(octet_length(content)) AS n_bytes"),
-                F.expr("make_valid_utf8(string(content)) AS file_text"),
-            )
+        return self._map_files(_read_files, "file_path string, content binary").select(
+            "file_path",
+            document_id("file_path").alias("doc_id"),
+            F.expr("bigint(octet_length(content)) AS n_bytes"),
+            F.expr("make_valid_utf8(string(content)) AS file_text"),
         )
 
+    def manifest(self) -> DataFrame:
+        """Every file's ``file_path``, ``n_bytes`` and ``sha256``. Files are streamed and may be of any size."""
+        return self._map_files(_hash_files, "file_path string, n_bytes bigint, sha256 string")
+
+    def _map_files(self, work: Callable, schema: str) -> DataFrame:
+        dealt = self.listing.select("file_path", "n_bytes").repartition(self.n_tasks, "file_path")
+        return dealt.mapInArrow(partial(work, self._root), schema)
+
 
 def as_documents(files: DataFrame) -> DataFrame:
     """Files as the input of indexing: ``file_path``, ``doc_id``, ``text``."""
@@ -71,11 +95,9 @@ def as_documents(files: DataFrame) -> DataFrame:
 def _list_levels(spark: SparkSession, root: str) -> Iterator[Measured]:
     folders = spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
     while True:
-        level = measure(
-            folders.mapInArrow(partial(_list_folders, root), _LISTING),
-            n_folders=F.count_if("is_folder"),
-            content=F.sum("n_bytes"),
-        )
+        # One folder may hold every file, so its entries come in pages and are shared out at once.
+        entries = folders.mapInArrow(partial(_list_folders, root, _ENTRIES_PER_PAGE), _LISTING)
+        level = measure(entries.hint("rebalance", "file_path"), n_folders=F.count_if("is_folder"), cost=_reading_cost())
         yield level
         if not level.totals["n_folders"]:
             return
@@ -83,17 +105,28 @@ def _list_levels(spark: SparkSession, root: str) -> Iterator[Measured]:
         folders = level.frame.where("is_folder").select("file_path").repartition(n_tasks)
 
 
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reading_cost() -> Column:
+    return total(F.col("n_bytes") + _OPEN_COST_BYTES)
+
+
+def _list_folders(root: str, page_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = locate(root)
+    folders = (f"{base}/{folder}".rstrip("/") for batch in batches for folder in batch["file_path"].to_pylist())
+    for page in batched((entry for folder in folders for entry in entries_of(filesystem, folder)), page_size):
+        paths, is_folder, n_bytes = zip(*page)
+        columns = [[path[len(base) + 1 :] for path in paths], is_folder, n_bytes]
+        yield pa.record_batch(columns, ["file_path", "is_folder", "n_bytes"])
+
+
+def _hash_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = locate(root)
+
+    def digest(path: str) -> str:
+        with filesystem.open_input_file(f"{base}/{path}") as file:
+            return hashlib.file_digest(file, "sha256").hexdigest()
+
     for batch in batches:
-        for folder in batch["file_path"].to_pylist():
-            entries = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
-            listing = {
-                "file_path": pa.array([e.path[len(base) + 1 :] for e in entries], pa.string()),
-                "is_folder": pa.array([e.type == fs.FileType.Directory for e in entries], pa.bool_()),
-                "n_bytes": pa.array([e.size or 0 for e in entries], pa.int64()),
-            }
-            yield from pa.table(listing).to_batches()
+        yield batch.append_column("sha256", pa.array(map(digest, batch["file_path"].to_pylist()), pa.string()))
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -37,6 +37,20 @@ def exists(uri: str) -> bool:
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
 
+def entries_of(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
+    """The path of each entry of a folder, whether it is a folder itself, and its size.
+
+    A mounted folder is streamed. Arrow hands over the entries of a remote one only all at once.
+    """
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        for info in filesystem.get_file_info(fs.FileSelector(folder)):
+            yield info.path, info.type == fs.FileType.Directory, info.size or 0
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            yield entry.path, entry.is_dir(), 0 if entry.is_dir() else entry.stat().st_size
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output path that is taken, before any work is spent on filling it."""
     if exists(qualify(spark, path)):

@@ -1,5 +1,7 @@
 """An inverted index on disk, laid out so that looking up a term reads only a sliver of it."""
 
+import json
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,25 +9,45 @@ from pyspark.sql import functions as F
 
 from termloom.plans.joins import join_lookup
 from termloom.plans.storage import Measured
+from termloom.sources.filesystem import locate, publish, qualify
+
+_LAYOUT = "_layout.json"
+_MIN_SHARDS = 16
+_POSTINGS_PER_SHARD = 100_000_000
+_MAX_PUSHED_TERMS = 10_000
 
 
 @dataclass(frozen=True)
 class PostingFiles:
     """Posting blocks in ``n_shards`` folders by a hash of the term, sorted by term within files.
 
-    A lookup skips the other folders, and a filter on ``term`` also skips the other pages.
+    A lookup skips the other folders. Unless it asks for very many terms, it also skips the other pages.
     """
 
     path: str
     n_shards: int = 16
     id_type: str = "string"
 
+    @classmethod
+    def sized_for(cls, path: str, n_postings: int, id_type: str = "string") -> "PostingFiles":
+        """Files yet to be written, in as many shards as their size calls for."""
+        return cls(path, max(math.ceil(n_postings / _POSTINGS_PER_SHARD), _MIN_SHARDS), id_type)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "PostingFiles":
+        """Files that were written earlier."""
+        filesystem, layout = locate(f"{qualify(spark, path)}/{_LAYOUT}")
+        with filesystem.open_input_file(layout) as file:
+            return cls(path, **json.loads(file.read()))
+
     def write(self, blocks: DataFrame) -> DataFrame:
         """Store the blocks at a path that must not exist yet, and return them as stored."""
         sharded = blocks.withColumn("shard", self._shard())
         # Rebalancing splits a large shard over many tasks, and so over many files.
         laid_out = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "term", "block")
         laid_out.write.partitionBy("shard").parquet(self.path)
+        layout = json.dumps({"n_shards": self.n_shards, "id_type": self.id_type})
+        publish(f"{qualify(blocks.sparkSession, self.path)}/{_LAYOUT}", [layout])
         return self._read(blocks.sparkSession).drop("shard")
 
     def lookup(self, terms: Measured) -> DataFrame:
@@ -33,6 +55,9 @@ class PostingFiles:
         spark = terms.frame.sparkSession
         (shards,) = terms.frame.agg(F.collect_set(self._shard())).first()
         blocks = self._read(spark).where(F.col("shard").isin(shards)).drop("shard")
+        if terms.is_small and terms.n_rows <= _MAX_PUSHED_TERMS:
+            wanted = {term for (term,) in terms.frame.select("term").dropna().collect()}
+            blocks = blocks.where(F.col("term").isin(sorted(wanted)))
         return join_lookup(blocks, terms, "term")
 
     def _read(self, spark: SparkSession) -> DataFrame:

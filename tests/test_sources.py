@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from termloom.jobs.ingest import index_folder
+from termloom.operators.terms import StopList, count_terms_in_place
 from termloom.operators.vectors import posting_blocks
 from termloom.plans.storage import materialize, measure
 from termloom.sources import batches
@@ -13,7 +15,18 @@ from termloom.sources.lines import number_lines, read_archive, read_stop_words
 from termloom.sources.postings import PostingFiles
 from termloom.sources.reports import write_report
 from tests.compare import assert_same_rows
-from tests.support import NOTHING_FITS, SEVEN_FILES, configured, index_of, plan_of, rows, write_files
+from tests.support import (
+    MANY_PARTITIONS,
+    NOTHING_FITS,
+    SEVEN_FILES,
+    STOP_WORDS,
+    configured,
+    index_of,
+    plan_of,
+    rows,
+    stop_table,
+    write_files,
+)
 
 
 def test_a_folder_tree_is_read_without_losing_a_file_or_a_byte(spark, tmp_path):
@@ -31,6 +44,27 @@ def test_a_folder_tree_is_read_without_losing_a_file_or_a_byte(spark, tmp_path):
     assert rows(corpus.read()) == sorted(expected)
 
 
+def test_a_flat_folder_is_listed_in_pages_and_shared_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termloom.sources.corpus._ENTRIES_PER_PAGE", 7)
+    with configured(spark, MANY_PARTITIONS):
+        listing = CorpusFolder(spark, write_files(tmp_path, [(f"{n}.txt", "") for n in range(100)])).listing
+    sizes = [size for _, size in listing.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 and max(sizes) < 50
+
+
+def test_a_folder_is_indexed_like_a_table_of_its_files(spark, tmp_path, any_size):
+    files = [*SEVEN_FILES, ("a/f1.txt", "more data"), ("empty.txt", "")]
+    stop_list = write_files(tmp_path / "stop", [("words.txt", "\n".join(STOP_WORDS))])
+    index = index_folder(spark, write_files(tmp_path / "corpus", files), stop_list)
+    expected = index_of(spark, [(path.split("/")[-1], text) for path, text in files])
+    assert (index.n_files, rows(index.postings)) == (9, rows(expected.postings))
+
+
+def test_whole_documents_are_counted_without_a_shuffle(spark, table):
+    documents = table("doc_id string, text string", SEVEN_FILES)
+    assert "Exchange" not in plan_of(count_terms_in_place(documents, StopList(stop_table(spark)), 7))
+
+
 def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
     assert CorpusFolder(spark, str(tmp_path)).read().count() == 0
     with pytest.raises(FileNotFoundError):
@@ -115,8 +149,9 @@ def test_merged_increments_are_folded_now_and_then(spark, table, tmp_path, monke
 def test_the_inverted_index_is_read_by_term(spark, table, tmp_path):
     files = PostingFiles(str(tmp_path / "index"), n_shards=4)
     files.write(posting_blocks(index_of(spark, SEVEN_FILES).vectors(), block_size=3))
+    assert PostingFiles.open(spark, files.path) == files
     found = files.lookup(measure(table("term string", [["data"], ["caf"], ["missing"]])))
-    assert "PartitionFilters: [shard" in plan_of(found)
+    assert "PartitionFilters: [shard" in plan_of(found) and "In(term, [caf,data,missing])" in plan_of(found)
     assert rows(found, "term", "block", "df", "doc_ids") == [
         ("caf", 0, 1, ["f5.txt"]),
         ("data", 0, 4, ["f1.txt", "f2.txt", "f4.txt"]),
