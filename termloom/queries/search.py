@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.functions.weights import SCHEMES, term_weight
+from termloom.functions.weights import SCHEMES
 from termloom.operators.incremental import IndexStore
 from termloom.operators.index import Index, build_index
 from termloom.operators.vectors import posting_blocks
@@ -61,16 +61,14 @@ QUERY_VECTOR_SQL = f"WITH {SINGLE_SEARCH} SELECT term, query_weight FROM matched
 
 
 def join_query_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every posting's weight times the query's weight for its term."""
-    index, lines = _index_and_query(spark, sf_dir)
-    joined = single.join_query(index, lines).withColumn("weight", term_weight("tfidf", index.n_files))
-    return joined.selectExpr("doc_id", "term", "weight", "query_weight", "weight * query_weight AS product")
+    """Every posting's normalised weight times the query's weight for its term: the parts of each score."""
+    return single.term_products(*_index_and_query(spark, sf_dir))
 
 
 JOIN_QUERY_WEIGHTS_SQL = f"""WITH {SINGLE_SEARCH}
-SELECT doc_id, term, w_tfidf AS weight, coalesce(matched.query_weight, 0) AS query_weight,
-       w_tfidf * coalesce(matched.query_weight, 0) AS product
-FROM weights LEFT JOIN matched USING (term)"""
+SELECT doc_id, term, weight, coalesce(matched.query_weight, 0) AS query_weight,
+       weight * coalesce(matched.query_weight, 0) AS product
+FROM vectors LEFT JOIN matched USING (term)"""
 
 
 def relevance_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -162,15 +160,15 @@ keywords AS (
 
 
 def approx_batch_search(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The saved queries' hits from only their strongest postings, which may miss a few."""
-    return variants.approximate_hits(saved_search(spark, sf_dir))
+    """The saved queries' hits from only the documents with a strong keyword, which may miss a few."""
+    return variants.approximate_hits(corpus_index(spark, sf_dir), read_table(spark, sf_dir, "saved_queries"))
 
 
 def inverted_index_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved queries' best matches, answered from the stored inverted index alone."""
-    files = PostingFiles(scratch_path(spark, "inverted-index"))
-    files.write(posting_blocks(corpus_index(spark, sf_dir).vectors()))
-    return search_postings(files, read_table(spark, sf_dir, "saved_queries"))
+    index, path = corpus_index(spark, sf_dir), scratch_path(spark, "inverted-index")
+    PostingFiles.sized_for(path, index.n_postings).write(posting_blocks(index.vectors()))
+    return search_postings(PostingFiles.open(spark, path), read_table(spark, sf_dir, "saved_queries"))
 
 
 INVERTED_INDEX_SEARCH_SQL = f"WITH {SAVED_SEARCH} FROM hits WHERE round(score, 9) > 0"

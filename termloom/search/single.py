@@ -21,6 +21,18 @@ def join_query(index: Index, query_lines: DataFrame, normalize: bool = False) ->
     return joined.selectExpr("doc_id", "term", "tf", "df", "coalesce(query_weight, 0) AS query_weight")
 
 
+def term_products(index: Index, query_lines: DataFrame, scheme: str = "tfidf") -> DataFrame:
+    """Every posting's normalised ``weight``, its ``query_weight`` and their ``product``.
+
+    A document's products add up to its score.
+    """
+    query = weigh_queries(index, single_query(query_lines)).select("term", "query_weight")
+    joined = join_lookup(index.vectors(scheme).entries, query, "term", "left", index.term_load)
+    return joined.fillna({"query_weight": 0}).selectExpr(
+        "doc_id", "term", "weight", "query_weight", "weight * query_weight AS product"
+    )
+
+
 def score_documents(
     index: Index, query_lines: DataFrame, scheme: str = "tfidf", normalize: bool = False
 ) -> DataFrame:

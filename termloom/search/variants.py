@@ -1,46 +1,63 @@
 """Other ways to search: faster but approximate, widened by feedback, and by example."""
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import term_weight
+from termloom.operators.index import Index
 from termloom.operators.vectors import Vectors
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import top_rows
 from termloom.plans.storage import materialize, measure
 from termloom.search.batch import KeywordSearch
-from termloom.search.keywords import match_keywords
-from termloom.search.scoring import (
-    best_first,
-    cosine_scores,
-    pair_scores,
-    scores_above,
-    sum_products,
-    top_hits,
-    top_matches,
-)
-
-
-def approximate_hits(search: KeywordSearch, n: int = 10, slack: float = 0.5) -> DataFrame:
-    """Up to ``n`` matches per query with their true scores, found without summing all matches.
-
-    A keyword's n-th highest weight is a mark that ``n`` documents are known to reach. A document
-    is scored only if one of its keywords alone brings ``slack`` of the query's best mark. At 0.5 a
-    hit can be missed only if it needs three or more keywords to qualify.
+from termloom.search.keywords import match_keywords, weigh_queries
+from termloom.search.scoring import best_first, cosine_scores, pair_scores, scores_above, top_hits, top_matches
+
+_DOCUMENTS_PER_HIT = 20
+_HIGHEST_FLOOR = 0.1
+
+
+def approximate_hits(index: Index, queries: DataFrame, n: int = 10, scheme: str = "tfidf") -> DataFrame:
+    """Up to ``n`` matches per query with their true scores, from one scan that shuffles a row per document.
+
+    A score is a sum over a query's m keywords, so a document that reaches some floor owes at least an
+    m-th of it to its strongest keyword. Only such documents are scored, which spares the many that hold
+    nothing but a common word. The floor is estimated from the term statistics; a hit can be missed only
+    where it was set too high.
     """
-    index = search.index
-    weight = term_weight(search.scheme, index.n_files).alias("weight")
-    raw = index.join_terms(search.keywords.frame.select("term", "df").distinct())
-    postings = materialize(search.vectors.divide(raw.select("doc_id", "term", weight), "weight"))
-    nth = top_rows(postings, [F.desc("weight"), "doc_id"], n, by=["term"]).where(F.col("rank") == n)
-    marked = search.keywords.frame.join(nth.selectExpr("term", "weight AS mark"), "term", "left")
-    best_mark = F.max(F.coalesce("mark", F.lit(0.0))).over(Window.partitionBy("query_id"))
-    keywords = marked.select("query_id", "term", "query_weight", (slack * best_mark).alias("bar"))
-
-    matches = join_lookup(postings, keywords, "term", load=index.term_load)
-    strong = measure(matches.where("weight >= bar").select("query_id", "doc_id"))
-    candidates = matches.join(strong.broadcast_if_small(), ["query_id", "doc_id"], "left_semi")
-    return top_matches(sum_products(candidates), n)
+    weight = term_weight(scheme, index.n_files)
+    keywords = measure(_with_bars(index, weigh_queries(index, queries), weight, n))
+    asked = keywords.frame.select("term", F.lit(True).alias("is_keyword")).distinct()
+    postings = join_lookup(index.frequencies, replace(keywords, frame=asked), "term", "left", index.term_load)
+    held = F.collect_list(F.when(F.col("is_keyword"), F.struct("term", weight.alias("weight"))))
+    documents = postings.groupBy("doc_id").agg(F.sqrt(F.sum(weight * weight)).alias("norm"), held.alias("held"))
+
+    entries = documents.where("norm > 0").selectExpr("doc_id", "norm", "map_from_entries(held) AS own", "inline(held)")
+    strong = join_lookup(entries, keywords, "term", load=index.term_load).where("weight >= bar * norm")
+    summed = F.expr("aggregate(terms, 0D, (so_far, keyword) -> so_far + coalesce(own[keyword], 0))")
+    scores = strong.groupBy("doc_id", "query_id").agg(F.max(summed * F.expr("query_weight / norm")).alias("score"))
+    return top_matches(scores, n)
+
+
+def _with_bars(index: Index, keywords: DataFrame, weight: Column, n: int) -> DataFrame:
+    """Each keyword with all ``terms`` of its query, and the ``bar`` that one of them must clear.
+
+    A keyword that many documents hold once is likely to weigh, in ``n`` of them, what it would in a text
+    of average norm. The greatest such weight is the query's floor.
+    """
+    as_usual = index.terms.frame.withColumn("tf", F.expr("occurrences / df"))
+    average_norm = as_usual.agg(F.sqrt(F.sum(F.col("df") * weight * weight) / max(index.n_files, 1))).scalar()
+    mark = F.when(F.col("df") >= _DOCUMENTS_PER_HIT * n, F.try_divide(weight, average_norm))
+    query = Window.partitionBy("query_id")
+    return keywords.withColumn("tf", F.lit(1)).withColumn("mark", F.coalesce(mark, F.lit(0.0))).select(
+        "query_id",
+        "term",
+        "query_weight",
+        F.collect_list("term").over(query).alias("terms"),
+        (F.least(F.max("mark").over(query), F.lit(_HIGHEST_FLOOR)) / F.count("*").over(query)).alias("bar"),
+    )
 
 
 def feedback_hits(search: KeywordSearch, n: int = 10) -> DataFrame:

@@ -115,10 +115,18 @@ def test_ndcg_counts_graded_documents_that_were_not_found(table):
     assert rows(judged) == [(1, 1, pytest.approx(2 / math.log2(3) / (3 + 2 / math.log2(3))))]
 
 
-def test_approximate_search_is_exact_for_two_keywords(index, table, any_size):
-    prepared = KeywordSearch(index, table(QUERIES, [(1, "guitar data"), (2, "data"), (3, None)]))
-    exact = prepared.hits(n=2).where("score > 0")
-    assert rows(variants.approximate_hits(prepared, n=2).drop("score")) == rows(exact.drop("score"))
+def test_approximate_search_keeps_matches_that_need_all_their_keywords(spark, table, any_size):
+    keywords = "aa bb cc dd ee"
+    texts = [keywords] * 10 + keywords.split() * 300 + [f"other{n}" for n in range(40)]
+    index, queries = index_of(spark, [(f"d{n:04}", t) for n, t in enumerate(texts)]), [(1, keywords), (2, None)]
+    found = rows(variants.approximate_hits(index, table(QUERIES, queries)))
+    assert found == [(1, n + 1, f"d{n:04}", pytest.approx(1)) for n in range(10)]
+
+
+def test_term_products_add_up_to_the_score(index, query):
+    lines = query("spark data cluster")
+    sums = single.term_products(index, lines).groupBy("doc_id").sum("product")
+    assert dict(sums.collect()) == pytest.approx(dict(single.score_documents(index, lines).collect()))
 
 
 def test_approximate_search_finds_nine_hits_in_ten_with_their_true_scores(spark, data_dir):
