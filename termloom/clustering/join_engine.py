@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termloom.clustering.runs import Run, Seeds, Tally
 from termloom.clustering.seeds import seed_centroids
-from termloom.clustering.steps import CentroidsByTerm, assignment_rows, tally
+from termloom.clustering.steps import CentroidsByTerm, assignment_rows
 from termloom.operators.vectors import BucketedVectors, Vectors
 from termloom.plans.storage import Measured, materialize, measure
 
@@ -57,8 +57,10 @@ class TableCentroids:
         return TableCentroids(self._vectors, self._centroids.only(runs), self._stored_nearest)
 
     def step(self, previous: "TableCentroids | None") -> tuple[dict[Run, Tally], "TableCentroids"]:
-        tallies = tally(self._nearest(), previous and previous._nearest(), self.runs)
-        updated = self._centroids.updated(self._vectors, self._nearest(), tallies)
+        self._stored_nearest, tallies = self._centroids.assign(self._vectors, previous and previous._nearest())
+        if not any(tally.n_changed for tally in tallies.values()):
+            return tallies, self
+        updated = self._centroids.updated(self._vectors, self._stored_nearest, tallies)
         return tallies, TableCentroids(self._vectors, updated)
 
     def retire(self) -> None:

@@ -5,14 +5,14 @@ with a column per run, so a join yields one row per entry however many clusters
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.clustering.runs import RUN, Run, Tally, in_runs
-from termloom.functions.common import comparable
+from termloom.functions.common import comparable, total
 from termloom.functions.distances import (
     COSINE,
     cosine_distance,
@@ -26,6 +26,8 @@ from termloom.plans.storage import Measured, measure
 
 PerCluster = Mapping[Run, Sequence[float]]
 
+_DOCUMENT = ("doc_id", "norm", "divisor")
+
 
 @dataclass(frozen=True)
 class CentroidsByTerm:
@@ -45,9 +47,9 @@ class CentroidsByTerm:
 
     @classmethod
     def _store(cls, by_term: DataFrame, runs: Sequence[Run]) -> Self:
-        stored = measure(by_term)
-        sums = _arrays(runs, lambda run, i: f"coalesce(sum({run.name}[{i}] * {run.name}[{i}]), 0)")
-        return cls(stored, dict(zip(runs, stored.frame.agg(*sums).first())))
+        squares = _arrays(runs, lambda run, i: f"coalesce(sum({run.name}[{i}] * {run.name}[{i}]), 0)")
+        stored = measure(by_term, **{run.name: own for run, own in zip(runs, squares)})
+        return cls(stored, {run: list(stored.totals[run.name]) for run in runs})
 
     @property
     def runs(self) -> list[Run]:
@@ -87,58 +89,79 @@ class CentroidsByTerm:
         """A row per run and document with the ``costs`` of all its clusters."""
         return _row_per_run(self._compare(vectors, _cost), self.runs, "doc_id", "costs")
 
-    def nearest(self, vectors: Vectors) -> DataFrame:
-        """``doc_id`` and, per run, a struct of its nearest ``cluster`` and the ``cost`` there."""
+    def nearest(self, vectors: Vectors, documents: DataFrame | None = None) -> DataFrame:
+        """The ``documents``, by default all, with a struct per run: the nearest ``cluster`` and its ``cost``."""
 
         def choice(run: Run) -> Column:
             options = F.transform(run.name, lambda cost, cluster: F.struct(comparable(cost), cluster, cost))
-            return F.array_min(options).cast("struct<key double, cluster int, cost double>").alias(run.name)
-
-        return self._compare(vectors, _cost).select("doc_id", *map(choice, self.runs))
+            return F.array_min(options).cast("struct<key double, cluster int, cost double>")
+
+        return self._compare(vectors, _cost, documents).withColumns({run.name: choice(run) for run in self.runs})
+
+    def assign(self, vectors: Vectors, previous: DataFrame | None = None) -> tuple[DataFrame, dict[Run, Tally]]:
+        """Store :meth:`nearest`, and tally it in the same job. Without a ``previous`` one, all have moved."""
+        before = (f"{-1 if previous is None else f'{run.name}.cluster'} AS {run.name}_before" for run in self.runs)
+        documents = (vectors.documents.frame if previous is None else previous).selectExpr(*_DOCUMENT, *before)
+        figures = {}
+        for run, sizes in zip(self.runs, _arrays(self.runs, lambda run, i: f"count_if({run.name}.cluster = {i})")):
+            figures[f"{run.name}_sizes"] = sizes
+            figures[f"{run.name}_n_changed"] = F.expr(f"count_if({run.name}.cluster != {run.name}_before)")
+            figures[f"{run.name}_cost"] = total(f"{run.name}.cost")
+        stored = measure(self.nearest(vectors, documents), **figures)
+        return stored.frame, {
+            run: Tally(*(stored.totals[f"{run.name}_{field.name}"] for field in fields(Tally))) for run in self.runs
+        }
 
     def updated(self, vectors: Vectors, nearest: DataFrame, tallies: Mapping[Run, Tally]) -> Self:
         """Each cluster's plain mean, absent terms counting 0. An empty cluster keeps its centroid."""
-        return self.averaged_with(vectors, nearest, tallies, {run: [0] * run.k for run in self.runs})
+        sizes = {run: tally.sizes for run, tally in tallies.items()}
+        return self.averaged_with(vectors, nearest, sizes, {run: [0] * run.k for run in self.runs})
 
     def averaged_with(
-        self, vectors: Vectors, nearest: DataFrame, tallies: Mapping[Run, Tally], masses: PerCluster
+        self, vectors: Vectors, nearest: DataFrame, sizes: PerCluster, masses: PerCluster, presence: str = "1"
     ) -> Self:
-        """The mean of each cluster's members and its centroid, which counts as ``masses`` members."""
+        """The mean of each cluster's members and its centroid, which counts as ``masses`` members.
+
+        A member counts as the expression ``presence``, which adds up to ``sizes`` in each cluster.
+        """
 
         def members_part(run: Run, i: int) -> str:
-            total = masses[run][i] + tallies[run].sizes[i]
-            return f"sum(IF({run.name} = {i}, weight, 0)) / {total or 1}D"
+            return f"sum(IF({run.name} = {i}, weight * scale, 0)) / {masses[run][i] + sizes[run][i] or 1}D"
 
         def kept_share(run: Run, i: int) -> float:
-            total = masses[run][i] + tallies[run].sizes[i]
-            return masses[run][i] / total if total else 1
+            return masses[run][i] / (masses[run][i] + sizes[run][i]) if sizes[run][i] else 1
 
-        clusters = nearest.selectExpr("doc_id", *(f"{run.name}.cluster AS {run.name}" for run in self.runs))
-        means = vectors.entries_of(clusters).groupBy("term").agg(*_arrays(self.runs, members_part))
+        scale = normalized(F.expr(presence), F.col("divisor")).alias("scale")
+        clusters = nearest.select("doc_id", scale, *(F.col(run.name).cluster.alias(run.name) for run in self.runs))
+        means = vectors.join_documents(clusters).groupBy("term").agg(*_arrays(self.runs, members_part))
         if any(kept_share(run, i) for run in self.runs for i in range(run.k)):
             kept = _arrays(self.runs, lambda run, i: f"{run.name}[{i}] * {kept_share(run, i)}D")
             parts = means.unionByName(self.by_term.frame.select("term", *kept))
             means = parts.groupBy("term").agg(*_arrays(self.runs, lambda run, i: f"sum({run.name}[{i}])"))
         return self._store(means, self.runs)
 
-    def _compare(self, vectors: Vectors, outcome: Callable[..., Column]) -> DataFrame:
-        """``doc_id`` and, per run, ``outcome(run, dot, square, centroid's square)`` for each cluster.
+    def _compare(
+        self, vectors: Vectors, outcome: Callable[..., Column], documents: DataFrame | None = None
+    ) -> DataFrame:
+        """The ``documents`` with, per run, ``outcome(run, dot, square, centroid's square)`` for each cluster.
 
-        The join is a left join because a document may share no term with any centroid.
+        They take part in the sum as rows of their own. That spares a join, and keeps those that share no
+        term with any centroid.
         """
+        documents = vectors.documents.frame.select(*_DOCUMENT) if documents is None else documents
+        carried = (F.max(name).alias(name) for name in documents.columns if name != "doc_id")
         sums = _arrays(self.runs, lambda run, i: f"coalesce(sum(weight * {run.name}[{i}]), 0)")
-        dots = vectors.join_terms(self.by_term, "left").groupBy("doc_id").agg(*sums)
+        parts = vectors.join_terms(self.by_term).unionByName(documents, allowMissingColumns=True)
         divisor = F.col("divisor")
-        square = F.pow(normalized(F.col("norm"), divisor), 2).alias("square")
+        square = F.pow(normalized(F.col("norm"), divisor), 2)
 
         def outcomes(run: Run) -> Column:
             def of_cluster(raw_dot: Column, centroid_square: Column) -> Column:
-                return outcome(run, normalized(raw_dot, divisor), F.col("square"), centroid_square)
+                return outcome(run, normalized(raw_dot, divisor), square, centroid_square)
 
             return F.zip_with(run.name, F.lit(self.squares[run]), of_cluster).alias(run.name)
 
-        documents = vectors.documents.select("doc_id", divisor, square).broadcast_if_small()
-        return dots.join(documents, "doc_id").select("doc_id", *map(outcomes, self.runs))
+        return parts.groupBy("doc_id").agg(*carried, *sums).select(*documents.columns, *map(outcomes, self.runs))
 
 
 def assignment_rows(nearest: DataFrame, runs: Sequence[Run]) -> DataFrame:
@@ -147,28 +170,6 @@ def assignment_rows(nearest: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return choices.select(*RUN, "doc_id", "choice.cluster", "choice.cost")
 
 
-def tally(nearest: DataFrame, previous: DataFrame | None, runs: Sequence[Run]) -> dict[Run, Tally]:
-    """Cluster sizes, costs and how many documents changed cluster; without a previous pass, all."""
-    if previous is not None:
-        before = previous.selectExpr("doc_id", *(f"{run.name}.cluster AS {run.name}_before" for run in runs))
-        nearest = nearest.join(before, "doc_id")
-    choices = ", ".join(
-        f"{place}, {run.name}, {-1 if previous is None else f'{run.name}_before'}"
-        for place, run in enumerate(runs)
-    )
-    summary = (
-        nearest.selectExpr(f"stack({len(runs)}, {choices}) AS (place, choice, before)")
-        .groupBy("place", "choice.cluster")
-        .agg(F.count("*"), F.expr("count_if(choice.cluster != before)"), F.sum("choice.cost"))
-    )
-    found = {(runs[place], cluster): figures for place, cluster, *figures in summary.collect()}
-    tallies = {}
-    for run in runs:
-        sizes, changes, costs = zip(*(found.get((run, cluster), (0, 0, 0.0)) for cluster in range(run.k)))
-        tallies[run] = Tally(sizes, sum(changes), sum(costs))
-    return tallies
-
-
 def _cost(run: Run, *sums: Column) -> Column:
     return cosine_distance(*sums) if run.metric == COSINE else squared_distance(*sums)
 

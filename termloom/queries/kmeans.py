@@ -10,14 +10,14 @@ from termloom.clustering.kmeans import Clustering, kmeans
 from termloom.clustering.runs import RUN, Run, sweep
 from termloom.clustering.seeds import choose_seeds, seed_centroids
 from termloom.clustering.snapshots import write_history
-from termloom.clustering.steps import CentroidsByTerm, assignment_rows, tally
+from termloom.clustering.steps import CentroidsByTerm, assignment_rows
 from termloom.functions.distances import COSINE, EUCLIDEAN, reported_distance
 from termloom.operators.vectors import Vectors
-from termloom.plans.storage import materialize, scratch_path
+from termloom.plans.storage import scratch_path
 from termloom.queries import sql
 from termloom.queries.inputs import corpus_vectors
 from termloom.queries.sql import CORPUS_VECTORS, COSINE_KMEANS, DISTANCES, SWEEP_KMEANS
-from termloom.sources.lines import read_lines
+from termloom.sources.corpus import CorpusFolder
 from termloom.sources.tables import read_table, write_table
 
 COSINE_RUN = Run(COSINE, 8)
@@ -116,8 +116,7 @@ SELECT metric, k, doc_id, cluster, distance FROM last_pass"""
 def kmeans_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The centroids after the opening pass."""
     vectors, centroids = _seeded(spark, sf_dir)
-    nearest = materialize(centroids.nearest(vectors))
-    return centroids.updated(vectors, nearest, tally(nearest, None, BOTH_RUNS)).table()
+    return centroids.updated(vectors, *centroids.assign(vectors)).table()
 
 
 KMEANS_UPDATE_SQL = f"WITH {_TWO_PASSES} SELECT * EXCLUDE iteration FROM means WHERE iteration = 0"
@@ -173,15 +172,18 @@ SELECT metric, k, iteration, doc_id, cluster FROM history"""
 
 
 def sink_cluster_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The snapshot files of all fourteen runs, written and read back line by line."""
+    """The snapshot files of all fourteen runs, written and read back as their sizes and checksums."""
     folder = scratch_path(spark, "snapshots")
     write_history(corpus_sweep(spark, sf_dir, keep_history=True), folder)
-    return read_lines(spark, folder).selectExpr("source_file AS file_name", "raw_line AS snapshot_line")
+    return CorpusFolder(spark, folder).manifest().withColumnRenamed("file_path", "file_name")
 
 
 SINK_CLUSTER_HISTORY_SQL = f"""WITH RECURSIVE {CORPUS_VECTORS}, {SWEEP_KMEANS}, {SNAPSHOT_LINES}
-SELECT metric || '_k' || k || '_iter' || iteration || '.txt' AS file_name, snapshot_line
-FROM snapshot_lines"""
+SELECT file_name, strlen(content) AS n_bytes, sha256(content) AS sha256 FROM (
+    SELECT metric || '_k' || k || '_iter' || iteration || '.txt' AS file_name,
+           string_agg(snapshot_line || chr(10), '' ORDER BY cluster) AS content
+    FROM snapshot_lines GROUP BY ALL
+)"""
 
 
 def kmeans_convergence(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -234,10 +234,18 @@ def test_snapshot_lines_are_put_together_from_pieces(table, tmp_path, monkeypatc
     entries = table("doc_id string, term int, weight double", [(name, 0, x) for name, x in places.items()])
     snapshot = tmp_path / "Euclidean_k3.txt"
     snapshot.write_text("an earlier and much longer snapshot\n" * 9)
-    lines = snapshots.write_final(kmeans(Vectors.from_entries(entries), [Run(EUCLIDEAN, 3)]), str(tmp_path))
+    clustering = kmeans(Vectors.from_entries(entries), [Run(EUCLIDEAN, 3)])
+    lines = snapshots.write_final(clustering, str(tmp_path))
     expected = ["group_0 : ['c %s', 'd', 'f', 'it's']", "group_1 : []", "group_2 : ['B', 'a', 'e']"]
     assert snapshot.read_text() == "".join(f"{line}\n" for line in expected)
     assert rows(lines, "cluster", "n_docs", "snapshot_line") == list(zip(range(3), [4, 0, 3], expected))
+    assert rows(snapshots.final_line_pieces(clustering, 2), "cluster", "piece", "n_docs", "text") == [
+        (0, 0, 2, "group_0 : ['c %s', 'd'"),
+        (0, 1, 2, ", 'f', 'it's']"),
+        (1, 0, 0, "group_1 : []"),
+        (2, 0, 2, "group_2 : ['B', 'a'"),
+        (2, 1, 1, ", 'e']"),
+    ]
 
 
 def test_snapshots_stay_in_order_across_tasks_and_groups_of_passes(vectors, tmp_path, monkeypatch):
