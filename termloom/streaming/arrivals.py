@@ -1,11 +1,12 @@
 """Jobs that look at each newly written document: alerts, filing and moving clusters.
 
-The stream has ``change_id``, ``file_path``, ``change_kind`` and ``file_text``. Every write is one new
-document, even if a later change replaces it, and a change that is delivered again is ignored.
+The stream has ``change_id``, ``file_path``, ``change_kind``, ``file_text`` and ``changed_at``. Every write
+is one new document, even if a later change replaces it, and a change that is delivered again is ignored.
 """
 
 from abc import abstractmethod
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +14,20 @@ from pyspark.sql import functions as F
 
 from termloom.clustering.model import StoredModel
 from termloom.clustering.runs import Run
-from termloom.clustering.steps import CentroidsByTerm, assignment_rows, tally
+from termloom.clustering.steps import CentroidsByTerm, assignment_rows
 from termloom.functions.common import at_least
 from termloom.functions.distances import reported_distance
 from termloom.operators.index import FrozenStatistics, Index
 from termloom.operators.terms import StopList
 from termloom.operators.vectors import Vectors
 from termloom.plans.parallel import concurrently
-from termloom.plans.storage import materialize, measure
+from termloom.plans.storage import measure
 from termloom.search.keywords import weigh_queries
 from termloom.search.scoring import cosine_scores
 from termloom.sources.batches import BatchWriter
 from termloom.streaming.job import StreamingJob
 
 _ASSIGNMENTS = "change_id bigint, file_path string, cluster int, distance double"
-_FORGOTTEN_WEIGHT = 1e-12
 
 
 class _ArrivalStream(StreamingJob):
@@ -41,7 +41,8 @@ class _ArrivalStream(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         writes = stream.where("change_kind != 'delete'")
-        return writes.selectExpr("change_id AS doc_id", "file_path", "file_text AS text")
+        second = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', changed_at) AS second"
+        return writes.selectExpr("change_id AS doc_id", "file_path", second, "file_text AS text")
 
     def apply(self, rows: DataFrame, batch: BatchWriter) -> None:
         arrivals = measure(rows.distinct(), lowest=F.min("doc_id"), highest=F.max("doc_id"))
@@ -55,7 +56,7 @@ class _ArrivalStream(StreamingJob):
             lambda: self._statistics.vectorize(arrivals, self.keeps_unknown_terms),
             lambda: batch.append("seen", arrivals.frame.select("doc_id")),
         )
-        self.examine(vectors, arrivals.select("doc_id", "file_path").broadcast_if_small(), batch)
+        self.examine(vectors, arrivals.select("doc_id", "file_path", "second").broadcast_if_small(), batch)
 
     @abstractmethod
     def examine(self, vectors: Vectors, paths: DataFrame, batch: BatchWriter) -> None:
@@ -112,20 +113,23 @@ class ClusterAssignmentStream(_ArrivalStream):
 class OnlineKMeansStream(_ArrivalStream):
     """Clusters that start from a stored model and move towards the documents that arrive.
 
-    Each centroid is a weighted mean of all documents it was ever given. A batch first multiplies
-    the weight of the earlier ones, the cluster's ``mass``, by ``decay``: 1 never forgets and 0
-    remembers only the last batch. Words that the first corpus lacked can enter the centroids.
+    Each centroid is a weighted mean of all documents it was ever given. A document's weight halves with
+    every ``half_life`` by which its ``changed_at`` lies behind the latest one, so fading does not depend
+    on how the feed is cut into batches. The model's own documents date from the first that arrives.
+    Words that the first corpus lacked can enter the centroids.
     """
 
     keeps_unknown_terms = True
 
-    def __init__(self, spark: SparkSession, folder: str, model: StoredModel, run: Run, decay: float = 0.5):
-        if not 0 <= decay <= 1:
-            raise ValueError(f"decay must be between 0 and 1, got {decay}")
+    def __init__(
+        self, spark: SparkSession, folder: str, model: StoredModel, run: Run, half_life: timedelta = timedelta(weeks=1)
+    ):
+        if half_life <= timedelta(0):
+            raise ValueError(f"half_life must be positive, got {half_life}")
         super().__init__(spark, folder, model.statistics())
         self._start = model.centroids(run)
         self._run = run
-        self._decay = decay
+        self._half_life = half_life.total_seconds()
 
     def assignments(self) -> DataFrame:
         """``batch``, ``change_id``, ``file_path`` and the ``cluster`` and ``distance`` on arrival."""
@@ -147,16 +151,25 @@ class OnlineKMeansStream(_ArrivalStream):
         current, masses = concurrently(
             self.spark, lambda: CentroidsByTerm.from_table(self.centroids(), [run]), self.masses
         )
-        faded = [self._decay * mass for mass in masses]
-        nearest = materialize(current.nearest(vectors))
+        nearest = measure(
+            current.nearest(vectors).join(paths, "doc_id").drop("file_path"),
+            earliest=F.min("second"),
+            latest=F.max("second"),
+        )
+        before = self.log.notes().get("now")
+        before = nearest.totals["earliest"] if before is None else before
+        batch.notes["now"] = now = max((t for t in (before, nearest.totals["latest"]) if t is not None), default=None)
+        faded = [mass * 0.5 ** (((now or 0) - (before or 0)) / self._half_life) for mass in masses]
+        presence = f"pow(0.5D, coalesce({now or 0} - second, 0) / {self._half_life}D)"
 
         def move() -> None:
-            tallies = tally(nearest, None, [run])
-            batch.notes["masses"] = [old + new for old, new in zip(faded, tallies[run].sizes)]
-            moved = current.averaged_with(vectors, nearest, tallies, {run: faded}).table()
-            batch.replace("centroids", moved.where(F.col("weight") > _FORGOTTEN_WEIGHT))
+            found = dict(nearest.frame.groupBy(f"{run.name}.cluster").agg(F.sum(F.expr(presence))).collect())
+            sizes = [found.get(cluster, 0.0) for cluster in range(run.k)]
+            batch.notes["masses"] = [old + new for old, new in zip(faded, sizes)]
+            moved = current.averaged_with(vectors, nearest.frame, {run: sizes}, {run: faded}, presence)
+            batch.replace("centroids", moved.table())
 
-        filed = _filed(nearest, [run], paths).select(F.lit(len(self.log.finished)).alias("batch"), "*")
+        filed = _filed(nearest.frame, [run], paths).select(F.lit(len(self.log.finished)).alias("batch"), "*")
         concurrently(self.spark, move, lambda: batch.append("assignments", filed))
 
 

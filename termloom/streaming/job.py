@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termloom.plans.frames import literal_frame
+from termloom.plans.parallel import concurrently
 from termloom.sources.batches import BatchLog, BatchWriter
 
 
@@ -22,21 +23,15 @@ class StreamingJob(ABC):
         self.folder = folder
         self.log = BatchLog(spark, f"{folder}/tables")
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Process a batch every ``interval``, or by default whatever has arrived and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(self._handle)
-            .start()
-        )
+        writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
+        return [writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._handle).start()]
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived and wait until that is done."""
-        self.start(stream).awaitTermination()
+        concurrently(self.spark, *(query.awaitTermination for query in self.start(stream)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming plan."""
@@ -66,13 +61,11 @@ class StreamingJob(ABC):
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first has it, with its ``n_copies`` there.
+    """Each distinct row of a stream, in the batch that first has it.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so one row repeated
     a billion times does not end up in one task. The clock is the batch's own and survives a replay.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(*stream.columns).agg(
-        F.count("*").alias("n_copies"), F.expr("min(batch_time) = max(batch_time) AS is_first")
-    )
+    sightings = stamped.groupBy(*stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
     return sightings.where("is_first").drop("is_first")

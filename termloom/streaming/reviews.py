@@ -2,30 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from termloom.operators.products import attributed, top_counted, with_report_line
-from termloom.operators.records import CheckedLines, parse_reviews
+from termloom.operators.records import CheckedLines, good_records, parse_reviews, rejected_lines
+from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import concurrently
 from termloom.plans.storage import materialize, measure
 from termloom.sources.batches import BatchWriter
 from termloom.sources.reports import replace_report
 from termloom.streaming.job import StreamingJob, first_sightings
 
-_QUARANTINE = ("source_file", "raw_line", "reason")
+_QUARANTINE = ("dataset", "source_file", "raw_line", "reason")
+_VISIT = ["review_day", "asin", "reviewer_id"]
+
+
+class _QuarantineStream(StreamingJob):
+    """Writes bad review lines aside as they come, without state or shuffle, after those of the metadata."""
+
+    def __init__(self, spark: SparkSession, folder: str, metadata: CheckedLines):
+        super().__init__(spark, folder)
+        self._metadata = metadata
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return rejected_lines("reviews", parse_reviews(stream, ids_only=True)).select(*_QUARANTINE)
+
+    def apply(self, rows: DataFrame, batch: BatchWriter) -> None:
+        batch.append("lines", rows if self.log.finished else rows.union(self._metadata.rejected.select(*_QUARANTINE)))
 
 
 class TopProductsStream(StreamingJob):
     """Keeps ``<folder>/report/report.txt`` at the ``n`` most reviewed products.
 
     The stream has ``source_file`` and ``raw_line``. Spark's state store remembers who reviewed
-    what, so a batch adds only the reviewers it is the first to show.
+    what, so a batch adds only the reviewers it is the first to show. Bad lines never enter that
+    state: a second query over the same stream sets them aside.
     """
 
     def __init__(self, spark: SparkSession, folder: str, metadata: CheckedLines, n: int = 10):
         super().__init__(spark, folder)
+        self._quarantine = _QuarantineStream(spark, f"{folder}/quarantine", metadata)
         self._metadata = metadata
         self._n = n
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+        return super().start(stream, interval) + self._quarantine.start(stream, interval)
+
     def report(self) -> DataFrame:
         """``rank``, ``asin``, ``n_reviewers``, ``prices``, ``report_line`` after the last batch."""
         schema = "rank int, asin string, n_reviewers bigint, prices array<double>, report_line string"
@@ -33,31 +55,18 @@ class TopProductsStream(StreamingJob):
 
     def quarantine(self) -> DataFrame:
         """The bad lines so far: ``dataset``, ``source_file``, ``raw_line``, ``reason``."""
-        return self.stored("quarantine", "dataset string, source_file string, raw_line string, reason string")
+        return self._quarantine.stored("lines", ", ".join(f"{name} string" for name in _QUARANTINE))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Bad lines pass through the same state, so that lines are parsed only once. The batch's
-        # time makes them new whenever they come.
-        rejected = f"IF(reason IS NULL, NULL, struct({', '.join(_QUARANTINE)}, now() AS seen)) AS rejected"
-        return first_sightings(parse_reviews(stream).selectExpr("asin", "reviewer_id", rejected))
+        return first_sightings(good_records(parse_reviews(stream, ids_only=True)).select("asin", "reviewer_id"))
 
     def apply(self, rows: DataFrame, batch: BatchWriter) -> None:
-        asin = F.expr("IF(rejected IS NULL, asin, NULL) AS asin")
-        sums = (F.count("*").alias("n_reviewers"), F.sum("n_copies").alias("n_lines"))
-        tallies = materialize(rows.groupBy(asin, "rejected").agg(*sums))
-        gains = tallies.where("rejected IS NULL").select("asin", "n_reviewers")
-        bad = tallies.where("rejected IS NOT NULL").selectExpr(
-            "explode(array_repeat('reviews', int(n_lines))) AS dataset",
-            *(f"rejected.{name}" for name in _QUARANTINE),
-        )
-        if not self.log.finished:
-            bad = bad.unionByName(self._metadata.rejected.select(*bad.columns))
+        gains = materialize(rows.groupBy("asin").agg(F.count("*").alias("n_reviewers")))
         counts = _add_counts(self.stored("counts", "asin string, n_reviewers bigint").unionByName(gains))
         products = self._metadata.records
         concurrently(
             self.spark,
             lambda: batch.merge("counts", gains, _add_counts),
-            lambda: batch.append("quarantine", bad),
             lambda: batch.replace("report", with_report_line(top_counted(counts, products, self._n))),
         )
 
@@ -70,7 +79,10 @@ class DailyReviewersStream(StreamingJob):
 
     A row is too late if it was received more than ``max_delay_hours`` after it was written. That is
     decided from the row itself. A watermark would make it depend on the rows around it, and a
-    replay in other batches would give other counts. A batch reads back only the days it touches.
+    replay in other batches would give other counts.
+
+    A batch stores what it adds to each count. To know that, it looks up just its own combinations of
+    day, product and reviewer among the earlier reviews, which are sorted so that other days are skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_hours: int = 168):
@@ -80,7 +92,7 @@ class DailyReviewersStream(StreamingJob):
     def counts(self) -> DataFrame:
         """``review_day``, ``asin``, ``n_reviewers``, ``n_reviews``."""
         schema = "review_day date, asin string, n_reviewers bigint, n_reviews bigint"
-        return _latest_daily_counts(self.stored("counts", schema))
+        return _add_daily_counts(self.stored("gains", schema))
 
     def too_late(self) -> DataFrame:
         """The rows that were set aside, as they were delivered."""
@@ -100,23 +112,22 @@ class DailyReviewersStream(StreamingJob):
         arrived = measure(rows, days=F.expr("collect_set(IF(late IS NULL, string(review_day), NULL))"))
         on_time = arrived.frame.where("late IS NULL").drop("late")
         batch.notes["days"] = sorted(arrived.totals["days"])
-        counted = self._counted_on(set(batch.notes["days"]), like=on_time)
+        visits = on_time.select(*_VISIT).distinct()
+        earlier = self._counted_on(set(batch.notes["days"]), like=on_time)
+        counted = materialize(join_lookup(earlier, visits, _VISIT, "left_semi"))
+        unseen = on_time.distinct().join(counted, on_time.columns, "left_anti")
         new, _ = concurrently(
             self.spark,
-            lambda: batch.append("reviews", on_time.distinct().join(counted, on_time.columns, "left_anti")),
+            lambda: batch.append("reviews", unseen.sortWithinPartitions(*_VISIT)),
             lambda: batch.append("too_late", arrived.frame.where("late IS NOT NULL").select("late.*")),
         )
-        upserts = (
+        gains = (
             new.withColumn("is_new", F.lit(True))
             .unionByName(counted.withColumn("is_new", F.lit(False)))
-            .groupBy("review_day", "asin")
-            .agg(
-                F.count_distinct("reviewer_id").alias("n_reviewers"),
-                F.count("*").alias("n_reviews"),
-                F.bool_or("is_new").alias("is_new"),
-            )
+            .groupBy(*_VISIT)
+            .agg(F.expr("int(bool_and(is_new)) AS n_reviewers"), F.expr("count_if(is_new) AS n_reviews"))
         )
-        batch.merge("counts", upserts.where("is_new").drop("is_new"), _latest_daily_counts)
+        batch.merge("gains", _add_daily_counts(gains.where("n_reviews > 0")), _add_daily_counts)
 
     def _counted_on(self, days: set[str], like: DataFrame) -> DataFrame:
         """The reviews of the given days that earlier batches have counted."""
@@ -129,8 +140,5 @@ def _add_counts(gains: DataFrame) -> DataFrame:
     return gains.groupBy("asin").agg(F.sum("n_reviewers").alias("n_reviewers"))
 
 
-def _latest_daily_counts(versions: DataFrame) -> DataFrame:
-    """Counts only ever grow, so the latest version of each is its largest."""
-    return versions.groupBy("review_day", "asin").agg(
-        F.max("n_reviewers").alias("n_reviewers"), F.max("n_reviews").alias("n_reviews")
-    )
+def _add_daily_counts(gains: DataFrame) -> DataFrame:
+    return gains.groupBy("review_day", "asin").agg(*(F.sum(name).alias(name) for name in ("n_reviewers", "n_reviews")))

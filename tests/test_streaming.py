@@ -98,6 +98,8 @@ def test_the_top_products_report_follows_arriving_files(spark, table, tmp_path):
         ("metadata", "malformed", 1),
         ("reviews", "missing_field", 6),
     ]
+    state = spark.read.format("statestore").load(str(tmp_path / "job/checkpoint"))
+    assert ["".join(key) for key in rows(state, "key.*")] == ["Au", "Av", "Aw", "Bu", "Bv", "Xu"]
 
 
 def test_daily_counts_take_old_rows_but_not_late_ones(spark, deliver):
@@ -174,19 +176,21 @@ def test_a_model_refuses_a_run_it_does_not_hold(model):
 
 def test_online_clusters_learn_new_words_and_forget_old_ones(spark, model, deliver):
     job = deliver(
-        lambda folder: OnlineKMeansStream(spark, folder, model, RUN, decay=0.5),
+        lambda folder: OnlineKMeansStream(spark, folder, model, RUN, half_life=timedelta(hours=1)),
         "corpus_changes",
-        [put(1, "leaf moss")],
-        [put(1, "leaf moss"), put(2, "moss")],
+        [put(1, "leaf moss"), put(2, "leaf", hours=1)],
+        [put(1, "leaf moss"), put(3, "moss", hours=2)],
+        [put(3, "moss", hours=2)],
     )
-    assert rows(job.assignments(), "batch", "change_id", "cluster") == [(0, 1, 1), (1, 2, 1)]
-    assert job.masses() == [0.5, 2]
+    assert rows(job.assignments(), "batch", "change_id", "cluster") == [(0, 1, 1), (0, 2, 1), (1, 3, 1)]
+    # The model's documents and the first write have halved twice, the second once. Repeats change nothing.
+    assert job.masses() == [0.5, 2.25]
     assert dict(rows(job.centroids(), "term", "weight")) == pytest.approx(
         {
             "bass": 0.5**0.5,
             "drum": 0.5**0.5,
-            "root": 0.5**0.5 / 4,
-            "leaf": (0.5**0.5 + 0.2**0.5) / 4,
-            "moss": 0.8**0.5 / 4 + 1 / 2,
+            "root": 0.5**0.5 / 2 / 2.25,
+            "leaf": (0.5**0.5 / 2 + 0.2**0.5 / 4 + 1 / 2) / 2.25,
+            "moss": (0.8**0.5 / 4 + 1) / 2.25,
         }
     )
