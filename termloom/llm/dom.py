@@ -30,11 +30,14 @@ _ENDS = {
 # Tags, and words in a class, id or role, that mark page furniture and reader comments.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _COMMENT_WORDS = frozenset("comment comments discussion replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent contentinfo cookie"
-    " cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
-    " related share sidebar social sponsor sponsored subscribe toolbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = (_COMMENT_WORDS | _ADVERT_WORDS).union(
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer header masthead menu"
+    " modal nav navbar navigation newsletter notice pagination popup related share sidebar social subscribe"
+    " toolbar widget".split()
 )
+# Words that tie a header to the article instead of the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MAX_DEPTH = 120
 
@@ -47,6 +50,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _WORD = re.compile("[a-z]+")
+# A class like has-comments tells something about an element, not what it is.
+_TRAIT = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag)-\S*")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass(slots=True, eq=False)
@@ -83,45 +89,54 @@ def parse(source: str) -> Element:
 
 
 class _Reader:
+    """Builds the tree. ``_muted`` holds the open tags from the outermost unreadable element inwards."""
+
     def __init__(self):
         self._open = [Element("body")]
+        self._muted: list[str] = []
         self._pieces: list[str] = []
-        self._n_blocks = self._n_linked = self._n_muted = 0
+        self._n_blocks = self._n_linked = 0
         self._in_link = False
-        self._muted_tag = ""
 
     def text(self, raw: str) -> None:
-        if not self._n_muted:
-            self._pieces.append(html.unescape(raw))
+        if not self._muted:
+            self._pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
             self._n_linked += self._in_link and len(self._pieces[-1].strip())
 
     def start_tag(self, tag: str, raw_attributes: str) -> None:
-        if self._n_muted and not (self._muted_tag == "p" and tag in _BLOCKS):
-            self._n_muted += tag == self._muted_tag
+        if len(self._muted) == 1 and _implies_end(tag, self._muted[0]):
+            self._muted.clear()
+        if self._muted:
+            if (tag in _BLOCKS or tag == self._muted[0]) and len(self._muted) < _MAX_DEPTH:
+                self._muted.append(tag)
         elif tag == "br":
             self._pieces.append(" ")
         elif tag == "a":
             self._in_link = "href" in raw_attributes.lower()
         elif tag not in _IGNORED:
             names, is_hidden = _read_attributes(raw_attributes) if raw_attributes else (frozenset(), False)
-            self._muted_tag, self._n_muted = tag, int((is_hidden or tag in _UNREADABLE) and raw_attributes[-1:] != "/")
+            is_inline_advert = tag not in _BLOCKS and not names.isdisjoint(_ADVERT_WORDS)
+            if (is_hidden or is_inline_advert or tag in _UNREADABLE) and tag != "hr" and raw_attributes[-1:] != "/":
+                self._muted.append(tag)
             if tag in _BLOCKS:
                 self._end_block()
-                while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
+                while _implies_end(tag, self._open[-1].tag):
                     self._pop()
-                if tag != "hr" and not self._n_muted and len(self._open) < _MAX_DEPTH:
+                if tag != "hr" and not self._muted and len(self._open) < _MAX_DEPTH:
                     self._open.append(Element(tag, names, has_article=tag in ("article", "main", "h1")))
 
     def end_tag(self, tag: str) -> None:
-        if self._n_muted and (tag == self._muted_tag or self._muted_tag != "p" or tag not in _BLOCKS):
-            self._n_muted -= tag == self._muted_tag
+        if tag in self._muted:
+            while self._muted.pop() != tag:
+                pass
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
             self._end_block()
-            self._in_link, self._n_muted = False, 0
+            self._in_link = False
             for depth in range(len(self._open) - 1, 0, -1):
                 if self._open[depth].tag == tag or tag in _HEADINGS and self._open[depth].tag in _HEADINGS:
+                    self._muted.clear()
                     while len(self._open) > depth:
                         self._pop()
                     break
@@ -147,10 +162,14 @@ class _Reader:
             parent.has_article |= element.has_article
 
 
+def _implies_end(starting: str, open_tag: str) -> bool:
+    return open_tag == "p" and starting in _BLOCKS or open_tag in _ENDS.get(starting, ())
+
+
 def _read_attributes(raw: str) -> tuple[frozenset[str], bool]:
     """The words that name an element, and whether it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(raw.lower())}
-    names = _WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = _WORD.findall(_TRAIT.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role"))))
     return frozenset(names), "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
 
 
@@ -162,11 +181,11 @@ def _drop_furniture(element: Element, n_page_chars: int, in_article: bool) -> No
 
 
 def _is_furniture(element: Element, n_page_chars: int, in_article: bool) -> bool:
-    """A form or a ``has-sidebar`` around the whole article is none, nor is the header with its headline."""
+    """A form or a ``sidebar-layout`` around the whole article is none, nor is the header with its headline."""
     if element.tag not in _FURNITURE_TAGS and element.names.isdisjoint(_FURNITURE_WORDS):
         return False
     if not element.has_article or not element.names.isdisjoint(_COMMENT_WORDS):
         return True
-    if in_article and "header" in (element.tag, *element.names):
+    if (in_article or element.names & _ARTICLE_WORDS) and "header" in (element.tag, *element.names):
         return False
     return element.tag in _FURNITURE_TAGS - {"form"} or 2 * element.n_chars <= n_page_chars

@@ -43,11 +43,13 @@ def unlabelled_page(chance: random.Random, n_paragraphs: int) -> tuple[str, str]
         ("<header><h1>site</h1></header><article><header><h1>a</h1></header>b<footer>f</footer></article>", ["a", "b"]),
         ("<nav>n</nav><aside>s</aside><div id=cookie-bar>c</div><form>f</form><p class=read>a", ["a"]),
         ("<p>a<section class=comments><article>a long comment</article></section>", ["a"]),
-        ("<form><div class=has-sidebar><h1>all of it</h1><div class=sidebar>s</div></div></form>", ["all of it"]),
+        ("<form><div class=sidebar-grid><h1>all of it</h1><div class=sidebar>s</div></div></form>", ["all of it"]),
         ("<div hidden><div>h</div>h</div>a<svg/>b<button>no</button><p style='display: none'>h<p>c", ["ab", "c"]),
-        ("<div>" * 5000 + "deep", ["deep"]),
+        ("<ul><li hidden>h<li>a<button>never closed</ul>b<span class=ad>buy</span>", ["a", "b"]),
+        ("<div class='post has-comments'><div class=post-header><h1>a</h1></div>bcd</div>", ["a", "bcd"]),
+        ("<div>" * 5000 + "deep &#" + "1" * 5000, ["deep \ufffd"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_blocks_of_a_page(source, blocks):
     assert [block.text for block in read_page(source)[1]] == blocks
