@@ -96,7 +96,8 @@ def repeat_groups(documents: DataFrame, min_length: int = 100, group_size: int =
     index = _build_index(_texts(documents), min_length, group_size)
     found = index.repeats.join(index.places.drop("length"), _FRAGMENT)
     found = store(found.select("repeat_id", "length", *_TEXT, F.expr("start + offset AS start")).distinct())
-    found = found.join(found.groupBy("repeat_id").agg(F.min(F.struct(*_PLACE))["start"].alias("origin")), "repeat_id")
+    origins = store(found.groupBy("repeat_id").agg(F.min(F.struct(*_PLACE))["start"].alias("origin")))
+    found = found.join(origins, "repeat_id")
     parts = found.groupBy("repeat_id", "origin", "length").agg(
         F.bit_xor(F.xxhash64(*_TEXT, F.expr("start - origin"))).alias("layout"), F.count("*").alias("n_occurrences")
     )
@@ -121,7 +122,8 @@ def _build_index(texts: DataFrame, min_length: int, group_size: int) -> _Index:
     shortest, *longer = sorted({max(round(share * min_length), 1) for share in _ANCHOR_SHARES})
     pieces = _cut(texts.select(*_TEXT, "bytes"), min_length, shortest).withColumnRenamed("offset", "start")
     shared = pieces.groupBy("anchor").agg(F.expr("sum(1 + int(periodic)) > 1 AS recurs")).where("recurs")
-    places = store(pieces.drop("periodic").join(shared, "anchor", "left_semi"))
+    # Spark splits the hot keys of a join only if neither side ends in an aggregation.
+    places = store(pieces.drop("periodic").join(store(shared.select("anchor")), "anchor", "left_semi"))
 
     wanted = _collapse(places.withColumn("copies", F.lit(1)), "length").groupBy(*_TEXT).agg(
         F.collect_list(F.struct(*_FRAGMENT, "copies", "start", "length")).alias("wanted")
