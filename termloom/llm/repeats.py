@@ -9,7 +9,7 @@ grouped by anchor, and each task scans the suffix array of its groups for maxima
 documents hold, is first cut again by longer anchors.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,9 @@ _CUT = "offset bigint, length int, anchor bigint, content bigint, periodic boole
 _ANCHOR_SHARES = (0.32, 0.84, 1)
 _SUFFIX_BYTES_PER_SCAN = 5 << 20
 
+# Picks the occurrences that a scan hands on, given each one's fragment and its other columns.
+_Report = Callable[[np.ndarray, dict[str, np.ndarray]], np.ndarray]
+
 
 class _Index(NamedTuple):
     """Where shared fragments lie, each once with its first place, and the repeats inside each."""
@@ -57,7 +60,7 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, group_size: int
     columns are ignored, and an empty table gives an empty result.
     """
     texts = _texts(documents)
-    index = _build_index(texts, min_length, group_size)
+    index = _build_index(texts, min_length, group_size, _outermost)
 
     # The repeats inside a fragment all overlap, since it is shorter than two of them.
     def extent(counts: Column) -> Column:
@@ -93,7 +96,7 @@ def repeat_groups(documents: DataFrame, min_length: int = 100, group_size: int =
     joined here. A long repeat still comes in overlapping parts where it crosses a more frequent passage
     or periodic text.
     """
-    index = _build_index(_texts(documents), min_length, group_size)
+    index = _build_index(_texts(documents), min_length, group_size, _all)
     found = index.repeats.join(index.places.drop("length"), _FRAGMENT)
     found = store(found.select("repeat_id", "length", *_TEXT, F.expr("start + offset AS start")).distinct())
     origins = store(found.groupBy("repeat_id").agg(F.min(F.struct(*_PLACE))["start"].alias("origin")))
@@ -116,17 +119,17 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", doc.alias("doc"), text_tag().alias("tag"), utf8("text").alias("bytes"))
 
 
-def _build_index(texts: DataFrame, min_length: int, group_size: int) -> _Index:
+def _build_index(texts: DataFrame, min_length: int, group_size: int, report: _Report) -> _Index:
     if min_length < 1 or group_size < 1:
         raise ValueError("min_length and group_size must be at least 1")
     shortest, *longer = sorted({max(round(share * min_length), 1) for share in _ANCHOR_SHARES})
     pieces = _cut(texts.select(*_TEXT, "bytes"), min_length, shortest).withColumnRenamed("offset", "start")
     shared = pieces.groupBy("anchor").agg(F.expr("sum(1 + int(periodic)) > 1 AS recurs")).where("recurs")
     # Spark splits the hot keys of a join only if neither side ends in an aggregation.
-    places = store(pieces.drop("periodic").join(store(shared.select("anchor")), "anchor", "left_semi"))
+    places = store(pieces.join(store(shared.select("anchor")), "anchor", "left_semi"))
 
     wanted = _collapse(places.withColumn("copies", F.lit(1)), "length").groupBy(*_TEXT).agg(
-        F.collect_list(F.struct(*_FRAGMENT, "copies", "start", "length")).alias("wanted")
+        F.collect_list(F.struct(*_FRAGMENT, "copies", "periodic", "start", "length")).alias("wanted")
     )
 
     def filled(fragment: Column) -> Column:
@@ -135,7 +138,7 @@ def _build_index(texts: DataFrame, min_length: int, group_size: int) -> _Index:
 
     fragments = texts.select(*_TEXT, "bytes").dropDuplicates(_TEXT).join(wanted, _TEXT)
     fragments = store(fragments.select(*_TEXT, F.inline(F.transform("wanted", filled))))
-    return _Index(places, fragments, _find_repeats(fragments, min_length, longer, group_size))
+    return _Index(places, fragments, _find_repeats(fragments, min_length, longer, group_size, report))
 
 
 def _cut(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -154,13 +157,15 @@ def _cut(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
 
 def _collapse(fragments: DataFrame, carried: str) -> DataFrame:
     """Each distinct fragment once, with its number of ``copies`` and its first place."""
-    distinct = fragments.groupBy(*_FRAGMENT, carried).agg(
+    distinct = fragments.groupBy(*_FRAGMENT, carried, "periodic").agg(
         F.sum("copies").alias("copies"), F.min(F.struct(*_PLACE)).alias("first")
     )
-    return distinct.select(*_FRAGMENT, carried, "copies", "first.*")
+    return distinct.select(*_FRAGMENT, carried, "periodic", "copies", "first.*")
 
 
-def _find_repeats(fragments: DataFrame, window: int, longer_anchors: Sequence[int], group_size: int) -> DataFrame:
+def _find_repeats(
+    fragments: DataFrame, window: int, longer_anchors: Sequence[int], group_size: int, report: _Report
+) -> DataFrame:
     """The ``repeat_id``, ``offset`` and ``length`` of each repeat in each of the distinct ``fragments``.
 
     ``is_earliest`` marks where, at the fragment's first place, a repeat occurs for the first time. An
@@ -168,12 +173,13 @@ def _find_repeats(fragments: DataFrame, window: int, longer_anchors: Sequence[in
     """
     crowded = measure(fragments.groupBy("anchor").count().where(F.col("count") > group_size).select("anchor"))
     if not crowded.n_rows or not longer_anchors:
-        return _scan(fragments, window)
+        return _scan(fragments, window, report)
     calm, busy = (fragments.join(crowded.broadcast_if_small(), "anchor", how) for how in ("left_anti", "left_semi"))
 
     anchor_bytes, *longer_anchors = longer_anchors
     parts = _cut(busy.select(F.struct("*").alias("whole"), "bytes"), window, anchor_bytes).select(
         *_FRAGMENT,
+        "periodic",
         F.struct("whole.anchor", "whole.content", "offset").alias("within"),
         F.expr("substring(whole.bytes, int(offset) + 1, length) AS bytes"),
         F.expr("whole.start + offset AS start"),
@@ -182,7 +188,7 @@ def _find_repeats(fragments: DataFrame, window: int, longer_anchors: Sequence[in
     parts = store(parts)
     finer = store(_collapse(parts, "bytes"))
     firsts = finer.select(*_FRAGMENT, F.struct(*_PLACE).alias("first"))
-    inner = _find_repeats(finer, window, longer_anchors, group_size).join(firsts, _FRAGMENT)
+    inner = _find_repeats(finer, window, longer_anchors, group_size, report).join(firsts, _FRAGMENT)
     lifted = parts.join(store(inner), _FRAGMENT).select(
         "within.anchor",
         "within.content",
@@ -191,13 +197,13 @@ def _find_repeats(fragments: DataFrame, window: int, longer_anchors: Sequence[in
         "length",
         (F.col("is_earliest") & (F.struct(*_PLACE) == F.col("first"))).alias("is_earliest"),
     )
-    return _scan(calm, window).unionByName(lifted)
+    return _scan(calm, window, report).unionByName(lifted)
 
 
-def _scan(fragments: DataFrame, window: int) -> DataFrame:
+def _scan(fragments: DataFrame, window: int, report: _Report) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_fragments = max(_SUFFIX_BYTES_PER_SCAN // window**2, 1)
-        return (_repeats_in(groups, window) for groups in _whole_groups(batches, n_fragments))
+        return (_repeats_in(groups, window, report) for groups in _whole_groups(batches, n_fragments))
 
     grouped = fragments.repartition(full_width(fragments.sparkSession), "anchor").sortWithinPartitions("anchor")
     return grouped.mapInArrow(
@@ -220,9 +226,11 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa
         yield held
 
 
-def _repeats_in(fragments: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def _repeats_in(fragments: pa.RecordBatch, window: int, report: _Report) -> pa.RecordBatch:
     doc, tag, start, copies = (fragments[name].to_numpy() for name in (*_PLACE, "copies"))
-    found = maximal_repeats(fragments["bytes"].to_pylist(), copies > 1, window)
+    _, group, sizes = np.unique(fragments["anchor"], return_inverse=True, return_counts=True)
+    is_apart = (sizes[group] == 1) & ~np.asarray(fragments["periodic"])
+    found = maximal_repeats(fragments["bytes"].to_pylist(), copies > 1, window, is_apart)
     repeat = np.repeat(np.arange(len(found.lengths)), np.diff(found.bounds))
 
     texts, text_rank = np.unique(np.rec.fromarrays([doc, tag]), return_inverse=True)
@@ -238,8 +246,22 @@ def _repeats_in(fragments: pa.RecordBatch, window: int) -> pa.RecordBatch:
         "length": found.lengths[repeat],
         "is_earliest": place == earliest[repeat],
     }
-    owners = fragments.select(_FRAGMENT).take(found.string)
-    return pa.record_batch([*owners.columns, *columns.values()], [*_FRAGMENT, *columns])
+    chosen = report(found.string, columns)
+    owners = fragments.select(_FRAGMENT).take(found.string[chosen])
+    return pa.record_batch([*owners.columns, *(values[chosen] for values in columns.values())], [*_FRAGMENT, *columns])
+
+
+def _all(fragment: np.ndarray, repeats: dict[str, np.ndarray]) -> np.ndarray:
+    return np.arange(len(fragment))
+
+
+def _outermost(fragment: np.ndarray, repeats: dict[str, np.ndarray]) -> np.ndarray:
+    """Of each fragment's earliest occurrences, and of its later ones, a leftmost and a rightmost."""
+    n, kind = len(fragment), 2 * fragment + repeats["is_earliest"]
+    best = np.full((2, kind.max(initial=0) + 1), np.iinfo(np.int64).min)
+    for side, reach in zip(best, (-repeats["offset"], repeats["offset"] + repeats["length"])):
+        np.maximum.at(side, kind, reach * n + np.arange(n))
+    return np.unique(best[best > np.iinfo(np.int64).min] % max(n, 1))
 
 
 def _join_overlapping(spans: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:

@@ -24,19 +24,23 @@ class Repeats(NamedTuple):
     offset: np.ndarray
 
 
-def maximal_repeats(strings: Sequence[bytes], is_copied: np.ndarray, min_length: int) -> Repeats:
+def maximal_repeats(
+    strings: Sequence[bytes], is_copied: np.ndarray, min_length: int, is_apart: np.ndarray | bool = False
+) -> Repeats:
     """The maximal repeats of ``min_length`` bytes or more in ``strings`` of at least that length.
 
     A string that ``is_copied`` stands for several equal ones, whose occurrences are listed once. The
-    start and the end of a string count as bytes that occur nowhere else.
+    start and the end of a string count as bytes that occur nowhere else. A string ``is_apart`` if it
+    is known to share no ``min_length`` bytes with another or with itself; only its first suffix is entered.
     """
     sizes = np.fromiter(map(len, strings), np.int64, len(strings))
     width = int(sizes.max())
     padded = np.frombuffer(b"".join(s.ljust(2 * width, b"\0") for s in strings), np.uint8).reshape(len(strings), -1)
 
+    n_suffixes = np.where(is_apart, 1, sizes - min_length + 1)
     # A second copy adds nothing but its first suffix: all its others follow the same byte as the first's.
-    string, offset = ranks_within(sizes - min_length + 1 + is_copied)
-    is_second_copy = offset > sizes[string] - min_length
+    string, offset = ranks_within(n_suffixes + is_copied)
+    is_second_copy = offset == n_suffixes[string]
     offset[is_second_copy] = 0
     order, common = _sort_suffixes(sliding_window_view(padded, width, 1)[string, offset], sizes[string] - offset)
     string, offset, is_second_copy = string[order], offset[order], is_second_copy[order]
