@@ -13,12 +13,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
     forest = store(downward.distinct())
     while not _is_stars(forest):
-        forest = store(_small_star(_large_star(forest)))
+        forest = store(_small_star(store(_large_star(forest))))
     return forest
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    """It is stored, since Spark splits the hot keys of a join only if neither side ends in an aggregation."""
+    return store(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
