@@ -8,7 +8,8 @@
 
 Pairs of texts never become rows. Similar texts are packed into *cells* of bounded size, and a task works
 on a *tile*: two cells that have a band in common. Each pair lies in exactly one tile, and a tile reports
-just one row per text, so a huge group of near copies is shared out over all tasks.
+just one row per text. A huge group of near copies would still need tiles by the square of its size, so
+the links within its core are counted without tiles (:mod:`termloom.llm.cores`).
 """
 
 import hashlib
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from termloom.llm.arrays import chunks, decoded, utf8
 from termloom.llm.columns import text_tag
 from termloom.llm.components import connected_components
+from termloom.llm.cores import core_members
 from termloom.llm.minhash import Scheme, exact_jaccard, prune, shingles_of
 from termloom.llm.rows import keep_only, store
 from termloom.llm.words import WordSplitter
@@ -59,8 +61,17 @@ def near_copies(
     sketches = store(_sketch(rows, scheme, shingle_words))
     copies = sketches.groupBy("key", "n_shingles", "signature")
     texts = store(copies.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
-    plausible = store(_prune_tiles(_tiles(texts, scheme, cell_size), scheme))
-    links = store(_verify_tiles(_fetch(plausible, texts, rows), threshold, shingle_words))
+    entries = store(_shared_buckets(texts, scheme))
+    # A text's home is the largest bucket that it falls in.
+    homes = store(entries.groupBy("key").agg(F.max(F.struct("size", "bucket")).alias("home")))
+
+    cores = grouped = store(_large_groups(entries, homes, cell_size))
+    if not grouped.isEmpty():
+        cores = store(core_members(store(_with_texts(grouped, texts, rows)), threshold, shingle_words))
+    cores = cores.withColumnRenamed("group", "core")
+    tiles = _tiles(entries, homes.join(texts, "key").join(cores, "key", "left"), cell_size)
+    plausible = _with_texts(store(_prune_tiles(tiles, scheme)), texts, rows)
+    links = store(_verify_tiles(plausible, threshold, shingle_words).unionByName(_core_links(cores, texts)))
 
     n_partners = links.groupBy("node").agg(F.sum("n_partners").alias("n_partners"))
     classes = texts.join(n_partners, "node", "left").join(connected_components(links), "node", "left")
@@ -97,28 +108,38 @@ def _sketch(rows: DataFrame, scheme: Scheme, shingle_words: int) -> DataFrame:
     return rows.mapInArrow(sketch, f"node {type_of(rows, 'node')}, key binary, n_shingles bigint, signature binary")
 
 
-def _tiles(texts: DataFrame, scheme: Scheme, cell_size: int) -> DataFrame:
-    """Every two cells that share a bucket, and every cell with itself, with their ``members``.
-
-    A text's cell is a part of the largest bucket it falls in, so the texts of a group meet in few cells.
-    """
+def _shared_buckets(texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """Each ``bucket`` of each ``key`` that holds other texts too, with its ``size``."""
     bands = (F.substring("signature", band * scheme.n_rows + 1, scheme.n_rows) for band in range(scheme.n_bands))
     buckets = F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
     entries = texts.select("key", F.explode(buckets).alias("bucket"))
-    entries = store(entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket"))
+    return entries.join(store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")), "bucket")
+
+
+def _large_groups(entries: DataFrame, homes: DataFrame, cell_size: int) -> DataFrame:
+    """The texts whose home fills several cells. Homes that lead to the same larger one are a ``group``."""
+    large = entries.where(F.col("size") > 2 * cell_size).join(homes, "key")
+    groups = store(large.groupBy("bucket").agg(F.max("home")["bucket"].alias("group")))
+    return homes.select("key", "home.bucket").join(groups, "bucket").drop("bucket")
+
+
+def _tiles(entries: DataFrame, members: DataFrame, cell_size: int) -> DataFrame:
+    """Every two cells that share a bucket and every cell with itself, unless both are of one core.
 
-    homes = entries.groupBy("key").agg(F.max(F.struct("count", "bucket"))["bucket"].alias("home")).join(texts, "key")
+    A text's cell is a part of its core, or else of its home, so the texts of a group meet in few cells.
+    """
+    members = members.withColumn("home", F.expr("IF(core IS NULL, home.bucket, xxhash64(core))"))
     load = F.greatest(F.col("n_shingles"), F.lit(_SHINGLES_PER_CELL // cell_size))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum(load) / _SHINGLES_PER_CELL).alias("n_parts"))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("key"), "n_parts"))
-    placed = store(homes.join(parts, "home").select("key", cell.alias("cell"), "signature"))
-
-    present = entries.join(placed, "key").select("bucket", "cell").distinct()
-    meeting = present.toDF("bucket", "low").join(present.toDF("bucket", "high"), "bucket").where("low < high")
-    cells = placed.groupBy("cell").agg(F.collect_list(F.struct("key", "cell", "signature")).alias("members"))
-    pairs = meeting.select("low", "high").distinct()
-    pairs = pairs.join(cells.toDF("low", "left"), "low").join(cells.toDF("high", "right"), "high")
-    within = cells.select(F.col("cell").alias("low"), F.col("cell").alias("high"), "members")
+    parts = store(members.groupBy("home").agg(F.ceil(F.sum(load) / _SHINGLES_PER_CELL).alias("n_parts")))
+    placed = members.join(parts, "home").withColumn("cell", F.xxhash64("home", F.pmod(F.xxhash64("key"), "n_parts")))
+    placed = store(placed.selectExpr("key", "cell", "signature", "IF(core IS NULL, cell, home) AS unit"))
+
+    present = entries.join(placed, "key").select("bucket", "unit").distinct()
+    meeting = present.toDF("bucket", "one").join(present.toDF("bucket", "other"), "bucket").where("one < other")
+    cells = placed.groupBy("unit", "cell").agg(F.collect_list(F.struct("key", "cell", "signature")).alias("members"))
+    pairs = meeting.select("one", "other").distinct()
+    pairs = pairs.join(cells.toDF("one", "low", "left"), "one").join(cells.toDF("other", "high", "right"), "other")
+    within = cells.where("unit = cell").selectExpr("cell AS low", "cell AS high", "members")
     return within.union(pairs.select("low", "high", F.concat("left", "right")))
 
 
@@ -151,15 +172,20 @@ def _prune_tiles(tiles: DataFrame, scheme: Scheme) -> DataFrame:
     return tiles.mapInArrow(survivors, "low bigint, high bigint, cell bigint, key binary")
 
 
-def _fetch(plausible: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """The tiles again, now with the texts of their remaining members."""
-    wanted = measure(texts.select("key", "node", "copies").join(plausible.select("key").distinct(), "key"))
-    fetched = rows.join(wanted.broadcast_if_small(), "node").dropDuplicates(["key"])
-    members = F.collect_list(F.struct("cell", "node", "copies", "text")).alias("members")
-    return plausible.join(fetched, "key").groupBy("low", "high").agg(members)
+def _with_texts(keyed: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add each ``key``'s ``node``, ``copies`` and ``text``, from one more scan of the rows."""
+    wanted = measure(texts.select("key", "node", "copies").join(keyed.select("key").distinct(), "key"))
+    return keyed.join(rows.join(wanted.broadcast_if_small(), "node").dropDuplicates(["key"]), "key")
+
 
+def _core_links(cores: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every text of a core is linked to all its other rows."""
+    members = cores.join(texts, "key")
+    wholes = store(members.groupBy("core").agg(F.min("node").alias("other"), F.sum("copies").alias("n_rows")))
+    return members.join(wholes, "core").selectExpr("node", "other", "n_rows - copies AS n_partners")
 
-def _verify_tiles(tiles: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+
+def _verify_tiles(plausible: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """For each linked text of a tile, the rows it is linked to there and one ``other`` text it can reach."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +205,8 @@ def _verify_tiles(tiles: DataFrame, threshold: float, shingle_words: int) -> Dat
                 n_partners > 0
             )
 
-    node = tiles.schema["members"].dataType.elementType["node"].dataType.simpleString()
+    members = F.collect_list(F.struct("cell", "node", "copies", "text")).alias("members")
+    tiles, node = plausible.groupBy("low", "high").agg(members), type_of(plausible, "node")
     return tiles.mapInArrow(verify, f"node {node}, other {node}, n_partners bigint")
 
 

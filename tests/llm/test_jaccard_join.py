@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from termloom.llm import queries
+from termloom.llm import jaccard_join, queries
 from termloom.llm.components import connected_components
 from termloom.llm.jaccard_join import drop_near_copies, near_copies
 from termloom.llm.minhash import Scheme, prune
@@ -54,6 +54,15 @@ def test_a_large_group_split_over_many_cells_loses_no_link(table):
     assert rows(found, "doc_id", "class_id", "n_links") == brute_force(documents)
 
 
+def test_the_core_of_a_tight_group_needs_no_tiles(table, monkeypatch):
+    original, n_tiles = words(random.Random(6), 200), []
+    prune_tiles = jaccard_join._prune_tiles
+    monkeypatch.setattr(jaccard_join, "_prune_tiles", lambda t, s: n_tiles.append(t.count()) or prune_tiles(t, s))
+    documents = [(n, " ".join([*original[: n % 200], str(n), *original[n % 200 + 1 :]])) for n in range(5000)]
+    found = near_copies(table(DOCUMENTS, documents), cell_size=16)
+    assert set(rows(found, "class_id", "n_links")) == {(0, 4999)} and n_tiles == [0]
+
+
 def test_pruning_drops_distant_pairs_early_and_keeps_those_at_the_threshold():
     scheme, chance = Scheme.reaching(0.8, 1e-5), np.random.default_rng(0)
     assert (1 - 0.8**scheme.n_rows) ** scheme.n_bands < 1e-5
