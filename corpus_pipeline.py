@@ -6,6 +6,8 @@ but the last return the rows they keep unchanged, whatever their columns. Null,
 score 0 and go in the first stage, repeated rows go in the second, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.llm.decontamination import drop_contaminated
@@ -16,6 +18,7 @@ from termloom.llm.quality import drop_low_quality
 from termloom.llm.queries import MIX_TEMPERATURE, quality_model
 from termloom.llm.rows import store
 from termloom.llm.tables import read_table
+from termloom.settings import session_builder
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +56,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, writing each result to the shared folder as Parquet."""
+    """Apply all stages to the folder's ``documents``. Each hands on its result as Parquet in the shared folder."""
+    *filters, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in filters:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training stream.")
+    parser.add_argument("tables", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="where to write the stream as Parquet; must not exist yet")
+    arguments = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    run(spark, arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
