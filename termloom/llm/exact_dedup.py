@@ -35,7 +35,7 @@ def exact_copies(
 ) -> DataFrame:
     """Group ``documents(doc_id, text)`` by identical text and choose the row of each group that stays.
 
-    ``keep`` is ``smallest`` or ``largest``: the ``doc_id`` that stays. Entries with equal ``digest``
+    ``keep`` is ``smallest`` or ``largest``: the integer id that stays. Entries with equal ``digest``
     (four bytes or more) are merged only if their length and a second, independent hash agree as well.
     With ``compare_texts`` the texts of every group are finally compared byte for byte, and the job fails
     rather than drop a text that differs.
