@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.common import total
-from termloom.llm.columns import bind, text_tag
+from termloom.llm.columns import bind
 from termloom.llm.rows import constant_rows, packed, unpacked
 from termloom.plans.parallel import full_width
 from termloom.plans.storage import Measured, measure
@@ -32,7 +32,7 @@ def mix_sources(
     resolution: int = 10_000,
     seed: int = 0,
 ) -> DataFrame:
-    """Interleave ``documents(doc_id, text, source)`` into a stream in which sources have target shares.
+    """Interleave ``documents(doc_id, source)`` into a stream in which sources have target shares.
 
     ``weights`` gives the relative share of each source. Sources that it leaves out are not drawn, and
     those it names in vain are ignored. Without it, shares follow ``size ** (1 / temperature)``. Shares are
@@ -57,7 +57,7 @@ def mix_sources(
         documents,
         source=F.struct("source"),
         pile=F.pmod(draw, F.lit(full_width(documents.sparkSession))),
-        order=F.struct(draw, "doc_id", text_tag()),
+        order=F.struct(draw, F.xxhash64(F.struct("*").cast("string"))),
     )
     piles = _count_piles(rows)
     shares = _share_out(piles.frame.select("source", "n_documents").distinct(), weights, temperature, resolution)

@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order in which a training run as long as the corpus reads the documents."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "source")
     return mix_sources(documents, temperature=MIX_TEMPERATURE).select(
         "position", "doc_id", "source", "epoch", "release", "deadline", "target_weight"
     )
