@@ -1,10 +1,14 @@
-"""The core of a large group of near copies: texts that are provably all similar to each other.
+"""Taking apart buckets that are too large to compare pair by pair, without losing a link.
 
-Take any set of shingles ``C`` as the centre. If a text lacks ``r`` of them and has ``x`` others, call
-``r + t * x`` its distance at threshold ``t``. Two texts share at least ``|C| - r - r'`` shingles out of at
-most ``|C| + x + x'``, so they reach ``t`` if their distances add up to no more than ``(1 - t) * |C|``.
-Those within half of that are therefore linked pair by pair, without any pair being looked at. The choice
-of centre decides only how large the core is.
+Such a bucket gathers around shingles that most of its texts have: their *centre* ``C``. Any choice of
+centre gives exact results; a good one leaves little to compare. At threshold ``t``:
+
+* Near copies form a *core*. If a text lacks ``r`` shingles of the centre and has ``x`` others, call
+  ``r + t * x`` its distance. Two texts share at least ``|C| - r - r'`` of at most ``|C| + x + x'``
+  shingles, so all those within ``(1 - t) * |C| / 2`` of the centre are linked to each other.
+* Texts that merely share a passage are *outsiders*: the centre is less than ``t`` of them. An outsider's
+  partner must share one of its other shingles. Neither has more than ``1 - t`` of its shingles to itself,
+  so in hash order the first such one lies in a short ``prefix`` of both, and they can meet there instead.
 """
 
 from collections.abc import Iterator
@@ -22,18 +26,19 @@ from termloom.plans.ordering import top_rows
 
 _VOTERS = 7
 _CHUNK_BYTES = 1 << 19
+_ROUNDING_SLACK = 1e-6
 
 
-def core_members(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """The ``key`` and ``group`` of those ``texts(key, group, text)`` that lie in their group's core.
+def compare_with_centres(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """For each of ``texts(key, group, text)``: its ``prefix``, and whether it ``is_core`` or ``is_outsider``.
 
-    The centre is the shingles that most of a few of the group's texts have.
+    A group's centre is the shingles that most of a few of its texts have.
     """
 
     def shingle_sets(split: WordSplitter, own: pa.Array) -> Iterator[np.ndarray]:
         for chunk in chunks(own, _CHUNK_BYTES):
             shingles, bounds = shingles_of(split(decoded(own[chunk])), shingle_words)
-            yield from map(np.unique, np.split(shingles, bounds[1:-1]))
+            yield from map(np.unique, np.split(shingles.view(np.int64), bounds[1:-1]))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = WordSplitter(drop_punctuation=False)
@@ -43,19 +48,27 @@ def core_members(texts: DataFrame, threshold: float, shingle_words: int) -> Data
                 centre = shingles[2 * votes > len(voters)].tobytes()
                 yield pa.record_batch({"group": batch["group"][row : row + 1], "centre": [centre]})
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = WordSplitter(drop_punctuation=False)
         for batch in batches:
-            centres = (np.frombuffer(centre.as_buffer(), np.uint64) for centre in batch["centre"])
-            is_near = [_is_near(*both, threshold) for both in zip(shingle_sets(split, batch["text"]), centres)]
-            yield batch.select(["key", "group"]).filter(is_near)
+            centres = (np.frombuffer(centre.as_buffer(), np.int64) for centre in batch["centre"])
+            standings = (_standing(*both, threshold) for both in zip(shingle_sets(split, batch["text"]), centres))
+            columns = [batch["key"], batch["group"], *map(pa.array, zip(*standings))]
+            yield pa.record_batch(columns, ["key", "group", "prefix", "is_core", "is_outsider"])
 
     voters = top_rows(texts, ["key"], _VOTERS, by=["group"]).groupBy("group")
     centres = voters.agg(F.collect_list("text").alias("voters")).mapInArrow(vote, "group bigint, centre binary")
-    return join_lookup(texts, centres, "group").mapInArrow(sift, "key binary, group bigint")
+    return join_lookup(texts, centres, "group").mapInArrow(
+        compare, "key binary, group bigint, prefix array<bigint>, is_core boolean, is_outsider boolean"
+    )
 
 
-def _is_near(shingles: np.ndarray, centre: np.ndarray, threshold: float) -> bool:
-    n_common = len(np.intersect1d(shingles, centre, assume_unique=True))
-    distance = len(centre) - n_common + threshold * (len(shingles) - n_common)
-    return 2 * distance < (1 - threshold) * len(centre) - 1e-6
+def _standing(shingles: np.ndarray, centre: np.ndarray, threshold: float) -> tuple[np.ndarray, bool, bool]:
+    others = np.sort(np.setdiff1d(shingles, centre, assume_unique=True))
+    n_central = len(shingles) - len(others)
+    distance = len(centre) - n_central + threshold * len(others)
+    return (
+        others[: int((1 - threshold) * len(shingles) + _ROUNDING_SLACK) + 1],
+        2 * distance < (1 - threshold) * len(centre) - _ROUNDING_SLACK,
+        n_central < threshold * len(shingles) - _ROUNDING_SLACK,
+    )

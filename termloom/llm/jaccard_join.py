@@ -8,8 +8,8 @@
 
 Pairs of texts never become rows. Similar texts are packed into *cells* of bounded size, and a task works
 on a *tile*: two cells that have a band in common. Each pair lies in exactly one tile, and a tile reports
-just one row per text. A huge group of near copies would still need tiles by the square of its size, so
-the links within its core are counted without tiles (:mod:`termloom.llm.cores`).
+just one row per text. A huge bucket, of near copies or of texts that share a passage, would still need
+tiles by the square of its size, so it is first taken apart (:mod:`termloom.llm.cores`).
 """
 
 import hashlib
@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from termloom.llm.arrays import chunks, decoded, utf8
 from termloom.llm.columns import text_tag
 from termloom.llm.components import connected_components
-from termloom.llm.cores import core_members
+from termloom.llm.cores import compare_with_centres
 from termloom.llm.minhash import Scheme, exact_jaccard, prune, shingles_of
 from termloom.llm.rows import keep_only, store
 from termloom.llm.words import WordSplitter
+from termloom.operators.packed import as_lists
 from termloom.plans.frames import type_of
 from termloom.plans.storage import measure
 
@@ -59,17 +60,17 @@ def near_copies(
     scheme = Scheme.reaching(threshold, tolerance)
     rows = documents.select(_node().alias("node"), utf8("text").alias("text"))
     sketches = store(_sketch(rows, scheme, shingle_words))
-    copies = sketches.groupBy("key", "n_shingles", "signature")
+    copies = sketches.groupBy("key", "n_shingles", "signature", "buckets")
     texts = store(copies.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
-    entries = store(_shared_buckets(texts, scheme))
-    # A text's home is the largest bucket that it falls in.
-    homes = store(entries.groupBy("key").agg(F.max(F.struct("size", "bucket")).alias("home")))
-
-    cores = grouped = store(_large_groups(entries, homes, cell_size))
-    if not grouped.isEmpty():
-        cores = store(core_members(store(_with_texts(grouped, texts, rows)), threshold, shingle_words))
-    cores = cores.withColumnRenamed("group", "core")
-    tiles = _tiles(entries, homes.join(texts, "key").join(cores, "key", "left"), cell_size)
+    entries = store(_shared(texts.select("key", F.explode("buckets").alias("bucket"))))
+    texts, cores = texts.drop("buckets"), texts.selectExpr("key", "0L AS core").limit(0)
+    if not (large := entries.where(F.col("size") > 2 * cell_size)).isEmpty():
+        grouped = _in_groups(large)
+        members = store(_with_texts(grouped.select("key", "group").distinct(), texts, rows))
+        smaller, cores = _take_apart(grouped, store(compare_with_centres(members, threshold, shingle_words)))
+        entries = entries.where(F.col("size") <= 2 * cell_size).unionByName(smaller)
+
+    tiles = _tiles(entries, _homes(entries).join(texts, "key").join(cores, "key", "left"), cell_size)
     plausible = _with_texts(store(_prune_tiles(tiles, scheme)), texts, rows)
     links = store(_verify_tiles(plausible, threshold, shingle_words).unionByName(_core_links(cores, texts)))
 
@@ -93,7 +94,7 @@ def _node() -> Column:
 
 
 def _sketch(rows: DataFrame, scheme: Scheme, shingle_words: int) -> DataFrame:
-    """Each row's signature, and a ``key`` that rows share if they have the same words."""
+    """Each row's signature and buckets, and a ``key`` that rows share if they have the same words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = WordSplitter(drop_punctuation=False)
@@ -101,26 +102,40 @@ def _sketch(rows: DataFrame, scheme: Scheme, shingle_words: int) -> DataFrame:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 shingles, bounds = shingles_of(split(decoded(batch["text"][chunk])), shingle_words)
                 keys = [hashlib.blake2b(shingles[a:b], digest_size=16).digest() for a, b in pairwise(bounds)]
-                signatures = [row.tobytes() for row in scheme.signatures(shingles, bounds)]
-                columns = [batch["node"][chunk], keys, np.diff(bounds), signatures]
-                yield pa.record_batch(columns, ["node", "key", "n_shingles", "signature"])
+                signatures, buckets = scheme.sketch(shingles, bounds)
+                columns = [batch["node"][chunk], keys, np.diff(bounds), list(map(bytes, signatures)), as_lists(buckets)]
+                yield pa.record_batch(columns, ["node", "key", "n_shingles", "signature", "buckets"])
 
-    return rows.mapInArrow(sketch, f"node {type_of(rows, 'node')}, key binary, n_shingles bigint, signature binary")
+    return rows.mapInArrow(
+        sketch, f"node {type_of(rows, 'node')}, key binary, n_shingles bigint, signature binary, buckets array<bigint>"
+    )
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """Those ``entries(key, bucket)`` whose bucket holds other texts too, with its ``size``."""
+    sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    return entries.join(sizes, "bucket")
+
+
+def _homes(entries: DataFrame) -> DataFrame:
+    """A text's ``home`` is the largest bucket that it falls in."""
+    return entries.groupBy("key").agg(F.max(F.struct("size", "bucket")).alias("home"))
 
 
-def _shared_buckets(texts: DataFrame, scheme: Scheme) -> DataFrame:
-    """Each ``bucket`` of each ``key`` that holds other texts too, with its ``size``."""
-    bands = (F.substring("signature", band * scheme.n_rows + 1, scheme.n_rows) for band in range(scheme.n_bands))
-    buckets = F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
-    entries = texts.select("key", F.explode(buckets).alias("bucket"))
-    return entries.join(store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")), "bucket")
+def _in_groups(large: DataFrame) -> DataFrame:
+    """Add a ``group`` that the buckets of like texts share, by twice following the commonest home."""
+    votes = large.join(_homes(large), "key").groupBy("bucket", "home").count()
+    leads = store(votes.groupBy("bucket").agg(F.max(F.struct("count", "home"))["home"]["bucket"].alias("lead")))
+    groups = leads.join(leads.toDF("lead", "group"), "lead")
+    return store(large.join(groups, "bucket"))
 
 
-def _large_groups(entries: DataFrame, homes: DataFrame, cell_size: int) -> DataFrame:
-    """The texts whose home fills several cells. Homes that lead to the same larger one are a ``group``."""
-    large = entries.where(F.col("size") > 2 * cell_size).join(homes, "key")
-    groups = store(large.groupBy("bucket").agg(F.max("home")["bucket"].alias("group")))
-    return homes.select("key", "home.bucket").join(groups, "bucket").drop("bucket")
+def _take_apart(grouped: DataFrame, standings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries that replace those of large buckets, and the ``core`` of each text that lies in one."""
+    staying = grouped.join(standings.where("NOT is_outsider"), ["key", "group"], "left_semi").select("key", "bucket")
+    prefixes = standings.selectExpr("key", "explode(transform(prefix, shingle -> xxhash64(group, shingle)))")
+    cores = standings.where("is_core").groupBy("key").agg(F.min("group").alias("core"))
+    return store(_shared(staying.union(prefixes))), store(cores)
 
 
 def _tiles(entries: DataFrame, members: DataFrame, cell_size: int) -> DataFrame:
@@ -128,7 +143,7 @@ def _tiles(entries: DataFrame, members: DataFrame, cell_size: int) -> DataFrame:
 
     A text's cell is a part of its core, or else of its home, so the texts of a group meet in few cells.
     """
-    members = members.withColumn("home", F.expr("IF(core IS NULL, home.bucket, xxhash64(core))"))
+    members = store(members.withColumn("home", F.expr("IF(core IS NULL, home.bucket, xxhash64(core))")))
     load = F.greatest(F.col("n_shingles"), F.lit(_SHINGLES_PER_CELL // cell_size))
     parts = store(members.groupBy("home").agg(F.ceil(F.sum(load) / _SHINGLES_PER_CELL).alias("n_parts")))
     placed = members.join(parts, "home").withColumn("cell", F.xxhash64("home", F.pmod(F.xxhash64("key"), "n_parts")))

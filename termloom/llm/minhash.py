@@ -38,14 +38,15 @@ class Scheme:
         """The length of a signature."""
         return self.n_bands * self.n_rows
 
-    def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """One row of bytes per text."""
+    def sketch(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, its signature and a bucket for each band. Buckets go by the whole values, not their bytes."""
         multipliers = mix(np.arange(1, self.n_values + 1, dtype=np.uint64)).astype(np.uint32) | 1
         values = (mix(shingles) >> 32).astype(np.uint32)
         permuted, least = np.empty_like(values), np.empty((self.n_values, len(bounds) - 1), np.uint32)
         for multiplier, row in zip(multipliers, least):
             np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), bounds[:-1], out=row)
-        return np.ascontiguousarray(mix(least.T.astype(np.uint64)), np.uint8)
+        whole = mix(np.ascontiguousarray(least.T) | np.arange(self.n_values, dtype=np.uint64) << 32)
+        return whole.astype(np.uint8), whole.reshape(-1, self.n_bands, self.n_rows).sum(2).view(np.int64)
 
     def chance_of_reaching(self, n_equal: int, n_compared: int) -> float:
         """The posterior probability that a pair's similarity reaches the threshold, under a flat prior."""

@@ -54,13 +54,35 @@ def test_a_large_group_split_over_many_cells_loses_no_link(table):
     assert rows(found, "doc_id", "class_id", "n_links") == brute_force(documents)
 
 
-def test_the_core_of_a_tight_group_needs_no_tiles(table, monkeypatch):
-    original, n_tiles = words(random.Random(6), 200), []
-    prune_tiles = jaccard_join._prune_tiles
-    monkeypatch.setattr(jaccard_join, "_prune_tiles", lambda t, s: n_tiles.append(t.count()) or prune_tiles(t, s))
+@pytest.fixture
+def n_pairs(monkeypatch) -> list[int]:
+    """Gets an upper bound on the pairs of texts in all tiles."""
+    counts, prune_tiles = [], jaccard_join._prune_tiles
+
+    def counting(tiles, scheme):
+        counts.append(tiles.selectExpr("sum(pow(size(members), 2) / 2)").first()[0] or 0)
+        return prune_tiles(tiles, scheme)
+
+    monkeypatch.setattr(jaccard_join, "_prune_tiles", counting)
+    return counts
+
+
+def test_the_core_of_a_tight_group_needs_no_tiles(table, n_pairs):
+    original = words(random.Random(6), 200)
     documents = [(n, " ".join([*original[: n % 200], str(n), *original[n % 200 + 1 :]])) for n in range(5000)]
     found = near_copies(table(DOCUMENTS, documents), cell_size=16)
-    assert set(rows(found, "class_id", "n_links")) == {(0, 4999)} and n_tiles == [0]
+    assert set(rows(found, "class_id", "n_links")) == {(0, 4999)} and n_pairs == [0]
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_but_their_near_copies_are(table, n_pairs):
+    chance = random.Random(7)
+    passage = words(chance, 80)
+    texts = [passage + words(chance, n if n < 30 else 25) for n in range(1200)]
+    texts += [edited(chance, text, 2) for text in texts[10:70]]
+    documents = list(enumerate(map(" ".join, texts)))
+    found = near_copies(table(DOCUMENTS, documents), cell_size=16)
+    assert rows(found, "doc_id", "class_id", "n_links") == brute_force(documents)
+    assert n_pairs[0] < math.comb(len(texts), 2) / 20
 
 
 def test_pruning_drops_distant_pairs_early_and_keeps_those_at_the_threshold():
@@ -73,7 +95,7 @@ def test_pruning_drops_distant_pairs_early_and_keeps_those_at_the_threshold():
         own = (100 - n_common) // 2
         unions = chance.integers(0, 2**63, (2000, 100)).astype(np.uint64)
         shingles = np.hstack([unions[:, own:], unions[:, :-own]]).ravel()
-        signatures = scheme.signatures(shingles, np.arange(4001) * (100 - own))
+        signatures, _ = scheme.sketch(shingles, np.arange(4001) * (100 - own))
         return len(prune(signatures, np.arange(4000).reshape(-1, 2), scheme.hurdles()[:n_steps])) / 2000
 
     assert surviving(80) == 1 and surviving(50) < 0.01 and surviving(20, n_steps=1) < 0.01
