@@ -114,7 +114,8 @@ def _sketch(rows: DataFrame, scheme: Scheme, shingle_words: int) -> DataFrame:
 def _shared(entries: DataFrame) -> DataFrame:
     """Those ``entries(key, bucket)`` whose bucket holds other texts too, with its ``size``."""
     sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    return entries.join(sizes, "bucket")
+    # The sizes grow with the corpus, so they are never broadcast.
+    return entries.join(sizes.hint("merge"), "bucket")
 
 
 def _homes(entries: DataFrame) -> DataFrame:
