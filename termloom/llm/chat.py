@@ -31,7 +31,7 @@ def format_reply_trees(
     in code points of what each turn of the roles in ``learn_from`` says, an empty text included. A
     conversation is one value, so a single path must fit in a task; its tree need not.
     """
-    branch = Window.partitionBy("tree_id", "branch", "branch_score").orderBy("turn")
+    branch = Window.partitionBy("tree_id", "branch").orderBy("turn")
     turns = (
         best_branches(messages, per_tree)
         .withColumn("said", escape("text"))
@@ -41,7 +41,8 @@ def format_reply_trees(
     )
     span = F.struct((F.col("end") - F.col("n_said")).alias("start"), "end")
     pieces = F.array_sort(F.collect_list(F.struct("turn", "piece")))["piece"]
-    return turns.groupBy("tree_id", "branch", "branch_score").agg(
+    return turns.groupBy("tree_id", "branch").agg(
+        F.max("branch_score").alias("branch_score"),
         F.concat(F.lit(BEGIN), F.array_join(pieces, "")).alias("text"),
         F.array_sort(F.collect_list(F.when(F.col("n_said").isNotNull(), span))).alias("loss_mask"),
     )
@@ -49,12 +50,13 @@ def format_reply_trees(
 
 def escape(text: Column | str) -> Column:
     """``text`` without any control string in it."""
-    return F.regexp_replace(text, _after_first_character(""), r"\\")
+    first_characters = re.escape("".join(sorted({control[0] for control in CONTROL_STRINGS})))
+    return F.regexp_replace(text, f"[{first_characters}]{_inside_control()}", r"$0\\")
 
 
 def unescape(text: Column | str) -> Column:
     """The inverse of :func:`escape`."""
-    return F.regexp_replace(text, _after_first_character(r"\\"), "")
+    return F.regexp_replace(text, r"\\" + _inside_control(r"\\"), "")
 
 
 def read_turns(text: Column) -> Column:
@@ -73,8 +75,10 @@ def read_masked(text: Column, loss_mask: Column) -> Column:
     return cutting(text, lambda cut: F.transform(loss_mask, lambda s: unescape(cut(s["start"], s["end"]))))
 
 
-def _after_first_character(consumed: str) -> str:
-    """Matches ``consumed`` just inside a control string, which backslashes may already interrupt there."""
-    return "|".join(
-        rf"(?<={re.escape(control[0])}){consumed}(?=\\*+{re.escape(control[1:])})" for control in CONTROL_STRINGS
-    )
+def _inside_control(passed: str = "") -> str:
+    """Asserts a place after a control string's first character and ``passed``, with its rest ahead.
+
+    Backslashes may stand before that rest.
+    """
+    places = (rf"(?<={re.escape(first)}{passed})(?=\\*+{re.escape(''.join(rest))})" for first, *rest in CONTROL_STRINGS)
+    return f"(?:{'|'.join(places)})"
