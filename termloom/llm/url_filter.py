@@ -90,7 +90,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .agg(F.max(F.when(is_site, fit)).alias("site"), F.max(F.when(~is_site, fit)).alias("pattern"))
     )
     return unpacked(
-        rows.join(store(best), "url", "left"),
+        rows.join(store(best).hint("merge"), "url", "left"),
         host=host_of("url"),
         path=path_of("url"),
         rule=F.col("site.rule"),
