@@ -5,7 +5,7 @@ and beyond", 2014). The edges never grow in number, and no node's neighbours are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.rows import store
+from termloom.llm.rows import join_totals, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,24 +13,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
     forest = store(downward.distinct())
     while not _is_stars(forest):
-        forest = store(_small_star(store(_large_star(forest))))
+        forest = store(_small_star(_large_star(forest)))
     return forest
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    """It is stored, since Spark splits the hot keys of a join only if neither side ends in an aggregation."""
-    return store(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its lowest one."""
-    handed = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    handed = join_totals(edges, _lowest(edges).withColumnRenamed("node", "root"), "root", "left")
     return handed.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to its lowest one."""
-    handed = edges.join(_lowest(edges), "node")
+    handed = join_totals(edges, _lowest(edges), "node")
     return handed.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

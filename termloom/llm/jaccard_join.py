@@ -26,7 +26,7 @@ from termloom.llm.columns import text_tag
 from termloom.llm.components import connected_components
 from termloom.llm.cores import compare_with_centres
 from termloom.llm.minhash import Scheme, exact_jaccard, prune, shingles_of
-from termloom.llm.rows import keep_only, store
+from termloom.llm.rows import join_totals, keep_only, store
 from termloom.llm.words import WordSplitter
 from termloom.operators.packed import as_lists
 from termloom.plans.frames import type_of
@@ -113,9 +113,7 @@ def _sketch(rows: DataFrame, scheme: Scheme, shingle_words: int) -> DataFrame:
 
 def _shared(entries: DataFrame) -> DataFrame:
     """Those ``entries(key, bucket)`` whose bucket holds other texts too, with its ``size``."""
-    sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    # The sizes grow with the corpus, so they are never broadcast.
-    return entries.join(sizes.hint("merge"), "bucket")
+    return join_totals(entries, entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
 
 
 def _homes(entries: DataFrame) -> DataFrame:
@@ -126,7 +124,7 @@ def _homes(entries: DataFrame) -> DataFrame:
 def _in_groups(large: DataFrame) -> DataFrame:
     """Add a ``group`` that the buckets of like texts share, by twice following the commonest home."""
     votes = large.join(_homes(large), "key").groupBy("bucket", "home").count()
-    leads = store(votes.groupBy("bucket").agg(F.max(F.struct("count", "home"))["home"]["bucket"].alias("lead")))
+    leads = votes.groupBy("bucket").agg(F.max(F.struct("count", "home"))["home"]["bucket"].alias("lead"))
     groups = leads.join(leads.toDF("lead", "group"), "lead")
     return store(large.join(groups, "bucket"))
 
@@ -136,7 +134,7 @@ def _take_apart(grouped: DataFrame, standings: DataFrame) -> tuple[DataFrame, Da
     staying = grouped.join(standings.where("NOT is_outsider"), ["key", "group"], "left_semi").select("key", "bucket")
     prefixes = standings.selectExpr("key", "explode(transform(prefix, shingle -> xxhash64(group, shingle)))")
     cores = standings.where("is_core").groupBy("key").agg(F.min("group").alias("core"))
-    return store(_shared(staying.union(prefixes))), store(cores)
+    return store(_shared(staying.union(prefixes))), cores
 
 
 def _tiles(entries: DataFrame, members: DataFrame, cell_size: int) -> DataFrame:
@@ -144,10 +142,11 @@ def _tiles(entries: DataFrame, members: DataFrame, cell_size: int) -> DataFrame:
 
     A text's cell is a part of its core, or else of its home, so the texts of a group meet in few cells.
     """
-    members = store(members.withColumn("home", F.expr("IF(core IS NULL, home.bucket, xxhash64(core))")))
+    members = members.withColumn("home", F.expr("IF(core IS NULL, home.bucket, xxhash64(core))"))
     load = F.greatest(F.col("n_shingles"), F.lit(_SHINGLES_PER_CELL // cell_size))
-    parts = store(members.groupBy("home").agg(F.ceil(F.sum(load) / _SHINGLES_PER_CELL).alias("n_parts")))
-    placed = members.join(parts, "home").withColumn("cell", F.xxhash64("home", F.pmod(F.xxhash64("key"), "n_parts")))
+    parts = members.groupBy("home").agg(F.ceil(F.sum(load) / _SHINGLES_PER_CELL).alias("n_parts"))
+    cell = F.xxhash64("home", F.pmod(F.xxhash64("key"), "n_parts"))
+    placed = join_totals(members, parts, "home").withColumn("cell", cell)
     placed = store(placed.selectExpr("key", "cell", "signature", "IF(core IS NULL, cell, home) AS unit"))
 
     present = entries.join(placed, "key").select("bucket", "unit").distinct()
@@ -197,12 +196,12 @@ def _with_texts(keyed: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFram
 def _core_links(cores: DataFrame, texts: DataFrame) -> DataFrame:
     """Every text of a core is linked to all its other rows."""
     members = cores.join(texts, "key")
-    wholes = store(members.groupBy("core").agg(F.min("node").alias("other"), F.sum("copies").alias("n_rows")))
-    return members.join(wholes, "core").selectExpr("node", "other", "n_rows - copies AS n_partners")
+    wholes = members.groupBy("core").agg(F.min("node").alias("other"), F.sum("copies").alias("n_rows"))
+    return join_totals(members, wholes, "core").selectExpr("node", "other", "n_rows - copies AS n_partners")
 
 
 def _verify_tiles(plausible: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """For each linked text of a tile, the rows it is linked to there and one ``other`` text it can reach."""
+    """For each linked text of a tile, the rows it is linked to there and the least ``other`` text it reaches."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = WordSplitter(drop_punctuation=False)
@@ -221,7 +220,7 @@ def _verify_tiles(plausible: DataFrame, threshold: float, shingle_words: int) ->
                 n_partners > 0
             )
 
-    members = F.collect_list(F.struct("cell", "node", "copies", "text")).alias("members")
+    members = F.sort_array(F.collect_list(F.struct("node", "cell", "copies", "text"))).alias("members")
     tiles, node = plausible.groupBy("low", "high").agg(members), type_of(plausible, "node")
     return tiles.mapInArrow(verify, f"node {node}, other {node}, n_partners bigint")
 

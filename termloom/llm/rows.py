@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.common import once
 from termloom.llm.columns import text_tag
 from termloom.plans.storage import measure, store_columns
 
@@ -25,6 +26,15 @@ def store(frame: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be hot, to ``totals`` that were just aggregated by that key.
+
+    Spark splits a hot key only if both sides are shuffled for the join itself, so the totals are made to
+    forget that they are in place. They grow with the data and are never broadcast.
+    """
+    return rows.join(totals.withColumn(key, once(F.col(key))).hint("merge"), key, how)
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings as a table that is part of the plan."""
     records = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
