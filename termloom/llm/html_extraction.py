@@ -61,14 +61,14 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.8, min_pages: in
     """
     sources = pages.select(host_of("url").alias("host"), utf8("html").alias("html")).where("host != ''")
     schema = "host string, outline string, blocks array<struct<node int, text_hash bigint, weight bigint>>"
-    surveyed = store(sources.mapInArrow(_survey, schema).distinct())
+    outlined = store(sources.mapInArrow(_outline, schema).distinct())
 
-    layouts = surveyed.groupBy("host", "outline").count()
+    layouts = outlined.groupBy("host", "outline").count()
     commonest = F.max(F.struct("count", F.length("outline"), "outline"))["outline"]
     hosts = store(layouts.groupBy("host").agg(commonest.alias("template"), F.sum("count").alias("n_pages")))
     align = F.udf(slots_of, "array<bigint>", useArrow=True)
     aligned = layouts.join(hosts, "host").select("host", "outline", align("outline", "template").alias("slots"))
-    slotted = join_lookup(surveyed, aligned, ["host", "outline"]).select(
+    slotted = join_lookup(outlined, aligned, ["host", "outline"]).select(
         "host", F.expr("transform(blocks, b -> struct(slots[b.node] AS slot, b.text_hash, b.weight)) AS blocks")
     )
 
@@ -101,7 +101,7 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.8, min_pages: in
     )
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's layout and its distinct blocks."""
     for batch in batches:
         for chunk in chunks(batch["html"], _CHUNK_BYTES):
