@@ -5,6 +5,7 @@ documents for all runs and returns per-cluster sums.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate
@@ -85,6 +86,9 @@ class MatrixCentroids:
         }
         return tallies, MatrixCentroids(self._packed, self.runs, means)
 
+    def resident(self) -> AbstractContextManager:
+        return self._packed.resident()
+
     def retire(self) -> None:
         """From now on the matrix lives only in its broadcast, which Spark can keep on disk."""
         self._share_with_a_plan()

@@ -6,6 +6,7 @@ are ever shuffled again, and only one row per cluster leaves the executors.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,6 +64,9 @@ class TableCentroids:
         updated = self._centroids.updated(self._vectors, self._stored_nearest, tallies)
         return tallies, TableCentroids(self._vectors, updated)
 
+    def resident(self) -> AbstractContextManager:
+        return nullcontext()
+
     def retire(self) -> None:
         """Tables take no memory."""
 

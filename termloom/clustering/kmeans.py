@@ -191,13 +191,14 @@ def passes(
     centroids: Centroids, iterations: range, previous: Centroids | None = None
 ) -> Iterator[Pass]:
     """Make passes until every run has ended or the iterations are used up."""
-    for iteration in iterations:
-        tallies, updated = centroids.step(previous)
-        current = Pass(iteration, centroids, updated, tallies)
-        yield current
-        if not current.moving:
-            return
-        previous, centroids = centroids, updated.only(current.moving)
+    with centroids.resident():
+        for iteration in iterations:
+            tallies, updated = centroids.step(previous)
+            current = Pass(iteration, centroids, updated, tallies)
+            yield current
+            if not current.moving:
+                return
+            previous, centroids = centroids, updated.only(current.moving)
 
 
 def converge(

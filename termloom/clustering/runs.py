@@ -5,6 +5,7 @@ run minimises: the cosine distance, or the squared Euclidean distance.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any, Protocol, Self
 
@@ -77,6 +78,9 @@ class Centroids(Protocol):
     def step(self, previous: Self | None) -> tuple[dict[Run, Tally], Self]:
         """Assign every document, count who moved since ``previous``, and compute the new means."""
 
+    def resident(self) -> AbstractContextManager:
+        """A context in which the documents stay close at hand for many steps."""
+
     def retire(self) -> None:
         """Give up the memory that :meth:`only` and :meth:`step` need. The tables stay available."""
 

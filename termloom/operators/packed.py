@@ -7,6 +7,7 @@ bounds both the model and the longest row; see :func:`model_fits`.
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import accumulate, pairwise
@@ -124,6 +125,18 @@ class PackedVectors:
         full_schema = f"doc_id {type_of(self.rows, 'doc_id')}, {schema}"
         return self.rows.mapInArrow(partial(_transform_blocks, kernel), full_schema)
 
+    @contextmanager
+    def resident(self) -> Iterator[None]:
+        """Keep the rows on the executors for a series of :meth:`accumulate` calls.
+
+        Rows that are lost with an executor are read from the shared folder again.
+        """
+        self._unlabelled.persist()
+        try:
+            yield
+        finally:
+            self._unlabelled.unpersist()
+
     def accumulate(self, kernel: Callable[..., None], shapes: Sequence[tuple]) -> list[np.ndarray]:
         """Arrays of the given shapes, to which ``kernel(block, *arrays)`` has added every block.
 
