@@ -155,7 +155,7 @@ def _tiles(entries: DataFrame, members: DataFrame, cell_size: int) -> DataFrame:
     pairs = meeting.select("one", "other").distinct()
     pairs = pairs.join(cells.toDF("one", "low", "left"), "one").join(cells.toDF("other", "high", "right"), "other")
     within = cells.where("unit = cell").selectExpr("cell AS low", "cell AS high", "members")
-    return within.union(pairs.select("low", "high", F.concat("left", "right")))
+    return within.union(pairs.select("low", "high", F.concat("left", "right"))).repartition("low", "high")
 
 
 def _sides(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
