@@ -14,14 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import mix, utf8
 from termloom.llm.columns import text_tag
 from termloom.llm.fragments import FragmentCutter
 from termloom.llm.rows import store
+from termloom.llm.spans import join_overlapping
 from termloom.llm.suffix_array import maximal_repeats
+from termloom.llm.whole_repeats import whole_repeats
 from termloom.plans.parallel import full_width
 from termloom.plans.storage import measure
 
@@ -75,7 +77,7 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, group_size: int
     spans = index.places.join(covers, _FRAGMENT).select(
         *_TEXT, (F.col("start") + cover["start"]).alias("start"), (F.col("start") + cover["end"]).alias("end")
     )
-    runs = _join_overlapping(spans.where("start IS NOT NULL"), _TEXT)
+    runs = join_overlapping(spans.where("start IS NOT NULL"), _TEXT)
     removed = store(runs.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")))
 
     cut = texts.join(removed, _TEXT, "left").withColumn("removed", F.coalesce("removed", F.array()))
@@ -91,27 +93,19 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, group_size: int
 def repeat_groups(documents: DataFrame, min_length: int = 100, group_size: int = 512) -> DataFrame:
     """Every occurrence of the repeats that :func:`remove_repeats` acts on, the earliest included.
 
-    Returns ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start`` in bytes. The scan finds
-    repeats that are maximal within fragments; those that continue each other at all their occurrences are
-    joined here. A long repeat still comes in overlapping parts where it crosses a more frequent passage
-    or periodic text.
+    Returns ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start`` in bytes. Every repeat is
+    maximal in the whole texts, however long: another byte on either side would lose an occurrence. Together
+    they cover every repeated string of ``min_length`` bytes. A repeat that is nothing but a chain of more
+    frequent ones may be listed as those only, and in periodic text one that is longer than ``min_length``
+    may lack some of its overlapping occurrences. Repeated rows are one text; other odd rows are treated as
+    in :func:`remove_repeats`.
     """
-    index = _build_index(_texts(documents), min_length, group_size, _all)
+    texts = _texts(documents)
+    index = _build_index(texts, min_length, group_size, _all)
     found = index.repeats.join(index.places.drop("length"), _FRAGMENT)
-    found = store(found.select("repeat_id", "length", *_TEXT, F.expr("start + offset AS start")).distinct())
-    origins = store(found.groupBy("repeat_id").agg(F.min(F.struct(*_PLACE))["start"].alias("origin")))
-    found = found.join(origins, "repeat_id")
-    parts = found.groupBy("repeat_id", "origin", "length").agg(
-        F.bit_xor(F.xxhash64(*_TEXT, F.expr("start - origin"))).alias("layout"), F.count("*").alias("n_occurrences")
-    )
-    wholes = _join_overlapping(
-        parts.selectExpr("*", "origin AS start", "origin + length AS end"),
-        ["layout", "n_occurrences"],
-        F.min(F.struct("start", "repeat_id"))["repeat_id"].alias("repeat_id"),
-    )
-    wholes = wholes.selectExpr("repeat_id", "`end` - start AS length", "n_occurrences")
+    parts = store(found.select("repeat_id", "length", *_TEXT, F.expr("start + offset AS start")).distinct())
     doc_id = F.nullif("doc", F.lit(_NO_ID)).alias("doc_id")
-    return wholes.join(found.select("repeat_id", doc_id, "start"), "repeat_id")
+    return whole_repeats(parts, texts).select("repeat_id", "length", "n_occurrences", doc_id, "start")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -264,15 +258,6 @@ def _outermost(fragment: np.ndarray, repeats: dict[str, np.ndarray]) -> np.ndarr
     return np.unique(best[best > np.iinfo(np.int64).min] % max(n, 1))
 
 
-def _join_overlapping(spans: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
-    """Join the spans from ``start`` to ``end`` of each group where they overlap or touch."""
-    in_order = Window.partitionBy(*by).orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
-    runs = marked.withColumn("run", F.count_if("opens").over(in_order)).groupBy(*by, "run")
-    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), *totals).drop("run")
-
-
 def _without(data: Column, removed: Column) -> Column:
     def between(start: Column, end: Column) -> Column:
         return F.substring(data, start.cast("int") + 1, (end - start).cast("int")).cast("string")

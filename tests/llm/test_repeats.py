@@ -105,6 +105,48 @@ def test_groups_list_whole_repeats_with_all_their_occurrences(table):
     ]
 
 
+def test_a_repeat_stays_whole_where_it_crosses_or_ends_in_a_more_frequent_passage(table):
+    chance = random.Random(10)
+    head, frequent, tail, lead = ("".join(chance.choices("abcdefgh", k=n)) for n in (300, 2500, 300, 10))
+    texts = [f"1{head}{frequent}{tail}1", f"{head}{frequent}{tail}", f"3{frequent}3"]
+    texts += [f"4{lead}-{frequent}é", f"55{lead}-{frequent}ü"]
+    documents = [*enumerate(texts, 1), (1, texts[0]), (6, None)]
+    assert rows(repeat_groups(table(DOCUMENTS, documents)), "length", "n_occurrences", "doc_id", "start") == [
+        *((2500, 5, doc, start) for doc, start in enumerate([301, 300, 1, 12, 13], 1)),
+        (2512, 2, 4, 1),
+        (2512, 2, 5, 2),
+        (3100, 2, 1, 1),
+        (3100, 2, 2, 0),
+    ]
+
+
+@pytest.mark.usefixtures("nothing_fits")
+def test_groups_are_maximal_and_complete_and_cover_every_repeated_window(table):
+    chance, window = random.Random(11), 30
+    passages = ["".join(chance.choices("abcdefgé\0", k=chance.randint(10, 200))) for _ in range(8)]
+    texts = ["".join(chance.choices(passages, k=chance.randint(1, 5))).encode() for _ in range(30)]
+
+    def places_of(piece: bytes) -> list[tuple[int, int]]:
+        ahead = re.compile(b"(?=%s)" % re.escape(piece))
+        return [(doc, match.start()) for doc, text in enumerate(texts) for match in ahead.finditer(text)]
+
+    groups, covered, windows = defaultdict(list), set(), defaultdict(set)
+    found = repeat_groups(table(DOCUMENTS, enumerate(map(bytes.decode, texts))), min_length=window)
+    for repeat_id, length, n_occurrences, doc, start in rows(found):
+        groups[repeat_id, n_occurrences, texts[doc][start : start + length]].append((doc, start))
+        covered |= {(doc, place) for place in range(start, start + length - window + 1)}
+    for (_, n_occurrences, piece), places in groups.items():
+        assert places == places_of(piece) and len(places) == n_occurrences
+        assert len({texts[doc][:start][-1:] or object() for doc, start in places}) > 1
+        assert len({texts[doc][start + len(piece) :][:1] or object() for doc, start in places}) > 1
+    assert len({piece for *_, piece in groups}) == len(groups)
+
+    for doc, text in enumerate(texts):
+        for start in range(len(text) - window + 1):
+            windows[text[start : start + window]].add((doc, start))
+    assert covered == set().union(*(places for places in windows.values() if len(places) > 1))
+
+
 def test_odd_rows_long_texts_and_clashing_columns(table):
     chance = random.Random(9)
     passage, long = prose(chance, 40), prose(chance, 60_000)
@@ -118,3 +160,4 @@ def test_odd_rows_long_texts_and_clashing_columns(table):
 
 def test_empty_table(table):
     assert remove_repeats(table(DOCUMENTS, [])).count() == 0
+    assert repeat_groups(table(DOCUMENTS, [])).count() == 0
