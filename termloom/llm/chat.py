@@ -19,32 +19,49 @@ BEGIN, ROLE_OPEN, ROLE_CLOSE, TURN_END = "<s>", "<|", "|>\n", "</s>\n"
 CONTROL_STRINGS = ("<s>", "</s>", "<|", "|>", "[INST]", "[/INST]")
 
 
-def format_reply_trees(
+def format_turns(
     messages: DataFrame, per_tree: int | None = 1, learn_from: Sequence[str] = ("assistant",)
 ) -> DataFrame:
-    """Format each tree's ``per_tree`` best branches as one conversation each.
+    """Format each tree's ``per_tree`` best branches, with a row for each turn.
 
     :func:`~termloom.llm.reply_trees.best_branches` describes ``messages``, the ranking, and what becomes
     of nulls, ties, repeated rows and empty tables.
 
-    Returns ``tree_id``, ``branch``, ``branch_score``, ``text`` and ``loss_mask``: the ``start`` and ``end``
-    in code points of what each turn of the roles in ``learn_from`` says, an empty text included. A
-    conversation is one value, so a single path must fit in a task; its tree need not.
+    Returns ``tree_id``, ``branch``, ``branch_score``, ``turn``, ``piece`` and ``loss``. A branch's pieces,
+    in the order of their turns, make up its conversation. For the roles in ``learn_from``, ``loss`` is the
+    ``start`` and ``end`` within the piece of what the turn says, an empty text included; otherwise it is
+    null. No task holds a whole tree or path, so either may be of any size.
     """
-    branch = Window.partitionBy("tree_id", "branch").orderBy("turn")
-    turns = (
-        best_branches(messages, per_tree)
-        .withColumn("said", escape("text"))
-        .withColumn("piece", F.concat(F.lit(ROLE_OPEN), escape("role"), F.lit(ROLE_CLOSE), "said", F.lit(TURN_END)))
-        .withColumn("n_said", F.when(F.col("role").isin(*learn_from), F.length("said")))
-        .withColumn("end", F.sum(F.length("piece")).over(branch) + len(BEGIN) - len(TURN_END))
+    opening = F.when(F.col("turn") == 0, BEGIN + ROLE_OPEN).otherwise(ROLE_OPEN)
+    head = F.concat(opening, escape("role"), F.lit(ROLE_CLOSE))
+    turns = best_branches(messages, per_tree).withColumns({"head": head, "said": escape("text")})
+    span = F.struct(F.length("head").alias("start"), (F.length("head") + F.length("said")).alias("end"))
+    return turns.select(
+        "tree_id",
+        "branch",
+        "branch_score",
+        "turn",
+        F.concat("head", "said", F.lit(TURN_END)).alias("piece"),
+        F.when(F.col("role").isin(*learn_from), span).alias("loss"),
     )
-    span = F.struct((F.col("end") - F.col("n_said")).alias("start"), "end")
-    pieces = F.array_sort(F.collect_list(F.struct("turn", "piece")))["piece"]
+
+
+def format_reply_trees(
+    messages: DataFrame, per_tree: int | None = 1, learn_from: Sequence[str] = ("assistant",)
+) -> DataFrame:
+    """The pieces of :func:`format_turns`, joined into one conversation for each branch.
+
+    Returns ``tree_id``, ``branch``, ``branch_score``, ``text`` and ``loss_mask``: the ``start`` and ``end``
+    in code points of what each turn of the roles in ``learn_from`` says. A conversation is one value here,
+    so a path that is too long for a task has to be taken in pieces.
+    """
+    so_far = F.sum(F.length("piece")).over(Window.partitionBy("tree_id", "branch").orderBy("turn"))
+    turns = format_turns(messages, per_tree, learn_from).withColumn("offset", so_far - F.length("piece"))
+    span = F.struct(*((F.col("offset") + F.col("loss")[edge]).alias(edge) for edge in ("start", "end")))
     return turns.groupBy("tree_id", "branch").agg(
         F.max("branch_score").alias("branch_score"),
-        F.concat(F.lit(BEGIN), F.array_join(pieces, "")).alias("text"),
-        F.array_sort(F.collect_list(F.when(F.col("n_said").isNotNull(), span))).alias("loss_mask"),
+        F.array_join(F.array_sort(F.collect_list(F.struct("turn", "piece")))["piece"], "").alias("text"),
+        F.array_sort(F.collect_list(F.when(F.col("loss").isNotNull(), span))).alias("loss_mask"),
     )
 
 

@@ -12,21 +12,28 @@ from pyspark.sql import functions as F
 from termloom.llm.columns import or_empty
 from termloom.llm.rows import store
 from termloom.plans.ordering import top_rows
+from termloom.plans.storage import measure
+
+_TURNS_PER_STRETCH = 4096
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Flat ``turns(conv_id, turn, role, text)`` as trees in which each message answers the one before.
 
     Every row is a message. Rows that share a turn follow each other by role and text, rows without a
-    turn come last, and rows without a ``conv_id`` are one conversation.
+    turn come last, and rows without a ``conv_id`` are one conversation. Messages are numbered in stretches
+    of turns, so a long conversation is shared among many tasks.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    numbered = rows.withColumn("message_id", F.row_number().over(order))
-    messages = numbered.selectExpr(
-        "conv_id AS tree_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
-    )
-    return store(messages)
+    stretch = F.struct("conv_id", F.floor(F.col("turn") / _TURNS_PER_STRETCH).alias("number")).alias("stretch")
+    rows = turns.select(stretch, "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    so_far = F.sum("count").over(Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.number")))
+    offsets = rows.groupBy("stretch").count().select("stretch", (so_far - F.col("count")).alias("n_before"))
+    later = measure(offsets.where("n_before > 0")).broadcast_if_small()
+
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy("turn", "role", "text"))
+    numbered = rows.join(later, "stretch", "left").withColumn("message_id", F.zeroifnull("n_before") + place)
+    messages = numbered.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
+    return store(messages.selectExpr("stretch.conv_id AS tree_id", "message_id", "parent_id", "role", "text", "score"))
 
 
 def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:

@@ -2,12 +2,21 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from termloom.llm.chat import CONTROL_STRINGS, escape, format_reply_trees, read_masked, read_turns, unescape
+from termloom.llm.chat import (
+    CONTROL_STRINGS,
+    escape,
+    format_reply_trees,
+    format_turns,
+    read_masked,
+    read_turns,
+    unescape,
+)
 from termloom.llm.reply_trees import best_branches, chain_turns
 from termloom.llm.tables import SCHEMAS
-from tests.support import rows
+from tests.support import MANY_PARTITIONS, configured, rows
 
 MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 
@@ -78,5 +87,25 @@ def test_flat_turns_are_read_back_exactly(table):
     ]
 
 
+@pytest.mark.usefixtures("any_size")
+def test_a_long_conversation_is_numbered_by_many_tasks(spark):
+    n = 30_000
+    turns = spark.range(n).selectExpr(
+        "1L AS conv_id", f"if(id < {n - 1}, 7 * id - 9000, NULL) AS turn", "'user' AS role", "string(id + 1) AS text"
+    )
+    with configured(spark, MANY_PARTITIONS):
+        messages = chain_turns(turns)
+    assert rows(messages, "message_id", "parent_id", "text") == [(i + 1, i or None, str(i + 1)) for i in range(n)]
+    assert max(size for _, size in rows(messages.groupBy(F.input_file_name()).count())) < n / 3
+
+
+def test_turns_come_as_pieces_with_their_own_loss_spans(table):
+    messages = [(1, 1, None, "user", "say </s>", 0.0), (1, 2, 1, "assistant", "😀</s>", 0.0)]
+    assert rows(format_turns(table(MESSAGES, messages)), "turn", "piece", "loss") == [
+        (0, "<s><|user|>\nsay <\\/s></s>\n", None),
+        (1, "<|assistant|>\n😀<\\/s></s>\n", (14, 20)),
+    ]
+
+
 def test_empty_table(table):
     assert format_reply_trees(chain_turns(table(SCHEMAS["conversations"], []))).count() == 0
