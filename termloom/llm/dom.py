@@ -41,9 +41,11 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MAX_DEPTH = 120
 
+# A comment or declaration, an empty element of an inline picture, an element of raw text, or any other tag.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
-        | (script|style|textarea|title)(?![^\s/>]).*?(?:</\1\s*>|\Z)
+    r"""<(?: !(?=--).*?(?:--!?>|\Z) | [!?][^>]*+>?
+        | (?:style|title)(?![^\s/])[^<>]*+(?<=/)>
+        | (script|style|textarea|title)(?![^\s/>]).*?(?:</\1(?![^\s/>])[^>]*+>?|\Z)
         | (/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -78,7 +80,7 @@ def parse(source: str) -> Element:
             reader.text(source[position : markup.start()])
         position = markup.end()
         _, closes, tag, attributes = markup.groups()
-        if closes:
+        if closes and tag.lower() != "br":
             reader.end_tag(tag.lower())
         elif tag:
             reader.start_tag(tag.lower(), attributes)
@@ -114,7 +116,7 @@ class _Reader:
         elif tag == "a":
             self._in_link = "href" in raw_attributes.lower()
         elif tag not in _IGNORED:
-            names, is_hidden = _read_attributes(raw_attributes) if raw_attributes else (frozenset(), False)
+            names, is_hidden = _read_attributes(tag, raw_attributes) if raw_attributes else (frozenset(), False)
             is_inline_advert = tag not in _BLOCKS and not names.isdisjoint(_ADVERT_WORDS)
             if (is_hidden or is_inline_advert or tag in _UNREADABLE) and tag != "hr" and raw_attributes[-1:] != "/":
                 self._muted.append(tag)
@@ -166,10 +168,11 @@ def _implies_end(starting: str, open_tag: str) -> bool:
     return open_tag == "p" and starting in _BLOCKS or open_tag in _ENDS.get(starting, ())
 
 
-def _read_attributes(raw: str) -> tuple[frozenset[str], bool]:
-    """The words that name an element, and whether it is hidden."""
+def _read_attributes(tag: str, raw: str) -> tuple[frozenset[str], bool]:
+    """The words that name an element, and whether it is hidden. A heading's id only echoes its text."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(raw.lower())}
-    names = _WORD.findall(_TRAIT.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role"))))
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = _WORD.findall(_TRAIT.sub("", " ".join(values.get(name, "") for name in naming)))
     return frozenset(names), "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
 
 

@@ -48,8 +48,11 @@ def unlabelled_page(chance: random.Random, n_paragraphs: int) -> tuple[str, str]
         ("<ul><li hidden>h<li>a<button>never closed</ul>b<span class=ad>buy</span>", ["a", "b"]),
         ("<div class='post has-comments'><div class=post-header><h1>a</h1></div>bcd</div>", ["a", "bcd"]),
         ("<div>" * 5000 + "deep &#" + "1" * 5000, ["deep \ufffd"]),
+        ("<p>a<svg><title/><style type='text/css' /></svg><p>b<script src=/x/>c</script>", ["a", "b"]),
+        ("a<!-->b<!--->c<!-- x --!>d<script>e</scripts></script defer>f</br>g", ["abcdf g"]),
+        ("<h2 id=related-work>a</h2><h2 class=widget-title>w</h2><div id=related>r</div>", ["a"]),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_blocks_of_a_page(source, blocks):
     assert [block.text for block in read_page(source)[1]] == blocks
