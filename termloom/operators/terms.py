@@ -23,6 +23,9 @@ _MIN_TEXTS_PER_TASK = 250
 _MIN_TEXTS_FOR_PARQUET = 50_000
 _MAX_LARGE_DOCUMENTS = 10_000
 
+# Where each run of equal values ends in a sorted array ``terms``.
+_RUN_ENDS = "filter(transform(terms, (term, i) -> i + 1), end -> NOT terms[end - 1] <=> get(terms, end))"
+
 
 class StopList:
     """Words to leave out, taken verbatim from a column ``word``.
@@ -105,8 +108,7 @@ def extract_terms(documents: DataFrame, stop_list: StopList) -> DataFrame:
     The stop list applies before and after stripping: only the first look catches ``don't``, and
     only the second catches ``(the)``.
     """
-    stripped = strip(stop_list.remove(lowercase(tokenize(documents))))
-    return stop_list.remove(stripped.where("token != ''")).withColumnRenamed("token", "term")
+    return _clean(tokenize(documents), stop_list)
 
 
 def count_terms_per_text(texts: DataFrame, stop_list: StopList, n_texts: int) -> DataFrame:
@@ -122,17 +124,38 @@ def count_terms_in_place(documents: DataFrame, stop_list: StopList, n_texts: int
     """The postings of documents that are one row each, counted within that row, without any shuffle."""
     if not stop_list.is_inline:
         return count_terms_per_text(documents.select("doc_id", "text"), stop_list, n_texts)
-    tokens = F.filter(F.transform(tokens_of("text"), F.lower), lambda token: ~stop_list.holds(token))
-    terms = F.filter(F.transform(tokens, letters_and_digits), lambda term: (term != "") & ~stop_list.holds(term))
-    run_ends = "filter(transform(terms, (term, i) -> i + 1), end -> NOT terms[end - 1] <=> get(terms, end))"
     return (
-        documents.select("doc_id", once(F.sort_array(terms)).alias("terms"))
-        .withColumn("ends", once(F.expr(run_ends)))
+        documents.select("doc_id", once(F.sort_array(_terms_of_text(stop_list))).alias("terms"))
+        .withColumn("ends", once(F.expr(_RUN_ENDS)))
         .selectExpr("*", "posexplode(ends) AS (run, end)")
         .selectExpr("doc_id", "terms[end - 1] AS term", "bigint(end - coalesce(get(ends, run - 1), 0)) AS tf")
     )
 
 
+def locate_terms(texts: DataFrame, stop_list: StopList) -> DataFrame:
+    """Replace ``text`` by a row for each distinct ``term``, with its ascending ``positions`` among the terms.
+
+    Positions count from 0, and the other columns must tell the rows apart. With a stop list of ordinary
+    length nothing is shuffled.
+    """
+    keys = [name for name in texts.columns if name != "text"]
+    if stop_list.is_inline:
+        listed = texts.select(*keys, _terms_of_text(stop_list).alias("terms"))
+    else:
+        tokens = texts.select(*keys, F.posexplode(tokens_of("text")).alias("place", "token"))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "term")))
+        listed = _clean(tokens, stop_list).groupBy(*keys).agg(in_order["term"].alias("terms"))
+    by_term = F.expr("sort_array(transform(terms, (term, position) -> struct(term, position)))")
+    run = "struct(terms[start] AS term, slice(positions, start + 1, end - start) AS positions)"
+    return (
+        listed.select(*keys, once(by_term).alias("placed"))
+        .selectExpr(*keys, "placed.term AS terms", "placed.position AS positions")
+        .withColumn("ends", once(F.expr(_RUN_ENDS)))
+        .withColumn("starts", F.expr("transform(ends, (end, i) -> coalesce(get(ends, i - 1), 0))"))
+        .selectExpr(*keys, f"inline(zip_with(starts, ends, (start, end) -> {run}))")
+    )
+
+
 def store_postings(postings: DataFrame, n_texts: int) -> DataFrame:
     """Compute postings now and keep them, as Parquet once they are many."""
     return (store_columns if n_texts >= _MIN_TEXTS_FOR_PARQUET else materialize)(postings)
@@ -193,6 +216,17 @@ def audit_tokens(documents: DataFrame, stop_list: StopList) -> DataFrame:
     )
 
 
+def _clean(tokens: DataFrame, stop_list: StopList) -> DataFrame:
+    stripped = strip(stop_list.remove(lowercase(tokens)))
+    return stop_list.remove(stripped.where("token != ''")).withColumnRenamed("token", "term")
+
+
+def _terms_of_text(stop_list: StopList) -> Column:
+    """The terms of ``text`` in their order, for a stop list of ordinary length."""
+    tokens = F.filter(F.transform(tokens_of("text"), F.lower), lambda token: ~stop_list.holds(token))
+    return F.filter(F.transform(tokens, letters_and_digits), lambda term: (term != "") & ~stop_list.holds(term))
+
+
 def _count(texts: DataFrame, stop_list: StopList, n_tasks: int) -> DataFrame:
     keys = [name for name in texts.columns if name != "text"]
     terms = extract_terms(texts.repartition(n_tasks, *keys), stop_list)

@@ -10,11 +10,13 @@ from termloom.plans.frames import literal_frame
 from termloom.plans.parallel import concurrently
 from termloom.plans.storage import materialize, scratch_path
 from termloom.queries import sql
-from termloom.queries.inputs import corpus_index, product_index, saved_search, tables
+from termloom.queries.inputs import corpus_documents, corpus_index, product_index, saved_search, stop_list, tables
 from termloom.queries.sql import KEYWORDS, SAVED_QUERIES, SAVED_SEARCH, SCORES, SINGLE_SEARCH
 from termloom.search import quality, single, variants
 from termloom.search.batch import KeywordSearch, product_hits, search_postings
 from termloom.search.keywords import describe_queries, single_query, weigh_queries
+from termloom.search.phrases import find_phrases, store_positions
+from termloom.search.spelling import suggest_spellings
 from termloom.sources.postings import PostingFiles
 from termloom.sources.tables import read_table
 
@@ -174,6 +176,55 @@ def inverted_index_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 INVERTED_INDEX_SEARCH_SQL = f"WITH {SAVED_SEARCH} FROM hits WHERE round(score, 9) > 0"
 
 
+def phrase_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents that hold a saved query's terms together and in order, found from stored positions."""
+    stops = stop_list(spark, sf_dir)
+    stored = store_positions(corpus_documents(spark, sf_dir), stops, scratch_path(spark, "positions"))
+    return find_phrases(stored, read_table(spark, sf_dir, "saved_queries"), stops)
+
+
+PHRASE_SEARCH_SQL = f"""WITH {sql.STOP_WORDS},
+texts AS (
+    SELECT file_path, NULL AS query_id, file_text AS text FROM corpus_files
+    UNION ALL SELECT NULL, query_id, query_text FROM saved_queries
+),
+split AS (SELECT *, regexp_extract_all(text, {sql.TOKEN_PATTERN}) AS tokens FROM texts),
+tokens AS (SELECT file_path, query_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM split),
+lowered AS (SELECT *, {sql.LOWER_TOKEN} AS lower, regexp_replace(lower, '[^A-Za-z0-9]', '', 'g') AS term FROM tokens),
+placed AS (
+    SELECT file_path, query_id, term, count(*) OVER own AS n_terms, row_number() OVER (own ORDER BY place) AS place
+    FROM lowered WHERE lower NOT IN (FROM stops) AND term != '' AND term NOT IN (FROM stops)
+    WINDOW own AS (PARTITION BY file_path, query_id)
+),
+occurrences AS (
+    SELECT q.query_id, string_split(f.file_path, '/')[-1] AS doc_id
+    FROM placed q JOIN placed f USING (term) WHERE q.file_path IS NULL AND f.file_path IS NOT NULL
+    GROUP BY q.query_id, q.n_terms, f.file_path, f.place - q.place HAVING count(*) = q.n_terms
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY count(*) DESC, doc_id) AS rank,
+       doc_id, count(*) AS n_occurrences
+FROM occurrences GROUP BY query_id, doc_id"""
+
+
+def query_spelling_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Up to five terms within two edits of each saved keyword that matches nothing."""
+    queries = read_table(spark, sf_dir, "saved_queries")
+    return suggest_spellings(corpus_index(spark, sf_dir), queries, stop_list(spark, sf_dir))
+
+
+# DuckDB counts edits in bytes, so each character that no term can hold is first replaced by one byte.
+QUERY_SPELLING_SUGGESTIONS_SQL = f"""WITH {sql.CORPUS_WEIGHTS}, {SAVED_QUERIES}, {KEYWORDS},
+unmatched AS (SELECT query_id, term AS token FROM keywords ANTI JOIN terms USING (term)),
+compared AS (
+    SELECT query_id, token, term, df,
+           levenshtein(regexp_replace({sql.LOWER_TOKEN}, '[^a-z0-9]', '?', 'g'), term)::INT AS edits
+    FROM unmatched, terms WHERE {sql.LOWER_TOKEN} NOT IN (FROM stops)
+)
+SELECT query_id, token, (row_number() OVER (PARTITION BY query_id, token ORDER BY edits, df DESC, term))::INT AS rank,
+       term AS suggestion, edits, df
+FROM compared WHERE edits <= 2 QUALIFY rank <= 5"""
+
+
 def search_score_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each keyword adds to the score of each hit."""
     return saved_search(spark, sf_dir).breakdown()

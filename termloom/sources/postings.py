@@ -3,6 +3,7 @@
 import json
 import math
 from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,16 @@ class PostingFiles:
     n_shards: int = 16
     id_type: str = "string"
 
+    _COLUMNS: ClassVar[str] = "block int, df bigint, doc_ids array<{id_type}>, weights array<double>"
+    _ORDER_WITHIN_TERM: ClassVar[str] = "block"
+
     @classmethod
-    def sized_for(cls, path: str, n_postings: int, id_type: str = "string") -> "PostingFiles":
+    def sized_for(cls, path: str, n_postings: int, id_type: str = "string") -> Self:
         """Files yet to be written, in as many shards as their size calls for."""
         return cls(path, max(math.ceil(n_postings / _POSTINGS_PER_SHARD), _MIN_SHARDS), id_type)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "PostingFiles":
+    def open(cls, spark: SparkSession, path: str) -> Self:
         """Files that were written earlier."""
         filesystem, layout = locate(f"{qualify(spark, path)}/{_LAYOUT}")
         with filesystem.open_input_file(layout) as file:
@@ -44,7 +48,7 @@ class PostingFiles:
         """Store the blocks at a path that must not exist yet, and return them as stored."""
         sharded = blocks.withColumn("shard", self._shard())
         # Rebalancing splits a large shard over many tasks, and so over many files.
-        laid_out = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "term", "block")
+        laid_out = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "term", self._ORDER_WITHIN_TERM)
         laid_out.write.partitionBy("shard").parquet(self.path)
         layout = json.dumps({"n_shards": self.n_shards, "id_type": self.id_type})
         publish(f"{qualify(blocks.sparkSession, self.path)}/{_LAYOUT}", [layout])
@@ -61,8 +65,15 @@ class PostingFiles:
         return join_lookup(blocks, terms, "term")
 
     def _read(self, spark: SparkSession) -> DataFrame:
-        lists = f"doc_ids array<{self.id_type}>, weights array<double>"
-        return spark.read.schema(f"term string, block int, df bigint, {lists}, shard int").parquet(self.path)
+        columns = self._COLUMNS.format(id_type=self.id_type)
+        return spark.read.schema(f"term string, {columns}, shard int").parquet(self.path)
 
     def _shard(self) -> Column:
         return F.pmod(F.hash("term"), F.lit(self.n_shards))
+
+
+class PositionFiles(PostingFiles):
+    """The same layout for the ``positions`` at which a term stands in each ``file_path``."""
+
+    _COLUMNS = "file_path {id_type}, positions array<int>"
+    _ORDER_WITHIN_TERM = "file_path"
