@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.columns import bind, cutting
-from termloom.llm.reply_trees import best_branches
+from termloom.llm.reply_trees import best_branches, branches_by_tree_size
+from termloom.plans.frames import union_all
 
 BEGIN, ROLE_OPEN, ROLE_CLOSE, TURN_END = "<s>", "<|", "|>\n", "</s>\n"
 # This template's marks, and the instruction marks that many tokenizers also read as single tokens.
@@ -30,20 +31,9 @@ def format_turns(
     Returns ``tree_id``, ``branch``, ``branch_score``, ``turn``, ``piece`` and ``loss``. A branch's pieces,
     in the order of their turns, make up its conversation. For the roles in ``learn_from``, ``loss`` is the
     ``start`` and ``end`` within the piece of what the turn says, an empty text included; otherwise it is
-    null. No task holds a whole tree or path, so either may be of any size.
+    null. A huge tree is spread over all tasks, so trees and paths may be of any size.
     """
-    opening = F.when(F.col("turn") == 0, BEGIN + ROLE_OPEN).otherwise(ROLE_OPEN)
-    head = F.concat(opening, escape("role"), F.lit(ROLE_CLOSE))
-    turns = best_branches(messages, per_tree).withColumns({"head": head, "said": escape("text")})
-    span = F.struct(F.length("head").alias("start"), (F.length("head") + F.length("said")).alias("end"))
-    return turns.select(
-        "tree_id",
-        "branch",
-        "branch_score",
-        "turn",
-        F.concat("head", "said", F.lit(TURN_END)).alias("piece"),
-        F.when(F.col("role").isin(*learn_from), span).alias("loss"),
-    )
+    return _pieces(best_branches(messages, per_tree), learn_from)
 
 
 def format_reply_trees(
@@ -55,14 +45,7 @@ def format_reply_trees(
     in code points of what each turn of the roles in ``learn_from`` says. A conversation is one value here,
     so a path that is too long for a task has to be taken in pieces.
     """
-    so_far = F.sum(F.length("piece")).over(Window.partitionBy("tree_id", "branch").orderBy("turn"))
-    turns = format_turns(messages, per_tree, learn_from).withColumn("offset", so_far - F.length("piece"))
-    span = F.struct(*((F.col("offset") + F.col("loss")[edge]).alias(edge) for edge in ("start", "end")))
-    return turns.groupBy("tree_id", "branch").agg(
-        F.max("branch_score").alias("branch_score"),
-        F.array_join(F.array_sort(F.collect_list(F.struct("turn", "piece")))["piece"], "").alias("text"),
-        F.array_sort(F.collect_list(F.when(F.col("loss").isNotNull(), span))).alias("loss_mask"),
-    )
+    return union_all(_joined(_pieces(part, learn_from)) for part in branches_by_tree_size(messages, per_tree))
 
 
 def escape(text: Column | str) -> Column:
@@ -92,6 +75,32 @@ def read_masked(text: Column, loss_mask: Column) -> Column:
     return cutting(text, lambda cut: F.transform(loss_mask, lambda s: unescape(cut(s["start"], s["end"]))))
 
 
+def _pieces(branches: DataFrame, learn_from: Sequence[str]) -> DataFrame:
+    opening = F.when(F.col("turn") == 0, BEGIN + ROLE_OPEN).otherwise(ROLE_OPEN)
+    head = F.concat(opening, escape("role"), F.lit(ROLE_CLOSE))
+    turns = branches.withColumns({"head": head, "said": escape("text")})
+    span = F.struct(F.length("head").alias("start"), (F.length("head") + F.length("said")).alias("end"))
+    return turns.select(
+        "tree_id",
+        "branch",
+        "branch_score",
+        "turn",
+        F.concat("head", "said", F.lit(TURN_END)).alias("piece"),
+        F.when(F.col("role").isin(*learn_from), span).alias("loss"),
+    )
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    so_far = F.sum(F.length("piece")).over(Window.partitionBy("tree_id", "branch").orderBy("turn"))
+    turns = pieces.withColumn("offset", so_far - F.length("piece"))
+    span = F.struct(*((F.col("offset") + F.col("loss")[edge]).alias(edge) for edge in ("start", "end")))
+    return turns.groupBy("tree_id", "branch").agg(
+        F.max("branch_score").alias("branch_score"),
+        F.array_join(F.array_sort(F.collect_list(F.struct("turn", "piece")))["piece"], "").alias("text"),
+        F.array_sort(F.collect_list(F.when(F.col("loss").isNotNull(), span))).alias("loss_mask"),
+    )
+
+
 def _inside_control(passed: str = "") -> str:
     """Asserts a place after a control string's first character and ``passed``, with its rest ahead.
 

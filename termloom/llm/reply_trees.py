@@ -11,29 +11,38 @@ from pyspark.sql import functions as F
 
 from termloom.llm.columns import or_empty
 from termloom.llm.rows import store
+from termloom.plans.frames import union_all
+from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import top_rows
 from termloom.plans.storage import measure
 
 _TURNS_PER_STRETCH = 4096
+_MAX_ROWS_OF_WHOLE_TREE = 4096
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Flat ``turns(conv_id, turn, role, text)`` as trees in which each message answers the one before.
 
-    Every row is a message. Rows that share a turn follow each other by role and text, rows without a
-    turn come last, and rows without a ``conv_id`` are one conversation. Messages are numbered in stretches
-    of turns, so a long conversation is shared among many tasks.
+    Every row is a message, and they are numbered from 1. Rows that share a turn follow each other by role
+    and text, rows without a turn come last, and rows without a ``conv_id`` are one conversation. Where the
+    turns already count 0, 1, 2 and so on, the texts stay in place. The other conversations are sorted, and
+    so are all if those are too many to broadcast their ids.
     """
-    stretch = F.struct("conv_id", F.floor(F.col("turn") / _TURNS_PER_STRETCH).alias("number")).alias("stretch")
-    rows = turns.select(stretch, "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    so_far = F.sum("count").over(Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.number")))
-    offsets = rows.groupBy("stretch").count().select("stretch", (so_far - F.col("count")).alias("n_before"))
-    later = measure(offsets.where("n_before > 0")).broadcast_if_small()
-
-    place = F.row_number().over(Window.partitionBy("stretch").orderBy("turn", "role", "text"))
-    numbered = rows.join(later, "stretch", "left").withColumn("message_id", F.zeroifnull("n_before") + place)
+    rows = turns.select(
+        F.struct("conv_id").alias("tree"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
+    )
+    counts_up = "count(DISTINCT turn) = count(*) AND min(turn) = 0 AND max(turn) = count(*) - 1"
+    tallies = rows.groupBy("tree").agg(F.expr(f"{counts_up} AND every(turn % 1 = 0) AS counts_up"))
+    irregular = measure(tallies.where("NOT counts_up").select("tree"))
+    if irregular.is_small:
+        plain, odd = (rows.join(irregular.broadcast_if_small(), "tree", how) for how in ("left_anti", "left_semi"))
+        numbered = plain.withColumn("message_id", F.col("turn").cast("long") + 1)
+        if irregular.n_rows:
+            numbered = numbered.unionByName(_number_in_stretches(odd))
+    else:
+        numbered = _number_in_stretches(rows)
     messages = numbered.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
-    return store(messages.selectExpr("stretch.conv_id AS tree_id", "message_id", "parent_id", "role", "text", "score"))
+    return messages.selectExpr("tree.conv_id AS tree_id", "message_id", "parent_id", "role", "text", "score")
 
 
 def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
@@ -50,6 +59,15 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     the one with the highest score counts (then the highest parent, role and text). An empty table gives
     an empty result.
     """
+    return union_all(branches_by_tree_size(messages, per_tree))
+
+
+def branches_by_tree_size(messages: DataFrame, per_tree: int | None = 1) -> list[DataFrame]:
+    """The rows of :func:`best_branches` for the trees of ordinary size and, if there are any, for huge ones.
+
+    The first part comes partitioned by ``tree_id``, so its turns can be put together without moving the
+    texts again. A huge tree is spread over all tasks.
+    """
     rows = messages.where(F.col("message_id").isNotNull()).select(
         _node("message_id").alias("node"),
         F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
@@ -72,13 +90,42 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     chosen = top_rows(scored, [F.desc("branch_score"), F.desc("depth"), "node"], per_tree, by=["tree_id"])
     steps = _unfold(chosen.selectExpr("node", "int(rank) AS branch", "branch_score", "depth - 1 AS turn"), reaches)
 
-    said = rows.groupBy("node").agg(F.max(F.struct("score", "parent_id", "role", "text")).alias("said"))
-    if per_tree is None:
-        # A root then lies on any number of paths, and Spark splits such a key only against a stored table.
-        said = store(said)
-    return steps.join(said, "node").select(
-        "node.tree_id", "branch", "branch_score", "turn", "node.message_id", "said.role", "said.text"
-    )
+    tree = F.struct("node.tree_id").alias("tree")
+    steps = steps.select(tree, "node", F.struct("branch", "branch_score", "turn").alias("step"))
+    texts = rows.select(tree, "node", F.struct("score", "parent_id", "role", "text").alias("said"))
+    huge = measure(texts.groupBy("tree").count().where(F.col("count") > _MAX_ROWS_OF_WHOLE_TREE).select("tree"))
+    if huge.n_rows:
+        ways = ((_meet_by_tree, "left_anti"), (_meet_by_message, "left_semi"))
+        parts = [meet(*(join_lookup(side, huge, "tree", how) for side in (steps, texts))) for meet, how in ways]
+    else:
+        parts = [_meet_by_tree(steps, texts)]
+    return [part.select("tree_id", "step.*", "message_id", "said.role", "said.text") for part in parts]
+
+
+def _number_in_stretches(rows: DataFrame) -> DataFrame:
+    """Add ``message_id``. Each stretch of turns is sorted apart, so many tasks share a long conversation."""
+    stretch = F.struct("tree", F.floor(F.col("turn") / _TURNS_PER_STRETCH).alias("number"))
+    stretched = rows.withColumn("stretch", stretch)
+    so_far = F.sum("count").over(Window.partitionBy("stretch.tree").orderBy(F.asc_nulls_last("stretch.number")))
+    offsets = stretched.groupBy("stretch").count().select("stretch", (so_far - F.col("count")).alias("n_before"))
+    later = measure(offsets.where("n_before > 0")).broadcast_if_small()
+
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy("turn", "role", "text"))
+    numbered = stretched.join(later, "stretch", "left").withColumn("message_id", F.zeroifnull("n_before") + place)
+    return store(numbered.select(*rows.columns, "message_id"))
+
+
+def _meet_by_tree(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``step`` with what was ``said`` in it. Unlike a join, grouping accepts partitions by tree alone."""
+    both = texts.unionByName(steps, allowMissingColumns=True).select("node.*", "step", "said").repartition("tree_id")
+    met = both.groupBy("tree_id", "message_id").agg(F.max("said").alias("said"), F.collect_list("step").alias("steps"))
+    return met.withColumn("step", F.explode("steps"))
+
+
+def _meet_by_message(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    """The same by a join. A root may lie on any number of paths, which Spark splits only against a stored table."""
+    said = store(texts.groupBy("node").agg(F.max("said").alias("said")))
+    return steps.join(said, "node").select("node.*", "step", "said")
 
 
 def _node(message: str, tree: str = "tree_id") -> Column:

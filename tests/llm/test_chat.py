@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from termloom.llm import reply_trees
 from termloom.llm.chat import (
     CONTROL_STRINGS,
     escape,
@@ -16,11 +17,19 @@ from termloom.llm.chat import (
 )
 from termloom.llm.reply_trees import best_branches, chain_turns
 from termloom.llm.tables import SCHEMAS
-from tests.support import MANY_PARTITIONS, configured, rows
+from tests.support import MANY_PARTITIONS, configured, plan_of, rows
 
 MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 
 
+@pytest.fixture(params=["whole trees", "split trees"])
+def any_tree_size(request, monkeypatch):
+    """Runs a test once as usual and once as if every tree of over three rows were huge."""
+    if request.param == "split trees":
+        monkeypatch.setattr(reply_trees, "_MAX_ROWS_OF_WHOLE_TREE", 3)
+
+
+@pytest.mark.usefixtures("any_tree_size")
 def test_branches_are_those_of_walking_up_from_every_leaf(table):
     chance, messages, expected = random.Random(3), [], []
     for tree, size in enumerate([1, 2, 9, 33, 70]):
@@ -38,6 +47,7 @@ def test_branches_are_those_of_walking_up_from_every_leaf(table):
     assert rows(best_branches(table(MESSAGES, messages), 3), "tree_id", "branch", "turn", "text") == expected
 
 
+@pytest.mark.usefixtures("any_tree_size")
 def test_orphans_cycles_repeats_and_nulls(table):
     messages = [
         (None, 1, None, None, None, None),
@@ -99,6 +109,24 @@ def test_a_long_conversation_is_numbered_by_many_tasks(spark):
     assert max(size for _, size in rows(messages.groupBy(F.input_file_name()).count())) < n / 3
 
 
+@pytest.mark.usefixtures("any_size")
+def test_messages_are_numbered_alike_whether_or_not_their_turns_count_up(table):
+    given = {None: [0, 1], 1: [0, 1, 2], 2: [1, 2], 3: [0, 2, 2], 4: [0, 2, None], 5: [-1, 1], 6: [None], 7: [0, 5]}
+    turns = [(conv, turn, "user", str(place)) for conv, own in given.items() for place, turn in enumerate(own)]
+    expected = [(conv, int(text) + 1, int(text) or None, text) for conv, _, _, text in turns]
+    messages = chain_turns(table(SCHEMAS["conversations"], turns[::-1]))
+    assert rows(messages, "tree_id", "message_id", "parent_id", "text") == expected
+
+
+def test_the_texts_of_ordinary_conversations_are_shuffled_once_and_never_stored(spark, table, tmp_path):
+    path = str(tmp_path / "turns")
+    table(SCHEMAS["conversations"], [(n // 2, n % 2, "user", "hello") for n in range(8)]).write.parquet(path)
+    formatted = format_reply_trees(chain_turns(spark.read.parquet(path)))
+    assert plan_of(formatted).count("Exchange hashpartitioning") == 1
+    assert any(path in file for file in formatted.inputFiles())
+    assert rows(formatted, "tree_id", "text") == [(n, "<s>" + "<|user|>\nhello</s>\n" * 2) for n in range(4)]
+
+
 def test_turns_come_as_pieces_with_their_own_loss_spans(table):
     messages = [(1, 1, None, "user", "say </s>", 0.0), (1, 2, 1, "assistant", "😀</s>", 0.0)]
     assert rows(format_turns(table(MESSAGES, messages)), "turn", "piece", "loss") == [
