@@ -65,7 +65,9 @@ def exact_copies(
     leaves = entries.select(*_FINGERPRINT, identifier.alias("keeper"), F.lit(1).cast("long").alias("size"))
     groups = store(merge_runs(leaves, full_width(documents.sparkSession), fan_in))
     if compare_texts:
-        _require_equal_texts(texts, groups)
+        variants, n_groups = distinct_texts(texts, groups)
+        if variants.count() != n_groups:
+            raise RuntimeError("different texts share a fingerprint, or the documents changed during the job")
     return entries.join(groups, _FINGERPRINT).select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
@@ -98,8 +100,13 @@ def merge_runs(entries: DataFrame, width: int, fan_in: int) -> DataFrame:
     return runs.drop("holder")
 
 
-def _require_equal_texts(texts: DataFrame, groups: DataFrame) -> None:
-    copied = measure(groups.where("size > 1").select(*_FINGERPRINT))
-    members = texts.join(copied.broadcast_if_small(), _FINGERPRINT, "left_semi")
-    if members.select(*_FINGERPRINT, "text").distinct().count() != copied.n_rows:
-        raise RuntimeError("different texts share a fingerprint, or the documents changed during the job")
+def distinct_texts(texts: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct ``texts`` of the ``groups`` that have copies, and the number of those groups.
+
+    If they are too many to broadcast, all groups are taken. Copies then still collapse before they are
+    shuffled, whereas a shuffled join would send a whole group to one task.
+    """
+    copied, members = measure(groups.where("size > 1").select(*_FINGERPRINT)), texts.select(*_FINGERPRINT, "text")
+    if not copied.is_small:
+        return members.distinct(), groups.count()
+    return members.join(copied.broadcast_if_small(), _FINGERPRINT, "left_semi").distinct(), copied.n_rows

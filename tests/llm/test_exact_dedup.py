@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.llm import queries
-from termloom.llm.exact_dedup import drop_exact_copies, exact_copies, merge_runs, sha256
+from termloom.llm.exact_dedup import distinct_texts, drop_exact_copies, exact_copies, merge_runs, sha256
 from tests.compare import assert_same_rows
 from tests.llm.support import DOCUMENTS, run_sql
 from tests.support import plan_of, rows
@@ -61,6 +61,16 @@ def test_dropping_keeps_one_row_per_text_with_all_its_columns(table):
     assert rows(kept, "doc_id", "text", "key") == [(None, "c", 7), (3, "a", 7), (3, "b", 7), (4, None, 7)]
 
 
+@pytest.mark.usefixtures("any_size")
+def test_verifying_collapses_copies_before_the_shuffle_and_exposes_a_collision(table):
+    fingerprint = "digest binary, n_bytes int, text_tag bigint"
+    # The fingerprint that two different texts share is made up for the test.
+    texts = table(f"{fingerprint}, text string", [(b"same", 1, 0, text) for text in "aaaab"])
+    variants, n_groups = distinct_texts(texts, table(f"{fingerprint}, size bigint", [(b"same", 1, 0, 5)]))
+    assert plan_of(variants).count("Exchange hashpartitioning") == 1
+    assert (rows(variants, "text"), n_groups) == ([("a",), ("b",)], 1)
+
+
 def test_empty_table_and_bad_arguments(table):
     assert drop_exact_copies(table(DOCUMENTS, [])).count() == 0
     with pytest.raises(ValueError):
