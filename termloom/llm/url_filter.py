@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.columns import literal_pattern, or_empty
-from termloom.llm.rows import constant_rows, packed, store, unpacked
+from termloom.llm.rows import constant_rows, join_totals, packed, store, unpacked
 from termloom.plans.joins import join_lookup
 from termloom.plans.storage import Measured, measure
 
@@ -111,11 +111,9 @@ def index_rules(rules: DataFrame, urls: DataFrame) -> Measured:
     bounded = F.when(F.col("kind") == "site", F.concat(F.lit("."), "rule", end)).otherwise(F.col("rule"))
     options = measure(usable.withColumn("token", F.explode_outer(_tokens(bounded, _WHOLE_TOKEN))))
 
-    held = urls.select(F.explode(_tokens("url")).alias("token"))
-    counts = join_lookup(held, options.select("token"), "token", "left_semi").groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     filed = (
-        options.frame.join(counts, "token", "left")
+        join_totals(options.frame, count_tokens(urls, options.select("token")), "token", "left")
         .groupBy("kind", "rule", "verdict")
         .agg(F.coalesce(F.min(rarity)["token"], F.lit(_EVERY_URL)).alias("token"))
     )
@@ -124,6 +122,17 @@ def index_rules(rules: DataFrame, urls: DataFrame) -> Measured:
     return measure(filed.withColumn("expression", expression))
 
 
+def count_tokens(urls: DataFrame, wanted: Measured) -> DataFrame:
+    """The ``count`` of URLs that hold each ``wanted`` token, or each token if those are too many to broadcast.
+
+    Either way a token like ``com`` is counted where it is read, and only the counts are shuffled.
+    """
+    held = urls.select(F.explode(_tokens("url")).alias("token"))
+    if wanted.is_small:
+        held = held.join(wanted.broadcast_if_small(), "token", "left_semi")
+    return held.groupBy("token").count()
+
+
 def host_of(url: Column | str) -> Column:
     """A URL's host, with A to Z in lower case."""
     return _ascii_lower(F.regexp_extract(or_empty(url), "://([^/?#]*)", 1))

@@ -4,10 +4,11 @@ import re
 import pytest
 
 from termloom.llm import queries
-from termloom.llm.url_filter import index_rules, judge_urls, rule_list
+from termloom.llm.url_filter import count_tokens, index_rules, judge_urls, rule_list
+from termloom.plans.storage import measure
 from tests.compare import assert_same_rows
 from tests.llm.support import run_sql
-from tests.support import rows
+from tests.support import plan_of, rows
 
 RULES = "kind string, rule string, verdict string"
 
@@ -69,6 +70,15 @@ def test_the_index_loses_no_match_of_trying_every_pattern(table):
     assert rows(judged, "url", "verdict", "pattern") == [(url, *best(url)) for url in urls]
 
 
+@pytest.mark.usefixtures("any_size")
+def test_a_common_token_is_counted_before_it_is_shuffled(table):
+    urls = table("url string", [[f"http://site{n}.com/"] for n in range(50)])
+    counts = count_tokens(urls, measure(table("token string", [["com"], ["com"]])))
+    assert plan_of(counts).count("Exchange hashpartitioning") == 1
+    assert dict(rows(counts))["com"] == 50
+
+
+@pytest.mark.usefixtures("any_size")
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark, table):
     urls = table("url string", [["http://example.com/en/1"], ["http://example.com/de/ads"], ["http://b.com/de/"]])
     sites = {"example.com/en/": "block", "com/unseen": "block"}
