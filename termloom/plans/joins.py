@@ -31,7 +31,8 @@ def join_lookup(
     1. A small lookup is broadcast.
     2. Otherwise, if a small part of it serves many facts, that part is broadcast and only the other
        facts are shuffled.
-    3. Otherwise both sides are shuffled, each busy key salted over as many tasks as it needs.
+    3. Otherwise both sides are shuffled, each busy key salted over as many tasks as it needs. Facts that
+       are equal in every column get the same salt, so a caller that has many of them counts them first.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A large lookup needs the number
     of facts per key. If that is known, pass it as ``load``: the key and a column ``load``. A caller
