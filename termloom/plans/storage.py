@@ -47,10 +47,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store_columns(frame: DataFrame) -> DataFrame:
+def store_columns(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """:func:`materialize` for large tables. Parquet is slower to commit, but smaller and read by column."""
     path = scratch_path(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
