@@ -3,18 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.llm.alignment import align_tokens, groups_digest
+from termloom.llm.chat import format_reply_trees, read_masked, read_turns
 from termloom.llm.crf import ChainModel
 from termloom.llm.decontamination import flag_contaminated
 from termloom.llm.detectors import PERSONAL_DATA
 from termloom.llm.exact_dedup import exact_copies
 from termloom.llm.html_extraction import extract_main_text
 from termloom.llm.jaccard_join import near_copies
+from termloom.llm.line_dedup import drop_repeated_lines
 from termloom.llm.mixing import mix_sources
+from termloom.llm.prefix_trie import build_trie
 from termloom.llm.quality import THRESHOLD, score_quality, train_quality_model
 from termloom.llm.repeats import remove_repeats
+from termloom.llm.reply_trees import chain_turns
 from termloom.llm.sanitise import sanitise
 from termloom.llm.tables import read_table
+from termloom.llm.token_links import count_links, score_links
 from termloom.llm.url_filter import UNWANTED_PATTERNS, judge_urls, rule_list
+from termloom.llm.vocabularies import TokenizerFile
+from termloom.plans.parallel import spread
 
 # The crawl's allow and block list.
 SITE_RULES = {
@@ -26,6 +34,10 @@ SITE_RULES = {
 }
 # Sources are drawn by the square root of their size, which tempers the largest.
 MIX_TEMPERATURE = 2.0
+# A line that this many documents hold is boilerplate.
+BOILERPLATE_DOCUMENTS = 10
+# The tokenizers that are compared, as files in the folder that TOKENIZER_DIR names.
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 _N_FOLDS = 5
 
@@ -49,6 +61,40 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of the turns and of the text under the loss mask, read back from each formatted conversation."""
+    read_back = format_reply_trees(chain_turns(turns)).select(
+        F.col("tree_id").alias("conv_id"),
+        read_turns(F.col("text")).alias("turns"),
+        F.array_join(read_masked(F.col("text"), F.col("loss_mask")), "").alias("learned"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS lines,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS learned
+    FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(lines) AS turns_sha256, length(learned) AS loss_chars,
+       sha256(learned) AS loss_sha256,
+       3 + 8 * n_turns + length(lines) + len(regexp_extract_all(lines, '<\\*(/?s>|\|)|\[\\*/?INST\]'))
+           + len(regexp_extract_all(lines, '\|\\*>')) AS formatted_chars
+FROM joined
+"""
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents hold a benchmark item, with up to a fifth of its words edited."""
     return flag_contaminated(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
@@ -137,3 +183,52 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def boilerplate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines of each document are boilerplate, and a digest of the others."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return drop_repeated_lines(documents, BOILERPLATE_DOCUMENTS, keep_first=False).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+BOILERPLATE_LINES_SQL = rf"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines),
+judged AS (
+    SELECT *, key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= {BOILERPLATE_DOCUMENTS} AS goes
+    FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
+def prefix_savings(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every distinct beginning of the conversations, with the bytes that caching it and all below it saves."""
+    trie = build_trie(turns, conv_ids)
+    return trie.nodes.join(trie.end_digests(), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens group in each document, and how usual its links are in the corpus."""
+    documents = spread(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    aligned = align_tokens(documents, *map(TokenizerFile.read, TOKENIZER_FILES))
+    digested = aligned.withColumn("groups_sha256", groups_digest("alignment"))
+    return digested.join(score_links(aligned, count_links(aligned)), "row_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
