@@ -1,26 +1,25 @@
 """Mixing sources to target weights with Pfair scheduling.
 
-Each source is shuffled and cut into blocks. Block ``j`` of a source with weight ``w`` is released at
-slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block
-with the earliest deadline, so after any ``t`` slots every source has had less than one block more or
-fewer than ``w * t`` (Baruah et al., "Proportionate progress", 1996).
-
-Weights are whole numbers of tickets, which makes the order repeat after as many slots as there are
-tickets. One such period is worked out; from it every block of the corpus gets its slot by arithmetic.
+Each source is shuffled and cut into blocks, and :mod:`termloom.llm.pfair` gives every block its slot. Slots
+are matched with short keys of the documents, and the documents themselves are joined once, at the end.
 """
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.common import total
-from termloom.llm.columns import bind
-from termloom.llm.rows import constant_rows, packed, unpacked
+from termloom.llm.pfair import pfair_schedule
+from termloom.llm.rows import constant_rows, packed, store, unpacked
 from termloom.plans.parallel import full_width
 from termloom.plans.storage import Measured, measure
 
-_SLOTS_PER_STRETCH = 128
+_TICKET_BITS = 62
+_USES_PER_SALT = 1_000
+_KEY = ["number", "draw", "row_tag", "salt"]
+_RESULTS = ["position", "slot", "release", "deadline", "epoch"]
 
 
 def mix_sources(
@@ -29,15 +28,14 @@ def mix_sources(
     temperature: float = 1.0,
     block_size: int = 1,
     n_blocks: int | None = None,
-    resolution: int = 10_000,
     seed: int = 0,
 ) -> DataFrame:
     """Interleave ``documents(doc_id, source)`` into a stream in which sources have target shares.
 
     ``weights`` gives the relative share of each source. Sources that it leaves out are not drawn, and
-    those it names in vain are ignored. Without it, shares follow ``size ** (1 / temperature)``. Shares are
-    rounded to multiples of about ``1 / resolution``, and none to zero. Working out the period takes one
-    task ``resolution`` times the number of sources steps, so sources should be data sets, not web sites.
+    those it names in vain are ignored. Without it, shares follow ``size ** (1 / temperature)``. However long
+    the stream, every beginning of it holds each source's share to within less than one block. The work for
+    a block grows with the number of sources, so these should be data sets, not web sites.
 
     The stream has ``n_blocks`` blocks of ``block_size`` documents, by default as many as the corpus fills.
     A source that is larger than its share gives a random part of itself. One that is smaller starts over,
@@ -45,108 +43,70 @@ def mix_sources(
 
     Returns the drawn rows with all their columns and ``position`` (the order of the stream, from 0),
     ``slot``, ``release``, ``deadline``, ``epoch`` (0 for a first use) and ``target_weight``; these
-    replace columns of the same name. Null is a source like any other. Rows with null or repeated ids or
-    texts are documents of their own. An empty table gives an empty stream.
+    replace columns of the same name. Null is a source like any other, and equal deadlines go to the source
+    that sorts first. Rows with null or repeated ids or texts are documents of their own, and a very long
+    text counts like any other. An empty table gives an empty stream.
     """
-    if block_size < 1 or resolution < 1 or temperature <= 0:
-        raise ValueError("block_size, resolution and temperature must be positive")
-    if weights is not None and not all(0 <= weight < float("inf") for weight in weights.values()):
+    if block_size < 1 or temperature <= 0:
+        raise ValueError("block_size and temperature must be positive")
+    if weights is not None and not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    rows = packed(
-        documents,
-        source=F.struct("source"),
-        pile=F.pmod(draw, F.lit(full_width(documents.sparkSession))),
-        order=F.struct(draw, F.xxhash64(F.struct("*").cast("string"))),
-    )
-    piles = _count_piles(rows)
-    shares = _share_out(piles.frame.select("source", "n_documents").distinct(), weights, temperature, resolution)
-    period = max(shares.totals["period"], 1)
-    n_slots = -(-piles.totals["n_documents"] // block_size) if n_blocks is None else n_blocks
-    turns = measure(pfair_period(shares.frame).join(shares.frame.select("source", "tickets"), "source"))
-
-    granted = n_slots // period + (F.col("slot") < n_slots % period).cast("long")
-    quotas = turns.frame.groupBy("source", "tickets").agg((F.sum(granted) * block_size).alias("quota"))
-    plan = measure(piles.frame.join(quotas, "source").where("n_before < quota"))
-
+    width = full_width(documents.sparkSession)
+    row_tag = F.xxhash64(F.struct("*").cast("string"))
+    draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), row_tag))
+    rows = packed(documents, source=F.struct("source"), row_tag=row_tag, draw=draw)
     # A pile is a small random part of one source, so a source of any size is numbered by all tasks.
-    in_pile = F.row_number().over(Window.partitionBy("source", "pile").orderBy("order"))
-    ranked = rows.join(plan.broadcast_if_small(), ["source", "pile"]).withColumn(
-        "rank", F.col("n_before") + in_pile - 1
-    )
-    uses = F.when(F.col("rank") < F.col("quota"), F.sequence("rank", F.col("quota") - 1, "n_documents"))
-    drawn = ranked.withColumn("use", F.explode(uses)).withColumn("block", F.expr(f"use div {block_size}"))
-    slotted = drawn.withColumn("turn", F.expr("block % tickets")).join(
-        turns.select("source", "turn", "slot").broadcast_if_small(), ["source", "turn"]
+    rows = rows.withColumn("pile", F.shiftright("draw", 64 - width.bit_length()))
+    keys = store(rows.drop("row"))
+
+    piles = _count_piles(keys)
+    shares = _share_out(piles.frame.where("n_before = 0").select("source", "n_documents"), weights, temperature)
+    n_slots = -(-piles.totals["n_documents"] // block_size) if n_blocks is None else n_blocks
+    target_weight = F.col("tickets") / max(shares.totals["n_tickets"], 1)
+    most_uses = (target_weight * n_slots + 2) * block_size
+    # A document of a tiny source may fill much of the stream, so its uses are salted over many tasks.
+    n_salts = F.least(F.ceil(most_uses / F.col("n_documents") / _USES_PER_SALT), F.lit(width))
+    shares = shares.select("*", target_weight.alias("target_weight"), n_salts.alias("n_salts"))
+    drawn = measure(piles.frame.join(shares.frame, ["source", "n_documents"]).where(F.col("n_before") < most_uses))
+
+    def salted(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_salts") - 1)))
+
+    in_pile = Window.partitionBy("number", "pile").orderBy("draw", "row_tag")
+    ranked = keys.join(drawn.broadcast_if_small(), ["source", "pile"]).withColumns(
+        {
+            "rank": F.col("n_before") + F.row_number().over(in_pile) - 1,
+            "is_repeated": F.col("row_tag").isin(F.lag("row_tag").over(in_pile), F.lead("row_tag").over(in_pile)),
+        }
     )
-    slot = F.expr(f"block div tickets * {period}L + slot")
-    release, deadline = _window(F.col("block"), F.col("tickets"), F.lit(period))
-    return unpacked(
-        slotted,
-        position=slot * block_size + F.col("use") % block_size,
-        slot=slot,
-        release=release,
-        deadline=deadline,
-        epoch=F.expr("use div n_documents"),
-        target_weight=F.col("tickets") / period,
+    picks = _uses(shares, n_slots, block_size).join(salted(ranked), ["number", "rank", "salt"])
+    picks = measure(picks.select(*_KEY, *_RESULTS, "is_repeated"), store, n_repeated=F.count_if("is_repeated"))
+
+    offered = salted(rows.join(drawn.broadcast_if_small(), ["source", "pile"])).select("row", "target_weight", *_KEY)
+    if picks.totals["n_repeated"]:
+        offered = offered.dropDuplicates(_KEY)
+    stream = offered.join(picks.broadcast_if_small(), _KEY)
+    return unpacked(stream, **{name: F.col(name) for name in (*_RESULTS, "target_weight")})
+
+
+def _uses(shares: Measured, n_slots: int, block_size: int) -> DataFrame:
+    """A row for each position of the stream, with the ``rank`` that its document has in its source."""
+    slots = pfair_schedule(shares.frame, n_slots).join(shares.broadcast_if_small(), "number")
+    return slots.selectExpr("*", f"explode(sequence(0, {block_size - 1})) AS offset").selectExpr(
+        "number",
+        "slot",
+        "release",
+        "deadline",
+        f"slot * {block_size} + offset AS position",
+        f"(block * {block_size} + offset) % n_documents AS rank",
+        f"(block * {block_size} + offset) div n_documents AS epoch",
+        "epoch % n_salts AS salt",
     )
 
 
-def pfair_period(shares: DataFrame) -> DataFrame:
-    """Earliest deadline first over one period of ``shares(source, tickets)``; ties go to the lower source.
-
-    Returns ``source``, ``turn`` (the source's block within the period, from 0) and ``slot``.
-    """
-    team = shares.agg(
-        F.array_sort(F.collect_list(F.struct("source", "tickets"))).alias("team"),
-        F.sum("tickets").alias("period"),
-    ).where("period > 0")
-    tickets, period = F.col("team.tickets"), F.col("period")
-    nobody = F.array().cast("array<int>")
-
-    def bid(served: Column, own_tickets: Column) -> Column:
-        return F.struct(*(c.alias(n) for c, n in zip(_window(served, own_tickets, period), ("from", "by"))))
-
-    def serve(state: Column, slot: Column) -> Column:
-        due = F.transform(F.zip_with(state["served"], tickets, bid), lambda b: F.when(b["from"] <= slot, b["by"]))
-        earliest = bind(due, lambda deadlines: (F.array_position(deadlines, F.array_min(deadlines)) - 1))
-        return bind(
-            earliest.cast("int"),
-            lambda winner: F.struct(
-                F.transform(state["served"], lambda n, i: n + (i == winner).cast("long")).alias("served"),
-                F.concat(state["order"], F.array(winner)).alias("order"),
-            ),
-        )
-
-    def serve_stretch(state: Column, first: Column) -> Column:
-        """Appending copies an array, so winners are gathered in short stretches."""
-        slots = F.sequence(first, F.least(first + _SLOTS_PER_STRETCH, period) - 1)
-        return F.aggregate(
-            slots,
-            F.struct(state["served"].alias("served"), nobody.alias("order")),
-            serve,
-            lambda end: F.struct(
-                end["served"].alias("served"), F.concat(state["order"], end["order"]).alias("order")
-            ),
-        )
-
-    start = F.struct(F.transform(tickets, lambda n: n * 0).alias("served"), nobody.alias("order"))
-    stretches = F.sequence(F.lit(0).cast("long"), period - 1, F.lit(_SLOTS_PER_STRETCH))
-    order = F.aggregate(stretches, start, serve_stretch, lambda end: end["order"])
-    winners = F.transform(order, lambda winner: F.col("team")[winner]["source"])
-    slots = team.select(F.posexplode(winners).alias("slot", "source"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1)
-
-
-def _window(block: Column, tickets: Column, period: Column) -> tuple[Column, Column]:
-    """A block's release time and deadline."""
-    release = F.call_function("div", block * period, tickets)
-    return release, F.call_function("div", (block + 1) * period + tickets - 1, tickets)
-
-
-def _count_piles(rows: DataFrame) -> Measured:
+def _count_piles(keys: DataFrame) -> Measured:
     source = Window.partitionBy("source")
-    sizes = rows.groupBy("source", "pile").agg(F.count("*").alias("size"))
+    sizes = keys.groupBy("source", "pile").agg(F.count("*").alias("size"))
     placed = sizes.withColumns(
         {
             "n_before": F.sum("size").over(source.orderBy("pile")) - F.col("size"),
@@ -156,17 +116,21 @@ def _count_piles(rows: DataFrame) -> Measured:
     return measure(placed, n_documents=total("size"))
 
 
-def _share_out(
-    sources: DataFrame, weights: Mapping[str | None, float] | None, temperature: float, resolution: int
-) -> Measured:
+def _share_out(sources: DataFrame, weights: Mapping[str | None, float] | None, temperature: float) -> Measured:
+    """Give each source a ``number`` and ``tickets``: its weight times a power of two, which loses no precision."""
     if weights is None:
         weighed = sources.withColumn("weight", F.pow("n_documents", 1 / temperature))
     else:
         given = [(name, float(weight)) for name, weight in weights.items() if weight > 0]
         targets = constant_rows(sources.sparkSession, given, "name string, weight double")
         weighed = sources.join(targets, F.col("source.source").eqNullSafe(F.col("name")))
-    weighed = measure(weighed, weight=total("weight"))
-    scale = resolution / (weighed.totals["weight"] or 1)
-    # Rounding in two steps keeps the last bits of a distributed sum from deciding a half.
-    tickets = F.greatest(F.round(F.round(F.col("weight") * scale, 6)).cast("long"), F.lit(1))
-    return measure(weighed.frame.select("source", tickets.alias("tickets")), period=total("tickets"))
+    weighed = measure(weighed, heaviest=F.max("weight"))
+    _, n_bits = math.frexp(weighed.totals["heaviest"] or 1)
+    scaled = F.col("weight") / math.ldexp(1, n_bits - 1) * math.ldexp(1, _TICKET_BITS - 1 - weighed.n_rows.bit_length())
+    shares = weighed.frame.select(
+        "source",
+        "n_documents",
+        (F.row_number().over(Window.orderBy("source")) - 1).cast("long").alias("number"),
+        F.greatest(scaled.cast("long"), F.lit(1)).alias("tickets"),
+    )
+    return measure(shares, n_tickets=total("tickets"))

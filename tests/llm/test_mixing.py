@@ -1,10 +1,17 @@
+import math
+import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from termloom.llm.mixing import mix_sources, pfair_period
-from tests.support import rows
+from termloom.llm import pfair, queries
+from termloom.llm.mixing import mix_sources
+from termloom.llm.pfair import pfair_schedule
+from tests.llm.support import stored_rows
+from tests.support import MANY_PARTITIONS, configured, plan_of, rows
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -17,17 +24,57 @@ def largest_lag(sources: list, shares: dict) -> Fraction:
     return lag
 
 
-def test_a_period_is_earliest_deadline_first_among_released_blocks(table):
-    tickets = {"a": 150, "b": 1, "c": 1, "d": 2, "e": 37, "f": 37, "g": 73}
-    period, served, expected = sum(tickets.values()), Counter(), []
-    for slot in range(period):
-        released = [name for name in tickets if served[name] * period // tickets[name] <= slot]
-        winner = min(released, key=lambda name: -(-(served[name] + 1) * period // tickets[name]))
-        expected.append((slot, winner, served[winner]))
+def slot_by_slot(weights: dict, n_slots: int) -> list[tuple]:
+    """Earliest deadline first in exact fractions: each slot with its source, release time and deadline."""
+    spacing = {name: sum(map(Fraction, weights.values())) / Fraction(weights[name]) for name in sorted(weights)}
+    served, schedule = Counter(), []
+    for slot in range(n_slots):
+        windows = ((math.ceil((served[n] + 1) * gap), n, math.floor(served[n] * gap)) for n, gap in spacing.items())
+        deadline, winner, release = min(window for window in windows if window[2] <= slot)
+        schedule.append((slot, winner, release, deadline))
         served[winner] += 1
-    found = rows(pfair_period(table("source string, tickets bigint", tickets.items())), "slot", "source", "turn")
-    assert found == expected
-    assert largest_lag([source for _, source, _ in found], {s: Fraction(n, period) for s, n in tickets.items()}) < 1
+    return schedule
+
+
+@pytest.mark.parametrize(
+    "tickets",
+    [
+        [7],
+        [150, 1, 1, 2, 37, 37, 73],
+        [3] * 5 + [45],
+        [2**60, 2**59 + 1, 12_345, 2**49, 2**50 + 7],
+        [int(10 ** random.Random(n).uniform(0, 4)) for n in range(25)],
+    ],
+    ids=len,
+)
+def test_stretches_add_up_to_the_sequential_schedule(table, monkeypatch, tickets):
+    monkeypatch.setattr(pfair, "_MIN_SLOTS_PER_STRETCH", 1)
+    found = pfair_schedule(table("number int, tickets bigint", enumerate(tickets)), 3_001)
+    assert rows(found, "slot", "number", "release", "deadline") == slot_by_slot(dict(enumerate(tickets)), 3_001)
+
+
+def test_query_is_the_sequential_schedule_of_the_tempered_sizes(spark, data_dir):
+    folder = data_dir / "sf0.01"
+    sources = dict(stored_rows(folder, "documents", "doc_id", "source"))
+    stream = queries.source_mixture(spark, str(folder))
+    expected = slot_by_slot({name: math.sqrt(n) for name, n in Counter(sources.values()).items()}, len(sources))
+    assert rows(stream, "position", "source", "release", "deadline") == expected
+    uses = rows(stream, "doc_id", "source", "epoch")
+    assert len(set(uses)) == len(uses) and all(sources[doc_id] == source for doc_id, source, _ in uses)
+    assert "Python" not in plan_of(stream)
+
+
+def test_a_long_stream_keeps_to_unrounded_weights_and_spreads_a_tiny_source(spark, nothing_fits):
+    weights, n_blocks = {"0": math.pi, "1": math.e, "2": math.sqrt(2), "3": 0.077, "4": 0.00007}, 300_000
+    documents = spark.range(5_000).selectExpr("id AS doc_id", "string(if(id = 0, 0, id % 4 + 1)) AS source")
+    with configured(spark, MANY_PARTITIONS):
+        stream = mix_sources(documents, weights, n_blocks=n_blocks).withColumn("task", F.spark_partition_id())
+        stream = stream.select("position", "source", "task").toArrow().sort_by("position").to_pandas()
+    assert (stream.position == np.arange(n_blocks)).all()
+    for name, weight in weights.items():
+        due = weight / sum(weights.values()) * np.arange(1, n_blocks + 1)
+        assert ((stream.source == name).cumsum() - due).abs().max() < 1
+    assert stream.task[stream.source == "0"].nunique() > 2
 
 
 @pytest.mark.usefixtures("any_size")
@@ -35,7 +82,7 @@ def test_every_prefix_is_within_one_block_of_the_weights(table):
     sizes = {"hot": 400, "small": 11, None: 60, "unwanted": 9}
     documents = [(i, None, source) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]
     weights = {"hot": 5, "small": 3, None: 2, "unwanted": 0, "absent": 9}
-    stream = mix_sources(table(SCHEMA, documents), weights, block_size=4, n_blocks=93, resolution=10)
+    stream = mix_sources(table(SCHEMA, documents), weights, block_size=4, n_blocks=93)
     stream = sorted(stream.collect(), key=lambda row: row.position)
 
     assert [row.position for row in stream] == list(range(93 * 4))
@@ -48,10 +95,11 @@ def test_every_prefix_is_within_one_block_of_the_weights(table):
         assert len({(row.doc_id, row.epoch) for row in own}) == len(own)
 
 
+@pytest.mark.usefixtures("any_size")
 def test_temperature_odd_rows_and_clashing_columns(table):
     big = [(None, None, "big"), (1, "x" * 1_000_000, "big"), (2, "", "big"), (2, "", "big")]
     documents = table(f"{SCHEMA}, slot string, `rank` int", [(*row, "old", 7) for row in [*big, (2, "t", "tiny")]])
-    stream = mix_sources(documents, temperature=2, n_blocks=6, resolution=3)
+    stream = mix_sources(documents, temperature=2, n_blocks=6)
     assert stream.columns[:5] == documents.columns
     assert rows(stream, "source", "doc_id", "epoch", "rank") == [
         ("big", None, 0, 7),
