@@ -1,12 +1,16 @@
 """Reading an HTML page as a tree of block elements and the blocks of text in it.
 
-Like a browser, the reader accepts any input. It leaves out what the markup itself declares to be no
-article text: scripts, hidden elements, and page furniture such as ``<nav>`` or ``class="advert"``.
+Like a browser, the reader accepts any input, nested to any depth. It leaves out what nobody reads: scripts,
+styles, hidden elements and the like.
 """
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from termloom.llm.naming import ADVERT_WORDS, FURNITURE, PLAIN, read_names
 
 # Elements that begin a block of text.
 _BLOCKS = frozenset(
@@ -27,19 +31,7 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Tags, and words in a class, id or role, that mark page furniture and reader comments.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_COMMENT_WORDS = frozenset("comment comments discussion replies reply respond".split())
-_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
-_FURNITURE_WORDS = (_COMMENT_WORDS | _ADVERT_WORDS).union(
-    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer header masthead menu"
-    " modal nav navbar navigation newsletter notice pagination popup related share sidebar social subscribe"
-    " toolbar widget".split()
-)
-# Words that tie a header to the article instead of the site.
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_MAX_DEPTH = 120
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # A comment or declaration, an empty element of an inline picture, an element of raw text, or any other tag.
 _MARKUP = re.compile(
@@ -50,27 +42,47 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_WORD = re.compile("[a-z]+")
-# A class like has-comments tells something about an element, not what it is.
-_TRAIT = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag)-\S*")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
+class Text(NamedTuple):
+    """A block of text, the number of its characters that lie in links, and the tag around it."""
+
+    text: str
+    n_linked: int
+    tag: str
+
+
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. ``n_chars`` and ``has_article`` cover everything inside it."""
+    """A block element with its ``names`` and ``standing`` (see :mod:`termloom.llm.naming`).
+
+    ``blocks`` numbers the blocks that lie directly in it, and all blocks inside it run from ``start`` to
+    ``end``. The counts and ``has_article`` cover everything inside it.
+    """
 
     tag: str
     names: frozenset[str] = frozenset()
+    standing: int = PLAIN
+    start: int = 0
+    end: int = 0
     children: list["Element"] = field(default_factory=list)
-    blocks: list[tuple[int, str, int]] = field(default_factory=list)
+    blocks: list[int] = field(default_factory=list)
     n_chars: int = 0
+    n_linked: int = 0
     has_article: bool = False
 
 
-def parse(source: str) -> Element:
-    """The elements that hold text. A block is its number in the page, its text and its linked characters.
+class Page(NamedTuple):
+    """The tree of the elements that hold text, and the blocks in page order."""
+
+    root: Element
+    blocks: list[Text]
+
+
+def parse(source: str) -> Page:
+    """Read a whole page.
 
     Character references are decoded, and white space, ``<br>`` included, becomes single spaces.
     """
@@ -85,19 +97,21 @@ def parse(source: str) -> Element:
         elif tag:
             reader.start_tag(tag.lower(), attributes)
     reader.text(source[position:])
-    root = reader.finish()
-    _drop_furniture(root, root.n_chars, in_article=False)
-    return root
+    return reader.finish()
 
 
 class _Reader:
-    """Builds the tree. ``_muted`` holds the open tags from the outermost unreadable element inwards."""
+    """Builds the tree. ``_muted`` holds the open tags from the outermost unreadable element inwards.
+
+    Open tags are also counted, so that a stray end tag costs no walk through them.
+    """
 
     def __init__(self):
-        self._open = [Element("body")]
-        self._muted: list[str] = []
+        self._open, self._n_open = [Element("body")], Counter()
+        self._muted, self._n_muted = [], Counter()
+        self._blocks: list[Text] = []
         self._pieces: list[str] = []
-        self._n_blocks = self._n_linked = 0
+        self._n_linked = 0
         self._in_link = False
 
     def text(self, raw: str) -> None:
@@ -107,88 +121,92 @@ class _Reader:
 
     def start_tag(self, tag: str, raw_attributes: str) -> None:
         if len(self._muted) == 1 and _implies_end(tag, self._muted[0]):
-            self._muted.clear()
+            self._unmute()
         if self._muted:
-            if (tag in _BLOCKS or tag == self._muted[0]) and len(self._muted) < _MAX_DEPTH:
-                self._muted.append(tag)
+            if tag in _BLOCKS or tag == self._muted[0]:
+                self._mute(tag)
         elif tag == "br":
             self._pieces.append(" ")
         elif tag == "a":
             self._in_link = "href" in raw_attributes.lower()
         elif tag not in _IGNORED:
-            names, is_hidden = _read_attributes(tag, raw_attributes) if raw_attributes else (frozenset(), False)
-            is_inline_advert = tag not in _BLOCKS and not names.isdisjoint(_ADVERT_WORDS)
+            names, standing, is_hidden = _read_attributes(tag, raw_attributes)
+            is_inline_advert = standing == FURNITURE and tag not in _BLOCKS and not names.isdisjoint(ADVERT_WORDS)
             if (is_hidden or is_inline_advert or tag in _UNREADABLE) and tag != "hr" and raw_attributes[-1:] != "/":
-                self._muted.append(tag)
+                self._mute(tag)
             if tag in _BLOCKS:
                 self._end_block()
                 while _implies_end(tag, self._open[-1].tag):
                     self._pop()
-                if tag != "hr" and not self._muted and len(self._open) < _MAX_DEPTH:
-                    self._open.append(Element(tag, names, has_article=tag in ("article", "main", "h1")))
+                if tag != "hr" and not self._muted:
+                    has_article = tag in ("article", "main", "h1")
+                    self._open.append(Element(tag, names, standing, len(self._blocks), has_article=has_article))
+                    self._n_open[_family(tag)] += 1
 
     def end_tag(self, tag: str) -> None:
-        if tag in self._muted:
-            while self._muted.pop() != tag:
+        if self._muted and self._n_muted[tag]:
+            while self._unmute() != tag:
                 pass
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
             self._end_block()
             self._in_link = False
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag == tag or tag in _HEADINGS and self._open[depth].tag in _HEADINGS:
-                    self._muted.clear()
-                    while len(self._open) > depth:
-                        self._pop()
-                    break
-
-    def finish(self) -> Element:
+            if self._n_open[family := _family(tag)]:
+                while self._muted:
+                    self._unmute()
+                while self._pop() != family:
+                    pass
+
+    def finish(self) -> Page:
         self._end_block()
         while len(self._open) > 1:
             self._pop()
-        return self._open[0]
+        return Page(self._open[0], self._blocks)
+
+    def _mute(self, tag: str) -> None:
+        self._muted.append(tag)
+        self._n_muted[tag] += 1
+
+    def _unmute(self) -> str:
+        self._n_muted[self._muted[-1]] -= 1
+        return self._muted.pop()
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self._open[-1].blocks.append((self._n_blocks, text, min(self._n_linked, len(text))))
-            self._open[-1].n_chars += len(text)
-            self._n_blocks += 1
+            element, n_linked = self._open[-1], min(self._n_linked, len(text))
+            element.blocks.append(len(self._blocks))
+            element.n_chars += len(text)
+            element.n_linked += n_linked
+            self._blocks.append(Text(text, n_linked, element.tag))
         self._pieces, self._n_linked = [], 0
 
-    def _pop(self) -> None:
+    def _pop(self) -> str:
         element, parent = self._open.pop(), self._open[-1]
         if element.n_chars:
+            element.end = len(self._blocks)
             parent.children.append(element)
             parent.n_chars += element.n_chars
+            parent.n_linked += element.n_linked
             parent.has_article |= element.has_article
+        self._n_open[family := _family(element.tag)] -= 1
+        return family
 
 
-def _implies_end(starting: str, open_tag: str) -> bool:
-    return open_tag == "p" and starting in _BLOCKS or open_tag in _ENDS.get(starting, ())
-
-
-def _read_attributes(tag: str, raw: str) -> tuple[frozenset[str], bool]:
-    """The words that name an element, and whether it is hidden. A heading's id only echoes its text."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(raw.lower())}
-    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-    names = _WORD.findall(_TRAIT.sub("", " ".join(values.get(name, "") for name in naming)))
-    return frozenset(names), "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+def _family(tag: str) -> str:
+    """The end tag of any heading ends any other."""
+    return "h1" if tag in HEADINGS else tag
 
 
-def _drop_furniture(element: Element, n_page_chars: int, in_article: bool) -> None:
-    element.children = [child for child in element.children if not _is_furniture(child, n_page_chars, in_article)]
-    for child in element.children:
-        if child.children:
-            _drop_furniture(child, n_page_chars, in_article or child.tag in ("article", "main"))
+def _implies_end(starting: str, open_tag: str) -> bool:
+    return open_tag == "p" and starting in _BLOCKS or open_tag in _ENDS.get(starting, ())
 
 
-def _is_furniture(element: Element, n_page_chars: int, in_article: bool) -> bool:
-    """A form or a ``sidebar-layout`` around the whole article is none, nor is the header with its headline."""
-    if element.tag not in _FURNITURE_TAGS and element.names.isdisjoint(_FURNITURE_WORDS):
-        return False
-    if not element.has_article or not element.names.isdisjoint(_COMMENT_WORDS):
-        return True
-    if (in_article or element.names & _ARTICLE_WORDS) and "header" in (element.tag, *element.names):
-        return False
-    return element.tag in _FURNITURE_TAGS - {"form"} or 2 * element.n_chars <= n_page_chars
+def _read_attributes(tag: str, raw: str) -> tuple[frozenset[str], int, bool]:
+    """An element's names and standing, and whether it is hidden. A heading's id only echoes its text."""
+    if not raw:
+        return frozenset(), PLAIN, False
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(raw)}
+    classes, identifier = f"{values.get('class', '')} {values.get('role', '')}", values.get("id", "")
+    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    return *read_names(classes, "" if tag in HEADINGS else identifier), is_hidden

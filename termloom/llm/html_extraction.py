@@ -3,21 +3,24 @@
 Pages of one host are made from one template. Each is aligned with the host's commonest layout, which
 puts every block of text into a *slot*. Counting over all the host's pages then shows what each slot
 holds. Text that is the same on nearly every page is template. Text that varies is content, and the
-article is the part of the tree in which most of it gathers.
+article is the subtree in which most of it gathers, from its first varying block to its last. So the
+subheadings and table labels that all articles of a host share stay, and the template around them goes.
 
 Pages are read twice, once to learn and once to extract. Only layouts and hashes of blocks are shuffled.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Set
 from functools import lru_cache
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import bounds_of, chunks, decoded, utf8
-from termloom.llm.layouts import Block, Layout, read_page, slots_of, text_hash
+from termloom.llm.layouts import Block, read_page, slots_of, text_hash
 from termloom.llm.rows import store
+from termloom.llm.tree_matching import Tree
 from termloom.llm.url_filter import host_of
 from termloom.plans.frames import type_of
 from termloom.plans.joins import join_lookup
@@ -27,9 +30,10 @@ _REMEMBERED_LAYOUTS = 256
 _RARE_SLOT_SHARE = 0.05
 _SLIGHT_SHARE = 0.02
 _REVISION_SHARE = 2 / 3
-_MENU_LINK_SHARE = 0.7
 # Elements that may wrap an article, as opposed to being a part of one.
 _WRAPPING = frozenset("article center div form main section table td tr".split())
+# Elements that an article holds whole or not at all.
+_INDIVISIBLE = frozenset("dl figure ol table ul".split())
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -40,8 +44,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     wrapper, or too few pages to show a template, is judged by its own markup and weight of text.
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars``. Null, empty and article-less pages give the empty
-    text, pages without a host have no wrapper, and repeated rows get the same text. Other columns are
-    ignored, and an empty table gives an empty result.
+    text, pages of any length and depth are read whole, pages without a host have no wrapper, and repeated
+    rows get the same text. Other columns are ignored, and an empty table gives an empty result.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     sources = pages.select("page_id", "url", host_of("url").alias("host"), utf8("html").alias("html"))
@@ -57,7 +61,8 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.8, min_pages: in
     text) and ``weights`` (the mean ``weight`` of varying text in each ``slot`` that is not rare). Text is
     constant if it fills its slot on ``constant_share`` of the pages that have the slot, and on
     ``min_pages`` at least. Copies of a page count once. If even the slot that varies most is mainly
-    constant, the pages are revisions of one article, and nothing is taken for template.
+    constant, the pages are revisions of one article, and nothing is taken for template. Of equally common
+    layouts, the one with the longest outline is the template, and of those the one that sorts last.
     """
     sources = pages.select(host_of("url").alias("host"), utf8("html").alias("html")).where("host != ''")
     schema = "host string, outline string, blocks array<struct<node int, text_hash bigint, weight bigint>>"
@@ -115,8 +120,8 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     @lru_cache(_REMEMBERED_LAYOUTS)
-    def aligned(outline: str, template: str | None) -> tuple[Layout, list[int]]:
-        return Layout(outline), slots_of(outline, template or outline)
+    def aligned(outline: str, template: str | None) -> tuple[Tree, list[int]]:
+        return Tree(outline), slots_of(outline, template or outline)
 
     for batch in batches:
         for chunk in chunks(batch["html"], _CHUNK_BYTES):
@@ -136,33 +141,40 @@ def _articles(pages: pa.RecordBatch, aligned: Callable) -> Iterator[str]:
         yield _article(*aligned(outline, template), blocks, constants, weights)
 
 
-def _article(
-    layout: Layout, slots: list[int], blocks: list[Block], constants: Set, weights: Mapping[int, float]
-) -> str:
-    if constants:
-        blocks = [block for block in blocks if (slots[block.node], text_hash(block.text)) not in constants]
-    own, linked, size = ([0.0] * len(slots) for _ in range(3))
-    for block in blocks:
-        own[block.node] = weights.get(slots[block.node], own[block.node] + block.weight)
-        linked[block.node] += block.linked_share * len(block.text)
-        size[block.node] += len(block.text)
-    within = own.copy()
+def _article(layout: Tree, slots: list[int], blocks: list[Block], constants: Set, weights: Mapping[int, float]) -> str:
+    varies = [not constants or (slots[block.node], text_hash(block.text)) not in constants for block in blocks]
+    within = [0.0] * len(slots)
+    for block in compress(blocks, varies):
+        within[block.node] = weights.get(slots[block.node], within[block.node] + block.weight)
     for node in range(len(slots) - 1, 0, -1):
-        for sums in (within, linked, size):
-            sums[layout.parents[node]] += sums[node]
+        within[layout.parents[node]] += within[node]
 
-    inside = {_container(layout, within)}
-    for node, (parent, tag) in enumerate(zip(layout.parents, layout.tags)):
-        is_menu = tag in ("div", "ul", "ol", "section") and linked[node] > _MENU_LINK_SHARE * size[node]
-        if parent in inside and not is_menu:
-            inside.add(node)
-    headlines = [block.node for block in blocks if layout.tags[block.node] == "h1"]
-    if inside.isdisjoint(headlines):
-        inside.update([node for node in headlines if node < min(inside)][-1:])
-    return "\n\n".join(block.text for block in blocks if block.node in inside)
+    top = _container(layout, within)
+    kept = _content(layout, top, blocks, varies)
+    if not any(layout.tags[block.node] == "h1" for block in kept):
+        headlines = [block for block in compress(blocks, varies) if layout.tags[block.node] == "h1" and block.node < top]
+        kept = headlines[-1:] + kept
+    return "\n\n".join(block.text for block in kept)
 
 
-def _container(layout: Layout, within: list[float]) -> int:
+def _content(layout: Tree, top: int, blocks: list[Block], varies: list[bool]) -> list[Block]:
+    """The blocks below ``top`` from the first that varies and is not doubtful to the last, with its headings."""
+    units = {top: None}
+    for node, (parent, tag) in enumerate(zip(layout.parents, layout.tags)):
+        if parent in units:
+            units[node] = units[parent] or (node if tag in _INDIVISIBLE else None)
+    inside = [(block, varying and not block.is_doubtful) for block, varying in zip(blocks, varies) if block.node in units]
+    sure_units = {units[block.node] for block, is_sure in inside if is_sure} - {None}
+    sure = [place for place, (block, is_sure) in enumerate(inside) if is_sure or units[block.node] in sure_units]
+    if not sure:
+        return []
+    first = sure[0]
+    while top and first and inside[first - 1][0].is_heading:
+        first -= 1
+    return [block for block, _ in inside[first : sure[-1] + 1]]
+
+
+def _container(layout: Tree, within: list[float]) -> int:
     """Walk down while one child holds most of the varying text and is not just a part of running text."""
     declared = [layout.tags.index(tag) for tag in ("article", "main") if layout.tags.count(tag) == 1]
     node = next((node for node in declared if within[node] >= _SLIGHT_SHARE * within[0]), 0)
@@ -175,8 +187,9 @@ def _container(layout: Layout, within: list[float]) -> int:
     return node
 
 
-def _continues(layout: Layout, within: list[float], node: int, sibling: int) -> bool:
-    """Whether a sibling is more of the same text: a paragraph, or a like-named part of some weight."""
+def _continues(layout: Tree, within: list[float], node: int, sibling: int) -> bool:
+    """Whether a sibling is more of the same text: a paragraph, or a section or like-named part of some weight."""
     label = layout.labels[sibling]
     is_alike = label == layout.labels[node] and label not in ("div", "table", "td", "tr")
+    is_alike = is_alike or layout.tags[sibling] == layout.tags[node] == "section" and layout.parents[node] > 0
     return within[sibling] > 0 if label == "p" else is_alike and within[sibling] > _SLIGHT_SHARE * within[node]

@@ -1,14 +1,16 @@
-"""Page layouts, and aligning two of them by simple tree matching (Yang, 1991).
+"""Page layouts, and the slots that their nodes fill in a host's template.
 
 A layout is a page's element tree without its text, in which a run of like siblings, such as paragraphs
 or comments, is folded into one node. Pages made from one template then mostly have the same layout.
-It is written as the ``depth:label`` of each node in document order.
+It is written as an outline for :mod:`termloom.llm.tree_matching`.
 """
 
 import hashlib
 from typing import NamedTuple
 
-from termloom.llm.dom import Element, parse
+from termloom.llm.dom import HEADINGS, Element, parse
+from termloom.llm.furniture import drop_furniture
+from termloom.llm.tree_matching import Tree, match_trees
 
 # Elements that make up running text. Without a name they all count as paragraphs.
 _PROSE = frozenset("blockquote dd dt h2 h3 h4 h5 h6 li p pre".split())
@@ -21,46 +23,27 @@ class Block(NamedTuple):
 
     node: int
     text: str
-    linked_share: float
     weight: float
-
-
-class Layout:
-    """The ``labels``, ``parents`` and ``children`` of a layout's nodes. Node 0 is the root."""
-
-    def __init__(self, outline: str):
-        self.labels: list[str] = []
-        self.parents: list[int] = []
-        self.children: list[list[int]] = []
-        path: list[int] = []
-        for node, entry in enumerate(outline.split()):
-            depth, label = entry.split(":")
-            del path[int(depth) :]
-            self.labels.append(label)
-            self.parents.append(path[-1] if path else -1)
-            self.children.append([])
-            if path:
-                self.children[path[-1]].append(node)
-            path.append(node)
-        self.tags = [label.partition(".")[0] for label in self.labels]
+    is_heading: bool
+    is_doubtful: bool
 
 
 def read_page(source: str) -> tuple[str, list[Block]]:
-    """A page's layout as text, and its blocks in page order."""
-    root, shapes, outline, blocks = parse(source), {}, [], {}
-
-    def place(alike: list[Element], depth: int, n_records: float) -> None:
-        node = len(outline)
+    """A page's layout as an outline, and its blocks in page order, without those of sure furniture."""
+    page = parse(source)
+    doubtful, runs = drop_furniture(page), _runs(page.root)
+    outline, blocks, pending = [], {}, [([page.root], 0, 1.0)]
+    while pending:
+        alike, depth, n_records = pending.pop()
+        for number in (number for element in alike for number in element.blocks):
+            text, n_linked, tag = page.blocks[number]
+            weight = (len(text) - n_linked) / n_records
+            blocks[number] = Block(len(outline), text, weight, tag in HEADINGS, doubtful[number])
         outline.append(f"{depth}:{_label(alike[0])}")
-        for element in alike:
-            for number, text, n_linked in element.blocks:
-                blocks[number] = Block(node, text, n_linked / len(text), (len(text) - n_linked) / n_records)
-        for runs in zip(*(_runs(element, shapes) for element in alike)):
-            below = [element for run in runs for element in run]
+        for same_runs in reversed(list(zip(*map(runs.get, alike)))):
+            below = [element for run in same_runs for element in run]
             is_list = below[0].children and below[0].tag not in _CONTINUING
-            place(below, depth + 1, n_records * len(below) / len(alike) if is_list else n_records)
-
-    place([root], 0, 1)
+            pending.append((below, depth + 1, n_records * len(below) / len(alike) if is_list else n_records))
     return " ".join(outline), [blocks[number] for number in sorted(blocks)]
 
 
@@ -70,40 +53,15 @@ def slots_of(outline: str, template: str) -> list[int]:
     A node without a partner gets a slot named after its parent's slot and its own label, which it then
     shares with the same optional part of other pages.
     """
-    page = Layout(outline)
+    page = Tree(outline)
     if outline == template:
         return list(range(len(page.labels)))
-    partners, slots = dict(match_trees(page, Layout(template))[1]), []
+    partners, slots = dict(match_trees(page, Tree(template))[1]), []
     for node, (label, parent) in enumerate(zip(page.labels, page.parents)):
         slots.append(partners[node] if node in partners else text_hash(f"{slots[parent]} {label}"))
     return slots
 
 
-def match_trees(left: Layout, right: Layout, a: int = 0, b: int = 0, reach: int = 100) -> tuple[int, list]:
-    """The score and the node pairs of the best alignment that keeps both ancestry and sibling order.
-
-    Nodes match if their tags do, and count double if their names agree too. Siblings are paired within
-    ``reach`` places of each other, which keeps the cost linear on pages with thousands of them.
-    """
-    if left.tags[a] != right.tags[b]:
-        return 0, []
-    theirs = right.children[b]
-    best = [(0, None)] * (len(theirs) + 1)
-    end = 0
-    for place, mine in enumerate(left.children[a][: len(theirs) + reach]):
-        first, end = max(place - reach, 0), min(place + reach + 1, len(theirs))
-        diagonal = best[first]
-        for column in range(first, end):
-            score, pairs = match_trees(left, right, mine, theirs[column], reach)
-            paired, diagonal = (diagonal[0] + score, (pairs, diagonal[1])), best[column + 1]
-            best[column + 1] = max(diagonal, best[column], paired, key=lambda option: option[0])
-    (score, trail), pairs = best[end], [(a, b)]
-    while trail:
-        below, trail = trail
-        pairs += below
-    return score + 1 + (left.labels[a] == right.labels[b]), pairs
-
-
 def text_hash(text: str) -> int:
     """A signed 64-bit hash that is the same in every process."""
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), signed=True)
@@ -115,15 +73,19 @@ def _label(element: Element) -> str:
     return "p" if element.tag in _PROSE else element.tag
 
 
-def _runs(element: Element, shapes: dict[Element, tuple]) -> list[list[Element]]:
-    """An element's children in runs of equal shape. Plain ``div``s tell nothing and are kept apart."""
-    runs: list[list[Element]] = []
-    for child in element.children:
-        if child not in shapes:
-            below = [shapes[run[0]] for run in _runs(child, shapes)] if child.children else ()
-            shapes[child] = (_label(child), *below)
-        if runs and shapes[child] == shapes[runs[-1][0]] and shapes[child][0] not in ("div", "td"):
-            runs[-1].append(child)
-        else:
-            runs.append([child])
+def _runs(root: Element) -> dict[Element, list[list[Element]]]:
+    """Each element's children in runs of equal shape. Plain ``div``s tell nothing and are kept apart."""
+    elements = [root]
+    for element in elements:
+        elements += element.children
+
+    runs, shapes, numbers = {}, {}, {}
+    for element in reversed(elements):
+        own = runs[element] = []
+        for child in element.children:
+            if own and shapes[child] == shapes[own[-1][0]] and (child.names or child.tag not in ("div", "td")):
+                own[-1].append(child)
+            else:
+                own.append([child])
+        shapes[element] = numbers.setdefault((_label(element), *(shapes[run[0]] for run in own)), len(numbers))
     return runs

@@ -3,13 +3,16 @@
 import html
 import random
 import re
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.llm import queries
 from termloom.llm.html_extraction import extract_main_text, induce_wrappers
-from termloom.llm.layouts import Layout, match_trees, read_page
-from termloom.llm.tables import SCHEMAS
+from termloom.llm.layouts import read_page
+from termloom.llm.tables import SCHEMAS, read_table
+from termloom.llm.tree_matching import Tree, match_trees
 from tests.llm.support import prose, stored_rows
 from tests.support import rows
 
@@ -59,12 +62,104 @@ def test_blocks_of_a_page(source, blocks):
 
 
 def test_tree_matching_keeps_order_and_prefers_equal_names():
-    left = Layout("0:body 1:div.new 1:div.text 2:h1 2:p 1:ul")
-    right = Layout("0:body 1:ul 1:div.text 2:p 1:div.end 1:ul")
+    left = Tree("0:body 1:div.new 1:div.text 2:h1 2:p 1:ul")
+    right = Tree("0:body 1:ul 1:div.text 2:p 1:div.end 1:ul")
     score, pairs = match_trees(left, right)
     assert (score, sorted(pairs)) == (8, [(0, 0), (2, 2), (4, 3), (5, 5)])
 
 
+def best_score(left: Tree, right: Tree, a: int = 0, b: int = 0) -> int:
+    """Try every way to pair children in order."""
+    if left.tags[a] != right.tags[b]:
+        return 0
+    mine, theirs = left.children[a], right.children[b]
+    ways = (zip(x, y) for n in range(len(mine) + 1) for x in combinations(mine, n) for y in combinations(theirs, n))
+    below = max(sum(best_score(left, right, *pair) for pair in way) for way in ways)
+    return below + 1 + (left.labels[a] == right.labels[b])
+
+
+def test_tree_matching_equals_an_exhaustive_search():
+    chance = random.Random(4)
+
+    def random_tree() -> Tree:
+        entries, depth = ["0:body"], 0
+        for _ in range(chance.randrange(10)):
+            depth = chance.randint(1, depth + 1)
+            entries.append(f"{depth}:{chance.choice(['p', 'div', 'div.a', 'div.b'])}")
+        return Tree(" ".join(entries))
+
+    for left, right in ((random_tree(), random_tree()) for _ in range(500)):
+        score, pairs = match_trees(left, right)
+        assert score == best_score(left, right) == sum(1 + (left.labels[a] == right.labels[b]) for a, b in pairs)
+        assert all((left.parents[a], right.parents[b]) in pairs for a, b in pairs[1:])
+        assert [b for _, b in sorted(pairs)] == sorted({b for _, b in pairs})
+
+
+def test_tree_matching_has_no_limit_of_width_or_depth():
+    wide = " ".join(["0:body", *["1:div"] * 3000, "1:div.text", "2:p"])
+    assert (3001, 1) in match_trees(Tree(wide), Tree("0:body 1:div.text 2:p 1:ul"))[1]
+    deep = " ".join(f"{depth}:div" for depth in range(5000))
+    assert match_trees(Tree(f"{deep} 5000:p"), Tree(f"{deep} 5000:ul"))[0] == 10_000
+
+
+def test_nothing_but_furniture_leaves_an_article(table):
+    chance = random.Random(3)
+    first, last = prose(chance, 40), prose(chance, 40)
+    remarks = "<div class=x><b>Ann</b><p>Nice one.</div><div class=x><b>Bo</b><p>Not so.</div>"
+    between = [
+        ("<ul><li><a href=/a>One link</a><li><a href=/b>Another</a></ul>", ["One link", "Another"]),
+        ("<div class=social-impact><p>It mattered.</div>", ["It mattered."]),
+    ]
+    anywhere = [
+        *((f"<section id={name}><p>More.</section>", ["More."]) for name in ("related-work", "social-impact", "discussion")),
+        ("<div id=cookie-dough><h2>Cookie dough</h2><p>Mix.</div>", ["Cookie dough", "Mix."]),
+        ("<div class=s><b>Step 1</b><p>Mix.</div><div class=s><b>Step 2</b><p>Bake.</div>", ["Step 1", "Mix.", "Step 2", "Bake."]),
+        (f"<h2>Cast</h2>{remarks}", ["Cast", "Ann", "Nice one.", "Bo", "Not so."]),
+        ("<ol class=commentlist><li><p>First!</ol><div id=disqus_thread><p>Loading</div>", []),
+        ("<div class=cookieBanner><p>We use cookies.</div><div class=ad-leaderboard><p>Buy.</div>", []),
+        ("<section id=related><h2>Related</h2><a href=/c>Another story to read</a></section>", []),
+        (f"<section id=discussion><h2>Discussion</h2>{remarks}</section>", []),
+    ]
+    cases = [(f"{part}<p>{last}", [*blocks, last]) for part, blocks in between + anywhere]
+    cases += [*anywhere, (f"<div>{remarks}</div>", [])]
+    frames = ["<article>{}</article>", "<div><a href=/>Home</a></div><div class=x1>{}</div>"]
+    pages = [(frame.format(f"<h1>Title</h1><p>{first}{rest}"), blocks) for frame in frames for rest, blocks in cases]
+    found = extract_main_text(table(SCHEMAS["pages"], [(n, None, source) for n, (source, _) in enumerate(pages)]))
+    expected = [["Title", first, *blocks] for _, blocks in pages]
+    assert [text.split("\n\n") for _, text in rows(found, "page_id", "text")] == expected
+
+
+@pytest.mark.parametrize("depth", [5, 5000])
+def test_labels_that_all_articles_of_a_host_share_stay_at_any_depth(table, depth):
+    chance, pages, expected = random.Random(5), [], []
+    for n in range(5):
+        title, item, step = prose(chance, 3), prose(chance, 4), prose(chance, 30)
+        article = (
+            f"<h1>{title}</h1><h2>Ingredients</h2><ul><li>{item}<li>Salt</ul><h2>Method</h2>{f'<p>{step}' * (1 + n % 2)}"
+            f"<table><tr><td>Fat<td>{n} g<tr><td>Serves<td>4</table><p>Tell a friend."
+        )
+        extra = "<ul><li><a href=/>Back</a></ul>" * (n == 0)
+        pages.append((n, "http://a.test/", "<div>" * depth + f"<nav>Menu</nav>{extra}<div class=ad>{n}</div><article>{article}"))
+        blocks = [title, "Ingredients", item, "Salt", "Method", *[step] * (1 + n % 2), "Fat", f"{n} g", "Serves", "4"]
+        expected.append((n, "\n\n".join(blocks)))
+    assert rows(extract_main_text(table(SCHEMAS["pages"], pages)), "page_id", "text") == expected
+
+
+def test_wrappers_alone_find_the_articles_once_the_markup_is_made_meaningless(spark, data_dir):
+    pages = read_table(spark, str(data_dir / "sf0.1"), "pages")
+    source = F.regexp_replace("html", 'class="ad"', "class=k")
+    for tag in ("nav", "article", "footer"):
+        source = F.regexp_replace(F.regexp_replace(source, f"<{tag}>", f"<div class={tag[0]}>"), f"</{tag}>", "</div>")
+    unnamed, expected = pages.withColumn("html", source), rows(extract_main_text(pages))
+    assert rows(extract_main_text(unnamed)) == expected
+    assert rows(extract_main_text(unnamed, induce_wrappers(unnamed.limit(0)))) != expected
+
+
+def test_of_equally_common_layouts_the_fullest_is_the_template(table):
+    pages = table(SCHEMAS["pages"], [(1, "http://a.test/", "<p>a"), (2, "http://a.test/", "<h1>b</h1><p>c")])
+    assert rows(induce_wrappers(pages), "template") == [("0:body 1:h1 1:p",)]
+
+
 def test_query_returns_the_article_of_every_page(spark, data_dir):
     folder, expected = data_dir / "sf0.1", []
     for page, url, source in sorted(stored_rows(folder, "pages", "page_id", "url", "html")):
