@@ -32,20 +32,21 @@ def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.2,
-    min_words: int = 5,
+    min_words: int = 1,
     block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Where ``documents(doc_id, text)`` hold an item of ``benchmark(item_id, text)``.
 
     Words are runs of letters and digits in any case. An item's budget is ``error_rate`` of its words,
-    rounded down. Items of under ``min_words`` words, null and empty ones among them, would match by
-    chance and are not sought. The benchmark is sent to the tasks in blocks of about ``block_bytes``,
-    with one scan of the documents per block and no shuffle.
-
-    Returns ``doc_id``, ``text_tag``, ``item_id``, ``distance``, and ``start`` and ``end`` in code points.
-    Matches of one item that touch each other are reported as the closest of them. A null text holds
-    nothing, repeated documents are each reported, and repeated items once. Other columns are ignored, and
-    either table may be empty.
+    rounded down, so a short item must be quoted exactly. Every item that has a word is sought, unless a
+    caller whose shortest items would match by chance raises ``min_words``. The benchmark is sent to the
+    tasks in blocks of about ``block_bytes``, with one scan of the documents per block and no shuffle.
+
+    Returns ``doc_id``, ``text_tag``, ``item_id``, ``distance``, ``start`` and ``end`` in code points, and the
+    item's ``n_words``. Matches of one item that touch each other are reported as the closest of them, and of
+    equally close ones as the first. A null text holds nothing, a very long one is searched whole, repeated
+    documents are each reported, and repeated items once. Other columns are ignored, and either table may
+    be empty.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_words at least 1")
@@ -54,7 +55,7 @@ def find_leaks(
     n_blocks = max(math.ceil(items.n_bytes / block_bytes), 1)
     schema = (
         f"doc_id {type_of(documents, 'doc_id')}, text_tag bigint, item_id {type_of(benchmark, 'item_id')},"
-        " distance bigint, start bigint, end bigint"
+        " distance bigint, start bigint, end bigint, n_words bigint"
     )
 
     def search(block: int) -> DataFrame:
@@ -74,11 +75,18 @@ def find_leaks(
     return union_all(map(search, range(n_blocks)))
 
 
-def flag_contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
-    """A row for every document: ``doc_id``, ``contaminated``, its ``item_ids`` and their ``min_distance``."""
+def flag_contaminated(
+    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 1
+) -> DataFrame:
+    """A row for every document: ``doc_id``, ``contaminated``, its ``item_ids`` and their ``min_distance``.
+
+    ``max_words`` is the length of the longest of these items, which tells a leak from a chance match.
+    """
     key = F.struct("doc_id", "text_tag").alias("key")
-    leaks = find_leaks(documents, benchmark, error_rate).groupBy(key).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("distance").alias("min_distance")
+    leaks = find_leaks(documents, benchmark, error_rate, min_words).groupBy(key).agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.min("distance").alias("min_distance"),
+        F.max("n_words").alias("max_words"),
     )
     keys = documents.select("doc_id", text_tag().alias("text_tag")).select(key)
     return keys.join(leaks, "key", "left").select(
@@ -86,12 +94,16 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: fl
         F.col("min_distance").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         "min_distance",
+        "max_words",
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 1
+) -> DataFrame:
     """The rows of ``documents`` in which :func:`find_leaks` finds nothing, with all their columns."""
-    return keep_only(documents, find_leaks(documents, benchmark, error_rate).withColumn("kept", F.lit(False)))
+    leaks = find_leaks(documents, benchmark, error_rate, min_words)
+    return keep_only(documents, leaks.withColumn("kept", F.lit(False)))
 
 
 class PieceIndex(NamedTuple):
@@ -169,5 +181,6 @@ def _scan(batches: Iterator[pa.RecordBatch], item_ids: pa.Array, index: PieceInd
             for text, *match in index.matches(split(decoded(batch["text"][chunk])))
         ]
         row, item, *match = np.array(found, np.int64).reshape(-1, 5).T
-        columns = [batch["doc_id"].take(row), batch["text_tag"].take(row), item_ids.take(item), *map(pa.array, match)]
-        yield pa.record_batch(columns, ["doc_id", "text_tag", "item_id", "distance", "start", "end"])
+        keys = [batch["doc_id"].take(row), batch["text_tag"].take(row), item_ids.take(item)]
+        columns = [*keys, *map(pa.array, match), np.diff(index.bounds)[item]]
+        yield pa.record_batch(columns, ["doc_id", "text_tag", "item_id", "distance", "start", "end", "n_words"])

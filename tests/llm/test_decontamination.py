@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from termloom.llm import queries
 from termloom.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from termloom.llm.edit_distance import closest_match
-from tests.llm.support import DOCUMENTS, edited, stored_rows
+from tests.llm.support import DOCUMENTS, edited, stored_rows, words
 from tests.support import rows
 
 BENCHMARK = "item_id bigint, text string"
@@ -66,9 +66,9 @@ def test_odd_rows_long_texts_and_clashing_columns(table):
     given += [(4, "他问哪条河流过老磨坊呢"), (4, "clean")]
     documents = table(f"{DOCUMENTS}, item_id string, kept int", [(*row, "own", 1) for row in given + given[-2:]])
     question = (7, "Which river flows past the old mill?")
-    too_short = [(8, None), (9, ""), (10, "clean")]
-    benchmark = table(BENCHMARK, [question, question, (None, "哪条河流过老磨坊？"), *too_short])
-    assert rows(find_leaks(documents, benchmark).drop("text_tag")) == [
+    wordless = [(8, None), (9, ""), (10, "?!")]
+    benchmark = table(BENCHMARK, [question, question, (None, "哪条河流过老磨坊？"), *wordless])
+    assert rows(find_leaks(documents, benchmark).drop("text_tag", "n_words")) == [
         (None, 7, 1, 0, len(quote)),
         (3, 7, 1, len(filler), len(filler + quote)),
         (4, None, 0, 2, 10),
@@ -78,6 +78,25 @@ def test_odd_rows_long_texts_and_clashing_columns(table):
     assert rows(drop_contaminated(documents, benchmark)) == [(*row, "own", 1) for row in kept]
 
 
+def test_items_of_one_to_four_words_are_found_unless_the_caller_rules_them_out(table):
+    items = ["Guernica", "painted Guernica", "Who painted Guernica", "Who painted Guernica, 1937?"]
+    documents = table(DOCUMENTS, [(1, "Quiz: who painted Guernica, 1937? Go."), (2, "Who drew Guernica?"), (3, "Who?")])
+    benchmark = table(BENCHMARK, enumerate(items, 1))
+    found = rows(flag_contaminated(documents, benchmark), "doc_id", "item_ids", "max_words")
+    assert found == [(1, [1, 2, 3, 4], 4), (2, [1], 1), (3, [], None)]
+    assert rows(drop_contaminated(documents, benchmark, min_words=2), "doc_id") == [(2,), (3,)]
+
+
+def test_query_finds_edited_items_as_the_plain_distance_does(spark, table, tmp_path):
+    chance = random.Random(7)
+    items = [words(chance, n) for n in (3, 9, 20, 41)]
+    texts = [words(chance, 9) + edited(chance, item, n % len(item)) + words(chance, 9) for item in items for n in range(12)]
+    for name, schema, given in (("documents", DOCUMENTS, texts), ("benchmark", BENCHMARK, items)):
+        table(schema, enumerate(map(" ".join, given))).write.parquet(str(tmp_path / f"{name}.parquet"))
+    held = ([i for i, item in enumerate(items) if plain_distance(item, text) <= len(item) // 5] for text in texts)
+    assert rows(queries.benchmark_leaks(spark, str(tmp_path)), "doc_id", "item_ids") == list(enumerate(held))
+
+
 def test_either_table_may_be_empty(table):
     assert flag_contaminated(table(DOCUMENTS, []), table(BENCHMARK, [(1, "a b c d e")])).count() == 0
-    assert rows(flag_contaminated(table(DOCUMENTS, [(1, "a")]), table(BENCHMARK, []))) == [(1, False, [], None)]
+    assert rows(flag_contaminated(table(DOCUMENTS, [(1, "a")]), table(BENCHMARK, []))) == [(1, False, [], None, None)]
