@@ -12,15 +12,15 @@ _SYMBOL, _LETTER, _CAPITAL, _DIGIT, _SPACE, _PUNCTUATION = range(6)
 # Marks that running text uses between and after its words.
 _PROSE_MARKS = ".,;:?'\"()-–—‘’“”«»。，、"
 _SHORT_WORD = 3
-_N_TRAITS = 14
-_N_OWN = 2 * _N_TRAITS
-N_FEATURES = 3 * _N_OWN
+_MUCH_STUTTER = 0.3
+_N_TRAITS = 15
+N_OWN_FEATURES = 2 * _N_TRAITS
 
 
 class Lines(NamedTuple):
     """The lines of several texts. Those of text ``i`` run from ``bounds[i]`` to ``bounds[i + 1]``."""
 
-    features: np.ndarray
+    own_features: np.ndarray
     lengths: np.ndarray
     bounds: np.ndarray
 
@@ -30,8 +30,15 @@ def lines_of(text: str) -> list[str]:
     return [line for line in map(str.strip, text.split("\n")) if line]
 
 
+def with_neighbours(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each line's own features, then those of the line before and of the line after it in its text."""
+    follows = np.ones(len(own) + 1, bool)
+    follows[bounds] = False
+    return np.hstack([own, np.roll(own, 1, 0) * follows[:-1, None], np.roll(own, -1, 0) * follows[1:, None]])
+
+
 class LineDescriber:
-    """Gives every line its own features and those of the line before and after it."""
+    """Gives every line of some texts its own features."""
 
     def __init__(self):
         characters = all_characters()
@@ -48,9 +55,8 @@ class LineDescriber:
         lines = [line for own in by_text for line in own]
         bounds = bounds_of([len(own) for own in by_text])
         lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-        features = np.zeros((len(lines), N_FEATURES), np.float32)
         if not lines:
-            return Lines(features, lengths, bounds)
+            return Lines(np.zeros((0, N_OWN_FEATURES), np.float32), lengths, bounds)
 
         is_repeat = [first != place for own in by_text for place, first in _first_places(own)]
         traits = np.stack(
@@ -58,12 +64,7 @@ class LineDescriber:
         )
         # The same share of capitals says more about a long line than about a short one.
         own = np.hstack([traits, traits * np.log10(lengths)[:, None]])
-        follows = np.ones(len(lines) + 1, bool)
-        follows[bounds] = False
-        features[:, :_N_OWN] = own
-        features[1:, _N_OWN : 2 * _N_OWN] = own[:-1] * follows[1:-1, None]
-        features[:-1, 2 * _N_OWN :] = own[1:] * follows[1:-1, None]
-        return Lines(features, lengths, bounds)
+        return Lines(own.astype(np.float32), lengths, bounds)
 
     def _character_traits(self, lines: list[str], lengths: np.ndarray) -> list[np.ndarray]:
         kinds, edges = self._kinds.take(code_points("".join(lines))), bounds_of(lengths)
@@ -88,10 +89,13 @@ class LineDescriber:
 
         in_line = line[1:] == line[:-1]
         pairs = mix(words.hashes[:-1] + (words.hashes[1:] << 1))
+        stutter = share(line[1:][in_line & (words.hashes[1:] == words.hashes[:-1])])
         return [
             np.log1p(share(line, sizes)),
             share(line[sizes <= _SHORT_WORD]),
-            share(line[1:][in_line & (words.hashes[1:] == words.hashes[:-1])]),
+            stutter,
+            # Saying every word twice is as bad as saying it ten times.
+            np.minimum(stutter / _MUCH_STUTTER, 1) ** 2,
             repeats(words.hashes, line),
             repeats(pairs[in_line], line[1:][in_line]),
         ]

@@ -6,6 +6,8 @@ line length. Scoring is one pass over the texts, without a shuffle.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm import crf
-from termloom.llm.arrays import bounds_of, chunks, decoded, utf8
+from termloom.llm.arrays import bounds_of, chunks, decoded, ranks_within, utf8
 from termloom.llm.crf import ChainModel
-from termloom.llm.line_features import N_FEATURES, LineDescriber, Lines
+from termloom.llm.line_features import N_OWN_FEATURES, LineDescriber, Lines, with_neighbours
 from termloom.plans.storage import materialize
 
 THRESHOLD = 0.3
 
 _CHUNK_BYTES = 1 << 21
-_CHAIN_LINES = 32
-_LINE_BYTES = 4 * N_FEATURES
-_LARGEST_SHARE_OF_SAMPLE = 0.02
+_LINE_BYTES = 4 * N_OWN_FEATURES
+_SPLICED_SHARE = 2 / 3
+_MEAN_CHAIN_LINES = 8
 
 
 def train_quality_model(
@@ -31,14 +33,16 @@ def train_quality_model(
     labels: DataFrame,
     max_documents: int = 5_000,
     max_lines: int = 60_000,
+    max_lines_per_document: int = 200,
     penalty: float = 1.0,
 ) -> ChainModel:
     """Fit the line model to ``documents(doc_id, text)`` that have ``labels(doc_id, quality)`` of 0 or 1.
 
     It learns from a sample of at most ``max_documents`` documents and ``max_lines`` lines, drawn by a hash
-    of the id; a document that would fill over a fiftieth of those lines is not drawn. Lines take their
-    document's label, and the documents are strung together into chains, so that the model also sees good
-    text turn bad and back. ``penalty`` is the strength of the L2 regularisation.
+    of the id. A longer text gives ``max_lines_per_document`` consecutive lines from a place that the same hash
+    picks. Lines take their document's label, and most are spliced into new texts before they are given their
+    neighbours' features, so that the model sees good lines among bad ones and the reverse. ``penalty`` is the
+    strength of the L2 regularisation.
 
     Null ids and labels are ignored, and conflicting labels are settled by majority or else ignored. With
     nothing to learn from, the model gives every line 0.5.
@@ -49,25 +53,25 @@ def train_quality_model(
     drawn = materialize(drawn.orderBy("draw").limit(max_documents))
 
     texts = documents.select("doc_id", utf8("text").alias("text")).join(F.broadcast(drawn), "doc_id")
-    described = texts.mapInArrow(_describe, "draw bigint, label int, features binary")
+    describe = partial(_describe, min(max_lines_per_document, max_lines))
+    described = texts.mapInArrow(describe, "draw bigint, label int, features binary")
     n_lines = F.octet_length("features") / _LINE_BYTES
     order = ["draw", F.xxhash64("features")]
-    sample = described.where(n_lines <= max_lines * _LARGEST_SHARE_OF_SAMPLE).orderBy(*order).limit(max_documents)
+    sample = described.orderBy(*order).limit(max_documents)
     so_far = F.sum(n_lines).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     rows = sample.select("label", "features", so_far.alias("so_far")).where(f"so_far <= {max_lines}").collect()
 
-    features = np.frombuffer(b"".join(row.features for row in rows), np.float32).reshape(-1, N_FEATURES)
-    line_labels = [row.label for row in rows for _ in range(len(row.features) // _LINE_BYTES)]
-    bounds = np.append(np.arange(0, len(features), _CHAIN_LINES), len(features))
-    return crf.fit(features.astype(np.float64), np.array(line_labels, np.int64), bounds, penalty)
+    own = np.frombuffer(b"".join(row.features for row in rows), np.float32).reshape(-1, N_OWN_FEATURES)
+    sizes = np.array([len(row.features) // _LINE_BYTES for row in rows], np.int64)
+    return _fit(own, np.array([row.label for row in rows], np.int64), sizes, penalty)
 
 
 def score_quality(documents: DataFrame, model: ChainModel) -> DataFrame:
     """Every row of ``documents(text)`` with ``score`` and ``line_scores``, which replace columns so named.
 
     ``line_scores`` holds, for each line that is not blank, the probability that it is good. A null, empty
-    or blank text has no lines and scores 0. Only the text counts, so repeated rows score alike. An empty
-    table gives an empty result.
+    or blank text has no lines and scores 0. A text of any length is one chain. Only the text counts, so
+    repeated rows score alike. An empty table gives an empty result.
     """
     judged = _judge(model)
     return documents.withColumns({"score": judged["score"], "line_scores": judged["line_scores"]})
@@ -78,24 +82,39 @@ def drop_low_quality(documents: DataFrame, model: ChainModel, threshold: float =
     return documents.where(_judge(model)["score"] >= threshold)
 
 
+def _fit(own: np.ndarray, labels: np.ndarray, sizes: np.ndarray, penalty: float) -> ChainModel:
+    """Fit to documents with ``labels`` and ``sizes``. Some stay whole, and the lines of the others are shuffled."""
+    chance = np.random.default_rng(0)
+    document, place = ranks_within(sizes)
+    is_spliced = (chance.random(len(sizes)) < _SPLICED_SHARE)[document]
+    whole, spliced = np.flatnonzero(~is_spliced), chance.permutation(np.flatnonzero(is_spliced))
+    order = np.concatenate([whole, spliced])
+
+    opens_chain = np.concatenate([place[whole] == 0, chance.random(len(spliced)) < 1 / _MEAN_CHAIN_LINES, [True]])
+    opens_chain[len(whole)] = True
+    bounds = np.flatnonzero(opens_chain)
+    return crf.fit(with_neighbours(own[order], bounds).astype(np.float64), labels[document[order]], bounds, penalty)
+
+
 def _described(texts: pa.Array, describe: LineDescriber) -> Iterator[Lines]:
     return (describe(decoded(texts[chunk])) for chunk in chunks(texts, _CHUNK_BYTES))
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(n_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def drawn(own: np.ndarray, draw: int) -> bytes:
+        first = draw % max(len(own) - n_lines + 1, 1)
+        return own[first : first + n_lines].tobytes()
+
     describe = LineDescriber()
     for batch in batches:
-        features = [
-            own.tobytes()
-            for lines in _described(batch["text"], describe)
-            for own in np.split(lines.features, lines.bounds[1:-1])
-        ]
+        by_chunk = (np.split(lines.own_features, lines.bounds[1:-1]) for lines in _described(batch["text"], describe))
+        features = list(map(drawn, chain.from_iterable(by_chunk), batch["draw"].to_pylist()))
         yield batch.select(["draw", "label"]).append_column("features", pa.array(features, pa.binary()))
 
 
 def _judge(model: ChainModel) -> Column:
     def judged(lines: Lines) -> pa.Array:
-        good = model.marginals(lines.features, lines.bounds)
+        good = model.marginals(with_neighbours(lines.own_features, lines.bounds), lines.bounds)
         sizes = np.diff(lines.bounds)
         text = np.repeat(np.arange(len(sizes)), sizes)
         n_good, n_all = (np.bincount(text, share * lines.lengths, len(sizes)) for share in (good, 1))

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from termloom.llm import crf, queries
+from termloom.llm.line_features import LineDescriber, lines_of
 from termloom.llm.quality import drop_low_quality, score_quality, train_quality_model
 from termloom.llm.tables import read_table
 from tests.llm.support import DOCUMENTS, prose, stored_rows, words
@@ -52,6 +53,45 @@ def test_held_out_documents_are_judged_rightly(spark, data_dir):
         assert np.mean([predicted == label for doc, predicted in held_out if labels.get(doc) == label]) >= least
 
 
+def test_query_scores_are_the_length_weighted_marginals_of_all_labellings(spark, data_dir):
+    folder, describe = str(data_dir / "sf0.001"), LineDescriber()
+    model = queries.quality_model(read_table(spark, folder, "documents"), folder)
+    scores = dict(rows(queries.quality_scores(spark, folder), "doc_id", "score"))
+    for doc_id, text in stored_rows(data_dir / "sf0.001", "documents", "doc_id", "text"):
+        if 0 < (n := len(lines_of(text))) <= 8:
+            own = np.pad(describe([text]).own_features, [(1, 1), (0, 0)])
+            evidence = [np.concatenate([own[i + 1], own[i], own[i + 2]]) @ model.weights for i in range(n)]
+            labellings = np.array(list(product((0, 1), repeat=n)))
+            mass = np.exp([row @ evidence + sum(model.transitions[pair] for pair in pairwise(row)) for row in labellings])
+            expected = np.average(mass @ labellings / mass.sum(), weights=list(map(len, lines_of(text))))
+            assert scores[doc_id] == pytest.approx(expected, abs=1e-6)
+
+
+def test_lines_of_held_out_documents_keep_their_label_in_any_company(spark, data_dir, table):
+    folder, chance = str(data_dir / "sf0.1"), random.Random(5)
+    documents = read_table(spark, folder, "documents")
+    held_out = rows(documents.join(read_table(spark, folder, "labels"), "doc_id").where(queries.is_held_out()), "quality", "text")
+    # A bad document may have good boilerplate, or be bad for repeating a line, so each gives its longest line.
+    longest = [(label, max(own, key=len)) for label, text in held_out if len(own := lines_of(text)) == len(set(own))]
+    pools = [[line for label, line in longest if label == wanted] for wanted in (0, 1)]
+    orders = [[1, 0] * 4, [1] * 4 + [0] * 4, [0, 0, 0, 1, 0, 0, 0], [1, 1, 1, 0, 1, 1, 1]]
+    texts = [(n, "\n".join(chance.choice(pools[label]) for label in orders[n])) for n in range(4) for _ in range(200)]
+    found = score_quality(table(DOCUMENTS, texts), queries.quality_model(documents, folder)).toArrow().to_pandas()
+    for n, order in enumerate(map(np.array, orders)):
+        is_right = np.stack(found.line_scores[found.doc_id == n]).round() == order
+        assert min(is_right[:, order == label].mean() for label in (0, 1)) >= 0.9
+    alternating, blocked, *_ = found.groupby("doc_id").score.mean()
+    assert alternating == pytest.approx(blocked, abs=0.1)
+
+
+def test_a_few_very_long_labelled_texts_are_enough_to_learn_from(table):
+    chance = random.Random(6)
+    texts = [(n, "\n".join((junk, prose)[n % 2](chance, 8) for _ in range(1_300))) for n in range(20)]
+    documents = table(DOCUMENTS, texts)
+    model = train_quality_model(documents, table(LABELS, [(n, n % 2) for n in range(20)]))
+    assert rows(drop_low_quality(documents, model), "doc_id") == [(n,) for n in range(1, 20, 2)]
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.001")
     labels, documents = read_table(spark, folder, "labels"), read_table(spark, folder, "documents")
