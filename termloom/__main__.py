@@ -8,7 +8,7 @@ from termloom.functions.distances import METRICS
 from termloom.functions.weights import SCHEMES
 from termloom.jobs.clustering import cluster_folder
 from termloom.jobs.index import create_index, refresh_index, search_index
-from termloom.jobs.ingest import ingest_corpus, ingest_metadata, ingest_reviews
+from termloom.jobs.ingest import detect_changes, ingest_corpus, ingest_metadata, ingest_reviews, list_corpus
 from termloom.jobs.ranking import rank_products
 from termloom.jobs.search import search_folder
 from termloom.jobs.tables import run_query
@@ -26,6 +26,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for path in paths:
             command.add_argument(path)
+        if "folder" in paths:
+            command.add_argument("--manifest", help="table of file_path and n_bytes that replaces listing the folder")
         return command
 
     rank = add("rank", rank_products, "review_files", "metadata_files", "output")
@@ -49,6 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("ingest-reviews", ingest_reviews, "files", "table", "quarantine")
     add("ingest-metadata", ingest_metadata, "files", "table", "quarantine")
     add("ingest-corpus", ingest_corpus, "folder", "table")
+    add("list-corpus", list_corpus, "folder", "output")
+    add("detect-changes", detect_changes, "folder", "earlier", "changes", "output")
 
     add("create-index", create_index, "table", "stop_list", "store")
     refresh = add("refresh-index", refresh_index, "changes", "store")

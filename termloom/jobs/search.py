@@ -23,6 +23,7 @@ def search_folder(
     n: int = 10,
     scheme: str | Sequence[str] = "tfidf",
     normalize: bool = False,
+    manifest: str | None = None,
 ) -> DataFrame:
     """Write the ``n`` documents of ``folder`` that are most relevant to a query to ``output``.
 
@@ -35,7 +36,7 @@ def search_folder(
         check_scheme(name)
     require_absent(spark, output)
     query = read_query(spark, query_file)
-    index = index_folder(spark, folder, stop_list)
+    index = index_folder(spark, folder, stop_list, manifest)
     report = materialize(with_report_line(top_documents_by_scheme(index, query, list(outputs), n, normalize)))
     for name, target in outputs.items():
         write_report(report.where(report.scheme == name), target)

@@ -175,7 +175,7 @@ def sink_cluster_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The snapshot files of all fourteen runs, written and read back as their sizes and checksums."""
     folder = scratch_path(spark, "snapshots")
     write_history(corpus_sweep(spark, sf_dir, keep_history=True), folder)
-    return CorpusFolder(spark, folder).manifest().withColumnRenamed("file_path", "file_name")
+    return CorpusFolder(spark, folder).checksums().withColumnRenamed("file_path", "file_name")
 
 
 SINK_CLUSTER_HISTORY_SQL = f"""WITH RECURSIVE {CORPUS_VECTORS}, {SWEEP_KMEANS}, {SNAPSHOT_LINES}

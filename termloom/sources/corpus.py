@@ -2,7 +2,7 @@
 
 Spark's file sources do not fit this job. They skip empty files and names that start with ``_`` or
 ``.``, each of which counts towards the size of the corpus and so towards every weight, and they
-hold the whole listing in one process. Here tasks list the tree level by level and read the files.
+hold the whole listing in one process. Here the listing is a table, and tasks read the files it names.
 """
 
 import hashlib
@@ -10,75 +10,100 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.common import total
 from termloom.functions.text import document_id
-from termloom.plans.frames import union_all
 from termloom.plans.joins import join_lookup
 from termloom.plans.parallel import task_count
-from termloom.plans.storage import Measured, measure
-from termloom.sources.filesystem import entries_of, exists, locate, qualify
+from termloom.plans.storage import measure
+from termloom.sources.filesystem import exists, locate, opens_directly, qualify
+from termloom.sources.listing import Listing, from_manifest, list_tree, reading_cost
+from termloom.sources.stores import CONTENTS, StoreFolder
 
-_LISTING = "file_path string, is_folder boolean, n_bytes bigint"
-_ENTRIES_PER_PAGE = 10_000
-_MIN_FOLDERS_PER_TASK = 8
 _MIN_BYTES_PER_TASK = 4 << 20
-_OPEN_COST_BYTES = 8 << 10
 _BYTES_PER_BATCH = 32 << 20
 _PARALLEL_REMOTE_READS = 16
 
 
 class CorpusFolder:
-    """A folder tree, listed once. ``listing`` has each file's ``n_bytes`` and its ``file_path`` within it."""
+    """A folder tree in any store that Spark can open, listed once.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._root = qualify(spark, folder)
-        if not exists(self._root):
+    With a ``manifest(file_path, n_bytes)`` the store is not listed, and the corpus is the files named there.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, manifest: DataFrame | None = None):
+        self._spark, self._root = spark, qualify(spark, folder)
+        if not exists(spark, self._root):
             raise FileNotFoundError(f"no such document folder: {folder}")
-        levels = list(_list_levels(spark, self._root))
-        self._cost = sum(level.totals["cost"] for level in levels)
-        self.n_files = sum(level.n_rows - level.totals["n_folders"] for level in levels)
-        self.listing = union_all(level.frame for level in levels).where("NOT is_folder")
+        self._listed = list_tree(spark, self._root) if manifest is None else from_manifest(manifest)
+
+    @property
+    def listing(self) -> DataFrame:
+        """Each file's ``file_path`` within the folder, ``n_bytes`` and ``modified_at``."""
+        return self._listed.files
+
+    @property
+    def n_files(self) -> int:
+        """The number of files, empty ones included."""
+        return self._listed.n_files
 
     @property
     def n_tasks(self) -> int:
         """How many tasks the files' sizes call for."""
-        return task_count(self.listing.sparkSession, self._cost, _MIN_BYTES_PER_TASK)
+        return task_count(self._spark, self._listed.cost, _MIN_BYTES_PER_TASK)
+
+    def part(self, listed: Listing) -> "CorpusFolder":
+        """The same folder with only some of its files."""
+        narrowed = copy(self)
+        narrowed._listed = listed
+        return narrowed
 
     def split_by_name(self) -> tuple["CorpusFolder", "CorpusFolder"]:
         """The files that have a name of their own, and those that share theirs."""
         named = self.listing.withColumn("doc_id", document_id("file_path"))
-        names = named.groupBy("doc_id").agg(F.count("*").alias("n"), _reading_cost().alias("cost"))
+        names = named.groupBy("doc_id").agg(F.count("*").alias("n"), reading_cost().alias("cost"))
         shared = measure(names.where("n > 1"), n_files=total("n"), cost=total("cost"))
-        unique, sharing = copy(self), copy(self)
-        sharing.n_files, sharing._cost = shared.totals["n_files"], shared.totals["cost"]
-        unique.n_files, unique._cost = self.n_files - sharing.n_files, self._cost - sharing._cost
-        unique.listing = join_lookup(named, shared, "doc_id", "left_anti")
-        sharing.listing = join_lookup(named, shared, "doc_id", "left_semi")
-        return unique, sharing
+        n_files, cost = shared.totals["n_files"], shared.totals["cost"]
+        unique, sharing = (join_lookup(named, shared, "doc_id", how) for how in ("left_anti", "left_semi"))
+        return (
+            self.part(Listing(unique, self.n_files - n_files, self._listed.cost - cost)),
+            self.part(Listing(sharing, n_files, cost)),
+        )
+
+    def contents(self) -> DataFrame:
+        """Every file as ``file_path`` and the bytes of its ``content``. A file that has vanished is an error."""
+        if opens_directly(self._root):
+            return self._map_files(_read_files, CONTENTS)
+        return StoreFolder(self._spark, self._root).fetch(self.listing)
 
     def read(self) -> DataFrame:
         """Every file as ``file_path``, ``doc_id``, ``n_bytes``, ``file_text``.
 
         Names, line ends and byte order marks are kept as they are. Files are read as UTF-8.
         """
-        return self._map_files(_read_files, "file_path string, content binary").select(
+        return self.contents().select(
             "file_path",
             document_id("file_path").alias("doc_id"),
             F.expr("bigint(octet_length(content)) AS n_bytes"),
             F.expr("make_valid_utf8(string(content)) AS file_text"),
         )
 
+    def checksums(self) -> DataFrame:
+        """Every file's ``file_path``, ``n_bytes`` and ``sha256``. Files that tasks can open may be of any size."""
+        if opens_directly(self._root):
+            return self._map_files(_hash_files, "file_path string, n_bytes bigint, sha256 string")
+        sums = ("bigint(octet_length(content)) AS n_bytes", "sha2(content, 256) AS sha256")
+        return self.contents().selectExpr("file_path", *sums)
+
     def manifest(self) -> DataFrame:
-        """Every file's ``file_path``, ``n_bytes`` and ``sha256``. Files are streamed and may be of any size."""
-        return self._map_files(_hash_files, "file_path string, n_bytes bigint, sha256 string")
+        """The :meth:`checksums` with each file's ``modified_at``: a record of the folder as it stands."""
+        return self.checksums().join(self.listing.select("file_path", "modified_at"), "file_path")
 
     def _map_files(self, work: Callable, schema: str) -> DataFrame:
         dealt = self.listing.select("file_path", "n_bytes").repartition(self.n_tasks, "file_path")
@@ -92,32 +117,6 @@ def as_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def _list_levels(spark: SparkSession, root: str) -> Iterator[Measured]:
-    folders = spark.range(1, numPartitions=1).selectExpr("'' AS file_path")
-    while True:
-        # One folder may hold every file, so its entries come in pages and are shared out at once.
-        entries = folders.mapInArrow(partial(_list_folders, root, _ENTRIES_PER_PAGE), _LISTING)
-        level = measure(entries.hint("rebalance", "file_path"), n_folders=F.count_if("is_folder"), cost=_reading_cost())
-        yield level
-        if not level.totals["n_folders"]:
-            return
-        n_tasks = task_count(spark, level.totals["n_folders"], _MIN_FOLDERS_PER_TASK)
-        folders = level.frame.where("is_folder").select("file_path").repartition(n_tasks)
-
-
-def _reading_cost() -> Column:
-    return total(F.col("n_bytes") + _OPEN_COST_BYTES)
-
-
-def _list_folders(root: str, page_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = locate(root)
-    folders = (f"{base}/{folder}".rstrip("/") for batch in batches for folder in batch["file_path"].to_pylist())
-    for page in batched((entry for folder in folders for entry in entries_of(filesystem, folder)), page_size):
-        paths, is_folder, n_bytes = zip(*page)
-        columns = [[path[len(base) + 1 :] for path in paths], is_folder, n_bytes]
-        yield pa.record_batch(columns, ["file_path", "is_folder", "n_bytes"])
-
-
 def _hash_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = locate(root)
 

@@ -9,7 +9,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*)?", re.DOTALL)
@@ -31,29 +31,29 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return filesystem, root.rstrip("/") + path
 
 
-def exists(uri: str) -> bool:
-    """Whether a file or folder is there."""
-    filesystem, path = locate(uri)
-    return filesystem.get_file_info(path).type != fs.FileType.NotFound
+def is_mounted(uri: str) -> bool:
+    """Whether a qualified URI names a path of the operating system."""
+    return uri.startswith("file:")
+
 
+def opens_directly(uri: str) -> bool:
+    """Whether :func:`locate` reaches an existing URI. Arrow may lack a store's library or its credentials."""
+    try:
+        filesystem, path = locate(uri)
+        return filesystem.get_file_info(path).type != fs.FileType.NotFound
+    except (OSError, ArrowException):
+        return False
 
-def entries_of(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
-    """The path of each entry of a folder, whether it is a folder itself, and its size.
 
-    A mounted folder is streamed. Arrow hands over the entries of a remote one only all at once.
-    """
-    if not isinstance(filesystem, fs.LocalFileSystem):
-        for info in filesystem.get_file_info(fs.FileSelector(folder)):
-            yield info.path, info.type == fs.FileType.Directory, info.size or 0
-        return
-    with os.scandir(folder) as entries:
-        for entry in entries:
-            yield entry.path, entry.is_dir(), 0 if entry.is_dir() else entry.stat().st_size
+def exists(spark: SparkSession, path: str | os.PathLike) -> bool:
+    """Whether Spark finds a file or folder there."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output path that is taken, before any work is spent on filling it."""
-    if exists(qualify(spark, path)):
+    if exists(spark, path):
         raise FileExistsError(f"output path already exists: {path}")
 
 

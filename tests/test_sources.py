@@ -45,7 +45,7 @@ def test_a_folder_tree_is_read_without_losing_a_file_or_a_byte(spark, tmp_path):
 
 
 def test_a_flat_folder_is_listed_in_pages_and_shared_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("termloom.sources.corpus._ENTRIES_PER_PAGE", 7)
+    monkeypatch.setattr("termloom.sources.listing._ENTRIES_PER_PAGE", 7)
     with configured(spark, MANY_PARTITIONS):
         listing = CorpusFolder(spark, write_files(tmp_path, [(f"{n}.txt", "") for n in range(100)])).listing
     sizes = [size for _, size in listing.groupBy(F.spark_partition_id()).count().collect()]
