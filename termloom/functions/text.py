@@ -19,6 +19,13 @@ def tokens_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_NEXT_TOKEN), 1)
 
 
+def passage_of(text: Column | str, first: Column, n_tokens: int) -> Column:
+    """A text verbatim from its token number ``first``, counted from 0, over ``n_tokens`` or to its last token."""
+    gap = f"[{_WHITE_SPACE},.]"
+    with_gaps = F.regexp_extract_all(text, F.lit(f"{_TOKEN}{gap}*+"), 0)
+    return F.regexp_replace(F.array_join(F.slice(with_gaps, first + 1, n_tokens), ""), rf"(?<!{gap}){gap}++\z", "")
+
+
 def letters_and_digits(token: Column | str) -> Column:
     """A token without anything but its ASCII letters and digits: ``e-mail`` gives email."""
     # Most tokens have nothing to lose, and finding that out is cheaper than copying them.

@@ -111,6 +111,12 @@ def extract_terms(documents: DataFrame, stop_list: StopList) -> DataFrame:
     return _clean(tokenize(documents), stop_list)
 
 
+def place_terms(documents: DataFrame, stop_list: StopList) -> DataFrame:
+    """:func:`extract_terms` with each term's ``place`` among all tokens of its text, counted from 0."""
+    tokens = documents.select("*", F.posexplode(tokens_of("text")).alias("place", "token"))
+    return _clean(tokens.drop("text"), stop_list)
+
+
 def count_terms_per_text(texts: DataFrame, stop_list: StopList, n_texts: int) -> DataFrame:
     """Count ``tf`` per ``term`` and the columns other than ``text``, which few rows may share.
 
@@ -142,9 +148,8 @@ def locate_terms(texts: DataFrame, stop_list: StopList) -> DataFrame:
     if stop_list.is_inline:
         listed = texts.select(*keys, _terms_of_text(stop_list).alias("terms"))
     else:
-        tokens = texts.select(*keys, F.posexplode(tokens_of("text")).alias("place", "token"))
         in_order = F.sort_array(F.collect_list(F.struct("place", "term")))
-        listed = _clean(tokens, stop_list).groupBy(*keys).agg(in_order["term"].alias("terms"))
+        listed = place_terms(texts, stop_list).groupBy(*keys).agg(in_order["term"].alias("terms"))
     by_term = F.expr("sort_array(transform(terms, (term, position) -> struct(term, position)))")
     run = "struct(terms[start] AS term, slice(positions, start + 1, end - start) AS positions)"
     return (

@@ -16,6 +16,8 @@ from termloom.search import quality, single, variants
 from termloom.search.batch import KeywordSearch, product_hits, search_postings
 from termloom.search.keywords import describe_queries, single_query, weigh_queries
 from termloom.search.phrases import find_phrases, store_positions
+from termloom.search.scoring import top_matches
+from termloom.search.snippets import with_snippets
 from termloom.search.spelling import suggest_spellings
 from termloom.sources.postings import PostingFiles
 from termloom.sources.tables import read_table
@@ -162,10 +164,13 @@ keywords AS (
 
 
 def approx_batch_search(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The saved queries' hits from only the documents with a strong keyword, which may miss a few."""
+    """The saved queries' best matches, for which only the documents with a strong keyword are scored."""
     return variants.approximate_hits(corpus_index(spark, sf_dir), read_table(spark, sf_dir, "saved_queries"))
 
 
+APPROX_BATCH_SEARCH_SQL = f"WITH {SAVED_SEARCH} FROM hits WHERE round(score, 9) > 0"
+
+
 def inverted_index_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved queries' best matches, answered from the stored inverted index alone."""
     index, path = corpus_index(spark, sf_dir), scratch_path(spark, "inverted-index")
@@ -176,6 +181,38 @@ def inverted_index_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 INVERTED_INDEX_SEARCH_SQL = f"WITH {SAVED_SEARCH} FROM hits WHERE round(score, 9) > 0"
 
 
+def search_snippets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each saved query's best matches, with the twenty tokens of each that best cover its keywords."""
+    search = saved_search(spark, sf_dir)
+    hits = top_matches(search.scores(), 10).drop("score")
+    return with_snippets(hits, search.keywords.frame, corpus_documents(spark, sf_dir), stop_list(spark, sf_dir))
+
+
+SEARCH_SNIPPETS_SQL = rf"""WITH {SAVED_SEARCH},
+shown AS (
+    SELECT query_id, rank, doc_id, file_path, regexp_extract_all(file_text, {sql.TOKEN_PATTERN}) AS words,
+           regexp_split_to_array(file_text, {sql.TOKEN_PATTERN}) AS gaps
+    FROM hits JOIN files ON doc_id = string_split(file_path, '/')[-1] WHERE round(score, 9) > 0
+),
+placed AS (SELECT query_id, file_path, unnest(words) AS token, generate_subscripts(words, 1) - 1 AS place FROM shown),
+cleaned AS (SELECT *, {sql.LOWER_TOKEN} AS lower, regexp_replace(lower, '[^A-Za-z0-9]', '', 'g') AS term FROM placed),
+highlighted AS (FROM cleaned SEMI JOIN matched USING (query_id, term) WHERE lower NOT IN (FROM stops)),
+starts AS (SELECT query_id, doc_id, file_path, unnest(range(greatest(len(words) - 19, 1))) AS start FROM shown),
+passages AS (
+    SELECT query_id, doc_id, file_path, start, count(DISTINCT term) AS n_keywords, list(place ORDER BY place) AS places
+    FROM starts JOIN highlighted USING (query_id, file_path) WHERE place BETWEEN start AND start + 19 GROUP BY ALL
+),
+best AS (
+    FROM passages QUALIFY row_number() OVER (
+        PARTITION BY query_id, doc_id ORDER BY n_keywords DESC, len(places) DESC, file_path, start) = 1
+)
+SELECT query_id, rank, doc_id, file_path, start::INT AS first_token, n_keywords::INT AS n_keywords,
+       array_to_string([if(i > start, gaps[i + 1], '') || words[i + 1]
+                        FOR i IN range(start, least(start + 20, len(words)))], '') AS snippet,
+       places::INT[] AS highlights
+FROM best JOIN shown USING (query_id, doc_id, file_path)"""
+
+
 def phrase_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents that hold a saved query's terms together and in order, found from stored positions."""
     stops = stop_list(spark, sf_dir)

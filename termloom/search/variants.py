@@ -10,13 +10,14 @@ from termloom.operators.index import Index
 from termloom.operators.vectors import Vectors
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import top_rows
-from termloom.plans.storage import materialize, measure
+from termloom.plans.storage import Measured, materialize, measure
 from termloom.search.batch import KeywordSearch
 from termloom.search.keywords import match_keywords, weigh_queries
 from termloom.search.scoring import best_first, cosine_scores, pair_scores, scores_above, top_hits, top_matches
 
 _DOCUMENTS_PER_HIT = 20
 _HIGHEST_FLOOR = 0.1
+_TIE_MARGIN = 1e-8
 
 
 def approximate_hits(index: Index, queries: DataFrame, n: int = 10, scheme: str = "tfidf") -> DataFrame:
@@ -24,28 +25,42 @@ def approximate_hits(index: Index, queries: DataFrame, n: int = 10, scheme: str
 
     A score is a sum over a query's m keywords, so a document that reaches some floor owes at least an
     m-th of it to its strongest keyword. Only such documents are scored, which spares the many that hold
-    nothing but a common word. The floor is estimated from the term statistics; a hit can be missed only
-    where it was set too high.
+    nothing but a common word. The floor is estimated from the term statistics, and it is proven once ``n``
+    documents reach it. Where they do not, the query is scored again from the least of its ``n`` best so far,
+    or from 0 if it has fewer. A bad estimate thus costs time, but no hit.
     """
     weight = term_weight(scheme, index.n_files)
-    keywords = measure(_with_bars(index, weigh_queries(index, queries), weight, n))
+    keywords = measure(_with_floors(index, weigh_queries(index, queries), weight, n))
     asked = keywords.frame.select("term", F.lit(True).alias("is_keyword")).distinct()
     postings = join_lookup(index.frequencies, replace(keywords, frame=asked), "term", "left", index.term_load)
     held = F.collect_list(F.when(F.col("is_keyword"), F.struct("term", weight.alias("weight"))))
     documents = postings.groupBy("doc_id").agg(F.sqrt(F.sum(weight * weight)).alias("norm"), held.alias("held"))
-
-    entries = documents.where("norm > 0").selectExpr("doc_id", "norm", "map_from_entries(held) AS own", "inline(held)")
-    strong = join_lookup(entries, keywords, "term", load=index.term_load).where("weight >= bar * norm")
+    holders = materialize(documents.where("norm > 0 AND size(held) > 0"))
+
+    found = materialize(top_matches(_scores_from_floor(holders, keywords, index), n))
+    reached = found.where(F.col("rank") == n).selectExpr("query_id", f"score - {_TIE_MARGIN} AS reached")
+    unproven = keywords.frame.join(reached, "query_id", "left").withColumn("reached", F.zeroifnull("reached"))
+    unproven = measure(unproven.where("reached < floor").drop("floor").withColumnRenamed("reached", "floor"))
+    if not unproven.n_rows:
+        return found
+    again = top_matches(_scores_from_floor(holders, unproven, index), n)
+    return found.join(unproven.broadcast_if_small(), "query_id", "left_anti").unionByName(again)
+
+
+def _scores_from_floor(holders: DataFrame, keywords: Measured, index: Index) -> DataFrame:
+    """Exact scores that include those of all documents reaching their query's ``floor``."""
+    entries = holders.selectExpr("doc_id", "norm", "map_from_entries(held) AS own", "inline(held)")
+    strong = join_lookup(entries, keywords, "term", load=index.term_load)
+    strong = strong.where("weight * size(terms) * query_weight >= floor * norm")
     summed = F.expr("aggregate(terms, 0D, (so_far, keyword) -> so_far + coalesce(own[keyword], 0))")
-    scores = strong.groupBy("doc_id", "query_id").agg(F.max(summed * F.expr("query_weight / norm")).alias("score"))
-    return top_matches(scores, n)
+    return strong.groupBy("doc_id", "query_id").agg(F.max(summed * F.expr("query_weight / norm")).alias("score"))
 
 
-def _with_bars(index: Index, keywords: DataFrame, weight: Column, n: int) -> DataFrame:
-    """Each keyword with all ``terms`` of its query, and the ``bar`` that one of them must clear.
+def _with_floors(index: Index, keywords: DataFrame, weight: Column, n: int) -> DataFrame:
+    """Each keyword with all ``terms`` of its query, and the ``floor`` that ``n`` documents are likely to score.
 
     A keyword that many documents hold once is likely to weigh, in ``n`` of them, what it would in a text
-    of average norm. The greatest such weight is the query's floor.
+    of average norm. The floor is what the greatest such weight adds to a score.
     """
     as_usual = index.terms.frame.withColumn("tf", F.expr("occurrences / df"))
     average_norm = as_usual.agg(F.sqrt(F.sum(F.col("df") * weight * weight) / max(index.n_files, 1))).scalar()
@@ -56,7 +71,7 @@ def _with_bars(index: Index, keywords: DataFrame, weight: Column, n: int) -> Dat
         "term",
         "query_weight",
         F.collect_list("term").over(query).alias("terms"),
-        (F.least(F.max("mark").over(query), F.lit(_HIGHEST_FLOOR)) / F.count("*").over(query)).alias("bar"),
+        (F.least(F.max("mark").over(query), F.lit(_HIGHEST_FLOOR)) * F.col("query_weight")).alias("floor"),
     )
 
 

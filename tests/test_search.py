@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 
@@ -137,3 +138,14 @@ def test_approximate_search_finds_nine_hits_in_ten_with_their_true_scores(spark,
     assert checked["score"].tolist() == pytest.approx(checked["true"].tolist())
     exact = run_sql(BATCH_SEARCH_SQL, folder).to_pandas().query("score > 0")
     assert len(found.merge(exact, on=["query_id", "doc_id"])) >= 0.9 * len(exact)
+
+
+def test_approximate_search_finds_keywords_that_only_long_documents_hold(spark, table, any_size):
+    chance, vocabulary = random.Random(4), [f"w{n}" for n in range(3_000)]
+    texts = [chance.sample(vocabulary, chance.choice([3, 20, 20, 60])) for _ in range(1_500)]
+    texts += [[*chance.sample(vocabulary, 400), "appendix"] for _ in range(250)]
+    texts += [["notes", "w1"]] * 4 + [[*chance.sample(vocabulary, 300), "notes"] for _ in range(220)]
+    index = index_of(spark, [(f"d{n:04}", " ".join(words)) for n, words in enumerate(texts)])
+    queries = table(QUERIES, enumerate(["appendix", "notes", "appendix notes", "appendix w7 w8", "w9"]))
+    exact = [(*key, pytest.approx(score)) for *key, score in rows(KeywordSearch(index, queries).hits())]
+    assert rows(variants.approximate_hits(index, queries)) == exact
