@@ -31,6 +31,21 @@ def chunks(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by the integer ``key``, in batches of about ``n_rows`` that never split a key's rows."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        keys, start = held[key].to_numpy(), 0
+        while start + n_rows < len(keys) and keys[start + n_rows - 1] != keys[-1]:
+            end = int(np.searchsorted(keys, keys[start + n_rows - 1], "right"))
+            yield held[start:end]
+            start = end
+        held = held[start:]
+    if held:
+        yield held
+
+
 def code_points(text: str) -> np.ndarray:
     """A text as an array of its code points."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

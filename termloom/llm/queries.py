@@ -15,7 +15,7 @@ from termloom.llm.line_dedup import drop_repeated_lines
 from termloom.llm.mixing import mix_sources
 from termloom.llm.prefix_trie import build_trie
 from termloom.llm.quality import THRESHOLD, score_quality, train_quality_model
-from termloom.llm.repeats import remove_repeats
+from termloom.llm.repeats import remove_repeats, repeat_groups
 from termloom.llm.reply_trees import chain_turns
 from termloom.llm.sanitise import sanitise
 from termloom.llm.tables import read_table
@@ -185,6 +185,11 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every maximal repeat of 100 bytes or more, with all its occurrences."""
+    return repeat_groups(read_table(spark, sf_dir, "documents"))
+
+
 def boilerplate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines of each document are boilerplate, and a digest of the others."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")

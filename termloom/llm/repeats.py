@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.arrays import mix, utf8
+from termloom.llm.arrays import mix, utf8, whole_groups
 from termloom.llm.columns import text_tag
 from termloom.llm.fragments import FragmentCutter
 from termloom.llm.rows import store
@@ -57,9 +57,10 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, group_size: int
 
     Returns a row for every row: ``doc_id``, ``n_bytes``, ``removed`` (the ``start`` and ``end`` of each
     maximal removed run), ``kept_bytes``, and ``kept_text``, in which the rest of a character that was cut
-    in two reads as U+FFFD. A null text is empty and a null id is the largest. Different texts under one
-    id come in a fixed order, while repeated rows do not precede each other and get the same result. Other
-    columns are ignored, and an empty table gives an empty result.
+    in two reads as U+FFFD. A null text is empty, a very long one is cut in overlapping stretches that lose
+    no match, and a null id is the largest. Different texts under one id come in a fixed order, while repeated
+    rows do not precede each other and get the same result. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     texts = _texts(documents)
     index = _build_index(texts, min_length, group_size, _outermost)
@@ -91,21 +92,21 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, group_size: int
 
 
 def repeat_groups(documents: DataFrame, min_length: int = 100, group_size: int = 512) -> DataFrame:
-    """Every occurrence of the repeats that :func:`remove_repeats` acts on, the earliest included.
-
-    Returns ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start`` in bytes. Every repeat is
-    maximal in the whole texts, however long: another byte on either side would lose an occurrence. Together
-    they cover every repeated string of ``min_length`` bytes. A repeat that is nothing but a chain of more
-    frequent ones may be listed as those only, and in periodic text one that is longer than ``min_length``
-    may lack some of its overlapping occurrences. Repeated rows are one text; other odd rows are treated as
-    in :func:`remove_repeats`.
+    """Every maximal repeat of ``min_length`` bytes or more, with a row for each of its occurrences.
+
+    A repeat is maximal if another byte on either side would lose an occurrence. The fragments show where
+    repeats may begin, and from there they are followed through the whole texts, however long. Occurrences
+    may overlap, so a run of n equal bytes or a family of n near copies has on the order of n² of them.
+
+    Returns ``repeat_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start`` in bytes. Repeated rows are
+    one text; other odd rows are treated as in :func:`remove_repeats`.
     """
     texts = _texts(documents)
-    index = _build_index(texts, min_length, group_size, _all)
-    found = index.repeats.join(index.places.drop("length"), _FRAGMENT)
-    parts = store(found.select("repeat_id", "length", *_TEXT, F.expr("start + offset AS start")).distinct())
+    index = _build_index(texts, min_length, group_size, _one_per_offset)
+    found = store(index.repeats.select(*_FRAGMENT, "offset")).join(index.places, _FRAGMENT)
+    starts = found.select(*_TEXT, F.expr("start + offset AS start"))
     doc_id = F.nullif("doc", F.lit(_NO_ID)).alias("doc_id")
-    return whole_repeats(parts, texts).select("repeat_id", "length", "n_occurrences", doc_id, "start")
+    return whole_repeats(starts, texts, min_length).select("repeat_id", "length", "n_occurrences", doc_id, "start")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -197,7 +198,7 @@ def _find_repeats(
 def _scan(fragments: DataFrame, window: int, report: _Report) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_fragments = max(_SUFFIX_BYTES_PER_SCAN // window**2, 1)
-        return (_repeats_in(groups, window, report) for groups in _whole_groups(batches, n_fragments))
+        return (_repeats_in(groups, window, report) for groups in whole_groups(batches, "anchor", n_fragments))
 
     grouped = fragments.repartition(full_width(fragments.sparkSession), "anchor").sortWithinPartitions("anchor")
     return grouped.mapInArrow(
@@ -205,21 +206,6 @@ def _scan(fragments: DataFrame, window: int, report: _Report) -> DataFrame:
     )
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by anchor, in batches of about ``n_rows`` that never split an anchor's rows."""
-    held = None
-    for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
-        anchors, start = held["anchor"].to_numpy(), 0
-        while start + n_rows < len(anchors) and anchors[start + n_rows - 1] != anchors[-1]:
-            end = int(np.searchsorted(anchors, anchors[start + n_rows - 1], "right"))
-            yield held[start:end]
-            start = end
-        held = held[start:]
-    if held:
-        yield held
-
-
 def _repeats_in(fragments: pa.RecordBatch, window: int, report: _Report) -> pa.RecordBatch:
     doc, tag, start, copies = (fragments[name].to_numpy() for name in (*_PLACE, "copies"))
     _, group, sizes = np.unique(fragments["anchor"], return_inverse=True, return_counts=True)
@@ -245,8 +231,8 @@ def _repeats_in(fragments: pa.RecordBatch, window: int, report: _Report) -> pa.R
     return pa.record_batch([*owners.columns, *(values[chosen] for values in columns.values())], [*_FRAGMENT, *columns])
 
 
-def _all(fragment: np.ndarray, repeats: dict[str, np.ndarray]) -> np.ndarray:
-    return np.arange(len(fragment))
+def _one_per_offset(fragment: np.ndarray, repeats: dict[str, np.ndarray]) -> np.ndarray:
+    return np.unique(fragment << 32 | repeats["offset"], return_index=True)[1]
 
 
 def _outermost(fragment: np.ndarray, repeats: dict[str, np.ndarray]) -> np.ndarray:

@@ -120,31 +120,48 @@ def test_a_repeat_stays_whole_where_it_crosses_or_ends_in_a_more_frequent_passag
     ]
 
 
+def all_maximal_repeats(texts: dict[int, bytes], min_length: int) -> list[tuple[int, list]]:
+    """The length and the places of every maximal repeat, by following each repeated window byte by byte."""
+    windows, found = defaultdict(list), []
+    for doc, text in sorted(texts.items()):
+        for start in range(len(text) - min_length + 1):
+            windows[text[start : start + min_length]].append((doc, start))
+    pending = [(min_length, places) for places in windows.values()]
+    for length, places in pending:
+        if len({texts[doc][start - 1] if start else object() for doc, start in places}) > 1:
+            parts = defaultdict(list)
+            for doc, start in places:
+                parts[texts[doc][start + length : start + length + 1] or object()].append((doc, start))
+            found += [(length, places)] * (len(parts) > 1)
+            pending += [(length + 1, part) for part in parts.values()]
+    return sorted(found)
+
+
+def listed(groups) -> list[tuple[int, list]]:
+    places = defaultdict(list)
+    for *repeat, doc, start in rows(groups):
+        places[tuple(repeat)].append((doc, start))
+    assert all(n_occurrences == len(own) for (_, _, n_occurrences), own in places.items())
+    return sorted((length, own) for (_, length, _), own in places.items())
+
+
+def test_groups_query_lists_every_maximal_repeat_with_all_its_occurrences(spark, data_dir):
+    folder = data_dir / "sf0.001"
+    texts = {doc: text.encode() for doc, text in stored_rows(folder, "documents", "doc_id", "text")}
+    assert listed(queries.maximal_repeat_groups(spark, str(folder))) == all_maximal_repeats(texts, 100)
+
+
 @pytest.mark.usefixtures("nothing_fits")
-def test_groups_are_maximal_and_complete_and_cover_every_repeated_window(table):
-    chance, window = random.Random(11), 30
-    passages = ["".join(chance.choices("abcdefgé\0", k=chance.randint(10, 200))) for _ in range(8)]
-    texts = ["".join(chance.choices(passages, k=chance.randint(1, 5))).encode() for _ in range(30)]
-
-    def places_of(piece: bytes) -> list[tuple[int, int]]:
-        ahead = re.compile(b"(?=%s)" % re.escape(piece))
-        return [(doc, match.start()) for doc, text in enumerate(texts) for match in ahead.finditer(text)]
-
-    groups, covered, windows = defaultdict(list), set(), defaultdict(set)
-    found = repeat_groups(table(DOCUMENTS, enumerate(map(bytes.decode, texts))), min_length=window)
-    for repeat_id, length, n_occurrences, doc, start in rows(found):
-        groups[repeat_id, n_occurrences, texts[doc][start : start + length]].append((doc, start))
-        covered |= {(doc, place) for place in range(start, start + length - window + 1)}
-    for (_, n_occurrences, piece), places in groups.items():
-        assert places == places_of(piece) and len(places) == n_occurrences
-        assert len({texts[doc][:start][-1:] or object() for doc, start in places}) > 1
-        assert len({texts[doc][start + len(piece) :][:1] or object() for doc, start in places}) > 1
-    assert len({piece for *_, piece in groups}) == len(groups)
-
-    for doc, text in enumerate(texts):
-        for start in range(len(text) - window + 1):
-            windows[text[start : start + window]].add((doc, start))
-    assert covered == set().union(*(places for places in windows.values() if len(places) > 1))
+def test_chains_of_frequent_passages_periodic_texts_and_crowded_buckets(table, monkeypatch):
+    monkeypatch.setattr("termloom.llm.whole_repeats._BYTES_PER_BUCKET", 4_000)
+    chance = random.Random(11)
+    passages = ["".join(chance.choices("abcdefgé\0", k=chance.randint(10, 120))) for _ in range(6)]
+    texts = ["".join(chance.choices(passages, k=chance.randint(1, 4))) for _ in range(30)]
+    whole, line = ("".join(chance.choices("abcdefgh", k=n)) for n in (400, 40))
+    texts += [whole, whole, whole[:300], whole[100:], "xyz" * 18, "yzx" * 14]
+    texts += [f"{n}{line}{n}{n}{n}" for n in range(40)]
+    found = repeat_groups(table(DOCUMENTS, enumerate(texts)), min_length=30)
+    assert listed(found) == all_maximal_repeats(dict(enumerate(map(str.encode, texts))), 30)
 
 
 def test_odd_rows_long_texts_and_clashing_columns(table):
