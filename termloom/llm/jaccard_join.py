@@ -53,7 +53,8 @@ def near_copies(
     (how many other rows it is linked to, copies included), ``kept`` (whether it is the row that names its
     class) and ``text_tag``. A text of under ``shingle_words`` words is one shingle, and null, empty and
     blank texts are copies of each other. A null id counts as the largest, and repeated rows are copies
-    that get the same result. Other columns are ignored, and an empty table gives an empty result.
+    that get the same result. A text of any length is shingled whole. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or not 0 < tolerance < 1 or shingle_words < 1 or cell_size < 1:
         raise ValueError("threshold and tolerance must lie between 0 and 1, and the sizes be positive")

@@ -1,5 +1,6 @@
 """Splitting many texts at once into words, each reduced to a 64-bit hash."""
 
+import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -11,6 +12,8 @@ from termloom.llm.arrays import BASE, N_CODE_POINTS, RollingHash, all_characters
 # Scripts that are written without spaces: Thai and Lao, Japanese kana, and Chinese characters.
 _UNSPACED = ((0x0E00, 0x0F00), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32400))
 _STRETCH_CHARACTERS = 1 << 17
+# Polynomial hashes modulo 2**64 collide on certain long words whatever their base, so those get a real hash.
+_LONGEST_ROLLED_WORD = 32
 _SPACE = re.compile(r"\s")
 
 
@@ -67,7 +70,11 @@ class WordSplitter:
             starts = np.flatnonzero(in_word & ~joins_previous[:-1])
             ends = np.flatnonzero(in_word & ~joins_previous[1:]) + 1
             self._rolling.load(folded)
-            yield mix(self._rolling.between(starts, ends)), starts + origin, ends + origin
+            hashes = mix(self._rolling.between(starts, ends))
+            for word in np.flatnonzero(ends - starts > _LONGEST_ROLLED_WORD).tolist():
+                letters = folded[starts[word] : ends[word]].tobytes()
+                hashes[word] = int.from_bytes(hashlib.blake2b(letters, digest_size=8).digest())
+            yield hashes, starts + origin, ends + origin
             origin = end
 
 

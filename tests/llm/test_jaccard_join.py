@@ -129,3 +129,9 @@ def test_odd_rows_long_texts_and_clashing_columns(table):
 
 def test_empty_table(table):
     assert near_copies(table(DOCUMENTS, [])).count() == 0
+
+
+def test_long_words_that_defeat_polynomial_hashes_are_told_apart(table):
+    # The Thue-Morse word and its complement.
+    documents = [(flip, "".join("ab"[(n.bit_count() + flip) % 2] for n in range(1024))) for flip in (0, 1)]
+    assert rows(near_copies(table(DOCUMENTS, documents)), "doc_id", "class_id") == [(0, 0), (1, 1)]
