@@ -42,8 +42,8 @@ def exact_copies(
 
     Returns a row for every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and
     ``text_tag``. A null text equals the empty text. A null id stays only in a group without other ids.
-    Repeated rows each count, and exactly one row of a group is ``kept``. Other columns are ignored, and
-    an empty table gives an empty result.
+    Repeated rows each count, and exactly one row of a group is ``kept``. A text of any length is compared
+    whole. Other columns are ignored, and an empty table gives an empty result.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', got {keep!r}")

@@ -41,8 +41,8 @@ def sanitise(
     Returns every row with all its columns, ``sanitised`` and ``spans``; these replace columns of the
     same name. A span has ``start`` and ``end`` in code points, ``kind`` (a detector's, or ``term``) and
     ``replacement``. Spans are ordered by start and then as the detectors are listed; they may overlap,
-    and one that lies inside an earlier span adds nothing to the text. A null text is empty, repeated rows
-    each count and get the same result, and an empty table gives an empty result.
+    and one that lies inside an earlier span adds nothing to the text. A null text is empty, a very long one
+    is searched whole, repeated rows each count and get the same result, and an empty table gives an empty result.
     """
     if not detectors or not 0 < threshold <= 1:
         raise ValueError("sanitising needs a detector and a threshold above 0 and up to 1")

@@ -72,9 +72,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     Returns every row with all its columns and ``host``, ``path``, ``rule`` and ``pattern`` (the best
     fitting one of each kind, or null) and ``verdict``; these replace columns of the same name. The host
     runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z in lower case, and the path from
-    there to a ``?`` or ``#``. Both are empty for a URL that is null or has no ``://``. Repeated rows are
-    judged alike. Rules that are null, empty or of an unknown kind or verdict are ignored, and either
-    table may be empty.
+    there to a ``?`` or ``#``. Both are empty for a URL that is null or has no ``://``. A very long URL is
+    judged whole, and repeated rows alike. Rules that are null, empty or of an unknown kind or verdict are
+    ignored, and either table may be empty.
     """
     rows = packed(pages, url=or_empty("url"))
     urls = store(rows.select("url").distinct())

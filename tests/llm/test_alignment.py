@@ -22,8 +22,8 @@ from termloom.settings import BROADCAST_LIMIT
 from tests.llm.support import DOCUMENTS, prose, stored_rows
 from tests.support import configured, rows
 
-ODD_PARTS = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\x85", "▁", "\0", "'s", "'", "12", "é", "漢", "🙂"]
-ODD_PARTS += ["the", "a", ".", "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "�", "﻿", "᠎"]
+ODD_PARTS = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\x85", "▁", "\0", "�", "﻿", "᠎"]
+ODD_PARTS += ["the", "a", ".", "'s", "'", "12", "é", "漢", "🙂", "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -88,10 +88,10 @@ def brute_force(documents, groups_of) -> list[tuple]:
     return sorted(map(describe, grouped))
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_query_agrees_with_brute_force(spark, data_dir, groups_of, name):
-    documents = stored_rows(data_dir / name, "documents", "doc_id", "text")
-    assert rows(queries.tokenizer_alignment(spark, str(data_dir / name))) == brute_force(documents, groups_of)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"], indirect=True)
+def test_query_agrees_with_brute_force(spark, folder, groups_of):
+    documents = stored_rows(folder, "documents", "doc_id", "text")
+    assert rows(queries.tokenizer_alignment(spark, str(folder))) == brute_force(documents, groups_of)
 
 
 def test_aligning_word_by_word_equals_encoding_whole_texts(table, files, groups_of):

@@ -1,11 +1,13 @@
 """All messages in this module are made up for the tests."""
 
+import hashlib
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.llm import reply_trees
+from termloom.llm import queries, reply_trees
 from termloom.llm.chat import (
     CONTROL_STRINGS,
     escape,
@@ -16,7 +18,9 @@ from termloom.llm.chat import (
     unescape,
 )
 from termloom.llm.reply_trees import best_branches, chain_turns
-from termloom.llm.tables import SCHEMAS
+from termloom.llm.tables import SCHEMAS, read_table
+from tests.compare import assert_same_rows
+from tests.llm.support import run_sql, stored_rows
 from tests.support import MANY_PARTITIONS, configured, plan_of, rows
 
 MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
@@ -137,3 +141,16 @@ def test_turns_come_as_pieces_with_their_own_loss_spans(table):
 
 def test_empty_table(table):
     assert format_reply_trees(chain_turns(table(SCHEMAS["conversations"], []))).count() == 0
+
+
+def test_digests_agree_with_their_statement_and_with_joining_the_turns_in_python(spark, data_dir):
+    folder, expected = data_dir / "sf0.01", []
+    given = sorted(stored_rows(folder, "conversations", "conv_id", "turn", "role", "text"))
+    for conv_id, (*own,) in groupby(given, lambda turn: turn[0]):
+        lines = "".join(f"{role}\n{text}\n" for *_, role, text in own)
+        learned = "".join(text for *_, role, text in own if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, learned)]
+        expected.append((conv_id, len(own), digests[0], len(learned), digests[1]))
+    found = queries.conversation_digests(read_table(spark, str(folder), "conversations"))
+    assert rows(found.drop("formatted_chars")) == expected
+    assert_same_rows(found, run_sql(queries.CONVERSATION_DIGESTS_SQL, folder))

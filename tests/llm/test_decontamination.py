@@ -90,7 +90,8 @@ def test_items_of_one_to_four_words_are_found_unless_the_caller_rules_them_out(t
 def test_query_finds_edited_items_as_the_plain_distance_does(spark, table, tmp_path):
     chance = random.Random(7)
     items = [words(chance, n) for n in (3, 9, 20, 41)]
-    texts = [words(chance, 9) + edited(chance, item, n % len(item)) + words(chance, 9) for item in items for n in range(12)]
+    quotes = [edited(chance, item, n % len(item)) for item in items for n in range(12)]
+    texts = [words(chance, 9) + quote + words(chance, 9) for quote in quotes]
     for name, schema, given in (("documents", DOCUMENTS, texts), ("benchmark", BENCHMARK, items)):
         table(schema, enumerate(map(" ".join, given))).write.parquet(str(tmp_path / f"{name}.parquet"))
     held = ([i for i, item in enumerate(items) if plain_distance(item, text) <= len(item) // 5] for text in texts)

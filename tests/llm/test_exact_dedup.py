@@ -1,10 +1,13 @@
+import hashlib
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from termloom.llm import queries
 from termloom.llm.exact_dedup import distinct_texts, drop_exact_copies, exact_copies, merge_runs, sha256
 from tests.compare import assert_same_rows
-from tests.llm.support import DOCUMENTS, run_sql
+from tests.llm.support import DOCUMENTS, run_sql, stored_rows
 from tests.support import plan_of, rows
 
 
@@ -75,3 +78,14 @@ def test_empty_table_and_bad_arguments(table):
     assert drop_exact_copies(table(DOCUMENTS, [])).count() == 0
     with pytest.raises(ValueError):
         exact_copies(table(DOCUMENTS, []), keep="first")
+
+
+def test_query_agrees_with_grouping_texts_in_python(spark, data_dir):
+    groups = defaultdict(list)
+    for doc_id, text in stored_rows(data_dir / "sf0.01", "documents", "doc_id", "text"):
+        groups[text or ""].append(doc_id)
+    assert rows(queries.exact_copy_groups(spark, str(data_dir / "sf0.01"))) == sorted(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )

@@ -106,14 +106,16 @@ def test_nothing_but_furniture_leaves_an_article(table):
     chance = random.Random(3)
     first, last = prose(chance, 40), prose(chance, 40)
     remarks = "<div class=x><b>Ann</b><p>Nice one.</div><div class=x><b>Bo</b><p>Not so.</div>"
+    steps = "<div class=s><b>Step 1</b><p>Mix.</div><div class=s><b>Step 2</b><p>Bake.</div>"
+    topics = ("related-work", "social-impact", "discussion")
     between = [
         ("<ul><li><a href=/a>One link</a><li><a href=/b>Another</a></ul>", ["One link", "Another"]),
         ("<div class=social-impact><p>It mattered.</div>", ["It mattered."]),
     ]
     anywhere = [
-        *((f"<section id={name}><p>More.</section>", ["More."]) for name in ("related-work", "social-impact", "discussion")),
+        *((f"<section id={name}><p>More.</section>", ["More."]) for name in topics),
         ("<div id=cookie-dough><h2>Cookie dough</h2><p>Mix.</div>", ["Cookie dough", "Mix."]),
-        ("<div class=s><b>Step 1</b><p>Mix.</div><div class=s><b>Step 2</b><p>Bake.</div>", ["Step 1", "Mix.", "Step 2", "Bake."]),
+        (steps, ["Step 1", "Mix.", "Step 2", "Bake."]),
         (f"<h2>Cast</h2>{remarks}", ["Cast", "Ann", "Nice one.", "Bo", "Not so."]),
         ("<ol class=commentlist><li><p>First!</ol><div id=disqus_thread><p>Loading</div>", []),
         ("<div class=cookieBanner><p>We use cookies.</div><div class=ad-leaderboard><p>Buy.</div>", []),
@@ -135,11 +137,13 @@ def test_labels_that_all_articles_of_a_host_share_stay_at_any_depth(table, depth
     for n in range(5):
         title, item, step = prose(chance, 3), prose(chance, 4), prose(chance, 30)
         article = (
-            f"<h1>{title}</h1><h2>Ingredients</h2><ul><li>{item}<li>Salt</ul><h2>Method</h2>{f'<p>{step}' * (1 + n % 2)}"
-            f"<table><tr><td>Fat<td>{n} g<tr><td>Serves<td>4</table><p>Tell a friend."
+            f"<h1>{title}</h1><h2>Ingredients</h2><ul><li>{item}<li>Salt</ul><h2>Method</h2>"
+            + f"<p>{step}" * (1 + n % 2)
+            + f"<table><tr><td>Fat<td>{n} g<tr><td>Serves<td>4</table><p>Tell a friend."
         )
         extra = "<ul><li><a href=/>Back</a></ul>" * (n == 0)
-        pages.append((n, "http://a.test/", "<div>" * depth + f"<nav>Menu</nav>{extra}<div class=ad>{n}</div><article>{article}"))
+        source = "<div>" * depth + f"<nav>Menu</nav>{extra}<div class=ad>{n}</div><article>{article}"
+        pages.append((n, "http://a.test/", source))
         blocks = [title, "Ingredients", item, "Salt", "Method", *[step] * (1 + n % 2), "Fat", f"{n} g", "Serves", "4"]
         expected.append((n, "\n\n".join(blocks)))
     assert rows(extract_main_text(table(SCHEMAS["pages"], pages)), "page_id", "text") == expected

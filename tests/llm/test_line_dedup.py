@@ -34,10 +34,10 @@ def brute_force(documents, min_documents, keep_first, min_chars=1):
     return [(doc_id, "\n".join(own), len(lines) - len(own)) for (doc_id, lines), own in zip(split, kept)]
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_query_matches_its_statement(spark, data_dir, name):
-    found = queries.boilerplate_lines(spark, str(data_dir / name)).toArrow()
-    assert_same_rows(found, run_sql(queries.BOILERPLATE_LINES_SQL, data_dir / name))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"], indirect=True)
+def test_query_matches_its_statement(spark, folder):
+    found = queries.boilerplate_lines(spark, str(folder)).toArrow()
+    assert_same_rows(found, run_sql(queries.BOILERPLATE_LINES_SQL, folder))
     assert sum(found["n_dropped"].to_pylist()) > 0
 
 

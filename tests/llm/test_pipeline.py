@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import corpus_pipeline
 from termloom.llm.rows import store
@@ -13,17 +14,20 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, table):
     good = {doc for doc, quality in stored_rows(folder, "labels", "doc_id", "quality") if quality}
     vocabulary = " ".join(row[1] for row in given if row[0] in good).split()
     clean, copied, revised, leaking = (" ".join(chance.choices(vocabulary, k=200)) for _ in range(4))
+    long, long_leaking = (" ".join(chance.choices(vocabulary, k=150_000)) for _ in range(2))
+    long, long_leaking = ("\n".join(textwrap.wrap(text, 900)) for text in (long, long_leaking))
     item = stored_rows(folder, "benchmark", "text")[0][0]
     # The junk and the copies are made up for the test.
     planted = {
         "quality": [(-1, None), (-2, ""), (-3, "BUY!! NOW!! " * 50)],
-        "exact_dedup": [(-5, copied)],
-        "near_dedup": [(-6, f"{revised} again")],
-        "decontaminate": [(-8, f"{leaking} {item}")],
+        "exact_dedup": [(-5, copied), (-12, long)],
+        "near_dedup": [(-6, f"{revised} again"), (-10, f"{long} again")],
+        "decontaminate": [(-8, f"{leaking} {item}"), (-9, f"{long_leaking} {item}")],
     }
-    staying = [(None, clean), (None, clean), (-4, copied), (-7, revised)]
+    staying = [(None, clean), (None, clean), (-4, copied), (-7, revised), (-11, long)]
     added = [(*row, None, None, None) for row in sum(planted.values(), staying)]
-    docs = table(f"{SCHEMAS['documents']}, score string, key int", [(*row, "own", 1) for row in given + added])
+    every = given + added
+    docs = table(f"{SCHEMAS['documents']}, score string, key int, position int", [(*row, "own", 1, 1) for row in every])
     columns, expected = docs.dtypes, {row[0] for row in added}
 
     for name, stage in corpus_pipeline.STAGES[:-1]:

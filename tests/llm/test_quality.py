@@ -62,7 +62,7 @@ def test_query_scores_are_the_length_weighted_marginals_of_all_labellings(spark,
             own = np.pad(describe([text]).own_features, [(1, 1), (0, 0)])
             evidence = [np.concatenate([own[i + 1], own[i], own[i + 2]]) @ model.weights for i in range(n)]
             labellings = np.array(list(product((0, 1), repeat=n)))
-            mass = np.exp([row @ evidence + sum(model.transitions[pair] for pair in pairwise(row)) for row in labellings])
+            mass = np.exp(labellings @ evidence + model.transitions[labellings[:, :-1], labellings[:, 1:]].sum(1))
             expected = np.average(mass @ labellings / mass.sum(), weights=list(map(len, lines_of(text))))
             assert scores[doc_id] == pytest.approx(expected, abs=1e-6)
 
@@ -70,7 +70,8 @@ def test_query_scores_are_the_length_weighted_marginals_of_all_labellings(spark,
 def test_lines_of_held_out_documents_keep_their_label_in_any_company(spark, data_dir, table):
     folder, chance = str(data_dir / "sf0.1"), random.Random(5)
     documents = read_table(spark, folder, "documents")
-    held_out = rows(documents.join(read_table(spark, folder, "labels"), "doc_id").where(queries.is_held_out()), "quality", "text")
+    labelled = documents.join(read_table(spark, folder, "labels"), "doc_id")
+    held_out = rows(labelled.where(queries.is_held_out()), "quality", "text")
     # A bad document may have good boilerplate, or be bad for repeating a line, so each gives its longest line.
     longest = [(label, max(own, key=len)) for label, text in held_out if len(own := lines_of(text)) == len(set(own))]
     pools = [[line for label, line in longest if label == wanted] for wanted in (0, 1)]

@@ -31,9 +31,10 @@ def mentions(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda span: span[0])
 
 
-def test_query_agrees_with_plain_patterns_and_counting_in_python(spark, data_dir):
-    folder = data_dir / "sf0.1"
-    texts = dict(stored_rows(folder, "documents", "doc_id", "text"))
+def test_query_agrees_with_plain_patterns_and_counting_in_python(spark, data_dir, table, tmp_path):
+    texts = dict(stored_rows(data_dir / "sf0.1", "documents", "doc_id", "text"))
+    texts |= {-n: f"The Zyxwort{n % 3} of Qwertle and the {'the ' * n}is z{n % 3}@mail.test" for n in range(1, 13)}
+    table(DOCUMENTS, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
     holding, mentioning, spans = defaultdict(set), defaultdict(set), {}
     for doc, text in texts.items():
         spans[doc] = mentions(text) if re.search("[0-9@]", text) else []
@@ -50,8 +51,8 @@ def test_query_agrees_with_plain_patterns_and_counting_in_python(spark, data_dir
                 for doc in both:
                     risky[doc].add(word)
 
-    found = queries.personal_data(spark, str(folder)).collect()
-    assert len(found) == n
+    found = queries.personal_data(spark, str(tmp_path)).collect()
+    assert len(found) == n and len(risky) == 12
     for row in found:
         base = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans[row.doc_id])
         assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()

@@ -1,5 +1,6 @@
 import random
 import re
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -7,7 +8,7 @@ from termloom.llm import queries
 from termloom.llm.url_filter import count_tokens, index_rules, judge_urls, rule_list
 from termloom.plans.storage import measure
 from tests.compare import assert_same_rows
-from tests.llm.support import run_sql
+from tests.llm.support import run_sql, stored_rows
 from tests.support import plan_of, rows
 
 RULES = "kind string, rule string, verdict string"
@@ -21,6 +22,16 @@ def test_query_matches_its_statement_and_blocks_unwanted_sites(spark, data_dir):
         assert verdict == queries.SITE_RULES.get(rule, "block" if pattern else "allow")
 
 
+def test_query_agrees_with_trying_every_site_rule_in_python(spark, data_dir):
+    expected, rules = [], [rule.partition("/") for rule in queries.SITE_RULES]
+    for page_id, url in sorted(stored_rows(data_dir / "sf0.01", "pages", "page_id", "url")):
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        on_site = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}")]
+        fitting = ["".join(rule) for rule in on_site if path.startswith(f"/{rule[2]}")]
+        expected.append((page_id, host, path, max(fitting, key=len, default=None)))
+    assert rows(queries.url_verdicts(spark, str(data_dir / "sf0.01")), "page_id", "host", "path", "rule") == expected
+
+
 def test_site_rules_on_odd_urls(spark, table):
     long = "/en/" + "a/" * 300_000
     # All addresses are made up for the test.
