@@ -3,7 +3,8 @@ leaks, and interleave the sources.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. All
 but the last return the rows they keep unchanged, whatever their columns. Null, empty and blank texts
-score 0 and go in the first stage, repeated rows go in the second, and an empty table stays empty.
+score 0 and go in the first stage, repeated rows go in the second, and an empty table stays empty. Every
+stage reads a text whole, however long it is.
 """
 
 import argparse
@@ -42,7 +43,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many documents as there are, in reading order, with each source at its target weight."""
+    """Draw as many documents as there are, in reading order, with each source at its target weight.
+
+    Adds ``position``, ``slot``, ``release``, ``deadline``, ``epoch`` and ``target_weight``, which replace
+    columns of those names.
+    """
     return mix_sources(docs, temperature=MIX_TEMPERATURE).orderBy("position")
 
 
