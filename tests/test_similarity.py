@@ -9,6 +9,7 @@ from termloom.functions.distances import COSINE, EUCLIDEAN
 from termloom.operators import dots, neighbours, similarity
 from termloom.operators.neighbours import nearest_documents
 from termloom.operators.similarity import pair_distances, similar_pairs
+from termloom.operators.vectors import Vectors
 from tests import brute_force
 from tests.support import STOP_WORDS, index_of, rows, topical_texts, vectors_of
 
@@ -93,3 +94,20 @@ def twin_texts(n_pairs: int) -> list[tuple[str, str]]:
 def test_barely_close_twins_are_found_in_crowded_buckets(spark, n_pairs, block_size):
     found = nearest_documents(index_of(spark, twin_texts(n_pairs)).vectors(), min_cosine=0.5, block_size=block_size)
     assert found.count() >= 0.95 * 2 * n_pairs
+
+
+def test_close_documents_are_found_however_unequally_they_weigh_their_terms(spark):
+    """Each stresses the word that the other barely holds. Their cosine is 0.53."""
+    texts = [(f"{n}{a}", f"{a}{n} " * 300 + f"{b}{n}") for n in range(1_500) for a, b in ("xy", "yx")]
+    assert nearest_documents(index_of(spark, texts).vectors()).count() >= 0.95 * len(texts)
+
+
+@pytest.mark.parametrize("length", [1, 2])
+def test_bands_of_any_length_bring_the_least_agreeing_pairs_together(spark, table, length):
+    heavy, light = math.cos(math.pi / 12), math.sin(math.pi / 12)
+    weights = [("a", "x", heavy), ("a", "y", light), ("b", "x", light), ("b", "y", heavy)]
+    entries = [(f"{n}{side}", f"{term}{n}", weight) for n in range(1_000) for side, term, weight in weights]
+    vectors = Vectors.from_entries(table("doc_id string, term string, weight double", entries))
+    n_bands = math.ceil(math.log(0.05) / math.log1p(-((0.5**2 / 2) ** length)))
+    met = neighbours._buckets(vectors, n_bands, length).groupBy("bucket").agg({"doc_id": "min", "*": "count"})
+    assert met.where("`count(1)` = 2").select("min(doc_id)").distinct().count() >= 950
