@@ -181,10 +181,15 @@ def test_a_latent_space_of_full_rank_keeps_the_order_of_keyword_search(seven, ta
 def test_probing_near_cells_finds_nine_in_ten_of_the_hits_of_probing_all(spark, folder):
     index = corpus_index(spark, folder)
     space, keywords = LatentSpace.fit(index.vectors()), models.weighed_keywords(index, folder)
-    probed, exact = (rows(space.search(keywords, **share), "query_id", "doc_id") for share in ({}, {"probed_share": 1}))
-    assert len(set(probed) & set(exact)) >= 0.9 * len(exact) > 0
+    probed, exact = (rows(space.search(keywords, **how), "query_id", "doc_id") for how in ({}, {"margin": np.inf}))
+    n_found = len(set(probed) & set(exact))
+    assert n_found >= 0.9 * len(exact) > 0
     assert space.search(keywords.where("false")).isEmpty()
 
+    report = space.recall(keywords).toPandas()
+    assert (report.n_hits.sum(), report.n_found.sum()) == (len(exact), n_found)
+    assert report.query_id.is_unique and 0 < report.scored_share.mean() < 1
+
 
 def test_models_keep_every_term_and_their_results_however_little_fits(spark, seven, table):
     def learn() -> tuple[list, list]:
