@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from termloom.functions.common import set_fingerprint, total
 from termloom.operators.dots import dot_products
+from termloom.operators.overlaps import MAX_MEMBERS, largest_overlaps
 from termloom.operators.products import reviewer_pairs
 from termloom.operators.vectors import Vectors
 from termloom.plans.frames import union_all
 from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.ordering import number_rows, top_rows
 from termloom.plans.parallel import concurrently
-from termloom.plans.storage import Measured, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure, store_columns
 
 _PAIR = ["asin", "other_asin"]
 _MAX_REVIEWERS_TO_COUPLE = 24
@@ -98,20 +99,46 @@ class _Prolific:
         least = (F.min(name).alias(name) for name in ("asin", "needed"))
         seekers = measure(hopeful.groupBy("profile", "width").agg(*least, last))
         offers = top_rows(self._products.frame.where("width > 1"), ["asin"], self._n + 1, by=["profile"])
-        sought, offered = concurrently(
-            lists.sparkSession,
-            lambda: self._signatures(seekers.frame, is_seeker=True),
-            lambda: self._signatures(offers.selectExpr("*", "2 AS needed", "NULL AS last"), is_seeker=False),
-        )
-        asks, bids = (side.frame.groupBy("signature").count() for side in (sought, offered))
-        (n_matches,) = asks.join(bids, "signature").agg(total(asks["count"] * bids["count"])).first()
-        offered = offered.select("signature", F.col("asin").alias("other_asin"), F.col("width").alias("other_width"))
-        candidates = join_many(sought.frame, offered, "signature", n_matches).where("other_width >= needed")
-        chosen = _best(self._shared(candidates.select(*_PAIR).distinct()), self._n + 1)
+        chosen = _best(self._compare(seekers.frame, measure(offers)), self._n + 1)
         chosen = chosen.join(seekers.broadcast_if_small(), "asin").select("profile", "other_asin", "n_shared")
         nominated = join_lookup(hopeful.select("asin", "profile"), chosen, "profile")
         return nominated.where("asin != other_asin").select(*_PAIR, "n_shared")
 
+    def _compare(self, seekers: DataFrame, offers: Measured) -> DataFrame:
+        """Pairs with their shared prolific reviewers, among which are the best offers of every seeker.
+
+        A seeker meets the offers that have one of its signatures. It is *crowded* if that join would yield more
+        rows for it than there are offers, as when many reviewers each hold a large part of the catalogue. Its
+        best offers are then picked in tiles, and only those too wide for a tile are joined to it.
+        """
+        sought, offered = concurrently(
+            seekers.sparkSession,
+            lambda: self._signatures(seekers, is_seeker=True),
+            lambda: self._signatures(offers.frame.selectExpr("*", "2 AS needed", "NULL AS last"), is_seeker=False),
+        )
+        fits = F.col("width") <= MAX_MEMBERS
+        bids = offered.frame.groupBy("signature").agg(F.count("*").alias("n_all"), F.count_if(~fits).alias("n_wide"))
+        loads = join_lookup(sought.frame, bids, "signature").groupBy("asin", "width")
+        loads = loads.agg(*(F.sum(name).alias(name) for name in ("n_all", "n_wide")))
+        is_crowded = fits & (F.col("n_all") > offers.n_rows)
+        n_matches = total(F.when(is_crowded, F.col("n_wide")).otherwise(F.col("n_all")))
+        loads = measure(loads, n_crowded=F.count_if(is_crowded), n_matches=n_matches)
+
+        asks = sought.frame.join(loads.broadcast_if_small(), ["asin", "width"])
+        asks = asks.select("asin", "needed", F.xxhash64("signature", is_crowded).alias("key"))
+        keys = [F.xxhash64("signature", F.lit(to_crowded)) for to_crowded in (False, True)]
+        key = F.explode(F.when(fits, F.array(keys[0])).otherwise(F.array(*keys))).alias("key")
+        answers = measure(offered.frame.select(F.col("asin").alias("other_asin"), "width", key))
+        candidates = join_many(asks, answers, "key", loads.totals["n_matches"]).where("width >= needed")
+        joined = self._shared(candidates.select(*_PAIR).distinct())
+        if not loads.totals["n_crowded"]:
+            return joined
+        tiled = largest_overlaps(self._sets(loads.where(is_crowded)), self._sets(offers.where(fits)), self._n + 1)
+        return joined.union(tiled.select("id", "other", "n_shared"))
+
+    def _sets(self, products: Measured) -> DataFrame:
+        return join_lookup(self._pairs, products, "asin", "left_semi").selectExpr("asin AS id", "reviewer_id AS member")
+
     def _signatures(self, products: DataFrame, is_seeker: bool) -> Measured:
         """The keys under which products meet. Sharing ``needed`` reviewers takes some of the least busy.
 
@@ -124,7 +151,8 @@ class _Prolific:
         known = self._firsts.where(F.col("rank") == self._n + 1).select("reviewer_id", "first")
         own = join_lookup(own, known, "reviewer_id", "left").selectExpr("*", "(last <= first) IS TRUE AS ties_known")
         ranked = number_rows(own.drop("last", "first"), ["n_products", "reviewer_id"], by=["asin"])
-        ranked = ranked.selectExpr("*", "width - rank - needed + 2 AS spare")
+        # Unlike a checkpoint, a table does not carry on the constraints that Spark inferred from all joins so far.
+        ranked = store_columns(ranked.selectExpr("*", "width - rank - needed + 2 AS spare"))
 
         seeker_is_wide = f"array({is_wide})" if is_seeker else f"IF({is_wide}, array(true, false), array(true))"
         singles = ranked.where("spare > int(ties_known)").withColumn(

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from termloom.operators import coreviews, graph, products
+from termloom.operators import coreviews, graph, overlaps, products
 from termloom.operators.brands import brand_rollup
 from termloom.operators.dots import dot_products
 from termloom.sources.tables import read_table
@@ -82,20 +82,46 @@ def test_co_reviewed_products_are_exact_without_broadcasts(table, nothing_fits):
     check_co_reviewed(table, prolific_from=20)
 
 
-def test_a_hundred_prolific_reviewers_nominate_few_of_their_pairs(table, monkeypatch):
-    chance, n_compared = random.Random(5), []
+@pytest.fixture
+def n_compared(monkeypatch):
+    """The sizes of the tables of pairs whose shared reviewers get counted."""
+    sizes = []
 
     def counting(vectors, pairs):
-        n_compared.append(pairs.count())
+        sizes.append(pairs.count())
         return dot_products(vectors, pairs)
 
     monkeypatch.setattr(coreviews, "dot_products", counting)
+    return sizes
+
+
+def test_a_hundred_prolific_reviewers_nominate_few_of_their_pairs(table, monkeypatch, n_compared):
+    chance = random.Random(5)
     monkeypatch.setattr(coreviews, "_MAX_REVIEWERS_TO_COUPLE", 8)
     pairs = [(f"p{p:04}", f"r{r}") for r in range(100) for p in chance.sample(range(1000), 1000 if r < 2 else 30)]
     check_co_reviewed(table, prolific_from=10, pairs=pairs)
     assert sum(n_compared) < 1000 * 999 / 25
 
 
+def crowded_pairs(n_products: int) -> list[tuple[str, str]]:
+    """Eighty reviewers, each of a different half of the catalogue."""
+    chance = random.Random(6)
+    return [(f"p{p:04}", f"r{r}") for r in range(80) for p in chance.sample(range(n_products), n_products // 2)]
+
+
+def test_reviewers_of_half_the_catalogue_make_no_table_of_its_pairs(table, monkeypatch, n_compared):
+    monkeypatch.setattr(overlaps, "_SETS_PER_BLOCK", 300)
+    monkeypatch.setattr(overlaps, "_MEMBERS_PER_PRODUCT", 32)
+    check_co_reviewed(table, prolific_from=10, pairs=crowded_pairs(1000))
+    assert sum(n_compared) < 1000 * 999 / 25
+
+
+def test_products_too_wide_for_a_tile_still_meet_the_crowded_ones(table, monkeypatch, nothing_fits):
+    monkeypatch.setattr(coreviews, "MAX_MEMBERS", 43)
+    occasional = [(f"p{p:04}", f"o{r}") for r in range(60) for p in (r % 7, r % 11 + 20)]
+    check_co_reviewed(table, prolific_from=10, pairs=crowded_pairs(80) + occasional)
+
+
 def check_co_reviewed(table, prolific_from, pairs=None):
     pairs = pairs or uneven_pairs()
     reviewers = defaultdict(set)
