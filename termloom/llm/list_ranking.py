@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.rows import store
-from termloom.plans.parallel import task_count
+from termloom.plans.parallel import full_width, task_count
 from termloom.plans.storage import measure
 
 BLOCK_SIZE = 500_000
@@ -31,7 +31,7 @@ def rank_list(items: DataFrame, n_items: int, block_size: int = BLOCK_SIZE) -> D
     the same block. Any homes give the same result, but the more neighbours share one, the fewer levels it
     takes. A task holds about ``block_size`` items at a time, or one home if that is larger.
     """
-    n_blocks = max(math.ceil(n_items / block_size), items.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = max(math.ceil(n_items / block_size), full_width(items.sparkSession))
     shorter = items.select("id", "next", F.lit(1).cast("long").alias("size"), "home")
     levels = []
     while True:

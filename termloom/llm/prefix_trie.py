@@ -24,7 +24,7 @@ from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import number_rows
 from termloom.plans.storage import Measured, measure
 
-_HOME_BITS = 8
+_HOME_BITS = 5
 _PIECE_BITS = 12
 _DIGESTS_PER_BATCH = 10_000
 
