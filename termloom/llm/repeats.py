@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import mix, utf8, whole_groups
@@ -24,8 +24,8 @@ from termloom.llm.rows import store
 from termloom.llm.spans import join_overlapping
 from termloom.llm.suffix_array import maximal_repeats
 from termloom.llm.whole_repeats import whole_repeats
-from termloom.plans.parallel import full_width
-from termloom.plans.storage import measure
+from termloom.plans.parallel import full_width, task_count
+from termloom.plans.storage import Measured, measure
 
 _NO_ID = 2**63 - 1
 _TEXT = ["doc", "tag"]
@@ -35,16 +35,18 @@ _CUT = "offset bigint, length int, anchor bigint, content bigint, periodic boole
 # The shares of a window that anchors span, from the first cut to the last.
 _ANCHOR_SHARES = (0.32, 0.84, 1)
 _SUFFIX_BYTES_PER_SCAN = 5 << 20
+_MIN_BYTES_PER_TASK = 128 << 10
+_PILOT_SHARE = 1 / 64
+_BUSY_ANCHORS_PER_TASK = 16
 
 # Picks the occurrences that a scan hands on, given each one's fragment and its other columns.
 _Report = Callable[[np.ndarray, dict[str, np.ndarray]], np.ndarray]
 
 
 class _Index(NamedTuple):
-    """Where shared fragments lie, each once with its first place, and the repeats inside each."""
+    """Where shared fragments lie, and the repeats inside each distinct one, beside its first place."""
 
     places: DataFrame
-    fragments: DataFrame
     repeats: DataFrame
 
 
@@ -70,10 +72,11 @@ def remove_repeats(documents: DataFrame, min_length: int = 100, group_size: int
         start, end = F.col("offset"), F.col("offset") + F.col("length")
         return F.struct(F.min(F.when(counts, start)).alias("start"), F.max(F.when(counts, end)).alias("end"))
 
-    covers = index.repeats.groupBy(*_FRAGMENT).agg(
+    covers = index.repeats.groupBy(*_FRAGMENT, F.struct(*_PLACE).alias("first")).agg(
         extent(~F.col("is_earliest")).alias("at_first_place"), extent(F.lit(True)).alias("elsewhere")
     )
-    covers = store(covers.join(index.fragments.select(*_FRAGMENT, F.struct(*_PLACE).alias("first")), _FRAGMENT))
+    # Spark splits the hot keys of a join only if neither side ends in an aggregation.
+    covers = store(covers)
     cover = F.when(F.struct(*_PLACE) == F.col("first"), F.col("at_first_place")).otherwise(F.col("elsewhere"))
     spans = index.places.join(covers, _FRAGMENT).select(
         *_TEXT, (F.col("start") + cover["start"]).alias("start"), (F.col("start") + cover["end"]).alias("end")
@@ -118,10 +121,7 @@ def _build_index(texts: DataFrame, min_length: int, group_size: int, report: _Re
     if min_length < 1 or group_size < 1:
         raise ValueError("min_length and group_size must be at least 1")
     shortest, *longer = sorted({max(round(share * min_length), 1) for share in _ANCHOR_SHARES})
-    pieces = _cut(texts.select(*_TEXT, "bytes"), min_length, shortest).withColumnRenamed("offset", "start")
-    shared = pieces.groupBy("anchor").agg(F.expr("sum(1 + int(periodic)) > 1 AS recurs")).where("recurs")
-    # Spark splits the hot keys of a join only if neither side ends in an aggregation.
-    places = store(pieces.join(store(shared.select("anchor")), "anchor", "left_semi"))
+    places = store(_shared_places(texts.select(*_TEXT, "bytes"), min_length, shortest))
 
     wanted = _collapse(places.withColumn("copies", F.lit(1)), "length").groupBy(*_TEXT).agg(
         F.collect_list(F.struct(*_FRAGMENT, "copies", "periodic", "start", "length")).alias("wanted")
@@ -132,8 +132,28 @@ def _build_index(texts: DataFrame, min_length: int, group_size: int, report: _Re
         return fragment.withField("bytes", own).dropFields("length")
 
     fragments = texts.select(*_TEXT, "bytes").dropDuplicates(_TEXT).join(wanted, _TEXT)
-    fragments = store(fragments.select(*_TEXT, F.inline(F.transform("wanted", filled))))
-    return _Index(places, fragments, _find_repeats(fragments, min_length, longer, group_size, report))
+    fragments = measure(fragments.select(*_TEXT, F.inline(F.transform("wanted", filled))), store)
+    return _Index(places, _find_repeats(fragments, min_length, longer, group_size, report))
+
+
+def _shared_places(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """The fragments whose anchor recurs, found with one cut of the texts and one shuffle of the hashes."""
+    pieces = _in_lanes(texts, window, anchor_bytes).withColumnRenamed("offset", "start")
+    counted = pieces.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "lane")))
+    return counted.where("n > 1 OR periodic OR lane IS NOT NULL").drop("n", "lane")
+
+
+def _in_lanes(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """All fragments. Those whose anchor is known to recur need not meet, and get a ``lane`` per input partition.
+
+    A pilot cut of a few texts names the busiest anchors. It decides where fragments go, never which are kept.
+    """
+    pilot = _cut(texts.sample(_PILOT_SHARE, seed=0), window, anchor_bytes).groupBy("anchor").count()
+    n_busy = _BUSY_ANCHORS_PER_TASK * full_width(texts.sparkSession)
+    busy = store(pilot.where("count > 1").orderBy(F.desc("count"), "anchor").limit(n_busy))
+    lane = F.when(F.col("count").isNotNull(), F.spark_partition_id())
+    pieces = _cut(texts, window, anchor_bytes).join(F.broadcast(busy), "anchor", "left")
+    return pieces.withColumn("lane", lane).drop("count")
 
 
 def _cut(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -159,17 +179,18 @@ def _collapse(fragments: DataFrame, carried: str) -> DataFrame:
 
 
 def _find_repeats(
-    fragments: DataFrame, window: int, longer_anchors: Sequence[int], group_size: int, report: _Report
+    fragments: Measured, window: int, longer_anchors: Sequence[int], group_size: int, report: _Report
 ) -> DataFrame:
     """The ``repeat_id``, ``offset`` and ``length`` of each repeat in each of the distinct ``fragments``.
 
-    ``is_earliest`` marks where, at the fragment's first place, a repeat occurs for the first time. An
-    anchor as long as the window has a single fragment, so cutting again always comes to an end.
+    Rows carry the fragment's first place, and ``is_earliest`` marks the repeats that occur there for the first
+    time. An anchor as long as the window has a single fragment, so cutting again always comes to an end.
     """
-    crowded = measure(fragments.groupBy("anchor").count().where(F.col("count") > group_size).select("anchor"))
+    rows, width = fragments.frame, task_count(fragments.frame.sparkSession, fragments.n_bytes, _MIN_BYTES_PER_TASK)
+    crowded = measure(rows.groupBy("anchor").count().where(F.col("count") > group_size).select("anchor"))
     if not crowded.n_rows or not longer_anchors:
-        return _scan(fragments, window, report)
-    calm, busy = (fragments.join(crowded.broadcast_if_small(), "anchor", how) for how in ("left_anti", "left_semi"))
+        return _scan(rows, width, window, report)
+    calm, busy = (rows.join(crowded.broadcast_if_small(), "anchor", how) for how in ("left_anti", "left_semi"))
 
     anchor_bytes, *longer_anchors = longer_anchors
     parts = _cut(busy.select(F.struct("*").alias("whole"), "bytes"), window, anchor_bytes).select(
@@ -181,29 +202,29 @@ def _find_repeats(
         *(f"whole.{name}" for name in (*_TEXT, "copies")),
     )
     parts = store(parts)
-    finer = store(_collapse(parts, "bytes"))
-    firsts = finer.select(*_FRAGMENT, F.struct(*_PLACE).alias("first"))
-    inner = _find_repeats(finer, window, longer_anchors, group_size, report).join(firsts, _FRAGMENT)
+    inner = _find_repeats(measure(_collapse(parts, "bytes"), store), window, longer_anchors, group_size, report)
+    inner = inner.withColumn("first", F.struct(*_PLACE)).drop(*_PLACE)
     lifted = parts.join(store(inner), _FRAGMENT).select(
         "within.anchor",
         "within.content",
+        *_TEXT,
+        (F.col("start") - F.col("within.offset")).alias("start"),
         "repeat_id",
         (F.col("within.offset") + F.col("offset")).alias("offset"),
         "length",
         (F.col("is_earliest") & (F.struct(*_PLACE) == F.col("first"))).alias("is_earliest"),
     )
-    return _scan(calm, window, report).unionByName(lifted)
+    return _scan(calm, width, window, report).unionByName(lifted)
 
 
-def _scan(fragments: DataFrame, window: int, report: _Report) -> DataFrame:
+def _scan(fragments: DataFrame, width: int, window: int, report: _Report) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_fragments = max(_SUFFIX_BYTES_PER_SCAN // window**2, 1)
         return (_repeats_in(groups, window, report) for groups in whole_groups(batches, "anchor", n_fragments))
 
-    grouped = fragments.repartition(full_width(fragments.sparkSession), "anchor").sortWithinPartitions("anchor")
-    return grouped.mapInArrow(
-        scan, "anchor bigint, content bigint, repeat_id bigint, offset bigint, length bigint, is_earliest boolean"
-    )
+    owner = ", ".join(f"{name} bigint" for name in (*_FRAGMENT, *_PLACE))
+    grouped = fragments.repartition(width, "anchor").sortWithinPartitions("anchor")
+    return grouped.mapInArrow(scan, f"{owner}, repeat_id bigint, offset bigint, length bigint, is_earliest boolean")
 
 
 def _repeats_in(fragments: pa.RecordBatch, window: int, report: _Report) -> pa.RecordBatch:
@@ -227,8 +248,9 @@ def _repeats_in(fragments: pa.RecordBatch, window: int, report: _Report) -> pa.R
         "is_earliest": place == earliest[repeat],
     }
     chosen = report(found.string, columns)
-    owners = fragments.select(_FRAGMENT).take(found.string[chosen])
-    return pa.record_batch([*owners.columns, *(values[chosen] for values in columns.values())], [*_FRAGMENT, *columns])
+    owners = fragments.select([*_FRAGMENT, *_PLACE]).take(found.string[chosen])
+    reported = [values[chosen] for values in columns.values()]
+    return pa.record_batch([*owners.columns, *reported], [*owners.column_names, *columns])
 
 
 def _one_per_offset(fragment: np.ndarray, repeats: dict[str, np.ndarray]) -> np.ndarray:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from termloom.llm import queries
+from termloom.llm import queries, repeats
 from termloom.llm.fragments import FragmentCutter
 from termloom.llm.repeats import remove_repeats, repeat_groups
 from termloom.llm.suffix_array import maximal_repeats
@@ -89,6 +89,23 @@ def test_crowded_anchors_are_cut_again_without_changing_the_result(table):
     assert rows(found.drop("kept_text")) == brute_force(documents, 30)
 
 
+@pytest.mark.parametrize("pilot_share", [0.0, 1.0])
+def test_the_pilot_cut_has_no_bearing_on_the_result(table, monkeypatch, pilot_share):
+    monkeypatch.setattr(repeats, "_PILOT_SHARE", pilot_share)
+    chance = random.Random(12)
+    passages = [prose(chance, 12) for _ in range(20)]
+    documents = [(n, prose(chance, 8) + chance.choice(passages)) for n in range(40)]
+    found = remove_repeats(table(DOCUMENTS, documents), min_length=30)
+    assert rows(found.drop("kept_text")) == brute_force(documents, 30)
+
+
+def test_a_passage_in_a_third_of_the_texts_does_not_meet_in_one_task(spark):
+    own = "sha2(string(if(id % 3 = 0, 0, id)), 512)"
+    texts = spark.range(0, 6_000, numPartitions=20).selectExpr("id AS doc", "0L AS tag", f"binary({own}) AS bytes")
+    meeting = repeats._in_lanes(texts, 100, 32).groupBy("anchor", "lane").count()
+    assert rows(meeting.selectExpr("max(count)")) == [(100,)]
+
+
 def test_groups_list_whole_repeats_with_all_their_occurrences(table):
     chance = random.Random(8)
     often, twice = ("".join(chance.choices("abcdefgh", k=n)) for n in (700, 100))
