@@ -17,6 +17,7 @@ from termloom.functions.common import at_least
 from termloom.llm.columns import Cut, bind, cutting, or_empty
 from termloom.llm.detectors import PERSONAL_DATA, Detector, find_mentions, has_mention
 from termloom.llm.rows import packed, store, unpacked
+from termloom.plans.storage import measure
 
 REMOVED = "[REDACTED]"
 
@@ -51,25 +52,27 @@ def sanitise(
     marked = store(rows.where(is_marked).groupBy("text_key", "text").agg(F.count("*").alias("copies")))
     mentions = store(find_mentions(marked, detectors))
     risky = store(_disclosures(rows, marked, mentions, threshold, min_texts))
-    spans = store(_gather(mentions, _term_mentions(marked, risky, len(detectors))))
+    spans = measure(_gather(mentions, _term_mentions(marked, risky, len(detectors))), store)
+    if spans.is_small:
+        joined = rows.join(spans.broadcast_if_small(), "text_key", "left")
+    else:
+        # Detecting again keeps the texts without a mention out of the shuffle.
+        changed = rows.where(is_marked).join(spans.frame, "text_key")
+        joined = changed.unionByName(rows.where(~is_marked), allowMissingColumns=True)
 
-    fields = ("start", "end", "kind", "replacement")
-    changed = unpacked(
-        rows.where(is_marked).join(spans, "text_key"),
-        sanitised=_rewrite(F.col("text"), F.col("spans")),
-        spans=F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in fields))),
-    )
-    no_spans = F.array().cast(changed.schema["spans"].dataType)
-    return changed.union(unpacked(rows.where(~is_marked), sanitised=F.col("text"), spans=no_spans))
+    text, found, fields = F.col("text"), F.col("spans"), ("start", "end", "kind", "replacement")
+    reported = F.transform(found, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+    sanitised = F.when(found.isNull(), text).otherwise(_rewrite(text, found))
+    return unpacked(joined, sanitised=sanitised, spans=F.coalesce(reported, F.array()))
 
 
 def _stem(word: Column) -> Column:
     return F.concat(F.substring(word, 1, _STEM_LETTERS), F.lit(_STEM_MARK))
 
 
-def _terms(text: Column) -> Column:
+def _terms(text: str) -> Column:
     """A text's distinct words in lower case, and their generalisations."""
-    words = F.transform(F.array_distinct(_WORD.matches(text)), F.lower)
+    words = F.transform(F.array_distinct(_WORD.matches(F.col(text))), F.lower)
     return bind(words, lambda found: F.array_union(found, F.transform(found, _stem)))
 
 
@@ -79,8 +82,6 @@ def _disclosures(
     """Each ``term`` that discloses an entity of the text ``text_key``."""
     n_documents = float(max(rows.count(), 1))
     entities = store(_recurring_entities(marked, mentions, min_texts))
-    term = F.explode(_terms(F.col("text"))).alias("term")
-    frequencies = rows.select(term).groupBy("term").agg(F.count("*").alias("n_term"))
 
     def reaches_threshold(n_both: Column) -> Column:
         pmi = F.log(n_both * n_documents / F.col("n_entity") / F.col("n_term"))
@@ -88,11 +89,11 @@ def _disclosures(
 
     # A term too common to disclose a text's most frequent entity can disclose none of its others.
     widest = entities.groupBy("text_key").agg(F.max("n_entity").alias("n_entity"))
-    rare_terms = (
-        marked.join(widest, "text_key")
-        .select("text_key", "n_entity", term)
-        .join(store(frequencies.where(F.col("n_term") >= min_texts)), "term")
-        .where(reaches_threshold(F.col("n_entity")) | (F.col("n_entity") == n_documents))
+    nearby = store(marked.join(widest, "text_key").select("text_key", "n_entity", _terms("text").alias("terms")))
+    nearby = nearby.select("text_key", "n_entity", F.explode("terms").alias("term"))
+    suspects = nearby.groupBy("term").count().where(F.col("count") >= min_texts).select("term")
+    rare_terms = nearby.join(store(_frequencies(rows, suspects)), "term").where(
+        reaches_threshold(F.col("n_entity")) | (F.col("n_entity") == n_documents)
     )
     meetings = store(entities.join(rare_terms.drop("n_entity"), "text_key"))
     disclosing = (
@@ -103,6 +104,18 @@ def _disclosures(
     return meetings.join(disclosing, ["entity", "term"], "left_semi").select("text_key", "term").distinct()
 
 
+def _frequencies(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    """For each ``term`` of ``suspects``, the number ``n_term`` of all the corpus's documents that hold it.
+
+    Suspects that are too many to broadcast are picked after counting, when a common word is down to one row.
+    """
+    wanted, terms = measure(suspects, store), rows.select(F.explode(_terms("text")).alias("term"))
+    n_term = F.count("*").alias("n_term")
+    if wanted.is_small:
+        return terms.join(wanted.broadcast_if_small(), "term", "left_semi").groupBy("term").agg(n_term)
+    return terms.groupBy("term").agg(n_term).join(wanted.frame, "term", "left_semi")
+
+
 def _recurring_entities(marked: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
     """The texts of each ``entity`` that occurs in enough of them, with its number of documents.
 

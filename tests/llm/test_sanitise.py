@@ -6,6 +6,8 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from termloom.llm import queries
 from termloom.llm.detectors import EMAIL, listed
 from termloom.llm.sanitise import sanitise
@@ -70,6 +72,7 @@ def test_detectors_agree_with_plain_patterns_on_awkward_text(table):
     assert [[span[:3] for span in spans] for _, spans in rows(found, "doc_id", "spans")] == list(map(mentions, texts))
 
 
+@pytest.mark.usefixtures("any_size")
 def test_disclosing_terms_are_generalised_or_removed(table):
     letters = [f"Note {n}: Zyxwort of Springvale, the harbour, z@mail.test" for n in "abc"]
     copies = ["Qwertle wrote from q@mail.test"] * 5
@@ -85,6 +88,16 @@ def test_disclosing_terms_are_generalised_or_removed(table):
     )
 
 
+@pytest.mark.usefixtures("any_size")
+def test_a_term_is_counted_in_the_documents_without_any_entity_too(table):
+    letters = [f"{n} Zyxwort Qwertle z@mail.test" for n in "abc"]
+    others = [f"{n} Qwertle" for n in range(20)]
+    found = sanitise(table(DOCUMENTS, enumerate(letters + others)))
+    expected = [f"{n} [REDACTED] Qwertle [EMAIL]" for n in "abc"] + others
+    assert [text for _, text in rows(found, "doc_id", "sanitised")] == expected
+
+
+@pytest.mark.usefixtures("any_size")
 def test_odd_rows_long_texts_and_clashing_columns(table):
     cases = [
         (None, "😀 1.2.3.4@mail.test!", "😀 [EMAIL]!"),
