@@ -6,16 +6,18 @@ holds. Text that is the same on nearly every page is template. Text that varies
 article is the subtree in which most of it gathers, from its first varying block to its last. So the
 subheadings and table labels that all articles of a host share stay, and the template around them goes.
 
-Pages are read twice, once to learn and once to extract. Only layouts and hashes of blocks are shuffled.
+Every page is parsed once, and its blocks are stored. Learning shuffles only layouts and hashes of blocks.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Set
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
 from functools import lru_cache
-from itertools import compress
+from itertools import compress, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from termloom.llm.arrays import bounds_of, chunks, decoded, utf8
 from termloom.llm.layouts import Block, read_page, slots_of, text_hash
@@ -25,7 +27,11 @@ from termloom.llm.url_filter import host_of
 from termloom.plans.frames import type_of
 from termloom.plans.joins import join_lookup
 
+CONSTANT_SHARE = 0.8
+MIN_PAGES = 3
+
 _CHUNK_BYTES = 1 << 21
+_CHUNK_PAGES = 1_000
 _REMEMBERED_LAYOUTS = 256
 _RARE_SLOT_SHARE = 0.05
 _SLIGHT_SHARE = 0.02
@@ -34,6 +40,8 @@ _REVISION_SHARE = 2 / 3
 _WRAPPING = frozenset("article center div form main section table td tr".split())
 # Elements that an article holds whole or not at all.
 _INDIVISIBLE = frozenset("dl figure ol table ul".split())
+_FILLING = pa.struct({"node": pa.int32(), "text_hash": pa.int64(), "weight": pa.int64()})
+_BLOCK = pa.struct(zip(Block._fields, [pa.int32(), pa.string(), pa.float64(), pa.bool_(), pa.bool_()]))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -47,14 +55,16 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     text, pages of any length and depth are read whole, pages without a host have no wrapper, and repeated
     rows get the same text. Other columns are ignored, and an empty table gives an empty result.
     """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    sources = pages.select("page_id", "url", host_of("url").alias("host"), utf8("html").alias("html"))
-    wrapped = join_lookup(sources, wrappers, "host", "left")
+    parsed = _parsed(pages.select("page_id", "url", "html"))
+    if wrappers is None:
+        parsed = store(parsed)
+        wrappers = _induce(parsed, CONSTANT_SHARE, MIN_PAGES)
+    wrapped = join_lookup(parsed.drop("fillings"), wrappers, "host", "left")
     extracted = wrapped.mapInArrow(_extract, f"page_id {type_of(pages, 'page_id')}, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def induce_wrappers(pages: DataFrame, constant_share: float = 0.8, min_pages: int = 3) -> DataFrame:
+def induce_wrappers(pages: DataFrame, constant_share: float = CONSTANT_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Learn a wrapper for each ``host`` from all of ``pages(url, html)``.
 
     It has the host's ``template`` layout, its ``constants`` (the ``slot`` and ``text_hash`` of template
@@ -64,9 +74,20 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.8, min_pages: in
     constant, the pages are revisions of one article, and nothing is taken for template. Of equally common
     layouts, the one with the longest outline is the template, and of those the one that sorts last.
     """
-    sources = pages.select(host_of("url").alias("host"), utf8("html").alias("html")).where("host != ''")
-    schema = "host string, outline string, blocks array<struct<node int, text_hash bigint, weight bigint>>"
-    outlined = store(sources.mapInArrow(_outline, schema).distinct())
+    return _induce(_parsed(pages.select("url", "html")), constant_share, min_pages)
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``host``, ``outline``, ``blocks`` and the distinct hashed ``fillings`` in place of ``html``."""
+    sources = pages.withColumns({"host": host_of("url"), "html": utf8("html")})
+    schema = T.StructType([*sources.drop("html").schema, T.StructField("outline", T.StringType())])
+    for name, entry in (("blocks", _BLOCK), ("fillings", _FILLING)):
+        schema.add(name, from_arrow_type(pa.list_(entry)))
+    return sources.mapInArrow(_parse, schema)
+
+
+def _induce(parsed: DataFrame, constant_share: float, min_pages: int) -> DataFrame:
+    outlined = store(parsed.where("host != ''").selectExpr("host", "outline", "fillings AS blocks").distinct())
 
     layouts = outlined.groupBy("host", "outline").count()
     commonest = F.max(F.struct("count", F.length("outline"), "outline"))["outline"]
@@ -106,16 +127,26 @@ def induce_wrappers(pages: DataFrame, constant_share: float = 0.8, min_pages: in
     )
 
 
-def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's layout and its distinct blocks."""
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["html"], _CHUNK_BYTES):
             outlines, by_page = zip(*map(read_page, decoded(batch["html"][chunk])))
-            distinct = [{(b.node, text_hash(b.text)): round(b.weight) for b in blocks} for blocks in by_page]
-            rows = [(*key, weight) for blocks in distinct for key, weight in blocks.items()]
-            flat = pa.array(rows, pa.struct({"node": pa.int32(), "text_hash": pa.int64(), "weight": pa.int64()}))
-            blocks = pa.ListArray.from_arrays(pa.array(bounds_of(list(map(len, distinct))), pa.int32()), flat)
-            yield pa.record_batch([batch["host"][chunk], pa.array(outlines), blocks], ["host", "outline", "blocks"])
+            distinct = ({(b.node, text_hash(b.text)): round(b.weight) for b in blocks} for blocks in by_page)
+            fillings = [[(*key, weight) for key, weight in page.items()] for page in distinct]
+            kept = batch[chunk].drop_columns("html")
+            added = [pa.array(outlines), _as_lists(by_page, _BLOCK), _as_lists(fillings, _FILLING)]
+            yield pa.record_batch([*kept.columns, *added], [*kept.column_names, "outline", "blocks", "fillings"])
+
+
+def _as_lists(by_page: Sequence[Sequence[tuple]], entry: pa.StructType) -> pa.ListArray:
+    flat = pa.array([row for page in by_page for row in page], entry)
+    return pa.ListArray.from_arrays(pa.array(bounds_of(list(map(len, by_page))), pa.int32()), flat)
+
+
+def _as_blocks(by_page: pa.ListArray) -> Iterator[list[Block]]:
+    fields = (field.to_numpy(zero_copy_only=False).tolist() for field in by_page.flatten().flatten())
+    blocks = map(Block, *fields)
+    return (list(islice(blocks, n)) for n in by_page.value_lengths().to_pylist())
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,20 +155,21 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return Tree(outline), slots_of(outline, template or outline)
 
     for batch in batches:
-        for chunk in chunks(batch["html"], _CHUNK_BYTES):
-            texts = pa.array(list(_articles(batch[chunk], aligned)), pa.string())
-            yield batch[chunk].select(["page_id", "url"]).append_column("text", texts)
+        for first in range(0, len(batch), _CHUNK_PAGES):
+            pages = batch.slice(first, _CHUNK_PAGES)
+            texts = pa.array(list(_articles(pages, aligned)), pa.string())
+            yield pages.select(["page_id", "url"]).append_column("text", texts)
 
 
 def _articles(pages: pa.RecordBatch, aligned: Callable) -> Iterator[str]:
     wrappers = {}
-    for row, (host, source) in enumerate(zip(pages["host"].to_pylist(), decoded(pages["html"]))):
+    parsed = zip(pages["host"].to_pylist(), pages["outline"].to_pylist(), _as_blocks(pages["blocks"]))
+    for row, (host, outline, blocks) in enumerate(parsed):
         if host not in wrappers:
             template, constants, weights = (pages[name][row].as_py() for name in ("template", "constants", "weights"))
             constants = {(entry["slot"], entry["text_hash"]) for entry in constants or ()}
             wrappers[host] = template, constants, {entry["slot"]: entry["weight"] for entry in weights or ()}
         template, constants, weights = wrappers[host]
-        outline, blocks = read_page(source)
         yield _article(*aligned(outline, template), blocks, constants, weights)
 
 
