@@ -6,7 +6,7 @@ up every message has seen, so a tree of depth ``d`` takes ``log2(d)`` rounds. On
 part. No row holds a path: the chosen ones are unfolded from their leaves through the stored rounds.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.columns import or_empty
@@ -85,7 +85,7 @@ def branches_by_tree_size(messages: DataFrame, per_tree: int | None = 1) -> list
         )
     )
     parents = reaches[0].selectExpr("above AS node").distinct()
-    leaves = reaches[-1].where("above IS NULL").join(parents, "node", "left_anti")
+    leaves = union_all(reaches).where("above IS NULL").join(parents, "node", "left_anti")
     scored = leaves.selectExpr("node.tree_id", "node", "depth", "round(total / depth, 9) AS branch_score")
     chosen = top_rows(scored, [F.desc("branch_score"), F.desc("depth"), "node"], per_tree, by=["tree_id"])
     steps = _unfold(chosen.selectExpr("node", "int(rank) AS branch", "branch_score", "depth - 1 AS turn"), reaches)
@@ -137,21 +137,24 @@ def _node(message: str, tree: str = "tree_id") -> Column:
 def _climb(links: DataFrame) -> list[DataFrame]:
     """Round ``i`` gives each node the ancestor ``2 ** i`` steps ``above`` it, or null past the root.
 
-    ``depth`` and ``total`` count and sum the messages below that ancestor. Once a round brings no
-    further node to a root, the nodes that are left hang on cycles.
+    ``depth`` and ``total`` count and sum the messages below that ancestor. A node leaves the rounds with the
+    one in which it passes its root. Once a round brings no further node there, those left hang on cycles.
     """
-    reaches, n_before = [store(links)], None
-    while (n_climbing := reaches[-1].where("above IS NOT NULL").count()) not in (0, n_before):
-        reach, n_before = reaches[-1], n_climbing
-        upper = reach.select(F.col("node").alias("above"), F.struct("above", "depth", "total").alias("upper"))
-        climbed = reach.where("above IS NOT NULL").join(upper, "above", "left").selectExpr(
+    reaches, reach, n_before = [], links, None
+    while True:
+        tally = Observation()
+        reaches.append(store(reach.observe(tally, F.count("above").alias("n_climbing"))))
+        if tally.get["n_climbing"] in (0, n_before):
+            return reaches
+        climbing, n_before = reaches[-1].where("above IS NOT NULL"), tally.get["n_climbing"]
+        latest = union_all([*(earlier.where("above IS NULL") for earlier in reaches[:-1]), reaches[-1]])
+        upper = latest.select(F.col("node").alias("above"), F.struct("above", "depth", "total").alias("upper"))
+        reach = climbing.join(upper, "above", "left").selectExpr(
             "node",
             "upper.above",
             "depth + coalesce(upper.depth, 0) AS depth",
             "total + coalesce(upper.total, 0) AS total",
         )
-        reaches.append(store(reach.where("above IS NULL").unionByName(climbed)))
-    return reaches
 
 
 def _unfold(steps: DataFrame, reaches: list[DataFrame]) -> DataFrame:

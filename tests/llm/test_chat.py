@@ -75,6 +75,12 @@ def test_orphans_cycles_repeats_and_nulls(table):
     ]
 
 
+def test_one_deep_tree_does_not_keep_the_shallow_ones_in_the_rounds(table):
+    links = [(n, n - 1 if 0 < n < 16 else None, 1, 0.0) for n in range(1_000)]
+    reaches = reply_trees._climb(table("node bigint, above bigint, depth bigint, total double", links))
+    assert [reach.count() for reach in reaches] == [1_000, 15, 14, 12, 8]
+
+
 def test_escaping_removes_every_control_string_and_is_reversible(table):
     chance = random.Random(5)
     parts = [*CONTROL_STRINGS, "<", "|", ">", "\\", "/s>", "[", "INST]", "$1", "\n", "😀"]
