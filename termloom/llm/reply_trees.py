@@ -84,9 +84,7 @@ def branches_by_tree_size(messages: DataFrame, per_tree: int | None = 1) -> list
             F.col("link.score").alias("total"),
         )
     )
-    parents = reaches[0].selectExpr("above AS node").distinct()
-    leaves = union_all(reaches).where("above IS NULL").join(parents, "node", "left_anti")
-    scored = leaves.selectExpr("node.tree_id", "node", "depth", "round(total / depth, 9) AS branch_score")
+    scored = _leaves(reaches).selectExpr("node.tree_id", "node", "depth", "round(total / depth, 9) AS branch_score")
     chosen = top_rows(scored, [F.desc("branch_score"), F.desc("depth"), "node"], per_tree, by=["tree_id"])
     steps = _unfold(chosen.selectExpr("node", "int(rank) AS branch", "branch_score", "depth - 1 AS turn"), reaches)
 
@@ -157,6 +155,14 @@ def _climb(links: DataFrame) -> list[DataFrame]:
         )
 
 
+def _leaves(reaches: list[DataFrame]) -> DataFrame:
+    """The nodes that reach a root and are nobody's parent. Spark would repeat an anti join for every round."""
+    rooted = union_all(reaches).where("above IS NULL").selectExpr("node", "depth", "total", "false AS is_parent")
+    parents = reaches[0].selectExpr("above AS node", "true AS is_parent")
+    known = rooted.unionByName(parents, allowMissingColumns=True).groupBy("node")
+    return known.agg(*(F.max(name).alias(name) for name in ("depth", "total", "is_parent"))).where("NOT is_parent")
+
+
 def _unfold(steps: DataFrame, reaches: list[DataFrame]) -> DataFrame:
     """Add all ancestors to the last ``steps`` of paths, taking the longest strides first."""
     for level, reach in reversed(list(enumerate(reaches[:-1]))):
