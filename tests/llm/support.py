@@ -1,13 +1,17 @@
 """Made-up corpora for the tests of the corpus operators."""
 
 import random
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from termloom.llm.tables import SCHEMAS
+from termloom.settings import BROADCAST_LIMIT
+from tests.support import configured
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -45,3 +49,8 @@ def run_sql(statement: str, folder: Path) -> pa.Table:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return pa.table(connection.sql(statement))
+
+
+def broadcasting(spark: SparkSession, n_bytes: int) -> AbstractContextManager:
+    """A block in which no table of over ``n_bytes`` is broadcast."""
+    return configured(spark, {BROADCAST_LIMIT: str(n_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"})
