@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.llm.bloom import BloomFilter
 from termloom.llm.columns import or_empty, text_tag
 from termloom.llm.rows import keep_only, store
 from termloom.plans.parallel import full_width
@@ -103,10 +104,11 @@ def merge_runs(entries: DataFrame, width: int, fan_in: int) -> DataFrame:
 def distinct_texts(texts: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
     """The distinct ``texts`` of the ``groups`` that have copies, and the number of those groups.
 
-    If they are too many to broadcast, all groups are taken. Copies then still collapse before they are
-    shuffled, whereas a shuffled join would send a whole group to one task.
+    If they are too many to broadcast, all groups that pass a Bloom filter of them are taken. Copies then still
+    collapse before they are shuffled, whereas a shuffled join would send a whole group to one task.
     """
     copied, members = measure(groups.where("size > 1").select(*_FINGERPRINT)), texts.select(*_FINGERPRINT, "text")
     if not copied.is_small:
-        return members.distinct(), groups.count()
+        likely = BloomFilter(copied, _FINGERPRINT)
+        return likely.passing(members).distinct(), likely.passing(groups).count()
     return members.join(copied.broadcast_if_small(), _FINGERPRINT, "left_semi").distinct(), copied.n_rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from termloom.llm import queries
 from termloom.llm.exact_dedup import distinct_texts, drop_exact_copies, exact_copies, merge_runs, sha256
 from tests.compare import assert_same_rows
-from tests.llm.support import DOCUMENTS, run_sql, stored_rows
+from tests.llm.support import DOCUMENTS, broadcasting, run_sql, stored_rows
 from tests.support import plan_of, rows
 
 
@@ -89,3 +89,13 @@ def test_query_agrees_with_grouping_texts_in_python(spark, data_dir):
         for text, ids in groups.items()
         for doc_id in ids
     )
+
+
+def test_texts_without_copies_are_not_compared_when_the_copied_groups_outgrow_a_broadcast(spark):
+    text = F.expr("string(if(id < 1000, id % 500, id))")
+    fingerprint = {"digest": sha256(text), "n_bytes": F.length(text), "text_tag": F.xxhash64(text)}
+    # One text that differs from the other of its fingerprint is made up for the test.
+    texts = spark.range(9000).withColumns(fingerprint | {"text": F.when(F.col("id") == 7, "other").otherwise(text)})
+    with broadcasting(spark, 5_000):
+        variants, n_groups = distinct_texts(texts, texts.groupBy(*fingerprint).agg(F.count("*").alias("size")))
+        assert 500 <= n_groups < 550 and variants.count() == n_groups + 1
