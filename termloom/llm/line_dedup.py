@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from termloom.functions.common import total
 from termloom.llm import bitmaps
 from termloom.llm.arrays import bounds_of, chunks, utf8
+from termloom.llm.bloom import join_sparse
 from termloom.llm.columns import or_empty
 from termloom.llm.rows import packed, store, unpacked
 from termloom.plans.frames import type_of
@@ -82,11 +83,12 @@ def apply_bitmaps(documents: DataFrame, keeps: DataFrame) -> DataFrame:
 
     Adds ``n_lines``, counted before dropping, and ``n_dropped``, which replace columns of those names. A
     text without a bitmap stays whole, and a null one becomes empty. Only the bitmaps that drop a line are
-    joined, so the texts are not shuffled as long as those are few enough to broadcast.
+    joined, so the texts are not shuffled as long as those are few enough to broadcast. Beyond that, a Bloom
+    filter keeps the texts that stay whole out of the shuffle.
     """
     cuts = keeps.where("n_dropped > 0").select(F.struct("doc_id", "doc_tag").alias("key"), "n_dropped", "keep")
     keyed = packed(documents, key=F.struct("doc_id", _doc_tag().alias("doc_tag")), text=or_empty("text"))
-    joined = keyed.join(measure(cuts).broadcast_if_small(), "key", "left")
+    joined = join_sparse(keyed, measure(cuts), "key", "left")
 
     text, is_cut = F.col("text"), F.col("keep").isNotNull()
     kept = F.udf(_kept_lines, "binary", useArrow=True)(F.when(is_cut, text.cast("binary")), "keep")

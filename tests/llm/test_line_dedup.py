@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termloom.llm import bitmaps, line_dedup, queries
 from termloom.llm.line_dedup import apply_bitmaps, drop_repeated_lines, line_bitmaps
 from tests.compare import assert_same_rows
-from tests.llm.support import DOCUMENTS, run_sql
+from tests.llm.support import DOCUMENTS, broadcasting, run_sql
 from tests.support import plan_of, rows
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -124,3 +124,12 @@ def test_bitmaps_can_be_stored_and_applied_later_without_shuffling_texts(table):
     applied = apply_bitmaps(documents, keeps)
     assert rows(applied, "doc_id", "text") == [(1, "a\nb\nc"), (2, "d")]
     assert "Exchange hashpartitioning" not in plan_of(applied)
+
+
+def test_texts_that_stay_whole_pass_by_the_join_when_the_bitmaps_outgrow_a_broadcast(spark, table):
+    documents = [(n, f"own {n}" + ("" if n % 4 else "\nfooter")) for n in range(2000)] + [(None, None)]
+    with broadcasting(spark, 5_000):
+        cleaned = drop_repeated_lines(table(DOCUMENTS, documents), 10, keep_first=False)
+        assert "_bits" in plan_of(cleaned)
+        found = rows(cleaned, "doc_id", "text", "n_dropped")
+    assert found == [(None, "", 0)] + [(n, f"own {n}", int(n % 4 == 0)) for n in range(2000)]
