@@ -21,6 +21,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.llm.bloom import join_sparse
 from termloom.llm.columns import literal_pattern, or_empty
 from termloom.llm.rows import constant_rows, join_totals, packed, store, unpacked
 from termloom.plans.joins import join_lookup
@@ -67,7 +68,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """Judge the ``url`` of every row of ``pages`` by a list of ``rules`` of any length.
 
     The longest site rule that fits decides; failing that the longest pattern, and failing that
-    ``default``. Among equally long rules a block wins.
+    ``default``. Among equally long rules a block wins. Rows that no rule fits are not shuffled, as long as a
+    Bloom filter of the other URLs may be broadcast.
 
     Returns every row with all its columns and ``host``, ``path``, ``rule`` and ``pattern`` (the best
     fitting one of each kind, or null) and ``verdict``; these replace columns of the same name. The host
@@ -90,7 +92,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .agg(F.max(F.when(is_site, fit)).alias("site"), F.max(F.when(~is_site, fit)).alias("pattern"))
     )
     return unpacked(
-        rows.join(store(best).hint("merge"), "url", "left"),
+        join_sparse(rows, measure(best, store), "url", "left"),
         host=host_of("url"),
         path=path_of("url"),
         rule=F.col("site.rule"),

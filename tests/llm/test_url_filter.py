@@ -8,7 +8,7 @@ from termloom.llm import queries
 from termloom.llm.url_filter import count_tokens, index_rules, judge_urls, rule_list
 from termloom.plans.storage import measure
 from tests.compare import assert_same_rows
-from tests.llm.support import run_sql, stored_rows
+from tests.llm.support import broadcasting, run_sql, stored_rows
 from tests.support import plan_of, rows
 
 RULES = "kind string, rule string, verdict string"
@@ -105,3 +105,12 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark, table):
 def test_either_table_may_be_empty(spark, table):
     assert judge_urls(table("url string", []), rule_list(spark, queries.SITE_RULES)).count() == 0
     assert rows(judge_urls(table("url string", [["a://b"]]), rule_list(spark)), "verdict") == [("allow",)]
+
+
+def test_pages_that_no_rule_fits_pass_by_the_join(spark, table):
+    given = [(n, f"http://{'b' if n % 4 else 'a'}.test/{n % 1000}", "<p>") for n in range(2000)] + [(-1, None, None)]
+    with broadcasting(spark, 5_000):
+        judged = judge_urls(table("n int, url string, html string", given), rule_list(spark, {"a.test": "block"}))
+        assert "_bits" in plan_of(judged)
+        found = rows(judged, "n", "url", "html", "verdict")
+    assert found == sorted((*row, "allow" if row[0] % 4 else "block") for row in given)
