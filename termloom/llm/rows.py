@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.common import once
+from termloom.llm.bloom import join_sparse
 from termloom.llm.columns import text_tag
 from termloom.plans.storage import measure, store_columns
 
@@ -59,6 +60,7 @@ def keep_only(documents: DataFrame, decisions: DataFrame) -> DataFrame:
 
     Of rows that repeat both id and text, at most one stays. Only the keys that lose a row are joined
     to the documents, so the texts are not shuffled as long as those keys are few enough to broadcast.
+    Beyond that, a Bloom filter of the keys keeps the other texts out of the shuffle.
     """
     key = F.struct("doc_id", "text_tag").alias("key")
     tallies = decisions.groupBy(key).agg(F.count("*").alias("n_rows"), F.bool_or("kept").alias("one_stays"))
@@ -66,9 +68,9 @@ def keep_only(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     losing = measure(losing, n_repeated=F.count_if("one_stays"))
 
     keyed = packed(documents, key=F.struct("doc_id", text_tag().alias("text_tag")))
-    untouched = keyed.join(losing.broadcast_if_small(), "key", "left_anti")
+    untouched = join_sparse(keyed, losing, "key", "left_anti")
     if not losing.totals["n_repeated"]:
         return unpacked(untouched)
-    repeated = keyed.join(losing.where(F.col("one_stays")).broadcast_if_small(), "key", "left_semi")
+    repeated = join_sparse(keyed, losing.where(F.col("one_stays")), "key", "left_semi")
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     return unpacked(untouched.unionByName(repeated.withColumn("copy", copy).where("copy = 1").drop("copy")))
