@@ -111,3 +111,20 @@ def test_bands_of_any_length_bring_the_least_agreeing_pairs_together(spark, tabl
     n_bands = math.ceil(math.log(0.05) / math.log1p(-((0.5**2 / 2) ** length)))
     met = neighbours._buckets(vectors, n_bands, length).groupBy("bucket").agg({"doc_id": "min", "*": "count"})
     assert met.where("`count(1)` = 2").select("min(doc_id)").distinct().count() >= 950
+
+
+def test_neighbours_are_the_same_when_tiles_go_in_waves(vectors, monkeypatch):
+    at_once, waves = rows(nearest_documents(vectors), "doc_id", "rank", "cosine"), []
+    monkeypatch.setattr("termloom.plans.parallel._MIN_BYTES_PER_WAVE", 1)
+    count = neighbours.wave_count
+    monkeypatch.setattr(neighbours, "wave_count", lambda *sizes: waves.append(count(*sizes)) or waves[-1])
+    in_waves = rows(nearest_documents(vectors), "doc_id", "rank", "cosine")
+    assert waves[0] > 1 and in_waves == [(*key, pytest.approx(cosine)) for *key, cosine in at_once]
+
+
+def test_many_pairs_are_multiplied_in_waves(vectors, table, monkeypatch, nothing_fits):
+    monkeypatch.setattr(dots, "wave_count", lambda *_: 2)
+    pairs = [(a, b) for a in ("d001", "longer") for b in sorted(VECTORS)]
+    found = dots.dot_products(vectors, table("doc_a string, doc_b string", pairs))
+    expected = [(a, b, pytest.approx(brute_force.dot(VECTORS[a], VECTORS[b]))) for a, b in pairs]
+    assert rows(found, "doc_a", "doc_b", "dot") == expected
