@@ -1,8 +1,10 @@
 import math
+import os
 
 import pytest
+from pyspark import SparkContext
 
-from termloom.clustering import reports, snapshots, variants
+from termloom.clustering import broadcast_engine, reports, snapshots, variants
 from termloom.clustering.broadcast_engine import BroadcastEngine
 from termloom.clustering.join_engine import JoinEngine
 from termloom.clustering.kmeans import kmeans, prepare_engine
@@ -268,3 +270,24 @@ def test_a_history_that_was_not_kept_cannot_be_written(spark, tmp_path):
     clustering = kmeans(vectors_of(spark, ON_A_LINE), [Run(EUCLIDEAN, 2)], max_passes=1)
     with pytest.raises(ValueError, match="keep_history"):
         snapshots.write_history(clustering, str(tmp_path))
+
+
+def rare_term_vectors(spark) -> Vectors:
+    """Sixty documents that each have two shared terms and a hundred of their own."""
+    term = "IF(id % 102 < 2, -1 - id % 102 * 7 - id DIV 102 % 7, id) AS term"
+    entries = spark.range(60 * 102).selectExpr("id DIV 102 AS doc_id", term, "1 + id % 5 AS weight")
+    return Vectors.from_entries(entries, normalize=True)
+
+
+def test_centroids_take_memory_only_for_the_clusters_that_hold_a_term(spark, monkeypatch):
+    sizes, send = [], SparkContext.broadcast
+
+    def measured(context, value):
+        shared = send(context, value)
+        sizes.append(os.path.getsize(shared._path))
+        return shared
+
+    monkeypatch.setattr(SparkContext, "broadcast", measured)
+    points = rare_term_vectors(spark)
+    kmeans(points, [Run(COSINE, 8)], max_passes=2)
+    assert 0 < max(sizes) < 16 * points.terms.n_rows
