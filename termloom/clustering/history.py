@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termloom.clustering.runs import RUN, Centroids
 from termloom.plans.frames import literal_frame, union_all
 from termloom.plans.storage import Measured, materialize
-from termloom.settings import model_limit
+from termloom.settings import pass_limit
 
 _MAX_PASSES_PER_GROUP = 16
 _NAMES = "snapshot int, metric string, k int, iteration int"
@@ -60,7 +60,7 @@ class HistoryRecorder:
 
     def __init__(self, documents: Measured):
         self._n_documents = documents.n_rows
-        self._limit = model_limit(documents.frame.sparkSession)
+        self._limit = pass_limit(documents.frame.sparkSession)
         self._snapshots: list[Snapshot] = []
         self._stored: list[DataFrame] = []
         self._pending: list[tuple[int, Centroids]] = []
@@ -83,4 +83,5 @@ class HistoryRecorder:
         self._stored.append(materialize(labels))
         for iteration, centroids in self._pending:
             self._snapshots += [Snapshot(run.metric, run.k, iteration) for run in centroids.runs]
+            centroids.release()
         self._pending = []

@@ -291,3 +291,11 @@ def test_centroids_take_memory_only_for_the_clusters_that_hold_a_term(spark, mon
     points = rare_term_vectors(spark)
     kmeans(points, [Run(COSINE, 8)], max_passes=2)
     assert 0 < max(sizes) < 16 * points.terms.n_rows
+
+
+def test_a_history_leaves_no_pass_in_a_broadcast(spark, monkeypatch):
+    sent, send = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *arguments: sent.append(send(*arguments)) or sent[-1])
+    clustering = kmeans(vectors_of(spark, ON_A_LINE), [Run(EUCLIDEAN, 2)], keep_history=True)
+    assert sent and not any(os.path.exists(shared._path) for shared in sent)
+    assert passes_of(clustering.history) == ["000011", "000111", "000111"]
