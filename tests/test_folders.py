@@ -152,3 +152,15 @@ def test_a_stored_index_follows_its_folder_from_the_command_line(spark, tmp_path
     main(["refresh-index", changes, store])
     index = IndexStore(spark, store).open()
     assert (index.n_files, rows(index.postings)) == (7, rows(index_of(spark, later).postings))
+
+
+def test_remote_files_do_not_take_a_task_each(spark, remote):
+    corpus, context = CorpusFolder(spark, remote([(f"{n}.txt", "text") for n in range(300)])), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    try:
+        assert corpus.read().where("file_text = 'text'").count() == 300
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 100
