@@ -6,7 +6,8 @@ TF-IDF weights rather than counts, so common words do not take over every topic
 has no more say than a short one.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,13 +18,14 @@ from termloom.clustering.runs import Run
 from termloom.clustering.seeds import scattered_seeds
 from termloom.functions.common import comparable
 from termloom.functions.distances import COSINE
-from termloom.functions.weights import normalized
+from termloom.operators.blocks import BlockedVectors
 from termloom.operators.factors import elementwise, gram
+from termloom.operators.packed import Block
 from termloom.operators.vectors import Vectors
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import top_rows
 from termloom.plans.parallel import concurrently
-from termloom.plans.storage import Measured, materialize, measure
+from termloom.plans.storage import Measured, materialize, measure, store_step
 
 _DRAFTS_PER_TOPIC = 4
 _DRAFT_PASSES = 3
@@ -43,10 +45,11 @@ class TopicModel:
     @classmethod
     def fit(cls, vectors: Vectors, n_topics: int = 10, n_passes: int = 8) -> "TopicModel":
         """Learn topics from vectors without negative weights, starting from k-means clusters."""
-        even = vectors.documents.frame.select("doc_id", "divisor", elementwise(n_topics, lambda _: "1D"))
+        even = vectors.documents.frame.select("doc_id", elementwise(n_topics, lambda _: "1D"))
         model = cls(vectors, n_topics, _store_terms(_first_topics(vectors, n_topics), n_topics), measure(even))
+        blocks = BlockedVectors.store(vectors, n_topics)
         for _ in range(n_passes):
-            model = model._refined()
+            model = model._refined(blocks)
         return model
 
     def mixtures(self) -> DataFrame:
@@ -63,23 +66,41 @@ class TopicModel:
             F.expr("sort_array(collect_list(struct(rank, term))).term AS top_terms")
         )
 
-    def _refined(self) -> "TopicModel":
+    def _refined(self, blocks: BlockedVectors) -> "TopicModel":
         """Split every entry's weight over the topics, and add up the parts by term and by document."""
-        vectors, n = self.vectors, self.n_topics
-        mixed = vectors.join_documents(self.documents.select("doc_id", "divisor", F.col("factor").alias("shares")))
-        totals = self.terms.totals["weights"]
-        odds = elementwise(n, lambda i: f"shares[{i}] * factor[{i}] / {totals[i] or 1}D")
-        entries = join_lookup(mixed, self.terms, "term", load=vectors.term_load).select(
-            "doc_id", "divisor", "term", normalized(F.col("weight"), F.col("divisor")).alias("weight"), odds
+        n, totals = self.n_topics, [total or 1 for total in self.terms.totals["weights"]]
+        parts = blocks.apply(partial(_split_weights, np.array(totals)), self.terms.frame, self.documents.frame)
+        if blocks.long:
+            parts = parts.unionByName(self._parts_by_entry(blocks.long, totals))
+        smoothing = f"IF(term IS NULL, {_SHARE_SMOOTHING}D, {_TERM_SMOOTHING}D)"
+        sums = parts.groupBy("term", "doc_id").agg(elementwise(n, lambda i: f"sum(factor[{i}]) + {smoothing}"))
+        weights = F.array(*(F.expr(f"sum(IF(term IS NULL, 0, factor[{i}]))") for i in range(n)))
+        both = measure(sums, store_step, weights=weights)
+        terms, documents = (both.frame.select(key, "factor").dropna(subset=key) for key in ("term", "doc_id"))
+        return replace(
+            self,
+            terms=replace(self.terms, frame=terms, totals=both.totals),
+            documents=replace(self.documents, frame=documents),
         )
-        parts = entries.withColumn("weight", F.expr(f"weight / ({' + '.join(f'factor[{i}]' for i in range(n))})"))
-        shares = elementwise(n, lambda i: f"sum(weight * factor[{i}]) + {_SHARE_SMOOTHING}D")
-        tables = concurrently(
-            vectors.spark,
-            lambda: _store_terms(parts, n),
-            lambda: measure(parts.groupBy("doc_id", "divisor").agg(shares)),
-        )
-        return TopicModel(vectors, n, *tables)
+
+    def _parts_by_entry(self, vectors: Vectors, totals: list[float]) -> DataFrame:
+        """:func:`_split_weights` by joins, for documents of any length."""
+        n, shares = self.n_topics, self.documents.select("doc_id", F.col("factor").alias("shares"))
+        mixed = join_lookup(join_lookup(vectors.entries, shares, "doc_id"), self.terms, "term")
+        odds = elementwise(n, lambda i: f"shares[{i}] * factor[{i}] / {totals[i]}D")
+        scale = f"weight / ({' + '.join(f'factor[{i}]' for i in range(n))}) AS scale"
+        scaled = mixed.select("term", "doc_id", "weight", odds).selectExpr("*", scale)
+        parts = scaled.select("term", "doc_id", elementwise(n, lambda i: f"scale * factor[{i}]"))
+        return parts.selectExpr("stack(2, term, NULL, NULL, doc_id) AS (term, doc_id)", "factor")
+
+
+def _split_weights(
+    totals: np.ndarray, block: Block, terms: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    parts = (terms / totals).T.take(block.places, axis=1)
+    parts *= block.spread(shares.T)
+    parts *= block.weights / parts.sum(axis=0)
+    return np.stack([block.term_sums(topic) for topic in parts], axis=1), block.row_sums(parts).T
 
 
 def _store_terms(parts: DataFrame, n_topics: int) -> Measured:

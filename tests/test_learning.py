@@ -219,3 +219,11 @@ def test_learned_topics_recover_those_that_people_gave(spark, folder):
     labelled = main.merge(pd.read_parquet(folder / "doc_topics.parquet").dropna(), on="doc_id")
     commonest = labelled.groupby("topic_x").topic_y.agg(lambda topics: max(Counter(topics).values()))
     assert commonest.sum() >= 0.75 * len(labelled)
+
+
+def test_topics_are_the_same_in_blocks_and_for_documents_too_long_for_one(topical, monkeypatch):
+    whole = rows(TopicModel.fit(topical, n_topics=2, n_passes=2).mixtures())
+    monkeypatch.setattr("termloom.operators.blocks._ENTRIES_PER_BLOCK", 900)
+    monkeypatch.setattr("termloom.operators.blocks._MAX_TERMS_PER_ROW", 300)
+    model = TopicModel.fit(topical, n_topics=2, n_passes=2)
+    assert rows(model.mixtures()) == [(*key, pytest.approx(share)) for *key, share in whole]
