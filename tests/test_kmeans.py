@@ -299,3 +299,16 @@ def test_a_history_leaves_no_pass_in_a_broadcast(spark, monkeypatch):
     clustering = kmeans(vectors_of(spark, ON_A_LINE), [Run(EUCLIDEAN, 2)], keep_history=True)
     assert sent and not any(os.path.exists(shared._path) for shared in sent)
     assert passes_of(clustering.history) == ["000011", "000111", "000111"]
+
+
+def test_a_pass_in_which_nothing_moves_returns_no_sums(vectors, monkeypatch):
+    n_cells, add_up = [], broadcast_engine.MatrixCentroids._add_up
+
+    def counted(*arguments):
+        found = add_up(*arguments)
+        n_cells.append(sum(map(len, found.get(0, []))))
+        return found
+
+    monkeypatch.setattr(broadcast_engine.MatrixCentroids, "_add_up", counted)
+    kmeans(vectors, [Run(COSINE, 5)])
+    assert n_cells[0] > 0 and n_cells[-1] == 0
