@@ -312,3 +312,9 @@ def test_a_pass_in_which_nothing_moves_returns_no_sums(vectors, monkeypatch):
     monkeypatch.setattr(broadcast_engine.MatrixCentroids, "_add_up", counted)
     kmeans(vectors, [Run(COSINE, 5)])
     assert n_cells[0] > 0 and n_cells[-1] == 0
+
+
+def test_many_clusters_of_rare_terms_are_not_joined(spark):
+    points = rare_term_vectors(spark)
+    with configured(spark, {MODEL_LIMIT: str(points.terms.n_rows * 16)}):
+        assert isinstance(prepare_engine(points, [Run(COSINE, 50)]), BroadcastEngine)
