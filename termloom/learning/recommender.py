@@ -1,15 +1,16 @@
 """Personal product lists, learned from what people review around the same time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from termloom.functions.common import comparable
+from termloom.functions.common import comparable, total
 from termloom.operators.products import attributed, most_reviewed_first
 from termloom.plans.joins import join_lookup
 from termloom.plans.ordering import number_rows, top_rows
-from termloom.plans.parallel import concurrently
+from termloom.plans.parallel import concurrently, task_count
 from termloom.plans.storage import Measured, materialize, measure
 
+_MIN_PAIRS_PER_TASK = 20_000
 _PRODUCTS_PER_STRAND = 10_000
 _SHRINKAGE_REVIEWERS = 5
 
@@ -23,13 +24,17 @@ def recommend(reviews: DataFrame, n: int = 10, context: int = 5) -> DataFrame:
     ties and fills the list, down to the last product if need be.
     """
     histories, catalogue, reviewers = _gather(reviews)
-    links = _strongest_links(histories, catalogue, context, n)
-    unseen = (
+    n_reviews = reviewers.totals["n_reviews"]
+    links = _strongest_links(histories, n_reviews, catalogue, context, n)
+    votes = (
         join_lookup(histories, links, "item")
         .selectExpr("reviewer_id", "other AS item", "strength")
         .unionByName(_popular_items(reviewers.frame, catalogue.n_rows, n))
         .unionByName(histories.selectExpr("reviewer_id", "item", "true AS seen"), allowMissingColumns=True)
-        .groupBy("reviewer_id", "item")
+    )
+    n_votes = (n + 2) * n_reviews + n * reviewers.n_rows
+    unseen = (
+        _grouped_pairs(votes, n_votes, reviewers.frame.select("reviewer_id", "n_strands"), "reviewer_id", "item")
         .agg(F.sum("strength").alias("score"), F.count("seen").alias("n_seen"))
         .where("n_seen = 0")
     )
@@ -53,7 +58,8 @@ def _gather(reviews: DataFrame) -> tuple[DataFrame, Measured, Measured]:
 
     def count_products() -> Measured:
         counts = firsts.groupBy("reviewer_id").agg(F.count("*").alias("n_products"))
-        return measure(counts.selectExpr("*", f"ceil(n_products / {_PRODUCTS_PER_STRAND}) AS n_strands"))
+        strands = counts.selectExpr("*", f"ceil(n_products / {_PRODUCTS_PER_STRAND}) AS n_strands")
+        return measure(strands, n_reviews=total("n_products"))
 
     catalogue, reviewers = concurrently(reviews.sparkSession, rank_products, count_products)
     numbered = join_lookup(firsts, catalogue.select("asin", "item"), "asin")
@@ -61,7 +67,7 @@ def _gather(reviews: DataFrame) -> tuple[DataFrame, Measured, Measured]:
     return materialize(histories.selectExpr("reviewer_id", "item", "rank - 1 AS place")), catalogue, reviewers
 
 
-def _strongest_links(histories: DataFrame, catalogue: Measured, context: int, n: int) -> DataFrame:
+def _strongest_links(histories: DataFrame, n_reviews: int, catalogue: Measured, context: int, n: int) -> DataFrame:
     """``item``, ``other``, ``strength``. Links of a product with few reviewers count for less.
 
     A history is read in strands, each of which also sees the ``context`` reviews that come after it.
@@ -69,15 +75,16 @@ def _strongest_links(histories: DataFrame, catalogue: Measured, context: int, n:
     first, own = (f"{place} DIV {_PRODUCTS_PER_STRAND}" for place in (f"greatest(place - {context}, 0)", "place"))
     in_time = Window.partitionBy("reviewer_id", "strand").orderBy("place")
     following = F.array(*(F.lead("item", step).over(in_time) for step in range(1, context + 1)))
-    links = (
+    pairs = (
         histories.selectExpr("*", f"explode(sequence({first}, {own})) AS strand")
+        .repartition(task_count(histories.sparkSession, n_reviews, _MIN_PAIRS_PER_TASK), "reviewer_id", "strand")
         .withColumn("following", following)
         .where(f"strand = {own}")
         .selectExpr("item", "explode(array_compact(following)) AS other")
         .selectExpr("stack(2, item, other, other, item) AS (item, other)")
-        .groupBy("item", "other")
-        .agg(F.count("*").alias("n_links"))
     )
+    strands = catalogue.frame.selectExpr("item", f"ceil(n_reviewers / {_PRODUCTS_PER_STRAND}) AS n_strands")
+    links = _grouped_pairs(pairs, 2 * context * n_reviews, strands, "item", "other").agg(F.count("*").alias("n_links"))
     return (
         top_rows(links, [F.desc("n_links"), "other"], n, by=["item"])
         .join(catalogue.broadcast_if_small(), "item")
@@ -85,6 +92,17 @@ def _strongest_links(histories: DataFrame, catalogue: Measured, context: int, n:
     )
 
 
+def _grouped_pairs(pairs: DataFrame, n_pairs: int, strands: DataFrame, owner: str, item: str) -> GroupedData:
+    """The pairs grouped by both sides, in as many tasks as keep each one's share small.
+
+    An owner's pairs meet in one task, which hands on only the best, unless it has several ``n_strands``.
+    """
+    stranded = join_lookup(pairs, strands.where("n_strands > 1"), owner, "left")
+    placed = stranded.withColumn("strand", F.pmod(item, F.coalesce("n_strands", F.lit(1))))
+    n_tasks = task_count(pairs.sparkSession, n_pairs, _MIN_PAIRS_PER_TASK)
+    return placed.repartition(n_tasks, owner, "strand").groupBy(owner, "strand", item)
+
+
 def _popular_items(reviewers: DataFrame, n_items: int, n: int) -> DataFrame:
     """For someone with d products, the d + n most popular, which hold n new ones if any do."""
     last = f"least(n_products + {n}, {n_items})"

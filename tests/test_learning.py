@@ -227,3 +227,12 @@ def test_topics_are_the_same_in_blocks_and_for_documents_too_long_for_one(topica
     monkeypatch.setattr("termloom.operators.blocks._MAX_TERMS_PER_ROW", 300)
     model = TopicModel.fit(topical, n_topics=2, n_passes=2)
     assert rows(model.mixtures()) == [(*key, pytest.approx(share)) for *key, share in whole]
+
+
+def test_pairs_are_counted_in_more_tasks_as_they_grow(spark, table):
+    pairs = spark.range(1_000).selectExpr("id % 2 AS item", "id % 100 AS other")
+    strands = table("item bigint, n_strands bigint", [(0, 1), (1, 5)])
+    counts = recommender._grouped_pairs(pairs, 200_000_000, strands, "item", "other").count()
+    assert counts.rdd.getNumPartitions() >= 40
+    assert rows(counts, "other", "count") == [(other, 10) for other in range(100)]
+    assert len(set(rows(counts, "item", "strand"))) == 6
