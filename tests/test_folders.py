@@ -164,3 +164,8 @@ def test_remote_files_do_not_take_a_task_each(spark, remote):
     tracker = context.statusTracker()
     stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
     assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 100
+
+
+def test_remote_files_are_read_although_a_setting_cannot_be_handed_on(spark, remote, monkeypatch):
+    monkeypatch.setitem(stores._SMALL_FILE_SETTINGS, "spark.checkpoint.dir", "elsewhere")
+    assert rows(CorpusFolder(spark, remote([("a.txt", "text")])).read(), "file_text") == [("text",)]
