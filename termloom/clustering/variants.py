@@ -96,8 +96,8 @@ def fine_clusters(vectors: Vectors, k: int = 50, n_passes: int = 6) -> DataFrame
     if not ids:
         return vectors.documents.frame.selectExpr("doc_id", "0 AS cluster", "0D AS squared_distance")
     ids = ids * 2 if len(ids) == 1 else ids
-    shaped = converge(vectors.documents, engine.seed({Run(COSINE, len(ids)): ids}), n_passes)
-    table = shaped.centroids().withColumn("metric", F.lit(EUCLIDEAN))
-    polished = converge(vectors.documents, engine.load(table, [Run(EUCLIDEAN, len(ids))]), max_passes=1)
+    (shaped,) = converge(vectors.documents, engine.seed({Run(COSINE, len(ids)): ids}), n_passes).last_passes
+    shaped.used.release()
+    polished = converge(vectors.documents, shaped.updated.under(EUCLIDEAN), max_passes=1)
     distance = denoised(F.expr("costs[cluster]")).alias("squared_distance")
     return polished.costs_to_means().select("doc_id", "cluster", distance)

@@ -1,20 +1,23 @@
 """Exact comparisons of documents: distances of given pairs, and all pairs above a cosine."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.common import at_least, total
 from termloom.functions.distances import cosine_distance, denoised, euclidean_distance
+from termloom.functions.weights import normalized
 from termloom.operators.dots import dot_products
 from termloom.operators.vectors import Vectors, fingerprint
 from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.parallel import full_width
-from termloom.plans.storage import materialize, measure
+from termloom.plans.storage import materialize, measure, store_step
 
 # Bounds are loosened by this much, so that rounding can only let candidates in, never shut one out.
 _TOLERANCE = 1e-6
 _MAX_TERMS_FOR_TERM_PAIRS = 160
 _MAX_TERMS_PER_TASK = 1_000_000
+_SKETCH_WORDS = 2
+_SKETCH_PLANES = 3
 
 
 def pair_distances(vectors: Vectors, pairs: DataFrame) -> DataFrame:
@@ -42,13 +45,14 @@ def similar_pairs(vectors: Vectors, threshold: float = 0.8) -> DataFrame:
     """Every pair of unit vectors whose cosine reaches ``threshold``: ``doc_a`` < ``doc_b``, ``cosine``.
 
     No pair is missed, yet few are compared. Exact copies are searched as one document. The others
-    meet only under a signature that any sufficiently similar pair must share, and then have their
-    cosine computed over all terms.
+    meet only under a signature that any sufficiently similar pair must share. Unless their sketches
+    prove that too much of their weight is not shared, they then have their cosine computed over all terms.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
     members, originals = _group_copies(vectors)
-    candidates = _candidates(_signatures(vectors, originals, threshold - _TOLERANCE), threshold - _TOLERANCE)
+    bound = threshold - _TOLERANCE
+    candidates = _candidates(store_step(_prefixes(vectors, originals, bound)), bound)
     different = dot_products(vectors, candidates).where(at_least("dot", threshold))
     same = originals.where("n_copies > 1").selectExpr("doc_id AS doc_a", "doc_id AS doc_b", "1D AS dot")
     return _expand_copies(different.select(*same.columns).unionByName(same), members, originals)
@@ -76,7 +80,70 @@ def _group_copies(vectors: Vectors) -> tuple[DataFrame, DataFrame]:
     return members, materialize(originals)
 
 
-def _signatures(vectors: Vectors, originals: DataFrame, bound: float) -> DataFrame:
+def _prefixes(vectors: Vectors, originals: DataFrame, bound: float) -> DataFrame:
+    """Each original's ``sketch``, and as its ``prefix`` the rarest terms, of which signatures are made.
+
+    A document's entries are shuffled once, as one row. One that is too long for a task is not ordered at
+    all: each of its terms gets a row and full reach, and its sketch rules nothing out.
+    """
+    divisors = vectors.documents.select("doc_id", "divisor").broadcast_if_small()
+    described = originals.select("doc_id", "peak", "mass", "n_terms").join(divisors, "doc_id")
+    huge = measure(vectors.documents.frame.where(F.col("n_terms") > _MAX_TERMS_PER_TASK).select("doc_id"))
+    frequencies = vectors.terms.select("term", "df")
+
+    def with_df(entries: DataFrame) -> DataFrame:
+        return join_lookup(entries, frequencies, "term", load=vectors.term_load)
+
+    square = F.pow(normalized(F.col("weight"), F.col("divisor")), 2).alias("square")
+    own = ("doc_id", "peak", "mass", "n_terms")
+    entries = (
+        with_df(vectors.join_documents(huge, "left_anti") if huge.n_rows else vectors.raw)
+        .groupBy("doc_id")
+        .agg(F.expr("collect_list(struct(df, term, weight)) AS entries"))
+        .join(described, "doc_id")
+        .selectExpr(*own, "divisor", "inline(entries)")
+        .select(*own, "df", "term", square)
+    )
+    rarest_first = Window.partitionBy("doc_id").orderBy("df", "term")
+    used = F.sum("square").over(rarest_first.rowsBetween(Window.unboundedPreceding, 0))
+    is_reaching = f"df > 1 AND reach + peak * peak >= {bound * bound}"
+    prefix = F.expr(f"sort_array(collect_list(IF({is_reaching}, struct(df, term, square, reach), NULL))) AS prefix")
+    prefixes = entries.withColumn("reach", 1 - used + F.col("square")).groupBy(*own).agg(prefix, _sketch())
+    if huge.n_rows:
+        single = with_df(vectors.join_documents(described.join(huge.frame, "doc_id"))).where("df > 1")
+        prefix = F.array(F.struct("df", "term", square, F.lit(1.0).alias("reach"))).alias("prefix")
+        prefixes = prefixes.unionByName(single.select(*own, prefix), allowMissingColumns=True)
+    return prefixes.where("size(prefix) > 0")
+
+
+def _sketch() -> Column:
+    """An aggregate over a document's entries: bitmaps of its terms, by their hashes.
+
+    ``held`` marks all terms that other documents have too. The planes spell each one's squared weight in
+    binary, in ``unit``s and rounded down. ``own`` is the squared weight of the terms that no other has.
+    """
+    unit = f"peak * peak / {2**_SKETCH_PLANES - 0.5}"
+    place = f"int(pmod(xxhash64(term), {64 * _SKETCH_WORDS}))"
+    fields = ["sum(IF(df = 1, square, 0)) AS own", f"{unit} AS unit"]
+    for word in range(_SKETCH_WORDS):
+        bit = f"IF(df > 1 AND {place} DIV 64 = {word}, shiftleft(1L, {place}), 0L)"
+        fields.append(f"bit_or({bit}) AS held{word}")
+        for plane in range(_SKETCH_PLANES):
+            fields.append(f"bit_or({bit} * getbit(int(square / ({unit})), {plane})) AS plane{plane}_{word}")
+    return F.expr(f"struct({', '.join(fields)}) AS sketch")
+
+
+def _most_shared(sketch: str, other: str) -> str:
+    """At least a document's squared weight on the terms that it shares: an unmarked term is surely missing."""
+    missing = " + ".join(
+        f"{2**plane} * bit_count({sketch}.plane{plane}_{word} & ~{other}.held{word})"
+        for plane in range(_SKETCH_PLANES)
+        for word in range(_SKETCH_WORDS)
+    )
+    return f"coalesce(1 - {sketch}.own - {sketch}.unit * ({missing}), 1)"
+
+
+def _signatures(prefixes: DataFrame, bound: float) -> DataFrame:
     """The ``signature`` values under which each document can find its partners.
 
     Take terms rarest first. By Cauchy-Schwarz, a squared cosine is at most the product of the two
@@ -90,20 +157,6 @@ def _signatures(vectors: Vectors, originals: DataFrame, bound: float) -> DataFra
     too many, and where one term is heavy enough to reach the threshold alone.
     """
     least = bound * bound
-    entries = vectors.entries_of(originals.select("doc_id", "peak", "mass", "n_terms"))
-    entries = join_lookup(entries, vectors.terms.select("term", "df"), "term", load=vectors.term_load)
-    # A document too long for one task is not ordered at all: each of its terms gets full reach.
-    entries = entries.selectExpr(
-        "*", "weight * weight AS square", f"IF(n_terms > {_MAX_TERMS_PER_TASK}, term, NULL) AS part"
-    )
-    rarest_first = Window.partitionBy("doc_id", "part").orderBy("df", "term")
-    used = F.sum("square").over(rarest_first.rowsBetween(Window.unboundedPreceding, 0))
-    reaching = entries.withColumn("reach", 1 - used + F.col("square")).where(
-        f"df > 1 AND reach + peak * peak >= {least}"
-    )
-    prefixes = reaching.groupBy("doc_id", "part", "peak", "mass", "n_terms").agg(
-        F.expr("sort_array(collect_list(struct(df, term, square, reach))) AS prefix")
-    )
     is_long = f"n_terms > {_MAX_TERMS_FOR_TERM_PAIRS}"
     return (
         prefixes.selectExpr("*", "posexplode(prefix) AS (place, first)")
@@ -114,6 +167,7 @@ def _signatures(vectors: Vectors, originals: DataFrame, bound: float) -> DataFra
             "doc_id",
             "peak",
             "mass",
+            "sketch",
             "xxhash64(first.term, second.term) AS signature",
             "second.reach + IF(gap = 0, 0, first.square) AS reach",
             f"IF(gap = 0, {is_long} OR first.square >= {least}, reach >= {bound}) AS seeker",
@@ -122,22 +176,26 @@ def _signatures(vectors: Vectors, originals: DataFrame, bound: float) -> DataFra
     )
 
 
-def _candidates(signatures: DataFrame, bound: float) -> DataFrame:
-    stored = materialize(signatures)
+def _candidates(prefixes: DataFrame, bound: float) -> DataFrame:
+    """The pairs that no bound rules out. The others are dropped where they meet, and never shuffled."""
+    signatures = _signatures(prefixes, bound)
     loads = measure(
-        stored.groupBy("signature")
+        signatures.groupBy("signature")
         .agg(F.expr("count_if(seeker) * double(count(*) - 1) AS load"))
         .where("load > 0"),
         load=total("load"),
     )
-    shared = measure(join_lookup(stored, loads.select("signature"), "signature", "left_semi"))
-    others = shared.select("signature", F.struct("doc_id", "peak", "mass", "reach", "seeker").alias("other"))
+    shared = measure(join_lookup(signatures, loads.select("signature"), "signature", "left_semi"))
+    other = F.struct("doc_id", "peak", "mass", "reach", "seeker", "sketch").alias("other")
+    others = shared.select("signature", other)
     return (
         join_many(shared.frame.where("seeker"), others, "signature", loads.totals["load"])
         .where(
             f"""(doc_id < other.doc_id OR NOT other.seeker AND doc_id > other.doc_id)
                 AND reach * other.reach >= {bound * bound}
-                AND least(peak * other.mass, mass * other.peak) >= {bound}"""
+                AND least(peak * other.mass, mass * other.peak) >= {bound}
+                AND {_most_shared("sketch", "other.sketch")} * {_most_shared("other.sketch", "sketch")}
+                    >= {bound * bound}"""
         )
         .selectExpr("least(doc_id, other.doc_id) AS doc_a", "greatest(doc_id, other.doc_id) AS doc_b")
         .distinct()

@@ -1,5 +1,6 @@
 import math
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark import SparkContext
@@ -318,3 +319,34 @@ def test_many_clusters_of_rare_terms_are_not_joined(spark):
     points = rare_term_vectors(spark)
     with configured(spark, {MODEL_LIMIT: str(points.terms.n_rows * 16)}):
         assert isinstance(prepare_engine(points, [Run(COSINE, 50)]), BroadcastEngine)
+
+
+@pytest.fixture
+def sent(monkeypatch):
+    """The bytes of each Python broadcast, by the file that exists until it is freed."""
+    sizes, send = {}, SparkContext.broadcast
+
+    def measured(context, value):
+        shared = send(context, value)
+        sizes[shared._path] = os.path.getsize(shared._path)
+        return shared
+
+    monkeypatch.setattr(SparkContext, "broadcast", measured)
+    return sizes
+
+
+def test_runs_that_have_had_their_turn_leave_the_driver(spark, vectors, sent):
+    with configured(spark, {MODEL_LIMIT: str(vectors.terms.n_rows * 7 * 8)}):
+        clustering = kmeans(vectors, RUNS)
+    earlier = replace(clustering, last_passes=clustering.last_passes[:-1])
+    clustering.last_passes[-1].used.release()
+    assert len(earlier.last_passes) == 2 and sent and not any(map(os.path.exists, sent))
+
+    expected = [
+        (run.metric, run.k, *row)
+        for run in RUNS[:2]
+        for row in sorted(brute_force.kmeans(VECTORS, run.metric, run.k)[0][-1].items())
+    ]
+    assert rows(earlier.assignments(), "metric", "k", "doc_id", "cluster") == expected
+    assert rows(earlier.costs_to_means(), "metric", "k", "doc_id", "cluster") == expected
+    assert not any(map(os.path.exists, sent))
