@@ -2,6 +2,7 @@ import math
 import os
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark import SparkContext
 
@@ -9,7 +10,9 @@ from termloom.clustering import broadcast_engine, reports, snapshots, variants
 from termloom.clustering.broadcast_engine import BroadcastEngine
 from termloom.clustering.join_engine import JoinEngine
 from termloom.clustering.kmeans import kmeans, prepare_engine
+from termloom.clustering.means import Means
 from termloom.clustering.runs import Run
+from termloom.clustering.sums import Sums
 from termloom.functions.distances import COSINE, EUCLIDEAN
 from termloom.operators.vectors import BucketedVectors, Vectors
 from termloom.settings import MODEL_LIMIT
@@ -350,3 +353,13 @@ def test_runs_that_have_had_their_turn_leave_the_driver(spark, vectors, sent):
     assert rows(earlier.assignments(), "metric", "k", "doc_id", "cluster") == expected
     assert rows(earlier.costs_to_means(), "metric", "k", "doc_id", "cluster") == expected
     assert not any(map(os.path.exists, sent))
+
+
+def test_a_pass_that_changes_few_cells_sends_only_those(spark, sent):
+    sizes, sums = np.array([5, 5]), Sums.of(np.arange(2000), np.ones(2000), 1)
+    start = Means.given(spark, Sums.of([], []), 2).updated([sums], sizes, adjusts=False)
+    moved = start.updated([Sums.of([0, 1], [-1, 1], [-1, 1])], sizes, adjusts=True)
+    assert start.share().weights(np.arange(2)).tolist() == [[0.2, 0.2], [0.2, 0.2]]
+    assert moved.share().weights(np.arange(2)).tolist() == [[0, 0.4], [0.2, 0.2]]
+    base, patch = sent.values()
+    assert patch < base / 20
