@@ -122,6 +122,10 @@ class MatrixCentroids:
         for own in self._means.values():
             own.release()
 
+    def forget_plans(self) -> None:
+        for own in self._means.values():
+            own.is_in_a_plan = False
+
     def assignments(self) -> DataFrame:
         return self._rows(_assignment_rows, "cluster int, cost double")
 

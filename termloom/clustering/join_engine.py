@@ -79,6 +79,9 @@ class TableCentroids:
     def release(self) -> None:
         """Tables are not sent to tasks ahead of a job."""
 
+    def forget_plans(self) -> None:
+        """Plans over tables hold nothing."""
+
     def assignments(self) -> DataFrame:
         return assignment_rows(self._nearest(), self.runs)
 

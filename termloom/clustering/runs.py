@@ -90,6 +90,9 @@ class Centroids(Protocol):
     def release(self) -> None:
         """Free what was sent to tasks for :meth:`step` and :meth:`labels`. It is sent again if needed."""
 
+    def forget_plans(self) -> None:
+        """Promise that no table taken from these centroids so far is run again, so that they can be released."""
+
     def assignments(self) -> DataFrame:
         """``metric``, ``k``, ``doc_id``, the nearest ``cluster`` and its ``cost``."""
 

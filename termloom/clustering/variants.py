@@ -52,6 +52,11 @@ def resumable_kmeans(
                     partial(batch.append, "history", current.snapshot()),
                     partial(batch.replace, "centroids", current.updated.table()),
                 )
+            current.used.forget_plans()
+            current.updated.forget_plans()
+            current.updated.only([run for run in current.tallies if run not in current.moving]).release()
+        current.used.release()
+        current.updated.release()
     return log.read("history")
 
 

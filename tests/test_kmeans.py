@@ -363,3 +363,10 @@ def test_a_pass_that_changes_few_cells_sends_only_those(spark, sent):
     assert moved.share().weights(np.arange(2)).tolist() == [[0, 0.4], [0.2, 0.2]]
     base, patch = sent.values()
     assert patch < base / 20
+
+
+@pytest.mark.parametrize("max_passes", [2, 100])
+def test_saved_passes_leave_no_broadcast_behind(spark, sent, tmp_path, max_passes):
+    history = variants.resumable_kmeans(vectors_of(spark, ON_A_LINE), [Run(EUCLIDEAN, 2)], str(tmp_path), max_passes)
+    assert sent and not any(map(os.path.exists, sent))
+    assert passes_of(history) == ["000011", "000111", "000111"][:max_passes]
