@@ -128,3 +128,18 @@ def test_many_pairs_are_multiplied_in_waves(vectors, table, monkeypatch, nothing
     found = dots.dot_products(vectors, table("doc_a string, doc_b string", pairs))
     expected = [(a, b, pytest.approx(brute_force.dot(VECTORS[a], VECTORS[b]))) for a, b in pairs]
     assert rows(found, "doc_a", "doc_b", "dot") == expected
+
+
+def test_sketches_rule_out_pairs_before_they_are_multiplied(vectors, monkeypatch):
+    n_pairs, multiply = [], similarity.dot_products
+
+    def counted(own, pairs):
+        n_pairs.append(pairs.count())
+        return multiply(own, pairs)
+
+    monkeypatch.setattr(similarity, "dot_products", counted)
+    assert rows(similar_pairs(vectors, 0.6)) == pairs_from(0.6)
+    monkeypatch.setattr(similarity, "_most_shared", lambda *_: "1")
+    similar_pairs(vectors, 0.6)
+    with_sketches, without = n_pairs
+    assert with_sketches < without
