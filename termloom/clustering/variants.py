@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.clustering.kmeans import MAX_PASSES, converge, passes, prepare_engine
+from termloom.clustering.kmeans import MAX_PASSES, Clustering, converge, passes, prepare_engine
 from termloom.clustering.runs import Centroids, Engine, Run
 from termloom.clustering.seeds import choose_seeds, scattered_seeds
 from termloom.functions.distances import COSINE, EUCLIDEAN, denoised
@@ -72,10 +72,9 @@ def bisect(vectors: Vectors, depth: int = 3, metric: str = COSINE) -> DataFrame:
         if len(branch) == depth or members.n_rows < 3:
             return members.frame.select("doc_id", F.lit(branch).alias("branch"))
         engine, seeds = concurrently(spark, prepare, lambda: choose_seeds(members, runs))
-        sides = converge(members, engine.seed(seeds)).assignments().select("doc_id", "cluster")
+        sides = _stored_clusters(converge(members, engine.seed(seeds)))
         if len(branch) + 1 == depth:
             return sides.select("doc_id", F.concat(F.lit(branch), "cluster").alias("branch"))
-        sides = materialize(sides)
         return union_all(concurrently(spark, *(partial(descend, engine, sides, branch, i) for i in (0, 1))))
 
     def descend(engine: Engine, sides: DataFrame, branch: str, side: int) -> DataFrame:
@@ -106,3 +105,12 @@ def fine_clusters(vectors: Vectors, k: int = 50, n_passes: int = 6) -> DataFrame
     polished = converge(vectors.documents, shaped.updated.under(EUCLIDEAN), max_passes=1)
     distance = denoised(F.expr("costs[cluster]")).alias("squared_distance")
     return polished.costs_to_means().select("doc_id", "cluster", distance)
+
+
+def _stored_clusters(clustering: Clustering) -> DataFrame:
+    """``doc_id`` and ``cluster`` of a single run, stored so that its centroids can be freed."""
+    clusters = materialize(clustering.assignments().select("doc_id", "cluster"))
+    (last,) = clustering.last_passes
+    last.used.forget_plans()
+    last.used.release()
+    return clusters

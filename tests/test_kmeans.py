@@ -370,3 +370,9 @@ def test_saved_passes_leave_no_broadcast_behind(spark, sent, tmp_path, max_passe
     history = variants.resumable_kmeans(vectors_of(spark, ON_A_LINE), [Run(EUCLIDEAN, 2)], str(tmp_path), max_passes)
     assert sent and not any(map(os.path.exists, sent))
     assert passes_of(history) == ["000011", "000111", "000111"][:max_passes]
+
+
+def test_a_tree_leaves_no_split_in_a_broadcast(spark, sent):
+    tree = variants.bisect(vectors_of(spark, ON_A_LINE), depth=2, metric=EUCLIDEAN)
+    assert sent and not any(map(os.path.exists, sent))
+    assert [branch for _, branch in rows(tree)] == ["00", "00", "01", "10", "10", "11"]
