@@ -10,8 +10,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECES = "part int, piece bigint, keys binary, values binary, counts binary"
+PIECES = "part int, piece bigint, n_cells int, gaps binary, values binary, counts binary"
 
+_CODEC = "zstd"
 _KEYS_PER_PIECE = 1 << 18
 
 
@@ -71,20 +72,35 @@ class Sums:
             start = end
 
     def batches(self, part: int) -> Iterator[pa.RecordBatch]:
-        """Rows of :data:`PIECES`. The number ``part`` tells these sums from others."""
+        """Rows of :data:`PIECES`, compressed without loss. The number ``part`` tells these sums from others."""
         for number, piece in self.pieces():
-            arrays = ((piece.keys % _KEYS_PER_PIECE).astype(np.int32), piece.values, piece.counts)
-            columns = [pa.array([part], pa.int32()), [number], *([array.tobytes()] for array in arrays)]
-            yield pa.record_batch(columns, ["part", "piece", "keys", "values", "counts"])
+            gaps = np.diff(piece.keys, prepend=number * _KEYS_PER_PIECE).astype(np.int32)
+            columns = [pa.array([part], pa.int32()), [number], pa.array([len(piece)], pa.int32())]
+            columns += [[_compressed(array)] for array in (gaps, piece.values, piece.counts)]
+            yield pa.record_batch(columns, ["part", "piece", "n_cells", "gaps", "values", "counts"])
 
 
 def read_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, Sums]]:
     """The ``part``, the ``piece`` and the sums in each row of :meth:`Sums.batches`."""
     for batch in batches:
-        for part, piece, keys, values, counts in zip(*batch.columns):
-            keys = np.frombuffer(keys.as_buffer(), np.int32) + np.int64(piece.as_py() * _KEYS_PER_PIECE)
-            sums = Sums(keys, np.frombuffer(values.as_buffer()), np.frombuffer(counts.as_buffer(), np.int32))
-            yield part.as_py(), piece.as_py(), sums
+        for part, piece, n_cells, *arrays in zip(*batch.columns):
+            gaps, values, counts = (
+                _expanded(array.as_buffer(), n_cells.as_py(), np.dtype(kind))
+                for array, kind in zip(arrays, (np.int32, np.float64, np.int32))
+            )
+            keys = np.cumsum(gaps, dtype=np.int64) + piece.as_py() * _KEYS_PER_PIECE
+            yield part.as_py(), piece.as_py(), Sums(keys, values, counts)
+
+
+def _compressed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: the high bytes of such numbers hardly differ."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T
+    return pa.compress(planes.tobytes(), _CODEC, asbytes=True)
+
+
+def _expanded(data: pa.Buffer, n_numbers: int, kind: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, n_numbers * kind.itemsize, _CODEC), np.uint8)
+    return np.stack(planes.reshape(kind.itemsize, n_numbers), axis=1).view(kind).ravel()
 
 
 def _chained(parts: Sequence[Sums]) -> list[np.ndarray]:

@@ -12,7 +12,7 @@ from termloom.clustering.join_engine import JoinEngine
 from termloom.clustering.kmeans import kmeans, prepare_engine
 from termloom.clustering.means import Means
 from termloom.clustering.runs import Run
-from termloom.clustering.sums import Sums
+from termloom.clustering.sums import Sums, read_pieces
 from termloom.functions.distances import COSINE, EUCLIDEAN
 from termloom.operators.vectors import BucketedVectors, Vectors
 from termloom.settings import MODEL_LIMIT
@@ -376,3 +376,13 @@ def test_a_tree_leaves_no_split_in_a_broadcast(spark, sent):
     tree = variants.bisect(vectors_of(spark, ON_A_LINE), depth=2, metric=EUCLIDEAN)
     assert sent and not any(map(os.path.exists, sent))
     assert [branch for _, branch in rows(tree)] == ["00", "00", "01", "10", "10", "11"]
+
+
+def test_sums_travel_in_fewer_bytes_than_their_bare_values_and_keys_and_arrive_unchanged():
+    chance = np.random.default_rng(0)
+    sums = Sums.of(chance.integers(1 << 20, size=300_000), chance.normal(size=300_000), chance.choice([-1, 1], 300_000))
+    batches = list(sums.batches(3))
+    assert len(batches) > 1 and sum(batch.nbytes for batch in batches) < 9 * len(sums)
+    arrived = Sums.total([piece for part, _, piece in read_pieces(batches) if part == 3])
+    for name in ("keys", "values", "counts"):
+        assert np.array_equal(getattr(arrived, name), getattr(sums, name))
