@@ -1,5 +1,6 @@
 import math
 import os
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -386,3 +387,14 @@ def test_sums_travel_in_fewer_bytes_than_their_bare_values_and_keys_and_arrive_u
     arrived = Sums.total([piece for part, _, piece in read_pieces(batches) if part == 3])
     for name in ("keys", "values", "counts"):
         assert np.array_equal(getattr(arrived, name), getattr(sums, name))
+
+
+def test_the_driver_keeps_only_the_latest_centroids_at_full_size(spark):
+    run, engine = Run(EUCLIDEAN, 2), BroadcastEngine.prepare(vectors_of(spark, ON_A_LINE))
+    start = engine.seed({run: [3, 4]})
+    _, second = start.step(None)
+    full_size = [weakref.ref(layer.sums) for layer in second.footprint]
+    second.step(start)
+    assert full_size and not any(sums() for sums in full_size)
+    second.release()
+    assert rows(second.table(), "cluster", "weight") == [(0, 4), (1, 11.5)]
