@@ -10,7 +10,7 @@ from termloom.operators.dots import dot_products
 from termloom.operators.vectors import Vectors, fingerprint
 from termloom.plans.joins import join_lookup, join_many
 from termloom.plans.parallel import full_width
-from termloom.plans.storage import materialize, measure, store_step
+from termloom.plans.storage import Measured, materialize, measure, store_step
 
 # Bounds are loosened by this much, so that rounding can only let candidates in, never shut one out.
 _TOLERANCE = 1e-6
@@ -18,6 +18,7 @@ _MAX_TERMS_FOR_TERM_PAIRS = 160
 _MAX_TERMS_PER_TASK = 1_000_000
 _SKETCH_WORDS = 2
 _SKETCH_PLANES = 3
+_OF_DOCUMENT = ("peak", "mass", "sketch")
 
 
 def pair_distances(vectors: Vectors, pairs: DataFrame) -> DataFrame:
@@ -165,9 +166,7 @@ def _signatures(prefixes: DataFrame, bound: float) -> DataFrame:
         )
         .selectExpr(
             "doc_id",
-            "peak",
-            "mass",
-            "sketch",
+            *_OF_DOCUMENT,
             "xxhash64(first.term, second.term) AS signature",
             "second.reach + IF(gap = 0, 0, first.square) AS reach",
             f"IF(gap = 0, {is_long} OR first.square >= {least}, reach >= {bound}) AS seeker",
@@ -181,11 +180,11 @@ def _candidates(prefixes: DataFrame, bound: float) -> DataFrame:
     signatures = _signatures(prefixes, bound)
     loads = measure(
         signatures.groupBy("signature")
-        .agg(F.expr("count_if(seeker) * double(count(*) - 1) AS load"))
-        .where("load > 0"),
+        .agg(F.count("*").alias("n"), F.expr("count_if(seeker) * double(count(*) - 1) AS load"))
+        .where("n > 1"),
         load=total("load"),
     )
-    shared = measure(join_lookup(signatures, loads.select("signature"), "signature", "left_semi"))
+    shared = measure(_shared_signatures(prefixes, signatures, loads))
     other = F.struct("doc_id", "peak", "mass", "reach", "seeker", "sketch").alias("other")
     others = shared.select("signature", other)
     return (
@@ -202,6 +201,16 @@ def _candidates(prefixes: DataFrame, bound: float) -> DataFrame:
     )
 
 
+def _shared_signatures(prefixes: DataFrame, signatures: DataFrame, loads: Measured) -> DataFrame:
+    """The few signatures under which documents meet. If it takes a shuffle to pick them, sketches stay out of it."""
+    wanted = measure(loads.frame.where("load > 0").select("signature"))
+    if wanted.is_small:
+        return join_lookup(signatures, wanted, "signature")
+    load = loads.frame.selectExpr("signature", "n AS load")
+    picked = store_step(join_lookup(signatures.drop(*_OF_DOCUMENT), wanted, "signature", load=load))
+    return join_lookup(picked, prefixes.select("doc_id", *_OF_DOCUMENT).dropDuplicates(["doc_id"]), "doc_id")
+
+
 def _expand_copies(found: DataFrame, members: DataFrame, originals: DataFrame) -> DataFrame:
     """Turn each pair of originals into the pairs of their copies, which the result has to list."""
     copied = originals.where("n_copies > 1").selectExpr("fingerprint", "doc_id AS original")

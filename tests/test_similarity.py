@@ -143,3 +143,16 @@ def test_sketches_rule_out_pairs_before_they_are_multiplied(vectors, monkeypatch
     similar_pairs(vectors, 0.6)
     with_sketches, without = n_pairs
     assert with_sketches < without
+
+
+def test_signatures_are_picked_without_shuffling_their_sketches(vectors, nothing_fits, monkeypatch):
+    shuffled, join = [], similarity.join_lookup
+
+    def noted(facts, lookup, on, *others, **options):
+        if on == "signature":
+            shuffled.extend(facts.columns)
+        return join(facts, lookup, on, *others, **options)
+
+    monkeypatch.setattr(similarity, "join_lookup", noted)
+    assert rows(similar_pairs(vectors, 0.6)) == pairs_from(0.6)
+    assert shuffled and "sketch" not in shuffled
