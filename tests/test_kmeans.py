@@ -1,5 +1,6 @@
 import math
 import os
+import tracemalloc
 import weakref
 from dataclasses import replace
 
@@ -398,3 +399,25 @@ def test_the_driver_keeps_only_the_latest_centroids_at_full_size(spark):
     assert full_size and not any(sums() for sums in full_size)
     second.release()
     assert rows(second.table(), "cluster", "weight") == [(0, 4), (1, 11.5)]
+
+
+@pytest.mark.parametrize("every", [1, 100])
+def test_an_update_takes_less_memory_than_one_bare_copy_of_the_centroids(spark, every):
+    n_cells, sizes = 4_000_000, np.array([5, 5])
+    sums = Sums(np.arange(n_cells) * 3, np.arange(n_cells) % 7 + 1.0, np.ones(n_cells, np.int32))
+    start = Means.given(spark, Sums.of([], []), 2).updated([sums], sizes, adjusts=False)
+    tracemalloc.start()
+    try:
+        moved = start.updated([sums[::every]], sizes, adjusts=True)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * n_cells
+
+    expected = np.zeros(3 * n_cells)
+    expected[sums.keys] = sums.values / 5
+    expected[sums.keys[::every]] *= 2
+    shared = moved.share()
+    assert np.array_equal(shared.weights(np.arange(len(expected) // 2)).ravel(), expected)
+    assert shared.squares == pytest.approx(np.square(expected).reshape(-1, 2).sum(axis=0))
+    moved.release()
